@@ -1,0 +1,144 @@
+"""Unsupervised groupings: ticker segments, likely sectors and market regimes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from candlemill.execution import cached
+from candlemill.functions.bars import dollar_volume
+from candlemill.functions.numeric import annualized, deviation, flag
+from candlemill.models.predictors import bounded
+from candlemill.operators.indicators import bars_with_a_return
+from candlemill.operators.quality import DEFAULT_LIMITS
+from candlemill.operators.series import CALENDAR, DAILY, top_per_key
+from candlemill.schemas import UNKNOWN
+from candlemill.sources.scratch import materialize
+
+_ROWS_PER_PARTITION = 250_000
+_MAX_ATTEMPTS = 20
+_MIN_REGIME_DAYS = 20
+
+
+def _standardized(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """An array of ``columns``, each scaled to mean 0 and deviation 1; a constant one becomes 0."""
+    scales = rows.select(*(F.array(F.avg(name), deviation(name)) for name in columns)).first()
+    return F.array(
+        *(
+            (F.col(name) - mean) / spread if spread else F.lit(0.0)
+            for name, (mean, spread) in zip(columns, scales)
+        )
+    )
+
+
+def segment_tickers(bars: DataFrame, segments: int = 5) -> DataFrame:
+    """K-means segments by volatility, turnover and share of rising days; 1 is the calmest."""
+    traits = {
+        "volatility": annualized(deviation("daily_return")),
+        "log_turnover": F.log(F.avg(dollar_volume())),
+        "win_share": F.avg(flag(F.col("daily_return") > 0)),
+    }
+    profiles = materialize(
+        bars_with_a_return(bars)
+        .groupBy("ticker")
+        .agg(F.max("bar_no").alias("bars"), *(trait.alias(name) for name, trait in traits.items()))
+        .where(F.col("bars") >= DEFAULT_LIMITS.min_rows)
+        .drop("bars")
+    )
+    point = _standardized(profiles, list(traits))
+    tickers, distinct_points = profiles.select(F.count("*"), F.count_distinct(point)).first()
+    segments = min(segments, distinct_points)
+    if segments < 2:
+        return profiles.withColumn("segment", F.lit(1))
+
+    points = profiles.withColumn("features", array_to_vector(point))
+    # The seeding samples each partition, so a repeatable result needs a repeatable layout.
+    layout = points.repartition(tickers // _ROWS_PER_PARTITION + 1, "ticker")
+    with cached(layout.sortWithinPartitions("ticker")) as training:
+        for attempt in range(_MAX_ATTEMPTS):
+            learner = KMeans(k=segments, seed=attempt, initSteps=2 + attempt, maxIter=500, tol=1e-3)
+            model = learner.fit(training)
+            if np.count_nonzero(model.summary.clusterSizes) == segments:
+                break
+        else:
+            raise ArithmeticError(f"K-means left one of {segments} segments empty in every attempt.")
+    numbers = np.argsort(np.argsort([centre[0] for centre in model.clusterCenters()])) + 1
+    segment = F.lit(numbers.tolist())[F.col("prediction")]
+    return model.transform(points).select(*profiles.columns, segment.alias("segment"))
+
+
+def suggest_sectors(bars: DataFrame, sectors: DataFrame, min_days: int = 20) -> DataFrame:
+    """For each ticker without a sector, the one whose mean daily return it follows most closely."""
+    labels = sectors.where(F.col("sector") != UNKNOWN)
+    closes = bars.select("ticker", "date", "close")
+    unlabelled = closes.join(labels, "ticker", "left_anti")
+    # Stored first, so that Spark sees how small the profiles are when it plans the join by date.
+    profiles = materialize(
+        bars_with_a_return(closes)
+        .join(labels, "ticker")
+        .groupBy("sector", "date")
+        .agg(F.avg("daily_return").alias("sector_return"))
+    )
+    spreads = deviation("daily_return") * deviation("sector_return")
+    candidates = (
+        bars_with_a_return(unlabelled)
+        .join(profiles, "date")
+        .groupBy("ticker", F.col("sector").alias("predicted_sector"))
+        .agg(
+            F.try_divide(F.covar_samp("daily_return", "sector_return"), spreads).alias("correlation"),
+            F.count("*").alias("common_days"),
+        )
+        .where(F.col("common_days") >= min_days)
+        .dropna(subset="correlation")
+    )
+    best = top_per_key(candidates, ("ticker",), [F.desc("correlation"), F.asc("predicted_sector")], 1)
+    return unlabelled.select("ticker").distinct().join(best.drop("place"), "ticker", "left")
+
+
+def market_days(bars: DataFrame, smoothing_days: int = 5) -> DataFrame:
+    """Per date: the share of rising tickers, their mean return, and how agitated they were.
+
+    ``turbulence`` is the mean size of the moves over the last few dates, each move measured against
+    its own ticker's usual one. So 1 is normal, whichever tickers were listed at the time.
+    """
+    ordinary_return = bounded(F.col("daily_return"), 0.15)
+    relative_move = F.try_divide(F.abs(ordinary_return), F.avg(F.abs(ordinary_return)).over(DAILY.whole))
+    lately = CALENDAR.last(smoothing_days)
+    turbulence = F.try_divide(F.sum(F.sum("move")).over(lately), F.sum(F.count("move")).over(lately))
+    return (
+        bars_with_a_return(bars)
+        .withColumn("move", relative_move)
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("ticker_count"),
+            F.avg(flag(F.col("daily_return") > 0)).alias("advance_share"),
+            F.avg(ordinary_return).alias("market_return"),
+            F.coalesce(turbulence, F.lit(0.0)).alias("turbulence"),
+        )
+    )
+
+
+def label_regimes(bars: DataFrame) -> DataFrame:
+    """:func:`market_days` labelled ``calm`` or ``turbulent`` by a two-part Gaussian mixture.
+
+    This describes history with hindsight and is no trading signal. With too few distinct days to
+    tell two regimes apart, all are calm.
+    """
+    days = materialize(market_days(bars))
+    traits = ["turbulence", "advance_share", "market_return"]
+    points = days.withColumn("features", array_to_vector(_standardized(days, traits)))
+    probability = F.lit(0.0)
+    if days.select("turbulence").distinct().count() >= _MIN_REGIME_DAYS:
+        model = GaussianMixture(k=2, seed=0, maxIter=50, tol=0.1).fit(points)
+        turbulent = int(np.argmax([part.mean[0] for part in model.gaussians]))
+        points, probability = model.transform(points), vector_to_array("probability")[turbulent]
+    return points.select(
+        *days.columns,
+        probability.alias("turbulent_probability"),
+        F.when(probability > 0.5, "turbulent").otherwise("calm").alias("regime"),
+    )
