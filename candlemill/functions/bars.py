@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import names_where
 from candlemill.functions.dates import parse_date
 from candlemill.functions.numeric import flag, is_finite, nan_to_null
 from candlemill.schemas import MEASURES, PRICES
@@ -68,11 +69,6 @@ def _delivery_rules() -> dict[str, Column]:
     }
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
-    """An array of the names whose condition holds, in the given order."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
-
-
 def rejection_reasons() -> Column:
     """The names of all the rules that a raw delivery breaks."""
     return names_where(_delivery_rules())

@@ -1,28 +1,34 @@
 """Forecasts of the next close's direction and of the next month's volatility.
 
 Both train one model for all tickers on examples whose outcome was known before ``cutoff``, and
-predict the examples from ``cutoff`` on. Under ``root`` they store the ``model``, the
-``predictions`` and the ``metrics`` of the model and of a naive baseline.
+predict the examples from ``cutoff`` on. Under ``root`` they store the ``predictions`` and a
+``metrics`` table, which compares the model with a naive baseline and says where it was saved.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import run_together
 from candlemill.functions.numeric import annualized, clip, flag
-from candlemill.models.predictors import add_predictors, bounded, indicator_predictors
+from candlemill.models.predictors import (
+    ORDINARY_MOVE,
+    add_predictors,
+    bounded,
+    indicator_predictors,
+)
 from candlemill.operators.indicators import add_returns, volatility
 from candlemill.operators.rolling import RollingStats, add_rolling
 from candlemill.operators.series import DAILY
@@ -35,20 +41,35 @@ log = logging.getLogger(__name__)
 _HORIZON_BARS, _LONGEST_WINDOW = 20, 50
 # Added before taking logarithms, so that a frozen price has a finite one.
 _VOLATILITY_FLOOR = 0.01
-# A larger daily move is mostly a split, which says nothing about the days to come.
-_ORDINARY_MOVE = 0.15
+_VOLATILITY_CEILING = 3.0
+# Just enough of a penalty to keep constant or collinear inputs harmless.
+_RIDGE = 1e-4
 
 
-def _fit(learner: Estimator, inputs: list[str], examples: DataFrame, root: str) -> PipelineModel:
-    model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), learner]).fit(
-        examples
-    )
-    model.save(f"{root}/model")
-    return model
+class _Fit(NamedTuple):
+    """A saved linear model, and its score as an expression that Spark can compile."""
+
+    path: str
+    score: Column
+
 
+def _fit(learner: Estimator, inputs: Sequence[str], examples: DataFrame, root: str) -> _Fit:
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    model = Pipeline(stages=[assembler, learner]).fit(examples)
+    path = f"{root}/models/{uuid4().hex}"
+    model.save(path)
+    linear = model.stages[-1]
+    terms = (F.col(name) * float(weight) for name, weight in zip(inputs, linear.coefficients))
+    return _Fit(path, sum(terms, F.lit(linear.intercept)))
 
-def _report(metrics: DataFrame, root: str) -> None:
-    log.info("%s: %s", root, store(metrics, f"{root}/metrics").first().asDict())
+
+def _report(predictions: DataFrame, root: str, fit: _Fit | None, **metrics: Column) -> None:
+    summary = predictions.select(
+        F.lit(fit and fit.path).cast("string").alias("model_path"),
+        F.count("*").alias("predictions"),
+        *(metric.alias(name) for name, metric in metrics.items()),
+    )
+    log.info("%s", store(summary, f"{root}/metrics").first().asDict())
 
 
 def forecast_direction(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
@@ -68,12 +89,13 @@ def forecast_direction(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
         .select(*BAR_KEY, *outcomes, *inputs, (-F.col("daily_return")).alias("reversal"))
     )
     training = examples.where(F.col("known_on") < cutoff)
-    scored = examples.where(F.col("date") >= cutoff).withColumn("up_probability", F.lit(0.5))
-    if training.select("label").distinct().count() == 2:
-        model = _fit(LogisticRegression(regParam=1e-3, tol=1e-5), inputs, training, root)
-        scored = model.transform(scored).withColumn(
-            "up_probability", vector_to_array("probability")[1]
-        )
+    fit, probability = None, F.lit(0.5)
+    if training.select(F.min("label") < F.max("label")).first()[0]:
+        # Reweighted least squares takes a handful of passes where gradient methods take dozens.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-2)
+        fit = _fit(learner, inputs, training, root)
+        probability = 1 / (1 + F.exp(-fit.score))
+    scored = examples.where(F.col("date") >= cutoff).withColumn("up_probability", probability)
     predictions = store(
         scored.select(*BAR_KEY, "label", "up_probability", "reversal"), f"{root}/predictions"
     )
@@ -81,8 +103,10 @@ def forecast_direction(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
     def area(score: str) -> Column:
         return F.lit(BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(predictions))
 
-    areas = run_together(bars.sparkSession, partial(area, "up_probability"), partial(area, "reversal"))
-    _report(predictions.select(F.count("*"), *areas).toDF("rows", "model_auc", "baseline_auc"), root)
+    model_auc, baseline_auc = run_together(
+        bars.sparkSession, partial(area, "up_probability"), partial(area, "reversal")
+    )
+    _report(predictions, root, fit, model_auc=model_auc, baseline_auc=baseline_auc)
     return predictions.drop("reversal")
 
 
@@ -99,17 +123,12 @@ def _volatility_predictors(stats: RollingStats) -> dict[str, Column]:
     }
 
 
-def forecast_volatility(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
-    """The annualised volatility of the 20 returns after a bar, by regression on a log scale.
-
-    Without training examples it is the trailing ``vol_20d``, which is also the baseline. The
-    metrics are mean absolute errors; fitting logarithms aims at the median, which minimises them.
-    """
+def _volatility_examples(bars: DataFrame) -> DataFrame:
     move = F.abs("daily_return")
     moves = add_returns(bars).withColumns(
         {
-            "move": F.when(move < _ORDINARY_MOVE, move).otherwise(0.0),
-            "range": bounded(F.try_divide(F.col("high") - F.col("low"), "close"), _ORDINARY_MOVE),
+            "move": F.when(move < ORDINARY_MOVE, move).otherwise(0.0),
+            "range": bounded(F.try_divide(F.col("high") - F.col("low"), "close"), ORDINARY_MOVE),
         }
     )
     described = add_rolling(moves, volatility, _volatility_predictors).withColumns(
@@ -119,23 +138,34 @@ def forecast_volatility(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
             "known_on": DAILY.following("date", _HORIZON_BARS),
         }
     )
-    inputs = [name for name in described.columns if name.startswith("x_")]
-    examples = materialize(
+    return (
         described.where(F.col("bar_no") > _LONGEST_WINDOW)
         .dropna(subset="known_on")
-        .select(*BAR_KEY, "known_on", "vol_20d", "realized_vol", *inputs)
-    )
-    training = examples.where(F.col("known_on") < cutoff).withColumn(
-        "label", F.log(bounded(F.col("realized_vol"), 3.0) + _VOLATILITY_FLOOR)
+        .select(*BAR_KEY, "known_on", "vol_20d", "realized_vol", described.colRegex("`x_.*`"))
     )
-    scored = examples.where(F.col("date") >= cutoff).withColumn("forecast_vol", F.col("vol_20d"))
+
+
+def forecast_volatility(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
+    """The annualised volatility of the 20 returns after a bar, by regression on a log scale.
+
+    Without training examples it is the trailing ``vol_20d``, which is also the baseline. The
+    metrics are mean absolute errors; fitting logarithms aims at the median, which minimises them.
+    """
+    examples = materialize(_volatility_examples(bars))
+    inputs = [name for name in examples.columns if name.startswith("x_")]
+    label = F.log(bounded(F.col("realized_vol"), _VOLATILITY_CEILING) + _VOLATILITY_FLOOR)
+    training = examples.where(F.col("known_on") < cutoff).withColumn("label", label)
+    fit, forecast = None, F.col("vol_20d")
     if not training.isEmpty():
-        model = _fit(LinearRegression(solver="normal", regParam=1e-3), inputs, training, root)
-        forecast = clip(F.exp("prediction") - _VOLATILITY_FLOOR, 0.0, 10.0)
-        scored = model.transform(scored).withColumn("forecast_vol", forecast)
+        fit = _fit(GeneralizedLinearRegression(regParam=_RIDGE), inputs, training, root)
+        forecast = clip(F.exp(fit.score) - _VOLATILITY_FLOOR, 0.0, _VOLATILITY_CEILING)
+    scored = examples.where(F.col("date") >= cutoff).withColumn("forecast_vol", forecast)
     predictions = store(
         scored.select(*BAR_KEY, "vol_20d", "realized_vol", "forecast_vol"), f"{root}/predictions"
     )
-    errors = (F.avg(F.abs(F.col(name) - F.col("realized_vol"))) for name in ("forecast_vol", "vol_20d"))
-    _report(predictions.select(F.count("*"), *errors).toDF("rows", "model_mae", "baseline_mae"), root)
+
+    def error(column: str) -> Column:
+        return F.avg(F.abs(F.col(column) - F.col("realized_vol")))
+
+    _report(predictions, root, fit, model_mae=error("forecast_vol"), baseline_mae=error("vol_20d"))
     return predictions

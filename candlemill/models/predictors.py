@@ -12,6 +12,9 @@ from candlemill.operators.indicators import ANOMALY_BARS
 # The first bar on which every indicator has a value.
 FIRST_WARM_BAR = ANOMALY_BARS + 1
 
+# A larger daily move is mostly a split, which says nothing about the days to come.
+ORDINARY_MOVE = 0.15
+
 
 def bounded(value: Column, limit: float) -> Column:
     """A value limited to ``limit`` in size and 0 where undefined, so that no split can dominate."""

@@ -9,12 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.dates import is_weekday
 from candlemill.functions.numeric import change
 from candlemill.models.predictors import add_predictors, bounded, indicator_predictors
-from candlemill.operators.corporate_actions import add_adjusted_prices
+from candlemill.operators.corporate_actions import adjusted_bars
 from candlemill.operators.return_vectors import as_arrays, as_matrix
-from candlemill.operators.series import CALENDAR, DAILY, Series, join_by_date, top_per_key
-from candlemill.schemas import BAR_KEY, MEASURES
+from candlemill.operators.joins import join_by_date
+from candlemill.operators.ranking import top_per_key
+from candlemill.operators.series import CALENDAR, DAILY, Series
+from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
 
 _EXAMPLES_PER_PREDICTOR = 5
@@ -27,15 +30,12 @@ def month_end_candidates(bars: DataFrame, actions: DataFrame) -> DataFrame:
     month. One that stops trading stays in with what it had made until then, so the study has no
     survivorship bias.
     """
-    adjusted = add_adjusted_prices(bars, actions).select(
-        *BAR_KEY, *(F.col(f"adj_{name}").alias(name) for name in MEASURES)
-    )
     month = F.trunc("date", "month")
     ends_month = ~F.trunc(DAILY.following("date"), "month").eqNullSafe(month)
     trades_next_month = DAILY.following(month) == F.add_months(month, 1)
     outcome = F.when(trades_next_month, change(DAILY.following("close"), "close")).otherwise(0.0)
     month_ends = (
-        add_predictors(adjusted.withColumn("ends_month", ends_month))
+        add_predictors(adjusted_bars(bars, actions).withColumn("ends_month", ends_month))
         .where("ends_month")
         .select(*BAR_KEY, *indicator_predictors(), outcome.alias("outcome"))
     )
@@ -86,7 +86,7 @@ def walk_forward(
     At most ``holdings`` tickers, and at most the better half of the candidates, are held. Returns
     one row per rebalance date, with the mean over all candidates as the benchmark.
     """
-    candidates = materialize(month_end_candidates(bars.where(F.weekday("date") < 5), actions))
+    candidates = materialize(month_end_candidates(bars.where(is_weekday("date")), actions))
     field = candidates.groupBy("date").agg(
         F.max("held_until").alias("held_until"),
         F.count("*").alias("candidate_count"),

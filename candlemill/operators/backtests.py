@@ -19,9 +19,11 @@ from candlemill.operators.indicators import (
     moving_average,
     moving_averages,
 )
-from candlemill.operators.long_series import exact_median, split_long_series
+from candlemill.operators.long_series import split_long_series
+from candlemill.operators.medians import aggregate_with_median
 from candlemill.operators.rolling import add_rolling
-from candlemill.operators.series import DAILY, Series, join_by_date
+from candlemill.operators.joins import join_by_date
+from candlemill.operators.series import DAILY, Series
 from candlemill.sources.scratch import materialize
 
 
@@ -32,7 +34,7 @@ def _growth_while(is_held: Column) -> Column:
 
 def trade_on_signal(bars: DataFrame) -> DataFrame:
     """Per ticker: holding for one bar after each bullish vote, against holding throughout."""
-    signals = add_overall_signal(add_momentum(add_rolling(add_returns(bars), bands)))
+    signals = add_overall_signal(add_rolling(add_momentum(add_returns(bars)), bands))
     is_bullish, is_held = F.col("overall_signal") == "bullish", F.col("is_held")
     positions = signals.withColumns(
         {
@@ -56,25 +58,24 @@ def trade_on_signal(bars: DataFrame) -> DataFrame:
 
 def returns_after_rsi(bars: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
     """The returns that followed each RSI label over each horizon, pooled over all tickers."""
-    later = {str(bars_ahead): DAILY.following("close", bars_ahead) for bars_ahead in horizons}
-    outcomes = materialize(
-        add_momentum(add_returns(bars.withColumns(later)))
-        .dropna(subset="rsi_signal")
-        .unpivot(["rsi_signal", "close"], list(later), "horizon", "later_close")
-        .dropna(subset="later_close")
-        .select(
-            "rsi_signal",
-            F.col("horizon").cast("int"),
-            change("later_close", "close").alias("outcome"),
-        )
+    ahead = {str(count): change(DAILY.following("close", count), "close") for count in horizons}
+    labelled = add_momentum(add_returns(bars.withColumns(ahead))).select("rsi_signal", *ahead)
+    outcomes = (
+        materialize(labelled)
+        .unpivot("rsi_signal", list(ahead), "horizon", "outcome")
+        .dropna()
+        .withColumn("horizon", F.col("horizon").cast("int"))
     )
     keys = ["rsi_signal", "horizon"]
-    pooled = outcomes.groupBy(*keys).agg(
+    pooled = aggregate_with_median(
+        outcomes,
+        keys,
+        "outcome",
         F.count("*").alias("sample_count"),
         F.avg("outcome").alias("mean_return"),
         (F.count_if(F.col("outcome") > 0) / F.count("*")).alias("win_share"),
     )
-    return pooled.join(exact_median(outcomes, keys, "outcome"), keys).select(
+    return pooled.select(
         *keys, "sample_count", "mean_return", F.col("median").alias("median_return"), "win_share"
     )
 
@@ -135,14 +136,17 @@ def sweep_crossovers(
         decisions.groupBy("ticker").agg(grid.alias("grid")).select(F.inline("grid"))
     )
     keys = ["fast_bars", "slow_bars"]
-    pooled = outcomes.groupBy(*keys).agg(
+    pooled = aggregate_with_median(
+        outcomes,
+        keys,
+        "growth",
         F.count("*").alias("ticker_count"),
         F.sum("held_days").alias("held_days"),
         F.avg("growth").alias("mean_growth"),
         F.min("growth").alias("worst_growth"),
     )
-    return pooled.join(exact_median(outcomes, keys, "growth"), keys).select(
-        *pooled.columns[:-1], F.col("median").alias("median_growth"), "worst_growth"
+    return pooled.withColumnRenamed("median", "median_growth").select(
+        *keys, "ticker_count", "held_days", "mean_growth", "median_growth", "worst_growth"
     )
 
 

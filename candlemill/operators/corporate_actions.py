@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import is_finite
 from candlemill.operators.graphs import follow_chains
-from candlemill.operators.series import Series, latest_per_key
-from candlemill.schemas import PRICES
+from candlemill.operators.ranking import latest_per_key, top_per_key
+from candlemill.operators.series import DAILY, Series
+from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
 
 def _price_events(actions: DataFrame) -> DataFrame:
@@ -58,6 +59,32 @@ def add_adjusted_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """The bars with adjusted prices and volume in place of the traded ones."""
+    return add_adjusted_prices(bars, actions).select(
+        *BAR_KEY, *(F.col(f"adj_{name}").alias(name) for name in MEASURES)
+    )
+
+
+def find_unexplained_jumps(bars: DataFrame, actions: DataFrame, factor: float = 1.4) -> DataFrame:
+    """The bars that open ``factor`` times above or below the last close, even after adjustment.
+
+    That points to a split nobody announced, or to an announced one that did not happen.
+    ``implied_ratio`` is the further split, in new shares per old share, that would explain it.
+    """
+    ratio = F.col("implied_ratio")
+    return (
+        add_adjusted_prices(bars, actions)
+        .select(
+            *BAR_KEY,
+            DAILY.previous("close").alias("previous_close"),
+            "open",
+            F.try_divide(DAILY.previous("adj_close"), "adj_open").alias("implied_ratio"),
+        )
+        .where((ratio >= factor) | (ratio <= 1 / factor))
+    )
+
+
 def current_symbols(actions: DataFrame) -> DataFrame:
     """For every renamed ticker, the symbol at the end of its renames and the ``hops`` to it."""
     renames = actions.where(
@@ -73,3 +100,18 @@ def current_symbols(actions: DataFrame) -> DataFrame:
         F.col("hops").cast("int").alias("hops"),
         F.col("hops").isNull().alias("loops"),
     )
+
+
+def company_histories(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Adjusted bars under each ticker's current symbol, so that a rename breaks no history.
+
+    Where two symbols of one company have a bar on the same day, the more recent symbol's counts.
+    """
+    symbols = current_symbols(actions)
+
+    def renamed(rows: DataFrame) -> DataFrame:
+        names = {"symbol": F.col("ticker"), "ticker": F.coalesce("current_ticker", "ticker")}
+        return rows.join(symbols, "ticker", "left").withColumns(names)
+
+    most_recent = [F.asc_nulls_first("hops"), F.asc("symbol")]
+    return adjusted_bars(top_per_key(renamed(bars), BAR_KEY, most_recent, 1), renamed(actions))

@@ -15,7 +15,8 @@ from candlemill.functions.dates import is_weekday, parse_date, utc_date, weekday
 from candlemill.functions.numeric import change, nan_to_null
 from candlemill.operators.features import cast_types
 from candlemill.operators.long_series import collapse_runs, split_long_series
-from candlemill.operators.series import Series, latest_per_key
+from candlemill.operators.ranking import latest_per_key
+from candlemill.operators.series import Series
 from candlemill.operators.universes import universe_lookback, universe_tickers
 from candlemill.schemas import BAR_KEY, MEASURES, PRICES, UNKNOWN
 

@@ -51,8 +51,10 @@ def cast_types(bars: DataFrame) -> DataFrame:
 
 def add_features(bars: DataFrame, conventional: bool = False) -> DataFrame:
     """Add every indicator, together with the working columns they are made from."""
-    rolled = add_rolling(add_returns(bars), moving_averages, volatility, vwap, bands, anomalies)
-    return add_price_features(add_momentum(rolled, conventional=conventional))
+    # Momentum needs a sort of its own, which is cheapest while the rows are still narrow.
+    trended = add_momentum(add_returns(bars), conventional=conventional)
+    rolled = add_rolling(trended, moving_averages, volatility, vwap, bands, anomalies)
+    return add_price_features(rolled)
 
 
 def stage(bars: DataFrame, run_time: datetime, conventional: bool = False) -> DataFrame:

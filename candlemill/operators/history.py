@@ -1,4 +1,4 @@
-"""Per-ticker views of the daily history: gaps, coarser bars and exposure to a benchmark."""
+"""Per-ticker views of the daily history: gaps, stale prices, coarser bars and beta."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from candlemill.functions.bars import typical_price
 from candlemill.functions.dates import each_period, is_weekday, weekdays_between
 from candlemill.functions.numeric import change
 from candlemill.operators.indicators import bars_with_a_return
+from candlemill.operators.long_series import SplitSeries, collapse_runs
 from candlemill.operators.rolling import RollingStats, add_rolling
-from candlemill.operators.series import CALENDAR, DAILY, Series, join_by_date
+from candlemill.operators.joins import join_by_date
+from candlemill.operators.series import CALENDAR, DAILY, Series
 
 
 def find_gaps(bars: DataFrame) -> DataFrame:
@@ -43,6 +45,18 @@ def find_gaps(bars: DataFrame) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
+def find_frozen_closes(bars: DataFrame, min_bars: int = 5) -> DataFrame:
+    """The runs of at least ``min_bars`` equal closes: a halt, or a feed that repeats itself."""
+    runs = collapse_runs(bars.select("ticker", "date", "close"), SplitSeries(DAILY), ["close"])
+    return runs.where(F.col("run_length") >= min_bars).select(
+        "ticker",
+        F.col("date").alias("frozen_from"),
+        F.col("next_run.date").alias("moved_on"),
+        F.col("run_length").alias("bar_count"),
+        "close",
+    )
+
+
 def resample(bars: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:
     """Roll daily bars up to each grain, with the volume-weighted price and the period's return."""
     periods = Series(("ticker", "grain"), ("period_start",))

@@ -3,7 +3,7 @@
 Start with :func:`add_returns`; everything else builds on its columns. Indicators over a trailing
 window go through ``add_rolling``, which computes any number of them together::
 
-    add_momentum(add_rolling(add_returns(bars), moving_averages, partial(bands, length=30)))
+    add_rolling(add_momentum(add_returns(bars)), moving_averages, partial(bands, length=30))
 
 They expect bars that passed the quality gate. All share one shuffle by ticker, and Spark prunes
 whatever the final query does not select. Windows count bars, so gaps in a history are not filled.
@@ -71,7 +71,7 @@ def volatility(stats: RollingStats, length: int = 20) -> dict[str, Column]:
 
 
 def moving_average(
-    stats: RollingStats, length: int, first_bar: int | None = None
+    stats: RollingStats, length: int = 20, first_bar: int | None = None
 ) -> dict[str, Column]:
     """The mean of the last ``length`` closes, and a flag for closing above it.
 

@@ -26,7 +26,8 @@ from candlemill.operators.indicators import (
 )
 from candlemill.operators.long_series import split_long_series
 from candlemill.operators.rolling import add_rolling
-from candlemill.operators.series import Series, as_of_join
+from candlemill.operators.joins import as_of_join
+from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY
 
 LIVE = Series(("ticker",), ("bar_time", "slice_id"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import utc_date
 from candlemill.operators.long_series import collapse_runs, split_long_series
-from candlemill.operators.series import Series, as_of_join, latest_per_key
+from candlemill.operators.joins import as_of_join
+from candlemill.operators.ranking import latest_per_key
+from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY, LISTING, TICKER_CHANGES, UNKNOWN
 
 # Of two changes to one ticker, the later in this order wins. Nulls sort first.

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import shuffle_partitions
-from candlemill.operators.series import Series, top_per_key
+from candlemill.functions.columns import computed_once
+from candlemill.operators.ranking import latest_per_key
+from candlemill.operators.series import Series
 
 # The column that holds a row's range. It is null in a series that stays whole.
 RANGE = "range_no"
@@ -28,7 +30,7 @@ RANGE_ROWS_SETTING = "spark.candlemill.rangeRows"
 
 # However large the input, there are no more cuts than this. It bounds the cuts that are collected
 # and, at two ranges per cut, the range summaries that are broadcast.
-MAX_CUTS = 32_768
+MAX_CUTS = 16_384
 
 _MIN_RANGE_ROWS = 20_000
 _SAMPLES_PER_RANGE = 32
@@ -45,10 +47,14 @@ class Scan(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class SplitSeries:
-    """A series with the expression that gives each row its range; None if nothing is cut."""
+    """A series, with expressions for whether a row's series is cut and for the row's range.
+
+    Both are None when nothing is cut.
+    """
 
     series: Series
-    range_no: Column | None
+    is_cut: Column | None = None
+    range_no: Column | None = None
 
     @property
     def ranges(self) -> Series:
@@ -63,7 +69,7 @@ class SplitSeries:
         """Add the range column, which the other methods expect."""
         if self.range_no is None:
             return rows.withColumn(RANGE, F.lit(None).cast("int"))
-        return rows.withColumn(RANGE, self.range_no)
+        return rows.withColumn(RANGE, F.when(self.is_cut, self.range_no))
 
     def running_sum(self, value: Column) -> Scan:
         """The sum of a non-null value up to and including each row."""
@@ -114,7 +120,7 @@ class SplitSeries:
         # Fields of a struct compare null-safely, so a null key is a series like any other.
         range_key = F.struct(*self.ranges.keys)
         summaries = (
-            rows.where(F.col(RANGE).isNotNull())
+            rows.where(self.is_cut)
             .groupBy(*self.ranges.keys)
             .agg(carried.alias("_carried"))
             .select(range_key.alias("_range"), "_carried")
@@ -133,9 +139,8 @@ class SplitSeries:
         own_rows = rows.withColumn("is_lead_in", F.lit(False))
         if self.range_no is None:
             return own_rows
-        newest_first = [F.desc(name) for name in self.series.order]
         tails = (
-            top_per_key(rows.where(F.col(RANGE).isNotNull()), self.ranges.keys, newest_first, length)
+            latest_per_key(rows.where(self.is_cut), self.ranges.keys, self.series.order, length)
             .groupBy(*self.ranges.keys)
             .agg(F.collect_list(F.struct(*rows.drop(RANGE).columns)).alias("tail"))
             .withColumn("tail_end", F.sum(F.size("tail")).over(self._summaries.so_far))
@@ -155,7 +160,7 @@ def split_long_series(rows: DataFrame, series: Series) -> SplitSeries:
     total = rows.count()
     range_rows = _range_rows(rows, total)
     if total <= range_rows:
-        return SplitSeries(series, None)
+        return SplitSeries(series)
 
     series_id = F.xxhash64(*series.keys)
     point = F.struct(series_id.alias("series_id"), *series.order)
@@ -169,7 +174,7 @@ def split_long_series(rows: DataFrame, series: Series) -> SplitSeries:
         .take(MAX_CUTS)
     )
     if not cuts:
-        return SplitSeries(series, None)
+        return SplitSeries(series)
 
     # Spark folds the parsed text into one array literal, which is far cheaper to build than a
     # literal for each cut.
@@ -177,7 +182,7 @@ def split_long_series(rows: DataFrame, series: Series) -> SplitSeries:
     listed = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
     cut_points = F.sort_array(F.from_json(listed, cut_type, _JSON_OPTIONS))
     is_cut = series_id.isin(sorted({cut.series_id for cut in cuts}))
-    return SplitSeries(series, F.when(is_cut, _count_up_to(point, cut_points, len(cuts))))
+    return SplitSeries(series, is_cut, _count_up_to(point, cut_points, len(cuts)))
 
 
 def _range_rows(rows: DataFrame, total: int) -> int:
@@ -190,11 +195,14 @@ def _count_up_to(value: Column, sorted_values: Column, size: int) -> Column:
     """How many of the ``size`` sorted values are at most ``value``, by binary search."""
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
 
-    def advance(count: Column, step: Column) -> Column:
-        is_below = F.get(sorted_values, count + step - 1) <= value
-        return F.when(is_below, count + step).otherwise(count)
+    def search(target: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            is_below = F.get(sorted_values, count + step - 1) <= target
+            return F.when(is_below, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    return computed_once(value, search)
 
 
 def collapse_runs(
@@ -226,48 +234,3 @@ def collapse_runs(
         (run_end - F.col("row_no")).alias("run_length"),
         F.col("next_run").dropFields("row_no").alias("next_run"),
     )
-
-
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of a non-null value per non-null key, with no group held in one task.
-
-    Spark's own median gathers all distinct values of a group in one buffer. Here a long group is
-    only counted range by range, and just the ranges that hold its middle are shuffled. ``rows`` is
-    scanned several times, so it should be stored.
-    """
-    split = split_long_series(rows, Series(tuple(keys), (value,)))
-    ranged = split.assign(rows.select(*keys, value))
-    by_range = Series(tuple(keys), (RANGE,))
-    count, before, total = F.col("count"), F.col("before"), F.col("total")
-    holds_middle = (2 * before <= total) & (2 * (before + count) >= total)
-
-    if split.range_no is None:
-        candidates = ranged.withColumns({"before": F.lit(0), "total": F.lit(None).cast("long")})
-    else:
-        middle_ranges = (
-            ranged.where(F.col(RANGE).isNotNull())
-            .groupBy(*split.ranges.keys)
-            .count()
-            .withColumn("before", F.sum(count).over(by_range.so_far) - count)
-            .withColumn("total", F.sum(count).over(by_range.whole))
-            .where(holds_middle)
-            .drop("count")
-        )
-        candidates = ranged.join(F.broadcast(middle_ranges), list(split.ranges.keys), "left").where(
-            F.col(RANGE).isNull() | total.isNotNull()
-        )
-
-    smaller_in_range = F.sum(count).over(split.ranges.so_far) - count
-    return (
-        candidates.groupBy(*split.ranges.keys, "before", "total", value)
-        .count()
-        .withColumns(
-            {
-                "before": F.coalesce(before, F.lit(0)) + smaller_in_range,
-                "total": F.coalesce(total, F.sum(count).over(split.ranges.whole)),
-            }
-        )
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("median"))
-    )

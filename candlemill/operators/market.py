@@ -9,7 +9,8 @@ from candlemill.functions.bars import dollar_volume
 from candlemill.operators.indicators import add_returns, from_bar, moving_average
 from candlemill.operators.listings import with_listing_of_the_day
 from candlemill.operators.rolling import RollingStats, add_rolling
-from candlemill.operators.series import CALENDAR, DAILY, Series, top_per_key
+from candlemill.operators.ranking import top_per_key
+from candlemill.operators.series import CALENDAR, DAILY, Series
 from candlemill.operators.summaries import ALL
 from candlemill.schemas import UNKNOWN
 

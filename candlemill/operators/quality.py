@@ -10,12 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from candlemill.functions.bars import (
-    has_impossible_prices,
-    has_impossible_volume,
-    is_missing,
-    names_where,
-)
+from candlemill.functions.bars import has_impossible_prices, has_impossible_volume, is_missing
+from candlemill.functions.columns import names_where
 from candlemill.functions.dates import instant, utc_midnight
 from candlemill.functions.numeric import flag
 from candlemill.operators.features import bar_date

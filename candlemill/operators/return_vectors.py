@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import computed_once
 from candlemill.functions.dates import Lookback
 from candlemill.operators.extract import in_lookback
 from candlemill.operators.indicators import add_returns
@@ -36,7 +37,10 @@ def return_vectors(bars: DataFrame, lookback: Lookback) -> DataFrame:
         )
     )
     weekdays = F.sequence(F.lit(0), F.lit(lookback.weekdays - 1))
-    return per_ticker.withColumn("returns", F.transform(weekdays, lambda day: F.col("returns")[day]))
+    in_order = computed_once(
+        F.col("returns"), lambda by_day: F.transform(weekdays, lambda day: by_day[day])
+    )
+    return per_ticker.withColumn("returns", in_order)
 
 
 def active_tickers(vectors: DataFrame, min_returns: int = MIN_ACTIVE_RETURNS) -> DataFrame:

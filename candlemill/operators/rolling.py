@@ -26,7 +26,7 @@ class RollingStats:
     """
 
     def __init__(self, series: Series) -> None:
-        self._series = series
+        self._ordered = series.ordered
         self._names: dict[Hashable, str] = {}
         self._blocks: dict[str, Column] = {}
         self._earlier_blocks: dict[str, Column] = {}
@@ -74,7 +74,7 @@ class RollingStats:
         newest = self._column(
             self._blocks,
             (aggregate, block),
-            lambda: F.expr(aggregate).over(self._series.last(block)),
+            lambda: F.expr(aggregate).over(self._ordered.rowsBetween(1 - block, 0)),
         )
         before_start = 0.0 if aggregate.startswith("sum") else None
         lags = range(block, length, block)
@@ -88,7 +88,7 @@ class RollingStats:
         return self._column(
             self._earlier_blocks,
             (name, rows),
-            lambda: F.lag(name, rows, before_start).over(self._series.ordered),
+            lambda: F.lag(name, rows, before_start).over(self._ordered),
         )
 
     def _window(self, formula: str) -> Column:

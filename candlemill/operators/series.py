@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.execution import shuffle_partitions
-
 
 @dataclass(frozen=True)
 class Series:
@@ -68,64 +66,3 @@ DAILY = Series(("ticker",), ("date",))
 
 # For market-wide aggregates that have one row per date, however many tickers there are.
 CALENDAR = Series((), ("date",))
-
-
-def join_by_date(rows: DataFrame, per_date: DataFrame, on: str = "date") -> DataFrame:
-    """Inner-join a table of one row per calendar day.
-
-    The calendar bounds that table whatever the size of the market, so it is broadcast. ``rows``
-    keep their partitioning, and a date that holds a large share of them does no harm.
-    """
-    return rows.join(F.broadcast(per_date), on)
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: tuple[str, ...], spread_by: str
-) -> DataFrame:
-    """Inner-join a lookup of one row per key, spreading each key's rows by the hash of a column.
-
-    Use it where Spark's own skew handling cannot see the problem, as when narrow rows pick up wide
-    values. A lookup row is copied only to the salts that ask for it, so cold keys stay cheap.
-    """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
-
-
-def latest_per_key(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
-    """Each key's last row in ``order``, whole, with its nulls.
-
-    This is an aggregate, so each task passes on one row per key and a hot key costs nothing extra.
-    """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    latest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(*rows.columns)
-
-
-def top_per_key(rows: DataFrame, keys: tuple[str, ...], ranking: list[Column], k: int) -> DataFrame:
-    """Each key's first ``k`` rows by ``ranking``, numbered from 1 in ``place``.
-
-    Spark applies the limit before the shuffle too, so a key may hold any number of rows.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
-
-
-def as_of_join(
-    rows: DataFrame, states: DataFrame, series: Series = DAILY, strictly_before: bool = False
-) -> DataFrame:
-    """Add to each row, as struct ``as_of``, the last of its series' ``states`` up to that point.
-
-    ``as_of`` is null where there is none. Both sides are stacked and sorted once, which avoids
-    pairing every row with every earlier state. ``states`` has at most one row per point.
-    """
-    stacked = rows.unionByName(
-        states.select(*series.keys, *series.order, F.struct(*states.columns).alias("state")),
-        allowMissingColumns=True,
-    )
-    is_state = F.col("state").isNotNull()
-    timeline = series.whole.orderBy(*series.order, is_state if strictly_before else ~is_state)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = stacked.withColumn("as_of", F.last("state", ignorenulls=True).over(so_far))
-    return joined.where(~is_state).drop("state")

@@ -62,8 +62,8 @@ def _sum_in_blocks(
 ) -> DataFrame:
     block_rows = 2 * half_block
     offset = (F.col(position) - 1) % block_rows
-    in_block = Series((*keys, "_block"), (position,))
-    across_blocks = Series(keys, ("_block", position))
+    in_block = Series((*keys, "_block"), (position,)).so_far
+    earlier_rows = Series(keys, ("_block", position)).earlier
 
     rates = sorted({rate for _, rate in sums.values()})
     weights = {rate: f"_weight_{index}" for index, rate in enumerate(rates)}
@@ -73,14 +73,14 @@ def _sum_in_blocks(
     )
     block_sums = weighted.withColumns(
         {
-            name: F.sum(term * F.col(weights[rate])).over(in_block.so_far)
+            name: F.sum(term * F.col(weights[rate])).over(in_block)
             for name, (term, rate) in sums.items()
         }
     )
 
     def last_block_total(name: str) -> Column:
         total = F.when((offset == block_rows - 1) & (F.col(name) != 0), F.col(name))
-        return F.coalesce(F.last(total, ignorenulls=True).over(across_blocks.earlier), F.lit(0.0))
+        return F.coalesce(F.last(total, ignorenulls=True).over(earlier_rows), F.lit(0.0))
 
     def unscaled(name: str, rate: float) -> Column:
         inherited = F.col(f"_inherited_{name}")

@@ -25,7 +25,9 @@ from candlemill.functions.numeric import (
 from candlemill.operators.extract import in_lookback
 from candlemill.operators.graphs import connected_groups
 from candlemill.operators.return_vectors import as_matrix, compare_in_tiles, distinct_pairs
-from candlemill.operators.series import Series, as_of_join, salted_join, top_per_key
+from candlemill.operators.joins import as_of_join, salted_join
+from candlemill.operators.ranking import top_per_key
+from candlemill.operators.series import Series
 
 MIN_OBSERVATIONS = 20
 BLOCK_MEMBERS = 128

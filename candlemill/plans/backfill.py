@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.execution import shuffle_partitions
 from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback, is_weekday, weekdays_between
 from candlemill.operators.indicators import add_returns
 from candlemill.operators.quality import DEFAULT_LIMITS
@@ -27,6 +28,7 @@ MONTHLY_RETURNS = schema(
 )
 
 _FEWEST_WEEKDAYS_IN_A_MONTH = 20
+_ROWS_PER_FILE = 2_000_000
 
 
 class ReturnsBackfill:
@@ -40,8 +42,11 @@ class ReturnsBackfill:
 
     def run_all(self, bars: DataFrame) -> None:
         """Compute every first of a month up to the latest bar, all in one pass."""
-        latest = bars.select(F.max("date")).first()[0]
-        self.table.replace(self._summaries(bars).where(F.col("run_date") <= F.lit(latest)))
+        latest, tickers = bars.select(F.max("date"), F.approx_count_distinct("ticker")).first()
+        summaries = self._summaries(bars).where(F.col("run_date") <= F.lit(latest))
+        # A run date gets as few files as its size allows, and the dates are written side by side.
+        file_no = F.pmod(F.xxhash64("ticker"), F.lit(tickers // _ROWS_PER_FILE + 1))
+        self.table.replace(summaries.repartition(shuffle_partitions(bars), "run_date", file_no))
 
     def rerun(self, bars: DataFrame, run_dates: Collection[date]) -> None:
         """Compute some firsts of a month again, replacing only their rows."""

@@ -28,7 +28,9 @@ class BarHistory:
 
     def load(self, bars: DataFrame) -> None:
         """Start the history afresh."""
-        self.bars.replace(bars.withColumn("action", F.lit("kept")))
+        kept = bars.withColumns({"action": F.lit("kept"), "period": self.bars.period})
+        # Without the rebalance, every input split would leave a small file in every period.
+        self.bars.replace(kept.hint("rebalance", "period"))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Merge the sound deliveries and quarantine the rest. Doing so twice changes nothing."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.listings import CHANGE_ORDER, opening_changes
-from candlemill.operators.series import latest_per_key
+from candlemill.operators.ranking import latest_per_key
 from candlemill.schemas import LISTING, TICKER_CHANGES
 from candlemill.sources.tables import StoredTable
 

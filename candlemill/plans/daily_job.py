@@ -6,10 +6,8 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.execution import cached, run_together
 from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS
@@ -18,18 +16,11 @@ from candlemill.operators.features import cast_types, stage
 from candlemill.operators.quality import DEFAULT_LIMITS, QualityLimits, enforce_quality
 from candlemill.plans.warehouse import Warehouse
 from candlemill.schemas import BAR_KEY
-from candlemill.sources.snapshots import write_audit_copies, write_staging_copy
+from candlemill.sources.snapshots import StagingCounts, write_audit_copies, write_staging_copy
 
 log = logging.getLogger(__name__)
 
 
-class StagingCounts(NamedTuple):
-    """The size of a staging copy."""
-
-    rows: int
-    anomalous_bars: int
-
-
 @dataclass(frozen=True)
 class RunReport:
     """What a finished run has to say. The DataFrames read the tables that it wrote."""
@@ -109,14 +100,7 @@ class DailyJob:
         with cached(stage(bars, run_time, self.conventional)) as staged:
             counts, _ = run_together(
                 self.spark,
-                partial(self.keep_staging_copy, staged, run_time),
+                partial(write_staging_copy, staged, self.staging_folder, run_time),
                 partial(self.warehouse.load, staged, run_time),
             )
         return counts
-
-    def keep_staging_copy(self, staged: DataFrame, run_time: datetime) -> StagingCounts:
-        """Write the staging copy, and report how many of its bars are anomalous."""
-        write_staging_copy(staged, self.staging_folder, run_time)
-        counts = staged.select(F.count("*"), F.count_if(F.col("is_any_anomaly") == 1)).first()
-        log.info("Staged %d bars, of which %d are anomalous", *counts)
-        return StagingCounts(*counts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.features import add_features
 from candlemill.operators.indicators import MOMENTUM_STATE
-from candlemill.operators.series import top_per_key
+from candlemill.operators.ranking import latest_per_key
 from candlemill.schemas import BAR_KEY, DAILY_BARS, DOUBLE, FEATURES, INT, schema
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import StoredTable
@@ -52,9 +52,9 @@ class FeatureStore:
         history = (
             self.table.read().select(*DAILY_BARS.names, *MOMENTUM_STATE).join(restarts, "ticker")
         )
-        context = top_per_key(history.where(~is_affected), ("ticker",), [F.desc("date")], _CONTEXT_BARS)
+        context = latest_per_key(history.where(~is_affected), ["ticker"], ["date"], _CONTEXT_BARS)
         overtaken = history.where(is_affected).join(bars, list(BAR_KEY), "left_anti")
-        inputs = context.drop("place").unionByName(overtaken)
+        inputs = context.unionByName(overtaken)
         inputs = inputs.unionByName(bars.join(restarts, "ticker"), allowMissingColumns=True)
         computed = add_features(inputs).where(is_affected).withColumn("computed_in_run", F.lit(run_no))
 

@@ -58,7 +58,7 @@ class Warehouse:
         run_together(self.spark, *(self.tables[name].create_if_absent for name in tables))
 
     def load_table(self, name: str, staged: DataFrame, run_time: datetime) -> None:
-        """Replace one table from staged bars. A fact column that they lack is left null."""
+        """Create or replace one table from staged bars. A fact column they lack is left null."""
         rows = self._contents[name](staged).withColumn("loaded_at", instant(run_time))
         absent = [column for column in WAREHOUSE[name].names if column not in rows.columns]
         complete = rows.select("*", *(F.lit(None).alias(column) for column in absent))

@@ -11,11 +11,11 @@ from candlemill.operators.drawdowns import add_drawdown, find_episodes
 from candlemill.operators.features import stage
 from candlemill.operators.rolling import add_rolling
 from candlemill.operators.summaries import count_anomalies
-from candlemill.plans.daily_job import DailyJob
 from candlemill.queries.defaults import HISTORY_RUN
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.datasets import read_dataset
-from candlemill.sources.scratch import materialize, new_folder
+from candlemill.sources.scratch import new_folder
+from candlemill.sources.snapshots import write_staging_copy
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,8 @@ def feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = HISTORY_RUN
 ) -> DataFrame:
     """Every bar with all 30 features and its lineage; keeps a staging copy."""
-    staged = materialize(stage(read_dataset(spark, data_dir, "daily_bars"), run_time))
-    DailyJob(spark, output or new_folder(spark, "feature_table")).keep_staging_copy(staged, run_time)
+    staged = stage(read_dataset(spark, data_dir, "daily_bars"), run_time)
+    write_staging_copy(staged, output or new_folder(spark, "feature_table"), run_time)
     return staged
 
 

@@ -14,9 +14,11 @@ from candlemill.operators.intraday import band_breaches, day_so_far, slice_macd
 from candlemill.sources.datasets import read_dataset, read_datasets
 from candlemill.sources.scratch import new_folder
 from candlemill.streaming.alerts import AnomalyAlerts
+from candlemill.streaming.candles import ClosedCandles
 from candlemill.streaming.deliveries import BarIngest, ExtractDeadlines, QualityMonitor, SignalRefresh
 from candlemill.streaming.indicators import LiveIndicators
 from candlemill.streaming.replay import Recording, replay
+from candlemill.streaming.reversals import TrendReversals
 from candlemill.streaming.rollups import FeedSessions, LiveDailyBars, SectorTurnover
 
 
@@ -98,3 +100,19 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str, output: str | None
     """Cut each ticker's live feed into spells of activity, so that halts show between them."""
     job = partial(FeedSessions, spark, output or new_folder(spark, "feed_sessions"))
     return replay(job, _recording(spark, data_dir, "intraday_bars")).result()
+
+
+def stream_closed_candles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Append each half-hour candle once it can no longer change; the last ones stay open."""
+    job = partial(ClosedCandles, spark, output or new_folder(spark, "closed_candles"))
+    return replay(job, _recording(spark, data_dir, "intraday_bars")).result()
+
+
+def stream_trend_reversals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Append the days on which a close is 10% off its trend's best, as a trailing stop would."""
+    job = partial(TrendReversals, spark, output or new_folder(spark, "trend_reversals"))
+    return replay(job, _recording(spark, data_dir, "daily_bars", "date")).result()

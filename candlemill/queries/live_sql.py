@@ -134,3 +134,35 @@ FROM (
 )
 GROUP BY ticker, session_no
 """
+
+STREAM_CLOSED_CANDLES = f"""
+WITH {_SLICES}
+SELECT ticker, time_bucket(INTERVAL 30 MINUTES, bar_time) AS candle_start,
+       first(open ORDER BY bar_time, slice_id) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY bar_time, slice_id) AS close, sum(volume)::BIGINT AS volume,
+       count(*) AS slice_count
+FROM {_PROMPT_TRADES}
+WHERE isfinite(open) AND isfinite(high) AND isfinite(low) AND minutes_late >= 0
+GROUP BY ticker, candle_start
+QUALIFY candle_start + INTERVAL 40 MINUTES <= max(max(bar_time)) OVER ()
+"""
+
+STREAM_TREND_REVERSALS = f"""
+WITH RECURSIVE {RETURNS},
+trends AS (
+    SELECT ticker, n, date, close, false AS turned, true AS rising, {{d: date, c: close}} AS best,
+           {{d: date, c: close}} AS best_before
+    FROM returns WHERE n = 1
+    UNION ALL
+    SELECT b.ticker, b.n, b.date, b.close,
+           if(rising, b.close <= best.c * 0.9e0, b.close >= best.c * 1.1e0) AS turns,
+           rising <> turns,
+           if(turns OR if(rising, b.close > best.c, b.close < best.c),
+              {{d: b.date, c: b.close}}, best),
+           best
+    FROM trends t JOIN returns b ON b.ticker = t.ticker AND b.n = t.n + 1
+)
+SELECT ticker, date, if(rising, 'up', 'down') AS direction, close, best_before.d AS pivot_date,
+       best_before.c AS pivot_close
+FROM trends WHERE turned
+"""

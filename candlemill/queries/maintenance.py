@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import instant
-from candlemill.operators.corporate_actions import add_adjusted_prices, current_symbols
+from candlemill.operators.corporate_actions import (
+    add_adjusted_prices,
+    company_histories,
+    current_symbols,
+)
+from candlemill.operators.indicators import add_returns
 from candlemill.operators.listings import listing_history
+from candlemill.operators.summaries import summarize_returns
 from candlemill.plans.backfill import ReturnsBackfill
 from candlemill.plans.bar_history import BarHistory
 from candlemill.plans.company_lookup import CompanyLookup
@@ -73,3 +79,11 @@ def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current symbol of every renamed ticker, or that its renames loop."""
     return current_symbols(read_dataset(spark, data_dir, "corporate_actions"))
+
+
+def shareholder_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return and risk as a holder had them: across renames, and with splits and dividends."""
+    bars = company_histories(*read_datasets(spark, data_dir, "daily_bars", "corporate_actions"))
+    return summarize_returns(add_returns(bars), conventional=True).select(
+        "ticker", "bar_count", "total_return_pct", "sharpe_ratio", "max_drawdown_pct"
+    )

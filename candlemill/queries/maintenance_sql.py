@@ -93,9 +93,11 @@ FROM (
 GROUP BY run_date, ticker HAVING count(*) >= 20
 """
 
-ADJUSTED_PRICES = """
+
+def _adjusted(bars: str, actions: str) -> str:
+    return f"""
 WITH actions AS (
-    FROM corporate_actions WHERE kind IN ('split', 'dividend') AND ex_date IS NOT NULL
+    FROM {actions} WHERE kind IN ('split', 'dividend') AND ex_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ticker, ex_date, kind ORDER BY action_id DESC) = 1
 ),
 factors AS (
@@ -105,16 +107,19 @@ factors AS (
                 WHEN kind = 'dividend' AND cash_amount > 0 AND cash_amount < close
                 THEN 1 - cash_amount / close
                 ELSE 1 END AS factor
-    FROM actions a ASOF LEFT JOIN daily_bars b ON a.ticker = b.ticker AND a.ex_date > b.date
+    FROM actions a ASOF LEFT JOIN {bars} b ON a.ticker = b.ticker AND a.ex_date > b.date
 )
 SELECT b.ticker, date, coalesce(product(factor), 1) AS price_factor,
        open * price_factor AS adj_open, high * price_factor AS adj_high,
        low * price_factor AS adj_low, close * price_factor AS adj_close,
        volume / coalesce(product(factor) FILTER (kind = 'split'), 1) AS adj_volume
-FROM daily_bars b LEFT JOIN factors f ON f.ticker = b.ticker AND f.ex_date > b.date
+FROM {bars} b LEFT JOIN factors f ON f.ticker = b.ticker AND f.ex_date > b.date
 GROUP BY b.ticker, date, open, high, low, close, volume
 """
 
+
+ADJUSTED_PRICES = _adjusted("daily_bars", "corporate_actions")
+
 SYMBOL_LINEAGE = """
 WITH RECURSIVE successors AS (
     SELECT ticker, last(new_ticker ORDER BY ex_date, action_id) AS successor FROM corporate_actions
@@ -130,3 +135,27 @@ SELECT ticker, symbol AS current_ticker, len(visited)::INT AS hops, symbol IS NU
 FROM successors
 LEFT JOIN (FROM walks WHERE symbol NOT IN (SELECT ticker FROM successors)) USING (ticker)
 """
+
+SHAREHOLDER_RETURNS = f"""
+WITH symbols AS ({SYMBOL_LINEAGE}),
+company_bars AS (
+    SELECT b.* REPLACE (coalesce(current_ticker, b.ticker) AS ticker)
+    FROM daily_bars b LEFT JOIN symbols s ON s.ticker = b.ticker
+    QUALIFY row_number() OVER (
+        PARTITION BY coalesce(current_ticker, b.ticker), date ORDER BY hops NULLS FIRST, b.ticker
+    ) = 1
+),
+company_actions AS (
+    SELECT a.* REPLACE (coalesce(current_ticker, a.ticker) AS ticker)
+    FROM corporate_actions a LEFT JOIN symbols s ON s.ticker = a.ticker
+),
+adjusted AS (
+    SELECT ticker, date, adj_close AS close FROM ({_adjusted("company_bars", "company_actions")})
+), {returns_of("adjusted")}
+SELECT ticker, count(*) AS bar_count,
+       if(count(r) > 0, {TOTAL_RETURN_PCT}, NULL) AS total_return_pct,
+       {rounded(SHARPE, 4)} AS sharpe_ratio,
+       {rounded("100 * min((close - peak) / peak) FILTER (n > 1)", 4)} AS max_drawdown_pct
+FROM (SELECT *, max(close) OVER (PARTITION BY ticker ORDER BY n) AS peak FROM returns)
+GROUP BY ticker
+"""

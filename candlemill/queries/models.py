@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.models.clustering import label_regimes, segment_tickers
 from candlemill.models.forecasts import forecast_direction, forecast_volatility
-from candlemill.models.grouping import label_regimes, segment_tickers, suggest_sectors
+from candlemill.models.sectors import suggest_sectors
 from candlemill.models.walk_forward import walk_forward
 from candlemill.queries.defaults import MODEL_CUTOFF
 from candlemill.sources.datasets import read_dataset, read_datasets

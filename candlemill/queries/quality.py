@@ -1,4 +1,4 @@
-"""Checks and audits of the raw layer."""
+"""Checks and audits of the raw layer and of the stored history."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.operators.corporate_actions import find_unexplained_jumps
 from candlemill.operators.deliveries import disputed_closes, profile_nulls, repeated_keys, restatements
-from candlemill.operators.history import find_gaps
+from candlemill.operators.history import find_frozen_closes, find_gaps
 from candlemill.operators.quality import check_results, quality_summary, unhealthy_tickers
 from candlemill.plans.raw_layer import quarantine_deliveries, sort_extracts
 from candlemill.queries.defaults import RAW_LAYER_RUN
@@ -65,3 +66,14 @@ def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed said about each bar's close and volume, and during which period."""
     return restatements(read_dataset(spark, data_dir, "raw_bars"))
+
+
+def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of five or more equal closes, which pass the gate but distort every indicator."""
+    return find_frozen_closes(read_dataset(spark, data_dir, "daily_bars"))
+
+
+def unexplained_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split-sized overnight jumps that the announced corporate actions do not account for."""
+    inputs = read_datasets(spark, data_dir, "daily_bars", "corporate_actions")
+    return find_unexplained_jumps(*inputs)

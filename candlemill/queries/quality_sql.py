@@ -1,5 +1,6 @@
 """The results of :mod:`candlemill.queries.quality` in DuckDB SQL."""
 
+from candlemill.queries.maintenance_sql import ADJUSTED_PRICES
 from candlemill.queries.shared_sql import DELIVERIES, VERDICTS, utc
 
 QUALITY_REPORT = f"""
@@ -120,3 +121,22 @@ SELECT first(bar_id ORDER BY ingested_at, bar_id) AS first_bar_id, ticker, day A
        lead(known_from) OVER (PARTITION BY ticker, day, source ORDER BY version_no) AS known_to
 FROM versions GROUP BY ticker, day, source, version_no, close, volume
 """
+
+FROZEN_PRICES = """
+WITH runs AS (
+    SELECT *, lead(date) OVER w AS next_date,
+           row_number() OVER w - row_number() OVER (PARTITION BY ticker, close ORDER BY date) AS run
+    FROM daily_bars WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+SELECT ticker, min(date) AS frozen_from, last(next_date ORDER BY date) AS moved_on,
+       count(*) AS bar_count, close
+FROM runs GROUP BY ticker, close, run HAVING count(*) >= 5
+"""
+
+UNEXPLAINED_JUMPS = f"""
+SELECT ticker, date, lag(close) OVER w AS previous_close, open,
+       lag(adj_close) OVER w / nullif(adj_open, 0) AS implied_ratio
+FROM daily_bars JOIN ({ADJUSTED_PRICES}) USING (ticker, date)
+WINDOW w AS (PARTITION BY ticker ORDER BY date)
+QUALIFY implied_ratio >= 1.4 OR implied_ratio <= 1 / 1.4
+"""

@@ -12,8 +12,9 @@ from candlemill.execution import cached
 from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS
 from candlemill.operators.extract import extract_bars, in_lookback
 from candlemill.operators.features import add_features, stage
-from candlemill.operators.indicators import add_returns
+from candlemill.operators.indicators import add_returns, volatility
 from candlemill.operators.quality import DEFAULT_LIMITS, QualityGateError
+from candlemill.operators.rolling import add_rolling
 from candlemill.operators.summaries import (
     best_sharpe_ratios,
     list_signals,
@@ -129,37 +130,43 @@ def extract_universe(
     return extract
 
 
-def _loaded_table(spark: SparkSession, data_dir: str, name: str, output: str | None) -> DataFrame:
-    companies = read_dataset(spark, data_dir, "ticker_meta") if name == "dim_tickers" else None
+def _load(
+    name: str, bars: DataFrame, output: str | None, companies: DataFrame | None = None
+) -> DataFrame:
+    spark = bars.sparkSession
     warehouse = Warehouse(spark, output or new_folder(spark, name), companies)
-    staged = stage(read_dataset(spark, data_dir, "daily_bars"), HISTORY_RUN)
-    warehouse.load(staged, HISTORY_RUN, [name])
+    warehouse.load_table(name, bars, HISTORY_RUN)
     return warehouse.read(name)
 
 
 def fact_daily_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the fact table: every bar with its 27 stored features."""
-    return _loaded_table(spark, data_dir, "fact_daily_prices", output)
+    staged = stage(read_dataset(spark, data_dir, "daily_bars"), HISTORY_RUN)
+    return _load("fact_daily_prices", staged, output)
 
 
 def dim_tickers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the dimension: name, sector and exchange of every ticker that has bars."""
-    return _loaded_table(spark, data_dir, "dim_tickers", output)
+    bars, companies = read_datasets(spark, data_dir, "daily_bars", "ticker_meta")
+    return _load("dim_tickers", bars, output, companies)
 
 
 def analytics_returns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each ticker's return, risk, win rate and turnover."""
-    return _loaded_table(spark, data_dir, "analytics_returns", output)
+    returns = add_returns(read_dataset(spark, data_dir, "daily_bars"))
+    return _load("analytics_returns", returns, output)
 
 
 def analytics_sector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each sector's ticker count, mean return, mean volatility and turnover."""
-    return _loaded_table(spark, data_dir, "analytics_sector", output)
+    returns = add_returns(read_dataset(spark, data_dir, "daily_bars"))
+    return _load("analytics_sector", add_rolling(returns, volatility), output)
 
 
 def analytics_signals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each ticker's latest indicators, their labels and the overall vote."""
-    return _loaded_table(spark, data_dir, "analytics_signals", output)
+    features = add_features(read_dataset(spark, data_dir, "daily_bars"))
+    return _load("analytics_signals", features, output)
 
 
 def top_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:

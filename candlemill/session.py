@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even when that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Indicators do much work per byte, so even small partitions are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One feature plan generates more classes than the default cache of 100 holds, and isolation
+    # would make every streaming query and cached plan compile its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression dominates building wide plans.

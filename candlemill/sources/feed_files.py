@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import computed_once
 from candlemill.functions.dates import parse_date
 from candlemill.functions.numeric import whole_number
 from candlemill.schemas import BARS, INT, LONG, MEASURES, REQUIRED_COLUMNS, STRING, schema
@@ -55,7 +56,7 @@ def _json_objects(text: Column) -> Column:
         is_whole = (F.size(arrays) == 2) & F.map_contains_key(last, "end of file")
         return F.when(is_whole & ~F.exists(objects, F.isnull), objects)
 
-    return F.transform(F.array(parsed), first_of_two)[0]
+    return computed_once(parsed, first_of_two)
 
 
 def _missing_columns(names: Column) -> Column:

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.execution import run_together
+from candlemill.execution import cached, run_together
 from candlemill.functions.dates import run_stamp
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.formats import CSV, JSON, FileFormat
 from candlemill.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
+
+class StagingCounts(NamedTuple):
+    """The size of a staging copy."""
+
+    rows: int
+    anomalous_bars: int
+
 
 def snapshot(
     spark: SparkSession,
@@ -38,8 +50,11 @@ def write_audit_copies(rows: DataFrame, folder: str, run_time: datetime) -> dict
     return copies
 
 
-def write_staging_copy(staged: DataFrame, folder: str, run_time: datetime) -> StoredTable:
-    """Keep bars and their features as CSV, each file in ticker and date order."""
+def write_staging_copy(staged: DataFrame, folder: str, run_time: datetime) -> StagingCounts:
+    """Keep bars and their features as CSV, each file in ticker and date order, and count them."""
     copy = snapshot(staged.sparkSession, folder, run_time, staged.schema)
-    copy.replace(staged.sortWithinPartitions(*BAR_KEY))
-    return copy
+    with cached(staged):
+        copy.replace(staged.sortWithinPartitions(*BAR_KEY))
+        counts = staged.select(F.count("*"), F.count_if(F.col("is_any_anomaly") == 1)).first()
+    log.info("Staged %d bars, of which %d are anomalous", *counts)
+    return StagingCounts(*counts)

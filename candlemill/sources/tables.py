@@ -26,7 +26,6 @@ from candlemill.sources.filesystem import list_names, make_folder, make_marker
 from candlemill.sources.formats import PARQUET, FileFormat
 
 _PERIOD = "period"
-_FEW_PERIODS = 4
 _ENTRY = re.compile(r"(\d+)-(replace|periods|append)-(\w*)(\.done)?")
 
 
@@ -178,9 +177,6 @@ class StoredTable:
             self.file_format.writer(rows).save(folder)
         else:
             by_period = rows.withColumn(_PERIOD, self.period)
-            if not 0 < len(periods) <= _FEW_PERIODS:
-                # Otherwise every task would write a small file to every period.
-                by_period = by_period.hint("rebalance", _PERIOD)
             self.file_format.writer(by_period).partitionBy(_PERIOD).save(folder)
             for period in periods:
                 make_folder(self.spark, f"{folder}/{_PERIOD}={period}")

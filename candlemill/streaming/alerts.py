@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from candlemill.execution import cached, run_together
 from candlemill.operators.indicators import ANOMALY_BARS
 from candlemill.operators.intraday import LIVE, arrived_within, is_traded, slice_anomalies
-from candlemill.operators.series import top_per_key
+from candlemill.operators.ranking import latest_per_key
 from candlemill.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from candlemill.sources.tables import StoredTable, no_rows
 from candlemill.streaming.jobs import StreamingJob, batch_label
@@ -87,7 +87,6 @@ class AnomalyAlerts(StreamingJob):
             pending = (table for table in outputs if label not in table.labels())
             run_together(self.spark, *(partial(t.append, outputs[t], label) for t in pending))
 
-            newest_first = [F.desc(name) for name in LIVE.order]
-            context = top_per_key(final, LIVE.keys, newest_first, ANOMALY_BARS).drop("place")
+            context = latest_per_key(final, LIVE.keys, LIVE.order, ANOMALY_BARS)
             kept = context.unionByName(known.where(time >= horizon))
             self.recent.replace(kept.withColumn("horizon", F.lit(horizon)), label)

@@ -19,9 +19,9 @@ from candlemill.operators.deliveries import (
     unsound_deliveries,
 )
 from candlemill.operators.extract import tag_sector
-from candlemill.operators.indicators import add_momentum, add_returns, moving_averages
+from candlemill.operators.indicators import add_momentum, add_returns, moving_average
 from candlemill.operators.rolling import add_rolling
-from candlemill.operators.series import latest_per_key
+from candlemill.operators.ranking import latest_per_key
 from candlemill.schemas import (
     BAR_KEY,
     BOOLEAN,
@@ -133,7 +133,7 @@ class SignalRefresh(StreamingJob):
         bars = self.bars.read()
         changed = bars.where(F.col("batch_id") == batch_id).select("ticker").distinct()
         histories = add_returns(bars.join(changed, "ticker", "left_semi"))
-        trends = add_momentum(add_rolling(histories, moving_averages)).withColumnsRenamed(
+        trends = add_rolling(add_momentum(histories), moving_average).withColumnsRenamed(
             {"bar_no": "bar_count", "date": "latest_date", "close": "latest_close"}
         )
         latest = latest_per_key(trends.select(*TREND_SIGNALS.names), ("ticker",), ("latest_date",))

@@ -1,88 +1,71 @@
-"""Indicators for each new daily bar, from a small state per ticker."""
+"""Indicators for each new daily bar, from a short memory per ticker."""
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
-from math import fsum, nan
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
 
+from candlemill.execution import cached
 from candlemill.operators.indicators import (
-    FAST_SPAN,
     MOMENTUM_STATE,
-    RSI_PERIOD,
-    SLOW_SPAN,
-    ema_decay,
+    add_momentum,
+    add_returns,
+    moving_average,
 )
-from candlemill.schemas import DATE, DOUBLE, INT, STRING, schema
-from candlemill.streaming.jobs import StreamingJob
-from pyspark.sql import functions as F
-
-_VALUES = dict.fromkeys(("daily_return", "sma_20", "ema_12", "ema_26", "macd", "rsi_14"), DOUBLE)
-LIVE_INDICATORS = schema(ticker=STRING, date=DATE, **_VALUES)
-
-_AVERAGE_BARS = 20
-_STATE = schema(day=INT, closes=ArrayType(DOUBLE), **dict.fromkeys(MOMENTUM_STATE, DOUBLE))
-
-
-def _continue_ticker(
-    key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Step through one ticker's new bars with the recurrences of ``add_momentum``."""
-    fast, slow, smoothing = ema_decay(FAST_SPAN), ema_decay(SLOW_SPAN), 1 - 1 / RSI_PERIOD
-    last_day, recent, fast_moves, slow_moves, gains, losses = state.getOption or (None, [], *[0.0] * 4)
-    closes = deque(recent, maxlen=_AVERAGE_BARS)
-    bars = (bar for chunk in chunks for bar in zip(chunk["day"].tolist(), chunk["close"].tolist()))
-    rows = []
-    for day, close in sorted(bars):
-        if last_day is not None and day <= last_day:
-            raise ValueError(f"A bar of {key[0]} is not later than one already appended.")
-        previous = closes[-1] if closes else nan
-        move = close - previous if closes else 0.0
-        fast_moves, slow_moves = fast_moves * fast + move, slow_moves * slow + move
-        gains, losses = gains * smoothing + max(move, 0.0), losses * smoothing + max(-move, 0.0)
-        closes.append(close)
-        last_day = day
+from candlemill.operators.ranking import latest_per_key
+from candlemill.operators.rolling import add_rolling
+from candlemill.operators.series import DAILY
+from candlemill.schemas import BAR_KEY, DATE, DOUBLE, STRING, schema
+from candlemill.sources.tables import StoredTable
+from candlemill.streaming.jobs import StreamingJob, batch_label
 
-        fast_lag, slow_lag = fast_moves * fast, slow_moves * slow
-        average = fsum(closes) / _AVERAGE_BARS if len(closes) == _AVERAGE_BARS else nan
-        rsi = round(100 * (gains / (gains + losses)) * 100) / 100 if losses else 0.0
-        trend = (close - fast_lag, close - slow_lag, slow_lag - fast_lag)
-        rows.append((day, close / previous - 1, average, *trend, rsi if len(closes) > RSI_PERIOD else nan))
-    state.update((last_day, list(closes), fast_moves, slow_moves, gains, losses))
-    days, *values = np.array(rows).T
-    yield pd.DataFrame({"ticker": key[0], "day": days.astype(np.int32), **dict(zip(_VALUES, values))})
+LIVE_INDICATORS = schema(
+    ticker=STRING,
+    date=DATE,
+    **dict.fromkeys(("daily_return", "sma_20", "ema_12", "ema_26", "macd", "rsi_14"), DOUBLE),
+)
+_MEMORY = schema(ticker=STRING, date=DATE, **dict.fromkeys(("close", *MOMENTUM_STATE), DOUBLE))
+_REMEMBERED_BARS = 20
 
 
 class LiveIndicators(StreamingJob):
     """Appends return, 20-bar average, MACD and RSI for each gated bar, and never rewrites a row.
 
-    The state is a ticker's last 20 closes and four running sums. Batches must follow date order; a
-    bar from the past stops the query, since rows already appended would be wrong. Feeds with late
-    bars belong in ``FeatureStore`` or ``SignalRefresh``.
+    ``memory`` holds each ticker's last 20 closes with their running sums, from which the batch
+    indicators carry on. Batches must follow date order. A bar from the past stops the query, since
+    rows already appended would be wrong; such a feed belongs in ``FeatureStore``.
     """
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.indicators = StoredTable(spark, f"{root}/indicators", LIVE_INDICATORS)
+        self.memory = StoredTable(spark, f"{root}/memory", _MEMORY)
+
     def writer(self, bars: DataFrame) -> DataStreamWriter:
-        indicators = (
-            bars.select("ticker", F.unix_date("date").alias("day"), "close")
-            .groupBy("ticker")
-            .applyInPandasWithState(
-                _continue_ticker,
-                schema(ticker=STRING, day=INT, **_VALUES),
-                _STATE,
-                "append",
-                GroupStateTimeout.NoTimeout,
-            )
-            .withColumn("date", F.date_from_unix_date("day"))
-            .select(*LIVE_INDICATORS.names)
-        )
-        return indicators.writeStream.format("parquet").option("path", f"{self.root}/indicators")
+        return bars.select(*BAR_KEY, "close").writeStream.foreachBatch(self.process)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(LIVE_INDICATORS).parquet(f"{self.root}/indicators")
+        return self.indicators.read()
+
+    def process(self, bars: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch. ``memory`` is written last, so a repeat starts from the same one."""
+        if batch_label(batch_id) in self.memory.labels():
+            return
+        series = bars.withColumn("is_new", F.lit(True)).unionByName(
+            self.memory.read().withColumn("is_new", F.lit(False)), allowMissingColumns=True
+        )
+        is_repeat = DAILY.previous("date") == F.col("date")
+        is_overtaken = F.col("is_new") & ~DAILY.following("is_new")
+        complaint = F.format_string("A bar of %s is not later than those appended.", "ticker")
+        close = F.when(is_repeat | is_overtaken, F.raise_error(complaint)).otherwise(F.col("close"))
+        trended = add_momentum(add_returns(series.withColumn("close", close)))
+        columns = dict.fromkeys([*LIVE_INDICATORS.names, *_MEMORY.names, "is_new"])
+
+        with cached(add_rolling(trended, moving_average).select(*columns)) as computed:
+            append = partial(self.indicators.append, computed.where("is_new"))
+            self.write_once(batch_id, {self.indicators: append})
+            newest = latest_per_key(computed, DAILY.keys, DAILY.order, _REMEMBERED_BARS)
+            self.write_once(batch_id, {self.memory: partial(self.memory.replace, newest)})

@@ -62,18 +62,20 @@ class SeenIds:
     def __init__(self, spark: SparkSession, path: str, id_column: str) -> None:
         self.id_column = id_column
         columns = schema(**{id_column: LONG}, day=DATE, batch_id=LONG)
-        self.table = StoredTable(spark, path, columns, F.col("day"))
+        self.table = StoredTable(spark, path, columns, F.trunc("day", "month"))
 
     def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each id that no earlier batch held."""
         rows = batch.distinct()
         if not self.table.labels():
             return rows
-        days, lowest, highest = batch.select(
-            F.collect_set(utc_date("ingested_at")), F.min(self.id_column), F.max(self.id_column)
-        ).first()
-        earlier = self.table.read(days).where(
-            F.col(self.id_column).between(lowest, highest) & (F.col("batch_id") < batch_id)
+        extremes = (F.array(F.min(name), F.max(name)) for name in ("day", self.id_column))
+        dated = batch.withColumn("day", utc_date("ingested_at"))
+        months, days, ids = dated.select(F.collect_set(self.table.period), *extremes).first()
+        earlier = self.table.read(months).where(
+            F.col("day").between(*days)
+            & F.col(self.id_column).between(*ids)
+            & (F.col("batch_id") < batch_id)
         )
         return rows.join(earlier, self.id_column, "left_anti")
 

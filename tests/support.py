@@ -113,6 +113,12 @@ def frame(spark, rows, schema=DAILY_BARS):
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def market_of(spark, returns, extra=()):
+    """Bars from a matrix of returns by ticker and day."""
+    bars = [bar for n, row in enumerate(returns) for bar in history(f"T{n:03d}", compound(row))]
+    return frame(spark, [*bars, *extra])
+
+
 def records(rows, *order):
     """A DataFrame as dicts, with timestamps in UTC."""
     return (rows.orderBy(*order) if order else rows).toArrow().to_pylist()

@@ -1,11 +1,15 @@
 """Every named query that has a DuckDB statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from importlib import import_module
 
 import pytest
 
+from candlemill.operators.long_series import RANGE_ROWS_SETTING
 from candlemill.queries import catalog
-from tests.support import assert_same_rows, run_sql
+from tests.awkward_data import awkward_market, write_datasets
+from tests.support import assert_same_rows, run_sql, setting
 
 QUERIES = catalog()
 STATEMENTS = {
@@ -14,8 +18,43 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+# The paths that large inputs take, in a time zone far from UTC.
+LARGE_INPUT_SETTINGS = {
+    RANGE_ROWS_SETTING: "7",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def results(request, spark, data_root, tmp_path_factory):
+    """A data folder and the future result of each selected query; a few run side by side."""
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    }
+    with ExitStack() as stack:
+        if request.param == "sample":
+            data_dir = str(data_root / "sf0.01")
+        elif request.param == "empty":
+            data_dir = write_datasets(tmp_path_factory.mktemp("empty"), {})
+        else:
+            data_dir = write_datasets(tmp_path_factory.mktemp("awkward"), awkward_market())
+            for key, value in LARGE_INPUT_SETTINGS.items():
+                stack.enter_context(setting(spark, key, value))
+
+        def run(name):
+            return QUERIES[name](spark, data_dir).toArrow()
+
+        pool = ThreadPoolExecutor(max_workers=4)
+        stack.callback(pool.shutdown, cancel_futures=True)
+        yield data_dir, {name: pool.submit(run, name) for name in QUERIES if name in selected}
+
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_and_matches_its_sql(results, name):
+    data_dir, futures = results
+    rows = futures[name].result()
+    if name in STATEMENTS:
+        assert_same_rows(rows, run_sql(data_dir, STATEMENTS[name]))
