@@ -29,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("source", nargs="+", help="files or folders of daily bars")
     run.add_argument("--format", choices=BAR_FILE_FORMATS, default="parquet")
-    run.add_argument("--output", required=True, help="root of raw/, staging/ and warehouse/")
+    run.add_argument("--output", required=True, help="folder for everything the run writes")
     universe = run.add_mutually_exclusive_group(required=True)
     universe.add_argument("--tickers", nargs="+")
     universe.add_argument("--universes", help="Parquet table of ticker lists")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the actions in the block, unless the caller has cached them already.
+    """Compute ``rows`` once for the actions in the block, unless they are cached already.
 
     Lineage stays, so the blocks of a lost executor are recomputed.
     """

@@ -1 +1 @@
-"""Models learned from the bars. Each is trained on data from before the period it is judged on."""
+"""Models learned from the bars. Each is trained on data from before the period it is tested on."""

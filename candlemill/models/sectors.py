@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import deviation
 from candlemill.operators.indicators import bars_with_a_return
+from candlemill.operators.joins import join_aggregate
 from candlemill.operators.ranking import top_per_key
 from candlemill.schemas import UNKNOWN
-from candlemill.sources.scratch import materialize
 
 
 def suggest_sectors(bars: DataFrame, sectors: DataFrame, min_days: int = 20) -> DataFrame:
@@ -17,24 +17,21 @@ def suggest_sectors(bars: DataFrame, sectors: DataFrame, min_days: int = 20) ->
     labels = sectors.where(F.col("sector") != UNKNOWN)
     closes = bars.select("ticker", "date", "close")
     unlabelled = closes.join(labels, "ticker", "left_anti")
-    # Stored first, so that Spark sees how small the profiles are when it plans the join by date.
-    profiles = materialize(
+    profiles = (
         bars_with_a_return(closes)
         .join(labels, "ticker")
         .groupBy("sector", "date")
         .agg(F.avg("daily_return").alias("sector_return"))
     )
     spreads = deviation("daily_return") * deviation("sector_return")
+    correlation = F.try_divide(F.covar_samp("daily_return", "sector_return"), spreads)
     candidates = (
-        bars_with_a_return(unlabelled)
-        .join(profiles, "date")
+        join_aggregate(bars_with_a_return(unlabelled), profiles, "date")
         .groupBy("ticker", F.col("sector").alias("predicted_sector"))
-        .agg(
-            F.try_divide(F.covar_samp("daily_return", "sector_return"), spreads).alias("correlation"),
-            F.count("*").alias("common_days"),
-        )
+        .agg(correlation.alias("correlation"), F.count("*").alias("common_days"))
         .where(F.col("common_days") >= min_days)
         .dropna(subset="correlation")
     )
-    best = top_per_key(candidates, ("ticker",), [F.desc("correlation"), F.asc("predicted_sector")], 1)
+    ranking = [F.desc("correlation"), F.asc("predicted_sector")]
+    best = top_per_key(candidates, ["ticker"], ranking, 1)
     return unlabelled.select("ticker").distinct().join(best.drop("place"), "ticker", "left")

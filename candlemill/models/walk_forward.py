@@ -1,4 +1,4 @@
-"""A monthly ranking strategy, judged only on months that its model has not seen."""
+"""A monthly ranking strategy, tested only on months that its model has not seen."""
 
 from __future__ import annotations
 
@@ -13,9 +13,9 @@ from candlemill.functions.dates import is_weekday
 from candlemill.functions.numeric import change
 from candlemill.models.predictors import add_predictors, bounded, indicator_predictors
 from candlemill.operators.corporate_actions import adjusted_bars
-from candlemill.operators.return_vectors import as_arrays, as_matrix
 from candlemill.operators.joins import join_by_date
 from candlemill.operators.ranking import top_per_key
+from candlemill.operators.return_vectors import as_arrays, as_matrix
 from candlemill.operators.series import CALENDAR, DAILY, Series
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
@@ -56,7 +56,8 @@ def monthly_models(candidates: DataFrame, ridge: float = 0.1) -> DataFrame:
     tickers beat the others, not where the market went.
     """
     terms = [*map(F.col, indicator_predictors()), bounded(F.col("outcome"), 0.3)]
-    products = [F.covar_pop(a, b) * F.count("*") for a, b in combinations_with_replacement(terms, 2)]
+    pairs = combinations_with_replacement(terms, 2)
+    products = [F.covar_pop(*pair) * F.count("*") for pair in pairs]
     size = len(terms)
 
     @F.arrow_udf("array<double>")
@@ -65,7 +66,8 @@ def monthly_models(candidates: DataFrame, ridge: float = 0.1) -> DataFrame:
         moments = np.zeros((len(sums), size, size))
         moments[:, upper[0], upper[1]] = moments[:, upper[1], upper[0]] = as_matrix(sums)
         inputs, targets = moments[:, :-1, :-1], moments[:, :-1, -1:]
-        return as_arrays((np.linalg.pinv(inputs * (1 + ridge * np.eye(size - 1))) @ targets)[:, :, 0])
+        penalized = inputs * (1 + ridge * np.eye(size - 1))
+        return as_arrays((np.linalg.pinv(penalized) @ targets)[:, :, 0])
 
     return (
         candidates.groupBy("date")
@@ -81,7 +83,7 @@ def monthly_models(candidates: DataFrame, ridge: float = 0.1) -> DataFrame:
 def walk_forward(
     bars: DataFrame, actions: DataFrame, holdings: int = 20, cost: float = 0.001
 ) -> DataFrame:
-    """Month by month: hold the model's best tickers in equal parts, and pay ``cost`` per unit traded.
+    """Each month, hold the model's best tickers in equal parts and pay ``cost`` per unit traded.
 
     At most ``holdings`` tickers, and at most the better half of the candidates, are held. Returns
     one row per rebalance date, with the mean over all candidates as the benchmark.
@@ -93,7 +95,8 @@ def walk_forward(
         F.avg("outcome").alias("benchmark_return"),
     )
     months = materialize(monthly_models(candidates).join(field, "date"))
-    score = sum(F.col("coefficients")[i] * F.col(name) for i, name in enumerate(indicator_predictors()))
+    weights = F.col("coefficients")
+    score = sum(weights[index] * F.col(name) for index, name in enumerate(indicator_predictors()))
     scored = join_by_date(candidates.drop("held_until"), months).withColumn("score", score)
     best = top_per_key(scored, ("date",), [F.desc("score"), F.asc("ticker")], holdings)
 

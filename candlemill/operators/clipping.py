@@ -13,7 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.sources.scratch import materialize, materialize_and_count
+from candlemill.functions.numeric import flag
+from candlemill.operators.joins import join_aggregate
+from candlemill.sources.scratch import materialize
 
 # A value's code is its signed binary logarithm in fixed point. A cell is a code without its last
 # ``shift`` bits: at first 64 cells to a doubling, then 256 times as many with every split.
@@ -64,7 +66,7 @@ def _clip_cells(cells: pd.DataFrame, deviations: float) -> pd.DataFrame:
 
 
 def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float) -> DataFrame:
-    """Per non-null key, remove values beyond ``deviations`` (1 or more) from the mean until none is.
+    """Per non-null key, remove the values beyond ``deviations`` from the mean until none is.
 
     Returns ``value_count`` at the start, ``kept_count``, the ``repeats`` that removed something,
     and the ``mean`` and sample ``deviation`` of what is kept.
@@ -77,25 +79,27 @@ def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float) -> D
 
     cells = _summarize(values, key, F.lit(_FIRST_SHIFT))
     marked_schema = f"{cells.schema.toDDL()}, is_kept boolean, must_split boolean, repeats int"
+
+    def clip(histogram: pd.DataFrame) -> pd.DataFrame:
+        return _clip_cells(histogram, deviations)
+
     while True:
-        marked, unsettled = materialize_and_count(
-            cells.groupBy(key).applyInPandas(lambda one: _clip_cells(one, deviations), marked_schema),
-            F.col("must_split"),
-        )
-        if not unsettled:
+        marked = materialize(cells.groupBy(key).applyInPandas(clip, marked_schema))
+        unsettled = marked.where("must_split").select(key, "shift", "cell", "size")
+        if unsettled.isEmpty():
             return _merge_kept_cells(marked, key)
         settled = marked.where(~F.col("must_split")).select(*cells.columns)
-        cells = settled.unionByName(_split_cells(values, marked.where("must_split"), key))
+        cells = settled.unionByName(_split_cells(values, unsettled, key))
 
 
 def _split_cells(values: DataFrame, cells: DataFrame, key: str) -> DataFrame:
     """Finer cells for ``cells``. A sparse one, or one that is a single code, gets one per value."""
     first_cell = F.expr(f"shiftright(cell, {_FIRST_SHIFT} - shift)")
-    inside = (
-        values.withColumn("first_cell", F.shiftright("code", _FIRST_SHIFT))
-        .join(cells.withColumn("first_cell", first_cell), [key, "first_cell"])
-        .where("shiftright(code, shift) = cell")
-    )
+    inside = join_aggregate(
+        values.withColumn("first_cell", F.shiftright("code", _FIRST_SHIFT)),
+        cells.withColumn("first_cell", first_cell),
+        [key, "first_cell"],
+    ).where("shiftright(code, shift) = cell")
     by_value = (F.col("size") <= 2**_SPLIT_BITS) | (F.col("shift") == 0)
     tagged = inside.withColumn("own_cell", F.when(by_value, F.col("value")))
     finer_shift = F.greatest(F.col("shift") - _SPLIT_BITS, F.lit(0))
@@ -103,19 +107,14 @@ def _split_cells(values: DataFrame, cells: DataFrame, key: str) -> DataFrame:
 
 
 def _merge_kept_cells(cells: DataFrame, key: str) -> DataFrame:
-    kept = F.when(F.col("is_kept"), F.col("size"))
-    histogram = Window.partitionBy(key)
-    mean = F.sum(kept * F.col("centre")).over(histogram) / F.sum(kept).over(histogram)
-    squares = F.sum(kept * (F.col("variance") + (F.col("centre") - F.col("mean")) ** 2))
-    varies = F.min(F.when(F.col("is_kept"), F.col("low"))) < F.max(F.when(F.col("is_kept"), F.col("high")))
+    size, histogram = F.col("size"), Window.partitionBy(key)
+    mean = F.sum(size * F.col("centre")).over(histogram) / F.sum(size).over(histogram)
+    squares = F.sum(size * (F.col("variance") + (F.col("centre") - F.col("mean")) ** 2))
+    variance = F.try_divide(squares * flag(F.min("low") < F.max("high")), F.sum(size) - 1)
     return (
-        cells.withColumn("mean", mean)
-        .groupBy(key)
-        .agg(
-            F.sum("size").alias("value_count"),
-            F.sum(kept).alias("kept_count"),
-            F.max("repeats").alias("repeats"),
-            F.max("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares * varies.cast("int"), F.sum(kept) - 1)).alias("deviation"),
-        )
+        cells.withColumn("value_count", F.sum(size).over(histogram))
+        .where("is_kept")
+        .withColumn("mean", mean)
+        .groupBy(key, "value_count", "repeats", "mean")
+        .agg(F.sum(size).alias("kept_count"), F.sqrt(variance).alias("deviation"))
     )

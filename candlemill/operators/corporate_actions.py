@@ -13,7 +13,7 @@ from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
 
 def _price_events(actions: DataFrame) -> DataFrame:
-    """One row per ticker and ex-date with its ``split_ratio`` and ``dividend``, as last corrected."""
+    """Per ticker and ex-date: its ``split_ratio`` and ``dividend``, as last corrected."""
 
     def announced(kind: str, amount: str) -> Column:
         return F.max_by(amount, F.when(F.col("kind") == kind, F.col("action_id")))

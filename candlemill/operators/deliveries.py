@@ -45,7 +45,7 @@ def winning_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def newest_bars(deliveries: DataFrame) -> DataFrame:
-    """Each ticker's last delivery of its latest date, as one whole row. Prices are not judged."""
+    """Each ticker's last delivery of its latest date, as one whole row. Prices are not checked."""
     return latest_per_key(cast_types(deliveries), ("ticker",), ("date", *DELIVERY_ORDER))
 
 

@@ -33,7 +33,7 @@ def add_drawdown(bars: DataFrame, series: Series = DAILY, conventional: bool = F
 
 
 def find_episodes(bars: DataFrame) -> DataFrame:
-    """One row per unbroken stretch of bars below the peak; ``recovery_date`` is null if it lasts."""
+    """One row per stretch of bars below the peak; ``recovery_date`` is null while it lasts."""
     peak_date = F.max(F.when(F.col("drawdown") == 0, F.col("date"))).over(DAILY.so_far)
     under_water = (
         add_drawdown(bars)

@@ -72,7 +72,9 @@ def sketch_feed_days(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def feed_coverage(sketches: DataFrame, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
+def feed_coverage(
+    sketches: DataFrame, grains: Sequence[str] = ("day", "week", "month")
+) -> DataFrame:
     """Distinct tickers and bars per feed and period, from the daily sketches alone."""
     return (
         sketches.select("*", each_period("day", grains))

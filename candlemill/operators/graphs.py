@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.sources.scratch import materialize, materialize_and_count
+from candlemill.operators.joins import join_aggregate
+from candlemill.sources.scratch import materialize
 
 
 def follow_chains(successors: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     )
     previously_open = None
     while True:
-        paths, still_open = materialize_and_count(_double_paths(paths), is_open)
+        paths = materialize(_double_paths(paths))
+        still_open = paths.where(is_open).count()
         if still_open in (0, previously_open):
             break
         previously_open = still_open
@@ -74,14 +76,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its lowest neighbour instead."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    relinked = links.join(lowest, "low", "left")
-    return relinked.select(F.coalesce("lowest", "low").alias("low"), "high").distinct()
+    relinked = join_aggregate(links, lowest, "low", "left")
+    return relinked.select(F.coalesce("lowest", "low").alias("low"), "high")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    relinked = links.join(_lowest_neighbours(links), "high")
+    relinked = join_aggregate(links, _lowest_neighbours(links), "high")
     return relinked.select(F.col("lowest").alias("low"), moved.alias("high")).distinct()
 
 

@@ -11,9 +11,9 @@ from candlemill.functions.bars import typical_price
 from candlemill.functions.dates import each_period, is_weekday, weekdays_between
 from candlemill.functions.numeric import change
 from candlemill.operators.indicators import bars_with_a_return
+from candlemill.operators.joins import join_by_date
 from candlemill.operators.long_series import SplitSeries, collapse_runs
 from candlemill.operators.rolling import RollingStats, add_rolling
-from candlemill.operators.joins import join_by_date
 from candlemill.operators.series import CALENDAR, DAILY, Series
 
 
@@ -32,9 +32,8 @@ def find_gaps(bars: DataFrame) -> DataFrame:
     jumps = weekday_bars.withColumns(
         {"date_before": DAILY.previous("date"), "close_before": DAILY.previous("close")}
     ).where(weekdays_between("date_before", "date") > 1)
-    dated = join_by_date(
-        join_by_date(jumps, market_days), market_days.toDF("date_before", "day_before"), "date_before"
-    )
+    days_before = market_days.toDF("date_before", "day_before")
+    dated = join_by_date(join_by_date(jumps, market_days), days_before, "date_before")
     return dated.select(
         "ticker",
         F.col("day_before.next").alias("gap_start"),

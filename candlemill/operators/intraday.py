@@ -24,9 +24,9 @@ from candlemill.operators.indicators import (
     bands,
     ema_decay,
 )
+from candlemill.operators.joins import as_of_join, salt
 from candlemill.operators.long_series import split_long_series
 from candlemill.operators.rolling import add_rolling
-from candlemill.operators.joins import as_of_join
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY
 
@@ -104,20 +104,26 @@ def day_so_far(slices: DataFrame) -> DataFrame:
 
 def band_breaches(slices: DataFrame, bars: DataFrame) -> DataFrame:
     """Per ticker and day: the slices that closed outside the last completed daily bar's bands."""
-    closes = slices.where(is_priced()).select(*SLICE_KEY, "close", utc_date("bar_time").alias("date"))
+    closes = (
+        slices.where(is_priced())
+        .select(*SLICE_KEY, "close")
+        .withColumns({"date": utc_date("bar_time"), "salt": salt(slices, "slice_id")})
+    )
     daily_bands = add_rolling(add_returns(bars), bands).select(*BAR_KEY, "bb_upper", "bb_lower")
-    # The as-of lookup runs on ticker-days, so a busy ticker adds nothing to its window.
+    # Bands are looked up once per ticker, day and salt, so a busy ticker's slices stay spread out.
+    requests = closes.select(*BAR_KEY, "salt").distinct()
     limits = (
-        as_of_join(closes.select(*BAR_KEY).distinct(), daily_bands, strictly_before=True)
-        .select(*BAR_KEY, F.col("as_of.date").alias("band_date"), "as_of.bb_upper", "as_of.bb_lower")
+        as_of_join(requests, daily_bands, strictly_before=True)
+        .withColumn("band_date", F.col("as_of.date"))
+        .select(*requests.columns, "band_date", "as_of.bb_upper", "as_of.bb_lower")
         .dropna(subset="bb_upper")
     )
     is_above = exceeds(F.col("close"), F.col("bb_upper"))
     is_below = exceeds(F.col("bb_lower"), F.col("close"))
     return (
         closes.distinct()
-        .join(limits, list(BAR_KEY))
-        .groupBy(*limits.columns)
+        .join(limits, requests.columns)
+        .groupBy(*BAR_KEY, "band_date", "bb_upper", "bb_lower")
         .agg(
             F.count("*").alias("slice_count"),
             F.count_if(is_above).alias("above_count"),

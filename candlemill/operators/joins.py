@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.execution import shuffle_partitions
 from candlemill.operators.series import DAILY, Series
+from candlemill.sources.scratch import materialize
 
 
 def join_by_date(rows: DataFrame, per_date: DataFrame, on: str = "date") -> DataFrame:
@@ -18,20 +21,35 @@ def join_by_date(rows: DataFrame, per_date: DataFrame, on: str = "date") -> Data
     return rows.join(F.broadcast(per_date), on)
 
 
+def salt(rows: DataFrame, spread_by: str) -> Column:
+    """A number below the count of shuffle partitions that depends only on column ``spread_by``."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: tuple[str, ...], spread_by: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """Inner-join a lookup of one row per key, spreading each key's rows by the hash of a column.
+    """Inner-join a lookup of one row per key, spreading each key's rows over many tasks.
 
     Use it where Spark's own skew handling cannot see the problem, as when narrow rows pick up wide
     values. A lookup row is copied only to the salts that ask for it, so cold keys stay cheap.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
-    salted = rows.withColumn("_salt", salt)
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate of unknown size to rows in which one key may be very frequent.
+
+    The aggregate is stored first. Spark then knows its size and broadcasts it only if it is small.
+    Otherwise it splits a hot key's partition, which it cannot do next to a running aggregation.
+    """
+    return rows.join(materialize(aggregate), on, how)
+
+
 def as_of_join(
     rows: DataFrame, states: DataFrame, series: Series = DAILY, strictly_before: bool = False
 ) -> DataFrame:

@@ -132,7 +132,7 @@ class SplitSeries:
         return joined.withColumns(merged).drop("_range", "_carried")
 
     def with_lead_in(self, rows: DataFrame, length: int) -> DataFrame:
-        """Start every range with copies, marked ``is_lead_in``, of at least ``length`` earlier rows.
+        """Start each range with copies, marked ``is_lead_in``, of the ``length`` rows before it.
 
         A calculation that looks no further back can then treat each range as a whole series.
         """

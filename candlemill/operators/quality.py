@@ -103,7 +103,7 @@ def _checks(missing: Sequence[str], checked_at: Column, limits: QualityLimits) -
             ),
         ),
         "price_integrity": counted(PRICES, "price_violations", "bars with impossible prices"),
-        "volume_positive": counted(["volume"], "volume_violations", "bars with volume of 0 or less"),
+        "volume_positive": counted(["volume"], "volume_violations", "bars with no positive volume"),
         "minimum_row_count": counted(
             ["ticker"], "short_tickers", f"tickers with under {limits.min_rows} rows"
         ),
@@ -121,7 +121,10 @@ def _checks(missing: Sequence[str], checked_at: Column, limits: QualityLimits) -
 
 
 def quality_summary(
-    bars: DataFrame, checked_at: datetime, stage: str = "raw", limits: QualityLimits = DEFAULT_LIMITS
+    bars: DataFrame,
+    checked_at: datetime,
+    stage: str = "raw",
+    limits: QualityLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """One row with the verdict, the size of the extract and an array of the seven results.
 
@@ -148,9 +151,9 @@ def quality_summary(
 
     checks = _checks(missing, instant(checked_at), limits)
     faults = count_faults(bars.select(*map(checkable, REQUIRED_COLUMNS)), limits=limits)
-    judged = faults.withColumn("checks", F.array(*(result(*check) for check in checks.items())))
+    assessed = faults.withColumn("checks", F.array(*(result(*check) for check in checks.items())))
     passes = F.size(F.array_remove("checks.passed", False)).cast("long")
-    return judged.select(
+    return assessed.select(
         F.lit(stage).alias("stage"),
         instant(checked_at).alias("checked_at"),
         (passes == len(checks)).alias("passed"),
@@ -176,7 +179,10 @@ def check_results(summary: DataFrame) -> DataFrame:
 
 
 def enforce_quality(
-    bars: DataFrame, checked_at: datetime, stage: str = "raw", limits: QualityLimits = DEFAULT_LIMITS
+    bars: DataFrame,
+    checked_at: datetime,
+    stage: str = "raw",
+    limits: QualityLimits = DEFAULT_LIMITS,
 ) -> Row:
     """Run all checks and return the summary, or raise :class:`QualityGateError` if any fails."""
     report = quality_summary(bars, checked_at, stage, limits).first()
@@ -185,7 +191,7 @@ def enforce_quality(
     return report
 
 
-def judge_extracts(
+def gate_extracts(
     runs: DataFrame, deliveries: DataFrame, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The gate's verdict on each extract by itself, as of the time that extract started.
@@ -235,10 +241,10 @@ def unhealthy_tickers(
         F.count(bar_date(bars)).alias("day_count"),
         F.max(bar_date(bars)).alias("latest_date"),
     )
-    judged = per_ticker.withColumns(
+    assessed = per_ticker.withColumns(
         {
             "is_short": F.col("row_count") < limits.min_rows,
             "is_stale": ~limits.is_fresh(F.col("latest_date"), instant(checked_at)),
         }
     )
-    return judged.where(F.col("is_short") | F.col("is_stale"))
+    return assessed.where(F.col("is_short") | F.col("is_stale"))

@@ -1,7 +1,7 @@
 """The best or latest rows of each key.
 
-Spark applies a ``row_number`` limit of up to 1,000 before the shuffle as well as after it. Each task
-passes on only its own best rows, so a key may hold any share of the data.
+Spark applies a ``row_number`` limit of up to 1,000 before the shuffle as well as after it. Each
+task passes on only its own best rows, so a key may hold any share of the data.
 """
 
 from __future__ import annotations

@@ -62,7 +62,7 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Zero-filled returns, centred and scaled so that dot products are correlations; and the scale."""
+    """Zero-filled returns scaled so that dot products are correlations, and each row's scale."""
     matrix = as_matrix(vectors)
     filled = np.where(np.isnan(matrix), 0.0, matrix)
     centred = filled - filled.mean(axis=1, keepdims=True)

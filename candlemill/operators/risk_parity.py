@@ -8,7 +8,7 @@ large for one task is solved by adding up those sums over its blocks.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.joins import join_aggregate
 from candlemill.operators.return_vectors import as_matrix, unit_rows
 from candlemill.operators.universes import member_returns, universe_tickers
-from candlemill.sources.scratch import materialize, materialize_and_count
+from candlemill.sources.scratch import materialize
 
 _TOLERANCE = 1e-11
 _MAX_STEPS = 500
+_BlockKernel = Callable[[np.ndarray, np.ndarray, float], np.ndarray]
 _SEARCH_TYPE = "struct<trial array<double>, best array<double>, best_error double, is_done boolean>"
 
 
@@ -42,7 +44,7 @@ def _stakes(units: np.ndarray, series: np.ndarray, shrinkage: float) -> np.ndarr
 
 
 def _member_sums(units: np.ndarray, series: np.ndarray, shrinkage: float) -> np.ndarray:
-    """Row 0: the series that the members' stakes add up to. The rest: how it reacts to ``series``."""
+    """Row 0: the series that the stakes add up to. The rest: how that reacts to ``series``."""
     stakes = _stakes(units, series, shrinkage)
     sensitivity = (1 - shrinkage) * stakes**2 / (1 + shrinkage * stakes**2)
     return np.vstack([stakes @ units, (units.T * sensitivity) @ units])
@@ -60,7 +62,7 @@ def _advance(search: _Search, sums: np.ndarray) -> _Search:
     return _Search((trial + best) / 2, best, search.best_error)
 
 
-def _solve_in_one_task(shrinkage: float, members: pa.Table) -> pa.Table:
+def _solve_in_one_task(members: pa.Table, shrinkage: float) -> pa.Table:
     units, scales = unit_rows(members["returns"])
     if len(units) < units.shape[1]:
         # The same correlations in as few dimensions as there are members.
@@ -76,66 +78,74 @@ def _solve_in_one_task(shrinkage: float, members: pa.Table) -> pa.Table:
     raise ArithmeticError(f"No risk-parity weights found for universe {members['universe_id'][0]}")
 
 
-def _solve_across_tasks(members: DataFrame, shrinkage: float) -> DataFrame:
-    def on_each_block(kernel) -> Column:
-        @F.arrow_udf("array<double>")
-        def apply(blocks: pa.Array, trials: pa.Array) -> pa.Array:
-            units = (unit_rows(block.values)[0] for block in blocks)
-            results = (kernel(*inputs, shrinkage) for inputs in zip(units, as_matrix(trials)))
-            return pa.array([result.ravel() for result in results])
+def _on_each_block(kernel: _BlockKernel, shrinkage: float) -> Column:
+    """``kernel`` of a row's ``members`` and the trial of its ``search``, as a flat array."""
+
+    @F.arrow_udf("array<double>")
+    def apply(blocks: pa.Array, trials: pa.Array) -> pa.Array:
+        units = (unit_rows(block.values)[0] for block in blocks)
+        results = (kernel(*inputs, shrinkage) for inputs in zip(units, as_matrix(trials)))
+        return pa.array([result.ravel() for result in results])
+
+    return apply("members.returns", "search.trial")
+
 
-        return apply("members.returns", "search.trial")
+def _step_all(blocks: DataFrame, searches: DataFrame, shrinkage: float) -> DataFrame:
+    """Advance every universe's ``search`` by one step, adding up the sums of its blocks."""
 
     @F.arrow_udf(_SEARCH_TYPE)
-    def advance(searches: pa.Array, sums: pa.Array) -> pa.Array:
-        before = (_Search(**search) for search in searches.to_pylist())
+    def advance(states: pa.Array, sums: pa.Array) -> pa.Array:
+        before = (_Search(**state) for state in states.to_pylist())
         after = (
             _advance(search, flat.reshape(-1, len(search.trial)))
             for search, flat in zip(before, as_matrix(sums))
         )
         return pa.array([search._asdict() for search in after])
 
-    blocks = materialize(
-        members.groupBy("universe_id", "block").agg(
-            F.collect_list(F.struct("ticker", "returns")).alias("members"),
-            F.max(F.size("returns")).alias("days"),
-        )
+    parts = F.posexplode(_on_each_block(_member_sums, shrinkage)).alias("cell", "part")
+    return (
+        blocks.join(searches, "universe_id")
+        .select("universe_id", parts)
+        .groupBy("universe_id", "cell")
+        .agg(F.sum("part").alias("total"))
+        .groupBy("universe_id")
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "total")))["total"].alias("sums"))
+        .join(searches, "universe_id")
+        .select("universe_id", advance("search", "sums").alias("search"))
     )
+
+
+def _finished_searches(blocks: DataFrame, shrinkage: float) -> DataFrame:
     zeros = F.array_repeat(F.lit(0.0), F.max("days"))
     start = F.struct(zeros, zeros, F.lit(np.inf), F.lit(False)).cast(_SEARCH_TYPE)
-    searches = blocks.groupBy("universe_id").agg(start.alias("search"))
+    searches = materialize(blocks.groupBy("universe_id").agg(start.alias("search")))
     for _ in range(_MAX_STEPS):
-        sums = (
-            blocks.join(searches, "universe_id")
-            .select("universe_id", F.posexplode(on_each_block(_member_sums)).alias("cell", "part"))
-            .groupBy("universe_id", "cell")
-            .agg(F.sum("part").alias("total"))
-            .groupBy("universe_id")
-            .agg(F.sort_array(F.collect_list(F.struct("cell", "total")))["total"].alias("sums"))
-        )
-        stepped = searches.join(sums, "universe_id").select(
-            "universe_id", advance("search", "sums").alias("search")
-        )
-        searches, unfinished = materialize_and_count(stepped, ~F.col("search.is_done"))
-        if not unfinished:
-            break
-    else:
-        raise ArithmeticError("No risk-parity weights found for some large universes")
+        searches = materialize(_step_all(blocks, searches, shrinkage))
+        if searches.where(~F.col("search.is_done")).isEmpty():
+            return searches
+    raise ArithmeticError("No risk-parity weights found for some large universes")
+
 
+def _solve_across_tasks(members: DataFrame, shrinkage: float) -> DataFrame:
     @F.arrow_udf("double")
     def scale_of(returns: pa.Array) -> pa.Array:
         return pa.array(unit_rows(returns)[1])
 
-    staked = blocks.join(searches, "universe_id").withColumn("stake", on_each_block(_stakes))
-    amounts = materialize(
-        staked.select("universe_id", F.inline(F.arrays_zip("members", "stake"))).select(
-            "universe_id",
-            "members.ticker",
-            (F.col("stake") / scale_of("members.returns")).alias("amount"),
+    blocks = materialize(
+        members.groupBy("universe_id", "block").agg(
+            F.collect_list(F.struct("ticker", "returns")).alias("members"),
+            F.max(F.size("returns")).alias("days"),
         )
     )
+    amount = F.col("stake") / scale_of("members.returns")
+    amounts = materialize(
+        blocks.join(_finished_searches(blocks, shrinkage), "universe_id")
+        .withColumn("stake", _on_each_block(_stakes, shrinkage))
+        .select("universe_id", F.inline(F.arrays_zip("members", "stake")))
+        .select("universe_id", "members.ticker", amount.alias("amount"))
+    )
     totals = amounts.groupBy("universe_id").agg(F.sum("amount").alias("total"))
-    return amounts.join(totals, "universe_id").select(
+    return join_aggregate(amounts, totals, "universe_id").select(
         "universe_id", "ticker", (F.col("amount") / F.col("total")).alias("weight")
     )
 
@@ -148,12 +158,15 @@ def equal_risk_weights(
     Covariances between members are reduced by the share ``shrinkage``. That keeps the answer
     unique when members are near copies of each other or outnumber the days.
     """
+
+    def solve(universe: pa.Table) -> pa.Table:
+        return _solve_in_one_task(universe, shrinkage)
+
     members = member_returns(universes, vectors, block_members)
-    solve = partial(_solve_in_one_task, shrinkage)
     weights = (
         members.where(F.col("block_count") == 1)
         .groupBy("universe_id")
-        .applyInArrow(lambda group: solve(group), "universe_id long, ticker string, weight double")
+        .applyInArrow(solve, "universe_id long, ticker string, weight double")
     )
     if universes.where(F.size(universe_tickers()) > block_members).isEmpty():
         return weights

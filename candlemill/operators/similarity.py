@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.joins import join_aggregate
 from candlemill.operators.return_vectors import (
     as_arrays,
     as_matrix,
@@ -81,17 +82,19 @@ def near_identical_pairs(
     placed = vectors.withColumn("cells", cells_of("returns")).select(
         "*", F.posexplode("cells").alias(*cell)
     )
-    crowded = materialize(
+    crowded = (
         placed.groupBy(*cell)
         .agg(F.ceil(F.count("*") / block_members).alias("block_count"))
         .where(F.col("block_count") > 1)
     )
     members = (
-        placed.join(crowded, cell, "left")
+        join_aggregate(placed, crowded, cell, "left")
         .fillna({"block_count": 1})
         .withColumn("block", F.pmod(F.xxhash64("ticker"), "block_count"))
     )
-    pairs = compare_in_tiles(members, cell, matches, "first string, second string, correlation double")
+    pairs = compare_in_tiles(
+        members, cell, matches, "first string, second string, correlation double"
+    )
     return pairs.select(
         F.least("first", "second").alias("ticker_a"),
         F.greatest("first", "second").alias("ticker_b"),

@@ -24,9 +24,9 @@ from candlemill.functions.numeric import (
 )
 from candlemill.operators.extract import in_lookback
 from candlemill.operators.graphs import connected_groups
-from candlemill.operators.return_vectors import as_matrix, compare_in_tiles, distinct_pairs
-from candlemill.operators.joins import as_of_join, salted_join
+from candlemill.operators.joins import as_of_join, join_aggregate, salted_join
 from candlemill.operators.ranking import top_per_key
+from candlemill.operators.return_vectors import as_matrix, compare_in_tiles, distinct_pairs
 from candlemill.operators.series import Series
 
 MIN_OBSERVATIONS = 20
@@ -65,7 +65,9 @@ def member_returns(
     return salted_join(members, vectors.select("ticker", "returns"), ("ticker",), "universe_id")
 
 
-def leaderboards(universes: DataFrame, bars: DataFrame, run_date: date, count: int = 5) -> DataFrame:
+def leaderboards(
+    universes: DataFrame, bars: DataFrame, run_date: date, count: int = 5
+) -> DataFrame:
     """Each universe's best Sharpe ratios over its own lookback.
 
     Each ticker is walked once, from its newest bar backwards, which gives its figures for every
@@ -123,7 +125,7 @@ def portfolio_risk(universes: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _pair_moments(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Centred sums of products for a tile's pairs, each over the days on which both have a return."""
+    """Centred sums of products for a tile's pairs, over the days on which both have a return."""
     returns = as_matrix(tile["returns"])
     known = ~np.isnan(returns)
     shared_days = known[left].astype(np.float32) @ known[right].T.astype(np.float32)
@@ -183,7 +185,7 @@ def held_pair_statistics(
 def correlated_clusters(
     universes: DataFrame, vectors: DataFrame, min_correlation: float = 0.8
 ) -> DataFrame:
-    """Every ticker's cluster: those reached through highly correlated pairs that share a universe."""
+    """Each ticker's cluster: all it reaches through highly correlated pairs held together."""
     links = (
         _pairs_per_universe(universes, vectors, BLOCK_MEMBERS)
         .where(F.col("correlation") >= min_correlation)
@@ -192,10 +194,8 @@ def correlated_clusters(
     )
     followers = connected_groups(links).toDF("ticker", "cluster_ticker")
     sizes = followers.groupBy("cluster_ticker").agg((F.count("*") + 1).alias("cluster_size"))
-    return (
-        vectors.join(followers, "ticker", "left")
-        .select("ticker", F.coalesce("cluster_ticker", "ticker").alias("cluster_ticker"))
-        .join(sizes, "cluster_ticker", "left")
-        .fillna({"cluster_size": 1})
-        .select("ticker", "cluster_ticker", "cluster_size")
+    members = vectors.join(followers, "ticker", "left").select(
+        "ticker", F.coalesce("cluster_ticker", "ticker").alias("cluster_ticker")
     )
+    sized = join_aggregate(members, sizes, "cluster_ticker", "left").fillna({"cluster_size": 1})
+    return sized.select("ticker", "cluster_ticker", "cluster_size")

@@ -41,7 +41,8 @@ class BarHistory:
         )
 
     def _set_aside(self, unsound: DataFrame) -> None:
-        self.quarantine.append(unsound.distinct().join(self.quarantine.read(), "bar_id", "left_anti"))
+        known = self.quarantine.read()
+        self.quarantine.append(unsound.distinct().join(known, "bar_id", "left_anti"))
 
 
 def _newest_versions(stored: DataFrame, deliveries: DataFrame) -> DataFrame:

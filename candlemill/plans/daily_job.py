@@ -1,4 +1,4 @@
-"""The daily job: extract, audit copies, quality gate, features, staging copy, warehouse, reports."""
+"""The daily job: extract, audit, check, add features, stage, load the warehouse and report."""
 
 from __future__ import annotations
 
@@ -10,20 +10,21 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from candlemill.execution import cached, run_together
-from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS
+from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, run_stamp
 from candlemill.operators.extract import Universe, extract_bars
 from candlemill.operators.features import cast_types, stage
 from candlemill.operators.quality import DEFAULT_LIMITS, QualityLimits, enforce_quality
 from candlemill.plans.warehouse import Warehouse
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.snapshots import StagingCounts, write_audit_copies, write_staging_copy
+from candlemill.sources.tables import store
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a finished run has to say. The DataFrames read the tables that it wrote."""
+    """What a finished run has to say. The DataFrames read the reports that it stored."""
 
     quality: Row
     staged_rows: int
@@ -43,7 +44,7 @@ class RunReport:
 
 
 class DailyJob:
-    """Writes under ``root``: audit copies in raw/, features in staging/ and tables in warehouse/.
+    """Writes audit copies to raw/ under ``root``, and the rest to staging/, warehouse/, reports/.
 
     Every step takes the run time as an argument, so a rerun gives the same tables.
     """
@@ -58,6 +59,7 @@ class DailyJob:
     ) -> None:
         self.spark = spark
         self.raw_folder, self.staging_folder = f"{root}/raw", f"{root}/staging"
+        self.reports_folder = f"{root}/reports"
         self.warehouse = Warehouse(spark, f"{root}/warehouse", companies, conventional)
         self.limits, self.conventional = limits, conventional
 
@@ -73,30 +75,22 @@ class DailyJob:
         if not set(BAR_KEY) <= set(source.columns):
             # Nothing can be picked from such a source; the gate says what it lacks.
             return self.process(source, run_time)
-        extract = extract_bars(source, universe, run_time, lookback_days, sectors)
-        return self.process(extract, run_time)
+        with cached(extract_bars(source, universe, run_time, lookback_days, sectors)) as extract:
+            return self.process(extract, run_time)
 
     def process(self, extract: DataFrame, run_time: datetime) -> RunReport:
         """Keep audit copies of an extract, check it and, only if it passes, publish it.
 
         Raises ``QualityGateError`` before anything is written to staging or the warehouse.
         """
-        with cached(extract):
-            write_audit_copies(extract, self.raw_folder, run_time)
-            quality = enforce_quality(extract, run_time, "raw", self.limits)
-            log.info("%d rows of %d tickers passed", quality.row_count, quality.ticker_count)
-            counts = self.publish(cast_types(extract), run_time)
-        warehouse = self.warehouse
-        return RunReport(
-            quality,
-            *counts,
-            warehouse.row_counts(),
-            warehouse.top_sharpe(),
-            warehouse.signal_board(),
-        )
+        write_audit_copies(extract, self.raw_folder, run_time)
+        quality = enforce_quality(extract, run_time, "raw", self.limits)
+        log.info("%d rows of %d tickers passed the gate", quality.row_count, quality.ticker_count)
+        counts = self.publish(cast_types(extract), run_time)
+        return RunReport(quality, *counts, *self._store_reports(run_time))
 
     def publish(self, bars: DataFrame, run_time: datetime) -> StagingCounts:
-        """Add the features to gated, typed bars, keep a staging copy and replace all five tables."""
+        """Add the features to gated, typed bars, keep a staging copy and load the warehouse."""
         with cached(stage(bars, run_time, self.conventional)) as staged:
             counts, _ = run_together(
                 self.spark,
@@ -104,3 +98,12 @@ class DailyJob:
                 partial(self.warehouse.load, staged, run_time),
             )
         return counts
+
+    def _store_reports(self, run_time: datetime) -> list[DataFrame]:
+        folder = f"{self.reports_folder}/{run_stamp(run_time)}"
+        return run_together(
+            self.spark,
+            partial(store, self.warehouse.row_counts(), f"{folder}/row_counts"),
+            partial(store, self.warehouse.top_sharpe(), f"{folder}/top_sharpe"),
+            partial(store, self.warehouse.signal_board(), f"{folder}/signal_board"),
+        )

@@ -39,9 +39,10 @@ class FeatureStore:
 
         Rows that are computed get ``computed_in_run = run_no``; all others keep their values.
         """
+        stamp = {"computed_in_run": F.lit(run_no)}
         stored_periods = self.table.periods()
         if not stored_periods:
-            self.table.replace(add_features(bars).withColumn("computed_in_run", F.lit(run_no)))
+            self.table.replace(add_features(bars).withColumns(stamp))
             return
         new_periods = self.table.periods_of(bars)
         if not new_periods:
@@ -56,7 +57,7 @@ class FeatureStore:
         overtaken = history.where(is_affected).join(bars, list(BAR_KEY), "left_anti")
         inputs = context.unionByName(overtaken)
         inputs = inputs.unionByName(bars.join(restarts, "ticker"), allowMissingColumns=True)
-        computed = add_features(inputs).where(is_affected).withColumn("computed_in_run", F.lit(run_no))
+        computed = add_features(inputs).where(is_affected).withColumns(stamp)
 
         periods = {*new_periods, *(period for period in stored_periods if period > new_periods[0])}
         unaffected = (

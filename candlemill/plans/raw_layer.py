@@ -1,4 +1,4 @@
-"""Jobs over what feeds have landed: loading files, sorting good from bad, and publishing the good."""
+"""Jobs over what feeds have landed: load files, sort good from bad, and publish the good."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback
 from candlemill.operators.deliveries import sound_deliveries, unsound_deliveries, winning_deliveries
 from candlemill.operators.extract import in_lookback
 from candlemill.operators.features import cast_types
-from candlemill.operators.quality import judge_extracts, rows_of_extracts
+from candlemill.operators.quality import gate_extracts, rows_of_extracts
 from candlemill.plans.daily_job import DailyJob
 from candlemill.plans.warehouse import Warehouse
 from candlemill.sources.feed_files import (
@@ -56,8 +56,8 @@ def quarantine_deliveries(deliveries: DataFrame, root: str) -> Sorted:
 
 
 def sort_extracts(runs: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
-    """Gate each extract, store its rows in ``accepted`` or ``rejected``, and return the verdicts."""
-    verdicts = store(judge_extracts(runs, deliveries), f"{root}/verdicts")
+    """Gate each extract and store its rows as ``accepted`` or ``rejected``. Returns verdicts."""
+    verdicts = store(gate_extracts(runs, deliveries), f"{root}/verdicts")
     run_together(
         deliveries.sparkSession,
         partial(store, rows_of_extracts(deliveries, verdicts, passed=True), f"{root}/accepted"),
@@ -78,7 +78,7 @@ def publish_raw_layer(
 
     Extracts overlap, since each fetches its whole lookback; a bar's last delivery wins.
     """
-    verdicts = store(judge_extracts(runs, deliveries), f"{root}/verdicts")
+    verdicts = store(gate_extracts(runs, deliveries), f"{root}/verdicts")
     accepted = cast_types(rows_of_extracts(deliveries, verdicts, passed=True))
     recent = in_lookback(accepted, Lookback.before(run_time, lookback_days))
     job = DailyJob(deliveries.sparkSession, root, companies)

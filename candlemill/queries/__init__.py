@@ -1,9 +1,9 @@
 """Named queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds the datasets of :data:`candlemill.schemas.DATASETS` as ``<name>.parquet``. A query
-that stores tables takes an ``output`` folder, and uses a new one under ``spark.checkpoint.dir``
-without it. Beside most modules, ``<module>_sql.py`` states the same results in DuckDB SQL for the
-tests.
+``data_dir`` holds the datasets of :data:`candlemill.schemas.DATASETS` as ``<name>.parquet``. A
+query that stores tables takes an ``output`` folder; without one it uses a new folder under
+``spark.checkpoint.dir``. Beside each module, ``<module>_sql.py`` states the same results in DuckDB
+SQL for the tests.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from candlemill.queries import (
     warehouse,
 )
 
-TOPICS = (warehouse, features, feeds, quality, maintenance, market, portfolios, research, live, models)
+TOPICS = (
+    warehouse, features, feeds, quality, maintenance, market, portfolios, research, live, models
+)
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:

@@ -20,7 +20,7 @@ RAW_LAYER_RUN = datetime(2025, 7, 1, 12, tzinfo=timezone.utc)
 # Bars ingested from here on reach the feature table in its second run.
 FEATURE_UPDATE_FROM = datetime(2025, 6, 7, tzinfo=timezone.utc)
 
-# Models learn from before this day and are judged from it on.
+# Models learn from before this day and are tested from it on.
 MODEL_CUTOFF = date(2025, 4, 1)
 
 INDEX_FUND = "OMNIDX"

@@ -49,7 +49,9 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10, 20 and 50-bar averages, rolling volatility and the above-average flags."""
     bars = add_rolling(_returns(spark, data_dir), indicators.moving_averages, indicators.volatility)
-    return bars.select(*BAR_KEY, "sma_10", "sma_20", "sma_50", "vol_20d", "above_sma20", "above_sma50")
+    return bars.select(
+        *BAR_KEY, "sma_10", "sma_20", "sma_50", "vol_20d", "above_sma20", "above_sma50"
+    )
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +62,16 @@ def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-period relative strength index and its label."""
-    return indicators.add_momentum(_returns(spark, data_dir)).select(*BAR_KEY, "rsi_14", "rsi_signal")
+    bars = indicators.add_momentum(_returns(spark, data_dir))
+    return bars.select(*BAR_KEY, "rsi_14", "rsi_signal")
 
 
 def vwap_and_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar volume-weighted price, and Bollinger bands with the close's position in them."""
     bars = add_rolling(_returns(spark, data_dir), indicators.vwap, indicators.bands)
-    return bars.select(*BAR_KEY, "vwap_20d", "bb_mid", "bb_upper", "bb_lower", "bb_width", "bb_pct_rank")
+    return bars.select(
+        *BAR_KEY, "vwap_20d", "bb_mid", "bb_upper", "bb_lower", "bb_width", "bb_pct_rank"
+    )
 
 
 def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,13 +39,17 @@ def schema_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_audit_snapshots(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RAW_LAYER_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RAW_LAYER_RUN,
 ) -> DataFrame:
     """Keep lossless CSV and JSON copies of the raw layer, and read both back."""
     deliveries = read_dataset(spark, data_dir, "raw_bars")
     copies = write_audit_copies(deliveries, output or new_folder(spark, "audit_copies"), run_time)
     labelled = (
-        copy.read().select(F.lit(name).alias("snapshot_format"), "*") for name, copy in copies.items()
+        copy.read().select(F.lit(name).alias("snapshot_format"), "*")
+        for name, copy in copies.items()
     )
     return reduce(DataFrame.unionByName, labelled)
 
@@ -58,7 +62,8 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract's rows and tickers, with the bars it missed and the rows nobody asked for."""
-    return extract_coverage(*read_datasets(spark, data_dir, "extract_runs", "universes", "raw_bars"))
+    inputs = read_datasets(spark, data_dir, "extract_runs", "universes", "raw_bars")
+    return extract_coverage(*inputs)
 
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +72,9 @@ def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select(*BAR_KEY, "bar_id", *MEASURES, "sector", "source", "ingested_at")
 
 
-def approx_feed_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimated distinct tickers and bars per feed and day, week and month, from stored sketches."""
+def approx_feed_coverage(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Distinct tickers and bars per feed and day, week and month, from stored daily sketches."""
     sketches = sketch_feed_days(read_dataset(spark, data_dir, "raw_bars"))
     return feed_coverage(store(sketches, output or new_folder(spark, "feed_sketches")))

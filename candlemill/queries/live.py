@@ -15,14 +15,21 @@ from candlemill.sources.datasets import read_dataset, read_datasets
 from candlemill.sources.scratch import new_folder
 from candlemill.streaming.alerts import AnomalyAlerts
 from candlemill.streaming.candles import ClosedCandles
-from candlemill.streaming.deliveries import BarIngest, ExtractDeadlines, QualityMonitor, SignalRefresh
+from candlemill.streaming.deliveries import (
+    BarIngest,
+    ExtractDeadlines,
+    QualityMonitor,
+    SignalRefresh,
+)
 from candlemill.streaming.indicators import LiveIndicators
 from candlemill.streaming.replay import Recording, replay
 from candlemill.streaming.reversals import TrendReversals
 from candlemill.streaming.rollups import FeedSessions, LiveDailyBars, SectorTurnover
 
 
-def _recording(spark: SparkSession, data_dir: str, name: str, arrival: str = "ingested_at") -> Recording:
+def _recording(
+    spark: SparkSession, data_dir: str, name: str, arrival: str = "ingested_at"
+) -> Recording:
     return Recording(read_dataset(spark, data_dir, name), arrival)
 
 
@@ -48,13 +55,17 @@ def stream_ingest_bars(spark: SparkSession, data_dir: str, output: str | None =
     return replay(job, _recording(spark, data_dir, "raw_bars")).result()
 
 
-def stream_signal_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_signal_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each ticker's trend signal current while late bars and corrections come in."""
     job = partial(SignalRefresh, spark, output or new_folder(spark, "signal_refresh"))
     return replay(job, _recording(spark, data_dir, "raw_bars")).result()
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep fault counts per feed and hour while deliveries arrive."""
     job = partial(QualityMonitor, spark, output or new_folder(spark, "quality_monitor"))
     return replay(job, _recording(spark, data_dir, "raw_bars")).result()
@@ -81,7 +92,9 @@ def stream_daily_bars(spark: SparkSession, data_dir: str, output: str | None = N
     return replay(job, _recording(spark, data_dir, "intraday_bars")).result()
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_anomaly_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Raise an alert for each live slice with an unusual return or volume."""
     job = partial(AnomalyAlerts, spark, output or new_folder(spark, "anomaly_alerts"))
     alerts = replay(job, _recording(spark, data_dir, "intraday_bars"))
@@ -89,14 +102,18 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str, output: str | None
     return alerts.result()
 
 
-def stream_sector_turnover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_sector_turnover(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Follow live turnover per sector in sliding half-hour windows."""
     root = output or new_folder(spark, "sector_turnover")
     job = partial(SectorTurnover, spark, root, read_dataset(spark, data_dir, "ticker_sectors"))
     return replay(job, _recording(spark, data_dir, "intraday_bars")).result()
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_feed_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cut each ticker's live feed into spells of activity, so that halts show between them."""
     job = partial(FeedSessions, spark, output or new_folder(spark, "feed_sessions"))
     return replay(job, _recording(spark, data_dir, "intraday_bars")).result()

@@ -68,8 +68,9 @@ FROM features QUALIFY n = max(n) OVER (PARTITION BY ticker)
 
 STREAM_QUALITY_MONITOR = f"""
 WITH {DELIVERIES}
-SELECT date_trunc('hour', {utc("ingested_at")}) AS hour_start, coalesce(source, 'Unknown') AS source,
-       count(*) AS row_count, sum(empty_cells)::BIGINT AS null_cells,
+SELECT date_trunc('hour', {utc("ingested_at")}) AS hour_start,
+       coalesce(source, 'Unknown') AS source, count(*) AS row_count,
+       sum(empty_cells)::BIGINT AS null_cells,
        count(*) FILTER (bad_prices) AS price_violations,
        count(*) FILTER (bad_volume) AS volume_violations, max(day) AS latest_date,
        null_cells + price_violations + volume_violations = 0 AS passed
@@ -105,7 +106,8 @@ GROUP BY ticker, date
 
 STREAM_ANOMALY_ALERTS = f"""
 WITH {_SLICES}, {returns_of(_PROMPT_TRADES, order="bar_time, slice_id")}
-SELECT slice_id, ticker, bar_time, {zscore("r")} AS return_zscore, {zscore("volume")} AS volume_zscore
+SELECT slice_id, ticker, bar_time, {zscore("r")} AS return_zscore,
+       {zscore("volume")} AS volume_zscore
 FROM returns QUALIFY abs(return_zscore) > 2.5 OR abs(volume_zscore) > 2.5
 """
 
@@ -126,7 +128,8 @@ marked AS (
                          + INTERVAL 15 MINUTES AS is_new
     FROM slices WHERE minutes_late <= 240
 )
-SELECT ticker, min(bar_time) AS session_start, max(bar_time) AS session_end, count(*) AS slice_count,
+SELECT ticker, min(bar_time) AS session_start, max(bar_time) AS session_end,
+       count(*) AS slice_count,
        coalesce(sum(volume) FILTER (volume > 0), 0)::BIGINT AS total_volume
 FROM (
     SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY ticker ORDER BY bar_time) AS session_no

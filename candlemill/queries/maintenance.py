@@ -34,7 +34,9 @@ def upsert_daily_bars(spark: SparkSession, data_dir: str, output: str | None = N
     return history.bars.read()
 
 
-def incremental_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Build the feature table from the earlier bars, then update it with those ingested later."""
     bars = read_dataset(spark, data_dir, "daily_bars")
     is_new = F.col("ingested_at") >= instant(FEATURE_UPDATE_FROM)

@@ -58,7 +58,8 @@ WITH states AS (
     SELECT ticker, NULL, [company_name, sector, exchange] FROM ticker_meta
 ),
 periods AS (
-    SELECT *, lead(valid_from) OVER (PARTITION BY ticker ORDER BY valid_from NULLS FIRST) AS valid_to
+    SELECT *,
+           lead(valid_from) OVER (PARTITION BY ticker ORDER BY valid_from NULLS FIRST) AS valid_to
     FROM (
         FROM states QUALIFY listing IS DISTINCT FROM
             lag(listing) OVER (PARTITION BY ticker ORDER BY valid_from NULLS FIRST)
@@ -73,8 +74,9 @@ FROM periods WHERE listing IS NOT NULL
 
 RETURNS_BACKFILL = f"""
 WITH runs AS (
-    SELECT unnest(generate_series(date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH))::DATE
-               AS run_date
+    SELECT unnest(
+        generate_series(date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH)
+    )::DATE AS run_date
     FROM daily_bars
 ),
 run_days AS (

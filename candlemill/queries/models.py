@@ -47,5 +47,5 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The out-of-sample record, after costs, of holding a monthly retrained model's best tickers."""
+    """The out-of-sample record, after costs, of a monthly retrained model's best tickers."""
     return walk_forward(*read_datasets(spark, data_dir, "daily_bars", "corporate_actions"))

@@ -7,7 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.corporate_actions import find_unexplained_jumps
-from candlemill.operators.deliveries import disputed_closes, profile_nulls, repeated_keys, restatements
+from candlemill.operators.deliveries import (
+    disputed_closes,
+    profile_nulls,
+    repeated_keys,
+    restatements,
+)
 from candlemill.operators.history import find_frozen_closes, find_gaps
 from candlemill.operators.quality import check_results, quality_summary, unhealthy_tickers
 from candlemill.plans.raw_layer import quarantine_deliveries, sort_extracts
@@ -26,16 +31,17 @@ def quality_report(
 
 
 def gate_each_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Gate every extract by itself, file its rows as accepted or rejected, and give the verdicts."""
+    """Gate each extract by itself, file its rows as accepted or rejected, and list verdicts."""
     inputs = read_datasets(spark, data_dir, "extract_runs", "raw_bars")
-    return sort_extracts(*inputs, output or new_folder(spark, "gated_extracts")).drop("failed_checks")
+    root = output or new_folder(spark, "gated_extracts")
+    return sort_extracts(*inputs, root).drop("failed_checks")
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split deliveries into sound bars and a quarantine; list the latter with every broken rule."""
     deliveries = read_dataset(spark, data_dir, "raw_bars")
-    quarantine = quarantine_deliveries(deliveries, output or new_folder(spark, "quarantine")).rejected
-    return quarantine.select("bar_id", "extract_id", *BAR_KEY, "reasons")
+    stored = quarantine_deliveries(deliveries, output or new_folder(spark, "quarantine"))
+    return stored.rejected.select("bar_id", "extract_id", *BAR_KEY, "reasons")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +54,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(read_dataset(spark, data_dir, "raw_bars"))
 
 
-def ticker_health(spark: SparkSession, data_dir: str, run_time: datetime = RAW_LAYER_RUN) -> DataFrame:
+def ticker_health(
+    spark: SparkSession, data_dir: str, run_time: datetime = RAW_LAYER_RUN
+) -> DataFrame:
     """The tickers with too few rows or stale data."""
     return unhealthy_tickers(read_dataset(spark, data_dir, "raw_bars"), run_time)
 

@@ -25,7 +25,7 @@ FROM totals, LATERAL (VALUES
     (1, 'schema_completeness', 0, 'absent columns: none'),
     (2, 'null_values', cells, format('{{}} empty cells ({{}})', cells, cells_by_column)),
     (3, 'price_integrity', prices, prices || ' bars with impossible prices'),
-    (4, 'volume_positive', volumes, volumes || ' bars with volume of 0 or less'),
+    (4, 'volume_positive', volumes, volumes || ' bars with no positive volume'),
     (5, 'minimum_row_count', short, short || ' tickers with under 20 rows'),
     (6, 'data_freshness', (NOT is_fresh)::INT,
         format('newest bar: {{}} ({{}})', newest, if(is_fresh, 'fresh', 'stale'))),
@@ -117,7 +117,8 @@ versions AS (
     FROM statements WINDOW w AS (PARTITION BY ticker, day, source ORDER BY ingested_at, bar_id)
 )
 SELECT first(bar_id ORDER BY ingested_at, bar_id) AS first_bar_id, ticker, day AS date, source,
-       version_no, close, volume, count(*) AS delivery_count, min({utc("ingested_at")}) AS known_from,
+       version_no, close, volume, count(*) AS delivery_count,
+       min({utc("ingested_at")}) AS known_from,
        lead(known_from) OVER (PARTITION BY ticker, day, source ORDER BY version_no) AS known_to
 FROM versions GROUP BY ticker, day, source, version_no, close, volume
 """

@@ -64,7 +64,9 @@ FROM outcomes GROUP BY ALL
 
 ANOMALY_EVENT_STUDY = f"""
 WITH {RETURNS}, {ROLLED},
-excesses AS (SELECT ticker, n, r - avg(r) OVER (PARTITION BY date) AS excess FROM returns WHERE n > 1)
+excesses AS (
+    SELECT ticker, n, r - avg(r) OVER (PARTITION BY date) AS excess FROM returns WHERE n > 1
+)
 SELECT if(return_zscore > 0, 'up', 'down') AS direction, (near.n - event.n)::INT AS bar_offset,
        count(*) AS event_count, avg(excess) AS mean_excess, stddev_samp(excess) AS excess_std
 FROM rolled event JOIN excesses near USING (ticker)

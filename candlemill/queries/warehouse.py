@@ -60,16 +60,22 @@ def end_to_end(
 
 
 def raw_to_warehouse(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RAW_LAYER_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RAW_LAYER_RUN,
 ) -> DataFrame:
     """Rebuild the warehouse from the landed extracts that pass the gate; one row per ticker."""
     inputs = read_datasets(spark, data_dir, "extract_runs", "raw_bars", "ticker_meta")
-    warehouse = publish_raw_layer(*inputs, output or new_folder(spark, "raw_to_warehouse"), run_time)
-    return warehouse.ticker_overview().drop("overall_signal")
+    root = output or new_folder(spark, "raw_to_warehouse")
+    return publish_raw_layer(*inputs, root, run_time).ticker_overview().drop("overall_signal")
 
 
 def quality_gate(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RAW_LAYER_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RAW_LAYER_RUN,
 ) -> DataFrame:
     """Offer the whole raw layer to a loaded warehouse as one extract, and tell what came of it."""
     history, extract = read_datasets(spark, data_dir, "daily_bars", "raw_bars")
@@ -90,7 +96,9 @@ def quality_gate(
     )
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the whole history, reload just the lookback over it, and count each table's rows."""
     bars, companies = read_datasets(spark, data_dir, "daily_bars", "ticker_meta")
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse_full_refresh"), companies)
@@ -142,7 +150,9 @@ def _load(
 def fact_daily_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the fact table: every bar with its 27 stored features."""
     staged = stage(read_dataset(spark, data_dir, "daily_bars"), HISTORY_RUN)
-    return _load("fact_daily_prices", staged, output)
+    warehouse = Warehouse(spark, output or new_folder(spark, "fact_daily_prices"))
+    warehouse.load(staged, HISTORY_RUN, ["fact_daily_prices"])
+    return warehouse.read("fact_daily_prices")
 
 
 def dim_tickers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -112,7 +112,9 @@ SELECT ticker, {rounded("avg(r)", 6)} AS avg_daily_return, {rounded(spread("r"),
        {rounded("up_days / nullif(count(r), 0) * 100", 2)} AS win_rate,
        {rounded("avg(close * volume) FILTER (n > 1)", 0)} AS avg_dollar_volume,
        {HISTORY_RUN} AS loaded_at
-FROM (SELECT *, max(close) FILTER (n > 1) OVER (PARTITION BY ticker ORDER BY n) AS peak FROM returns)
+FROM (
+    SELECT *, max(close) FILTER (n > 1) OVER (PARTITION BY ticker ORDER BY n) AS peak FROM returns
+)
 GROUP BY ticker
 """
 

@@ -88,13 +88,12 @@ class StoredTable:
         updates: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str = "",
-        periods: Collection[date] | None = None,
     ) -> None:
-        """Store ``combine(stored rows, updates)`` in the periods of ``updates``, or in ``periods``."""
+        """Store ``combine(stored rows, updates)``, touching only the periods of ``updates``."""
         if self.period is None:
             self.replace(combine(self.read(), updates), label)
         else:
-            periods = self.periods_of(updates) if periods is None else periods
+            periods = self.periods_of(updates)
             self.replace_periods(combine(self.read(periods), updates), periods, label)
 
     def upsert(self, updates: DataFrame, keys: Collection[str], label: str = "") -> None:

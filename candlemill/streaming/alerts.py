@@ -25,7 +25,7 @@ _BEFORE_ALL = -(2**63)
 
 
 class AnomalyAlerts(StreamingJob):
-    """Appends to ``alerts`` each slice that stands out from its ticker's last 30, and never retracts.
+    """Appends to ``alerts``, for good, each slice that stands out from its ticker's last 30.
 
     Batches must follow ``ingested_at``. A slice is scored once the feed's clock is more than
     ``max_delay`` past it, since nothing that belongs before it can come any more. Until then it
@@ -58,7 +58,7 @@ class AnomalyAlerts(StreamingJob):
         self._advance(trades, horizon, batch_label(batch_id))
 
     def flush(self) -> None:
-        """Score the waiting slices. Call it while the query is stopped, once the feed has closed."""
+        """Score the waiting slices, once the feed has closed and the query is stopped."""
         label = f"flush_{len(self.recent.labels())}"
         self._advance(no_rows(self.spark, _TRADES), F.unix_micros(F.max("bar_time")) + 1, label)
 

@@ -20,8 +20,8 @@ from candlemill.operators.deliveries import (
 )
 from candlemill.operators.extract import tag_sector
 from candlemill.operators.indicators import add_momentum, add_returns, moving_average
-from candlemill.operators.rolling import add_rolling
 from candlemill.operators.ranking import latest_per_key
+from candlemill.operators.rolling import add_rolling
 from candlemill.schemas import (
     BAR_KEY,
     BOOLEAN,
@@ -34,6 +34,7 @@ from candlemill.schemas import (
     TYPED_DELIVERIES,
     schema,
 )
+from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import StoredTable
 from candlemill.streaming.jobs import SeenIds, StreamingJob
 
@@ -68,7 +69,7 @@ EXTRACT_STATUS = schema(
 
 
 class BarIngest(StreamingJob):
-    """Appends each delivery once: typed and tagged to ``landing`` if sound, else to ``quarantine``."""
+    """Appends each delivery once: to ``landing``, typed and tagged, or else to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, root: str, sectors: DataFrame) -> None:
         super().__init__(spark, root)
@@ -106,9 +107,8 @@ class SignalRefresh(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.bars = StoredTable(
-            spark, f"{root}/bars", schema(*TYPED_DELIVERIES, batch_id=LONG), F.trunc("date", "month")
-        )
+        winners = schema(*TYPED_DELIVERIES, batch_id=LONG)
+        self.bars = StoredTable(spark, f"{root}/bars", winners, F.trunc("date", "month"))
         self.signals = StoredTable(spark, f"{root}/signals", TREND_SIGNALS)
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
@@ -163,10 +163,10 @@ class QualityMonitor(StreamingJob):
             *(count.alias(name) for name, count in faults.items()),
             F.max(parse_date("date")).alias("latest_date"),
         )
-        judged = hourly.withColumns(
+        assessed = hourly.withColumns(
             {"hour_start": F.col("window.start"), "passed": F.greatest(*faults) == 0}
         )
-        return judged.writeStream.outputMode("update").foreachBatch(self.process)
+        return assessed.writeStream.outputMode("update").foreachBatch(self.process)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -205,7 +205,7 @@ class ExtractDeadlines(StreamingJob):
         return self.status.read()
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        """Tally one micro-batch's deliveries, then judge the extracts that it mentions."""
+        """Tally one micro-batch's deliveries, then update the extracts that it mentions."""
         with cached(self.seen.first_arrivals(events.dropna(subset="bar_id"), batch_id)) as new:
             tallies = new.groupBy("extract_id", "ingested_at").count()
             self.write_once(
@@ -215,11 +215,11 @@ class ExtractDeadlines(StreamingJob):
                     self.seen.table: partial(self.seen.record, new, batch_id),
                 },
             )
-        self.write_once(batch_id, {self.status: partial(self._judge, events)})
+        self.write_once(batch_id, {self.status: partial(self._update_status, events)})
 
-    def _judge(self, events: DataFrame, label: str) -> None:
+    def _update_status(self, events: DataFrame, label: str) -> None:
         mentioned = events.groupBy("extract_id").agg(F.max("started_at").alias("announced"))
-        runs = (
+        runs = materialize(
             mentioned.join(self.status.read(), "extract_id", "left")
             .select("extract_id", F.coalesce("started_at", "announced").alias("started_at"))
             .dropna(subset="started_at")
@@ -227,8 +227,11 @@ class ExtractDeadlines(StreamingJob):
         is_late = F.col("ingested_at") > F.col("started_at") + self.allowance
         late_bars = F.sum(F.when(is_late, F.col("count")).otherwise(0))
         verdict = F.when(F.count("count") == 0, "missing").when(late_bars > 0, "late")
-        judged = (
-            runs.join(self.tallies.read(), "extract_id", "left")
+        # An outer join would do, but Spark can split a very large extract only in an inner one.
+        statuses = (
+            self.tallies.read()
+            .join(runs, "extract_id")
+            .unionByName(runs, allowMissingColumns=True)
             .groupBy("extract_id", "started_at")
             .agg(
                 F.sum(F.when(~is_late, F.col("count")).otherwise(0)).alias("on_time_bars"),
@@ -237,5 +240,5 @@ class ExtractDeadlines(StreamingJob):
                 verdict.otherwise("on_time").alias("status"),
             )
         )
-        with cached(judged):
-            self.status.upsert(judged, ["extract_id"], label)
+        with cached(statuses):
+            self.status.upsert(statuses, ["extract_id"], label)

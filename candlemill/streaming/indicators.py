@@ -51,7 +51,7 @@ class LiveIndicators(StreamingJob):
         return self.indicators.read()
 
     def process(self, bars: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch. ``memory`` is written last, so a repeat starts from the same one."""
+        """Append one micro-batch. ``memory`` is written last, so a repeat starts afresh."""
         if batch_label(batch_id) in self.memory.labels():
             return
         series = bars.withColumn("is_new", F.lit(True)).unionByName(

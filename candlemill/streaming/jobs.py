@@ -32,7 +32,7 @@ class StreamingJob(ABC):
         """The stored output, as of the last finished batch."""
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume. Without a ``trigger``, the query works off what has arrived and stops."""
+        """Start or resume. Without a ``trigger``, it works off what has arrived and stops."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 

@@ -6,10 +6,11 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import run_together
+from candlemill.functions.numeric import flag
 from candlemill.streaming.jobs import StreamingJob
 
 Job = TypeVar("Job", bound=StreamingJob)
@@ -23,12 +24,11 @@ class Recording(NamedTuple):
 
     def drops(self, count: int) -> list[DataFrame]:
         """The rows in ``count`` consecutive parts of about equal size."""
-        clock: Column = F.col(self.arrival).cast("timestamp").cast("long")
-        fractions = [part / count for part in range(1, count + 1)]
-        ends = self.rows.select(F.percentile_approx(clock, fractions, 100)).first()[0] or [0] * count
-        starts = [None, *ends[:-1]]
-        parts = [self.rows if start is None else self.rows.where(clock > start) for start in starts]
-        return [*(part.where(clock <= end) for part, end in zip(parts[:-1], ends)), parts[-1]]
+        clock = F.col(self.arrival).cast("timestamp").cast("long")
+        fractions = [part / count for part in range(count)]
+        starts = self.rows.select(F.percentile_approx(clock, fractions, 100)).first()[0] or [None]
+        part_no = sum((flag(clock > start) for start in starts[1:]), F.lit(0))
+        return [self.rows.where(part_no == part) for part in range(count)]
 
 
 def replay(make_job: Callable[[], Job], *recordings: Recording, drops: int = 3) -> Job:

@@ -40,8 +40,13 @@ SECTOR_WINDOWS = schema(
     window_start=TIMESTAMP, sector=STRING, slice_count=LONG, total_volume=LONG, dollar_volume=DOUBLE
 )
 FEED_SESSIONS = schema(
-    ticker=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, slice_count=LONG, total_volume=LONG
+    ticker=STRING,
+    session_start=TIMESTAMP,
+    session_end=TIMESTAMP,
+    slice_count=LONG,
+    total_volume=LONG,
 )
+REJECTED_SLICES = schema(*INTRADAY_BARS, reason=STRING)
 _SLICE_PLACE = schema(bar_time=TIMESTAMP, slice_id=LONG)
 _BARS_IN_PROGRESS = schema(*BARS, slice_count=LONG, opened=_SLICE_PLACE, closed=_SLICE_PLACE)
 
@@ -58,7 +63,7 @@ class SliceRollup(StreamingJob):
         super().__init__(spark, root)
         self.totals, self.max_delay = totals, max_delay
         self.seen = SeenIds(spark, f"{root}/seen", "slice_id")
-        self.rejected = StoredTable(spark, f"{root}/rejected", schema(*INTRADAY_BARS, reason=STRING))
+        self.rejected = StoredTable(spark, f"{root}/rejected", REJECTED_SLICES)
 
     @abstractmethod
     def is_valid(self) -> Column:
@@ -77,7 +82,8 @@ class SliceRollup(StreamingJob):
         return self.totals.periods_of(parts)
 
     def writer(self, slices: DataFrame) -> DataStreamWriter:
-        reason = F.when(~self.is_valid(), "invalid").when(~arrived_within(self.max_delay), "too_late")
+        is_too_late = ~arrived_within(self.max_delay)
+        reason = F.when(~self.is_valid(), "invalid").when(is_too_late, "too_late")
         return slices.withColumn("reason", reason).writeStream.foreachBatch(self.process)
 
     def result(self) -> DataFrame:
@@ -98,7 +104,8 @@ class SliceRollup(StreamingJob):
 
     def _add(self, parts: DataFrame, label: str) -> None:
         days = self.touched_days(parts)
-        self.totals.replace_periods(self.fold(self.totals.read(days).unionByName(parts)), days, label)
+        totals = self.fold(self.totals.read(days).unionByName(parts))
+        self.totals.replace_periods(totals, days, label)
 
 
 def _sums(*columns: str) -> list[Column]:
@@ -119,9 +126,8 @@ class LiveDailyBars(SliceRollup):
 
     def parts(self, slices: DataFrame) -> DataFrame:
         place = F.struct(*LIVE.order)
-        return slices.withColumns(
-            {"date": utc_date("bar_time"), "slice_count": F.lit(1), "opened": place, "closed": place}
-        ).select(*_BARS_IN_PROGRESS.names)
+        as_bar = dict(date=utc_date("bar_time"), slice_count=F.lit(1), opened=place, closed=place)
+        return slices.withColumns(as_bar).select(*_BARS_IN_PROGRESS.names)
 
     def fold(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy(*BAR_KEY).agg(
@@ -157,7 +163,8 @@ class SectorTurnover(SliceRollup):
 
     def parts(self, slices: DataFrame) -> DataFrame:
         # Summing per ticker and step first keeps a busy ticker out of the join and the overlap.
-        steps = slices.groupBy("ticker", F.window("bar_time", "10 minutes").start.alias("step")).agg(
+        step = F.window("bar_time", "10 minutes").start.alias("step")
+        steps = slices.groupBy("ticker", step).agg(
             F.count("*").alias("slice_count"),
             F.sum("volume").alias("total_volume"),
             F.sum(dollar_volume()).alias("dollar_volume"),
@@ -176,7 +183,7 @@ class SectorTurnover(SliceRollup):
 
 
 class FeedSessions(SliceRollup):
-    """Cuts each ticker's feed into sessions wherever it is silent for longer than ``max_silence``."""
+    """Cuts each ticker's feed into sessions wherever it is silent for over ``max_silence``."""
 
     def __init__(
         self,

@@ -76,16 +76,17 @@ def _extracts(rng):
     runs, deliveries = [], []
     for extract_id in range(1, 16):
         started = at(days=5 + extract_id // 2 * 2)
-        runs.append({"extract_id": extract_id, "universe_id": extract_id % 9, "started_at": started})
+        runs.append(dict(extract_id=extract_id, universe_id=extract_id % 9, started_at=started))
         source = rng.choice(["north", "south", "east", "Unknown", None])
         for ticker in [FUND, *rng.sample(TICKERS[1:], 2)]:
             closes = [rng.choice([20, 20, 20, 21, 22]) for _ in range(22)]
             for bar in history(ticker, closes, started.date() - timedelta(days=1), source=source):
+                delay = timedelta(minutes=rng.choice([-1, 30, 24 + extract_id]))
                 row = bar | {
                     "bar_id": len(deliveries),
                     "extract_id": extract_id,
                     "date": str(bar["date"]),
-                    "ingested_at": started + timedelta(minutes=rng.choice([-1, 30, 24 + extract_id])),
+                    "ingested_at": started + delay,
                 }
                 deliveries.append(_spoil(rng, row, faults, 0.01 if extract_id > 8 else 0))
     for _ in range(200):
@@ -151,10 +152,11 @@ def _changes(rng):
 
 def _actions(rng):
     amounts = [None, nan, inf, 0.0, -1.0, 0.5, 0.5, 2.0, 2.0, 1e3]
+    ex_dates = [None, *(date(2024, 12, 1) + timedelta(33 * n) for n in range(8))]
     actions = [
         {
             "ticker": rng.choice([*TICKERS[:4], "ONE", None]),
-            "ex_date": rng.choice([None, *(date(2024, 12, 1) + timedelta(33 * n) for n in range(8))]),
+            "ex_date": rng.choice(ex_dates),
             "kind": rng.choice(["split", "dividend", "dividend", "Split", None]),
             "split_ratio": rng.choice(amounts),
             "cash_amount": rng.choice(amounts),

@@ -45,6 +45,7 @@ def weekdays(count, last=LAST_DAY):
 def history(ticker, closes, last=LAST_DAY, volumes=None, **columns):
     """Bars on consecutive weekdays that open at their close and range 1 to either side."""
     closes = [float(close) for close in closes]
+    volumes = [1000] * len(closes) if volumes is None else volumes
     return [
         {
             "ticker": ticker,
@@ -59,9 +60,7 @@ def history(ticker, closes, last=LAST_DAY, volumes=None, **columns):
             "ingested_at": NOON,
         }
         | columns
-        for day, close, volume in zip(
-            weekdays(len(closes), last), closes, [1000] * len(closes) if volumes is None else volumes
-        )
+        for day, close, volume in zip(weekdays(len(closes), last), closes, volumes)
     ]
 
 
@@ -142,8 +141,8 @@ def run_sql(data_dir, sql):
 def _sorted_rows(table):
     plain = [pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in table.schema]
     rows = table.cast(pa.schema(zip(table.column_names, plain))).to_pylist()
-    exact_first = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
-    return sorted(rows, key=lambda row: [repr(row[name]) for name in exact_first])
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return sorted(rows, key=lambda row: [repr(row[field.name]) for field in exact_first])
 
 
 def _matches(left, right):

@@ -16,7 +16,9 @@ from tests.support import NOON, at, by_key, column, frame, history, random_walk,
 
 TICKERS = ["AAA", "BBB", "CCC"]
 SOURCE = [bar for seed, name in enumerate(TICKERS) for bar in history(name, random_walk(40, seed))]
-AS_TEXT = [{name: bar[name] for name in REQUIRED_COLUMNS} | {"date": str(bar["date"])} for bar in SOURCE]
+AS_TEXT = [
+    {name: bar[name] for name in REQUIRED_COLUMNS} | {"date": str(bar["date"])} for bar in SOURCE
+]
 
 
 @pytest.fixture(scope="module")
@@ -42,14 +44,16 @@ def test_a_run_loads_the_universes_lookback_and_reports_on_it(spark, job, report
     assert dict(report.row_counts.collect()) == dict(zip(TABLES, [50, 2, 2, 1, 2]))
     assert [row.ticker for row in report.signal_board.collect()] == ["AAA", "BBB"]
     assert column(report.top_sharpe, "place", "sharpe_ratio") == [2, 1]
-    assert (report.quality.row_count, report.quality.ticker_count, report.staged_rows) == (50, 2, 50)
+    assert (report.quality.row_count, report.quality.ticker_count) == (50, 2)
+    assert report.staged_rows == 50
     job.warehouse.register_views()
     assert all(spark.table(name).schema == declared for name, declared in WAREHOUSE.items())
 
 
 @pytest.mark.usefixtures("report")
 def test_staging_files_have_a_header_and_are_in_order(root):
-    parts = [list(csv.reader(part.open())) for part in root.glob("staging/20250613_120000/**/*.csv")]
+    files = root.glob("staging/20250613_120000/**/*.csv")
+    parts = [list(csv.reader(file.read_text().splitlines())) for file in files]
     assert sum(len(rows) - 1 for rows in parts) == 50
     assert all(rows[0] == STAGING.names and rows[1:] == sorted(rows[1:]) for rows in parts)
 

@@ -64,7 +64,8 @@ def raw_records(file):
         lines = [line for line in re.split("\r?\n", text) if line]
         names = next(csv.reader(lines[:1]), [])
         try:
-            rows = [list(zip(names, row, strict=True)) for row in csv.reader(lines[1:], strict=True)]
+            reader = csv.reader(lines[1:], strict=True)
+            rows = [list(zip(names, row, strict=True)) for row in reader]
         except (csv.Error, ValueError):
             return names, None
         complete = set(REQUIRED_COLUMNS) <= set(names)
@@ -89,7 +90,8 @@ def typed_record(record, file_format):
 
     texts = {name: record.get(name) for name in ("sector", "source")} | {"ticker": record["ticker"]}
     day = None if record["date"] is None else date.fromisoformat(record["date"])
-    if str(day) != str(record["date"]) or not all(isinstance(t, str | None) for t in texts.values()):
+    are_strings = all(isinstance(text, str | None) for text in texts.values())
+    if str(day) != str(record["date"]) or not are_strings:
         raise ValueError(record)
     prices = {name: number(name, float) for name in PRICES}
     return texts | prices | {"date": day, "volume": number("volume", int)}

@@ -35,7 +35,8 @@ def test_whole_numbers_are_cut_toward_zero_and_keep_all_bits(spark):
 
 
 def test_only_real_days_written_exactly_are_dates(spark):
-    others = ["2025-02-29", "2025-6-03", "2025-06-03 ", "2025-06-03\n", "20250603", "0000-01-01", ""]
+    others = ["2025-02-29", "2025-6-03", "2025-06-03 ", "2025-06-03\n", "20250603"]
+    others += ["0000-01-01", ""]
     parsed = apply(spark, parse_date, ["2024-02-29", None, *others], STRING)
     assert parsed == [date(2024, 2, 29), None, *[None] * len(others)]
 

@@ -129,7 +129,7 @@ def test_sector_turnover_includes_first_bars(staged):
 
 def test_signals_store_zero_as_missing(staged):
     signals = by_key(summarize_signals(staged), "ticker")
-    names = ("latest_rsi", "rsi_signal", "latest_macd", "bb_pct_rank", "bb_signal", "overall_signal")
+    names = "latest_rsi rsi_signal latest_macd bb_pct_rank bb_signal overall_signal".split()
     assert pick(signals["TINY"], *names) == [None, "nan", 1.7355, None, "neutral", "bullish"]
     assert pick(signals["FLAT"], *names) == [None, "nan", None, None, "neutral", "bearish"]
     assert pick(signals["CRASH"], *names) == [None, "nan", -3.9886, None, "neutral", "bearish"]

@@ -59,7 +59,8 @@ def test_scans_over_ranges_equal_plain_windows(spark):
     }
     scanned = split.with_columns(split.assign(rows), **{name: p[0] for name, p in pairs.items()})
     assert scanned.select(RANGE).distinct().count() > 20
-    assert_same_rows(scanned.drop(RANGE), rows.withColumns({name: p[1] for name, p in pairs.items()}))
+    plain = rows.withColumns({name: p[1] for name, p in pairs.items()})
+    assert_same_rows(scanned.drop(RANGE), plain)
 
 
 def test_exponential_averages_carry_across_long_ranges(spark):
@@ -117,7 +118,8 @@ def test_clipping_on_histograms_equals_clipping_the_values(spark):
 def test_long_chains_end_or_loop(spark):
     chain = [(n, n + 1) for n in range(70)]
     into_loop = [(n, n + 1) for n in range(100, 140)] + [(140, 133)]
-    ends = by_key(follow_chains(spark.createDataFrame(chain + into_loop, ["node", "target"])), "node")
+    successors = spark.createDataFrame(chain + into_loop, ["node", "target"])
+    ends = by_key(follow_chains(successors), "node")
     assert all((ends[n]["chain_end"], ends[n]["hops"]) == (70, 70 - n) for n in range(70))
     assert all(ends[n]["chain_end"] is ends[n]["hops"] is None for n in range(100, 141))
 

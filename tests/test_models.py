@@ -12,7 +12,11 @@ from candlemill.models.forecasts import forecast_direction, forecast_volatility
 from tests.support import assert_same_rows, column, frame, history, market_of, random_walk, records
 
 CUTOFF, EARLY_END = date(2025, 3, 3), date(2025, 4, 30)
-ODD_TICKERS = history("FLAT", [5] * 200) + history("SPLIT", [90] * 150 + [9] * 50) + history("ONE", [1])
+ODD_TICKERS = [
+    *history("FLAT", [5] * 200),
+    *history("SPLIT", [90] * 150 + [9] * 50),
+    *history("ONE", [1]),
+]
 
 
 def metrics_in(spark, root):
@@ -45,8 +49,8 @@ def test_the_volatility_forecast_beats_trailing_volatility(spark, tmp_path):
     held_out = held_out.orderBy("ticker", "date").toPandas()
     assert held_out["forecast_vol"].between(0, 3).all()
     ordinary = held_out[held_out["ticker"].str.startswith("T")]
-    errors = ordinary[["forecast_vol", "vol_20d"]].sub(ordinary["realized_vol"], axis=0).abs().mean()
-    assert errors["forecast_vol"] < 0.9 * errors["vol_20d"]
+    errors = ordinary[["forecast_vol", "vol_20d"]].sub(ordinary["realized_vol"], axis=0).abs()
+    assert errors["forecast_vol"].mean() < 0.9 * errors["vol_20d"].mean()
     windows = returns[-1, -40:].reshape(2, 20).std(axis=1, ddof=1) * np.sqrt(252)
     assert held_out.iloc[-1][["vol_20d", "realized_vol"]].tolist() == approx(windows)
     assert metrics_in(spark, tmp_path).model_mae < metrics_in(spark, tmp_path).baseline_mae
@@ -65,7 +69,7 @@ def test_forecasts_cope_with_degenerate_training_data(spark, tmp_path):
     direction = forecast_direction(frame(spark, separable), CUTOFF, str(tmp_path / "direction"))
     assert all(abs(row["up_probability"] - row["label"]) < 0.5 for row in records(direction))
     frozen = frame(spark, history("FLAT", [5] * 200))
-    forecasts = column(forecast_volatility(frozen, CUTOFF, str(tmp_path / "frozen")), "forecast_vol")
+    forecasts = column(forecast_volatility(frozen, CUTOFF, str(tmp_path)), "forecast_vol")
     assert forecasts == approx([0] * len(forecasts), abs=1e-9)
 
 

@@ -89,7 +89,7 @@ def test_the_pair_search_finds_borderline_pairs_and_whole_crowds(spark):
     crowd = pd.DataFrame({f"COPY{number}": base.T0599 * (1 + number) for number in range(60)})
     returns = pd.concat([base, twins, crowd], axis=1).sort_index(axis=1)
     correlations = returns.corr().stack()
-    true_pairs = {(a, b): value for (a, b), value in correlations[correlations >= 0.95].items() if a < b}
+    true_pairs = {(a, b): r for (a, b), r in correlations[correlations >= 0.95].items() if a < b}
 
     found = near_identical_pairs(vectors_of(spark, returns), block_members=25).collect()
     found_pairs = {(a, b): value for a, b, value in found}

@@ -44,7 +44,7 @@ def test_data_goes_stale_seven_days_after_its_last_midnight(spark):
 
 def test_checks_that_lack_a_column_fail_without_a_count(spark):
     bars = frame(spark, GOOD).withColumnRenamed("volume", "Volume")
-    assert failures(bars) == {"schema_completeness": 1, "null_values": None, "volume_positive": None}
+    assert failures(bars) == dict(schema_completeness=1, null_values=None, volume_positive=None)
 
 
 def test_the_gate_names_every_failed_check(spark):

@@ -63,7 +63,8 @@ def test_periods_are_replaced_and_emptied_one_by_one(spark, tmp_path):
 
 def test_audit_copies_give_back_every_value(spark, tmp_path):
     # Text made up to trip a CSV or JSON reader.
-    texts = [None, "", " ", " a ", 'a,"b"', '""', "\\", '\\"', "\\N", "#", "a\r\nb", "\r", "\0", "é😀"]
+    texts = [None, "", " ", " a ", 'a,"b"', '""', "\\", '\\"', "\\N", "#"]
+    texts += ["a\r\nb", "\r", "\0", "é😀"]
     prices = [None, nan, inf, -inf, -0.0, 5e-324, 0.1 + 0.2, 1.7976931348623157e308]
     rows = [delivery(2**63 - 1, ticker=text, date=text, source=text) for text in texts]
     rows += [delivery(1, close=price, ingested_at=NOON + timedelta.resolution) for price in prices]
@@ -73,7 +74,7 @@ def test_audit_copies_give_back_every_value(spark, tmp_path):
         write_audit_copies(original.limit(1), str(tmp_path), at(days=1))
         for copy in copies.values():
             assert_same_rows(copy.read(), original)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["20250613_120000", "20250614_120000"]
+    assert {path.name for path in tmp_path.iterdir()} == {"20250613_120000", "20250614_120000"}
     json_parts = Path(copies["json"].path).glob("*/*.json")
     assert any('"ticker":null' in part.read_text() for part in json_parts)
 

@@ -32,6 +32,7 @@ from tests.support import (
 )
 
 MARKET = awkward_market()
+RUNS, DELIVERIES, SLICES = ["extract_runs"], ["raw_bars"], ["intraday_bars"]
 
 
 @pytest.fixture(scope="module")
@@ -70,17 +71,16 @@ def in_order_of(name):
 @pytest.mark.parametrize(
     ("job_type", "datasets", "halves", "failing_table", "statement"),
     [
-        (BarIngest, ["raw_bars"], in_any_order, "landing", "INGEST_BARS"),
-        (SignalRefresh, ["raw_bars"], in_any_order, "signals", "SIGNAL_REFRESH"),
-        (QualityMonitor, ["raw_bars"], in_any_order, "counts", "QUALITY_MONITOR"),
-        (ExtractDeadlines, ["extract_runs", "raw_bars"], in_any_order, "status", "EXTRACT_DEADLINES"),
-        (LiveDailyBars, ["intraday_bars"], in_any_order, "seen", "DAILY_BARS"),
-        (SectorTurnover, ["intraday_bars"], in_any_order, "windows", "SECTOR_TURNOVER"),
-        (FeedSessions, ["intraday_bars"], in_any_order, "rejected", "FEED_SESSIONS"),
+        (BarIngest, DELIVERIES, in_any_order, "landing", "INGEST_BARS"),
+        (SignalRefresh, DELIVERIES, in_any_order, "signals", "SIGNAL_REFRESH"),
+        (QualityMonitor, DELIVERIES, in_any_order, "counts", "QUALITY_MONITOR"),
+        (ExtractDeadlines, RUNS + DELIVERIES, in_any_order, "status", "EXTRACT_DEADLINES"),
+        (LiveDailyBars, SLICES, in_any_order, "seen", "DAILY_BARS"),
+        (SectorTurnover, SLICES, in_any_order, "windows", "SECTOR_TURNOVER"),
+        (FeedSessions, SLICES, in_any_order, "rejected", "FEED_SESSIONS"),
         (LiveIndicators, ["daily_bars"], in_order_of("date"), "memory", "INDICATORS"),
-        (AnomalyAlerts, ["intraday_bars"], in_order_of("ingested_at"), "recent", "ANOMALY_ALERTS"),
+        (AnomalyAlerts, SLICES, in_order_of("ingested_at"), "recent", "ANOMALY_ALERTS"),
     ],
-    ids=lambda value: value.__name__ if isinstance(value, type) else "",
 )
 def test_a_crash_between_writes_loses_and_doubles_nothing(
     spark, data_dir, tmp_path, monkeypatch, job_type, datasets, halves, failing_table, statement
