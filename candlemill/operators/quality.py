@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -49,33 +49,52 @@ class _Check(NamedTuple):
     message: Column
 
 
+def _per_ticker(bars: DataFrame, by: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+    """Per ticker: ``counts``, rows, distinct ``date`` values, distinct real days and the latest.
+
+    Days are gathered as bits, 64 to a word, before anything is shuffled. That is exact, and a
+    ticker's whole lookback then travels as two or three rows. Text that is no date is its own word.
+    """
+    counts = {"row_count": F.count("*"), **counts}
+    word = F.shiftright(F.unix_date("day"), 6)
+    other_text = F.when(F.col("day").isNull(), F.col("date"))
+    bit = F.expr("shiftleft(1L, coalesce(unix_date(day) & 63, 0))")
+    return (
+        bars.withColumn("day", bar_date(bars))
+        .groupBy(*by, "ticker", word.alias("word"), other_text)
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.bit_count(F.bit_or(bit)).alias("dates"),
+            F.max("day").alias("latest_date"),
+        )
+        .groupBy(*by, "ticker")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.sum("dates").alias("date_count"),
+            F.sum(F.col("dates") * flag(F.col("word").isNotNull())).alias("day_count"),
+            F.max("latest_date").alias("latest_date"),
+        )
+    )
+
+
 def count_faults(
     bars: DataFrame, by: Sequence[str] = (), limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Everything the checks measure, per group of ``by``, from one scan.
 
-    Rows roll up by bar key, then by ticker, then by group. Each step aggregates before it
-    shuffles, so a hot key or extract costs no more than any other.
+    Each step aggregates before it shuffles, so a hot key or extract costs no more than any other.
     """
-    row_counts = {
-        "row_count": F.count("*"),
+    faults = {
         **{f"null_{name}": F.count_if(is_missing(name)) for name in MEASURES},
         "price_violations": F.count_if(has_impossible_prices()),
         "volume_violations": F.count_if(has_impossible_volume()),
     }
-
-    def totals(*more: str) -> list[Column]:
-        return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*row_counts, *more)]
-
-    per_key = bars.groupBy(*by, *BAR_KEY).agg(*(n.alias(name) for name, n in row_counts.items()))
-    per_ticker = per_key.groupBy(*by, "ticker").agg(
-        *totals(),
-        F.sum(F.col("row_count") - 1).alias("duplicate_rows"),
-        F.max(bar_date(bars)).alias("latest_date"),
-    )
+    surplus = F.col("row_count") - F.col("date_count")
+    per_ticker = _per_ticker(bars, by, faults).withColumn("duplicate_rows", surplus)
+    summed = ("row_count", "duplicate_rows", *faults)
     short_ticker = F.when(F.col("row_count") < limits.min_rows, F.col("ticker"))
     per_group = per_ticker.groupBy(*by).agg(
-        *totals("duplicate_rows"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed),
         F.count("ticker").alias("ticker_count"),
         F.count(short_ticker).alias("short_tickers"),
         F.max("latest_date").alias("latest_date"),
@@ -235,12 +254,7 @@ def unhealthy_tickers(
     bars: DataFrame, checked_at: datetime, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Every ticker that is short or stale. The gate only counts the first and hides the second."""
-    per_day = bars.dropna(subset="ticker").groupBy(*BAR_KEY).count()
-    per_ticker = per_day.groupBy("ticker").agg(
-        F.sum("count").alias("row_count"),
-        F.count(bar_date(bars)).alias("day_count"),
-        F.max(bar_date(bars)).alias("latest_date"),
-    )
+    per_ticker = _per_ticker(bars.dropna(subset="ticker"), (), {}).drop("date_count")
     assessed = per_ticker.withColumns(
         {
             "is_short": F.col("row_count") < limits.min_rows,

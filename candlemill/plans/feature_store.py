@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.features import add_features
@@ -49,22 +49,34 @@ class FeatureStore:
             return
 
         restarts = materialize(bars.groupBy("ticker").agg(F.min("date").alias("restart")))
-        is_affected = F.col("date") >= F.col("restart")
-        history = (
-            self.table.read().select(*DAILY_BARS.names, *MOMENTUM_STATE).join(restarts, "ticker")
-        )
-        context = latest_per_key(history.where(~is_affected), ["ticker"], ["date"], _CONTEXT_BARS)
-        overtaken = history.where(is_affected).join(bars, list(BAR_KEY), "left_anti")
-        inputs = context.unionByName(overtaken)
-        inputs = inputs.unionByName(bars.join(restarts, "ticker"), allowMissingColumns=True)
-        computed = add_features(inputs).where(is_affected).withColumns(stamp)
-
+        computed = add_features(self._inputs(bars, restarts)).where(_is_affected())
         periods = {*new_periods, *(period for period in stored_periods if period > new_periods[0])}
         unaffected = (
             self.table.read(periods)
             .join(restarts, "ticker", "left")
-            .where(~is_affected.eqNullSafe(True))
+            .where(~_is_affected().eqNullSafe(True))
+        )
+        rows = unaffected.unionByName(computed.withColumns(stamp), allowMissingColumns=True)
+        self.table.replace_periods(rows, periods)
+
+    def _inputs(self, bars: DataFrame, restarts: DataFrame) -> DataFrame:
+        """The new bars, the stored ones after them, and the context before them."""
+        history = (
+            self.table.read().select(*DAILY_BARS.names, *MOMENTUM_STATE).join(restarts, "ticker")
         )
-        self.table.replace_periods(
-            unaffected.unionByName(computed, allowMissingColumns=True), periods
+        settled = history.where(~_is_affected())
+        context = latest_per_key(settled, ["ticker"], ["date"], _CONTEXT_BARS)
+        # As an anti join, Spark would run this before the filter and shuffle the whole history.
+        arrivals = bars.select(*BAR_KEY, F.lit(True).alias("is_replaced"))
+        overtaken = (
+            history.where(_is_affected())
+            .join(arrivals, list(BAR_KEY), "left")
+            .where(F.col("is_replaced").isNull())
+            .drop("is_replaced")
         )
+        new = bars.join(restarts, "ticker")
+        return context.unionByName(overtaken).unionByName(new, allowMissingColumns=True)
+
+
+def _is_affected() -> Column:
+    return F.col("date") >= F.col("restart")

@@ -6,11 +6,13 @@ each of them, and returns the job's stored result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.intraday import band_breaches, day_so_far, slice_macd
+from candlemill.schemas import BAR_KEY
 from candlemill.sources.datasets import read_dataset, read_datasets
 from candlemill.sources.scratch import new_folder
 from candlemill.streaming.alerts import AnomalyAlerts
@@ -28,9 +30,13 @@ from candlemill.streaming.rollups import FeedSessions, LiveDailyBars, SectorTurn
 
 
 def _recording(
-    spark: SparkSession, data_dir: str, name: str, arrival: str = "ingested_at"
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str] = ("*",),
+    arrival: str = "ingested_at",
 ) -> Recording:
-    return Recording(read_dataset(spark, data_dir, name), arrival)
+    return Recording(read_dataset(spark, data_dir, name).select(*columns), arrival)
 
 
 def intraday_macd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +74,8 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Keep fault counts per feed and hour while deliveries arrive."""
     job = partial(QualityMonitor, spark, output or new_folder(spark, "quality_monitor"))
-    return replay(job, _recording(spark, data_dir, "raw_bars")).result()
+    deliveries = _recording(spark, data_dir, "raw_bars", QualityMonitor.READS.names)
+    return replay(job, deliveries).result()
 
 
 def stream_extract_deadlines(
@@ -76,14 +83,16 @@ def stream_extract_deadlines(
 ) -> DataFrame:
     """Match started extracts with their deliveries, and flag those that are late or missing."""
     job = partial(ExtractDeadlines, spark, output or new_folder(spark, "extract_deadlines"))
-    runs = _recording(spark, data_dir, "extract_runs", "started_at")
-    return replay(job, runs, _recording(spark, data_dir, "raw_bars")).result()
+    runs = _recording(spark, data_dir, "extract_runs", arrival="started_at")
+    deliveries = _recording(spark, data_dir, "raw_bars", ExtractDeadlines.READS.names)
+    return replay(job, runs, deliveries).result()
 
 
 def stream_indicators(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append return, moving average, MACD and RSI for each daily bar as it arrives."""
     job = partial(LiveIndicators, spark, output or new_folder(spark, "live_indicators"))
-    return replay(job, _recording(spark, data_dir, "daily_bars", "date")).result()
+    closes = _recording(spark, data_dir, "daily_bars", [*BAR_KEY, "close"], arrival="date")
+    return replay(job, closes).result()
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,7 +106,8 @@ def stream_anomaly_alerts(
 ) -> DataFrame:
     """Raise an alert for each live slice with an unusual return or volume."""
     job = partial(AnomalyAlerts, spark, output or new_folder(spark, "anomaly_alerts"))
-    alerts = replay(job, _recording(spark, data_dir, "intraday_bars"))
+    slices = _recording(spark, data_dir, "intraday_bars", AnomalyAlerts.READS.names)
+    alerts = replay(job, slices)
     alerts.flush()
     return alerts.result()
 
@@ -108,7 +118,8 @@ def stream_sector_turnover(
     """Follow live turnover per sector in sliding half-hour windows."""
     root = output or new_folder(spark, "sector_turnover")
     job = partial(SectorTurnover, spark, root, read_dataset(spark, data_dir, "ticker_sectors"))
-    return replay(job, _recording(spark, data_dir, "intraday_bars")).result()
+    slices = _recording(spark, data_dir, "intraday_bars", SectorTurnover.READS.names)
+    return replay(job, slices).result()
 
 
 def stream_feed_sessions(
@@ -116,7 +127,8 @@ def stream_feed_sessions(
 ) -> DataFrame:
     """Cut each ticker's live feed into spells of activity, so that halts show between them."""
     job = partial(FeedSessions, spark, output or new_folder(spark, "feed_sessions"))
-    return replay(job, _recording(spark, data_dir, "intraday_bars")).result()
+    slices = _recording(spark, data_dir, "intraday_bars", FeedSessions.READS.names)
+    return replay(job, slices).result()
 
 
 def stream_closed_candles(
@@ -132,4 +144,5 @@ def stream_trend_reversals(
 ) -> DataFrame:
     """Append the days on which a close is 10% off its trend's best, as a trailing stop would."""
     job = partial(TrendReversals, spark, output or new_folder(spark, "trend_reversals"))
-    return replay(job, _recording(spark, data_dir, "daily_bars", "date")).result()
+    closes = _recording(spark, data_dir, "daily_bars", [*BAR_KEY, "close"], arrival="date")
+    return replay(job, closes).result()

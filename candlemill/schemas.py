@@ -23,6 +23,11 @@ def schema(*inherited: T.StructField, **columns: T.DataType) -> T.StructType:
     return T.StructType([*inherited, *(T.StructField(*column) for column in columns.items())])
 
 
+def columns_of(whole: T.StructType, *names: str) -> T.StructType:
+    """The part of a schema with these columns."""
+    return T.StructType([whole[name] for name in names])
+
+
 OHLCV = schema(open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE, volume=LONG)
 BARS = schema(*schema(ticker=STRING, date=DATE), *OHLCV)
 _PROVENANCE = schema(sector=STRING, source=STRING, ingested_at=TIMESTAMP)
@@ -119,7 +124,7 @@ FACT_FEATURES = """
 """.split()
 
 FACT_DAILY_PRICES = schema(
-    *BARS, *(FEATURES[name] for name in FACT_FEATURES), job_version=STRING, loaded_at=TIMESTAMP
+    *BARS, *columns_of(FEATURES, *FACT_FEATURES), job_version=STRING, loaded_at=TIMESTAMP
 )
 DIM_TICKERS = schema(*TICKER_META, loaded_at=TIMESTAMP)
 ANALYTICS_RETURNS = schema(

@@ -33,6 +33,13 @@ def make_session_folder(spark: SparkSession, folder: str) -> None:
     filesystem.deleteOnExit(location)
 
 
+def move_folder(spark: SparkSession, folder: str, new_path: str) -> None:
+    """Give a folder a new path, which must not exist yet."""
+    filesystem, target = _locate(spark, new_path)
+    if filesystem.exists(target) or not filesystem.rename(_locate(spark, folder)[1], target):
+        raise OSError(f"Could not move {folder} to {new_path}")
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     filesystem, location = _locate(spark, path)

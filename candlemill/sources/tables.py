@@ -39,6 +39,10 @@ class _Write(NamedTuple):
         return f"{self.number:06d}-{self.mode}-{self.label}"
 
 
+def _period_name(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -113,16 +117,18 @@ class StoredTable:
         """The current content, or that of some periods. Later writes do not affect the result."""
         folders = self._current_folders()
         if periods is not None:
-            wanted = {f"{_PERIOD}={period}" for period in periods}
-            folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.file_format.read(self.spark, self.schema, paths)
+            wanted = set(map(str, periods))
+            folders = [folder for folder in folders if _period_name(folder) in wanted]
+        return self._read_folders(folders)
+
+    def written_as(self, label: str) -> DataFrame:
+        """The rows of the first finished write with this label."""
+        write = next(write for write in self._finished() if write.label == label)
+        return self._read_folders(self._folders_of(write))
 
     def periods(self) -> list[date]:
         """The stored periods."""
-        names = {folder.rpartition("=")[2] for folder in self._current_folders()}
+        names = set(map(_period_name, self._current_folders()))
         return sorted(map(date.fromisoformat, names))
 
     def periods_of(self, rows: DataFrame) -> list[date]:
@@ -146,23 +152,29 @@ class StoredTable:
         entries = (entry.groups() for entry in self._entries())
         return sorted(_Write(int(number), *rest) for number, *rest, done in entries if done)
 
+    def _folders_of(self, write: _Write) -> list[str]:
+        if self.period is None:
+            return [write.folder]
+        names = list_names(self.spark, f"{self.path}/{write.folder}")
+        return [f"{write.folder}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
+
     def _current_folders(self) -> list[str]:
-        folders: list[str] = []
+        current: list[str] = []
         replaced: set[str] = set()
         for write in reversed(self._finished()):
-            if self.period is None:
-                folders.append(write.folder)
-            else:
-                periods = self._period_folders(f"{self.path}/{write.folder}")
-                folders += [f"{write.folder}/{name}" for name in sorted(periods - replaced)]
-                if write.mode == "periods":
-                    replaced |= periods
+            folders = self._folders_of(write)
+            current += [folder for folder in folders if _period_name(folder) not in replaced]
             if write.mode == "replace":
                 break
-        return folders
+            if write.mode == "periods":
+                replaced.update(map(_period_name, folders))
+        return current
 
-    def _period_folders(self, folder: str) -> set[str]:
-        return {name for name in list_names(self.spark, folder) if name.startswith(f"{_PERIOD}=")}
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.file_format.read(self.spark, self.schema, paths)
 
     def _write(
         self, rows: DataFrame, mode: str, label: str, periods: Collection[date] = ()

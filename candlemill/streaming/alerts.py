@@ -11,15 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.execution import cached, run_together
 from candlemill.operators.indicators import ANOMALY_BARS
-from candlemill.operators.intraday import LIVE, arrived_within, is_traded, slice_anomalies
+from candlemill.operators.intraday import (
+    LIVE,
+    SLICE_KEY,
+    arrived_within,
+    is_traded,
+    slice_anomalies,
+)
 from candlemill.operators.ranking import latest_per_key
-from candlemill.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
+from candlemill.schemas import DOUBLE, INTRADAY_BARS, LONG, columns_of, schema
 from candlemill.sources.tables import StoredTable, no_rows
 from candlemill.streaming.jobs import StreamingJob, batch_label
 
-_SLICE = schema(slice_id=LONG, ticker=STRING, bar_time=TIMESTAMP)
-_TRADES = schema(*_SLICE, close=DOUBLE, volume=LONG, ingested_at=TIMESTAMP)
-ALERTS = schema(*_SLICE, return_zscore=DOUBLE, volume_zscore=DOUBLE)
+ALERTS = schema(*columns_of(INTRADAY_BARS, *SLICE_KEY), return_zscore=DOUBLE, volume_zscore=DOUBLE)
 
 _BEFORE_ALL = -(2**63)
 
@@ -36,18 +40,20 @@ class AnomalyAlerts(StreamingJob):
     ticker through one task.
     """
 
+    READS = columns_of(INTRADAY_BARS, *SLICE_KEY, "close", "volume", "ingested_at")
+
     def __init__(
         self, spark: SparkSession, root: str, max_delay: timedelta = timedelta(minutes=10)
     ) -> None:
         super().__init__(spark, root)
         self.max_delay = max_delay
         self.alerts = StoredTable(spark, f"{root}/alerts", ALERTS)
-        self.stragglers = StoredTable(spark, f"{root}/stragglers", _TRADES)
-        self.recent = StoredTable(spark, f"{root}/recent", schema(*_TRADES, horizon=LONG))
+        self.stragglers = StoredTable(spark, f"{root}/stragglers", self.READS)
+        self.recent = StoredTable(spark, f"{root}/recent", schema(*self.READS, horizon=LONG))
 
     def writer(self, slices: DataFrame) -> DataStreamWriter:
-        trades = slices.where(is_traded() & arrived_within(self.max_delay)).select(*_TRADES.names)
-        return trades.writeStream.foreachBatch(self.process)
+        trades = slices.where(is_traded() & arrived_within(self.max_delay))
+        return trades.select(*self.READS.names).writeStream.foreachBatch(self.process)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -60,7 +66,7 @@ class AnomalyAlerts(StreamingJob):
     def flush(self) -> None:
         """Score the waiting slices, once the feed has closed and the query is stopped."""
         label = f"flush_{len(self.recent.labels())}"
-        self._advance(no_rows(self.spark, _TRADES), F.unix_micros(F.max("bar_time")) + 1, label)
+        self._advance(no_rows(self.spark, self.READS), F.unix_micros(F.max("bar_time")) + 1, label)
 
     def _advance(self, trades: DataFrame, next_horizon: Column, label: str) -> None:
         """``recent`` is written last, so a repeat of a failed step starts from the same state."""

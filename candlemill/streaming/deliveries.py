@@ -28,15 +28,19 @@ from candlemill.schemas import (
     DATE,
     DOUBLE,
     LONG,
+    MEASURES,
     QUARANTINE,
+    RAW_BARS,
     STRING,
     TIMESTAMP,
     TYPED_DELIVERIES,
+    columns_of,
     schema,
 )
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import StoredTable
-from candlemill.streaming.jobs import SeenIds, StreamingJob
+from candlemill.streaming.jobs import StreamingJob, batch_label
+from candlemill.streaming.ledger import Ledger
 
 TREND_SIGNALS = schema(
     ticker=STRING,
@@ -74,28 +78,25 @@ class BarIngest(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, sectors: DataFrame) -> None:
         super().__init__(spark, root)
         self.sectors = sectors
-        self.seen = SeenIds(spark, f"{root}/seen", "bar_id")
-        self.landing = StoredTable(spark, f"{root}/landing", TYPED_DELIVERIES)
-        self.quarantine = StoredTable(spark, f"{root}/quarantine", QUARANTINE)
+        self.landing = Ledger(spark, f"{root}/landing", TYPED_DELIVERIES, "bar_id")
+        self.quarantine = Ledger(spark, f"{root}/quarantine", QUARANTINE, "bar_id")
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return deliveries.writeStream.foreachBatch(self.process)
 
     def result(self) -> DataFrame:
-        return self.landing.read()
+        return self.landing.table.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch."""
-        with cached(self.seen.first_arrivals(batch, batch_id)) as new:
-            tagged = tag_sector(sound_deliveries(new), self.sectors)
-            self.write_once(
-                batch_id,
-                {
-                    self.landing: partial(self.landing.append, tagged),
-                    self.quarantine: partial(self.quarantine.append, unsound_deliveries(new)),
-                    self.seen.table: partial(self.seen.record, new, batch_id),
-                },
-            )
+        tagged = tag_sector(sound_deliveries(batch), self.sectors)
+        self.write_once(
+            batch_id,
+            {
+                self.landing.table: partial(self.landing.admit, tagged),
+                self.quarantine.table: partial(self.quarantine.admit, unsound_deliveries(batch)),
+            },
+        )
 
 
 class SignalRefresh(StreamingJob):
@@ -147,6 +148,8 @@ class QualityMonitor(StreamingJob):
     A late row must still count, so there is no watermark. The state is one row per feed and hour.
     """
 
+    READS = columns_of(RAW_BARS, "date", *MEASURES, "source", "ingested_at")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         month = F.trunc(utc_date("hour_start"), "month")
@@ -185,19 +188,21 @@ class ExtractDeadlines(StreamingJob):
     first by any margin. Deliveries are reduced to ``tallies`` per extract and time instead.
     """
 
+    READS = columns_of(RAW_BARS, "bar_id", "extract_id", "ingested_at")
+
     def __init__(
         self, spark: SparkSession, root: str, allowance: timedelta = timedelta(minutes=30)
     ) -> None:
         super().__init__(spark, root)
         self.allowance = allowance
-        self.seen = SeenIds(spark, f"{root}/seen", "bar_id")
+        self.deliveries = Ledger(spark, f"{root}/deliveries", self.READS, "bar_id")
         self.tallies = StoredTable(spark, f"{root}/tallies", DELIVERY_TALLIES)
         month = F.trunc(utc_date("started_at"), "month")
         self.status = StoredTable(spark, f"{root}/status", EXTRACT_STATUS, month)
 
     def writer(self, runs: DataFrame, deliveries: DataFrame) -> DataStreamWriter:
         events = runs.select("extract_id", "started_at").unionByName(
-            deliveries.select("extract_id", "bar_id", "ingested_at"), allowMissingColumns=True
+            deliveries.select(*self.READS.names), allowMissingColumns=True
         )
         return events.writeStream.foreachBatch(self.process)
 
@@ -206,15 +211,11 @@ class ExtractDeadlines(StreamingJob):
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Tally one micro-batch's deliveries, then update the extracts that it mentions."""
-        with cached(self.seen.first_arrivals(events.dropna(subset="bar_id"), batch_id)) as new:
-            tallies = new.groupBy("extract_id", "ingested_at").count()
-            self.write_once(
-                batch_id,
-                {
-                    self.tallies: partial(self.tallies.append, tallies),
-                    self.seen.table: partial(self.seen.record, new, batch_id),
-                },
-            )
+        admit = partial(self.deliveries.admit, events.dropna(subset="bar_id"))
+        self.write_once(batch_id, {self.deliveries.table: admit})
+        new = self.deliveries.table.written_as(batch_label(batch_id))
+        tallies = new.groupBy("extract_id", "ingested_at").count()
+        self.write_once(batch_id, {self.tallies: partial(self.tallies.append, tallies)})
         self.write_once(batch_id, {self.status: partial(self._update_status, events)})
 
     def _update_status(self, events: DataFrame, label: str) -> None:

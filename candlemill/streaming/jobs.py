@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a home folder, exactly-once writes and a memory of seen rows."""
+"""What the streaming jobs share: a home folder, restarts and exactly-once writes."""
 
 from __future__ import annotations
 
@@ -8,12 +8,9 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlemill.execution import run_together
-from candlemill.functions.dates import utc_date
-from candlemill.schemas import DATE, LONG, schema
 from candlemill.sources.tables import StoredTable
 
 
@@ -49,37 +46,3 @@ class StreamingJob(ABC):
 def batch_label(batch_id: int) -> str:
     """The label of the writes that a micro-batch makes."""
     return f"batch_{batch_id}"
-
-
-class SeenIds:
-    """The ids that a stream has delivered, for dropping resent copies however late they come.
-
-    A watermark would forget old ids, and state without one would grow for ever. This is a narrow
-    table instead. A copy repeats its original's ``ingested_at``, so a batch is only compared with
-    the ingestion days and the id range that it covers.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, id_column: str) -> None:
-        self.id_column = id_column
-        columns = schema(**{id_column: LONG}, day=DATE, batch_id=LONG)
-        self.table = StoredTable(spark, path, columns, F.trunc("day", "month"))
-
-    def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One row for each id that no earlier batch held."""
-        rows = batch.distinct()
-        if not self.table.labels():
-            return rows
-        extremes = (F.array(F.min(name), F.max(name)) for name in ("day", self.id_column))
-        dated = batch.withColumn("day", utc_date("ingested_at"))
-        months, days, ids = dated.select(F.collect_set(self.table.period), *extremes).first()
-        earlier = self.table.read(months).where(
-            F.col("day").between(*days)
-            & F.col(self.id_column).between(*ids)
-            & (F.col("batch_id") < batch_id)
-        )
-        return rows.join(earlier, self.id_column, "left_anti")
-
-    def record(self, rows: DataFrame, batch_id: int, label: str) -> None:
-        """Remember the ids of a batch's first arrivals."""
-        stamps = {"day": utc_date("ingested_at"), "batch_id": F.lit(batch_id)}
-        self.table.append(rows.withColumns(stamps), label)

@@ -1,0 +1,41 @@
+"""Append-only tables that take each id once, however late a copy of it is resent."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from candlemill.functions.dates import utc_date
+from candlemill.sources.tables import StoredTable
+
+
+class Ledger:
+    """A table of rows with an id and ``ingested_at``, partitioned by the ``grain`` of that time.
+
+    A watermark would forget old ids, and streaming state without one would grow for ever. So a
+    batch is checked against the table itself. A copy repeats its original's ``ingested_at``, which
+    limits that check to the id column of the periods and the id range that the batch covers.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        id_column: str,
+        grain: str = "week",
+    ) -> None:
+        self.table = StoredTable(spark, path, schema, F.trunc(utc_date("ingested_at"), grain))
+        self.id_column = id_column
+
+    def admit(self, rows: DataFrame, label: str) -> None:
+        """Append one row for each id that the table does not hold yet."""
+        new = rows.select(*self.table.schema.names).distinct()
+        if self.table.labels():
+            periods, lowest, highest = rows.select(
+                F.collect_set(self.table.period), F.min(self.id_column), F.max(self.id_column)
+            ).first()
+            held = self.table.read(periods).where(F.col(self.id_column).between(lowest, highest))
+            new = new.join(held, self.id_column, "left_anti")
+        self.table.append(new, label)

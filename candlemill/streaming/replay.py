@@ -11,39 +11,46 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import run_together
 from candlemill.functions.numeric import flag
+from candlemill.sources.filesystem import make_folder, move_folder
 from candlemill.streaming.jobs import StreamingJob
 
 Job = TypeVar("Job", bound=StreamingJob)
 
 
 class Recording(NamedTuple):
-    """Stored rows, and the non-null date or timestamp column that gives their order of arrival."""
+    """Stored rows, and the date or timestamp column that gives their order of arrival."""
 
     rows: DataFrame
     arrival: str
 
-    def drops(self, count: int) -> list[DataFrame]:
-        """The rows in ``count`` consecutive parts of about equal size."""
+    def cut(self, folder: str, drops: int) -> None:
+        """Write the rows, in one pass, as consecutive drops of about equal size."""
         clock = F.col(self.arrival).cast("timestamp").cast("long")
-        fractions = [part / count for part in range(count)]
-        starts = self.rows.select(F.percentile_approx(clock, fractions, 100)).first()[0] or [None]
-        part_no = sum((flag(clock > start) for start in starts[1:]), F.lit(0))
-        return [self.rows.where(part_no == part) for part in range(count)]
+        fractions = [drop / drops for drop in range(drops)]
+        starts = self.rows.select(F.percentile_approx(clock, fractions, 100)).first()[0] or []
+        drop = sum((flag(clock > start) for start in starts[1:]), F.lit(0))
+        self.rows.withColumn("drop", drop).write.partitionBy("drop").parquet(f"{folder}/waiting")
+        make_folder(self.rows.sparkSession, f"{folder}/inbox")
+
+    def deliver(self, folder: str, drop: int) -> DataFrame:
+        """Move one drop into the inbox, and return the inbox as a stream."""
+        spark, waiting = self.rows.sparkSession, f"{folder}/waiting/drop={drop}"
+        make_folder(spark, waiting)
+        move_folder(spark, waiting, f"{folder}/inbox/{drop}")
+        reader = spark.readStream.schema(self.rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{folder}/inbox")
 
 
 def replay(make_job: Callable[[], Job], *recordings: Recording, drops: int = 3) -> Job:
-    """Drop each recording into the job's inbox in parts, and run the job after every drop.
+    """Deliver the recordings in ``drops`` parts to a job with a new root, running it after each.
 
     Each run is a new job that knows only what the earlier ones stored. Returns the last of them.
     """
-    spark = recordings[0].rows.sparkSession
-    parts = run_together(spark, *(partial(recording.drops, drops) for recording in recordings))
-    for arrivals in zip(*parts):
+    job = make_job()
+    feeds = {f"{job.root}/replay/{number}": feed for number, feed in enumerate(recordings)}
+    run_together(job.spark, *(partial(feed.cut, folder, drops) for folder, feed in feeds.items()))
+    for drop in range(drops):
+        streams = [feed.deliver(folder, drop) for folder, feed in feeds.items()]
         job = make_job()
-        streams = []
-        for number, rows in enumerate(arrivals):
-            inbox = f"{job.root}/inbox/{number}"
-            rows.write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(rows.schema).parquet(inbox))
         job.start(*streams).awaitTermination()
     return job

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.execution import cached
 from candlemill.functions.bars import dollar_volume, has_finite
 from candlemill.functions.dates import utc_date
 from candlemill.functions.numeric import flag
 from candlemill.operators.extract import tag_sector
-from candlemill.operators.intraday import LIVE, arrived_within, is_placed, is_traded
+from candlemill.operators.intraday import LIVE, SLICE_KEY, arrived_within, is_placed, is_traded
 from candlemill.operators.series import Series
 from candlemill.schemas import (
     BAR_KEY,
@@ -31,10 +30,12 @@ from candlemill.schemas import (
     STRING,
     TIMESTAMP,
     UNKNOWN,
+    columns_of,
     schema,
 )
 from candlemill.sources.tables import StoredTable
-from candlemill.streaming.jobs import SeenIds, StreamingJob
+from candlemill.streaming.jobs import StreamingJob
+from candlemill.streaming.ledger import Ledger
 
 SECTOR_WINDOWS = schema(
     window_start=TIMESTAMP, sector=STRING, slice_count=LONG, total_volume=LONG, dollar_volume=DOUBLE
@@ -46,24 +47,26 @@ FEED_SESSIONS = schema(
     slice_count=LONG,
     total_volume=LONG,
 )
-REJECTED_SLICES = schema(*INTRADAY_BARS, reason=STRING)
 _SLICE_PLACE = schema(bar_time=TIMESTAMP, slice_id=LONG)
 _BARS_IN_PROGRESS = schema(*BARS, slice_count=LONG, opened=_SLICE_PLACE, closed=_SLICE_PLACE)
 
 
 class SliceRollup(StreamingJob):
-    """Folds each slice once into ``totals``, or appends it to ``rejected`` with the reason.
+    """Files each slice once as ``accepted`` or ``rejected``, and folds the former into ``totals``.
 
     A batch reads and rewrites only the days of ``totals`` that it touches.
     """
 
+    READS = INTRADAY_BARS
+
     def __init__(
         self, spark: SparkSession, root: str, totals: StoredTable, max_delay: timedelta
     ) -> None:
         super().__init__(spark, root)
         self.totals, self.max_delay = totals, max_delay
-        self.seen = SeenIds(spark, f"{root}/seen", "slice_id")
-        self.rejected = StoredTable(spark, f"{root}/rejected", REJECTED_SLICES)
+        with_reason = schema(*self.READS, reason=STRING)
+        self.accepted = Ledger(spark, f"{root}/accepted", self.READS, "slice_id")
+        self.rejected = Ledger(spark, f"{root}/rejected", with_reason, "slice_id")
 
     @abstractmethod
     def is_valid(self) -> Column:
@@ -84,25 +87,26 @@ class SliceRollup(StreamingJob):
     def writer(self, slices: DataFrame) -> DataStreamWriter:
         is_too_late = ~arrived_within(self.max_delay)
         reason = F.when(~self.is_valid(), "invalid").when(is_too_late, "too_late")
-        return slices.withColumn("reason", reason).writeStream.foreachBatch(self.process)
+        checked = slices.select(*self.READS.names, reason.alias("reason"))
+        return checked.writeStream.foreachBatch(self.process)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch."""
-        with cached(self.seen.first_arrivals(batch, batch_id)) as new:
-            is_accepted = F.col("reason").isNull()
-            self.write_once(
-                batch_id,
-                {
-                    self.totals: partial(self._add, self.parts(new.where(is_accepted))),
-                    self.rejected: partial(self.rejected.append, new.where(~is_accepted)),
-                    self.seen.table: partial(self.seen.record, new, batch_id),
-                },
-            )
+        has_reason = F.col("reason").isNotNull()
+        self.write_once(
+            batch_id,
+            {
+                self.accepted.table: partial(self.accepted.admit, batch.where(~has_reason)),
+                self.rejected.table: partial(self.rejected.admit, batch.where(has_reason)),
+            },
+        )
+        self.write_once(batch_id, {self.totals: self._fold_in})
 
-    def _add(self, parts: DataFrame, label: str) -> None:
+    def _fold_in(self, label: str) -> None:
+        parts = self.parts(self.accepted.table.written_as(label))
         days = self.touched_days(parts)
         totals = self.fold(self.totals.read(days).unionByName(parts))
         self.totals.replace_periods(totals, days, label)
@@ -147,6 +151,8 @@ class LiveDailyBars(SliceRollup):
 class SectorTurnover(SliceRollup):
     """Sums volume and turnover per sector in half-hour windows that start every ten minutes."""
 
+    READS = columns_of(INTRADAY_BARS, *SLICE_KEY, "close", "volume", "ingested_at")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -185,6 +191,8 @@ class SectorTurnover(SliceRollup):
 class FeedSessions(SliceRollup):
     """Cuts each ticker's feed into sessions wherever it is silent for over ``max_silence``."""
 
+    READS = columns_of(INTRADAY_BARS, *SLICE_KEY, "volume", "ingested_at")
+
     def __init__(
         self,
         spark: SparkSession,

@@ -75,7 +75,7 @@ def in_order_of(name):
         (SignalRefresh, DELIVERIES, in_any_order, "signals", "SIGNAL_REFRESH"),
         (QualityMonitor, DELIVERIES, in_any_order, "counts", "QUALITY_MONITOR"),
         (ExtractDeadlines, RUNS + DELIVERIES, in_any_order, "status", "EXTRACT_DEADLINES"),
-        (LiveDailyBars, SLICES, in_any_order, "seen", "DAILY_BARS"),
+        (LiveDailyBars, SLICES, in_any_order, "accepted", "DAILY_BARS"),
         (SectorTurnover, SLICES, in_any_order, "windows", "SECTOR_TURNOVER"),
         (FeedSessions, SLICES, in_any_order, "rejected", "FEED_SESSIONS"),
         (LiveIndicators, ["daily_bars"], in_order_of("date"), "memory", "INDICATORS"),
