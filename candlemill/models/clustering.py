@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import cached
 from candlemill.functions.bars import dollar_volume
-from candlemill.functions.numeric import annualized, deviation, flag
-from candlemill.models.predictors import ORDINARY_MOVE, bounded
-from candlemill.operators.indicators import bars_with_a_return
+from candlemill.functions.numeric import annualized, clip, deviation, flag
+from candlemill.models.predictors import ORDINARY_MOVE
+from candlemill.operators.indicators import add_returns, bars_with_a_return
 from candlemill.operators.quality import DEFAULT_LIMITS
 from candlemill.operators.series import CALENDAR, DAILY
 from candlemill.sources.scratch import materialize
@@ -93,7 +93,7 @@ def market_stress(bars: DataFrame, days: int = 10) -> DataFrame:
     is the mean product of two tickers' relative returns, and ``herding`` that of their signs. None
     depends on the market's direction or on how many tickers were listed at the time.
     """
-    ordinary = bounded(F.col("daily_return"), ORDINARY_MOVE)
+    ordinary = clip(F.col("daily_return"), -ORDINARY_MOVE, ORDINARY_MOVE)
     relative = F.try_divide(ordinary, F.avg(F.abs(ordinary)).over(DAILY.whole))
     move = F.col("move")
 
@@ -104,12 +104,12 @@ def market_stress(bars: DataFrame, days: int = 10) -> DataFrame:
     measures = (F.avg(F.abs(move)), mean_over_pairs(move), mean_over_pairs(F.signum(move)))
     lately = (F.avg(measure).over(CALENDAR.last(days)) for measure in measures)
     return (
-        bars_with_a_return(bars)
+        add_returns(bars)
         .withColumn("move", relative)
         .groupBy("date")
         .agg(
             F.count("*").alias("ticker_count"),
-            F.avg(flag(F.col("daily_return") > 0)).alias("advance_share"),
+            F.avg((ordinary > 0).cast("int")).alias("advance_share"),
             F.avg(ordinary).alias("market_return"),
             *(measure.alias(name) for name, measure in zip(_STRESS_MEASURES, lately)),
         )

@@ -1,115 +1,134 @@
 """Trailing sums, deviations and covariances that stay cheap for long windows.
 
-Spark re-aggregates a whole sliding frame for every row. Here only a short frame, a block, is
-aggregated; a longer window is put together from the blocks that end one, two, ... block lengths
-back. All windows over a column share its blocks. Second moments are merged from centred parts, so
-they are as accurate as a direct pass and exactly 0 when all values are equal.
+Spark re-aggregates a sliding frame from scratch for every row, while a ``lag`` costs next to
+nothing. So a window is merged from shorter parts: 30 rows are the 10-row results of now, 10 and 20
+rows back, and those come from single rows in the same way. All windows over a value share their
+parts. Second moments are merged around a nearby value, so they are as accurate as a two-pass
+calculation, and exactly 0 when all values are equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.series import DAILY, Series
 
-_LONGEST_BLOCK = 10
+_MOST_PARTS = 10
+
+
+def _part_length(length: int) -> int:
+    """The length of the equal parts that a window is merged from; single rows if it is short."""
+    longest = 1 if length <= _MOST_PARTS else max(_MOST_PARTS, length // _MOST_PARTS)
+    return max(size for size in range(1, longest + 1) if length % size == 0)
+
+
+def _depth(length: int) -> int:
+    """How many merges lie between single rows and a window."""
+    return 0 if length == 1 else 1 + _depth(_part_length(length))
 
 
 class RollingStats:
     """Hands out statistics of the last ``length`` rows, for use inside :func:`add_rolling`.
 
-    A value is a column name or a SQL expression. Results assume that the window holds no null, and
-    second moments that it is full, so callers hide the rows in which a series warms up.
+    A value is a column name or a SQL expression. In sums and moments, nulls and rows before the
+    start of a series count as 0, so callers hide the rows in which a series warms up.
     """
 
     def __init__(self, series: Series) -> None:
         self._ordered = series.ordered
-        self._names: dict[Hashable, str] = {}
-        self._blocks: dict[str, Column] = {}
-        self._earlier_blocks: dict[str, Column] = {}
-        self._windows: dict[str, Column] = {}
+        self._names: dict[str | tuple, str] = {}
+        self._lags: dict[int, dict[str, Column]] = defaultdict(dict)
+        self._formulas: dict[int, dict[str, Column]] = defaultdict(dict)
 
     def total(self, value: str, length: int) -> Column:
-        """The sum of up to ``length`` values."""
-        return self._window(" + ".join(self._parts(f"sum(double({value}))", length)))
+        """The sum."""
+        return F.col(self._sum(value, length))
 
     def mean(self, value: str, length: int) -> Column:
-        """The mean of a full window."""
+        """The mean."""
         return self.total(value, length) / length
 
-    def highest(self, value: str, length: int) -> Column:
-        """The maximum of up to ``length`` values."""
-        return self._window(f"greatest(null, {', '.join(self._parts(f'max({value})', length))})")
-
-    def lowest(self, value: str, length: int) -> Column:
-        """The minimum of up to ``length`` values."""
-        return self._window(f"least(null, {', '.join(self._parts(f'min({value})', length))})")
-
     def covariance(self, x: str, y: str, length: int) -> Column:
-        """The sample covariance: that inside the blocks plus that between their means."""
-        block = _block_length(length)
-        moment = f"var_pop({x})" if x == y else f"covar_pop({x}, {y})"
-        inside = " + ".join(self._parts(moment, length))
-        dx, dy = self._shifted_sums(x, length), self._shifted_sums(y, length)
-        products = " + ".join(f"{a} * {b}" for a, b in zip(dx, dy))
-        between = f"{products} - ({' + '.join(dx)}) * ({' + '.join(dy)}) / {len(dx)}"
-        return self._window(f"(({inside}) * {block} + ({between}) / {block}) / {length - 1}")
+        """The sample covariance."""
+        return F.col(self._moment(x, y, length)) / (length - 1)
 
     def deviation(self, value: str, length: int) -> Column:
         """The sample standard deviation."""
         return F.sqrt(self.covariance(value, value, length))
 
+    def highest(self, value: str, length: int) -> Column:
+        """The maximum."""
+        return F.col(self._extreme("greatest", value, length))
+
+    def lowest(self, value: str, length: int) -> Column:
+        """The minimum."""
+        return F.col(self._extreme("least", value, length))
+
     def add_columns(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-        """Compute every statistic handed out so far and add the ``columns`` built from them."""
-        for step in (self._blocks, self._earlier_blocks, self._windows, columns):
-            rows = rows.withColumns(dict(step)) if step else rows
-        return rows.drop(*self._names.values())
-
-    def _parts(self, aggregate: str, length: int) -> list[str]:
-        """The columns that hold ``aggregate`` for each block of a window, newest first."""
-        block = _block_length(length)
-        newest = self._column(
-            self._blocks,
-            (aggregate, block),
-            lambda: F.expr(aggregate).over(self._ordered.rowsBetween(1 - block, 0)),
-        )
-        before_start = 0.0 if aggregate.startswith("sum") else None
-        lags = range(block, length, block)
-        return [newest, *(self._lagged(newest, rows, before_start) for rows in lags)]
-
-    def _shifted_sums(self, value: str, length: int) -> list[str]:
-        sums = self._parts(f"sum(double({value}))", length)
-        return [f"({part} - {sums[0]})" for part in sums]
-
-    def _lagged(self, name: str, rows: int, before_start: float | None) -> str:
-        return self._column(
-            self._earlier_blocks,
-            (name, rows),
-            lambda: F.lag(name, rows, before_start).over(self._ordered),
-        )
-
-    def _window(self, formula: str) -> Column:
-        return F.col(self._column(self._windows, formula, lambda: F.expr(formula)))
-
-    def _column(self, step: dict[str, Column], key: Hashable, build: Callable[[], Column]) -> str:
-        if key not in self._names:
-            self._names[key] = f"_rolling_{len(self._names)}"
-            step[self._names[key]] = build()
-        return self._names[key]
-
-
-def _block_length(length: int) -> int:
-    return max((n for n in range(2, _LONGEST_BLOCK + 1) if length % n == 0), default=length)
+        """Compute every statistic handed out so far, and add the ``columns`` built from them."""
+        for depth in sorted(self._formulas):
+            for step in filter(None, (self._lags[depth], self._formulas[depth])):
+                rows = rows.withColumns(step)
+        return rows.withColumns(dict(columns)).drop(*self._names.values())
+
+    def _sum(self, value: str, length: int) -> str:
+        if length == 1:
+            return self._define(f"coalesce(double({value}), 0D)", length)
+        return self._define(" + ".join(self._parts(partial(self._sum, value), length)), length)
+
+    def _extreme(self, function: str, value: str, length: int) -> str:
+        if length == 1:
+            return self._define(value, length)
+        parts = self._parts(partial(self._extreme, function, value), length, before_start=None)
+        return self._define(f"{function}({', '.join(parts)})", length)
+
+    def _moment(self, x: str, y: str, length: int) -> str:
+        """The sum of products around the means: that between the parts plus that inside them."""
+
+        def shifted_sums(value: str) -> list[str]:
+            newest, *older = self._parts(partial(self._sum, value), length)
+            return [f"({part} - {newest})" for part in older]
+
+        dx, dy, size = shifted_sums(x), shifted_sums(y), _part_length(length)
+        products = " + ".join(f"{a} * {b}" for a, b in zip(dx, dy))
+        recentring = f"({' + '.join(dx)}) * ({' + '.join(dy)}) * {size / length}D"
+        inside = self._parts(partial(self._moment, x, y), length) if size > 1 else []
+        between = f"({products} - {recentring}) * {1 / size}D"
+        return self._define(" + ".join([between, *inside]), length)
+
+    def _parts(
+        self, statistic: Callable[[int], str], length: int, before_start: float | None = 0.0
+    ) -> list[str]:
+        """The columns that hold a statistic for each part of a window, newest first."""
+        size = _part_length(length)
+        parts = [statistic(size)]
+        for rows_back in range(size, length, size):
+            name, lags = self._name((parts[0], rows_back)), self._lags[_depth(length)]
+            if name not in lags:
+                lags[name] = F.lag(parts[0], rows_back, before_start).over(self._ordered)
+            parts.append(name)
+        return parts
+
+    def _define(self, formula: str, length: int) -> str:
+        name, formulas = self._name(formula), self._formulas[_depth(length)]
+        if name not in formulas:
+            formulas[name] = F.expr(formula)
+        return name
+
+    def _name(self, key: str | tuple) -> str:
+        return self._names.setdefault(key, f"_rolling_{len(self._names)}")
 
 
 Indicator = Callable[[RollingStats], Mapping[str, Column]]
 
 
 def add_rolling(rows: DataFrame, *indicators: Indicator, series: Series = DAILY) -> DataFrame:
-    """Add the columns of all ``indicators``. However many there are, it takes two window passes."""
+    """Add the columns of all ``indicators``, which share their passes over each series."""
     stats = RollingStats(series)
     columns = {name: value for make in indicators for name, value in make(stats).items()}
     return stats.add_columns(rows, columns)
