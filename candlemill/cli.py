@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; default: now")
     run.add_argument("--sectors", help="Parquet lookup of ticker and sector")
     run.add_argument("--companies", help="Parquet lookup behind the ticker dimension")
+    run.add_argument("--database", help="catalog database in which to register the tables")
     run.add_argument("--conventional", action="store_true", help="use the textbook edge cases")
 
     query = commands.add_parser("query", help="run a named query on a folder of datasets")
@@ -44,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="folder for the tables that the query stores, if any")
+    query.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, if it takes one")
     query.add_argument("--save", help="new folder for the result as Parquet; default: print a page")
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
@@ -57,18 +59,23 @@ def _lookup(spark: SparkSession, path: str | None) -> DataFrame | None:
 def _run(args: argparse.Namespace) -> None:
     spark = build_session()
     companies = _lookup(spark, args.companies)
-    DailyJob(spark, args.output, companies, conventional=args.conventional).run(
+    job = DailyJob(spark, args.output, companies, conventional=args.conventional)
+    job.run(
         read_bars(spark, args.source, args.format),
         args.tickers or universe_members(spark.read.parquet(args.universes)),
         args.run_time or datetime.now(timezone.utc),
         args.lookback_days,
         _lookup(spark, args.sectors),
     ).log()
+    if args.database:
+        job.warehouse.register(args.database)
 
 
 def _query(args: argparse.Namespace) -> None:
     query = catalog()[args.name]
-    options = {"output": args.output} if "output" in inspect.signature(query).parameters else {}
+    options = {name: value for name in ("output", "run_time") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
     result = query(build_session(), args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial, reduce
 
@@ -21,6 +22,7 @@ from candlemill.operators.summaries import (
 )
 from candlemill.schemas import TICKER_META, WAREHOUSE
 from candlemill.sources.tables import StoredTable, no_rows
+from candlemill.sources.write_log import WriteLog
 
 TABLES = tuple(WAREHOUSE)
 
@@ -68,10 +70,7 @@ class Warehouse:
         """Replace ``tables`` from staged bars, whose features are computed once for all of them."""
         self.create_if_absent(tables)
         loads = [partial(self.load_table, name, staged, run_time) for name in tables]
-        if len(loads) <= 1:
-            run_together(self.spark, *loads)
-            return
-        with cached(staged):
+        with cached(staged) if len(loads) > 1 else nullcontext():
             run_together(self.spark, *loads)
 
     def pending(self, run_time: datetime) -> list[str]:
@@ -87,10 +86,20 @@ class Warehouse:
         """A table's stored rows."""
         return self.tables[name].read()
 
-    def register_views(self) -> None:
-        """Make the tables' present content available to ``spark.sql`` under their names."""
-        for name in TABLES:
-            self.read(name).createOrReplaceTempView(name)
+    def register(self, database: str) -> None:
+        """Point catalog tables in ``database`` at the present content, for SQL and BI tools.
+
+        Call it after each load. Until then, readers keep seeing all five tables of the last one.
+        """
+        self.create_if_absent()
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        for name, table in self.tables.items():
+            (folder,) = WriteLog(self.spark, table.path).current_folders()
+            target = {"table": f"{database}.{name}", "folder": folder}
+            if self.spark.catalog.tableExists(target["table"]):
+                self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", target)
+            else:
+                self.spark.catalog.createTable(target["table"], folder, "parquet", table.schema)
 
     def status(self) -> DataFrame:
         """Per table: its stored rows and the range of their load times."""

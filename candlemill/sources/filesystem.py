@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -10,12 +12,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if the folder does not exist."""
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that begin with ``prefix``; none if there is no such folder."""
+    filesystem, pattern = _locate(spark, f"{folder}/{prefix}*")
+    return sorted(entry.getPath().getName() for entry in filesystem.globStatus(pattern))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -24,14 +24,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_session_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application exits."""
+def make_session_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a folder that must be new and lasts until the application exits.
+
+    Returns a function that removes it sooner.
+    """
     filesystem, location = _locate(spark, folder)
     if filesystem.exists(location):
         raise FileExistsError(folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
 
+    def remove() -> None:
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def move_folder(spark: SparkSession, folder: str, new_path: str) -> None:
     """Give a folder a new path, which must not exist yet."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +35,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of any executor. Later scans read only the
     columns they need, and Spark sees the true size when it decides whether to broadcast.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    make_session_folder(spark, folder)
+    folder = new_folder(rows.sparkSession, "intermediate")
+    make_session_folder(rows.sparkSession, folder)
+    return _write_and_read(rows, folder)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for jobs that may never exit."""
+    folder = new_folder(rows.sparkSession, "intermediate")
+    remove = make_session_folder(rows.sparkSession, folder)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        remove()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

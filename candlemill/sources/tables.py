@@ -1,46 +1,18 @@
-"""Output tables that a failed or repeated job cannot damage.
-
-Spark's overwrite mode deletes the old files before it writes the new ones. Here each write goes
-to a new numbered folder instead, and counts once a marker appears beside it::
-
-    dim_tickers/000001-replace-20250612_120000/part-....parquet
-    dim_tickers/000001-replace-20250612_120000.done
-    dim_tickers/000002-replace-20250613_120000/part-....parquet    (unfinished, so ignored)
-
-A table has one writer at a time. Nothing is ever deleted; see ``StoredTable.expired_folders``.
-"""
+"""Output tables that a failed or repeated job cannot damage. Nothing in them is ever deleted."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.sources.filesystem import list_names, make_folder, make_marker
+from candlemill.sources.filesystem import make_folder
 from candlemill.sources.formats import PARQUET, FileFormat
-
-_PERIOD = "period"
-_ENTRY = re.compile(r"(\d+)-(replace|periods|append)-(\w*)(\.done)?")
-
-
-class _Write(NamedTuple):
-    number: int
-    mode: str
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return f"{self.number:06d}-{self.mode}-{self.label}"
-
-
-def _period_name(folder: str) -> str:
-    return folder.rpartition("=")[2]
+from candlemill.sources.write_log import PERIOD, Mode, WriteLog, period_of
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -55,6 +27,14 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of any Parquet table that a job stored, with the schema of its files."""
+    folders = WriteLog(spark, path).current_folders()
+    if not folders:
+        raise FileNotFoundError(f"No finished write at {path}")
+    return spark.read.parquet(*folders)
+
+
 @dataclass(frozen=True, eq=False)
 class StoredTable:
     """A table of declared ``schema`` under ``path``.
@@ -72,7 +52,7 @@ class StoredTable:
 
     def create_if_absent(self) -> None:
         """Store the declared schema without rows, unless the table exists."""
-        if not self._finished():
+        if not self.labels():
             self.replace(no_rows(self.spark, self.schema))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -93,15 +73,12 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str = "",
     ) -> None:
-        """Store ``combine(stored rows, updates)``, touching only the periods of ``updates``."""
-        if self.period is None:
-            self.replace(combine(self.read(), updates), label)
-        else:
-            periods = self.periods_of(updates)
-            self.replace_periods(combine(self.read(periods), updates), periods, label)
+        """Store ``combine(stored rows, updates)`` in the periods of ``updates``."""
+        periods = self.periods_of(updates)
+        self.replace_periods(combine(self.read(periods), updates), periods, label)
 
     def upsert(self, updates: DataFrame, keys: Collection[str], label: str = "") -> None:
-        """Add ``updates``, each in place of the stored row with its keys. Keys fix the period."""
+        """Merge ``updates``, each in place of the stored row with its keys and period."""
 
         def overwrite(stored: DataFrame, rows: DataFrame) -> DataFrame:
             others = stored.join(rows, list(keys), "left_anti")
@@ -115,21 +92,19 @@ class StoredTable:
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The current content, or that of some periods. Later writes do not affect the result."""
-        folders = self._current_folders()
+        folders = self._log.current_folders()
         if periods is not None:
-            wanted = set(map(str, periods))
-            folders = [folder for folder in folders if _period_name(folder) in wanted]
+            folders = [folder for folder in folders if period_of(folder) in periods]
         return self._read_folders(folders)
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the first finished write with this label."""
-        write = next(write for write in self._finished() if write.label == label)
-        return self._read_folders(self._folders_of(write))
+        write = next(write for write in self._log.finished() if write.label == label)
+        return self._read_folders(self._log.data_folders(write))
 
     def periods(self) -> list[date]:
         """The stored periods."""
-        names = set(map(_period_name, self._current_folders()))
-        return sorted(map(date.fromisoformat, names))
+        return sorted(set(map(period_of, self._log.current_folders())) - {None})
 
     def periods_of(self, rows: DataFrame) -> list[date]:
         """The periods that ``rows`` fall in. The calendar bounds their number."""
@@ -137,58 +112,33 @@ class StoredTable:
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [write.label for write in self._finished()]
+        return [write.label for write in self._log.finished()]
 
     def expired_folders(self) -> list[str]:
         """Folders of finished writes that later ones superseded, for a retention job to remove."""
-        needed = {folder.partition("/")[0] for folder in self._current_folders()}
-        folders = (write.folder for write in self._finished())
-        return [f"{self.path}/{folder}" for folder in folders if folder not in needed]
-
-    def _entries(self) -> list[re.Match]:
-        return list(filter(None, map(_ENTRY.fullmatch, list_names(self.spark, self.path))))
+        needed = {folder.rsplit(f"/{PERIOD}=", 1)[0] for folder in self._log.current_folders()}
+        return [write.folder for write in self._log.finished() if write.folder not in needed]
 
-    def _finished(self) -> list[_Write]:
-        entries = (entry.groups() for entry in self._entries())
-        return sorted(_Write(int(number), *rest) for number, *rest, done in entries if done)
+    @property
+    def _log(self) -> WriteLog:
+        return WriteLog(self.spark, self.path)
 
-    def _folders_of(self, write: _Write) -> list[str]:
-        if self.period is None:
-            return [write.folder]
-        names = list_names(self.spark, f"{self.path}/{write.folder}")
-        return [f"{write.folder}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
-
-    def _current_folders(self) -> list[str]:
-        current: list[str] = []
-        replaced: set[str] = set()
-        for write in reversed(self._finished()):
-            folders = self._folders_of(write)
-            current += [folder for folder in folders if _period_name(folder) not in replaced]
-            if write.mode == "replace":
-                break
-            if write.mode == "periods":
-                replaced.update(map(_period_name, folders))
-        return current
-
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+    def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.file_format.read(self.spark, self.schema, paths)
+        return self.file_format.read(self.spark, self.schema, folders)
 
     def _write(
-        self, rows: DataFrame, mode: str, label: str, periods: Collection[date] = ()
+        self, rows: DataFrame, mode: Mode, label: str, periods: Collection[date] = ()
     ) -> None:
-        if not re.fullmatch(r"\w*", label):
-            raise ValueError(f"A label holds only letters, digits and underscores: {label!r}")
-        number = max((int(entry[1]) for entry in self._entries()), default=0) + 1
-        folder = f"{self.path}/{_Write(number, mode, label).folder}"
+        folder = self._log.next_folder(mode, label)
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         if self.period is None:
             self.file_format.writer(rows).save(folder)
         else:
-            by_period = rows.withColumn(_PERIOD, self.period)
-            self.file_format.writer(by_period).partitionBy(_PERIOD).save(folder)
+            by_period = rows.withColumn(PERIOD, self.period)
+            self.file_format.writer(by_period).partitionBy(PERIOD).save(folder)
+            # A period that ends up without rows needs a folder too, or its old rows would stay.
             for period in periods:
-                make_folder(self.spark, f"{folder}/{_PERIOD}={period}")
-        make_marker(self.spark, f"{folder}.done")
+                make_folder(self.spark, f"{folder}/{PERIOD}={period}")
+        self._log.finish(folder)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.execution import cached, run_together
+from candlemill.execution import cached
 from candlemill.operators.indicators import ANOMALY_BARS
 from candlemill.operators.intraday import (
     LIVE,
@@ -21,7 +21,7 @@ from candlemill.operators.intraday import (
 from candlemill.operators.ranking import latest_per_key
 from candlemill.schemas import DOUBLE, INTRADAY_BARS, LONG, columns_of, schema
 from candlemill.sources.tables import StoredTable, no_rows
-from candlemill.streaming.jobs import StreamingJob, batch_label
+from candlemill.streaming.jobs import StreamingJob, each_batch
 
 ALERTS = schema(*columns_of(INTRADAY_BARS, *SLICE_KEY), return_zscore=DOUBLE, volume_zscore=DOUBLE)
 
@@ -53,15 +53,15 @@ class AnomalyAlerts(StreamingJob):
 
     def writer(self, slices: DataFrame) -> DataStreamWriter:
         trades = slices.where(is_traded() & arrived_within(self.max_delay))
-        return trades.select(*self.READS.names).writeStream.foreachBatch(self.process)
+        return each_batch(trades.select(*self.READS.names), self.process)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def process(self, trades: DataFrame, batch_id: int) -> None:
+    def process(self, trades: DataFrame, label: str) -> None:
         """Take in one micro-batch and score what it makes final."""
         horizon = F.unix_micros(F.max("ingested_at") - self.max_delay)
-        self._advance(trades, horizon, batch_label(batch_id))
+        self._advance(trades, horizon, label)
 
     def flush(self) -> None:
         """Score the waiting slices, once the feed has closed and the query is stopped."""
@@ -87,11 +87,12 @@ class AnomalyAlerts(StreamingJob):
         known = recent.drop("horizon").unionByName(trades.where(time >= scored_until)).distinct()
         with cached(known):
             final = known.where(time < horizon)
-            outputs = {self.alerts: slice_anomalies(final).where(time >= scored_until)}
+            alerts = slice_anomalies(final).where(time >= scored_until)
+            writes = {self.alerts: partial(self.alerts.append, alerts)}
             if has_stragglers:
-                outputs[self.stragglers] = trades.where(time < scored_until)
-            pending = (table for table in outputs if label not in table.labels())
-            run_together(self.spark, *(partial(t.append, outputs[t], label) for t in pending))
+                behind = trades.where(time < scored_until)
+                writes[self.stragglers] = partial(self.stragglers.append, behind)
+            self.write_once(label, writes)
 
             context = latest_per_key(final, LIVE.keys, LIVE.order, ANOMALY_BARS)
             kept = context.unionByName(known.where(time >= horizon))

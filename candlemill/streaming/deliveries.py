@@ -37,9 +37,9 @@ from candlemill.schemas import (
     columns_of,
     schema,
 )
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import materialized
 from candlemill.sources.tables import StoredTable
-from candlemill.streaming.jobs import StreamingJob, batch_label
+from candlemill.streaming.jobs import StreamingJob, each_batch
 from candlemill.streaming.ledger import Ledger
 
 TREND_SIGNALS = schema(
@@ -82,16 +82,16 @@ class BarIngest(StreamingJob):
         self.quarantine = Ledger(spark, f"{root}/quarantine", QUARANTINE, "bar_id")
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        return deliveries.writeStream.foreachBatch(self.process)
+        return each_batch(deliveries, self.process)
 
     def result(self) -> DataFrame:
         return self.landing.table.read()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, label: str) -> None:
         """Land one micro-batch."""
         tagged = tag_sector(sound_deliveries(batch), self.sectors)
         self.write_once(
-            batch_id,
+            label,
             {
                 self.landing.table: partial(self.landing.admit, tagged),
                 self.quarantine.table: partial(self.quarantine.admit, unsound_deliveries(batch)),
@@ -108,31 +108,33 @@ class SignalRefresh(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        winners = schema(*TYPED_DELIVERIES, batch_id=LONG)
+        winners = schema(*TYPED_DELIVERIES, changed_by=STRING)
         self.bars = StoredTable(spark, f"{root}/bars", winners, F.trunc("date", "month"))
         self.signals = StoredTable(spark, f"{root}/signals", TREND_SIGNALS)
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        return sound_deliveries(deliveries).writeStream.foreachBatch(self.process)
+        return each_batch(sound_deliveries(deliveries), self.process)
 
     def result(self) -> DataFrame:
         return self.signals.read()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, label: str) -> None:
         """Upsert one micro-batch of sound deliveries, then refresh the signals that it affects."""
-        stamped = batch.withColumn("batch_id", F.lit(batch_id))
-        self.write_once(batch_id, {self.bars: partial(self.bars.merge, stamped, self._winners)})
-        self.write_once(batch_id, {self.signals: partial(self._refresh, batch_id)})
+        stamped = batch.withColumn("changed_by", F.lit(label))
+        self.write_once(label, {self.bars: partial(self.bars.merge, stamped, self._winners)})
+        self.write_once(label, {self.signals: self._refresh})
 
     @staticmethod
     def _winners(stored: DataFrame, new: DataFrame) -> DataFrame:
         # A resent copy loses to the stored row, so it does not count as a change.
-        rows = stored.unionByName(new).withColumn("seniority", -F.col("batch_id"))
-        return latest_per_key(rows, BAR_KEY, (*DELIVERY_ORDER, "seniority"))
+        rows = stored.withColumn("is_stored", F.lit(True)).unionByName(
+            new, allowMissingColumns=True
+        )
+        return latest_per_key(rows, BAR_KEY, (*DELIVERY_ORDER, "is_stored"))
 
-    def _refresh(self, batch_id: int, label: str) -> None:
+    def _refresh(self, label: str) -> None:
         bars = self.bars.read()
-        changed = bars.where(F.col("batch_id") == batch_id).select("ticker").distinct()
+        changed = bars.where(F.col("changed_by") == label).select("ticker").distinct()
         histories = add_returns(bars.join(changed, "ticker", "left_semi"))
         trends = add_rolling(add_momentum(histories), moving_average).withColumnsRenamed(
             {"bar_no": "bar_count", "date": "latest_date", "close": "latest_close"}
@@ -169,16 +171,16 @@ class QualityMonitor(StreamingJob):
         assessed = hourly.withColumns(
             {"hour_start": F.col("window.start"), "passed": F.greatest(*faults) == 0}
         )
-        return assessed.writeStream.outputMode("update").foreachBatch(self.process)
+        return each_batch(assessed, self.process).outputMode("update")
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def process(self, changed_hours: DataFrame, batch_id: int) -> None:
+    def process(self, changed_hours: DataFrame, label: str) -> None:
         """Store the totals that one micro-batch changed."""
         with cached(changed_hours):
             upsert = partial(self.counts.upsert, changed_hours, ("hour_start", "source"))
-            self.write_once(batch_id, {self.counts: upsert})
+            self.write_once(label, {self.counts: upsert})
 
 
 class ExtractDeadlines(StreamingJob):
@@ -204,32 +206,36 @@ class ExtractDeadlines(StreamingJob):
         events = runs.select("extract_id", "started_at").unionByName(
             deliveries.select(*self.READS.names), allowMissingColumns=True
         )
-        return events.writeStream.foreachBatch(self.process)
+        return each_batch(events, self.process)
 
     def result(self) -> DataFrame:
         return self.status.read()
 
-    def process(self, events: DataFrame, batch_id: int) -> None:
+    def process(self, events: DataFrame, label: str) -> None:
         """Tally one micro-batch's deliveries, then update the extracts that it mentions."""
         admit = partial(self.deliveries.admit, events.dropna(subset="bar_id"))
-        self.write_once(batch_id, {self.deliveries.table: admit})
-        new = self.deliveries.table.written_as(batch_label(batch_id))
+        self.write_once(label, {self.deliveries.table: admit})
+        new = self.deliveries.table.written_as(label)
         tallies = new.groupBy("extract_id", "ingested_at").count()
-        self.write_once(batch_id, {self.tallies: partial(self.tallies.append, tallies)})
-        self.write_once(batch_id, {self.status: partial(self._update_status, events)})
+        self.write_once(label, {self.tallies: partial(self.tallies.append, tallies)})
+        self.write_once(label, {self.status: partial(self._update_status, events)})
 
     def _update_status(self, events: DataFrame, label: str) -> None:
         mentioned = events.groupBy("extract_id").agg(F.max("started_at").alias("announced"))
-        runs = materialize(
+        runs = (
             mentioned.join(self.status.read(), "extract_id", "left")
             .select("extract_id", F.coalesce("started_at", "announced").alias("started_at"))
             .dropna(subset="started_at")
         )
+        with materialized(runs) as stored_runs, cached(self._statuses(stored_runs)) as statuses:
+            self.status.upsert(statuses, ["extract_id"], label)
+
+    def _statuses(self, runs: DataFrame) -> DataFrame:
         is_late = F.col("ingested_at") > F.col("started_at") + self.allowance
         late_bars = F.sum(F.when(is_late, F.col("count")).otherwise(0))
         verdict = F.when(F.count("count") == 0, "missing").when(late_bars > 0, "late")
         # An outer join would do, but Spark can split a very large extract only in an inner one.
-        statuses = (
+        return (
             self.tallies.read()
             .join(runs, "extract_id")
             .unionByName(runs, allowMissingColumns=True)
@@ -241,5 +247,3 @@ class ExtractDeadlines(StreamingJob):
                 verdict.otherwise("on_time").alias("status"),
             )
         )
-        with cached(statuses):
-            self.status.upsert(statuses, ["extract_id"], label)

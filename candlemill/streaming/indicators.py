@@ -20,7 +20,7 @@ from candlemill.operators.rolling import add_rolling
 from candlemill.operators.series import DAILY
 from candlemill.schemas import BAR_KEY, DATE, DOUBLE, STRING, schema
 from candlemill.sources.tables import StoredTable
-from candlemill.streaming.jobs import StreamingJob, batch_label
+from candlemill.streaming.jobs import StreamingJob, each_batch
 
 LIVE_INDICATORS = schema(
     ticker=STRING,
@@ -45,14 +45,14 @@ class LiveIndicators(StreamingJob):
         self.memory = StoredTable(spark, f"{root}/memory", _MEMORY)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
-        return bars.select(*BAR_KEY, "close").writeStream.foreachBatch(self.process)
+        return each_batch(bars.select(*BAR_KEY, "close"), self.process)
 
     def result(self) -> DataFrame:
         return self.indicators.read()
 
-    def process(self, bars: DataFrame, batch_id: int) -> None:
+    def process(self, bars: DataFrame, label: str) -> None:
         """Append one micro-batch. ``memory`` is written last, so a repeat starts afresh."""
-        if batch_label(batch_id) in self.memory.labels():
+        if label in self.memory.labels():
             return
         series = bars.withColumn("is_new", F.lit(True)).unionByName(
             self.memory.read().withColumn("is_new", F.lit(False)), allowMissingColumns=True
@@ -66,6 +66,6 @@ class LiveIndicators(StreamingJob):
 
         with cached(add_rolling(trended, moving_average).select(*columns)) as computed:
             append = partial(self.indicators.append, computed.where("is_new"))
-            self.write_once(batch_id, {self.indicators: append})
+            self.write_once(label, {self.indicators: append})
             newest = latest_per_key(computed, DAILY.keys, DAILY.order, _REMEMBERED_BARS)
-            self.write_once(batch_id, {self.memory: partial(self.memory.replace, newest)})
+            self.write_once(label, {self.memory: partial(self.memory.replace, newest)})

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
+from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,16 +34,25 @@ class StreamingJob(ABC):
         writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    def write_once(self, batch_id: int, writes: Mapping[StoredTable, Callable[..., None]]) -> None:
-        """Run a batch's writes, each of which takes a ``label``.
+    def write_once(self, label: str, writes: Mapping[StoredTable, Callable[..., None]]) -> None:
+        """Run a batch's writes side by side; each takes the ``label`` as a keyword.
 
         Spark repeats a batch that failed. The labels show which of its tables were written already.
         """
-        label = batch_label(batch_id)
         pending = (write for table, write in writes.items() if label not in table.labels())
         run_together(self.spark, *(partial(write, label=label) for write in pending))
 
 
-def batch_label(batch_id: int) -> str:
-    """The label of the writes that a micro-batch makes."""
-    return f"batch_{batch_id}"
+def each_batch(stream: DataFrame, process: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """Hand every micro-batch to ``process``, with a label that stays the same if it is repeated.
+
+    The label includes the id that the checkpoint gave the query. Batch numbers alone would start
+    again with a new checkpoint, and new batches would be mistaken for finished ones.
+    """
+    context = stream.sparkSession.sparkContext
+
+    def labelled(batch: DataFrame, batch_id: int) -> None:
+        query_id = UUID(context.getLocalProperty("sql.streaming.queryId"))
+        process(batch, f"batch_{batch_id}_{query_id.hex}")
+
+    return stream.writeStream.foreachBatch(labelled)

@@ -34,7 +34,7 @@ from candlemill.schemas import (
     schema,
 )
 from candlemill.sources.tables import StoredTable
-from candlemill.streaming.jobs import StreamingJob
+from candlemill.streaming.jobs import StreamingJob, each_batch
 from candlemill.streaming.ledger import Ledger
 
 SECTOR_WINDOWS = schema(
@@ -88,22 +88,22 @@ class SliceRollup(StreamingJob):
         is_too_late = ~arrived_within(self.max_delay)
         reason = F.when(~self.is_valid(), "invalid").when(is_too_late, "too_late")
         checked = slices.select(*self.READS.names, reason.alias("reason"))
-        return checked.writeStream.foreachBatch(self.process)
+        return each_batch(checked, self.process)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, label: str) -> None:
         """Take in one micro-batch."""
         has_reason = F.col("reason").isNotNull()
         self.write_once(
-            batch_id,
+            label,
             {
                 self.accepted.table: partial(self.accepted.admit, batch.where(~has_reason)),
                 self.rejected.table: partial(self.rejected.admit, batch.where(has_reason)),
             },
         )
-        self.write_once(batch_id, {self.totals: self._fold_in})
+        self.write_once(label, {self.totals: self._fold_in})
 
     def _fold_in(self, label: str) -> None:
         parts = self.parts(self.accepted.table.written_as(label))

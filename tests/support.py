@@ -1,12 +1,12 @@
 """Builders for small inputs, and comparisons that allow for floating-point error."""
 
-import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlemill.schemas import DAILY_BARS, DATASETS
@@ -138,36 +138,40 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
-def _sorted_rows(table):
-    plain = [pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in table.schema]
-    rows = table.cast(pa.schema(zip(table.column_names, plain))).to_pylist()
+def _comparable(values):
+    if pa.types.is_timestamp(values.type):
+        return values.cast(pa.timestamp("us"))
+    return pc.binary_join(values, "\x1f") if pa.types.is_list(values.type) else values
+
+
+def _in_order(rows):
+    """An Arrow table sorted by its exact columns first, so that float error cannot reorder it."""
+    rows = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    table = pa.table(list(map(_comparable, rows.columns)), rows.column_names)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return sorted(rows, key=lambda row: [repr(row[field.name]) for field in exact_first])
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _matches(left, right):
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-10)
-    return left == right and type(left) is type(right)
+def _mismatches(name, got, wanted):
+    if not pa.types.is_floating(got.type):
+        is_same = pc.equal(got, wanted).fill_null(True).to_numpy()
+    else:
+        x, y = got.to_numpy(), wanted.to_numpy()
+        is_same = np.isclose(x, y, rtol=1e-9, atol=1e-10, equal_nan=True)
+        if name in ROUNDING_STEPS and np.count_nonzero(~is_same) <= len(x) / 1000:
+            is_same |= np.isclose(np.abs(x - y), ROUNDING_STEPS[name], rtol=1e-5, atol=0)
+    return np.flatnonzero(~is_same | pc.xor(got.is_null(), wanted.is_null()).to_numpy())
 
 
 def assert_same_rows(actual, expected):
-    """Compare DataFrames or Arrow tables: the same columns, and the same rows in any order."""
-    actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
-    assert actual.column_names == expected.column_names
+    """Compare DataFrames or Arrow tables: the same columns and types, and rows in any order."""
+    actual, expected = _in_order(actual), _in_order(expected)
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    ties = 0
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        for name, value in got.items():
-            if not _matches(value, wanted[name]):
-                is_tie = name in ROUNDING_STEPS and None not in (value, wanted[name])
-                is_tie = is_tie and math.isclose(
-                    abs(value - wanted[name]), ROUNDING_STEPS[name], rel_tol=1e-5
-                )
-                assert is_tie, f"{name} differs:\n{got}\n{wanted}"
-                ties += 1
-    assert ties <= len(actual) / 1000, f"{ties} values differ in their last digit"
+    for name in actual.column_names:
+        wrong = _mismatches(name, actual[name], expected[name])[:3]
+        got, wanted = (table.take(wrong).to_pylist() for table in (actual, expected))
+        assert not got, f"{name} differs:\n{got}\ninstead of\n{wanted}"
 
 
 def physical_plan(rows):

@@ -40,14 +40,12 @@ def files_in(*folders):
     return sorted(path for folder in folders for path in folder.rglob("*"))
 
 
-def test_a_run_loads_the_universes_lookback_and_reports_on_it(spark, job, report):
+def test_a_run_loads_the_universes_lookback_and_reports_on_it(report):
     assert dict(report.row_counts.collect()) == dict(zip(TABLES, [50, 2, 2, 1, 2]))
     assert [row.ticker for row in report.signal_board.collect()] == ["AAA", "BBB"]
     assert column(report.top_sharpe, "place", "sharpe_ratio") == [2, 1]
     assert (report.quality.row_count, report.quality.ticker_count) == (50, 2)
     assert report.staged_rows == 50
-    job.warehouse.register_views()
-    assert all(spark.table(name).schema == declared for name, declared in WAREHOUSE.items())
 
 
 @pytest.mark.usefixtures("report")
@@ -100,6 +98,16 @@ def test_the_fact_table_does_without_absent_features(spark, tmp_path):
     assert (fact["close"], fact["macd"], fact["loaded_at"]) == (100, None, NOON)
 
 
+def test_catalog_tables_follow_a_load_once_it_is_registered(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.register("market")
+    assert all(spark.table(f"market.{name}").schema == WAREHOUSE[name] for name in TABLES)
+    warehouse.load_table("dim_tickers", frame(spark, SOURCE), NOON)
+    assert spark.table("market.dim_tickers").isEmpty()
+    warehouse.register("market")
+    assert column(spark.table("market.dim_tickers"), "ticker") == TICKERS
+
+
 def test_a_clean_raw_layer_passes_the_gate_and_replaces_the_facts(spark, tmp_path):
     deliveries = [*AS_TEXT[:40], AS_TEXT[0] | {"ticker": None}, AS_TEXT[0] | {"date": "soon"}]
     data_dir = write_datasets(tmp_path, {"daily_bars": SOURCE, "raw_bars": deliveries})

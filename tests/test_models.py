@@ -9,6 +9,7 @@ from pytest import approx
 
 from candlemill.models.clustering import label_regimes, segment_tickers
 from candlemill.models.forecasts import forecast_direction, forecast_volatility
+from candlemill.sources.tables import read_table
 from tests.support import assert_same_rows, column, frame, history, market_of, random_walk, records
 
 CUTOFF, EARLY_END = date(2025, 3, 3), date(2025, 4, 30)
@@ -20,7 +21,7 @@ ODD_TICKERS = [
 
 
 def metrics_in(spark, root):
-    return spark.read.parquet(str(root / "metrics/*-")).first()
+    return read_table(spark, str(root / "metrics")).first()
 
 
 def area_under_curve(labels, scores):

@@ -1,5 +1,7 @@
 """The plans keep the shape that makes them scale."""
 
+import re
+
 import pytest
 
 from candlemill.functions.dates import Lookback
@@ -28,6 +30,13 @@ def test_features_and_their_summaries_take_one_shuffle_and_no_python(read):
         assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, read, capsys):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        stage(read("daily_bars"), NOON).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_unused_features_and_columns_are_pruned(read):
     plan = physical_plan(stage(read("daily_bars"), NOON).select("ticker", "daily_return"))
     assert plan.count("Window ") == 1

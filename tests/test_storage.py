@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.schemas import DATE, INT, RAW_BARS, schema
-from candlemill.sources.scratch import materialize, shared_root
+from candlemill.sources.scratch import materialize, materialized, shared_root
 from candlemill.sources.snapshots import write_audit_copies
-from candlemill.sources.tables import StoredTable
+from candlemill.sources.tables import StoredTable, read_table
 from tests.support import NOON, assert_same_rows, at, column, delivery, frame, setting
 
 NUMBERS = schema(date=DATE, n=INT)
@@ -36,6 +36,7 @@ def test_create_replace_append_and_compact(spark, table):
     table.append(numbers(spark, JUNE, 4), "last")
     table.create_if_absent()
     assert (column(table.read(), "n"), column(earlier, "n")) == ([3, 4], [1, 2])
+    assert_same_rows(read_table(spark, table.path), table.read())
     table.compact()
     assert (column(table.read(), "n"), table.labels()[-1]) == ([3, 4], "last")
     assert len(table.expired_folders()) == 4
@@ -86,6 +87,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert column(stored, "id") == [0, 1, 2]
 
 
+def test_a_short_lived_intermediate_result_is_removed_after_its_block(spark):
+    with materialized(spark.range(3)) as stored:
+        file = Path(urlparse(stored.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.parent.exists() and file.parent.parent.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from candlemill.queries import live_sql
 from candlemill.schemas import DAILY_BARS, DATASETS, INTRADAY_BARS
-from candlemill.sources import tables
+from candlemill.sources import write_log
 from candlemill.sources.datasets import read_dataset
 from candlemill.streaming.alerts import AnomalyAlerts
 from candlemill.streaming.deliveries import (
@@ -89,7 +89,7 @@ def test_a_crash_between_writes_loses_and_doubles_nothing(
     if job_type in (BarIngest, SectorTurnover):
         new_job = partial(new_job, read_dataset(spark, data_dir, "ticker_sectors"))
     inboxes = [Inbox(spark, tmp_path / name, DATASETS[name]) for name in datasets]
-    make_marker = tables.make_marker
+    make_marker = write_log.make_marker
 
     def unless_failing(session, path):
         if f"/job/{failing_table}/" in path:
@@ -104,7 +104,7 @@ def test_a_crash_between_writes_loses_and_doubles_nothing(
     run(new_job(), *inboxes)
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
-        patch.setattr(tables, "make_marker", unless_failing)
+        patch.setattr(write_log, "make_marker", unless_failing)
         run(new_job(), *inboxes)
     inboxes[0].drop([])
     job = run(new_job(), *inboxes)
@@ -124,6 +124,18 @@ def test_a_late_slice_joins_two_sessions_across_midnight(spark, tmp_path):
     assert sessions == [[at(710), at(740), 3], [at(755.01), at(755.01), 1]]
 
 
+def test_a_new_checkpoint_neither_skips_nor_doubles_slices(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", INTRADAY_BARS)
+    job = LiveDailyBars(spark, str(tmp_path))
+    inbox.drop([live_slice(1, 0), live_slice(2, 0, delay=241), live_slice(3, 0, volume=0)] * 2)
+    run(job, inbox)
+    inbox.drop([live_slice(4, 5, delay=240)])
+    afresh = job.writer(inbox.stream).option("checkpointLocation", str(tmp_path / "another"))
+    afresh.trigger(availableNow=True).start().awaitTermination()
+    assert column(job.result(), "slice_count") == [2]
+    assert column(job.rejected.table.read(), "reason", "slice_id") == ["too_late", "invalid"]
+
+
 def test_an_alert_waits_until_no_earlier_slice_can_come(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", INTRADAY_BARS)
     job = AnomalyAlerts(spark, str(tmp_path))
