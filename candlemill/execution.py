@@ -5,11 +5,31 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_SETTINGS_LOCK = RLock()
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for one brief call that takes its own copy of the settings."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -20,7 +40,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    # By default a cached plan keeps every shuffle partition, and a write makes as many files.
+    coalescing = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with overridden(rows.sparkSession, coalescing, "true"):
+        rows.persist()
     try:
         # Filling the cache first keeps concurrent actions from each computing the same partition.
         rows.count()
@@ -31,7 +54,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over, before adaptive coalescing."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with _SETTINGS_LOCK:
+        return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -11,7 +11,7 @@ from uuid import UUID
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlemill.execution import run_together
+from candlemill.execution import SHUFFLE_PARTITIONS, overridden, run_together, shuffle_partitions
 from candlemill.sources.tables import StoredTable
 
 
@@ -29,10 +29,18 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The stored output, as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume. Without a ``trigger``, it works off what has arrived and stops."""
+    def start(
+        self, *streams: DataFrame, partitions: int | None = None, **trigger: Any
+    ) -> StreamingQuery:
+        """Start or resume. Without a ``trigger``, it works off what has arrived and stops.
+
+        A query keeps the shuffle ``partitions`` of its first start, by default the session's, and
+        a stateful one commits each of them in every batch.
+        """
         writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        partitions = partitions or shuffle_partitions(streams[0])
+        with overridden(self.spark, SHUFFLE_PARTITIONS, str(partitions)):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def write_once(self, label: str, writes: Mapping[StoredTable, Callable[..., None]]) -> None:
         """Run a batch's writes side by side; each takes the ``label`` as a keyword.

@@ -9,13 +9,15 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import run_together
+from candlemill.execution import run_together, shuffle_partitions
 from candlemill.functions.numeric import flag
 from candlemill.sources.filesystem import make_folder, move_folder
 from candlemill.streaming.jobs import StreamingJob
 
 Job = TypeVar("Job", bound=StreamingJob)
 
+_MIN_PARTITION_ROWS = 10_000
+
 
 class Recording(NamedTuple):
     """Stored rows, and the date or timestamp column that gives their order of arrival."""
@@ -23,14 +25,16 @@ class Recording(NamedTuple):
     rows: DataFrame
     arrival: str
 
-    def cut(self, folder: str, drops: int) -> None:
-        """Write the rows, in one pass, as consecutive drops of about equal size."""
+    def cut(self, folder: str, drops: int) -> int:
+        """Write the rows as consecutive drops of about equal size, and return that size."""
         clock = F.col(self.arrival).cast("timestamp").cast("long")
         fractions = [drop / drops for drop in range(drops)]
-        starts = self.rows.select(F.percentile_approx(clock, fractions, 100)).first()[0] or []
-        drop = sum((flag(clock > start) for start in starts[1:]), F.lit(0))
+        quantiles = F.percentile_approx(clock, fractions, 100)
+        total, starts = self.rows.select(F.count("*"), quantiles).first()
+        drop = sum((flag(clock > start) for start in (starts or [])[1:]), F.lit(0))
         self.rows.withColumn("drop", drop).write.partitionBy("drop").parquet(f"{folder}/waiting")
         make_folder(self.rows.sparkSession, f"{folder}/inbox")
+        return total // drops
 
     def deliver(self, folder: str, drop: int) -> DataFrame:
         """Move one drop into the inbox, and return the inbox as a stream."""
@@ -48,9 +52,11 @@ def replay(make_job: Callable[[], Job], *recordings: Recording, drops: int = 3)
     """
     job = make_job()
     feeds = {f"{job.root}/replay/{number}": feed for number, feed in enumerate(recordings)}
-    run_together(job.spark, *(partial(feed.cut, folder, drops) for folder, feed in feeds.items()))
+    cuts = (partial(feed.cut, folder, drops) for folder, feed in feeds.items())
+    drop_rows = sum(run_together(job.spark, *cuts))
+    partitions = min(drop_rows // _MIN_PARTITION_ROWS + 1, shuffle_partitions(recordings[0].rows))
     for drop in range(drops):
         streams = [feed.deliver(folder, drop) for folder, feed in feeds.items()]
         job = make_job()
-        job.start(*streams).awaitTermination()
+        job.start(*streams, partitions=partitions).awaitTermination()
     return job
