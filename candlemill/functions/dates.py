@@ -36,6 +36,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(in_utc(moment))
 
 
+def day_literal(day: date) -> Column:
+    """A date literal. Unlike ``lit``, it also takes a day before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def run_stamp(run_time: datetime) -> str:
     """The name a run goes by in storage, such as 20250701_120000."""
     return in_utc(run_time).strftime("%Y%m%d_%H%M%S")
@@ -99,8 +104,8 @@ class Lookback:
 
     def covers(self, day: Column) -> Column:
         """Whether a date is in the lookback. The bounds are literals, so they reach the scan."""
-        return (day >= self.first_day) & (day < self.run_date) & is_weekday(day)
+        return (day >= day_literal(self.first_day)) & (day < self.run_date) & is_weekday(day)
 
     def position(self, day: Column) -> Column:
         """A covered date's place in the lookback, from 0."""
-        return weekdays_between(F.lit(self.first_day), day).cast("int")
+        return weekdays_between(day_literal(self.first_day), day).cast("int")

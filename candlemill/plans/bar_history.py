@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.execution import run_together
-from candlemill.operators.deliveries import sound_deliveries, unsound_deliveries
+from candlemill.operators.deliveries import sound_deliveries, unsound_deliveries, winning_deliveries
 from candlemill.schemas import BAR_KEY, DAILY_BARS, QUARANTINE, STRING, schema
 from candlemill.sources.tables import StoredTable
 
@@ -46,16 +46,17 @@ class BarHistory:
 
 
 def _newest_versions(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Settle deliveries among themselves and against the stored rows in a single shuffle."""
-    is_stored = F.col("action").isNotNull()
-    version = F.struct(*stored.drop(*BAR_KEY).columns)
-    # A stored row gives way only to a strictly later delivery.
-    precedence = F.struct("ingested_at", is_stored, "bar_id")
-    outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    """Each bar's winning delivery, unless the stored row was ingested at least as late."""
+
+    def keyed(bars: DataFrame, name: str) -> DataFrame:
+        return bars.select(*BAR_KEY, F.struct(*stored.drop(*BAR_KEY).columns).alias(name))
+
+    winners = winning_deliveries(deliveries).withColumn("action", F.lit("inserted"))
+    old, new = F.col("old"), F.col("new")
+    updated = F.when(new.ingested_at > old.ingested_at, new.withField("action", F.lit("updated")))
     return (
-        stored.unionByName(deliveries, allowMissingColumns=True)
-        .groupBy(*BAR_KEY)
-        .agg(F.max_by(version, precedence).alias("bar"), F.bool_or(is_stored).alias("was_stored"))
-        .select(*BAR_KEY, "bar.*", "was_stored")
-        .withColumn("action", F.coalesce("action", outcome))
+        keyed(stored, "old")
+        .join(keyed(winners, "new"), list(BAR_KEY), "full")
+        .withColumn("bar", F.coalesce(updated, old, new))
+        .select(*BAR_KEY, "bar.*")
     )

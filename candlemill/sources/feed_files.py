@@ -19,9 +19,10 @@ FEED_RECORDS = schema(*schema(file_id=LONG, record_no=INT), *BARS, sector=STRING
 REJECTED_FILES = schema(file_id=LONG, file_name=STRING, reason=STRING, file_text=STRING)
 
 _FIELDS = (*REQUIRED_COLUMNS, "sector", "source")
-_DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_RECORDS_PER_CHUNK = 4096
 
 
 def _csv_lines(text: Column) -> Column:
@@ -73,7 +74,9 @@ def check_columns(files: DataFrame) -> DataFrame:
     """Per file: its number of distinct columns and the required ones it lacks, by exact name."""
     text, file_format = F.col("file_text"), F.col("file_format")
     header = F.regexp_extract(text, r"(?s)^(?:\r?\n)*+(.*?)(?:\r?\n|\z)", 1)
-    names = F.when((file_format == "csv") & (header != ""), _csv_fields(header)).when(
+    # A header that was cut off inside quotes still names the columns before the cut.
+    csv_names = F.coalesce(_csv_fields(header), _csv_fields(F.concat(header, F.lit('?"'))))
+    names = F.when((file_format == "csv") & (header != ""), csv_names).when(
         file_format == "json", F.flatten(F.transform(_json_objects(text), F.map_keys))
     )
     named = files.select("file_id", F.array_distinct(F.coalesce(names, F.array())).alias("names"))
@@ -86,6 +89,19 @@ def check_columns(files: DataFrame) -> DataFrame:
     )
 
 
+def _one_row_per_record(files: DataFrame) -> DataFrame:
+    """Turn the array ``records`` into ``record`` and ``record_no``, both null for an empty file.
+
+    Casting costs far more than this shuffle, which keeps a very large file from occupying one task.
+    """
+    return (
+        files.select("*", F.posexplode_outer("records").alias("position", "record"))
+        .drop("records")
+        .withColumn("record_no", F.col("position") + 1)
+        .repartition("file_id", F.floor(F.col("position") / _RECORDS_PER_CHUNK))
+    )
+
+
 def _typed(records: DataFrame) -> DataFrame:
     """Cast the text fields of ``records``. A value that cannot be cast becomes its problem."""
 
@@ -122,18 +138,18 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
         F.struct(*(F.array_position(header, name).alias(name) for name in _FIELDS)).alias("places"),
         F.when(header.isNull(), "has no header").otherwise(_lacks(header)).alias("file_problem"),
     )
-    records = laid_out.select("*", F.posexplode_outer("records").alias("position", "line"))
+    records = _one_row_per_record(laid_out).withColumn("fields", _csv_fields(F.col("record")))
 
     fields = F.col("fields")
-    misfits = F.col("line").isNotNull() & ~F.array_size(fields).eqNullSafe(F.col("width"))
+    misfits = F.col("record").isNotNull() & ~F.array_size(fields).eqNullSafe(F.col("width"))
 
     def field(name: str) -> Column:
         return F.nullif(F.get(fields, F.col("places")[name].cast("int") - 1), F.lit("")).alias(name)
 
     return _typed(
-        records.withColumn("fields", _csv_fields(F.col("line"))).select(
+        records.select(
             "file_id",
-            (F.col("position") + 1).alias("record_no"),
+            "record_no",
             *map(field, _FIELDS),
             F.coalesce("file_problem", F.when(misfits, "does not fit the header")).alias("problem"),
         )
@@ -143,12 +159,10 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 def parse_json_files(files: DataFrame) -> DataFrame:
     """The records of the JSON files. A file without any gives one row with a null ``record_no``."""
     parsed = files.where(F.col("file_format") == "json").select(
-        "file_id", _json_objects(F.col("file_text")).alias("objects")
+        "file_id", _json_objects(F.col("file_text")).alias("records")
     )
     record = F.col("record")
-    records = parsed.withColumn("is_broken", F.col("objects").isNull()).select(
-        "file_id", "is_broken", F.posexplode_outer("objects").alias("position", "record")
-    )
+    records = _one_row_per_record(parsed.withColumn("is_broken", F.col("records").isNull()))
     literals = records.withColumns({f"json_{name}": F.to_json(record[name]) for name in _FIELDS})
 
     def field(name: str) -> Column:
@@ -164,7 +178,7 @@ def parse_json_files(files: DataFrame) -> DataFrame:
     return _typed(
         literals.select(
             "file_id",
-            (F.col("position") + 1).alias("record_no"),
+            "record_no",
             *map(field, _FIELDS),
             F.coalesce(
                 F.when(F.col("is_broken"), "is no complete array of objects"),

@@ -133,9 +133,9 @@ class SignalRefresh(StreamingJob):
         return latest_per_key(rows, BAR_KEY, (*DELIVERY_ORDER, "is_stored"))
 
     def _refresh(self, label: str) -> None:
-        bars = self.bars.read()
-        changed = bars.where(F.col("changed_by") == label).select("ticker").distinct()
-        histories = add_returns(bars.join(changed, "ticker", "left_semi"))
+        rewritten = self.bars.written_as(label)
+        changed = rewritten.where(F.col("changed_by") == label).select("ticker").distinct()
+        histories = add_returns(self.bars.read().join(changed, "ticker", "left_semi"))
         trends = add_rolling(add_momentum(histories), moving_average).withColumnsRenamed(
             {"bar_no": "bar_count", "date": "latest_date", "close": "latest_close"}
         )

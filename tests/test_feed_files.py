@@ -23,6 +23,7 @@ CSV_TEXTS = [
     "",
     "\r\n\n",
     HEADER,
+    '"ticker","date","op',
     f"\n\r\n{HEADER}\r\n{LINE}\r\n\r\n{LINE}",
     f'"ticker",{HEADER[7:]},sector,close\n{LINE},"Food, ""fine""",ignored\n{LINE},"",\n',
     f'{HEADER},source\n{LINE},a 5" disk\n é ,,,,,,, \n',

@@ -56,9 +56,10 @@ def test_a_lookback_is_the_weekdays_strictly_before_the_run(spark, run_date):
     assert [day for day, is_in in zip(days, covered) if is_in] == expected
 
 
-def test_extreme_lookbacks():
-    assert Lookback(date(2025, 6, 13), 2**31 - 1).first_day == date.min
-    assert Lookback(date(2025, 6, 13), -4).first_day == date(2025, 6, 13)
+def test_a_huge_lookback_covers_all_history_and_a_negative_one_nothing(spark):
+    run_date, days = date(2025, 6, 13), [date(1900, 1, 1), date(2025, 6, 12)]
+    assert apply(spark, Lookback(run_date, 2**31 - 1).covers, days, DATE) == [True, True]
+    assert apply(spark, Lookback(run_date, -4).covers, days, DATE) == [False, False]
 
 
 def test_runs_are_named_in_utc():
