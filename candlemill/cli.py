@@ -84,8 +84,7 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list(args: argparse.Namespace) -> None:
-    for name, query in catalog().items():
-        print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:27}{inspect.getdoc(query)}" for name, query in catalog().items()))
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -38,9 +38,10 @@ class QualityGateError(RuntimeError):
 
     def __init__(self, report: Row) -> None:
         self.report = report
-        self.failed_checks = [check.check_name for check in report.checks if not check.passed]
-        names = ", ".join(self.failed_checks)
-        super().__init__(f"The {report.stage} stage failed these quality checks: {names}")
+        failed = [check for check in report.checks if not check.passed]
+        self.failed_checks = [check.check_name for check in failed]
+        names, findings = ", ".join(self.failed_checks), "; ".join(c.message for c in failed)
+        super().__init__(f"The {report.stage} stage failed {names}: {findings}")
 
 
 class _Check(NamedTuple):
@@ -98,6 +99,7 @@ def count_faults(
         F.count("ticker").alias("ticker_count"),
         F.count(short_ticker).alias("short_tickers"),
         F.max("latest_date").alias("latest_date"),
+        F.min(short_ticker).alias("first_short_ticker"),
     )
     return per_group.withColumn("null_cells", sum(F.col(f"null_{name}") for name in MEASURES))
 
@@ -123,8 +125,14 @@ def _checks(missing: Sequence[str], checked_at: Column, limits: QualityLimits) -
         ),
         "price_integrity": counted(PRICES, "price_violations", "bars with impossible prices"),
         "volume_positive": counted(["volume"], "volume_violations", "bars with no positive volume"),
-        "minimum_row_count": counted(
-            ["ticker"], "short_tickers", f"tickers with under {limits.min_rows} rows"
+        "minimum_row_count": _Check(
+            ["ticker"],
+            F.col("short_tickers"),
+            F.concat_ws(
+                ", such as ",
+                F.format_string(f"%d tickers with under {limits.min_rows} rows", "short_tickers"),
+                "first_short_ticker",
+            ),
         ),
         "data_freshness": _Check(
             ["date"],

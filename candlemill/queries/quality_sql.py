@@ -12,6 +12,7 @@ totals AS (
                   count(*) - count(volume)) AS cells_by_column,
            count(*) FILTER (bad_prices) AS prices, count(*) FILTER (bad_volume) AS volumes,
            count(DISTINCT ticker) FILTER (ticker_rows < 20) AS short,
+           min(ticker) FILTER (ticker_rows < 20) AS example,
            coalesce(max(day) > '2025-06-24', false) AS is_fresh,
            coalesce(max(day)::TEXT, 'none') AS newest,
            count(*) - count(DISTINCT [ticker, date]) AS surplus
@@ -26,7 +27,8 @@ FROM totals, LATERAL (VALUES
     (2, 'null_values', cells, format('{{}} empty cells ({{}})', cells, cells_by_column)),
     (3, 'price_integrity', prices, prices || ' bars with impossible prices'),
     (4, 'volume_positive', volumes, volumes || ' bars with no positive volume'),
-    (5, 'minimum_row_count', short, short || ' tickers with under 20 rows'),
+    (5, 'minimum_row_count', short,
+        concat_ws(', such as ', short || ' tickers with under 20 rows', example)),
     (6, 'data_freshness', (NOT is_fresh)::INT,
         format('newest bar: {{}} ({{}})', newest, if(is_fresh, 'fresh', 'stale'))),
     (7, 'no_duplicates', surplus, surplus || ' surplus rows for a ticker and date')

@@ -12,39 +12,41 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source with the options to write it and the extra ones to read it."""
+    """A Spark data source with the options to write it and to read it."""
 
     name: str
-    options: Mapping[str, str | bool] = field(default_factory=dict)
+    write_options: Mapping[str, str | bool] = field(default_factory=dict)
     read_options: Mapping[str, str | bool] = field(default_factory=dict)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` in this format."""
-        return rows.write.format(self.name).options(**self.options)
+        return rows.write.format(self.name).options(**self.write_options)
 
     def read(self, spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
         """Read files written by :meth:`writer`."""
-        reader = spark.read.format(self.name).options(**self.options, **self.read_options)
+        reader = spark.read.format(self.name).options(**self.read_options)
         return reader.schema(schema).load(list(folders))
 
 
+# The writers' default stops at milliseconds. The readers' default takes any precision.
 _MICROSECONDS_UTC = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 PARQUET = FileFormat("parquet")
 
-JSON = FileFormat("json", {**_MICROSECONDS_UTC, "ignoreNullFields": False})
+JSON = FileFormat("json", _MICROSECONDS_UTC | {"ignoreNullFields": False})
 
 # Null is written as nothing and empty text as "". The reader tells them apart only if its null
 # marker is some other text, so it gets one that no file holds.
 CSV = FileFormat(
     "csv",
-    {
-        **_MICROSECONDS_UTC,
-        "header": True,
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-    {"multiLine": True, "nullValue": uuid4().hex},
+    _CSV_DIALECT | _MICROSECONDS_UTC,
+    _CSV_DIALECT | {"multiLine": True, "nullValue": uuid4().hex},
 )
