@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import is_weekday
@@ -16,7 +16,7 @@ from candlemill.operators.corporate_actions import adjusted_bars
 from candlemill.operators.joins import join_by_date
 from candlemill.operators.ranking import top_per_key
 from candlemill.operators.return_vectors import as_arrays, as_matrix
-from candlemill.operators.series import CALENDAR, DAILY, Series
+from candlemill.operators.series import CALENDAR, DAILY
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
 
@@ -80,41 +80,50 @@ def monthly_models(candidates: DataFrame, ridge: float = 0.1) -> DataFrame:
     )
 
 
-def walk_forward(
-    bars: DataFrame, actions: DataFrame, holdings: int = 20, cost: float = 0.001
-) -> DataFrame:
-    """Each month, hold the model's best tickers in equal parts and pay ``cost`` per unit traded.
-
-    At most ``holdings`` tickers, and at most the better half of the candidates, are held. Returns
-    one row per rebalance date, with the mean over all candidates as the benchmark.
-    """
-    candidates = materialize(month_end_candidates(bars.where(is_weekday("date")), actions))
+def pick_holdings(candidates: DataFrame, holdings: int) -> DataFrame:
+    """Each month's best-scored candidates: at most ``holdings``, and at most the better half."""
     field = candidates.groupBy("date").agg(
-        F.max("held_until").alias("held_until"),
-        F.count("*").alias("candidate_count"),
-        F.avg("outcome").alias("benchmark_return"),
+        F.count("*").alias("candidate_count"), F.avg("outcome").alias("benchmark_return")
     )
     months = materialize(monthly_models(candidates).join(field, "date"))
     weights = F.col("coefficients")
     score = sum(weights[index] * F.col(name) for index, name in enumerate(indicator_predictors()))
-    scored = join_by_date(candidates.drop("held_until"), months).withColumn("score", score)
-    best = top_per_key(scored, ("date",), [F.desc("score"), F.asc("ticker")], holdings)
+    scored = join_by_date(candidates, months).withColumn("score", score)
+    best = top_per_key(scored, ["date"], [F.desc("score"), F.asc("ticker")], holdings)
+    return best.where(F.col("place") <= F.ceil(F.col("candidate_count") / 2))
 
-    portfolio = Series(("date",), ("place",)).whole
-    grown = 1 + F.col("outcome")
-    held = best.where(F.col("place") <= F.ceil(F.col("candidate_count") / 2)).withColumns(
+
+def _add_carried_weight(held: DataFrame) -> DataFrame:
+    """Add the share of the portfolio that a holding keeps from the month before, untraded."""
+    portfolio, grown = Window.partitionBy("date"), 1 + F.col("outcome")
+    weighted = held.withColumns(
         {
             "weight": 1 / F.count("*").over(portfolio),
             "final_weight": grown / F.sum(grown).over(portfolio),
         }
     )
     was_held = DAILY.previous("held_until") == F.col("date")
-    carried = F.least("weight", F.when(was_held, DAILY.previous("final_weight")).otherwise(0.0))
+    weight_before = F.when(was_held, DAILY.previous("final_weight")).otherwise(0.0)
+    return weighted.withColumn("carried", F.least("weight", weight_before))
+
+
+def walk_forward(
+    bars: DataFrame, actions: DataFrame, holdings: int = 20, cost: float = 0.001
+) -> DataFrame:
+    """Each month, hold the model's best tickers in equal parts and pay ``cost`` per unit traded.
+
+    Returns one row per rebalance date, with the mean over all candidates as the benchmark.
+    """
+    candidates = materialize(month_end_candidates(bars.where(is_weekday("date")), actions))
     # What is not carried over is bought, and after the first month as much is sold.
     turnover = (1 - F.sum("carried")) * F.least(CALENDAR.position(), F.lit(2))
     net_return = (1 + F.col("gross_return")) * (1 - cost * F.col("turnover")) - 1
+    growth = {
+        f"{side}_growth": F.product(1 + F.col(f"{side}_return")).over(CALENDAR.so_far)
+        for side in ("net", "benchmark")
+    }
     return (
-        held.withColumn("carried", carried)
+        _add_carried_weight(pick_holdings(candidates, holdings))
         .groupBy("date", "held_until", "training_rows", "candidate_count", "benchmark_return")
         .agg(
             F.sort_array(F.collect_list("ticker")).alias("holdings"),
@@ -122,10 +131,5 @@ def walk_forward(
             turnover.alias("turnover"),
         )
         .withColumn("net_return", net_return)
-        .withColumns(
-            {
-                f"{side}_growth": F.product(1 + F.col(f"{side}_return")).over(CALENDAR.so_far)
-                for side in ("net", "benchmark")
-            }
-        )
+        .withColumns(growth)
     )

@@ -24,13 +24,14 @@ from candlemill.operators.indicators import (
     bands,
     ema_decay,
 )
-from candlemill.operators.joins import as_of_join, salt
-from candlemill.operators.long_series import split_long_series
+from candlemill.operators.joins import as_of_join
+from candlemill.operators.long_series import RANGE, split_long_series
 from candlemill.operators.rolling import add_rolling
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY
 
 LIVE = Series(("ticker",), ("bar_time", "slice_id"))
+LIVE_DAYS = Series(BAR_KEY, LIVE.order)
 SLICE_KEY = ("slice_id", "ticker", "bar_time")
 
 # After this many slices, a start value weighs less than 1e-30 in the slow average.
@@ -87,7 +88,7 @@ def day_so_far(slices: DataFrame) -> DataFrame:
         (typical_price() * F.col("volume")).alias("value"),
         utc_date("bar_time").alias("date"),
     )
-    days = split_long_series(trades, Series(BAR_KEY, LIVE.order))
+    days = split_long_series(trades, LIVE_DAYS)
     running = days.with_columns(
         days.assign(trades.distinct()),
         day_volume=days.running_sum(F.col("volume")),
@@ -104,14 +105,13 @@ def day_so_far(slices: DataFrame) -> DataFrame:
 
 def band_breaches(slices: DataFrame, bars: DataFrame) -> DataFrame:
     """Per ticker and day: the slices that closed outside the last completed daily bar's bands."""
-    closes = (
-        slices.where(is_priced())
-        .select(*SLICE_KEY, "close")
-        .withColumns({"date": utc_date("bar_time"), "salt": salt(slices, "slice_id")})
-    )
+    priced = slices.where(is_priced()).select(*SLICE_KEY, "close")
+    dated = priced.withColumn("date", utc_date("bar_time"))
+    # Bands are looked up once per range of a day, so a busy ticker's slices stay spread out.
+    days = split_long_series(dated, LIVE_DAYS)
+    closes = days.assign(dated).fillna({RANGE: 0})
+    requests = closes.select(*days.ranges.keys).distinct()
     daily_bands = add_rolling(add_returns(bars), bands).select(*BAR_KEY, "bb_upper", "bb_lower")
-    # Bands are looked up once per ticker, day and salt, so a busy ticker's slices stay spread out.
-    requests = closes.select(*BAR_KEY, "salt").distinct()
     limits = (
         as_of_join(requests, daily_bands, strictly_before=True)
         .withColumn("band_date", F.col("as_of.date"))

@@ -71,13 +71,13 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def compare_in_tiles(
-    members: DataFrame, group: Sequence[str], kernel: TileKernel, result_schema: str
+    members: DataFrame, group: Sequence[str], kernel: TileKernel, measures: str
 ) -> DataFrame:
     """Let ``kernel`` meet every two members of a group exactly once, a bounded tile at a time.
 
     Members carry their ``block`` and their group's ``block_count``. A tile holds two blocks, or
     one against itself, so a large group becomes many small tasks. Only vectors are shuffled; pairs
-    exist only inside the kernel, which returns the ones worth keeping.
+    exist only inside the kernel, which returns a :func:`pair_table` with the columns ``measures``.
     """
 
     def on_tile(key: tuple, tile: pa.Table) -> pa.Table:
@@ -90,7 +90,7 @@ def compare_in_tiles(
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .drop("other", "block_count")
         .groupBy(*group, "left", "right")
-        .applyInArrow(on_tile, result_schema)
+        .applyInArrow(on_tile, f"ticker_a string, ticker_b string, {measures}")
     )
 
 
@@ -101,3 +101,12 @@ def distinct_pairs(
     is_diagonal = np.array_equal(left, right)
     first, second = np.nonzero(np.triu(is_wanted, 1) if is_diagonal else is_wanted)
     return left[first], right[second]
+
+
+def pair_table(
+    tile: pa.Table, first: np.ndarray, second: np.ndarray, **measures: np.ndarray
+) -> pa.Table:
+    """Pairs of a tile's rows by ticker, the smaller one first, with their ``measures``."""
+    tickers = tile["ticker"].take(first), tile["ticker"].take(second)
+    names = {"ticker_a": pc.min_element_wise(*tickers), "ticker_b": pc.max_element_wise(*tickers)}
+    return pa.table(names | measures)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from candlemill.operators.return_vectors import (
     as_matrix,
     compare_in_tiles,
     distinct_pairs,
+    pair_table,
     unit_rows,
 )
 from candlemill.sources.scratch import materialize
@@ -28,6 +30,7 @@ _CHANCE_AGREEMENT = 0.6
 # Comparing a vector with this many others costs about as much as shuffling it once more.
 _CELL_MEMBERS = 128
 _MIN_BITS, _MAX_BITS = 4, 40
+_CELL = ["hash_no", "cell"]
 
 
 def _hash_shape(tickers: int, min_correlation: float, miss_rate: float) -> tuple[int, int]:
@@ -38,22 +41,11 @@ def _hash_shape(tickers: int, min_correlation: float, miss_rate: float) -> tuple
     return bits, math.ceil(math.log(miss_rate) / math.log1p(-collision))
 
 
-def near_identical_pairs(
-    vectors: DataFrame,
-    min_correlation: float = 0.95,
-    miss_rate: float = 0.005,
-    block_members: int = 1024,
-) -> DataFrame:
-    """Pairs correlated at least ``min_correlation``, with their exact correlation.
-
-    Random-hyperplane hashes (Charikar, 2002) send similar vectors to the same cell, and only
-    cell-mates are compared. A pair right at the limit is missed with probability ``miss_rate``, a
-    closer one less often. No false pair is returned, and a crowded cell is tiled, not cut short.
-    """
-    vectors = materialize(vectors)
+def _place_in_cells(vectors: DataFrame, min_correlation: float, miss_rate: float) -> DataFrame:
+    """Repeat each vector for every hash, with ``hash_no``, its ``cell`` and all its ``cells``."""
     tickers = vectors.count()
     bits, hashes = _hash_shape(tickers, min_correlation, miss_rate)
-    # Rare hash values share a cell, so that no task is started for a handful of vectors.
+    # Rare hash values share a cell, so that no kernel is called for a handful of vectors.
     cell_count = max(tickers // _CELL_MEMBERS, 2**_MIN_BITS) | 1
 
     @F.arrow_udf("array<long>")
@@ -63,43 +55,53 @@ def near_identical_pairs(
         codes = np.column_stack([(units @ side > 0) @ (1 << np.arange(bits)) for side in planes])
         return as_arrays(codes % cell_count)
 
-    def matches(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-        units, _ = unit_rows(tile["returns"])
-        first, second = distinct_pairs(units[left] @ units[right].T >= min_correlation, left, right)
-        # A pair that shares several cells is reported by the first of them only.
-        earlier = as_matrix(tile["cells"])[:, : tile["hash_no"][0].as_py()]
-        is_new = (earlier[first] != earlier[second]).all(axis=1)
-        first, second = first[is_new], second[is_new]
-        return pa.table(
-            {
-                "first": tile["ticker"].take(first),
-                "second": tile["ticker"].take(second),
-                "correlation": np.minimum(np.vecdot(units[first], units[second]), 1.0),
-            }
-        )
-
-    cell = ["hash_no", "cell"]
-    placed = vectors.withColumn("cells", cells_of("returns")).select(
-        "*", F.posexplode("cells").alias(*cell)
-    )
+    hashed = vectors.withColumn("cells", cells_of("returns"))
+    return hashed.select("*", F.posexplode("cells").alias(*_CELL))
+
+
+def _cut_crowded_cells(placed: DataFrame, block_members: int) -> DataFrame:
+    """Add ``block`` and ``block_count``, so that a block has about ``block_members`` at most."""
     crowded = (
-        placed.groupBy(*cell)
+        placed.groupBy(*_CELL)
         .agg(F.ceil(F.count("*") / block_members).alias("block_count"))
         .where(F.col("block_count") > 1)
     )
-    members = (
-        join_aggregate(placed, crowded, cell, "left")
+    return (
+        join_aggregate(placed, crowded, _CELL, "left")
         .fillna({"block_count": 1})
         .withColumn("block", F.pmod(F.xxhash64("ticker"), "block_count"))
     )
-    pairs = compare_in_tiles(
-        members, cell, matches, "first string, second string, correlation double"
-    )
-    return pairs.select(
-        F.least("first", "second").alias("ticker_a"),
-        F.greatest("first", "second").alias("ticker_b"),
-        "correlation",
-    )
+
+
+def _matches(
+    min_correlation: float, tile: pa.Table, left: np.ndarray, right: np.ndarray
+) -> pa.Table:
+    units, _ = unit_rows(tile["returns"])
+    first, second = distinct_pairs(units[left] @ units[right].T >= min_correlation, left, right)
+    # A pair that shares several cells is reported by the first of them only.
+    earlier = as_matrix(tile["cells"])[:, : tile["hash_no"][0].as_py()]
+    is_new = (earlier[first] != earlier[second]).all(axis=1)
+    first, second = first[is_new], second[is_new]
+    correlation = np.minimum(np.vecdot(units[first], units[second]), 1.0)
+    return pair_table(tile, first, second, correlation=correlation)
+
+
+def near_identical_pairs(
+    vectors: DataFrame,
+    min_correlation: float = 0.95,
+    miss_rate: float = 0.005,
+    block_members: int = 512,
+) -> DataFrame:
+    """Pairs correlated at least ``min_correlation``, with their exact correlation.
+
+    Random-hyperplane hashes (Charikar, 2002) send similar vectors to the same cell, and only
+    cell-mates are compared. A pair right at the limit is missed with probability ``miss_rate``, a
+    closer one less often. No false pair is returned, and a crowded cell is tiled, not cut short.
+    """
+    placed = _place_in_cells(materialize(vectors), min_correlation, miss_rate)
+    members = _cut_crowded_cells(placed, block_members)
+    kernel = partial(_matches, min_correlation)
+    return compare_in_tiles(members, _CELL, kernel, "correlation double")
 
 
 def _day_by_day_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,12 @@ from candlemill.operators.extract import in_lookback
 from candlemill.operators.graphs import connected_groups
 from candlemill.operators.joins import as_of_join, join_aggregate, salted_join
 from candlemill.operators.ranking import top_per_key
-from candlemill.operators.return_vectors import as_matrix, compare_in_tiles, distinct_pairs
+from candlemill.operators.return_vectors import (
+    as_matrix,
+    compare_in_tiles,
+    distinct_pairs,
+    pair_table,
+)
 from candlemill.operators.series import Series
 
 MIN_OBSERVATIONS = 20
@@ -139,15 +144,8 @@ def _pair_moments(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Tab
         return (shifted - (shifted.sum(axis=1) / days)[:, None]) * shared
 
     x, y = centred(first), centred(second)
-    return pa.table(
-        {
-            "first": tile["ticker"].take(first),
-            "second": tile["ticker"].take(second),
-            "common_days": days,
-            "xy": np.vecdot(x, y),
-            "scale": np.sqrt(np.vecdot(x, x)) * np.sqrt(np.vecdot(y, y)),
-        }
-    )
+    scale = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
+    return pair_table(tile, first, second, common_days=days, xy=np.vecdot(x, y), scale=scale)
 
 
 def _pairs_per_universe(universes: DataFrame, vectors: DataFrame, block_members: int) -> DataFrame:
@@ -155,11 +153,11 @@ def _pairs_per_universe(universes: DataFrame, vectors: DataFrame, block_members:
         member_returns(universes, vectors, block_members),
         ["universe_id"],
         _pair_moments,
-        "first string, second string, common_days long, xy double, scale double",
+        "common_days long, xy double, scale double",
     )
     return moments.select(
-        F.least("first", "second").alias("ticker_a"),
-        F.greatest("first", "second").alias("ticker_b"),
+        "ticker_a",
+        "ticker_b",
         "common_days",
         (F.col("xy") / (F.col("common_days") - 1) + 0.0).alias("covariance"),
         F.try_divide("xy", "scale").alias("correlation"),

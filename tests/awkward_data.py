@@ -21,8 +21,8 @@ def write_datasets(folder, tables):
     return str(folder)
 
 
-def awkward_market():
-    rng = random.Random(7)
+def awkward_market(seed=7):
+    rng = random.Random(seed)
     runs, deliveries = _extracts(rng)
     tables = {
         "daily_bars": _daily_bars(rng),

@@ -141,7 +141,9 @@ def run_sql(data_dir, sql):
 def _comparable(values):
     if pa.types.is_timestamp(values.type):
         return values.cast(pa.timestamp("us"))
-    return pc.binary_join(values, "\x1f") if pa.types.is_list(values.type) else values
+    if pa.types.is_list(values.type):
+        return pc.binary_join(values.cast(pa.list_(pa.string())), "\x1f")
+    return values
 
 
 def _in_order(rows):

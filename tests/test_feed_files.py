@@ -45,7 +45,8 @@ JSON_TEXTS = [
     json.dumps([RECORD, RECORD | {"ticker": 'é\n"', "sector": "null", "x": [{}]}], indent=2),
     json.dumps([dict.fromkeys(REQUIRED_COLUMNS), RECORD | {"volume": 2**63 - 1}]),
     json.dumps([RECORD | {"volume": -7.9, "source": None}]),
-    json.dumps([RECORD, None]),
+    json.dumps([[RECORD]]),
+    *(json.dumps([RECORD, other, RECORD]) for other in (None, 1, "", "text", [], {}, True)),
     json.dumps([RECORD, {"ticker": "A", "Close": 1}]),
     json.dumps([RECORD])[:-1],
     json.dumps([RECORD]) + "]",
