@@ -52,7 +52,7 @@ def test_scans_over_ranges_equal_plain_windows(spark):
     pairs = {
         "total": (split.running_sum(value), F.sum(value).over(SERIES.so_far)),
         "highest": (split.running_max(value), F.max(value).over(SERIES.so_far)),
-        "place": (split.position(), SERIES.position()),
+        "place": (split.position(), SERIES.position().cast("long")),
         "length": (split.length(), F.count("*").over(SERIES.whole)),
         "before": (split.previous(value), SERIES.previous(value)),
         "after": (split.following(value), SERIES.following(value)),
