@@ -17,6 +17,8 @@ from candlemill.streaming.jobs import StreamingJob
 Job = TypeVar("Job", bound=StreamingJob)
 
 _MIN_PARTITION_ROWS = 10_000
+# Rows stored in arrival order put each drop in few files; small row groups let tasks share those.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 class Recording(NamedTuple):
@@ -32,7 +34,8 @@ class Recording(NamedTuple):
         quantiles = F.percentile_approx(clock, fractions, 100)
         total, starts = self.rows.select(F.count("*"), quantiles).first()
         drop = sum((flag(clock > start) for start in (starts or [])[1:]), F.lit(0))
-        self.rows.withColumn("drop", drop).write.partitionBy("drop").parquet(f"{folder}/waiting")
+        writer = self.rows.withColumn("drop", drop).write.partitionBy("drop")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/waiting")
         make_folder(self.rows.sparkSession, f"{folder}/inbox")
         return total // drops
 
