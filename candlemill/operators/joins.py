@@ -22,9 +22,9 @@ def join_by_date(rows: DataFrame, per_date: DataFrame, on: str = "date") -> Data
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner-join a lookup of one row per key, spreading each key's rows over many tasks.
+    """Join a lookup of few rows per key, spreading each key's rows over many tasks.
 
     Use it where Spark's own skew handling cannot see the problem, as when narrow rows pick up wide
     values. A lookup row is copied only to the salts that ask for it, so cold keys stay cheap.
@@ -32,7 +32,7 @@ def salted_join(
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_aggregate(

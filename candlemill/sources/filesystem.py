@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -12,9 +13,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers need it, which would take ``[``, ``{`` or ``*`` for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that begin with ``prefix``; none if there is no such folder."""
-    filesystem, pattern = _locate(spark, f"{folder}/{prefix}*")
+    filesystem, pattern = _locate(spark, literal_path(f"{folder}/{prefix}") + "*")
     return sorted(entry.getPath().getName() for entry in filesystem.globStatus(pattern))
 
 
