@@ -26,7 +26,7 @@ def suggest_sectors(bars: DataFrame, sectors: DataFrame, min_days: int = 20) ->
     spreads = deviation("daily_return") * deviation("sector_return")
     correlation = F.try_divide(F.covar_samp("daily_return", "sector_return"), spreads)
     candidates = (
-        join_aggregate(bars_with_a_return(unlabelled), profiles, "date")
+        join_aggregate(bars_with_a_return(unlabelled), profiles, ["date"], "ticker")
         .groupBy("ticker", F.col("sector").alias("predicted_sector"))
         .agg(correlation.alias("correlation"), F.count("*").alias("common_days"))
         .where(F.col("common_days") >= min_days)

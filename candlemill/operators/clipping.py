@@ -99,6 +99,7 @@ def _split_cells(values: DataFrame, cells: DataFrame, key: str) -> DataFrame:
         values.withColumn("first_cell", F.shiftright("code", _FIRST_SHIFT)),
         cells.withColumn("first_cell", first_cell),
         [key, "first_cell"],
+        spread_by="code",
     ).where("shiftright(code, shift) = cell")
     by_value = (F.col("size") <= 2**_SPLIT_BITS) | (F.col("shift") == 0)
     tagged = inside.withColumn("own_cell", F.when(by_value, F.col("value")))

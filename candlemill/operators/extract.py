@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback, instant
 from candlemill.operators.features import bar_date, bar_measure
+from candlemill.operators.joins import join_lookup
 from candlemill.schemas import MEASURES, UNKNOWN
 
 Universe = DataFrame | Collection[str]
@@ -32,11 +33,18 @@ def in_lookback(bars: DataFrame, lookback: Lookback) -> DataFrame:
     return bars.where(lookback.covers(bar_date(bars)))
 
 
-def tag_sector(bars: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Set ``sector`` from the lookup, even to null. An unlisted ticker's sector is unknown."""
+def tag_sector(bars: DataFrame, sectors: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Set ``sector`` from the lookup, even to null. An unlisted ticker's sector is unknown.
+
+    If the calendar does not bound a ticker's rows, name a column that they can be ``spread_by``.
+    """
     listings = sectors.select("ticker", F.struct("sector").alias("_listing"))
     sector = F.when(F.col("_listing").isNull(), UNKNOWN).otherwise(F.col("_listing.sector"))
-    tagged = bars.join(listings, "ticker", "left").withColumn("sector", sector)
+    if spread_by:
+        listed = join_lookup(bars, listings, ["ticker"], spread_by, "left")
+    else:
+        listed = bars.join(listings, "ticker", "left")
+    tagged = listed.withColumn("sector", sector)
     return tagged.select(*dict.fromkeys([*bars.columns, "sector"]))
 
 
@@ -60,6 +68,14 @@ def extract_bars(
     return bars.withColumn("ingested_at", instant(run_time))
 
 
+def unplaceable_bars(source: DataFrame, universe: Universe, lookback: Lookback) -> DataFrame:
+    """The rows that might belong in an extract, but lack the ticker or real date to tell."""
+    day = bar_date(source)
+    undated = in_universe(source.where(day.isNull()), universe)
+    unnamed = source.where(F.col("ticker").isNull() & (day.isNull() | lookback.covers(day)))
+    return unnamed.unionByName(undated)
+
+
 def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all feeds, typed and lined up by column name; ``feed`` tells their origin."""
 

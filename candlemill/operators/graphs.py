@@ -76,14 +76,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its lowest neighbour instead."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    relinked = join_aggregate(links, lowest, "low", "left")
+    relinked = join_aggregate(links, lowest, ["low"], "high", "left")
     return relinked.select(F.coalesce("lowest", "low").alias("low"), "high")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    relinked = join_aggregate(links, _lowest_neighbours(links), "high")
+    relinked = join_aggregate(links, _lowest_neighbours(links), ["high"], "low")
     return relinked.select(F.col("lowest").alias("low"), moved.alias("high")).distinct()
 
 

@@ -19,7 +19,7 @@ from candlemill.functions.numeric import annualized, change, clip, exceeds, flag
 from candlemill.functions.signals import band_label, macd_label, overall_label, rsi_label
 from candlemill.operators.rolling import RollingStats
 from candlemill.operators.series import DAILY, Series
-from candlemill.operators.smoothing import DecayingSum, add_decaying_sums
+from candlemill.operators.smoothing import DecayingSum, add_decaying_sums, keep_ratio
 
 FAST_SPAN, SLOW_SPAN = 12, 26
 RSI_PERIOD = 14
@@ -109,16 +109,20 @@ def bands(
     middle = from_bar(length, stats.mean("close", length))
     reach = stats.deviation("close", length) * deviations
     upper, lower = middle + reach, middle - reach
-    position = F.try_divide(F.col("close") - lower, upper - lower)
     return {
         "bb_mid": middle,
         "bb_upper": upper,
         "bb_lower": lower,
         "bb_width": F.try_divide(upper - lower, middle),
-        "bb_pct_rank": rounded(clip(position, 0.0, 1.0), 4),
+        "bb_pct_rank": band_position(lower, upper),
     }
 
 
+def band_position(lower: Column, upper: Column) -> Column:
+    """Where the close lies between two bands, from 0 to 1; null if they coincide."""
+    return rounded(clip(F.try_divide(F.col("close") - lower, upper - lower), 0.0, 1.0), 4)
+
+
 def anomalies(
     stats: RollingStats, length: int = ANOMALY_BARS, threshold: float = ANOMALY_THRESHOLD
 ) -> dict[str, Column]:
@@ -148,6 +152,26 @@ def ema_decay(span: int) -> float:
     return (span - 1) / (span + 1)
 
 
+def exponential_averages(
+    fast_span: int = FAST_SPAN, slow_span: int = SLOW_SPAN
+) -> dict[str, Column]:
+    """Both averages and MACD, from the close and the ``MOMENTUM_STATE``."""
+    fast_lag = F.col("fast_moves") * ema_decay(fast_span)
+    slow_lag = F.col("slow_moves") * ema_decay(slow_span)
+    return {
+        f"ema_{fast_span}": F.col("close") - fast_lag,
+        f"ema_{slow_span}": F.col("close") - slow_lag,
+        "macd": slow_lag - fast_lag,
+    }
+
+
+def relative_strength(conventional: bool = False) -> Column:
+    """The RSI, from the ``MOMENTUM_STATE``."""
+    gains, losses = F.col("gains"), F.col("losses")
+    is_defined = gains + losses > 0 if conventional else losses > 0
+    return rounded(F.when(is_defined, 100 * (gains / (gains + losses))).otherwise(0.0), 2)
+
+
 def add_momentum(
     bars: DataFrame,
     series: Series = DAILY,
@@ -186,19 +210,11 @@ def add_momentum(
             "losses": decaying("losses", F.greatest(-move, zero), smoothing),
         },
     )
-
-    fast_lag, slow_lag = F.col("fast_moves") * fast, F.col("slow_moves") * slow
-    gains, losses = F.col("gains"), F.col("losses")
-    is_defined = gains + losses > 0 if conventional else losses > 0
-    score = F.when(is_defined, 100 * (gains / (gains + losses))).otherwise(zero)
+    has_moved = F.coalesce(from_bar(2, move != 0), F.lit(True))
     rsi = f"rsi_{rsi_period}"
-    scored = summed.withColumns(
-        {
-            f"ema_{fast_span}": F.col("close") - fast_lag,
-            f"ema_{slow_span}": F.col("close") - slow_lag,
-            "macd": slow_lag - fast_lag,
-            rsi: from_bar(rsi_period + 1, rounded(score, 2)),
-        }
+    scored = keep_ratio(summed, series, has_moved, "gains", "losses").withColumns(
+        exponential_averages(fast_span, slow_span)
+        | {rsi: from_bar(rsi_period + 1, relative_strength(conventional))}
     )
     return scored.withColumns(
         {

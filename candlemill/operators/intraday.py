@@ -6,36 +6,46 @@ every ordered calculation here cuts long series into ranges first.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.bars import has_finite, has_usable_close, typical_price
-from candlemill.functions.dates import utc_date
-from candlemill.functions.numeric import change, exceeds
+from candlemill.functions.dates import SECONDS_PER_DAY, utc_date
+from candlemill.functions.numeric import annualized, change, exceeds
 from candlemill.operators.indicators import (
     ANOMALY_BARS,
+    FAST_SPAN,
     SLOW_SPAN,
-    add_momentum,
     add_returns,
     anomalies,
     bands,
     ema_decay,
+    exponential_averages,
 )
-from candlemill.operators.joins import as_of_join
+from candlemill.operators.joins import as_of_join, join_by_date
 from candlemill.operators.long_series import RANGE, split_long_series
 from candlemill.operators.rolling import add_rolling
 from candlemill.operators.series import Series
-from candlemill.schemas import BAR_KEY
+from candlemill.operators.smoothing import DecayingSum
+from candlemill.schemas import BAR_KEY, LONG, OHLCV, PRICES, TIMESTAMP, schema
 
 LIVE = Series(("ticker",), ("bar_time", "slice_id"))
 LIVE_DAYS = Series(BAR_KEY, LIVE.order)
 SLICE_KEY = ("slice_id", "ticker", "bar_time")
 
-# After this many slices, a start value weighs less than 1e-30 in the slow average.
-_EMA_MEMORY = math.ceil(math.log(1e-30) / math.log(ema_decay(SLOW_SPAN)))
+# The session in UTC, from midnight, and the step between the marks at which prices are sampled.
+SESSION_OPEN, SESSION_CLOSE = timedelta(hours=13, minutes=30), timedelta(hours=20)
+MARK_STEP = timedelta(minutes=5)
+
+# How late a slice may be ingested and still count towards its day's bar.
+DAILY_BAR_DELAY = timedelta(hours=4)
+
+# Some slices summed up as a bar that can still be merged with others, in any order.
+_SLICE_PLACE = schema(bar_time=TIMESTAMP, slice_id=LONG)
+BAR_PARTS = schema(*OHLCV, slice_count=LONG, opened=_SLICE_PLACE, closed=_SLICE_PLACE)
 
 
 def is_placed() -> Column:
@@ -53,29 +63,68 @@ def is_traded() -> Column:
     return is_priced() & F.coalesce(F.col("volume") > 0, F.lit(False))
 
 
+def is_complete() -> Column:
+    """Whether a slice is traded and has all four prices. Never null."""
+    return is_traded() & has_finite(*PRICES)
+
+
 def arrived_within(delay: timedelta) -> Column:
     """Whether a slice was ingested at most ``delay`` after it ended."""
     return F.col("ingested_at") <= F.col("bar_time") + delay
 
 
+def as_bar_parts(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each slice as :data:`BAR_PARTS` of the bar with its ``keys``."""
+    place = F.struct(*LIVE.order)
+    parts = slices.withColumns({"slice_count": F.lit(1), "opened": place, "closed": place})
+    return parts.select(*keys, *BAR_PARTS.names)
+
+
+def merge_bar_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of :data:`BAR_PARTS` per bar."""
+    return parts.groupBy(*keys).agg(
+        F.min_by("open", "opened").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "closed").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("slice_count").alias("slice_count"),
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+    )
+
+
+def daily_bars_of(slices: DataFrame, max_delay: timedelta = DAILY_BAR_DELAY) -> DataFrame:
+    """One bar per ticker and UTC day, from each complete and timely slice once."""
+    usable = slices.where(is_complete() & arrived_within(max_delay))
+    parts = as_bar_parts(usable.withColumn("date", utc_date("bar_time")), BAR_KEY)
+    return merge_bar_parts(parts.distinct(), BAR_KEY).drop("opened", "closed")
+
+
 def slice_macd(slices: DataFrame) -> DataFrame:
     """Exponential averages and MACD on every slice, as one series per ticker across days."""
     closes = slices.where(is_priced()).select(*SLICE_KEY, "close")
     split = split_long_series(closes, LIVE)
-    led_in = split.with_lead_in(split.assign(closes.distinct()), _EMA_MEMORY)
-    averaged = add_momentum(add_returns(led_in, split.ranges), split.ranges)
-    return averaged.where(~F.col("is_lead_in")).select(*SLICE_KEY, "ema_12", "ema_26", "macd")
+    placed = split.assign(closes.distinct())
+    linked = split.with_columns(placed, previous_close=split.previous(F.col("close")))
+    move = F.coalesce(F.col("close") - F.col("previous_close"), F.lit(0.0))
+    summed = split.with_decaying_sums(
+        linked,
+        fast_moves=DecayingSum(move, ema_decay(FAST_SPAN)),
+        slow_moves=DecayingSum(move, ema_decay(SLOW_SPAN)),
+    )
+    averages = exponential_averages()
+    return summed.withColumns(averages).select(*SLICE_KEY, *averages)
 
 
 def slice_anomalies(slices: DataFrame) -> DataFrame:
     """Of distinct, traded ``slices``, those whose return or volume stands out from the last 30."""
     split = split_long_series(slices, LIVE)
-    trades = split.assign(slices.select(*SLICE_KEY, "close", "volume"))
-    returns = add_returns(split.with_lead_in(trades, ANOMALY_BARS), split.ranges)
+    returns = add_returns(split.with_lead_in(split.assign(slices), ANOMALY_BARS), split.ranges)
     return (
         add_rolling(returns, anomalies, series=split.ranges)
         .where(~F.col("is_lead_in") & (F.col("is_any_anomaly") == 1))
-        .select(*SLICE_KEY, "return_zscore", "volume_zscore")
+        .select(*slices.columns, "return_zscore", "volume_zscore")
     )
 
 
@@ -131,3 +180,51 @@ def band_breaches(slices: DataFrame, bars: DataFrame) -> DataFrame:
             F.min(F.when(is_above | is_below, F.col("bar_time"))).alias("first_breach_at"),
         )
     )
+
+
+def mark_returns(slices: DataFrame, step: timedelta = MARK_STEP) -> DataFrame:
+    """Per ticker and day, each ``mark`` at which a new slice sets the price, and its ``log_return``.
+
+    ``marks_after`` counts the day's later marks. Those without a row have a return of 0. Slices are
+    reduced to one per mark before the shuffle, so a busy ticker weighs no more than any other.
+    """
+    microsecond = timedelta(microseconds=1)
+    time_of_day = F.pmod(F.unix_micros("bar_time"), F.lit(SECONDS_PER_DAY * 10**6))
+    mark = F.ceil((time_of_day - SESSION_OPEN // microsecond) / (step // microsecond))
+    last_mark = (SESSION_CLOSE - SESSION_OPEN) // step
+    price_before = Series(BAR_KEY, ("mark",)).previous("price")
+    return (
+        slices.where(is_priced() & (mark <= last_mark))
+        .groupBy("ticker", utc_date("bar_time").alias("date"), F.greatest(mark, F.lit(0)).alias("mark"))
+        .agg(F.max_by("close", F.struct(*LIVE.order)).alias("price"))
+        .withColumn("log_return", F.log(F.col("price") / price_before))
+        .withColumn("marks_after", last_mark - F.col("mark"))
+    )
+
+
+def realized_risk(slices: DataFrame, benchmark: str, step: timedelta = MARK_STEP) -> DataFrame:
+    """Per ticker and day: annualised volatility, and beta to a benchmark, from returns at marks."""
+    own, market = F.col("log_return"), F.col("market")[F.col("mark")]
+    market_days = (
+        mark_returns(slices.where(F.col("ticker") == benchmark), step)
+        .groupBy("date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("mark", own))).alias("market"))
+    )
+    # A ticker has a return at every mark after its first, so that row sums the benchmark's.
+    later = F.map_filter("market", lambda mark, step: (mark > F.col("mark")) & step.isNotNull())
+    squares = F.aggregate(F.map_values(later), F.lit(0.0), lambda total, step: total + step * step)
+    market_squares = F.max(F.when(own.isNull(), squares))
+
+    def total(term: Column) -> Column:
+        return F.coalesce(F.sum(term), F.lit(0.0))
+
+    return (
+        join_by_date(mark_returns(slices, step), market_days, how="left")
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.max("marks_after").alias("return_count"),
+            annualized(F.sqrt(total(own * own))).alias("realized_vol"),
+            F.try_divide(total(own * market), market_squares).alias("realized_beta"),
+        )
+        .where(F.col("return_count") > 0)
+    )

@@ -12,13 +12,15 @@ from candlemill.operators.series import DAILY, Series
 from candlemill.sources.scratch import materialize
 
 
-def join_by_date(rows: DataFrame, per_date: DataFrame, on: str = "date") -> DataFrame:
-    """Inner-join a table of one row per calendar day.
+def join_by_date(
+    rows: DataFrame, per_date: DataFrame, on: str = "date", how: str = "inner"
+) -> DataFrame:
+    """Join a table of one row per calendar day.
 
     The calendar bounds that table whatever the size of the market, so it is broadcast. ``rows``
     keep their partitioning, and a date that holds a large share of them does no harm.
     """
-    return rows.join(F.broadcast(per_date), on)
+    return rows.join(F.broadcast(per_date), on, how)
 
 
 def salted_join(
@@ -35,15 +37,25 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_aggregate(
-    rows: DataFrame, aggregate: DataFrame, on: str | list[str], how: str = "inner"
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join an aggregate of unknown size to rows in which one key may be very frequent.
+    """Join a lookup to rows in which one key may be very frequent.
 
-    The aggregate is stored first. Spark then knows its size and broadcasts it only if it is small.
-    Otherwise it splits a hot key's partition, which it cannot do next to a running aggregation.
+    The lookup is broadcast if its size is within the session's threshold, and salted otherwise.
     """
-    return rows.join(materialize(aggregate), on, how)
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(size)) <= limit:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """:func:`join_lookup` with an aggregate, which is stored first so that its size is known."""
+    return join_lookup(rows, materialize(aggregate), keys, spread_by, how)
 
 
 def as_of_join(

@@ -9,7 +9,7 @@ spread, never a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from candlemill.execution import shuffle_partitions
 from candlemill.functions.columns import computed_once
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.series import Series
+from candlemill.operators.smoothing import DecayingSum, add_decaying_sums
 
 # The column that holds a row's range. It is null in a series that stays whole.
 RANGE = "range_no"
@@ -116,20 +117,49 @@ class SplitSeries:
         inside = rows.withColumns({name: scan.inside_range for name, scan in scans.items()})
         if self.range_no is None:
             return inside
-        carried = F.struct(*(scan.from_other_ranges.alias(name) for name, scan in scans.items()))
+        carried = {name: scan.from_other_ranges for name, scan in scans.items()}
+        merged = {
+            name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
+        }
+        return self._with_summaries(inside, rows, carried).withColumns(merged).drop("_carried")
+
+    def with_decaying_sums(self, rows: DataFrame, **sums: DecayingSum) -> DataFrame:
+        """Add decaying sums over the whole series. Every earlier range counts, at its true age."""
+        numbered = rows.withColumn("_age", self.ranges.position())
+        inside = add_decaying_sums(numbered, self.ranges, "_age", sums)
+        if self.range_no is None:
+            return inside.drop("_age")
+        ends = F.collect_list(F.max(F.struct("_age", *sums))).over(self._summaries.earlier)
+
+        def total_before(name: str, rate: float) -> Column:
+            def extend(total: Column, end: Column) -> Column:
+                return total * F.pow(rate, end["_age"]) + end[name]
+
+            return F.aggregate(ends, F.lit(0.0), extend)
+
+        carried = {name: total_before(name, rate) for name, (_, rate) in sums.items()}
+        merged = {
+            name: F.col(name) + F.coalesce(F.col("_carried")[name] * F.pow(rate, "_age"), F.lit(0.0))
+            for name, (_, rate) in sums.items()
+        }
+        joined = self._with_summaries(inside, inside, carried)
+        return joined.withColumns(merged).drop("_age", "_carried")
+
+    def _with_summaries(
+        self, rows: DataFrame, source: DataFrame, carried: Mapping[str, Column]
+    ) -> DataFrame:
+        """Add as struct ``_carried`` what is computed over the cut ranges of ``source``."""
+        fields = F.struct(*(value.alias(name) for name, value in carried.items()))
         # Fields of a struct compare null-safely, so a null key is a series like any other.
         range_key = F.struct(*self.ranges.keys)
         summaries = (
-            rows.where(self.is_cut)
+            source.where(self.is_cut)
             .groupBy(*self.ranges.keys)
-            .agg(carried.alias("_carried"))
+            .agg(fields.alias("_carried"))
             .select(range_key.alias("_range"), "_carried")
         )
-        joined = inside.join(F.broadcast(summaries), range_key == F.col("_range"), "left")
-        merged = {
-            name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
-        }
-        return joined.withColumns(merged).drop("_range", "_carried")
+        joined = rows.join(F.broadcast(summaries), range_key == F.col("_range"), "left")
+        return joined.drop("_range")
 
     def with_lead_in(self, rows: DataFrame, length: int) -> DataFrame:
         """Start each range with copies, marked ``is_lead_in``, of the ``length`` rows before it.

@@ -145,7 +145,7 @@ def _solve_across_tasks(members: DataFrame, shrinkage: float) -> DataFrame:
         .select("universe_id", "members.ticker", amount.alias("amount"))
     )
     totals = amounts.groupBy("universe_id").agg(F.sum("amount").alias("total"))
-    return join_aggregate(amounts, totals, "universe_id").select(
+    return join_aggregate(amounts, totals, ["universe_id"], "ticker").select(
         "universe_id", "ticker", (F.col("amount") / F.col("total")).alias("weight")
     )
 

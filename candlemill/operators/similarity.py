@@ -67,7 +67,7 @@ def _cut_crowded_cells(placed: DataFrame, block_members: int) -> DataFrame:
         .where(F.col("block_count") > 1)
     )
     return (
-        join_aggregate(placed, crowded, _CELL, "left")
+        join_aggregate(placed, crowded, _CELL, "ticker", "left")
         .fillna({"block_count": 1})
         .withColumn("block", F.pmod(F.xxhash64("ticker"), "block_count"))
     )

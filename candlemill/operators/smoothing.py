@@ -3,8 +3,9 @@
 A window cannot read its own previous result, but ``y[t] = rate * y[t-1] + term[t]`` equals a
 running sum of ``term[t] / rate**t``, scaled back by ``rate**t``. Those weights would overflow in a
 long series, so it is cut into blocks that span as much of the double range as is safe. Each block
-also takes over the last block total before it; anything older weighs less than 1e-200. A sum that
-decays below the smallest double keeps its sign instead of becoming zero.
+takes over the last block total before it, at its true age. What lies a whole block before that
+weighs under 1e-200, which no sum of doubles can register. A sum that decays below the smallest
+double keeps its sign, and :func:`keep_ratio` keeps the ratio of two.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from candlemill.operators.series import Series
 # Inside a block the weights run from 1 / _HEAVIEST_WEIGHT to _HEAVIEST_WEIGHT.
 _HEAVIEST_WEIGHT = 1e250
 _NEGLIGIBLE_WEIGHT = 1e-200
+_FAINTEST_TOTAL = 1e-150
 
 
 class DecayingSum(NamedTuple):
@@ -53,6 +55,26 @@ def add_decaying_sums(
     return rows
 
 
+def keep_ratio(rows: DataFrame, series: Series, has_term: Column, *names: str) -> DataFrame:
+    """Stop non-negative sums of one rate from fading away between the rows that add a term.
+
+    Their ratio does not change in between. So once their total is too faint to matter to any later
+    term, they are held at that total, in the ratio that they had after the last one.
+    """
+    last = F.last(F.when(has_term, F.struct(*names)), ignorenulls=True).over(series.so_far)
+    held = F.col("_held")
+    held_total = sum(held[name] for name in names)
+    is_faint = (sum(map(F.col, names)) < _FAINTEST_TOTAL) & (held_total > 0)
+
+    def kept(name: str) -> Column:
+        share = held[name] / held_total * _FAINTEST_TOTAL
+        smallest = F.signum(held[name]) * sys.float_info.min
+        return F.when(is_faint, F.greatest(share, smallest)).otherwise(F.col(name))
+
+    restored = rows.withColumn("_held", last).withColumns({name: kept(name) for name in names})
+    return restored.drop("_held")
+
+
 def _sum_in_blocks(
     rows: DataFrame,
     keys: tuple[str, ...],
@@ -79,13 +101,15 @@ def _sum_in_blocks(
     )
 
     def last_block_total(name: str) -> Column:
-        total = F.when((offset == block_rows - 1) & (F.col(name) != 0), F.col(name))
-        return F.coalesce(F.last(total, ignorenulls=True).over(earlier_rows), F.lit(0.0))
+        total = F.when((offset == block_rows - 1) & (F.col(name) != 0), F.struct("_block", name))
+        return F.last(total, ignorenulls=True).over(earlier_rows)
 
     def unscaled(name: str, rate: float) -> Column:
-        inherited = F.col(f"_inherited_{name}")
-        # rate ** block_rows would underflow as one factor.
-        carried = inherited * rate**half_block * rate**half_block
+        source = F.col(f"_inherited_{name}")
+        inherited = F.coalesce(source[name], F.lit(0.0))
+        # The whole decay would underflow as one factor.
+        half_decay = F.pow(rate**half_block, F.col("_block") - source["_block"])
+        carried = F.coalesce(source[name] * half_decay * half_decay, F.lit(0.0))
         total = (F.col(name) + carried) / F.col(weights[rate])
         return F.when(total == 0, F.signum(inherited) * sys.float_info.min).otherwise(total)
 
