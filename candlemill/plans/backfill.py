@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.execution import shuffle_partitions
 from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback, is_weekday, weekdays_between
 from candlemill.operators.indicators import add_returns
 from candlemill.operators.quality import DEFAULT_LIMITS
@@ -16,6 +15,7 @@ from candlemill.operators.series import Series
 from candlemill.operators.summaries import summarize_returns
 from candlemill.schemas import DATE, DOUBLE, LONG, STRING, schema
 from candlemill.sources.tables import StoredTable
+from candlemill.sources.write_log import Partition
 
 MONTHLY_RETURNS = schema(
     run_date=DATE,
@@ -28,7 +28,6 @@ MONTHLY_RETURNS = schema(
 )
 
 _FEWEST_WEEKDAYS_IN_A_MONTH = 20
-_ROWS_PER_FILE = 2_000_000
 
 
 class ReturnsBackfill:
@@ -42,11 +41,8 @@ class ReturnsBackfill:
 
     def run_all(self, bars: DataFrame) -> None:
         """Compute every first of a month up to the latest bar, all in one pass."""
-        latest, tickers = bars.select(F.max("date"), F.approx_count_distinct("ticker")).first()
-        summaries = self._summaries(bars).where(F.col("run_date") <= F.lit(latest))
-        # A run date gets as few files as its size allows, and the dates are written side by side.
-        file_no = F.pmod(F.xxhash64("ticker"), F.lit(tickers // _ROWS_PER_FILE + 1))
-        self.table.replace(summaries.repartition(shuffle_partitions(bars), "run_date", file_no))
+        latest = bars.select(F.max("date")).first()[0]
+        self.table.replace(self._summaries(bars).where(F.col("run_date") <= F.lit(latest)))
 
     def rerun(self, bars: DataFrame, run_dates: Collection[date]) -> None:
         """Compute some firsts of a month again, replacing only their rows."""
@@ -54,7 +50,8 @@ class ReturnsBackfill:
             raise ValueError("Give at least one run date, each the first of a month.")
         first_day = Lookback(min(run_dates), self.lookback_days).first_day
         summaries = self._summaries(bars.where(F.col("date").between(first_day, max(run_dates))))
-        self.table.replace_periods(summaries.where(F.col("run_date").isin(*run_dates)), run_dates)
+        wanted = summaries.where(F.col("run_date").isin(*run_dates))
+        self.table.replace_partitions(wanted, list(map(Partition, run_dates)))
 
     def _summaries(self, bars: DataFrame) -> DataFrame:
         months = F.sequence(F.lit(1), F.lit(self.lookback_days // _FEWEST_WEEKDAYS_IN_A_MONTH + 1))

@@ -7,56 +7,49 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.execution import run_together
+from candlemill.execution import cached, run_together
 from candlemill.operators.deliveries import sound_deliveries, unsound_deliveries, winning_deliveries
 from candlemill.schemas import BAR_KEY, DAILY_BARS, QUARANTINE, STRING, schema
-from candlemill.sources.tables import StoredTable
+from candlemill.sources.ledger import Ledger
+from candlemill.sources.tables import StoredTable, buckets_for
 
 
 class BarHistory:
-    """One row per ticker and date under ``root``, partitioned by the ``grain`` of its date.
+    """One row per ticker and date under ``root``, partitioned by month and ticker bucket.
 
     ``action`` says how a row got there: ``kept`` from the first load, ``inserted`` or ``updated``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "year") -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.bars = StoredTable(
-            spark, f"{root}/bars", schema(*DAILY_BARS, action=STRING), F.trunc("date", grain)
-        )
-        self.quarantine = StoredTable(spark, f"{root}/quarantine", QUARANTINE)
+        columns, month = schema(*DAILY_BARS, action=STRING), F.trunc("date", "month")
+        self.bars = StoredTable(spark, f"{root}/bars", columns, month, bucket_key="ticker")
+        self.quarantine = Ledger(spark, f"{root}/quarantine", QUARANTINE, "bar_id")
 
-    def load(self, bars: DataFrame) -> None:
-        """Start the history afresh."""
-        kept = bars.withColumns({"action": F.lit("kept"), "period": self.bars.period})
-        # Without the rebalance, every input split would leave a small file in every period.
-        self.bars.replace(kept.hint("rebalance", "period"))
+    def load(self, bars: DataFrame, buckets: int | None = None) -> None:
+        """Start the history afresh. By default, the number of tickers sets that of ``buckets``."""
+        kept = bars.withColumn("action", F.lit("kept"))
+        self.bars.replace(kept, buckets=buckets or buckets_for(bars, "ticker"))
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Merge the sound deliveries and quarantine the rest. Doing so twice changes nothing."""
+        """Merge the sound deliveries and quarantine the rest.
+
+        Only partitions in which a bar changes are rewritten, so doing it twice rewrites none.
+        """
         run_together(
             self.spark,
-            partial(self.bars.merge, sound_deliveries(deliveries), _newest_versions),
-            partial(self._set_aside, unsound_deliveries(deliveries)),
+            partial(self._apply, sound_deliveries(deliveries)),
+            partial(self.quarantine.admit, unsound_deliveries(deliveries)),
         )
 
-    def _set_aside(self, unsound: DataFrame) -> None:
-        known = self.quarantine.read()
-        self.quarantine.append(unsound.distinct().join(known, "bar_id", "left_anti"))
-
-
-def _newest_versions(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each bar's winning delivery, unless the stored row was ingested at least as late."""
-
-    def keyed(bars: DataFrame, name: str) -> DataFrame:
-        return bars.select(*BAR_KEY, F.struct(*stored.drop(*BAR_KEY).columns).alias(name))
-
-    winners = winning_deliveries(deliveries).withColumn("action", F.lit("inserted"))
-    old, new = F.col("old"), F.col("new")
-    updated = F.when(new.ingested_at > old.ingested_at, new.withField("action", F.lit("updated")))
-    return (
-        keyed(stored, "old")
-        .join(keyed(winners, "new"), list(BAR_KEY), "full")
-        .withColumn("bar", F.coalesce(updated, old, new))
-        .select(*BAR_KEY, "bar.*")
-    )
+    def _apply(self, sound: DataFrame) -> None:
+        stored = self.bars.read(self.bars.partitions_of(sound))
+        stored_at = F.col("stored_at")
+        changes = (
+            winning_deliveries(sound)
+            .join(stored.select(*BAR_KEY, F.col("ingested_at").alias("stored_at")), [*BAR_KEY], "left")
+            .where(stored_at.isNull() | (F.col("ingested_at") > stored_at))
+            .withColumn("action", F.when(stored_at.isNull(), "inserted").otherwise("updated"))
+        )
+        with cached(changes):
+            self.bars.upsert(changes, BAR_KEY)

@@ -8,27 +8,36 @@ from pyspark.sql import functions as F
 from candlemill.operators.features import add_features
 from candlemill.operators.indicators import MOMENTUM_STATE
 from candlemill.operators.ranking import latest_per_key
-from candlemill.schemas import BAR_KEY, DAILY_BARS, DOUBLE, FEATURES, INT, schema
-from candlemill.sources.scratch import materialize
-from candlemill.sources.tables import StoredTable
+from candlemill.schemas import BAR_KEY, DAILY_BARS, DATE, DOUBLE, FEATURES, INT, STRING, schema
+from candlemill.sources.scratch import materialized
+from candlemill.sources.tables import StoredTable, buckets_for
 
 STORED_FEATURES = schema(
     *DAILY_BARS, *FEATURES, **dict.fromkeys(MOMENTUM_STATE, DOUBLE), computed_in_run=INT
 )
+_SPANS = schema(ticker=STRING, first_date=DATE, last_date=DATE)
 
-# The longest trailing window among the features.
+# The longest trailing window among the features, and the whole months that normally hold it.
 _CONTEXT_BARS = 50
+_CONTEXT_MONTHS = 3
 
 
 class FeatureStore:
-    """Bars with all 30 features at ``path``, partitioned by the ``grain`` of their date.
+    """Bars with all 30 features under ``root``, partitioned by month and ticker bucket.
 
     Each row also keeps the running sums behind its exponential averages and RSI. An update can
     therefore start 50 bars before a ticker's earliest new bar and still equal a full computation.
+    ``spans`` has each ticker's first and last date, which tell the few partitions that hold those
+    bars. Unless ``buckets`` is given, the first load sets it by the number of tickers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, grain: str = "year") -> None:
-        self.table = StoredTable(spark, path, STORED_FEATURES, F.trunc("date", grain))
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+        month = F.trunc("date", "month")
+        self.buckets = buckets
+        self.spans = StoredTable(spark, f"{root}/spans", _SPANS, bucket_key="ticker")
+        self.table = StoredTable(
+            spark, f"{root}/features", STORED_FEATURES, month, bucket_key="ticker"
+        )
 
     def read(self) -> DataFrame:
         """The stored bars and features."""
@@ -37,46 +46,58 @@ class FeatureStore:
     def update(self, bars: DataFrame, run_no: int) -> None:
         """Add or replace ``bars``, and recompute every later row of their tickers.
 
-        Rows that are computed get ``computed_in_run = run_no``; all others keep their values.
+        Rows that are computed get ``computed_in_run = run_no``; all others keep their values, and
+        partitions without such rows keep their files. Spans are widened first, so after a crash
+        they can only make the next update read too much.
         """
         stamp = {"computed_in_run": F.lit(run_no)}
-        stored_periods = self.table.periods()
-        if not stored_periods:
-            self.table.replace(add_features(bars).withColumns(stamp))
-            return
-        new_periods = self.table.periods_of(bars)
-        if not new_periods:
+        arrivals = bars.groupBy("ticker").agg(
+            F.min("date").alias("first_date"), F.max("date").alias("last_date")
+        )
+        if not self.table.partitions():
+            buckets = self.buckets or buckets_for(bars, "ticker")
+            self.spans.replace(arrivals, buckets=buckets)
+            self.table.replace(add_features(bars).withColumns(stamp), buckets=buckets)
             return
-
-        restarts = materialize(bars.groupBy("ticker").agg(F.min("date").alias("restart")))
-        computed = add_features(self._inputs(bars, restarts)).where(_is_affected())
-        periods = {*new_periods, *(period for period in stored_periods if period > new_periods[0])}
-        unaffected = (
-            self.table.read(periods)
-            .join(restarts, "ticker", "left")
-            .where(~_is_affected().eqNullSafe(True))
+        with materialized(self._plan(arrivals)) as plan:
+            self.spans.merge(arrivals, _widened)
+            features = add_features(self._inputs(bars, plan)).where(_is_affected())
+            with materialized(features.withColumns(stamp).select(*STORED_FEATURES.names)) as changed:
+                self.table.upsert(changed, BAR_KEY)
+
+    def _plan(self, arrivals: DataFrame) -> DataFrame:
+        """Per ticker: its ``restart``, and the stored dates to read, back to enough context."""
+        restarts = arrivals.select("ticker", F.col("first_date").alias("restart"))
+        usually = F.add_months(F.trunc(F.least("restart", "last_date"), "month"), -_CONTEXT_MONTHS)
+        guess = restarts.join(self.spans.read_buckets_of(arrivals), "ticker", "left").withColumn(
+            "read_from", F.greatest("first_date", usually)
+        )
+        found = self._history(guess).where(~_is_affected()).groupBy("ticker").count()
+        enough = F.when(F.col("count") >= _CONTEXT_BARS, F.col("read_from"))
+        return guess.join(found, "ticker", "left").select(
+            "ticker", "restart", F.coalesce(enough, "first_date").alias("read_from"), "last_date"
         )
-        rows = unaffected.unionByName(computed.withColumns(stamp), allowMissingColumns=True)
-        self.table.replace_periods(rows, periods)
 
-    def _inputs(self, bars: DataFrame, restarts: DataFrame) -> DataFrame:
+    def _history(self, plan: DataFrame) -> DataFrame:
+        months = F.sequence(F.trunc("read_from", "month"), "last_date", F.expr("INTERVAL 1 MONTH"))
+        partitions = self.table.partitions_of(plan.withColumn("date", F.explode(months)))
+        stored = self.table.read(partitions).join(plan, "ticker")
+        wanted = stored.where(F.col("date") >= F.col("read_from"))
+        return wanted.select(*DAILY_BARS.names, *MOMENTUM_STATE, "restart")
+
+    def _inputs(self, bars: DataFrame, plan: DataFrame) -> DataFrame:
         """The new bars, the stored ones after them, and the context before them."""
-        history = (
-            self.table.read().select(*DAILY_BARS.names, *MOMENTUM_STATE).join(restarts, "ticker")
-        )
-        settled = history.where(~_is_affected())
-        context = latest_per_key(settled, ["ticker"], ["date"], _CONTEXT_BARS)
-        # As an anti join, Spark would run this before the filter and shuffle the whole history.
-        arrivals = bars.select(*BAR_KEY, F.lit(True).alias("is_replaced"))
-        overtaken = (
-            history.where(_is_affected())
-            .join(arrivals, list(BAR_KEY), "left")
-            .where(F.col("is_replaced").isNull())
-            .drop("is_replaced")
-        )
-        new = bars.join(restarts, "ticker")
+        history = self._history(plan)
+        context = latest_per_key(history.where(~_is_affected()), ["ticker"], ["date"], _CONTEXT_BARS)
+        overtaken = history.where(_is_affected()).join(bars, list(BAR_KEY), "left_anti")
+        new = bars.join(plan.select("ticker", "restart"), "ticker")
         return context.unionByName(overtaken).unionByName(new, allowMissingColumns=True)
 
 
 def _is_affected() -> Column:
     return F.col("date") >= F.col("restart")
+
+
+def _widened(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    both = stored.unionByName(arrivals).groupBy("ticker")
+    return both.agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))

@@ -22,7 +22,6 @@ from candlemill.operators.summaries import (
 )
 from candlemill.schemas import TICKER_META, WAREHOUSE
 from candlemill.sources.tables import StoredTable, no_rows
-from candlemill.sources.write_log import WriteLog
 
 TABLES = tuple(WAREHOUSE)
 
@@ -76,7 +75,7 @@ class Warehouse:
     def pending(self, run_time: datetime) -> list[str]:
         """The tables whose content is not from the run at ``run_time``."""
         stamp = run_stamp(run_time)
-        return [name for name, table in self.tables.items() if table.labels()[-1:] != [stamp]]
+        return [name for name, table in self.tables.items() if table.label() != stamp]
 
     def resume(self, staged: DataFrame, run_time: datetime) -> None:
         """Finish a load that stopped, leaving alone the tables it had already replaced."""
@@ -94,7 +93,7 @@ class Warehouse:
         self.create_if_absent()
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for name, table in self.tables.items():
-            (folder,) = WriteLog(self.spark, table.path).current_folders()
+            (folder,) = table.folders()
             target = {"table": f"{database}.{name}", "folder": folder}
             if self.spark.catalog.tableExists(target["table"]):
                 self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", target)

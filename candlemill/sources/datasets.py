@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.schemas import DATASETS
+from candlemill.sources.filesystem import literal_path
 
 _BAR_FILE_READERS = {
     "parquet": ("parquet", {}),
@@ -20,8 +21,8 @@ BAR_FILE_FORMATS = tuple(_BAR_FILE_READERS)
 
 
 def dataset_path(data_dir: str, name: str) -> str:
-    """Where a dataset lies, as one file or as a folder of files."""
-    return f"{data_dir}/{name}.parquet"
+    """Where Spark's readers find a dataset, as one file or as a folder of files."""
+    return literal_path(f"{data_dir}/{name}.parquet")
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,7 +51,7 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One ``feed_files`` row per file in a drop folder; the extension gives the format."""
     return (
         spark.read.format("binaryFile")
-        .load(folder)
+        .load(literal_path(folder))
         .select(
             F.xxhash64("path").alias("file_id"),
             F.substring_index("path", "/", -1).alias("file_name"),

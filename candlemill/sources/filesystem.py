@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -48,15 +50,30 @@ def make_session_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
     return remove
 
 
-def move_folder(spark: SparkSession, folder: str, new_path: str) -> None:
-    """Give a folder a new path, which must not exist yet."""
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
     filesystem, target = _locate(spark, new_path)
-    if filesystem.exists(target) or not filesystem.rename(_locate(spark, folder)[1], target):
-        raise OSError(f"Could not move {folder} to {new_path}")
+    if filesystem.exists(target) or not filesystem.rename(_locate(spark, path)[1], target):
+        raise OSError(f"Could not move {path} to {new_path}")
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)
-    if not filesystem.createNewFile(location):
-        raise FileExistsError(path)
+    return filesystem.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file, which must not exist yet, appear whole or not at all."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)

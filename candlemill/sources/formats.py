@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from candlemill.sources.filesystem import literal_path
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -25,7 +27,7 @@ class FileFormat:
     def read(self, spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
         """Read files written by :meth:`writer`."""
         reader = spark.read.format(self.name).options(**self.read_options)
-        return reader.schema(schema).load(list(folders))
+        return reader.schema(schema).load(list(map(literal_path, folders)))
 
 
 # The writers' default stops at milliseconds. The readers' default takes any precision.

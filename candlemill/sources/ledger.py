@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.functions.dates import utc_date
 from candlemill.sources.tables import StoredTable
+from candlemill.sources.write_log import Partition
 
 
 class Ledger:
@@ -29,13 +30,14 @@ class Ledger:
         self.table = StoredTable(spark, path, schema, F.trunc(utc_date("ingested_at"), grain))
         self.id_column = id_column
 
-    def admit(self, rows: DataFrame, label: str) -> None:
+    def admit(self, rows: DataFrame, label: str = "") -> None:
         """Append one row for each id that the table does not hold yet."""
         new = rows.select(*self.table.schema.names).distinct()
-        if self.table.labels():
+        if self.table.version():
             periods, lowest, highest = rows.select(
                 F.collect_set(self.table.period), F.min(self.id_column), F.max(self.id_column)
             ).first()
-            held = self.table.read(periods).where(F.col(self.id_column).between(lowest, highest))
+            in_range = F.col(self.id_column).between(lowest, highest)
+            held = self.table.read(list(map(Partition, periods))).where(in_range)
             new = new.join(held, self.id_column, "left_anti")
         self.table.append(new, label)

@@ -9,18 +9,24 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.sources.filesystem import make_session_folder
+from candlemill.sources.filesystem import literal_path, make_session_folder
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without the setting."""
+    """The folder that every executor can reach.
+
+    Only a session that runs in one process may go without the setting. It gets a temporary folder,
+    which is removed when it exits.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
+    folder = f"{tempfile.gettempdir()}/candlemill-{uuid4().hex}"
+    make_session_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -53,4 +59,4 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import math
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+from itertools import chain
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.sources.filesystem import make_folder
+from candlemill.sources.filesystem import list_names, literal_path
 from candlemill.sources.formats import PARQUET, FileFormat
-from candlemill.sources.write_log import PERIOD, Mode, WriteLog, period_of
+from candlemill.sources.write_log import Commit, Folder, Partition, WriteLog
+
+DEFAULT_BUCKETS = 8
+
+# So many appends to a partition are merged into one folder, so many of those again, and so on.
+COMPACTION_FAN_IN = 8
+
+_PARTITION_COLUMN = "part"
+_ID_BLOCK_BITS, _ID_BUCKETS = 8, 1024
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,19 +41,31 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current content of any Parquet table that a job stored, with the schema of its files."""
-    folders = WriteLog(spark, path).current_folders()
+    folders = StoredTable(spark, path, StructType()).folders()
     if not folders:
-        raise FileNotFoundError(f"No finished write at {path}")
-    return spark.read.parquet(*folders)
+        raise FileNotFoundError(f"No stored rows at {path}")
+    return spark.read.parquet(*map(literal_path, folders))
+
+
+def table_by_id(spark: SparkSession, path: str, schema: StructType, id_column: str) -> StoredTable:
+    """A table in which neighbouring ids share a bucket, so that recent ones lie in few."""
+    block = F.shiftright(id_column, _ID_BLOCK_BITS)
+    return StoredTable(spark, path, schema, bucket_key=block, buckets=_ID_BUCKETS)
+
+
+def buckets_for(rows: DataFrame, key: str) -> int:
+    """A bucket count with which neither the number nor the size of buckets grows like the keys."""
+    return math.isqrt(rows.select(F.approx_count_distinct(key)).first()[0]) // 16 + 1
 
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
     """A table of declared ``schema`` under ``path``.
 
-    ``period`` is an optional non-null date expression over the table's columns. Rows are then
-    partitioned by it, so that a merge reads and rewrites only the periods it touches. A ``label``
-    names the run or batch behind a write; a restarted job uses it to see what is already done.
+    Rows may be partitioned by a ``period``, a non-null date expression, and by a hash of
+    ``bucket_key`` into ``buckets``, so that a merge reads and rewrites only what it touches. An
+    existing table keeps its bucket count. A ``label`` names the run or batch behind a write; a
+    restarted job uses it to see what is already done.
     """
 
     spark: SparkSession
@@ -49,23 +73,30 @@ class StoredTable:
     schema: StructType
     period: Column | None = None
     file_format: FileFormat = PARQUET
+    bucket_key: Column | str | None = None
+    buckets: int = DEFAULT_BUCKETS
 
     def create_if_absent(self) -> None:
         """Store the declared schema without rows, unless the table exists."""
-        if not self.labels():
+        if not self.version():
             self.replace(no_rows(self.spark, self.schema))
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole content."""
-        self._write(rows, "replace", label)
+    def replace(self, rows: DataFrame, label: str = "", buckets: int | None = None) -> None:
+        """Make ``rows`` the whole content, in another number of ``buckets`` if one is given."""
+        self._commit(rows, label, {}, buckets)
 
-    def replace_periods(self, rows: DataFrame, periods: Collection[date], label: str = "") -> None:
-        """Make ``rows`` the content of their own periods and of ``periods``; keep all others."""
-        self._write(rows, "periods", label, periods)
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], label: str = ""
+    ) -> None:
+        """Make ``rows`` the content of ``partitions``, in which they all lie; keep the others."""
+        live = self._log.newest().live
+        self._commit(rows, label, {other: live[other] for other in live.keys() - set(partitions)})
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows`` to the content."""
-        self._write(rows, "append", label)
+        """Add ``rows`` to the content. Earlier appends are compacted first, once they pile up."""
+        while self._compact_full_tiers():
+            pass
+        self._commit(rows, label, self._log.newest().live)
 
     def merge(
         self,
@@ -73,72 +104,142 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str = "",
     ) -> None:
-        """Store ``combine(stored rows, updates)`` in the periods of ``updates``."""
-        periods = self.periods_of(updates)
-        self.replace_periods(combine(self.read(periods), updates), periods, label)
+        """Store ``combine(stored rows, updates)`` in the partitions of ``updates``."""
+        partitions = self.partitions_of(updates)
+        self.replace_partitions(combine(self.read(partitions), updates), partitions, label)
+
+    def upsert(
+        self,
+        updates: DataFrame,
+        keys: Collection[str],
+        label: str = "",
+        replaced: DataFrame | None = None,
+    ) -> None:
+        """Put ``updates`` in place of the stored rows with their keys and partitions.
 
-    def upsert(self, updates: DataFrame, keys: Collection[str], label: str = "") -> None:
-        """Merge ``updates``, each in place of the stored row with its keys and period."""
+        ``replaced`` names those keys instead, if it has some that are to end up without rows.
+        """
 
-        def overwrite(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            others = stored.join(rows, list(keys), "left_anti")
-            return others.unionByName(rows.select(*self.schema.names))
+        def overwrite(stored: DataFrame, outdated: DataFrame) -> DataFrame:
+            others = stored.join(outdated, list(keys), "left_anti")
+            return others.unionByName(updates.select(*self.schema.names))
 
-        self.merge(updates, overwrite, label)
+        self.merge(updates if replaced is None else replaced, overwrite, label)
 
     def compact(self) -> None:
-        """Rewrite the content as one write, so that reads need not visit many small ones."""
-        self.replace(self.read(), *self.labels()[-1:])
-
-    def read(self, periods: Collection[date] | None = None) -> DataFrame:
-        """The current content, or that of some periods. Later writes do not affect the result."""
-        folders = self._log.current_folders()
-        if periods is not None:
-            folders = [folder for folder in folders if period_of(folder) in periods]
-        return self._read_folders(folders)
-
-    def written_as(self, label: str) -> DataFrame:
-        """The rows of the first finished write with this label."""
-        write = next(write for write in self._log.finished() if write.label == label)
-        return self._read_folders(self._log.data_folders(write))
-
-    def periods(self) -> list[date]:
-        """The stored periods."""
-        return sorted(set(map(period_of, self._log.current_folders())) - {None})
-
-    def periods_of(self, rows: DataFrame) -> list[date]:
-        """The periods that ``rows`` fall in. The calendar bounds their number."""
-        return sorted(period for (period,) in rows.select(self.period).distinct().collect())
-
-    def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [write.label for write in self._log.finished()]
-
-    def expired_folders(self) -> list[str]:
-        """Folders of finished writes that later ones superseded, for a retention job to remove."""
-        needed = {folder.rsplit(f"/{PERIOD}=", 1)[0] for folder in self._log.current_folders()}
-        return [write.folder for write in self._log.finished() if write.folder not in needed]
-
-    @property
+        """Rewrite the content as one write."""
+        self.replace(self.read(), self.label() or "")
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current content, or that of some partitions. Later writes do not affect it."""
+        return self._read_folders(self.folders(partitions))
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """All periods of the buckets that the keys of ``rows`` fall in."""
+        found = rows.select(self._bucket(self._bucket_count())).distinct().collect()
+        buckets = {bucket for (bucket,) in found}
+        return self.read([part for part in self.partitions() if part.bucket in buckets])
+
+    def last_written(self) -> DataFrame:
+        """The rows of the last write."""
+        return self._read_folders(self._located(self._log.newest().written))
+
+    def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The data folders behind :meth:`read`."""
+        live = self._log.newest().live
+        chosen = sorted(live if partitions is None else live.keys() & set(partitions))
+        return self._located(folder.path for partition in chosen for folder in live[partition])
+
+    def partitions(self) -> list[Partition]:
+        """The stored partitions."""
+        return sorted(self._log.newest().live)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` fall in. The calendar and the bucket count bound them."""
+        names = rows.select(self._partition_name(self._bucket_count())).distinct().collect()
+        return sorted(Partition.parse(name) for (name,) in names)
+
+    def label(self) -> str | None:
+        """The label of the last write, or None if there has been none."""
+        return self._log.newest().label
+
+    def version(self) -> int:
+        """A number that grows with every write, from 0."""
+        return self._log.newest().number
+
+    def expired_paths(self) -> list[str]:
+        """Superseded and abandoned folders and old commits, for a retention job to remove."""
+        commit = self._log.newest()
+        paths = chain(commit.written, (folder.path for folder in chain(*commit.live.values())))
+        unused = set(list_names(self.spark, self.path)) - {path.split("/")[0] for path in paths}
+        numbers = {name: name.partition("-")[0] for name in sorted(unused)}
+        old = (name for name, n in numbers.items() if n.isdigit() and int(n) <= commit.number)
+        return self._located(old) + self._log.superseded()
+
+    @cached_property
     def _log(self) -> WriteLog:
         return WriteLog(self.spark, self.path)
 
+    def _located(self, paths: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{path}" for path in paths]
+
+    def _bucket_count(self) -> int:
+        return self._log.newest().buckets or self.buckets
+
+    def _bucket(self, buckets: int) -> Column:
+        if self.bucket_key is None:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(self.bucket_key), F.lit(buckets))
+
+    def _partition_name(self, buckets: int) -> Column:
+        period = F.lit(str(date.min)) if self.period is None else self.period
+        return F.concat_ws("_", period, self._bucket(buckets))
+
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.file_format.read(self.spark, self.schema, folders)
 
-    def _write(
-        self, rows: DataFrame, mode: Mode, label: str, periods: Collection[date] = ()
-    ) -> None:
-        folder = self._log.next_folder(mode, label)
+    def _write(self, rows: DataFrame, number: int, buckets: int) -> dict[Partition, str]:
+        name = f"{number:06d}-{uuid4().hex[:8]}"
+        folder, prefix = f"{self.path}/{name}", f"{_PARTITION_COLUMN}="
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        if self.period is None:
+        if self.period is None and self.bucket_key is None:
             self.file_format.writer(rows).save(folder)
-        else:
-            by_period = rows.withColumn(PERIOD, self.period)
-            self.file_format.writer(by_period).partitionBy(PERIOD).save(folder)
-            # A period that ends up without rows needs a folder too, or its old rows would stay.
-            for period in periods:
-                make_folder(self.spark, f"{folder}/{PERIOD}={period}")
-        self._log.finish(folder)
+            return {Partition(): name}
+        # Without the rebalance, every task would leave a small file in every partition.
+        named = rows.withColumn(_PARTITION_COLUMN, self._partition_name(buckets))
+        writer = self.file_format.writer(named.hint("rebalance", _PARTITION_COLUMN))
+        writer.partitionBy(_PARTITION_COLUMN).save(folder)
+        parts = list_names(self.spark, folder, prefix)
+        return {Partition.parse(part.removeprefix(prefix)): f"{name}/{part}" for part in parts}
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        label: str,
+        kept: Mapping[Partition, list[Folder]],
+        buckets: int | None = None,
+    ) -> None:
+        number, buckets = self.version() + 1, buckets or self._bucket_count()
+        written = self._write(rows, number, buckets)
+        grown = {part: [*kept.get(part, []), Folder(path)] for part, path in written.items()}
+        self._log.add(Commit(number, label, buckets, list(written.values()), {**kept, **grown}))
+
+    def _compact_full_tiers(self) -> bool:
+        """Merge each partition's last folders if they fill a tier. Returns whether any did."""
+        commit = self._log.newest()
+        full = {
+            partition: tail
+            for partition, folders in commit.live.items()
+            if len(tail := folders[-COMPACTION_FAN_IN:]) == COMPACTION_FAN_IN
+            and tail[0].tier == tail[-1].tier
+        }
+        if not full:
+            return False
+        rows = self._read_folders(self._located(folder.path for folder in chain(*full.values())))
+        live = commit.live | {part: commit.live[part][:-COMPACTION_FAN_IN] for part in full}
+        for part, path in self._write(rows, commit.number + 1, commit.buckets).items():
+            live[part] = [*live[part], Folder(path, full[part][0].tier + 1)]
+        self._log.add(commit._replace(number=commit.number + 1, live=live))
+        return True

@@ -1,90 +1,96 @@
-"""The folder layout that makes a write to a table all or nothing.
+"""The record that makes a write to a table all or nothing.
 
 Spark's overwrite mode deletes the old files before it writes the new ones. Here each write goes to
-a new numbered folder instead, and counts once a marker appears beside it::
+a new folder instead, and counts once a commit names it::
 
-    dim_tickers/000001-replace-20250612_120000/part-....parquet
-    dim_tickers/000001-replace-20250612_120000.done
-    dim_tickers/000002-replace-20250613_120000/part-....parquet    (unfinished, so ignored)
+    bars/000007-5f0c2a1e/part=2025-06-01_3/part-....parquet
+    bars/_commits/000007.json
+
+A commit lists every live folder, so only the newest is ever read, however many there have been.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
+import json
 from datetime import date
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from candlemill.sources.filesystem import list_names, make_marker
+from candlemill.sources import filesystem
 
-# The partition column of a table that is split by date.
-PERIOD = "period"
 
-# A write replaces everything, replaces the periods that it has folders for, or adds to the rest.
-Mode = Literal["replace", "periods", "append"]
+class Partition(NamedTuple):
+    """The rows of one period and key bucket. A table without periods has the earliest date."""
 
-_ENTRY = re.compile(r"(?P<name>(?P<number>\d+)-(?P<mode>\w+)-?(?P<label>\w*))(?P<done>\.done)?")
+    period: date = date.min
+    bucket: int = 0
 
+    @classmethod
+    def parse(cls, name: str) -> Partition:
+        """The inverse of ``str``."""
+        period, _, bucket = name.partition("_")
+        return cls(date.fromisoformat(period), int(bucket))
 
-class Write(NamedTuple):
-    """One finished write."""
+    def __str__(self) -> str:
+        return f"{self.period}_{self.bucket}"
 
-    folder: str
-    mode: Mode
-    label: str
 
+class Folder(NamedTuple):
+    """A data folder's path within its table, and how often its rows have been compacted."""
 
-def period_of(folder: str) -> date | None:
-    """The period that a data folder holds, if it is a partition."""
-    column, _, value = folder.rpartition("/")[2].partition("=")
-    return date.fromisoformat(value) if column == PERIOD else None
+    path: str
+    tier: int = 0
 
 
-@dataclass(frozen=True)
-class WriteLog:
-    """The writes to the table at ``path``, which has one writer at a time."""
+class Commit(NamedTuple):
+    """A table after a write: that write's label and folders, and all live folders, oldest first."""
+
+    number: int
+    label: str | None
+    buckets: int | None
+    written: list[str]
+    live: dict[Partition, list[Folder]]
 
-    spark: SparkSession
-    path: str
 
-    def next_folder(self, mode: Mode, label: str) -> str:
-        """The folder for a new write."""
-        if not re.fullmatch(r"\w*", label):
-            raise ValueError(f"A label holds only letters, digits and underscores: {label!r}")
-        number = max((int(entry["number"]) for entry in self._entries()), default=0) + 1
-        return f"{self.path}/{number:06d}-{mode}-{label}".removesuffix("-")
-
-    def finish(self, folder: str) -> None:
-        """Let a write count."""
-        make_marker(self.spark, f"{folder}.done")
-
-    def finished(self) -> list[Write]:
-        """The writes that count, oldest first."""
-        return [
-            Write(f"{self.path}/{entry['name']}", entry["mode"], entry["label"])
-            for entry in sorted(self._entries(), key=lambda entry: int(entry["number"]))
-            if entry["done"]
-        ]
-
-    def data_folders(self, write: Write) -> list[str]:
-        """A write's period folders, or its own folder if it has none."""
-        periods = list_names(self.spark, write.folder, f"{PERIOD}=")
-        return [f"{write.folder}/{name}" for name in periods] or [write.folder]
-
-    def current_folders(self) -> list[str]:
-        """The data folders that no later write has replaced."""
-        current: list[str] = []
-        replaced: set[date | None] = set()
-        for write in reversed(self.finished()):
-            folders = self.data_folders(write)
-            current += [folder for folder in folders if period_of(folder) not in replaced]
-            if write.mode == "replace":
-                break
-            if write.mode == "periods":
-                replaced.update(map(period_of, folders))
-        return current
-
-    def _entries(self) -> list[re.Match]:
-        return list(filter(None, map(_ENTRY.fullmatch, list_names(self.spark, self.path))))
+class WriteLog:
+    """The commits to the table at ``path``, which has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.folder = spark, f"{path}/_commits"
+        self._known = Commit(0, None, None, [], {})
+
+    def newest(self) -> Commit:
+        """The last commit, numbered 0 if there is none. The log is listed only if it has moved."""
+        is_current = filesystem.exists(self.spark, self._file(self._known.number))
+        if not is_current or filesystem.exists(self.spark, self._file(self._known.number + 1)):
+            self._known = self._read(max(self._numbers(), default=0))
+        return self._known
+
+    def add(self, commit: Commit) -> None:
+        """Let a write count. This fails if another writer has taken the commit's number."""
+        live = {str(partition): folders for partition, folders in commit.live.items()}
+        text = json.dumps(commit._asdict() | {"live": live})
+        filesystem.publish_text(self.spark, self._file(commit.number), text)
+        self._known = commit
+
+    def superseded(self) -> list[str]:
+        """The files of all commits but the newest."""
+        return [self._file(number) for number in sorted(self._numbers())[:-1]]
+
+    def _file(self, number: int) -> str:
+        return f"{self.folder}/{number:06d}.json"
+
+    def _numbers(self) -> list[int]:
+        names = filesystem.list_names(self.spark, self.folder)
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+    def _read(self, number: int) -> Commit:
+        if not number:
+            return Commit(0, None, None, [], {})
+        commit = Commit(**json.loads(filesystem.read_text(self.spark, self._file(number))))
+        live = {
+            Partition.parse(name): [Folder(*folder) for folder in folders]
+            for name, folders in commit.live.items()
+        }
+        return commit._replace(live=live)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,38 +18,42 @@ from candlemill.operators.intraday import (
     is_traded,
     slice_anomalies,
 )
+from candlemill.operators.joins import join_lookup
 from candlemill.operators.ranking import latest_per_key
-from candlemill.schemas import DOUBLE, INTRADAY_BARS, LONG, columns_of, schema
-from candlemill.sources.tables import StoredTable, no_rows
+from candlemill.schemas import BOOLEAN, DOUBLE, INTRADAY_BARS, columns_of, schema
+from candlemill.sources.tables import DEFAULT_BUCKETS, StoredTable, no_rows
 from candlemill.streaming.jobs import StreamingJob, each_batch
 
 ALERTS = schema(*columns_of(INTRADAY_BARS, *SLICE_KEY), return_zscore=DOUBLE, volume_zscore=DOUBLE)
 
-_BEFORE_ALL = -(2**63)
-
 
 class AnomalyAlerts(StreamingJob):
     """Appends to ``alerts``, for good, each slice that stands out from its ticker's last 30.
 
-    Batches must follow ``ingested_at``. A slice is scored once the feed's clock is more than
-    ``max_delay`` past it, since nothing that belongs before it can come any more. Until then it
-    waits in ``recent``, together with each ticker's last 30 scored slices. A slice that turns up
-    behind that horizon, such as a copy resent much later, goes to ``stragglers``.
+    Batches must follow ``ingested_at``. A slice stays in ``waiting`` until that clock is more than
+    ``max_delay`` past it, since only then can nothing come that belongs before it. ``context`` has
+    each ticker's last 30 scored slices, and a batch rewrites only the buckets of its own tickers. A
+    slice that turns up behind its ticker's context, such as a late copy, goes to ``stragglers``.
 
-    The state is a table rather than per-key streaming state, which would push all slices of a busy
-    ticker through one task.
+    The state is in tables rather than per-key streaming state, which would push all slices of a
+    busy ticker through one task.
     """
 
     READS = columns_of(INTRADAY_BARS, *SLICE_KEY, "close", "volume", "ingested_at")
 
     def __init__(
-        self, spark: SparkSession, root: str, max_delay: timedelta = timedelta(minutes=10)
+        self,
+        spark: SparkSession,
+        root: str,
+        max_delay: timedelta = timedelta(minutes=10),
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         super().__init__(spark, root)
         self.max_delay = max_delay
         self.alerts = StoredTable(spark, f"{root}/alerts", ALERTS)
         self.stragglers = StoredTable(spark, f"{root}/stragglers", self.READS)
-        self.recent = StoredTable(spark, f"{root}/recent", schema(*self.READS, horizon=LONG))
+        self.waiting = StoredTable(spark, f"{root}/waiting", schema(*self.READS, is_scored=BOOLEAN))
+        self.context = self.per_ticker_table("context", self.READS, buckets)
 
     def writer(self, slices: DataFrame) -> DataStreamWriter:
         trades = slices.where(is_traded() & arrived_within(self.max_delay))
@@ -58,42 +62,49 @@ class AnomalyAlerts(StreamingJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def process(self, trades: DataFrame, label: str) -> None:
-        """Take in one micro-batch and score what it makes final."""
-        horizon = F.unix_micros(F.max("ingested_at") - self.max_delay)
-        self._advance(trades, horizon, label)
-
     def flush(self) -> None:
-        """Score the waiting slices, once the feed has closed and the query is stopped."""
-        label = f"flush_{len(self.recent.labels())}"
-        self._advance(no_rows(self.spark, self.READS), F.unix_micros(F.max("bar_time")) + 1, label)
+        """Score the waiting slices, once the feed has closed and the query has stopped cleanly.
+
+        One stamped later than the feed's clock keeps waiting for its place in the context, so it
+        cannot shut out the slices that come when the feed reopens.
+        """
+        label = f"flush_{self.waiting.version()}"
+        self.process(no_rows(self.spark, self.READS), label, is_flush=True)
 
-    def _advance(self, trades: DataFrame, next_horizon: Column, label: str) -> None:
-        """``recent`` is written last, so a repeat of a failed step starts from the same state."""
-        if label in self.recent.labels():
+    def process(self, trades: DataFrame, label: str, is_flush: bool = False) -> None:
+        """Take in one micro-batch. ``waiting`` is written last, so a repeat sees the same slices."""
+        if self.waiting.label() == label:
             return
-        recent = self.recent.read()
-        time = F.unix_micros("bar_time")
-        old_horizon = F.coalesce(F.max("horizon"), F.lit(_BEFORE_ALL))
-        scored_until, horizon, has_stragglers = (
-            recent.unionByName(trades, allowMissingColumns=True)
-            .select(
-                old_horizon,
-                F.greatest(old_horizon, next_horizon),
-                F.min(F.when(F.col("horizon").isNull(), time)) < old_horizon,
-            )
-            .first()
-        )
-        known = recent.drop("horizon").unionByName(trades.where(time >= scored_until)).distinct()
-        with cached(known):
-            final = known.where(time < horizon)
-            alerts = slice_anomalies(final).where(time >= scored_until)
-            writes = {self.alerts: partial(self.alerts.append, alerts)}
-            if has_stragglers:
-                behind = trades.where(time < scored_until)
-                writes[self.stragglers] = partial(self.stragglers.append, behind)
-            self.write_once(label, writes)
-
-            context = latest_per_key(final, LIVE.keys, LIVE.order, ANOMALY_BARS)
-            kept = context.unionByName(known.where(time >= horizon))
-            self.recent.replace(kept.withColumn("horizon", F.lit(horizon)), label)
+        arrived = self.waiting.read().unionByName(trades.withColumn("is_scored", F.lit(False)))
+        clock = F.timestamp_micros(F.lit(arrived.agg(F.unix_micros(F.max("ingested_at"))).first()[0]))
+        time = F.col("bar_time")
+        is_final = time <= clock if is_flush else time < clock - self.max_delay
+
+        context = self.context.read_buckets_of(arrived)
+        with cached(self._placed(arrived, context)) as slices:
+            ahead = slices.where(~F.col("is_behind")).drop("is_behind")
+            if self.context.label() != label:
+                self._report(slices, ahead if is_flush else ahead.where(is_final), context, label)
+                self.context.merge(ahead.where(is_final).drop("is_scored"), _last_slices, label)
+            self.waiting.replace(ahead.where(~is_final), label)
+
+    def _placed(self, arrived: DataFrame, context: DataFrame) -> DataFrame:
+        """Each slice once, and whether it ``is_behind`` the last in its ticker's context."""
+        place = F.struct(*LIVE.order)
+        ends = context.groupBy("ticker").agg(F.max(place).alias("end"))
+        distinct = arrived.groupBy(*self.READS.names).agg(F.max("is_scored").alias("is_scored"))
+        is_behind = F.coalesce(place <= F.col("end"), F.lit(False)).alias("is_behind")
+        joined = join_lookup(distinct, ends, ["ticker"], "slice_id", "left")
+        return joined.select(*distinct.columns, is_behind)
+
+    def _report(self, slices: DataFrame, due: DataFrame, context: DataFrame, label: str) -> None:
+        series = context.withColumn("is_scored", F.lit(True)).unionByName(due)
+        alerts = slice_anomalies(series).where(~F.col("is_scored"))
+        writes = {self.alerts: partial(self.alerts.append, alerts)}
+        if not (behind := slices.where("is_behind")).isEmpty():
+            writes[self.stragglers] = partial(self.stragglers.append, behind)
+        self.write_once(label, writes)
+
+
+def _last_slices(context: DataFrame, scored: DataFrame) -> DataFrame:
+    return latest_per_key(context.unionByName(scored), LIVE.keys, LIVE.order, ANOMALY_BARS)

@@ -3,55 +3,95 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.bars import has_finite
-from candlemill.operators.intraday import LIVE, arrived_within, is_traded
-from candlemill.schemas import LONG, OHLCV, PRICES, STRING, TIMESTAMP, schema
-from candlemill.streaming.jobs import StreamingJob
+from candlemill.execution import cached
+from candlemill.operators.intraday import BAR_PARTS, as_bar_parts, is_complete, merge_bar_parts
+from candlemill.schemas import INTRADAY_BARS, LONG, OHLCV, STRING, TIMESTAMP, schema
+from candlemill.sources.ledger import Ledger
+from candlemill.sources.tables import StoredTable
+from candlemill.streaming.jobs import StreamingJob, each_batch
 
-CANDLES = schema(*schema(ticker=STRING, candle_start=TIMESTAMP), *OHLCV, slice_count=LONG)
+_CANDLE_KEY = schema(ticker=STRING, candle_start=TIMESTAMP)
+CANDLES = schema(*_CANDLE_KEY, *OHLCV, slice_count=LONG)
 
 
 class ClosedCandles(StreamingJob):
-    """Appends each ticker's candle of ``minutes`` once, when the watermark has passed its end.
+    """Appends each ticker's candle of ``minutes`` once, ``grace_minutes`` after its end.
 
-    Batches must follow ``ingested_at``. A slice counts if it was ingested at most ``grace_minutes``
-    after its time. One stamped in the future is ignored, so that it cannot close candles early.
-    The watermark also bounds the state, which holds only recent ids and open candles.
+    Time is that of ``ingested_at``, which batches should follow. No slice is lost: each is in a
+    closed candle, in one of :meth:`open_candles`, or among the :meth:`rejected`.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, minutes: int = 30, grace_minutes: int = 10
     ) -> None:
         super().__init__(spark, root)
-        self.minutes, self.grace_minutes = minutes, grace_minutes
+        self.width, self.grace = timedelta(minutes=minutes), timedelta(minutes=grace_minutes)
+        with_reason = schema(*INTRADAY_BARS, reason=STRING)
+        self.slices = Ledger(spark, f"{root}/slices", with_reason, "slice_id")
+        self.candles = StoredTable(spark, f"{root}/candles", CANDLES)
+        # The open candles, and a row without a ticker before whose start all candles are closed.
+        self.pending = StoredTable(spark, f"{root}/pending", schema(*_CANDLE_KEY, *BAR_PARTS))
 
     def writer(self, slices: DataFrame) -> DataStreamWriter:
-        is_timely = arrived_within(timedelta(minutes=self.grace_minutes)) & (
-            F.col("bar_time") <= F.col("ingested_at")
-        )
-        place = F.struct(*LIVE.order)
-        candles = (
-            slices.where(is_traded() & has_finite(*PRICES) & is_timely)
-            .withWatermark("bar_time", f"{self.grace_minutes} minutes")
-            .dropDuplicatesWithinWatermark(["slice_id"])
-            .groupBy("ticker", F.window("bar_time", f"{self.minutes} minutes"))
-            .agg(
-                F.min_by("open", place).alias("open"),
-                F.max("high").alias("high"),
-                F.min("low").alias("low"),
-                F.max_by("close", place).alias("close"),
-                F.sum("volume").alias("volume"),
-                F.count("*").alias("slice_count"),
-            )
-            .withColumn("candle_start", F.col("window.start"))
-            .select(*CANDLES.names)
-        )
-        return candles.writeStream.format("parquet").option("path", f"{self.root}/candles")
+        return each_batch(slices, self.process)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(CANDLES).parquet(f"{self.root}/candles")
+        return self.candles.read()
+
+    def open_candles(self) -> DataFrame:
+        """The candles that can still change."""
+        return self.pending.read().dropna(subset="ticker").select(*CANDLES.names)
+
+    def rejected(self) -> DataFrame:
+        """The slices in no candle. The ``reason`` is ``invalid``, ``future`` or ``too_late``."""
+        return self.slices.table.read().dropna(subset="reason")
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        """Take in one micro-batch. ``pending`` is written last, so a repeat starts afresh."""
+        if self.pending.label() == label:
+            return
+        pending = self.pending.read()
+        closed_until = _latest(pending.where(F.col("ticker").isNull()), F.col("candle_start"))
+        start = self._start_of(F.col("bar_time"))
+        earliest_open = self._start_of(F.col("ingested_at") - self.grace)
+        reason = (
+            F.when(~is_complete(), "invalid")
+            .when(F.col("bar_time") > F.col("ingested_at"), "future")
+            .when(start < F.greatest(earliest_open, closed_until), "too_late")
+        )
+        admit = partial(self.slices.admit, batch.withColumn("reason", reason))
+        self.write_once(label, {self.slices.table: admit})
+        new = self.slices.table.last_written().where(F.col("reason").isNull())
+        parts = as_bar_parts(new.withColumn("candle_start", start), _CANDLE_KEY.names)
+        horizon = F.greatest(closed_until, _latest(batch, earliest_open))
+        self._close(pending.unionByName(parts), horizon, label)
+
+    def flush(self) -> None:
+        """Close the open candles, once the feed has closed and the query has stopped cleanly."""
+        pending, start = self.pending.read(), F.col("candle_start")
+        end = F.when(F.col("ticker").isNull(), start).otherwise(start + self.width)
+        self._close(pending, _latest(pending, end), f"flush_{self.pending.version()}")
+
+    def _start_of(self, time: Column) -> Column:
+        seconds = int(self.width.total_seconds())
+        return F.timestamp_seconds(F.floor(F.unix_seconds(time) / seconds) * seconds)
+
+    def _close(self, parts: DataFrame, horizon: Column, label: str) -> None:
+        is_closed = F.col("candle_start") < horizon
+        mark = self.spark.range(1, numPartitions=1).select(horizon.alias("candle_start"))
+        with cached(merge_bar_parts(parts.dropna(subset="ticker"), _CANDLE_KEY.names)) as candles:
+            append = partial(self.candles.append, candles.where(is_closed))
+            self.write_once(label, {self.candles: append})
+            still_open = candles.where(~is_closed).unionByName(mark, allowMissingColumns=True)
+            self.pending.replace(still_open, label)
+
+
+def _latest(rows: DataFrame, time: Column) -> Column:
+    """The highest ``time`` among ``rows`` as a literal; null if there are none."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(time))).first()[0]))

@@ -20,6 +20,7 @@ from candlemill.operators.deliveries import (
 )
 from candlemill.operators.extract import tag_sector
 from candlemill.operators.indicators import add_momentum, add_returns, moving_average
+from candlemill.operators.joins import join_lookup
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.rolling import add_rolling
 from candlemill.schemas import (
@@ -37,10 +38,10 @@ from candlemill.schemas import (
     columns_of,
     schema,
 )
+from candlemill.sources.ledger import Ledger
 from candlemill.sources.scratch import materialized
-from candlemill.sources.tables import StoredTable
+from candlemill.sources.tables import DEFAULT_BUCKETS, StoredTable, table_by_id
 from candlemill.streaming.jobs import StreamingJob, each_batch
-from candlemill.streaming.ledger import Ledger
 
 TREND_SIGNALS = schema(
     ticker=STRING,
@@ -89,7 +90,7 @@ class BarIngest(StreamingJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Land one micro-batch."""
-        tagged = tag_sector(sound_deliveries(batch), self.sectors)
+        tagged = tag_sector(sound_deliveries(batch), self.sectors, spread_by="bar_id")
         self.write_once(
             label,
             {
@@ -103,14 +104,17 @@ class SignalRefresh(StreamingJob):
     """Keeps each bar's winning delivery in ``bars`` and each ticker's trend in ``signals``.
 
     A correction to an old bar moves every later average, so the tickers that a batch changed are
-    recomputed from their stored bars. Other tickers, and months without deliveries, are left alone.
+    recomputed from their stored bars. Other ticker buckets are neither read nor written, and months
+    without deliveries are not rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(spark, root)
-        winners = schema(*TYPED_DELIVERIES, changed_by=STRING)
-        self.bars = StoredTable(spark, f"{root}/bars", winners, F.trunc("date", "month"))
-        self.signals = StoredTable(spark, f"{root}/signals", TREND_SIGNALS)
+        winners, month = schema(*TYPED_DELIVERIES, changed_by=STRING), F.trunc("date", "month")
+        self.bars = StoredTable(
+            spark, f"{root}/bars", winners, month, bucket_key="ticker", buckets=buckets
+        )
+        self.signals = self.per_ticker_table("signals", TREND_SIGNALS, buckets)
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return each_batch(sound_deliveries(deliveries), self.process)
@@ -133,15 +137,13 @@ class SignalRefresh(StreamingJob):
         return latest_per_key(rows, BAR_KEY, (*DELIVERY_ORDER, "is_stored"))
 
     def _refresh(self, label: str) -> None:
-        rewritten = self.bars.written_as(label)
-        changed = rewritten.where(F.col("changed_by") == label).select("ticker").distinct()
-        histories = add_returns(self.bars.read().join(changed, "ticker", "left_semi"))
-        trends = add_rolling(add_momentum(histories), moving_average).withColumnsRenamed(
-            {"bar_no": "bar_count", "date": "latest_date", "close": "latest_close"}
-        )
-        latest = latest_per_key(trends.select(*TREND_SIGNALS.names), ("ticker",), ("latest_date",))
-        unchanged = self.signals.read().join(changed, "ticker", "left_anti")
-        self.signals.replace(unchanged.unionByName(latest), label)
+        changed = self.bars.last_written().where(F.col("changed_by") == label).select("ticker")
+        histories = self.bars.read_buckets_of(changed).join(changed, "ticker", "left_semi")
+        trends = add_rolling(add_momentum(add_returns(histories)), moving_average)
+        names = {"bar_no": "bar_count", "date": "latest_date", "close": "latest_close"}
+        signals = trends.withColumnsRenamed(names).select(*TREND_SIGNALS.names)
+        latest = latest_per_key(signals, ("ticker",), ("latest_date",))
+        self.signals.upsert(latest, ["ticker"], label, replaced=changed)
 
 
 class QualityMonitor(StreamingJob):
@@ -198,9 +200,8 @@ class ExtractDeadlines(StreamingJob):
         super().__init__(spark, root)
         self.allowance = allowance
         self.deliveries = Ledger(spark, f"{root}/deliveries", self.READS, "bar_id")
-        self.tallies = StoredTable(spark, f"{root}/tallies", DELIVERY_TALLIES)
-        month = F.trunc(utc_date("started_at"), "month")
-        self.status = StoredTable(spark, f"{root}/status", EXTRACT_STATUS, month)
+        self.tallies = table_by_id(spark, f"{root}/tallies", DELIVERY_TALLIES, "extract_id")
+        self.status = table_by_id(spark, f"{root}/status", EXTRACT_STATUS, "extract_id")
 
     def writer(self, runs: DataFrame, deliveries: DataFrame) -> DataStreamWriter:
         events = runs.select("extract_id", "started_at").unionByName(
@@ -215,7 +216,7 @@ class ExtractDeadlines(StreamingJob):
         """Tally one micro-batch's deliveries, then update the extracts that it mentions."""
         admit = partial(self.deliveries.admit, events.dropna(subset="bar_id"))
         self.write_once(label, {self.deliveries.table: admit})
-        new = self.deliveries.table.written_as(label)
+        new = self.deliveries.table.last_written()
         tallies = new.groupBy("extract_id", "ingested_at").count()
         self.write_once(label, {self.tallies: partial(self.tallies.append, tallies)})
         self.write_once(label, {self.status: partial(self._update_status, events)})
@@ -223,7 +224,7 @@ class ExtractDeadlines(StreamingJob):
     def _update_status(self, events: DataFrame, label: str) -> None:
         mentioned = events.groupBy("extract_id").agg(F.max("started_at").alias("announced"))
         runs = (
-            mentioned.join(self.status.read(), "extract_id", "left")
+            mentioned.join(self.status.read_buckets_of(events), "extract_id", "left")
             .select("extract_id", F.coalesce("started_at", "announced").alias("started_at"))
             .dropna(subset="started_at")
         )
@@ -234,10 +235,8 @@ class ExtractDeadlines(StreamingJob):
         is_late = F.col("ingested_at") > F.col("started_at") + self.allowance
         late_bars = F.sum(F.when(is_late, F.col("count")).otherwise(0))
         verdict = F.when(F.count("count") == 0, "missing").when(late_bars > 0, "late")
-        # An outer join would do, but Spark can split a very large extract only in an inner one.
         return (
-            self.tallies.read()
-            .join(runs, "extract_id")
+            join_lookup(self.tallies.read_buckets_of(runs), runs, ["extract_id"], "ingested_at")
             .unionByName(runs, allowMissingColumns=True)
             .groupBy("extract_id", "started_at")
             .agg(

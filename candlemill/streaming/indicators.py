@@ -19,7 +19,7 @@ from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.rolling import add_rolling
 from candlemill.operators.series import DAILY
 from candlemill.schemas import BAR_KEY, DATE, DOUBLE, STRING, schema
-from candlemill.sources.tables import StoredTable
+from candlemill.sources.tables import DEFAULT_BUCKETS, StoredTable
 from candlemill.streaming.jobs import StreamingJob, each_batch
 
 LIVE_INDICATORS = schema(
@@ -39,10 +39,10 @@ class LiveIndicators(StreamingJob):
     rows already appended would be wrong; such a feed belongs in ``FeatureStore``.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(spark, root)
         self.indicators = StoredTable(spark, f"{root}/indicators", LIVE_INDICATORS)
-        self.memory = StoredTable(spark, f"{root}/memory", _MEMORY)
+        self.memory = self.per_ticker_table("memory", _MEMORY, buckets)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         return each_batch(bars.select(*BAR_KEY, "close"), self.process)
@@ -52,10 +52,11 @@ class LiveIndicators(StreamingJob):
 
     def process(self, bars: DataFrame, label: str) -> None:
         """Append one micro-batch. ``memory`` is written last, so a repeat starts afresh."""
-        if label in self.memory.labels():
+        if self.memory.label() == label:
             return
+        remembered = self.memory.read_buckets_of(bars).join(bars, "ticker", "left_semi")
         series = bars.withColumn("is_new", F.lit(True)).unionByName(
-            self.memory.read().withColumn("is_new", F.lit(False)), allowMissingColumns=True
+            remembered.withColumn("is_new", F.lit(False)), allowMissingColumns=True
         )
         is_repeat = DAILY.previous("date") == F.col("date")
         is_overtaken = F.col("is_new") & ~DAILY.following("is_new")
@@ -68,4 +69,4 @@ class LiveIndicators(StreamingJob):
             append = partial(self.indicators.append, computed.where("is_new"))
             self.write_once(label, {self.indicators: append})
             newest = latest_per_key(computed, DAILY.keys, DAILY.order, _REMEMBERED_BARS)
-            self.write_once(label, {self.memory: partial(self.memory.replace, newest)})
+            self.memory.upsert(newest, ["ticker"], label, replaced=bars)

@@ -10,6 +10,7 @@ from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from candlemill.execution import SHUFFLE_PARTITIONS, overridden, run_together, shuffle_partitions
 from candlemill.sources.tables import StoredTable
@@ -42,12 +43,17 @@ class StreamingJob(ABC):
         with overridden(self.spark, SHUFFLE_PARTITIONS, str(partitions)):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    def per_ticker_table(self, name: str, schema: StructType, buckets: int) -> StoredTable:
+        """A table in ticker buckets, of which a batch reads and rewrites only those it has."""
+        path = f"{self.root}/{name}"
+        return StoredTable(self.spark, path, schema, bucket_key="ticker", buckets=buckets)
+
     def write_once(self, label: str, writes: Mapping[StoredTable, Callable[..., None]]) -> None:
         """Run a batch's writes side by side; each takes the ``label`` as a keyword.
 
         Spark repeats a batch that failed. The labels show which of its tables were written already.
         """
-        pending = (write for table, write in writes.items() if label not in table.labels())
+        pending = (write for table, write in writes.items() if table.label() != label)
         run_together(self.spark, *(partial(write, label=label) for write in pending))
 
 

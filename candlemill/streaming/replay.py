@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import run_together, shuffle_partitions
 from candlemill.functions.numeric import flag
-from candlemill.sources.filesystem import make_folder, move_folder
+from candlemill.sources.filesystem import literal_path, make_folder, move
 from candlemill.streaming.jobs import StreamingJob
 
 Job = TypeVar("Job", bound=StreamingJob)
@@ -43,9 +43,9 @@ class Recording(NamedTuple):
         """Move one drop into the inbox, and return the inbox as a stream."""
         spark, waiting = self.rows.sparkSession, f"{folder}/waiting/drop={drop}"
         make_folder(spark, waiting)
-        move_folder(spark, waiting, f"{folder}/inbox/{drop}")
+        move(spark, waiting, f"{folder}/inbox/{drop}")
         reader = spark.readStream.schema(self.rows.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{folder}/inbox")
+        return reader.parquet(literal_path(f"{folder}/inbox"))
 
 
 def replay(make_job: Callable[[], Job], *recordings: Recording, drops: int = 3) -> Job:

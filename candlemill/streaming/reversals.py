@@ -2,69 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
-from candlemill.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, schema
-from candlemill.streaming.jobs import StreamingJob
+from candlemill.execution import cached
+from candlemill.schemas import BAR_KEY, BOOLEAN, DATE, DOUBLE, STRING, schema
+from candlemill.sources.tables import DEFAULT_BUCKETS, StoredTable
+from candlemill.streaming.jobs import StreamingJob, each_batch
 
-REVERSALS = schema(
-    ticker=STRING, date=DATE, direction=STRING, close=DOUBLE, pivot_date=DATE, pivot_close=DOUBLE
+_TURN = schema(date=DATE, direction=STRING, close=DOUBLE, pivot_date=DATE, pivot_close=DOUBLE)
+_TRENDS = schema(
+    ticker=STRING, last_date=DATE, is_rising=BOOLEAN, pivot=schema(date=DATE, close=DOUBLE)
 )
-_TURNS = schema(ticker=STRING, day=INT, direction=STRING, close=DOUBLE, pivot_day=INT, pivot=DOUBLE)
-_STATE = schema(last_day=INT, is_rising=BOOLEAN, pivot_day=INT, pivot=DOUBLE)
-
-
-def _find_turns(
-    retracement: float, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    bars = sorted(bar for rows in chunks for bar in zip(rows.day.tolist(), rows.close.tolist()))
-    last_day, is_rising, pivot_day, pivot = state.getOption or (bars[0][0] - 1, True, *bars[0])
-    if bars[0][0] <= last_day:
-        raise ValueError(f"A bar of {key[0]} is not later than those already seen.")
-    turns = []
-    for day, close in bars:
-        if close <= pivot * (1 - retracement) if is_rising else close >= pivot * (1 + retracement):
-            is_rising = not is_rising
-            turns.append((key[0], day, "up" if is_rising else "down", close, pivot_day, pivot))
-        if close > pivot if is_rising else close < pivot:
-            pivot_day, pivot = day, close
-    state.update((bars[-1][0], is_rising, pivot_day, pivot))
-    if turns:
-        yield pd.DataFrame(turns, columns=_TURNS.names)
+REVERSALS = schema(*schema(ticker=STRING), *_TURN)
 
 
 class TrendReversals(StreamingJob):
     """Appends a row whenever a close has given back ``retracement`` from the trend's best close.
 
     A ticker starts out rising. Each turn sets the level from which the next is measured, which no
-    window function can express, so this keeps four numbers of state per ticker. Batches of gated
-    daily bars must follow date order.
+    window function can express, so a batch is folded per ticker, starting from its row in
+    ``trends``. Batches of gated daily bars must follow date order.
     """
 
-    def __init__(self, spark: SparkSession, root: str, retracement: float = 0.1) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        retracement: float = 0.1,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
         super().__init__(spark, root)
         self.retracement = retracement
+        self.reversals = StoredTable(spark, f"{root}/reversals", REVERSALS)
+        self.trends = self.per_ticker_table("trends", _TRENDS, buckets)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
-        find_turns = partial(_find_turns, self.retracement)
-        turns = (
-            bars.select("ticker", F.unix_date("date").alias("day"), "close")
-            .groupBy("ticker")
-            .applyInPandasWithState(
-                find_turns, _TURNS, _STATE, "append", GroupStateTimeout.NoTimeout
-            )
-        )
-        dated = turns.withColumns(
-            {name: F.date_from_unix_date(name) for name in ("day", "pivot_day")}
-        ).toDF(*REVERSALS.names)
-        return dated.writeStream.format("parquet").option("path", f"{self.root}/reversals")
+        return each_batch(bars.select(*BAR_KEY, "close"), self.process)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(REVERSALS).parquet(f"{self.root}/reversals")
+        return self.reversals.read()
+
+    def process(self, bars: DataFrame, label: str) -> None:
+        """Append one micro-batch. ``trends`` is written last, so a repeat starts afresh."""
+        if self.trends.label() == label:
+            return
+        in_order = F.sort_array(F.collect_list(F.struct("date", "close"))).alias("bars")
+        first = F.col("bars")[0]
+        complaint = F.format_string("A bar of %s is not later than those already seen.", "ticker")
+        pivot = F.when(first.date <= F.col("last_date"), F.raise_error(complaint))
+        start = F.struct(
+            F.coalesce("is_rising", F.lit(True)).alias("is_rising"),
+            pivot.otherwise(F.coalesce("pivot", first)).alias("pivot"),
+            F.array().cast(ArrayType(_TURN)).alias("turns"),
+        )
+        walked = (
+            bars.groupBy("ticker")
+            .agg(in_order)
+            .join(self.trends.read_buckets_of(bars), "ticker", "left")
+            .withColumn("trend", F.aggregate("bars", start, self._step))
+            .select("ticker", F.array_max("bars.date").alias("last_date"), "trend.*")
+        )
+        with cached(walked):
+            append = partial(self.reversals.append, walked.select("ticker", F.inline("turns")))
+            self.write_once(label, {self.reversals: append})
+            self.trends.upsert(walked, ["ticker"], label)
+
+    def _step(self, trend: Column, bar: Column) -> Column:
+        rising, best = trend.is_rising, trend.pivot.close
+        turns = F.when(rising, bar.close <= best * (1 - self.retracement)).otherwise(
+            bar.close >= best * (1 + self.retracement)
+        )
+        improves = F.when(rising, bar.close > best).otherwise(bar.close < best)
+        direction = F.when(rising, "down").otherwise("up")
+        turn = F.struct(bar.date, direction, bar.close, trend.pivot.date, best).cast(_TURN)
+        turned = F.struct(
+            (~rising).alias("is_rising"),
+            bar.alias("pivot"),
+            F.concat(trend.turns, F.array(turn)).alias("turns"),
+        )
+        return F.when(turns, turned).when(improves, trend.withField("pivot", bar)).otherwise(trend)

@@ -7,35 +7,45 @@ order in which slices arrive cannot lose one, and the newest totals are stored w
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.functions.bars import dollar_volume, has_finite
+from candlemill.functions.bars import dollar_volume
 from candlemill.functions.dates import utc_date
 from candlemill.functions.numeric import flag
 from candlemill.operators.extract import tag_sector
-from candlemill.operators.intraday import LIVE, SLICE_KEY, arrived_within, is_placed, is_traded
+from candlemill.operators.intraday import (
+    BAR_PARTS,
+    DAILY_BAR_DELAY,
+    SLICE_KEY,
+    arrived_within,
+    as_bar_parts,
+    is_complete,
+    is_placed,
+    is_traded,
+    merge_bar_parts,
+)
 from candlemill.operators.series import Series
 from candlemill.schemas import (
     BAR_KEY,
-    BARS,
+    DATE,
     DOUBLE,
     INTRADAY_BARS,
     LONG,
-    PRICES,
     STRING,
     TIMESTAMP,
     UNKNOWN,
     columns_of,
     schema,
 )
+from candlemill.sources.ledger import Ledger
 from candlemill.sources.tables import StoredTable
+from candlemill.sources.write_log import Partition
 from candlemill.streaming.jobs import StreamingJob, each_batch
-from candlemill.streaming.ledger import Ledger
 
 SECTOR_WINDOWS = schema(
     window_start=TIMESTAMP, sector=STRING, slice_count=LONG, total_volume=LONG, dollar_volume=DOUBLE
@@ -47,8 +57,7 @@ FEED_SESSIONS = schema(
     slice_count=LONG,
     total_volume=LONG,
 )
-_SLICE_PLACE = schema(bar_time=TIMESTAMP, slice_id=LONG)
-_BARS_IN_PROGRESS = schema(*BARS, slice_count=LONG, opened=_SLICE_PLACE, closed=_SLICE_PLACE)
+_BARS_IN_PROGRESS = schema(*schema(ticker=STRING, date=DATE), *BAR_PARTS)
 
 
 class SliceRollup(StreamingJob):
@@ -80,9 +89,9 @@ class SliceRollup(StreamingJob):
     def fold(self, parts: DataFrame) -> DataFrame:
         """Combine stored totals and new parts."""
 
-    def touched_days(self, parts: DataFrame) -> list[date]:
+    def touched_days(self, parts: DataFrame) -> list[Partition]:
         """The periods of ``totals`` that ``parts`` can change."""
-        return self.totals.periods_of(parts)
+        return self.totals.partitions_of(parts)
 
     def writer(self, slices: DataFrame) -> DataStreamWriter:
         is_too_late = ~arrived_within(self.max_delay)
@@ -106,10 +115,10 @@ class SliceRollup(StreamingJob):
         self.write_once(label, {self.totals: self._fold_in})
 
     def _fold_in(self, label: str) -> None:
-        parts = self.parts(self.accepted.table.written_as(label))
+        parts = self.parts(self.accepted.table.last_written())
         days = self.touched_days(parts)
         totals = self.fold(self.totals.read(days).unionByName(parts))
-        self.totals.replace_periods(totals, days, label)
+        self.totals.replace_partitions(totals, days, label)
 
 
 def _sums(*columns: str) -> list[Column]:
@@ -120,29 +129,19 @@ class LiveDailyBars(SliceRollup):
     """Builds one bar per ticker and UTC day."""
 
     def __init__(
-        self, spark: SparkSession, root: str, max_delay: timedelta = timedelta(hours=4)
+        self, spark: SparkSession, root: str, max_delay: timedelta = DAILY_BAR_DELAY
     ) -> None:
         bars = StoredTable(spark, f"{root}/daily_bars", _BARS_IN_PROGRESS, F.col("date"))
         super().__init__(spark, root, bars, max_delay)
 
     def is_valid(self) -> Column:
-        return is_traded() & has_finite(*PRICES)
+        return is_complete()
 
     def parts(self, slices: DataFrame) -> DataFrame:
-        place = F.struct(*LIVE.order)
-        as_bar = dict(date=utc_date("bar_time"), slice_count=F.lit(1), opened=place, closed=place)
-        return slices.withColumns(as_bar).select(*_BARS_IN_PROGRESS.names)
+        return as_bar_parts(slices.withColumn("date", utc_date("bar_time")), BAR_KEY)
 
     def fold(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*BAR_KEY).agg(
-            F.min_by("open", "opened").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "closed").alias("close"),
-            *_sums("volume", "slice_count"),
-            F.min("opened").alias("opened"),
-            F.max("closed").alias("closed"),
-        )
+        return merge_bar_parts(parts, BAR_KEY)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("opened", "closed")
@@ -222,12 +221,13 @@ class FeedSessions(SliceRollup):
             .select(*FEED_SESSIONS.names)
         )
 
-    def touched_days(self, parts: DataFrame) -> list[date]:
+    def touched_days(self, parts: DataFrame) -> list[Partition]:
         """A late slice can join sessions that end on the day before it, or on any later one."""
         days, earliest = parts.select(
             F.collect_set(self.totals.period), utc_date(F.min("session_start") - self.max_silence)
         ).first()
-        return sorted({*days, *(day for day in self.totals.periods() if days and day >= earliest)})
+        later = (day for day in self.totals.partitions() if days and day.period >= earliest)
+        return sorted({*map(Partition, days), *later})
 
     def fold(self, parts: DataFrame) -> DataFrame:
         spells = Series(("ticker",), ("session_start", "session_end"))

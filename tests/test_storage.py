@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.schemas import DATE, INT, RAW_BARS, schema
+from candlemill.sources import filesystem
 from candlemill.sources.scratch import materialize, materialized, shared_root
 from candlemill.sources.snapshots import write_audit_copies
 from candlemill.sources.tables import StoredTable, read_table
+from candlemill.sources.write_log import Partition
 from tests.support import NOON, assert_same_rows, at, column, delivery, frame, setting
 
 NUMBERS = schema(date=DATE, n=INT)
@@ -24,7 +26,7 @@ def numbers(spark, day, *values):
 @pytest.fixture(params=["plain", "by month"])
 def table(request, spark, tmp_path):
     period = F.trunc("date", "month") if request.param == "by month" else None
-    return StoredTable(spark, str(tmp_path / "numbers"), NUMBERS, period)
+    return StoredTable(spark, str(tmp_path / "run[1] {a,b}*" / "numbers"), NUMBERS, period)
 
 
 def test_create_replace_append_and_compact(spark, table):
@@ -38,8 +40,9 @@ def test_create_replace_append_and_compact(spark, table):
     assert (column(table.read(), "n"), column(earlier, "n")) == ([3, 4], [1, 2])
     assert_same_rows(read_table(spark, table.path), table.read())
     table.compact()
-    assert (column(table.read(), "n"), table.labels()[-1]) == ([3, 4], "last")
-    assert len(table.expired_folders()) == 4
+    assert (column(table.read(), "n"), table.label()) == ([3, 4], "last")
+    expired = [Path(path) for path in table.expired_paths()]
+    assert [path.is_dir() for path in expired] == [True] * 4 + [False] * 4
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -47,7 +50,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = table.read().withColumn("n", F.raise_error(F.lit("lost executor")))
     with pytest.raises(Exception, match="lost executor"):
         table.replace(failing, "second")
-    assert (column(table.read(), "n"), table.labels()) == ([1], ["first"])
+    assert (column(table.read(), "n"), table.label()) == ([1], "first")
     table.replace(numbers(spark, MAY, 2), "second")
     assert column(table.read(), "n") == [2]
 
@@ -55,13 +58,48 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_periods_are_replaced_and_emptied_one_by_one(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), NUMBERS, F.trunc("date", "month"))
     table.replace(numbers(spark, MAY, 1).union(numbers(spark, JUNE, 2)))
-    may_files = table.read([MAY]).inputFiles()
+    may_files = table.read([Partition(MAY)]).inputFiles()
     table.upsert(numbers(spark, JUNE, 3), ["date"])
-    assert (column(table.read(), "n"), table.read([MAY]).inputFiles()) == ([1, 3], may_files)
-    table.replace_periods(numbers(spark, MAY), [MAY])
+    assert (column(table.read(), "n"), table.read([Partition(MAY)]).inputFiles()) == ([1, 3], may_files)
+    table.replace_partitions(numbers(spark, MAY), [Partition(MAY)])
     assert column(table.read(), "n") == [3]
 
 
+def test_appends_are_compacted_as_they_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr("candlemill.sources.tables.COMPACTION_FAN_IN", 2)
+    for n in range(7):
+        table.append(numbers(spark, MAY, n), f"batch_{n}")
+    reopened = StoredTable(spark, table.path, NUMBERS, table.period)
+    assert (column(reopened.read(), "n"), len(reopened.folders())) == (list(range(7)), 3)
+    assert (column(reopened.last_written(), "n"), reopened.label()) == ([6], "batch_6")
+
+
+def test_the_thousandth_batch_asks_no_more_of_storage_than_the_tenth(spark, table, monkeypatch):
+    def storage_calls_at(batch):
+        newest = table._log.newest()
+        for number in range(newest.number + 1, batch):
+            table._log.add(newest._replace(number=number))
+        touched = []
+        with monkeypatch.context() as patch:
+            locate = filesystem._locate
+            patch.setattr(filesystem, "_locate", lambda *at: touched.append(at[1]) or locate(*at))
+            table.label()
+            table.upsert(numbers(spark, MAY, batch), ["date"])
+        assert not any(path.endswith("_commits/*") for path in touched)
+        return len(touched)
+
+    table.replace(numbers(spark, MAY, 1))
+    assert storage_calls_at(10) == storage_calls_at(1_000)
+    assert (column(read_table(spark, table.path), "n"), table.version()) == ([1_000], 1_000)
+
+
+def test_a_table_keeps_its_bucket_count_and_sees_other_writers(spark, tmp_path):
+    first, second = (StoredTable(spark, str(tmp_path), NUMBERS, bucket_key="n", buckets=n) for n in (3, 5))
+    first.replace(numbers(spark, MAY, *range(20)))
+    second.upsert(numbers(spark, JUNE, *range(20)), ["n"])
+    assert (column(first.read(), "date"), len(first.partitions())) == ([JUNE] * 20, 3)
+
+
 def test_audit_copies_give_back_every_value(spark, tmp_path):
     # Text made up to trip a CSV or JSON reader.
     texts = [None, "", " ", " a ", 'a,"b"', '""', "\\", '\\"', "\\N", "#"]
@@ -94,7 +132,8 @@ def test_a_short_lived_intermediate_result_is_removed_after_its_block(spark):
     assert not file.parent.exists() and file.parent.parent.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))

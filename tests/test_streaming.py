@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from candlemill.queries import live_sql
 from candlemill.schemas import DAILY_BARS, DATASETS, INTRADAY_BARS
-from candlemill.sources import write_log
+from candlemill.sources import filesystem
 from candlemill.sources.datasets import read_dataset
 from candlemill.streaming.alerts import AnomalyAlerts
+from candlemill.streaming.candles import ClosedCandles
 from candlemill.streaming.deliveries import (
     BarIngest,
     ExtractDeadlines,
@@ -18,6 +19,7 @@ from candlemill.streaming.deliveries import (
     SignalRefresh,
 )
 from candlemill.streaming.indicators import LiveIndicators
+from candlemill.streaming.reversals import TrendReversals
 from candlemill.streaming.rollups import FeedSessions, LiveDailyBars, SectorTurnover
 from tests.awkward_data import awkward_market, write_datasets
 from tests.support import (
@@ -79,7 +81,10 @@ def in_order_of(name):
         (SectorTurnover, SLICES, in_any_order, "windows", "SECTOR_TURNOVER"),
         (FeedSessions, SLICES, in_any_order, "rejected", "FEED_SESSIONS"),
         (LiveIndicators, ["daily_bars"], in_order_of("date"), "memory", "INDICATORS"),
-        (AnomalyAlerts, SLICES, in_order_of("ingested_at"), "recent", "ANOMALY_ALERTS"),
+        (AnomalyAlerts, SLICES, in_order_of("ingested_at"), "context", "ANOMALY_ALERTS"),
+        (AnomalyAlerts, SLICES, in_order_of("ingested_at"), "waiting", "ANOMALY_ALERTS"),
+        (ClosedCandles, SLICES, in_order_of("ingested_at"), "pending", "CLOSED_CANDLES"),
+        (TrendReversals, ["daily_bars"], in_order_of("date"), "trends", "TREND_REVERSALS"),
     ],
 )
 def test_a_crash_between_writes_loses_and_doubles_nothing(
@@ -89,12 +94,12 @@ def test_a_crash_between_writes_loses_and_doubles_nothing(
     if job_type in (BarIngest, SectorTurnover):
         new_job = partial(new_job, read_dataset(spark, data_dir, "ticker_sectors"))
     inboxes = [Inbox(spark, tmp_path / name, DATASETS[name]) for name in datasets]
-    make_marker = write_log.make_marker
+    publish_text = filesystem.publish_text
 
-    def unless_failing(session, path):
+    def unless_failing(session, path, text):
         if f"/job/{failing_table}/" in path:
             raise OSError("storage went away")
-        make_marker(session, path)
+        publish_text(session, path, text)
 
     def deliver(half):
         for inbox, name in zip(inboxes, datasets):
@@ -104,11 +109,11 @@ def test_a_crash_between_writes_loses_and_doubles_nothing(
     run(new_job(), *inboxes)
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
-        patch.setattr(write_log, "make_marker", unless_failing)
+        patch.setattr(filesystem, "publish_text", unless_failing)
         run(new_job(), *inboxes)
     inboxes[0].drop([])
     job = run(new_job(), *inboxes)
-    if job_type is AnomalyAlerts:
+    if job_type in (AnomalyAlerts, ClosedCandles):
         job.flush()
         job.flush()
     assert_same_rows(job.result(), run_sql(data_dir, getattr(live_sql, f"STREAM_{statement}")))
@@ -147,6 +152,54 @@ def test_an_alert_waits_until_no_earlier_slice_can_come(spark, tmp_path):
     assert column(job.stragglers.read(), "slice_id") == [0]
 
 
+def test_a_slice_from_the_future_silences_nobody_after_a_flush(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", INTRADAY_BARS)
+    quiet = [live_slice(n, n % 40, ticker="AB"[n // 40]) for n in range(80)]
+    year = 365 * 1440
+    future = live_slice(90, year, delay=40 - year, ticker="A", volume=9000)
+    inbox.drop([*quiet, future])
+    run(AnomalyAlerts(spark, str(tmp_path)), inbox).flush()
+    inbox.drop([future, *(live_slice(91 + n, 1440, ticker="AB"[n], volume=9000) for n in (0, 1))])
+    job = run(AnomalyAlerts(spark, str(tmp_path)), inbox)
+    job.flush()
+    assert (column(job.result(), "slice_id"), job.stragglers.read().count()) == ([90, 91, 92], 0)
+
+
+def test_every_slice_is_in_a_closed_candle_an_open_one_or_set_aside(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", INTRADAY_BARS)
+    job = ClosedCandles(spark, str(tmp_path))
+
+    def candles(rows):
+        return [(row["close"], row["slice_count"]) for row in records(rows, "candle_start")]
+
+    first = [live_slice(1, 0, delay=39.9, close=9.5), live_slice(2, 0), live_slice(3, 30)]
+    inbox.drop([*first, live_slice(4, 5, volume=0), live_slice(5, 999, delay=-990)])
+    assert candles(run(job, inbox).result()) == []
+    inbox.drop([*first, live_slice(6, 29, delay=11)])
+    assert (candles(run(job, inbox).result()), candles(job.open_candles())) == ([(10, 2)], [(10, 1)])
+    job.flush()
+    inbox.drop([live_slice(7, 31), live_slice(8, 60, close=11.0)])
+    assert candles(run(job, inbox).result()) == [(10, 2), (10, 1)]
+    assert candles(job.open_candles()) == [(11, 1)]
+    reasons = dict(job.rejected().select("slice_id", "reason").collect())
+    assert reasons == {4: "invalid", 5: "future", 6: "too_late", 7: "too_late"}
+
+
+def test_a_trend_turns_at_exactly_the_retracement_from_its_first_best_close(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", DAILY_BARS)
+    job = TrendReversals(spark, str(tmp_path), retracement=0.25)
+    bars = history("AAA", [80, 100, 100, 76, 75, 64, 79, 80])
+    others = [bar for n in range(20) for bar in history(f"T{n}", [1], bars[0]["date"])]
+    inbox.drop([*bars[:4], *others])
+    untouched = set(run(job, inbox).trends.folders())
+    inbox.drop(bars[4:])
+    assert sorted(run(job, inbox).result().drop("ticker").collect()) == [
+        (bars[4]["date"], "down", 75, bars[1]["date"], 100),
+        (bars[7]["date"], "up", 80, bars[5]["date"], 64),
+    ]
+    assert len(untouched - set(job.trends.folders())) == 1 < len(untouched)
+
+
 def test_a_bar_from_the_past_stops_the_append_only_indicators(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", DAILY_BARS)
     job, bars = LiveIndicators(spark, str(tmp_path)), history("AAA", [1, 2, 3])
