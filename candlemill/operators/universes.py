@@ -7,6 +7,7 @@ once, not per list, and work on a list is cut into blocks.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,14 @@ from candlemill.operators.return_vectors import (
     pair_table,
 )
 from candlemill.operators.series import Series
+from candlemill.sources.scratch import materialize
 
 MIN_OBSERVATIONS = 20
 BLOCK_MEMBERS = 128
 
+# Below this ratio of variance to mean square, sums of products lose too many digits.
+_WELL_CONDITIONED = 1e-3
+
 
 def universe_lookback() -> Column:
     """The weekdays a universe asks for, never negative."""
@@ -50,13 +55,17 @@ def universe_tickers() -> Column:
 
 def universe_members(universes: DataFrame, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """One row per universe and ticker, with its ``lookback`` and the ticker's block of the list."""
-    listed = universes.withColumn("tickers", universe_tickers()).withColumn(
+    return _in_blocks(universes, block_members, universe_lookback().alias("lookback"))
+
+
+def _in_blocks(lists: DataFrame, block_members: int, *carried: Column | str) -> DataFrame:
+    listed = lists.withColumn("tickers", universe_tickers()).withColumn(
         "block_count", F.ceil(F.size("tickers") / block_members)
     )
     return listed.select("*", F.posexplode("tickers").alias("position", "ticker")).select(
         "universe_id",
         "ticker",
-        universe_lookback().alias("lookback"),
+        *carried,
         F.floor(F.col("position") / block_members).alias("block"),
         "block_count",
     )
@@ -66,7 +75,7 @@ def member_returns(
     universes: DataFrame, vectors: DataFrame, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """The members that have a return vector, with that vector."""
-    members = universe_members(universes, block_members).drop("lookback")
+    members = _in_blocks(universes, block_members)
     return salted_join(members, vectors.select("ticker", "returns"), ("ticker",), "universe_id")
 
 
@@ -75,14 +84,19 @@ def leaderboards(
 ) -> DataFrame:
     """Each universe's best Sharpe ratios over its own lookback.
 
-    Each ticker is walked once, from its newest bar backwards, which gives its figures for every
-    possible lookback. A universe then only looks up the row for its own.
+    Each listed ticker is walked once, from its newest bar back to the longest lookback that it is
+    listed with. That gives its figures for all shorter ones, and a universe looks up its own.
     """
-    longest = universes.select(F.max(universe_lookback())).first()[0] or 0
+    members = universe_members(universes)
+    requests = materialize(members.select("ticker", "lookback").distinct())
+    longest = requests.select(F.max("lookback")).first()[0] or 0
+    reach = requests.groupBy("ticker").agg(F.max("lookback").alias("reach"))
     backwards = Series(("ticker",), ("lookback",))
     steps = (
         in_lookback(bars, Lookback(run_date, longest))
         .withColumn("lookback", weekdays_between("date", F.lit(run_date)).cast("int"))
+        .join(reach, "ticker")
+        .where(F.col("lookback") <= F.col("reach"))
         .withColumn("step", change(backwards.previous("close"), "close"))
     )
     so_far = backwards.so_far
@@ -95,11 +109,10 @@ def leaderboards(
         percent(change(F.first("close").over(so_far), "close")).alias("total_return_pct"),
     ).where(F.col("bar_count") >= MIN_OBSERVATIONS)
 
-    members = universe_members(universes)
-    requests = members.select("ticker", "lookback").distinct()
     answers = as_of_join(requests, figures, backwards).where(F.col("as_of").isNotNull())
     ranking = [F.desc("as_of.sharpe_ratio"), F.asc("ticker")]
-    best = top_per_key(members.join(answers, requests.columns), ("universe_id",), ranking, count)
+    scored = salted_join(members, answers, requests.columns, "universe_id")
+    best = top_per_key(scored, ("universe_id",), ranking, count)
     return best.select("universe_id", "place", "as_of.*").drop("lookback")
 
 
@@ -129,38 +142,63 @@ def portfolio_risk(universes: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _pair_moments(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Centred sums of products for a tile's pairs, over the days on which both have a return."""
-    returns = as_matrix(tile["returns"])
-    known = ~np.isnan(returns)
-    shared_days = known[left].astype(np.float32) @ known[right].T.astype(np.float32)
-    first, second = distinct_pairs(shared_days >= MIN_OBSERVATIONS, left, right)
-    shared = known[first] & known[second]
-    days = shared.sum(axis=1)
+def _centred_moments(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The centred sums ``xx``, ``yy`` and ``xy`` of paired rows, exactly 0 for a constant one."""
+    shared = ~np.isnan(one + other)
 
     def centred(rows: np.ndarray) -> np.ndarray:
-        # Shifting by one of its own values first makes a constant series exactly zero.
-        shifted = np.where(shared, returns[rows] - returns[rows, shared.argmax(axis=1), None], 0.0)
-        return (shifted - (shifted.sum(axis=1) / days)[:, None]) * shared
+        first = np.take_along_axis(rows, shared.argmax(axis=1, keepdims=True), axis=1)
+        shifted = np.where(shared, rows - first, 0.0)
+        return (shifted - shifted.mean(axis=1, keepdims=True, where=shared)) * shared
 
-    x, y = centred(first), centred(second)
-    scale = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
-    return pair_table(tile, first, second, common_days=days, xy=np.vecdot(x, y), scale=scale)
+    x, y = centred(one), centred(other)
+    return np.array([np.vecdot(x, x), np.vecdot(y, y), np.vecdot(x, y)])
 
 
-def _pairs_per_universe(universes: DataFrame, vectors: DataFrame, block_members: int) -> DataFrame:
-    moments = compare_in_tiles(
-        member_returns(universes, vectors, block_members),
-        ["universe_id"],
-        _pair_moments,
-        "common_days long, xy double, scale double",
+def _pair_statistics(
+    min_correlation: float | None, tile: pa.Table, left: np.ndarray, right: np.ndarray
+) -> pa.Table:
+    """A tile's pairs over the days on which both have a return, from masked matrix products."""
+    returns = as_matrix(tile["returns"])
+    known = (~np.isnan(returns)).astype(float)
+    filled = np.where(known, returns, 0.0)
+    days, sums, squares = (values @ known.T for values in (known, filled, filled**2))
+    first, second = distinct_pairs(days[np.ix_(left, right)] >= MIN_OBSERVATIONS, left, right)
+    days, x, y = days[first, second], sums[first, second], sums[second, first]
+    products = (filled @ filled.T)[first, second]
+    raw = np.array([squares[first, second], squares[second, first], products])
+    moments = raw - np.array([x * x, y * y, x * y]) / days
+    is_shaky = (moments[:2] < _WELL_CONDITIONED * raw[:2]).any(axis=0)
+    moments[:, is_shaky] = _centred_moments(returns[first[is_shaky]], returns[second[is_shaky]])
+
+    xy, scale = moments[2], np.sqrt(moments[0] * moments[1])
+    kept = ... if min_correlation is None else (scale > 0) & (xy >= min_correlation * scale)
+    measures = {
+        "common_days": days.astype(np.int64),
+        "list_count": tile["list_count"].to_numpy()[first],
+        "xy": xy,
+        "scale": scale,
+    }
+    wanted = {name: values[kept] for name, values in measures.items()}
+    return pair_table(tile, first[kept], second[kept], **wanted)
+
+
+def _pairs_per_list(
+    universes: DataFrame,
+    vectors: DataFrame,
+    block_members: int,
+    min_correlation: float | None = None,
+) -> DataFrame:
+    """The pairs in each distinct list, with the number of universes that have that list."""
+    lists = universes.groupBy(F.array_sort(universe_tickers()).alias("tickers")).agg(
+        F.min("universe_id").alias("universe_id"), F.count("*").alias("list_count")
     )
-    return moments.select(
-        "ticker_a",
-        "ticker_b",
-        "common_days",
-        (F.col("xy") / (F.col("common_days") - 1) + 0.0).alias("covariance"),
-        F.try_divide("xy", "scale").alias("correlation"),
+    members = _in_blocks(lists, block_members, "list_count")
+    return compare_in_tiles(
+        salted_join(members, vectors.select("ticker", "returns"), ("ticker",), "universe_id"),
+        ["universe_id"],
+        partial(_pair_statistics, min_correlation),
+        "common_days long, list_count long, xy double, scale double",
     )
 
 
@@ -169,13 +207,13 @@ def held_pair_statistics(
 ) -> DataFrame:
     """Covariance and correlation, on their common days, of tickers that share some universe."""
     return (
-        _pairs_per_universe(universes, vectors, block_members)
+        _pairs_per_list(universes, vectors, block_members)
         .groupBy("ticker_a", "ticker_b")
         .agg(
             F.max("common_days").alias("common_days"),
-            F.count("*").alias("universe_count"),
-            F.max("covariance").alias("covariance"),
-            F.max("correlation").alias("correlation"),
+            F.sum("list_count").alias("universe_count"),
+            F.max(F.col("xy") / (F.col("common_days") - 1) + 0.0).alias("covariance"),
+            F.max(F.try_divide("xy", "scale")).alias("correlation"),
         )
     )
 
@@ -184,16 +222,12 @@ def correlated_clusters(
     universes: DataFrame, vectors: DataFrame, min_correlation: float = 0.8
 ) -> DataFrame:
     """Each ticker's cluster: all it reaches through highly correlated pairs held together."""
-    links = (
-        _pairs_per_universe(universes, vectors, BLOCK_MEMBERS)
-        .where(F.col("correlation") >= min_correlation)
-        .select(F.col("ticker_a").alias("low"), F.col("ticker_b").alias("high"))
-        .distinct()
-    )
-    followers = connected_groups(links).toDF("ticker", "cluster_ticker")
+    pairs = _pairs_per_list(universes, vectors, BLOCK_MEMBERS, min_correlation)
+    links = pairs.select(F.col("ticker_a").alias("low"), F.col("ticker_b").alias("high"))
+    followers = connected_groups(links.distinct()).toDF("ticker", "cluster_ticker")
     sizes = followers.groupBy("cluster_ticker").agg((F.count("*") + 1).alias("cluster_size"))
     members = vectors.join(followers, "ticker", "left").select(
         "ticker", F.coalesce("cluster_ticker", "ticker").alias("cluster_ticker")
     )
-    sized = join_aggregate(members, sizes, "cluster_ticker", "left").fillna({"cluster_size": 1})
-    return sized.select("ticker", "cluster_ticker", "cluster_size")
+    sized = join_aggregate(members, sizes, ["cluster_ticker"], "ticker", "left")
+    return sized.fillna({"cluster_size": 1}).select("ticker", "cluster_ticker", "cluster_size")
