@@ -1,4 +1,4 @@
-"""Unsupervised groupings by k-means: segments of tickers and regimes of market days."""
+"""Segments of tickers, by k-means."""
 
 from __future__ import annotations
 
@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import cached
 from candlemill.functions.bars import dollar_volume
-from candlemill.functions.numeric import annualized, clip, deviation, flag
-from candlemill.models.predictors import ORDINARY_MOVE
-from candlemill.operators.indicators import add_returns, bars_with_a_return
+from candlemill.functions.numeric import annualized, deviation, flag
+from candlemill.operators.indicators import bars_with_a_return
 from candlemill.operators.quality import DEFAULT_LIMITS
-from candlemill.operators.series import CALENDAR, DAILY
 from candlemill.sources.scratch import materialize
 
 _ROWS_PER_PARTITION = 250_000
 _MAX_ATTEMPTS = 20
-_STRESS_MEASURES = ("move_size", "comovement", "herding")
 
 
 def _standardized(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -84,49 +81,3 @@ def segment_tickers(bars: DataFrame, segments: int = 5) -> DataFrame:
     )
     grouped = _add_cluster(profiles, "ticker", list(traits), segments, lambda centre: centre[0])
     return grouped.withColumnRenamed("cluster", "segment")
-
-
-def market_stress(bars: DataFrame, days: int = 10) -> DataFrame:
-    """Per date: breadth, the mean return, and three measures of stress over the last ``days``.
-
-    ``move_size`` is the mean size of a return relative to its ticker's usual one. ``comovement``
-    is the mean product of two tickers' relative returns, and ``herding`` that of their signs. None
-    depends on the market's direction or on how many tickers were listed at the time.
-    """
-    ordinary = clip(F.col("daily_return"), -ORDINARY_MOVE, ORDINARY_MOVE)
-    relative = F.try_divide(ordinary, F.avg(F.abs(ordinary)).over(DAILY.whole))
-    move = F.col("move")
-
-    def mean_over_pairs(value: Column) -> Column:
-        count = F.count(value).cast("double")
-        return F.try_divide(F.sum(value) ** 2 - F.sum(value * value), count * (count - 1))
-
-    measures = (F.avg(F.abs(move)), mean_over_pairs(move), mean_over_pairs(F.signum(move)))
-    lately = (F.avg(measure).over(CALENDAR.last(days)) for measure in measures)
-    return (
-        add_returns(bars)
-        .withColumn("move", relative)
-        .groupBy("date")
-        .agg(
-            F.count("*").alias("ticker_count"),
-            F.avg((ordinary > 0).cast("int")).alias("advance_share"),
-            F.avg(ordinary).alias("market_return"),
-            *(measure.alias(name) for name, measure in zip(_STRESS_MEASURES, lately)),
-        )
-    )
-
-
-def label_regimes(bars: DataFrame) -> DataFrame:
-    """:func:`market_stress` with each date's ``regime`` and the date on which that spell began.
-
-    The dates fall into two clusters; the more stressed one is ``turbulent``, the other ``calm``.
-    This describes history with hindsight and is no trading signal.
-    """
-    days = _add_cluster(market_stress(bars), "date", _STRESS_MEASURES, 2, np.sum)
-    begins_spell = ~F.col("cluster").eqNullSafe(CALENDAR.previous("cluster"))
-    return (
-        days.withColumn("regime", F.when(F.col("cluster") == 2, "turbulent").otherwise("calm"))
-        .withColumn("regime_since", F.when(begins_spell, F.col("date")))
-        .withColumn("regime_since", F.max("regime_since").over(CALENDAR.so_far))
-        .drop("cluster")
-    )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import run_together
-from candlemill.functions.numeric import annualized, clip, flag
+from candlemill.functions.numeric import annualized, flag
 from candlemill.models.predictors import (
     ORDINARY_MOVE,
     add_predictors,
@@ -41,7 +41,6 @@ log = logging.getLogger(__name__)
 _HORIZON_BARS, _LONGEST_WINDOW = 20, 50
 # Added before taking logarithms, so that a frozen price has a finite one.
 _VOLATILITY_FLOOR = 0.01
-_VOLATILITY_CEILING = 3.0
 # Just enough of a penalty to keep constant or collinear inputs harmless.
 _RIDGE = 1e-4
 
@@ -123,12 +122,11 @@ def _volatility_predictors(stats: RollingStats) -> dict[str, Column]:
     }
 
 
-def _volatility_examples(bars: DataFrame) -> DataFrame:
-    move = F.abs("daily_return")
+def _volatility_examples(bars: DataFrame, max_move: float) -> DataFrame:
     moves = add_returns(bars).withColumns(
         {
-            "move": F.when(move < ORDINARY_MOVE, move).otherwise(0.0),
-            "range": bounded(F.try_divide(F.col("high") - F.col("low"), "close"), ORDINARY_MOVE),
+            "move": bounded(F.abs("daily_return"), max_move),
+            "range": bounded(F.try_divide(F.col("high") - F.col("low"), "close"), max_move),
         }
     )
     described = add_rolling(moves, volatility, _volatility_predictors).withColumns(
@@ -145,20 +143,23 @@ def _volatility_examples(bars: DataFrame) -> DataFrame:
     )
 
 
-def forecast_volatility(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
+def forecast_volatility(
+    bars: DataFrame, cutoff: date, root: str, max_move: float = ORDINARY_MOVE
+) -> DataFrame:
     """The annualised volatility of the 20 returns after a bar, by regression on a log scale.
 
     Without training examples it is the trailing ``vol_20d``, which is also the baseline. The
     metrics are mean absolute errors; fitting logarithms aims at the median, which minimises them.
+    A day's move enters the inputs as at most ``max_move``. Labels and forecasts have no ceiling.
     """
     examples = materialize(_volatility_examples(bars))
     inputs = [name for name in examples.columns if name.startswith("x_")]
-    label = F.log(bounded(F.col("realized_vol"), _VOLATILITY_CEILING) + _VOLATILITY_FLOOR)
+    label = F.log(F.col("realized_vol") + _VOLATILITY_FLOOR)
     training = examples.where(F.col("known_on") < cutoff).withColumn("label", label)
     fit, forecast = None, F.col("vol_20d")
     if not training.isEmpty():
         fit = _fit(GeneralizedLinearRegression(regParam=_RIDGE), inputs, training, root)
-        forecast = clip(F.exp(fit.score) - _VOLATILITY_FLOOR, 0.0, _VOLATILITY_CEILING)
+        forecast = F.greatest(F.exp(fit.score) - _VOLATILITY_FLOOR, F.lit(0.0))
     scored = examples.where(F.col("date") >= cutoff).withColumn("forecast_vol", forecast)
     predictions = store(
         scored.select(*BAR_KEY, "vol_20d", "realized_vol", "forecast_vol"), f"{root}/predictions"

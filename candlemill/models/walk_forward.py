@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import is_weekday
 from candlemill.functions.numeric import change
 from candlemill.models.predictors import add_predictors, bounded, indicator_predictors
-from candlemill.operators.corporate_actions import adjusted_bars
+from candlemill.operators.corporate_actions import company_histories
 from candlemill.operators.joins import join_by_date
 from candlemill.operators.ranking import top_per_key
 from candlemill.operators.return_vectors import as_arrays, as_matrix
@@ -20,36 +20,38 @@ from candlemill.operators.series import CALENDAR, DAILY
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
 
-_EXAMPLES_PER_PREDICTOR = 5
+
+def rebalance_dates(bars: DataFrame) -> DataFrame:
+    """Each month's last market day, with the next one as ``held_until``."""
+    return (
+        bars.groupBy(F.trunc("date", "month"))
+        .agg(F.max("date").alias("date"))
+        .select("date", CALENDAR.following("date").alias("held_until"))
+        .dropna(subset="held_until")
+    )
 
 
-def month_end_candidates(bars: DataFrame, actions: DataFrame) -> DataFrame:
+def month_end_candidates(bars: DataFrame, actions: DataFrame, rebalances: DataFrame) -> DataFrame:
     """The tickers that traded on a month's last market day, with predictors and what came next.
 
     ``outcome`` is the return, with splits and dividends, to the ticker's last close of the next
     month. One that stops trading stays in with what it had made until then, so the study has no
-    survivorship bias.
+    survivorship bias. A company goes by its current symbol throughout, so a rename changes nothing.
     """
     month = F.trunc("date", "month")
     ends_month = ~F.trunc(DAILY.following("date"), "month").eqNullSafe(month)
     trades_next_month = DAILY.following(month) == F.add_months(month, 1)
     outcome = F.when(trades_next_month, change(DAILY.following("close"), "close")).otherwise(0.0)
     month_ends = (
-        add_predictors(adjusted_bars(bars, actions).withColumn("ends_month", ends_month))
+        add_predictors(company_histories(bars, actions).withColumn("ends_month", ends_month))
         .where("ends_month")
         .select(*BAR_KEY, *indicator_predictors(), outcome.alias("outcome"))
     )
-    rebalances = (
-        bars.groupBy(month)
-        .agg(F.max("date").alias("date"))
-        .select("date", CALENDAR.following("date").alias("held_until"))
-        .dropna(subset="held_until")
-    )
     return join_by_date(month_ends, rebalances)
 
 
-def monthly_models(candidates: DataFrame, ridge: float = 0.1) -> DataFrame:
-    """Per rebalance date, the ``coefficients`` of a ridge regression on all earlier months.
+def monthly_models(candidates: DataFrame, min_examples: int, ridge: float = 0.1) -> DataFrame:
+    """Per date with ``min_examples`` before it, the ``coefficients`` of a ridge regression on them.
 
     A regression needs only sums of products, and those add up over months. One aggregate therefore
     trains every month's model. Products are centred within their month, so a model learns which
@@ -75,22 +77,18 @@ def monthly_models(candidates: DataFrame, ridge: float = 0.1) -> DataFrame:
             F.sum(F.count("*")).over(CALENDAR.earlier).alias("training_rows"),
             F.array(*(F.sum(product).over(CALENDAR.earlier) for product in products)).alias("sums"),
         )
-        .where(F.col("training_rows") >= _EXAMPLES_PER_PREDICTOR * (size - 1))
-        .select("date", "training_rows", solve("sums").alias("coefficients"))
+        .where(F.col("training_rows") >= min_examples)
+        .select("date", solve("sums").alias("coefficients"))
     )
 
 
-def pick_holdings(candidates: DataFrame, holdings: int) -> DataFrame:
-    """Each month's best-scored candidates: at most ``holdings``, and at most the better half."""
-    field = candidates.groupBy("date").agg(
-        F.count("*").alias("candidate_count"), F.avg("outcome").alias("benchmark_return")
-    )
-    months = materialize(monthly_models(candidates).join(field, "date"))
+def pick_holdings(candidates: DataFrame, holdings: int, min_examples: int) -> DataFrame:
+    """The ``holdings`` best-scored candidates of each month that has a model."""
+    models = materialize(monthly_models(candidates, min_examples))
     weights = F.col("coefficients")
     score = sum(weights[index] * F.col(name) for index, name in enumerate(indicator_predictors()))
-    scored = join_by_date(candidates, months).withColumn("score", score)
-    best = top_per_key(scored, ["date"], [F.desc("score"), F.asc("ticker")], holdings)
-    return best.where(F.col("place") <= F.ceil(F.col("candidate_count") / 2))
+    scored = join_by_date(candidates, models).withColumn("score", score)
+    return top_per_key(scored, ["date"], [F.desc("score"), F.asc("ticker")], holdings)
 
 
 def _add_carried_weight(held: DataFrame) -> DataFrame:
@@ -108,28 +106,51 @@ def _add_carried_weight(held: DataFrame) -> DataFrame:
 
 
 def walk_forward(
-    bars: DataFrame, actions: DataFrame, holdings: int = 20, cost: float = 0.001
+    bars: DataFrame,
+    actions: DataFrame,
+    holdings: int = 20,
+    cost: float = 0.001,
+    min_examples: int = 50,
 ) -> DataFrame:
     """Each month, hold the model's best tickers in equal parts and pay ``cost`` per unit traded.
 
-    Returns one row per rebalance date, with the mean over all candidates as the benchmark.
+    Returns one row for every rebalance date, with the mean over all candidates as the benchmark.
+    A month without candidates, or with under ``min_examples`` to learn from, is spent in cash.
     """
-    candidates = materialize(month_end_candidates(bars.where(is_weekday("date")), actions))
-    # What is not carried over is bought, and after the first month as much is sold.
-    turnover = (1 - F.sum("carried")) * F.least(CALENDAR.position(), F.lit(2))
-    net_return = (1 + F.col("gross_return")) * (1 - cost * F.col("turnover")) - 1
+    weekday_bars = bars.where(is_weekday("date"))
+    rebalances = materialize(rebalance_dates(weekday_bars))
+    candidates = materialize(month_end_candidates(weekday_bars, actions, rebalances))
+    field = candidates.groupBy("date").agg(
+        F.count("*").alias("candidate_count"), F.avg("outcome").alias("benchmark_return")
+    )
+    portfolios = (
+        _add_carried_weight(pick_holdings(candidates, holdings, min_examples))
+        .groupBy("date")
+        .agg(
+            F.sort_array(F.collect_list("ticker")).alias("holdings"),
+            F.avg("outcome").alias("gross_return"),
+            F.sum("carried").alias("carried"),
+            F.lit(1.0).alias("invested"),
+        )
+    )
+    # Whatever is not carried over is sold from the last portfolio and bought for this one.
+    was_invested = F.coalesce(CALENDAR.previous("invested"), F.lit(0.0))
+    turnover = F.greatest(was_invested + F.col("invested") - 2 * F.col("carried"), F.lit(0.0))
+    books = {
+        "training_rows": F.sum("candidate_count").over(CALENDAR.so_far) - F.col("candidate_count"),
+        "holdings": F.coalesce("holdings", F.array()),
+        "turnover": turnover,
+    }
     growth = {
         f"{side}_growth": F.product(1 + F.col(f"{side}_return")).over(CALENDAR.so_far)
         for side in ("net", "benchmark")
     }
     return (
-        _add_carried_weight(pick_holdings(candidates, holdings))
-        .groupBy("date", "held_until", "training_rows", "candidate_count", "benchmark_return")
-        .agg(
-            F.sort_array(F.collect_list("ticker")).alias("holdings"),
-            F.avg("outcome").alias("gross_return"),
-            turnover.alias("turnover"),
-        )
-        .withColumn("net_return", net_return)
+        rebalances.join(field, "date", "left")
+        .join(portfolios, "date", "left")
+        .fillna(0)
+        .withColumns(books)
+        .withColumn("net_return", (1 + F.col("gross_return")) * (1 - cost * F.col("turnover")) - 1)
         .withColumns(growth)
+        .drop("carried", "invested")
     )

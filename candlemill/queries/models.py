@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.models.clustering import label_regimes, segment_tickers
+from candlemill.models.clustering import segment_tickers
 from candlemill.models.forecasts import forecast_direction, forecast_volatility
+from candlemill.models.regimes import label_regimes
 from candlemill.models.sectors import suggest_sectors
 from candlemill.models.walk_forward import walk_forward
 from candlemill.queries.defaults import MODEL_CUTOFF
@@ -42,7 +43,7 @@ def infer_missing_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every market day labelled calm or turbulent."""
+    """Every market day labelled calm or turbulent, with the probability of the latter."""
     return label_regimes(read_dataset(spark, data_dir, "daily_bars"))
 
 

@@ -3,12 +3,14 @@
 from datetime import date
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
-from candlemill.models.clustering import label_regimes, segment_tickers
+from candlemill.models.clustering import segment_tickers
 from candlemill.models.forecasts import forecast_direction, forecast_volatility
+from candlemill.models.regimes import label_regimes
 from candlemill.sources.tables import read_table
 from tests.support import assert_same_rows, column, frame, history, market_of, random_walk, records
 
@@ -107,3 +109,16 @@ def test_regimes_follow_a_planted_storm_and_not_the_number_of_tickers(spark):
     found = np.array(column(days, "regime", "date")[-400:]) == "turbulent"
     assert (found == is_stormy).mean() > 0.9
     assert days.select("regime_since").distinct().count() <= 12
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_stationary_noise_has_no_turbulent_regime_even_as_the_market_grows(spark, seed):
+    rng = np.random.default_rng(seed)
+    returns = rng.normal(0, 0.003 * seed, 400) + 0.01 * rng.standard_t(4, (60, 400))
+    days = label_regimes(market_of(spark, [*returns[:3], *returns[3:, 200:]]))
+    assert column(days, "regime").count("turbulent") < 0.05 * 400
+
+
+def test_the_market_return_is_the_plain_mean(spark):
+    days = label_regimes(frame(spark, history("A", [10, 30]) + history("B", [10, 10])))
+    assert column(days, "market_return", "date") == [None, 1.0]

@@ -7,7 +7,7 @@ from pytest import approx
 
 from candlemill.models.walk_forward import walk_forward
 from candlemill.schemas import CORPORATE_ACTIONS, PRICES
-from tests.support import assert_same_rows, frame, market_of
+from tests.support import assert_same_rows, frame, market_of, records
 
 EX_DATE, EARLY_END = date(2025, 3, 3), date(2025, 4, 30)
 
@@ -48,3 +48,18 @@ def test_neither_later_bars_nor_an_announced_split_change_a_month(spark, bars, m
     )
     is_finished = [day <= EARLY_END for day in months["held_until"].to_pylist()]
     assert_same_rows(sooner, months.filter(is_finished))
+
+
+def test_a_rename_changes_no_month(spark, bars, months):
+    is_earlier = (F.col("ticker") == "T059") & (F.col("date") < EX_DATE)
+    renamed = bars.withColumn("ticker", F.when(is_earlier, "OLD").otherwise(F.col("ticker")))
+    rename = dict(action_id=1, ticker="OLD", ex_date=EX_DATE, kind="rename", new_ticker="T059")
+    assert_same_rows(walk_forward(renamed, frame(spark, [rename], CORPORATE_ACTIONS), 5), months)
+
+
+def test_it_waits_in_cash_for_examples_and_then_holds_as_many_as_asked(spark, bars):
+    no_actions = frame(spark, [], CORPORATE_ACTIONS)
+    months = records(walk_forward(bars, no_actions, holdings=50, min_examples=120), "date")
+    assert {len(month["holdings"]) for month in months if month["training_rows"] >= 120} == {50}
+    in_cash = [month for month in months if month["training_rows"] < 120]
+    assert [(month["holdings"], month["net_growth"]) for month in in_cash] == [([], 1)] * 3
