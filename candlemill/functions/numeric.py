@@ -12,6 +12,9 @@ TRADING_DAYS_PER_YEAR = 252
 # Prices closer than this are equal; an average of equal prices can be off in its last bit.
 PRICE_TOLERANCE = 1e-7
 
+_NUMBER = r"^([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\z"
+_LONG_DIGITS = 19
+
 
 def rounded(value: Column, decimals: int) -> Column:
     """Half-to-even rounding in double arithmetic. Adding zero turns -0.0 into 0.0."""
@@ -41,7 +44,14 @@ def nan_to_null(value: Column | str) -> Column:
 
 def whole_number(value: Column) -> Column:
     """A number, or its text, cut off toward zero with all 64 bits exact; null if it is neither."""
-    return value.try_cast("decimal(38, 19)").try_cast("long")
+    text = F.trim(value.cast("string"))
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in (1, 2, 3, 4))
+    # Any cast through a decimal or a double would round before the fraction is cut off.
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0)) - F.length(fraction)
+    places = F.least(F.greatest(F.length(digits) + shift, F.lit(0.0)), F.lit(_LONG_DIGITS + 1.0))
+    cut = F.concat(sign, F.lit("0"), F.rpad(digits, places.cast("int"), F.lit("0")))
+    return F.coalesce(value.try_cast("long"), F.when(text.rlike(_NUMBER), cut).try_cast("long"))
 
 
 def is_finite(value: Column | str) -> Column:

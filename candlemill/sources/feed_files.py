@@ -44,13 +44,13 @@ def _csv_fields(line: Column) -> Column:
 
 
 def _json_objects(text: Column) -> Column:
-    """The objects of a JSON array as maps, or null if the text is anything else.
+    """The objects of a JSON array as maps of text, or null if the text is anything else.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first of two
     array elements makes trailing characters an error.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(',[{"end of file": 0}]]'))
-    parsed = F.from_json(wrapped, "array<array<map<string, variant>>>", _STRICT_JSON)
+    parsed = F.from_json(wrapped, "array<array<map<string, string>>>", _STRICT_JSON)
 
     def first_of_two(arrays: Column) -> Column:
         objects, last = F.get(arrays, 0), F.get(F.get(arrays, 1), 0)
@@ -158,10 +158,14 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
 def parse_json_files(files: DataFrame) -> DataFrame:
     """The records of the JSON files. A file without any gives one row with a null ``record_no``."""
-    parsed = files.where(F.col("file_format") == "json").select(
-        "file_id", _json_objects(F.col("file_text")).alias("records")
+    # Text maps tell which keys there are. Only the known ones are typed, so others can hold anything.
+    known = f"array<struct<{', '.join(f'{name}: variant' for name in _FIELDS)}>>"
+    both_ways = F.arrays_zip(
+        _json_objects(F.col("file_text")).alias("texts"),
+        F.from_json("file_text", known, _STRICT_JSON).alias("values"),
     )
-    record = F.col("record")
+    parsed = files.where(F.col("file_format") == "json").select("file_id", both_ways.alias("records"))
+    texts, record = F.col("record.texts"), F.col("record.values")
     records = _one_row_per_record(parsed.withColumn("is_broken", F.col("records").isNull()))
     literals = records.withColumns({f"json_{name}": F.to_json(record[name]) for name in _FIELDS})
 
@@ -171,6 +175,9 @@ def parse_json_files(files: DataFrame) -> DataFrame:
             return F.nullif(F.col(f"json_{name}"), F.lit("null")).alias(name)
         return record[name].cast("string").alias(name)
 
+    def unreadable(name: str) -> Column:
+        return F.when(texts[name].isNotNull() & record[name].isNull(), f"{name} cannot be read")
+
     def not_a_string(name: str) -> Column:
         literal = F.col(f"json_{name}")
         return F.when(~literal.startswith('"') & (literal != "null"), f"{name} is no string")
@@ -182,7 +189,8 @@ def parse_json_files(files: DataFrame) -> DataFrame:
             *map(field, _FIELDS),
             F.coalesce(
                 F.when(F.col("is_broken"), "is no complete array of objects"),
-                _lacks(F.map_keys(record)),
+                _lacks(F.map_keys(texts)),
+                *map(unreadable, _FIELDS),
                 *(not_a_string(name) for name in _FIELDS if name not in MEASURES),
             ).alias("problem"),
         )

@@ -34,6 +34,7 @@ CSV_TEXTS = [
     f'{HEADER},sector\n{LINE},"cut of',
     *(f"{HEADER}\n{LINE[:-2]}{volume}\n" for volume in (" 10", "NaN", "1d", "0x1", '"1,000"')),
     f"{HEADER}\n{LINE.replace('06-02', '02-30')}\n",
+    *(f"{HEADER}\n{LINE[:-2]}{volume}\n" for volume in ("0." + "9" * 20, "0e50", "-.0129e3", "7e-99")),
 ]
 JSON_TEXTS = [
     None,
@@ -42,6 +43,8 @@ JSON_TEXTS = [
     "[1]",
     "null",
     json.dumps(RECORD),
+    json.dumps([RECORD])[:-2] + ', "x": {"a": 1, "a": 2}}]',
+    json.dumps([RECORD])[:-2] + ', "sector": {"a": 1, "a": 2}}]',
     json.dumps([RECORD, RECORD | {"ticker": 'é\n"', "sector": "null", "x": [{}]}], indent=2),
     json.dumps([dict.fromkeys(REQUIRED_COLUMNS), RECORD | {"volume": 2**63 - 1}]),
     json.dumps([RECORD | {"volume": -7.9, "source": None}]),
