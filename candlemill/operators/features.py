@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from candlemill import __version__
 from candlemill.functions.dates import instant, parse_date
 from candlemill.functions.numeric import nan_to_null, whole_number
 from candlemill.operators.indicators import (
@@ -24,6 +23,9 @@ from candlemill.operators.indicators import (
 from candlemill.operators.rolling import add_rolling
 from candlemill.schemas import BAR_KEY, DOUBLE, FEATURES, LONG, MEASURES, STRING
 
+# Stamped on every staged bar. It changes only if the definition of a feature does.
+JOB_VERSION = "1.0.0"
+
 
 def bar_date(bars: DataFrame) -> Column:
     """The ``date`` column as a date. Text must be a real day written exactly YYYY-MM-DD."""
@@ -63,6 +65,6 @@ def stage(bars: DataFrame, run_time: datetime, conventional: bool = False) -> Da
     return add_features(bars, conventional).select(
         *own_columns,
         *FEATURES.names,
-        F.lit(__version__).alias("job_version"),
+        F.lit(JOB_VERSION).alias("job_version"),
         instant(run_time).alias("transformed_at"),
     )

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from candlemill.functions.bars import typical_price
 from candlemill.functions.dates import each_period, is_weekday, weekdays_between
 from candlemill.functions.numeric import change
-from candlemill.operators.indicators import bars_with_a_return
+from candlemill.operators.indicators import add_returns, bars_with_a_return
 from candlemill.operators.joins import join_by_date
 from candlemill.operators.long_series import SplitSeries, collapse_runs
 from candlemill.operators.rolling import RollingStats, add_rolling
 from candlemill.operators.series import CALENDAR, DAILY, Series
+from candlemill.schemas import BAR_KEY, PRICES
 
 
 def find_gaps(bars: DataFrame) -> DataFrame:
@@ -44,6 +45,38 @@ def find_gaps(bars: DataFrame) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
+def fill_market_days(bars: DataFrame) -> DataFrame:
+    """Each ticker on every market day from its first weekday bar to its last.
+
+    A day without a bar repeats the last close, without volume. Every bar makes the rows up to the
+    next one, so no ticker is ever paired with the whole calendar.
+    """
+    weekday_bars = bars.where(is_weekday("date"))
+    market_days = weekday_bars.select("date").distinct().withColumn("day", CALENDAR.position())
+    days_to_next = F.coalesce(DAILY.following("day") - F.col("day"), F.lit(1))
+    repeated = (
+        add_returns(join_by_date(weekday_bars, market_days))
+        .withColumn("days", days_to_next)
+        .withColumn("stale_days", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        .withColumn("day", F.col("day") + F.col("stale_days"))
+        .withColumnRenamed("date", "price_date")
+    )
+    is_filled = F.col("stale_days") > 0
+
+    def filled(name: str, filler: Column | int) -> Column:
+        return F.when(is_filled, filler).otherwise(F.col(name)).alias(name)
+
+    return join_by_date(repeated, market_days, "day").select(
+        *BAR_KEY,
+        *(filled(name, F.col("close")) for name in PRICES),
+        filled("volume", 0),
+        is_filled.alias("is_filled"),
+        "price_date",
+        "stale_days",
+        filled("daily_return", 0),
+    )
+
+
 def find_frozen_closes(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """The runs of at least ``min_bars`` equal closes: a halt, or a feed that repeats itself."""
     runs = collapse_runs(bars.select("ticker", "date", "close"), SplitSeries(DAILY), ["close"])

@@ -15,6 +15,7 @@ from candlemill.functions.columns import names_where
 from candlemill.functions.dates import instant, utc_midnight
 from candlemill.functions.numeric import flag
 from candlemill.operators.features import bar_date
+from candlemill.operators.joins import join_lookup
 from candlemill.schemas import BAR_KEY, BARS, DOUBLE, MEASURES, PRICES, REQUIRED_COLUMNS
 
 
@@ -32,16 +33,28 @@ class QualityLimits:
 
 DEFAULT_LIMITS = QualityLimits()
 
+_RUN_COUNTS = [
+    "row_count",
+    "null_cells",
+    "price_violations",
+    "volume_violations",
+    "short_tickers",
+    "duplicate_rows",
+]
+
 
 class QualityGateError(RuntimeError):
     """An extract failed the gate. ``report`` is its row of :func:`quality_summary`."""
 
-    def __init__(self, report: Row) -> None:
+    def __init__(self, report: Row, findings_folder: str | None = None) -> None:
         self.report = report
-        failed = [check for check in report.checks if not check.passed]
-        self.failed_checks = [check.check_name for check in failed]
-        names, findings = ", ".join(self.failed_checks), "; ".join(c.message for c in failed)
-        super().__init__(f"The {report.stage} stage failed {names}: {findings}")
+        self.failed_checks = [check.check_name for check in report.checks if not check.passed]
+        lines = [f"The {report.stage} stage failed {', '.join(self.failed_checks)}."]
+        for name, passed, _, message in report.checks:
+            lines.append(f"  {'pass' if passed else 'FAIL'} {name}: {message}")
+        if findings_folder:
+            lines.append(f"Every short ticker and bad key is recorded under {findings_folder}.")
+        super().__init__("\n".join(lines))
 
 
 class _Check(NamedTuple):
@@ -99,7 +112,6 @@ def count_faults(
         F.count("ticker").alias("ticker_count"),
         F.count(short_ticker).alias("short_tickers"),
         F.max("latest_date").alias("latest_date"),
-        F.min(short_ticker).alias("first_short_ticker"),
     )
     return per_group.withColumn("null_cells", sum(F.col(f"null_{name}") for name in MEASURES))
 
@@ -125,14 +137,8 @@ def _checks(missing: Sequence[str], checked_at: Column, limits: QualityLimits) -
         ),
         "price_integrity": counted(PRICES, "price_violations", "bars with impossible prices"),
         "volume_positive": counted(["volume"], "volume_violations", "bars with no positive volume"),
-        "minimum_row_count": _Check(
-            ["ticker"],
-            F.col("short_tickers"),
-            F.concat_ws(
-                ", such as ",
-                F.format_string(f"%d tickers with under {limits.min_rows} rows", "short_tickers"),
-                "first_short_ticker",
-            ),
+        "minimum_row_count": counted(
+            ["ticker"], "short_tickers", f"tickers with under {limits.min_rows} rows"
         ),
         "data_freshness": _Check(
             ["date"],
@@ -218,6 +224,17 @@ def enforce_quality(
     return report
 
 
+def run_faults(runs: DataFrame, deliveries: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each run with the :func:`count_faults` of its own deliveries, which are 0 if it has none."""
+    faults = count_faults(deliveries, ["extract_id"], limits)
+    return runs.join(faults, "extract_id", "left").fillna(0, _RUN_COUNTS)
+
+
+def check_violations(checked_at: Column, limits: QualityLimits) -> dict[str, Column]:
+    """Each check's violations by name, as expressions over :func:`run_faults`."""
+    return {name: check.violations for name, check in _checks((), checked_at, limits).items()}
+
+
 def gate_extracts(
     runs: DataFrame, deliveries: DataFrame, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -225,37 +242,23 @@ def gate_extracts(
 
     An extract without rows has no fresh bar, so it fails.
     """
-    counts = [
-        "row_count",
-        "null_cells",
-        "price_violations",
-        "volume_violations",
-        "short_tickers",
-        "duplicate_rows",
-    ]
     started_at = F.col("started_at")
-    failed_checks = names_where(
-        {name: check.violations > 0 for name, check in _checks((), started_at, limits).items()}
-    )
-    faults = count_faults(deliveries, ["extract_id"], limits)
-    return (
-        runs.join(faults, "extract_id", "left")
-        .fillna(0, counts)
-        .select(
-            "extract_id",
-            *counts,
-            "latest_date",
-            limits.is_fresh(F.col("latest_date"), started_at).alias("is_fresh"),
-            (F.size(failed_checks) == 0).alias("passed"),
-            failed_checks.alias("failed_checks"),
-        )
+    violations = check_violations(started_at, limits)
+    failed_checks = names_where({name: count > 0 for name, count in violations.items()})
+    return run_faults(runs, deliveries, limits).select(
+        "extract_id",
+        *_RUN_COUNTS,
+        "latest_date",
+        limits.is_fresh(F.col("latest_date"), started_at).alias("is_fresh"),
+        (F.size(failed_checks) == 0).alias("passed"),
+        failed_checks.alias("failed_checks"),
     )
 
 
 def rows_of_extracts(deliveries: DataFrame, verdicts: DataFrame, passed: bool) -> DataFrame:
     """All rows of the extracts that passed, or of those that failed."""
-    chosen = verdicts.where(F.col("passed") == passed)
-    return deliveries.join(chosen, "extract_id", "left_semi").select(*deliveries.columns)
+    chosen = verdicts.where(F.col("passed") == passed).select("extract_id")
+    return join_lookup(deliveries, chosen, ["extract_id"], "bar_id").select(*deliveries.columns)
 
 
 def unhealthy_tickers(

@@ -10,10 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from candlemill.execution import cached, run_together
-from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, run_stamp
-from candlemill.operators.extract import Universe, extract_bars
+from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback, run_stamp
+from candlemill.operators.diagnostics import bad_key_rows, diagnose_extract
+from candlemill.operators.extract import Universe, extract_bars, unplaceable_bars
 from candlemill.operators.features import cast_types, stage
-from candlemill.operators.quality import DEFAULT_LIMITS, QualityLimits, enforce_quality
+from candlemill.operators.quality import (
+    DEFAULT_LIMITS,
+    QualityGateError,
+    QualityLimits,
+    quality_summary,
+)
 from candlemill.plans.warehouse import Warehouse
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.snapshots import StagingCounts, write_audit_copies, write_staging_copy
@@ -75,16 +81,28 @@ class DailyJob:
         if not set(BAR_KEY) <= set(source.columns):
             # Nothing can be picked from such a source; the gate says what it lacks.
             return self.process(source, run_time)
+        unplaced = unplaceable_bars(source, universe, Lookback.before(run_time, lookback_days))
         with cached(extract_bars(source, universe, run_time, lookback_days, sectors)) as extract:
-            return self.process(extract, run_time)
+            return self.process(extract, run_time, bad_key_rows(unplaced))
 
-    def process(self, extract: DataFrame, run_time: datetime) -> RunReport:
+    def process(
+        self, extract: DataFrame, run_time: datetime, bad_keys: DataFrame | None = None
+    ) -> RunReport:
         """Keep audit copies of an extract, check it and, only if it passes, publish it.
 
-        Raises ``QualityGateError`` before anything is written to staging or the warehouse.
+        The run's ``findings`` and its ``bad_keys``, by default the extract's own, are stored with
+        the copies. A failure then raises ``QualityGateError``, before anything else is written.
         """
-        write_audit_copies(extract, self.raw_folder, run_time)
-        quality = enforce_quality(extract, run_time, "raw", self.limits)
+        folder = f"{self.raw_folder}/{run_stamp(run_time)}"
+        if bad_keys is None and set(BAR_KEY) <= set(extract.columns):
+            bad_keys = bad_key_rows(extract)
+        steps = [
+            partial(self._check, extract, run_time, bad_keys, folder),
+            partial(write_audit_copies, extract, self.raw_folder, run_time),
+        ]
+        if bad_keys is not None:
+            steps.append(partial(store, bad_keys, f"{folder}/bad_keys"))
+        quality, *_ = run_together(self.spark, *steps)
         log.info("%d rows of %d tickers passed the gate", quality.row_count, quality.ticker_count)
         counts = self.publish(cast_types(extract), run_time)
         return RunReport(quality, *counts, *self._store_reports(run_time))
@@ -99,6 +117,15 @@ class DailyJob:
             )
         return counts
 
+    def _check(
+        self, extract: DataFrame, run_time: datetime, bad_keys: DataFrame | None, folder: str
+    ) -> Row:
+        quality = quality_summary(extract, run_time, "raw", self.limits).first()
+        store(diagnose_extract(extract, quality, bad_keys, self.limits), f"{folder}/findings")
+        if not quality.passed:
+            raise QualityGateError(quality, folder)
+        return quality
+
     def _store_reports(self, run_time: datetime) -> list[DataFrame]:
         folder = f"{self.reports_folder}/{run_stamp(run_time)}"
         return run_together(

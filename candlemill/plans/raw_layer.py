@@ -8,15 +8,19 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.execution import cached, run_together
-from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback
+from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback, parse_date
+from candlemill.functions.numeric import nan_to_null
 from candlemill.operators.deliveries import sound_deliveries, unsound_deliveries, winning_deliveries
 from candlemill.operators.extract import in_lookback
 from candlemill.operators.features import cast_types
 from candlemill.operators.quality import gate_extracts, rows_of_extracts
+from candlemill.operators.repairs import repair_deliveries
 from candlemill.plans.daily_job import DailyJob
 from candlemill.plans.warehouse import Warehouse
+from candlemill.schemas import PRICES, REQUIRED_COLUMNS
 from candlemill.sources.feed_files import (
     accepted_records,
     parse_csv_files,
@@ -55,6 +59,22 @@ def quarantine_deliveries(deliveries: DataFrame, root: str) -> Sorted:
     return Sorted(sound, quarantine)
 
 
+def repair_raw_layer(deliveries: DataFrame, history: DataFrame, root: str) -> DataFrame:
+    """Store each delivery, repaired, in ``clean`` or ``quarantine``; return the ``repair_log``."""
+    log_columns = ["bar_id", "extract_id", *REQUIRED_COLUMNS, "repairs", "released", "original"]
+    typed = {"date": parse_date("date"), "released": F.col("is_sound")}
+    typed |= {name: nan_to_null(name) for name in PRICES}
+    with cached(repair_deliveries(deliveries, history)) as repaired:
+        rows = repaired.select(*deliveries.columns)
+        changes = repaired.where(F.size("repairs") > 0).withColumns(typed).select(*log_columns)
+        return run_together(
+            deliveries.sparkSession,
+            partial(store, changes, f"{root}/repair_log"),
+            partial(store, sound_deliveries(rows), f"{root}/clean"),
+            partial(store, unsound_deliveries(rows), f"{root}/quarantine"),
+        )[0]
+
+
 def sort_extracts(runs: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
     """Gate each extract and store its rows as ``accepted`` or ``rejected``. Returns verdicts."""
     verdicts = store(gate_extracts(runs, deliveries), f"{root}/verdicts")

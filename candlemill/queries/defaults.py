@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from candlemill.functions.dates import Lookback
 
@@ -17,6 +17,12 @@ HISTORY_RUN = datetime(2025, 6, 16, 12, tzinfo=timezone.utc)
 # The run over the raw layer.
 RAW_LAYER_RUN = datetime(2025, 7, 1, 12, tzinfo=timezone.utc)
 
+# The instant to which the bar table is wound back, and the weekday runs that are replayed.
+KNOWN_AT = datetime(2025, 6, 20, 12, tzinfo=timezone.utc)
+REPLAYED_RUNS = tuple(
+    run for days in range(30) if (run := EARLIER_HISTORY_RUN + timedelta(days)).weekday() < 5
+)
+
 # Bars ingested from here on reach the feature table in its second run.
 FEATURE_UPDATE_FROM = datetime(2025, 6, 7, tzinfo=timezone.utc)
 

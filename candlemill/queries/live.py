@@ -11,7 +11,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators.intraday import band_breaches, day_so_far, slice_macd
+from candlemill.operators.intraday import band_breaches, day_so_far, realized_risk, slice_macd
+from candlemill.queries.defaults import INDEX_FUND
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.datasets import read_dataset, read_datasets
 from candlemill.sources.scratch import new_folder
@@ -54,6 +55,11 @@ def intraday_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_breaches(*read_datasets(spark, data_dir, "intraday_bars", "daily_bars"))
 
 
+def intraday_realized_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's daily realised volatility and beta to the index fund, at five-minute marks."""
+    return realized_risk(read_dataset(spark, data_dir, "intraday_bars"), INDEX_FUND)
+
+
 def stream_ingest_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every sound delivery exactly once, typed and tagged; quarantine the others."""
     root = output or new_folder(spark, "bar_ingest")
@@ -134,9 +140,11 @@ def stream_feed_sessions(
 def stream_closed_candles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Append each half-hour candle once it can no longer change; the last ones stay open."""
+    """Append each half-hour candle once it can no longer change; set aside what comes too late."""
     job = partial(ClosedCandles, spark, output or new_folder(spark, "closed_candles"))
-    return replay(job, _recording(spark, data_dir, "intraday_bars")).result()
+    candles = replay(job, _recording(spark, data_dir, "intraday_bars"))
+    candles.flush()
+    return candles.result()
 
 
 def stream_trend_reversals(

@@ -14,7 +14,7 @@ from candlemill.queries.shared_sql import (
 _SLICES = f"""
 slices AS (
     SELECT DISTINCT slice_id, ticker, {utc("bar_time")} AS bar_time, open, high, low, close, volume,
-           {utc("i.bar_time")}::DATE AS date,
+           {utc("i.bar_time")}::DATE AS date, {utc("ingested_at")} AS ingested,
            (epoch_us(ingested_at) - epoch_us(i.bar_time)) / 60e6 AS minutes_late,
            isfinite(close) AND close > 0 AS is_priced
     FROM intraday_bars i WHERE ticker IS NOT NULL AND i.bar_time IS NOT NULL
@@ -144,10 +144,10 @@ SELECT ticker, time_bucket(INTERVAL 30 MINUTES, bar_time) AS candle_start,
        first(open ORDER BY bar_time, slice_id) AS open, max(high) AS high, min(low) AS low,
        last(close ORDER BY bar_time, slice_id) AS close, sum(volume)::BIGINT AS volume,
        count(*) AS slice_count
-FROM {_PROMPT_TRADES}
-WHERE isfinite(open) AND isfinite(high) AND isfinite(low) AND minutes_late >= 0
+FROM slices
+WHERE is_priced AND isfinite(open) AND isfinite(high) AND isfinite(low) AND volume > 0
+  AND minutes_late >= 0 AND ingested < candle_start + INTERVAL 40 MINUTES
 GROUP BY ticker, candle_start
-QUALIFY candle_start + INTERVAL 40 MINUTES <= max(max(bar_time)) OVER ()
 """
 
 STREAM_TREND_REVERSALS = f"""
@@ -169,3 +169,21 @@ SELECT ticker, date, if(rising, 'up', 'down') AS direction, close, best_before.d
        best_before.c AS pivot_close
 FROM trends WHERE turned
 """
+
+INTRADAY_REALIZED_RISK = f"""
+WITH {_SLICES},
+prices AS (
+    SELECT ticker, date, minute, last(close ORDER BY bar_time, slice_id) AS price
+    FROM slices, range(810, 1201, 5) AS marks(minute)
+    WHERE is_priced AND bar_time <= date + to_minutes(minute)
+    GROUP BY ALL
+),
+steps AS (
+    SELECT *, ln(price / lag(price) OVER (PARTITION BY ticker, date ORDER BY minute)) AS r
+    FROM prices QUALIFY r IS NOT NULL
+)
+SELECT s.ticker, date, count(*) AS return_count, sqrt(252 * sum(s.r * s.r)) AS realized_vol,
+       sum(s.r * m.r) / nullif(sum(m.r * m.r), 0) AS realized_beta
+FROM steps s LEFT JOIN (FROM steps WHERE ticker = 'OMNIDX') m USING (date, minute)
+GROUP BY ALL
+"""

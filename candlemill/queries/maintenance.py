@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import instant
+from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, in_utc, instant
 from candlemill.operators.corporate_actions import (
     add_adjusted_prices,
     company_histories,
@@ -13,16 +16,18 @@ from candlemill.operators.corporate_actions import (
 )
 from candlemill.operators.indicators import add_returns
 from candlemill.operators.listings import listing_history
+from candlemill.operators.point_in_time import known_bars, replay_signals
 from candlemill.operators.summaries import summarize_returns
 from candlemill.plans.backfill import ReturnsBackfill
 from candlemill.plans.bar_history import BarHistory
 from candlemill.plans.company_lookup import CompanyLookup
 from candlemill.plans.feature_store import FeatureStore
-from candlemill.queries.defaults import FEATURE_UPDATE_FROM
+from candlemill.queries.defaults import FEATURE_UPDATE_FROM, KNOWN_AT, REPLAYED_RUNS
 from candlemill.schemas import BAR_KEY, MEASURES
 from candlemill.sources.datasets import read_dataset, read_datasets
 from candlemill.sources.scratch import new_folder
-from candlemill.sources.tables import store
+from candlemill.sources.tables import StoredTable, store
+from candlemill.sources.write_log import Partition
 
 
 def upsert_daily_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,6 +77,28 @@ def returns_backfill(spark: SparkSession, data_dir: str, output: str | None = No
     return backfill.table.read()
 
 
+def bars_as_known(spark: SparkSession, data_dir: str, run_time: datetime = KNOWN_AT) -> DataFrame:
+    """The bar table as it was known at a past instant, without later restatements."""
+    return known_bars(*read_datasets(spark, data_dir, "daily_bars", "raw_bars"), run_time)
+
+
+def point_in_time_signals(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_times: Sequence[datetime] = REPLAYED_RUNS,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Store by run date the signals known at each run, and whether later bars revised them."""
+    inputs = read_datasets(spark, data_dir, "daily_bars", "raw_bars")
+    signals = replay_signals(*inputs, run_times, lookback_days)
+    path = output or new_folder(spark, "point_in_time_signals")
+    table = StoredTable(spark, path, signals.schema, F.col("run_date"))
+    run_dates = [Partition(in_utc(run_time).date()) for run_time in run_times]
+    table.replace_partitions(signals, run_dates)
+    return table.read(run_dates)
+
+
 def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices and volume restated for later splits and dividends."""
     bars = add_adjusted_prices(*read_datasets(spark, data_dir, "daily_bars", "corporate_actions"))

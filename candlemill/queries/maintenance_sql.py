@@ -161,3 +161,43 @@ SELECT ticker, count(*) AS bar_count,
 FROM (SELECT *, max(close) OVER (PARTITION BY ticker ORDER BY n) AS peak FROM returns)
 GROUP BY ticker
 """
+
+_VERSIONS = f"""{DELIVERIES},
+versions AS (
+    SELECT ticker, date, {_VALUES}, NULL::BIGINT AS bar_id FROM daily_bars
+    UNION ALL
+    SELECT ticker, day, {_VALUES}, bar_id FROM deliveries WHERE is_sound
+)"""
+_NEWEST_FIRST = "ingested_at DESC, bar_id DESC NULLS FIRST"
+
+BARS_AS_KNOWN = f"""
+WITH {_VERSIONS}
+FROM versions WHERE ingested_at <= '2025-06-20 12:00'
+QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY {_NEWEST_FIRST}) = 1
+"""
+
+POINT_IN_TIME_SIGNALS = f"""
+WITH RECURSIVE {_VERSIONS},
+windows AS (
+    SELECT concat_ws('/', run, is_known, v.ticker) AS ticker, v.ticker AS symbol, is_known,
+           run::DATE AS run_date, date, open, high, low, close, volume
+    FROM versions v, (VALUES (true), (false)) AS sides(is_known),
+         range(TIMESTAMP '2025-06-02 12:00', TIMESTAMP '2025-07-02', INTERVAL 1 DAY) AS runs(run)
+    WHERE isodow(run) <= 5 AND isodow(date) <= 5 AND run::DATE - date BETWEEN 1 AND 126
+      AND (ingested_at <= run OR NOT is_known)
+    QUALIFY row_number() OVER (
+        PARTITION BY run, is_known, v.ticker, date ORDER BY {_NEWEST_FIRST}
+    ) = 1
+),
+{returns_of("windows")}, {FEATURES}
+SELECT run_date, symbol AS ticker, count(k.close) AS bar_count, max(k.date) AS latest_date,
+       arg_max(k.close, k.date) AS latest_close,
+       arg_max(k.overall_signal, k.date) AS known_signal,
+       arg_max(f.overall_signal, f.date) AS final_signal,
+       count(*) - count(k.close) AS late_bars,
+       count(*) FILTER (k.close <> f.close) AS restated_bars,
+       known_signal <> final_signal AS is_revised
+FROM (FROM features WHERE NOT is_known) f
+LEFT JOIN (FROM features WHERE is_known) k USING (run_date, symbol, date)
+GROUP BY run_date, symbol HAVING bar_count >= 20
+"""

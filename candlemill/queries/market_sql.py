@@ -115,3 +115,18 @@ SELECT sector, return_count, len(kept) AS kept_count, repeats AS rounds,
        list_avg(kept) AS mean_return, sqrt(252) * list_stddev_samp(kept) AS annualized_vol
 FROM clipping QUALIFY repeats = max(repeats) OVER (PARTITION BY sector)
 """
+
+FILLED_PRICE_PANEL = """
+WITH bars AS (FROM daily_bars WHERE isodow(date) <= 5),
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM bars)),
+grid AS (
+    SELECT ticker, date, n
+    FROM (SELECT ticker, min(date) AS listed, max(date) AS delisted FROM bars GROUP BY ticker)
+    JOIN days ON date BETWEEN listed AND delisted
+)
+SELECT g.ticker, g.date, if(g.n = b.n, open, close) AS open, if(g.n = b.n, high, close) AS high,
+       if(g.n = b.n, low, close) AS low, close, if(g.n = b.n, volume, 0) AS volume,
+       g.n > b.n AS is_filled, b.date AS price_date, (g.n - b.n)::INT AS stale_days,
+       close / lag(close) OVER (PARTITION BY g.ticker ORDER BY g.n) - 1 AS daily_return
+FROM grid g ASOF JOIN (FROM bars JOIN days USING (date)) b ON g.ticker = b.ticker AND g.n >= b.n
+"""

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.operators.audits import audit_lookups, reconcile_live_bars
 from candlemill.operators.corporate_actions import find_unexplained_jumps
 from candlemill.operators.deliveries import (
     disputed_closes,
@@ -15,7 +16,8 @@ from candlemill.operators.deliveries import (
 )
 from candlemill.operators.history import find_frozen_closes, find_gaps
 from candlemill.operators.quality import check_results, quality_summary, unhealthy_tickers
-from candlemill.plans.raw_layer import quarantine_deliveries, sort_extracts
+from candlemill.plans.raw_layer import quarantine_deliveries, repair_raw_layer, sort_extracts
+from candlemill.plans.run_records import RunRecords
 from candlemill.queries.defaults import RAW_LAYER_RUN
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.datasets import dataset_path, read_bars, read_dataset, read_datasets
@@ -85,3 +87,28 @@ def unexplained_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split-sized overnight jumps that the announced corporate actions do not account for."""
     inputs = read_datasets(spark, data_dir, "daily_bars", "corporate_actions")
     return find_unexplained_jumps(*inputs)
+
+
+def run_diagnostics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Record every run, failed or not: its seven results, short tickers and bad keys."""
+    records = RunRecords(spark, output or new_folder(spark, "run_records"))
+    records.record(*read_datasets(spark, data_dir, "extract_runs", "raw_bars"))
+    return records.findings.read()
+
+
+def repair_raw_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair tickers, dates, swapped prices and cents; list the repairs and what they released."""
+    inputs = read_datasets(spark, data_dir, "raw_bars", "daily_bars")
+    return repair_raw_layer(*inputs, output or new_folder(spark, "repairs")).drop("original")
+
+
+def live_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars built from the live feed against the delivered ones."""
+    inputs = read_datasets(spark, data_dir, "intraday_bars", "daily_bars", "raw_bars")
+    return reconcile_live_bars(*inputs)
+
+
+def lookup_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that the lookups lack, that have no bars, or whose sectors conflict."""
+    names = ("daily_bars", "ticker_sectors", "ticker_meta", "universes")
+    return audit_lookups(*read_datasets(spark, data_dir, *names))

@@ -1,7 +1,8 @@
 """The results of :mod:`candlemill.queries.quality` in DuckDB SQL."""
 
-from candlemill.queries.maintenance_sql import ADJUSTED_PRICES
-from candlemill.queries.shared_sql import DELIVERIES, VERDICTS, utc
+from candlemill.queries.live_sql import STREAM_DAILY_BARS
+from candlemill.queries.maintenance_sql import ADJUSTED_PRICES, UPSERT_DAILY_BARS
+from candlemill.queries.shared_sql import DELIVERIES, MEMBERS, VERDICTS, utc
 
 QUALITY_REPORT = f"""
 WITH {DELIVERIES},
@@ -12,7 +13,6 @@ totals AS (
                   count(*) - count(volume)) AS cells_by_column,
            count(*) FILTER (bad_prices) AS prices, count(*) FILTER (bad_volume) AS volumes,
            count(DISTINCT ticker) FILTER (ticker_rows < 20) AS short,
-           min(ticker) FILTER (ticker_rows < 20) AS example,
            coalesce(max(day) > '2025-06-24', false) AS is_fresh,
            coalesce(max(day)::TEXT, 'none') AS newest,
            count(*) - count(DISTINCT [ticker, date]) AS surplus
@@ -27,8 +27,7 @@ FROM totals, LATERAL (VALUES
     (2, 'null_values', cells, format('{{}} empty cells ({{}})', cells, cells_by_column)),
     (3, 'price_integrity', prices, prices || ' bars with impossible prices'),
     (4, 'volume_positive', volumes, volumes || ' bars with no positive volume'),
-    (5, 'minimum_row_count', short,
-        concat_ws(', such as ', short || ' tickers with under 20 rows', example)),
+    (5, 'minimum_row_count', short, short || ' tickers with under 20 rows'),
     (6, 'data_freshness', (NOT is_fresh)::INT,
         format('newest bar: {{}} ({{}})', newest, if(is_fresh, 'fresh', 'stale'))),
     (7, 'no_duplicates', surplus, surplus || ' surplus rows for a ticker and date')
@@ -143,3 +142,96 @@ FROM daily_bars JOIN ({ADJUSTED_PRICES}) USING (ticker, date)
 WINDOW w AS (PARTITION BY ticker ORDER BY date)
 QUALIFY implied_ratio >= 1.4 OR implied_ratio <= 1 / 1.4
 """
+
+RUN_DIAGNOSTICS = f"""
+WITH {VERDICTS},
+findings AS (
+    SELECT extract_id, 'check' AS kind, subject, amount::BIGINT AS amount
+    FROM verdicts, LATERAL (VALUES
+        ('schema_completeness', 0), ('null_values', null_cells),
+        ('price_integrity', price_violations), ('volume_positive', volume_violations),
+        ('minimum_row_count', short_tickers), ('data_freshness', (NOT is_fresh)::INT),
+        ('no_duplicates', duplicate_rows)
+    ) AS checks(subject, amount)
+    UNION ALL
+    SELECT extract_id, 'short_ticker', ticker, count(*) FROM deliveries
+    WHERE ticker IS NOT NULL GROUP BY ALL HAVING count(*) < 20
+    UNION ALL
+    SELECT extract_id, 'bad_key', if(ticker IS NULL, 'null_ticker', 'bad_date'), count(*)
+    FROM deliveries WHERE ticker IS NULL OR day IS NULL GROUP BY ALL
+)
+SELECT findings.*, passed AS run_passed FROM findings JOIN verdicts USING (extract_id)
+"""
+
+REPAIR_RAW_BARS = r"""
+WITH read AS (
+    SELECT *, translate(trim(ticker, ' ' || chr(160)), 'abcdefghijklmnopqrstuvwxyz',
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS meant,
+           coalesce(ticker NOT IN (SELECT ticker FROM daily_bars)
+                    AND meant IN (SELECT ticker FROM daily_bars), false) AS is_renamed,
+           CASE WHEN regexp_full_match(date, '\d{4}-\d\d?-\d\d?|\d{4}-\d\d-\d\d 00:00:00')
+                    THEN try_cast(date AS DATE)
+                WHEN regexp_full_match(date, '\d\d/\d\d/\d{4}|\d{8}')
+                    THEN try_strptime(date, ['%m/%d/%Y', '%Y%m%d'])::DATE END AS day,
+           coalesce(isfinite(high) AND isfinite(low) AND high < low, false) AS is_swapped
+    FROM (SELECT DISTINCT * FROM raw_bars)
+),
+scaled AS (
+    SELECT r.*, if(r.close > 50 * d.close AND r.close < 200 * d.close, 100, 1) AS unit
+    FROM read r LEFT JOIN daily_bars d ON d.ticker = if(is_renamed, meant, r.ticker) AND d.date = day
+),
+repaired AS (
+    SELECT bar_id, extract_id, if(is_renamed, meant, ticker) AS ticker, day AS date,
+           nullif(open / unit, 'nan') AS open,
+           nullif(if(is_swapped, s.low, s.high) / unit, 'nan') AS high,
+           nullif(if(is_swapped, s.high, s.low) / unit, 'nan') AS low,
+           nullif(close / unit, 'nan') AS close, volume,
+           if(is_renamed, ['ticker'], []) || if(day::TEXT <> s.date, ['date'], [])
+           || if(is_swapped, ['swap'], []) || if(unit = 100, ['cents'], []) AS repairs
+    FROM scaled s
+)
+SELECT *, coalesce(ticker <> '' AND date IS NOT NULL AND isfinite(high) AND isfinite(low)
+                   AND open BETWEEN low AND high AND close BETWEEN low AND high
+                   AND close > 0 AND volume > 0, false) AS released
+FROM repaired WHERE len(repairs) > 0
+"""
+
+LIVE_BAR_RECONCILIATION = f"""
+WITH live AS ({STREAM_DAILY_BARS}), delivered AS ({UPSERT_DAILY_BARS})
+SELECT ticker, date, l.close AS live_close, d.close AS delivered_close,
+       coalesce(slice_count, 0) AS slice_count, l.open - d.open AS open_diff,
+       l.high - d.high AS high_diff, l.low - d.low AS low_diff, l.close - d.close AS close_diff,
+       l.volume - d.volume AS volume_diff,
+       CASE WHEN d.close IS NULL THEN 'live_only' WHEN l.close IS NULL THEN 'delivered_only'
+            WHEN greatest(abs(open_diff), abs(high_diff), abs(low_diff), abs(close_diff))
+                 - d.close / 100 > 1e-7 THEN 'price_break'
+            ELSE 'prices_agree' END AS status
+FROM live l FULL JOIN (FROM delivered WHERE date IN (SELECT date FROM live)) d USING (ticker, date)
+"""
+
+LOOKUP_INTEGRITY = f"""
+WITH {MEMBERS},
+tickers AS (
+    SELECT ticker FROM daily_bars UNION SELECT ticker FROM ticker_sectors
+    UNION SELECT ticker FROM ticker_meta UNION SELECT ticker FROM members
+),
+described AS (
+    SELECT t.ticker, (SELECT count(*) FROM daily_bars WHERE ticker = t.ticker) AS bar_count,
+           (SELECT count(*) FROM members WHERE ticker = t.ticker) AS universe_count,
+           (SELECT sector FROM daily_bars WHERE ticker = t.ticker ORDER BY date DESC LIMIT 1)
+               AS bar_sector,
+           s.sector AS lookup_sector, m.sector AS meta_sector,
+           s.ticker IS NOT NULL AS in_lookup, m.ticker IS NOT NULL AS in_meta
+    FROM tickers t LEFT JOIN ticker_sectors s ON s.ticker = t.ticker
+    LEFT JOIN ticker_meta m ON m.ticker = t.ticker
+)
+SELECT * EXCLUDE (in_lookup, in_meta),
+       if(bar_count = 0, ['no_bars'], [])
+       || if(bar_count > 0 AND NOT in_lookup, ['no_sector_row'], [])
+       || if(bar_count > 0 AND NOT in_meta, ['no_meta_row'], [])
+       || if(in_lookup AND lookup_sector IS NULL OR in_meta AND meta_sector IS NULL,
+             ['null_sector'], [])
+       || if(list_unique([bar_sector, lookup_sector, meta_sector, 'Unknown']) > 2,
+             ['sector_conflict'], []) AS issues
+FROM described WHERE len(issues) > 0
+"""

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.execution import cached
 from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS
 from candlemill.operators.extract import extract_bars, in_lookback
 from candlemill.operators.features import add_features, stage
@@ -33,7 +32,7 @@ from candlemill.queries.defaults import (
     RAW_LAYER_RUN,
 )
 from candlemill.sources.datasets import read_dataset, read_datasets
-from candlemill.sources.scratch import new_folder
+from candlemill.sources.scratch import materialize, new_folder
 from candlemill.sources.snapshots import snapshot, write_audit_copies
 
 log = logging.getLogger(__name__)
@@ -130,10 +129,10 @@ def extract_universe(
     bars, universes, sectors = read_datasets(
         spark, data_dir, "daily_bars", "universes", "ticker_sectors"
     )
-    extract = extract_bars(bars, universe_members(universes), run_time, lookback_days, sectors)
-    with cached(extract):
-        write_audit_copies(extract, output or new_folder(spark, "extract_universe"), run_time)
-        size = extract.select(F.count("*"), F.count_distinct("ticker")).first()
+    members = universe_members(universes)
+    extract = materialize(extract_bars(bars, members, run_time, lookback_days, sectors))
+    write_audit_copies(extract, output or new_folder(spark, "extract_universe"), run_time)
+    size = extract.select(F.count("*"), F.count_distinct("ticker")).first()
     log.info("Extracted %d rows of %d tickers", *size)
     return extract
 

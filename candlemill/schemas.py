@@ -115,13 +115,13 @@ FEATURES = schema(
 STAGING = schema(*DAILY_BARS, *FEATURES, job_version=STRING, transformed_at=TIMESTAMP)
 
 # The features that the fact table keeps, in its column order.
-FACT_FEATURES = """
-    dollar_volume daily_return daily_range daily_range_pct gap_open is_up_day
-    sma_10 sma_20 sma_50 ema_12 ema_26 macd vol_20d rsi_14 rsi_signal
-    vwap_20d bb_upper bb_lower bb_width bb_pct_rank
-    return_zscore volume_zscore is_price_anomaly is_volume_anomaly is_any_anomaly
-    above_sma20 above_sma50
-""".split()
+FACT_FEATURES = (
+    "dollar_volume", "daily_return", "daily_range", "daily_range_pct", "gap_open", "is_up_day",
+    "sma_10", "sma_20", "sma_50", "ema_12", "ema_26", "macd", "vol_20d", "rsi_14", "rsi_signal",
+    "vwap_20d", "bb_upper", "bb_lower", "bb_width", "bb_pct_rank",
+    "return_zscore", "volume_zscore", "is_price_anomaly", "is_volume_anomaly", "is_any_anomaly",
+    "above_sma20", "above_sma50",
+)
 
 FACT_DAILY_PRICES = schema(
     *BARS, *columns_of(FEATURES, *FACT_FEATURES), job_version=STRING, loaded_at=TIMESTAMP

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.execution import cached, run_together
+from candlemill.execution import run_together
 from candlemill.functions.dates import run_stamp
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.formats import CSV, JSON, FileFormat
@@ -51,10 +51,12 @@ def write_audit_copies(rows: DataFrame, folder: str, run_time: datetime) -> dict
 
 
 def write_staging_copy(staged: DataFrame, folder: str, run_time: datetime) -> StagingCounts:
-    """Keep bars and their features as CSV, each file in ticker and date order, and count them."""
+    """Keep bars and their features as CSV, each file in ticker and date order, and count them.
+
+    ``staged`` is read twice, so it should be cached or stored.
+    """
     copy = snapshot(staged.sparkSession, folder, run_time, staged.schema)
-    with cached(staged):
-        copy.replace(staged.sortWithinPartitions(*BAR_KEY))
-        counts = staged.select(F.count("*"), F.count_if(F.col("is_any_anomaly") == 1)).first()
+    copy.replace(staged.sortWithinPartitions(*BAR_KEY))
+    counts = staged.select(F.count("*"), F.count_if(F.col("is_any_anomaly") == 1)).first()
     log.info("Staged %d bars, of which %d are anomalous", *counts)
     return StagingCounts(*counts)

@@ -9,8 +9,9 @@ from candlemill.operators.quality import QualityGateError
 from candlemill.plans.daily_job import DailyJob
 from candlemill.plans.warehouse import TABLES, Warehouse
 from candlemill.queries.warehouse import quality_gate
-from candlemill.schemas import REQUIRED_COLUMNS, STAGING, WAREHOUSE
+from candlemill.schemas import RAW_BARS, REQUIRED_COLUMNS, STAGING, WAREHOUSE
 from candlemill.sources.datasets import read_bars
+from candlemill.sources.tables import read_table
 from tests.awkward_data import write_datasets
 from tests.support import NOON, at, by_key, column, frame, history, random_walk, records
 
@@ -64,7 +65,24 @@ def test_a_failed_gate_keeps_audit_copies_and_writes_nothing_else(spark, root, j
     with pytest.raises(QualityGateError, match="schema_completeness"):
         job.run(frame(spark, SOURCE).drop("date"), TICKERS, at(days=2))
     assert files_in(root / "staging", root / "warehouse") == before
-    assert {path.name for path in (root / "raw/20250614_120000").iterdir()} == {"csv", "json"}
+    kept = {path.name for path in (root / "raw/20250614_120000").iterdir()}
+    assert kept == {"csv", "json", "findings", "bad_keys"}
+    findings = read_table(spark, f"{root}/raw/20250614_120000/findings")
+    short = findings.where("kind = 'short_ticker'").select("subject", "amount")
+    assert (dict(short.collect()), findings.count()) == (dict.fromkeys(TICKERS, 10), 10)
+
+
+def test_rows_that_cannot_be_placed_are_kept_and_counted_but_fail_nothing(spark, tmp_path):
+    odd = [{"date": "soon"}, {"date": "soon", "ticker": "BBB"}, {"ticker": None}]
+    source = frame(spark, [*AS_TEXT, *(AS_TEXT[0] | change for change in odd)], RAW_BARS)
+    assert DailyJob(spark, str(tmp_path)).run(source, ["AAA"], NOON).staged_rows == 40
+    bad_keys = read_table(spark, f"{tmp_path}/raw/20250613_120000/bad_keys")
+    assert column(bad_keys, "ticker", "reason") == ["AAA", None]
+    findings = read_table(spark, f"{tmp_path}/raw/20250613_120000/findings")
+    assert sorted(findings.where("amount > 0").collect()) == [
+        ("bad_key", "bad_date", 1, True),
+        ("bad_key", "null_ticker", 1, True),
+    ]
 
 
 def test_a_load_that_broke_off_is_finished_from_storage(spark, tmp_path, monkeypatch):

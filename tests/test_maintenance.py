@@ -9,7 +9,10 @@ from candlemill.plans.backfill import ReturnsBackfill
 from candlemill.plans.bar_history import BarHistory
 from candlemill.plans.company_lookup import CompanyLookup
 from candlemill.plans.feature_store import FeatureStore
-from candlemill.schemas import RAW_BARS, TICKER_CHANGES, TICKER_META
+from candlemill.plans.run_records import RunRecords
+from candlemill.schemas import EXTRACT_RUNS, RAW_BARS, TICKER_CHANGES, TICKER_META
+from candlemill.sources.tables import StoredTable
+from candlemill.sources.write_log import Partition
 from tests.support import assert_same_rows, at, column, delivery, frame, history, random_walk
 
 
@@ -18,7 +21,7 @@ def test_only_strictly_later_deliveries_replace_a_bar_and_merging_twice_changes_
 ):
     stored = BarHistory(spark, str(tmp_path))
     stored.load(frame(spark, history("AAA", [5, 6]) + history("AAA", [4], date(2020, 1, 2))))
-    untouched = stored.bars.read([date(2020, 1, 1)]).inputFiles()
+    untouched = stored.bars.read([Partition(date(2020, 1, 1))]).inputFiles()
     deliveries = [
         delivery(1, date="2025-06-11", close=50.0),
         delivery(2, close=60.0, ingested_at=at(1)),
@@ -30,8 +33,8 @@ def test_only_strictly_later_deliveries_replace_a_bar_and_merging_twice_changes_
         stored.merge(frame(spark, deliveries * 2, RAW_BARS))
         bars = stored.bars.read().orderBy("date").select("close", "action")
         assert bars.collect() == [(4, "kept"), (5, "kept"), (61, "updated"), (70, "inserted")]
-        assert column(stored.quarantine.read(), "reasons") == [["volume_positive"]]
-    assert stored.bars.read([date(2020, 1, 1)]).inputFiles() == untouched
+        assert column(stored.quarantine.table.read(), "reasons") == [["volume_positive"]]
+    assert stored.bars.read([Partition(date(2020, 1, 1))]).inputFiles() == untouched != []
 
 
 def test_late_corrected_and_new_bars_give_the_features_of_a_full_computation(spark, tmp_path):
@@ -55,6 +58,54 @@ def test_late_corrected_and_new_bars_give_the_features_of_a_full_computation(spa
     assert dict(recomputed.collect()) == dict(LATE=200, CORRECTED=3, EARLY=400, RISING=1, NEW=24)
 
 
+def test_a_late_bar_touches_only_its_own_bucket_and_recent_months(spark, tmp_path, monkeypatch):
+    bars = [bar for n in range(12) for bar in history(f"T{n}", random_walk(250, n))]
+    late = bars.pop(-15)
+    store = FeatureStore(spark, str(tmp_path), buckets=4)
+    store.update(frame(spark, bars), run_no=1)
+    before = {part: store.table.folders([part]) for part in store.table.partitions()}
+    read, folders = set(), StoredTable.folders
+
+    def noting(table, partitions=None):
+        read.update(before if partitions is None else partitions if table is store.table else ())
+        return folders(table, partitions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "folders", noting)
+        store.update(frame(spark, [late]), run_no=2)
+    ((_, bucket),) = store.table.partitions_of(frame(spark, [late]))
+    months = [Partition(date(2025, month, 1), bucket) for month in range(2, 7)]
+    rewritten = [part for part in before if store.table.folders([part]) != before[part]]
+    assert (sorted(read), rewritten) == (months, months[-2:])
+    features = store.read().drop("computed_in_run")
+    assert_same_rows(features, add_features(frame(spark, [*bars, late])).select(*features.columns))
+
+
+def test_a_rarely_traded_ticker_gets_its_context_from_far_back(spark, tmp_path):
+    bars = history("RARE", random_walk(600, 1))[::10]
+    store = FeatureStore(spark, str(tmp_path))
+    store.update(frame(spark, bars[:-1]), run_no=1)
+    store.update(frame(spark, bars[-1:]), run_no=2)
+    features = store.read().drop("computed_in_run")
+    assert_same_rows(features, add_features(frame(spark, bars)).select(*features.columns))
+
+
+def test_recording_a_run_again_replaces_only_its_own_records(spark, tmp_path):
+    runs = frame(spark, [{"extract_id": n, "started_at": at()} for n in (1, 2)], EXTRACT_RUNS)
+    unnamed = [delivery(n, extract_id=n, ticker=None, date="soon") for n in (1, 2, 3)]
+    records = RunRecords(spark, str(tmp_path))
+    records.record(runs, frame(spark, unnamed, RAW_BARS))
+    records.record(runs.where("extract_id = 1"), frame(spark, [delivery(4)], RAW_BARS))
+    assert column(records.audit.read(), "bar_id") == [2, 4]
+    assert records.bad_keys.read().select("bar_id", "reason").collect() == [(2, "null_ticker")]
+    assert sorted(records.findings.read().where("amount > 0").collect()) == [
+        (1, "check", "minimum_row_count", 1, False),
+        (1, "short_ticker", "AAA", 1, False),
+        (2, "bad_key", "null_ticker", 1, False),
+        (2, "check", "data_freshness", 1, False),
+    ]
+
+
 def test_an_older_change_does_not_bring_back_a_deleted_ticker(spark, tmp_path):
     def changes(change_id, minutes, is_deleted):
         change = {"change_id": change_id, "changed_at": at(minutes), "is_deleted": is_deleted}
