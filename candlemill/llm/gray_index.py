@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.llm.bits import rotate_left
 from candlemill.llm.corpus import Store
 from candlemill.operators.joins import salted_join
 
@@ -86,11 +87,6 @@ def near_links(
     return links.distinct()
 
 
-def rotate_left(value: Column, bits: int) -> Column:
-    """A 64-bit value with its top ``bits`` moved to the bottom."""
-    return F.shiftleft(value, bits % 64).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
-
-
 def gray_rank(code: Column) -> Column:
     """A code's place in the reflected Gray sequence, shifted so that signed order is right."""
     for shift in (1, 2, 4, 8, 16, 32):

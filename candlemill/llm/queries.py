@@ -18,7 +18,6 @@ from candlemill.llm.pii_rules import BASE_KINDS
 from candlemill.llm.repetition import judge_repetition
 from candlemill.llm.token_counts import count_tokens
 from candlemill.sources.datasets import dataset_path
-from candlemill.sources.filesystem import literal_path
 from candlemill.sources.scratch import new_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,7 +29,7 @@ FOLDS = 5
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables, with all its columns."""
-    return spark.read.parquet(literal_path(dataset_path(data_dir, name)))
+    return spark.read.parquet(dataset_path(data_dir, name))
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

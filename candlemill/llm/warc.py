@@ -20,7 +20,7 @@ from candlemill.functions.dates import in_utc
 from candlemill.llm.corpus import PORTION_BYTES, portions, scratch_tables, stored, whole_text
 from candlemill.llm.warc_format import Record, digest_of, http_head, pack_record, parse_records
 from candlemill.operators.joins import salted_join
-from candlemill.sources.filesystem import list_names, literal_path, move_folder
+from candlemill.sources.filesystem import list_names, literal_path, move
 
 # A task holds one archive at a time, when it writes and when it reads.
 ARCHIVE_BYTES = 32 << 20
@@ -67,7 +67,7 @@ def write_archives(
         lines.write.options(lineSep="\0", maxRecordsPerFile=1, compression="none").text(folder)
     for name in list_names(pages.sparkSession, folder, "part-"):
         archive_name = name.removesuffix(".txt") + ".warc.gz"
-        move_folder(pages.sparkSession, f"{folder}/{name}", f"{folder}/{archive_name}")
+        move(pages.sparkSession, f"{folder}/{name}", f"{folder}/{archive_name}")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
