@@ -1,7 +1,7 @@
 """Word labels for training a tagger, inferred from labels on whole documents.
 
-No word of a clean document is toxic. A word of a toxic one is, if its spelling or its stem is all
-but confined to toxic documents, and more often so than chance could explain among all words tried.
+No word of a clean document is toxic. A word of a toxic one is, if it has a cue: a spelling or stem
+that is far more frequent in toxic documents, and beyond what chance explains among all those tried.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from candlemill.llm.corpus import as_text, scratch_tables, whole_text
 from candlemill.llm.word_features import PREFIX_LENGTHS, read_words
 
 # A cue is at least this many times as frequent in toxic documents as in clean ones.
-MIN_LIFT = 50
-MIN_STEM_LENGTH = 4
+MIN_LIFT = 15
+# One document vouches for a stem with at most this many different words.
+MAX_USES = 3
 
 # Two texts are taken for near copies if this many of their MinHash values agree.
 _SKETCH_SIZE = 6
@@ -26,12 +27,13 @@ _TEXTS_AT_ONCE = 128
 
 
 class LabelledWords(NamedTuple):
-    """Every word's text, its row in ``spellings`` (see ``Words``), and its label."""
+    """Every word's text, its row in ``spellings``, its label, and whether it has a cue."""
 
     owner: np.ndarray
     spelling: np.ndarray
     spellings: np.ndarray
     is_toxic: np.ndarray
+    has_cue: np.ndarray
 
 
 def sample_labelled(
@@ -64,17 +66,20 @@ def label_words(texts: list[str], is_toxic_text: np.ndarray) -> LabelledWords:
     # Copies would make every rare word of one toxic text look like a cue.
     is_witness = ~_near_copies(owner, spellings[spelling, 0], len(texts))[owner]
     uses = np.unique(owner[is_witness].astype(np.int64) << 32 | spelling[is_witness])
-    used, in_toxic = uses & 0xFFFFFFFF, is_toxic_text[uses >> 32]
-    toxic_uses = np.bincount(used[in_toxic], minlength=len(spellings))
-    clean_uses = np.bincount(used[~in_toxic], minlength=len(spellings))
+    user, used = uses >> 32 << 32, uses & 0xFFFFFFFF
 
-    stems = [1 + place for place, size in enumerate(PREFIX_LENGTHS) if size >= MIN_STEM_LENGTH]
+    cue_columns = range(1 + len(PREFIX_LENGTHS))
     has_cue = np.zeros(len(spellings), bool)
-    for column in (0, *stems):
-        cue = np.unique(spellings[:, column], return_inverse=True)[1]
-        tried = len(spellings) * (1 + len(stems))
-        has_cue |= _stands_out(np.bincount(cue, toxic_uses), np.bincount(cue, clean_uses), tried)[cue]
-    return LabelledWords(owner, spelling, spellings, has_cue[spelling] & is_toxic_text[owner])
+    for column in cue_columns:
+        cues, cue = np.unique(spellings[:, column], return_inverse=True)
+        pairs, counts = np.unique(user | cue[used], return_counts=True)
+        counts, in_toxic = np.minimum(counts, MAX_USES), is_toxic_text[pairs >> 32]
+        toxic, clean = (
+            np.bincount(pairs & 0xFFFFFFFF, counts * side, len(cues)) for side in (in_toxic, ~in_toxic)
+        )
+        has_cue |= _stands_out(toxic, clean)[cue]
+    suspect = has_cue[spelling]
+    return LabelledWords(owner, spelling, spellings, suspect & is_toxic_text[owner], suspect)
 
 
 def _read_in_portions(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,8 +106,8 @@ def _near_copies(owner: np.ndarray, word_hashes: np.ndarray, text_count: int) ->
     return seen_before >= _SHARED_BY_COPIES
 
 
-def _stands_out(toxic: np.ndarray, clean: np.ndarray, tried: int) -> np.ndarray:
-    """A likelihood-ratio test of each cue's uses, corrected for the number ``tried``."""
+def _stands_out(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """A likelihood-ratio test of each cue's uses, corrected for the number that recur."""
     if not (toxic.any() and clean.any()):
         return np.zeros(len(toxic), bool)
     share = toxic.sum() / (toxic.sum() + clean.sum())
@@ -111,4 +116,5 @@ def _stands_out(toxic: np.ndarray, clean: np.ndarray, tried: int) -> np.ndarray:
         count * np.log(np.maximum(count, 1) / (uses * expected))
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
+    tried = np.count_nonzero(uses > 1) + 1
     return (toxic / share >= MIN_LIFT * clean / (1 - share)) & (evidence > np.log(tried))

@@ -19,9 +19,11 @@ from candlemill.sources.filesystem import literal_path
 THRESHOLD = 0.5
 
 # A score rests on this many words, so that faint doubts do not add up over a long text.
-_DECIDING_WORDS = 3
-# Training reads stretches of this many words, some for their toxic words and some at random.
+_DECIDING_WORDS = 5
+_STRICTNESS_CHOICES = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0)
+# Training reads stretches of this many words, some for their cues and some at random.
 _STRETCH_WORDS = 8
+_TEXTS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class Training:
     """The bounds of the sample that a tagger is fitted on, and the penalty on its weights.
 
     Each class gives at most ``max_documents`` whole documents and ``max_bytes`` of text. Of their
-    words, about ``max_words`` at most are used for the weights, up to half of them around toxic ones.
+    words, about ``max_words`` at most are used for the weights, up to half of them around cues.
     """
 
     max_documents: int = 2_000
@@ -39,24 +41,32 @@ class Training:
 
 
 class Tagger(NamedTuple):
-    """The hashes of the features that were seen in training, and the field over them."""
+    """The hashes of the features that were seen in training, and the field over them.
+
+    A word's marginal counts towards a score to the power ``strictness``. That is above 1 where the
+    labels show that one doubtful word does not make a document toxic.
+    """
 
     features: np.ndarray
     parameters: crf.Parameters
+    strictness: float = 1.0
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the tagger to a new folder, as Parquet."""
-        weights, bias, coupling = self.parameters
-        row = (self.features.view(np.int64).tolist(), weights.tolist(), float(bias), float(coupling))
-        columns = "features array<long>, weights array<double>, bias double, coupling double"
+        weights, *scalars = (*self.parameters, self.strictness)
+        row = (self.features.view(np.int64).tolist(), weights.tolist(), *map(float, scalars))
+        columns = (
+            "features array<long>, weights array<double>, bias double, coupling double, "
+            "strictness double"
+        )
         spark.createDataFrame([row], columns).coalesce(1).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Tagger:
         """Read what :meth:`save` wrote."""
-        features, weights, *rest = spark.read.parquet(literal_path(folder)).first()
+        features, weights, *rest, strictness = spark.read.parquet(literal_path(folder)).first()
         hashes = np.array(features, np.int64).view(np.uint64)
-        return cls(hashes, crf.Parameters(np.array(weights), *rest))
+        return cls(hashes, crf.Parameters(np.array(weights), *rest), strictness)
 
 
 def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Tagger:
@@ -66,8 +76,8 @@ def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Traini
     with a null id or value are ignored, and of conflicting ones 1 wins. If no word stands out as
     toxic, as without labels, the tagger finds nothing.
     """
-    sample = sample_labelled(docs, labels, training.max_documents, training.max_bytes)
-    words = label_words(*sample)
+    texts, is_toxic = sample_labelled(docs, labels, training.max_documents, training.max_bytes)
+    words = label_words(texts, is_toxic)
     if not words.is_toxic.any():
         return Tagger(np.zeros(0, np.uint64), crf.Parameters(np.zeros(0), -np.inf, 0.0))
     chosen = _choose_stretches(words, training.max_words)
@@ -75,32 +85,26 @@ def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Traini
     features, indexes = np.unique(words.spellings[spellings], return_inverse=True)
     starts = (np.diff(chosen, prepend=-2) > 1) | (np.diff(words.owner[chosen], prepend=-1) != 0)
     chains = crf.Chains(indexes.reshape(len(spellings), -1), rows, starts)
-    tags = words.is_toxic[chosen]
-    return Tagger(features, crf.fit(chains, tags, len(features), training.penalty))
+    parameters = crf.fit(chains, words.is_toxic[chosen], len(features), training.penalty)
+    return Tagger(features, parameters, _fit_strictness(features, parameters, texts, is_toxic))
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger, carry: Carried = ("doc_id",)) -> DataFrame:
     """The ``carry`` columns, a ``score`` from 0 to 1, the toxic ``spans`` and a ``predicted`` label.
 
-    Only the text is an input. The score is the chance that any of its three most suspect words is
+    Only the text is an input. The score is the chance that any of its five most suspect words is
     toxic, by their marginals. Spans are the runs of words that are likelier toxic than not, as
     ``start`` and exclusive ``end`` in code points. A null or wordless text scores 0. Rows are
     independent and there is no shuffle; :class:`Training` bounds the tagger, which is broadcast.
     """
-    weights, bias, coupling = tagger.parameters
-    # An unknown feature has index -1, and finds this weight of zero.
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (pd.Index(tagger.features), np.append(weights, 0.0))
-    )
+    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(tagger.features), *tagger.parameters))
+    strictness = tagger.strictness
 
     def kernel(texts: list[bytes]) -> tuple:
-        known, padded_weights = shared.value
-        words = read_words(list(map(as_text, texts)))
-        indexes = known.get_indexer(words.spellings.ravel()).reshape(words.spellings.shape)
-        chains = crf.Chains(indexes, words.spelling, words.is_first)
-        emissions = crf.Parameters(padded_weights, bias, coupling).emissions(chains)
-        chances = crf.forward_backward(emissions, coupling, chains.starts).tagged
-        return _scores(words, chances, len(texts)), _spans(words, chances, len(texts))
+        known, *parameters = shared.value
+        words, chances = _tag(list(map(as_text, texts)), known, crf.Parameters(*parameters))
+        scores = _score(_most_suspect(words, chances, len(texts)), strictness)
+        return scores, _spans(words, chances, len(texts))
 
     outputs = "score double, spans array<struct<start: long, end: long>>"
     scored = map_texts(docs, kernel, outputs, carry)
@@ -115,19 +119,46 @@ def drop_toxic(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def _choose_stretches(words: LabelledWords, max_words: int) -> np.ndarray:
     stretch = np.arange(len(words.is_toxic)) // _STRETCH_WORDS
     shuffled = np.random.default_rng(0).permutation(stretch[-1] + 1)
-    has_toxic = np.isin(shuffled, stretch[words.is_toxic])
+    has_cue = np.isin(shuffled, stretch[words.has_cue])
     wanted = max(max_words // _STRETCH_WORDS, 2)
-    toxic = shuffled[has_toxic][: wanted // 2]
-    clean = shuffled[~has_toxic][: wanted - len(toxic)]
-    return np.flatnonzero(np.isin(stretch, np.append(toxic, clean)))
+    cued = shuffled[has_cue][: wanted // 2]
+    plain = shuffled[~has_cue][: wanted - len(cued)]
+    return np.flatnonzero(np.isin(stretch, np.append(cued, plain)))
+
+
+def _fit_strictness(
+    features: np.ndarray, parameters: crf.Parameters, texts: list[str], is_toxic: np.ndarray
+) -> float:
+    known = pd.Index(features)
+    portions = (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))
+    suspects = np.concatenate(
+        [_most_suspect(*_tag(portion, known, parameters), len(portion)) for portion in portions]
+    )
+    errors = [((_score(suspects, power) - is_toxic) ** 2).sum() for power in _STRICTNESS_CHOICES]
+    # The mildest choice that does not cost a whole document.
+    return next(power for power, error in zip(_STRICTNESS_CHOICES, errors) if error < min(errors) + 1)
 
 
-def _scores(words: Words, chances: np.ndarray, text_count: int) -> np.ndarray:
-    scores = np.zeros(text_count)
+def _tag(texts: list[str], known: pd.Index, parameters: crf.Parameters) -> tuple[Words, np.ndarray]:
+    """The words of ``texts``, and the chance that each is toxic."""
+    words = read_words(texts)
+    indexes = known.get_indexer(words.spellings.ravel()).reshape(words.spellings.shape)
+    chains = crf.Chains(indexes, words.spelling, words.is_first)
+    # An unknown feature has index -1, and finds this weight of zero.
+    emissions = parameters._replace(weights=np.append(parameters.weights, 0.0)).emissions(chains)
+    return words, crf.forward_backward(emissions, parameters.coupling, chains.starts).tagged
+
+
+def _most_suspect(words: Words, chances: np.ndarray, text_count: int) -> np.ndarray:
+    suspects = np.zeros((text_count, _DECIDING_WORDS))
     edges = np.searchsorted(words.owner, np.arange(text_count + 1)).tolist()
     for text, (first, stop) in enumerate(zip(edges, edges[1:])):
-        scores[text] = 1 - np.prod(1 - np.sort(chances[first:stop])[-_DECIDING_WORDS:])
-    return scores
+        suspects[text, : stop - first] = np.sort(chances[first:stop])[-_DECIDING_WORDS:]
+    return suspects
+
+
+def _score(suspects: np.ndarray, strictness: float) -> np.ndarray:
+    return 1 - np.prod(1 - suspects**strictness, axis=1)
 
 
 def _spans(words: Words, chances: np.ndarray, text_count: int) -> list[list[tuple[int, int]]]:

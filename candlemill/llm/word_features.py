@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # A word is described by its whole spelling, these prefixes and one suffix, in that order.
-PREFIX_LENGTHS = (6, 5, 4, 3)
+PREFIX_LENGTHS = (7, 6, 5, 4, 3)
 SUFFIX_LENGTH = 3
 
 _BASE = 0x9E3779B97F4A7C15
