@@ -119,7 +119,7 @@ def is_well_formed() -> Column:
 
 
 def labelers() -> dict[str, Column]:
-    """Each labeler's vote, by name: two regex labelers, two gazetteers and two for the context."""
+    """Each labeler's vote, by name: two regex labelers, two gazetteers, three for the context."""
     span, before, after = F.col("span"), F.col("before"), F.col("after")
     is_placeholder = span.rlike(r"^(\S++) \1(?!\S)|(\w)\2{7}|^[0 .-]++$|EXAMPLE")
     listed_start = {
@@ -145,6 +145,7 @@ def labelers() -> dict[str, Column]:
         "words_before": _vote(
             _matches(before, announced), before.rlike(_announced_by(IMPERSONAL_CUES))
         ),
+        "assignment": _vote(_matches(before, {"secret": r"""[:=] ?["']?\z"""}), F.lit(False)),
         "words_after": _vote(
             _matches(after, {"name": rf"^,? {_any_of(PERSONAL_SEQUELS)}\b"}),
             after.rlike(rf"^ ?{_any_of(IMPERSONAL_SEQUELS)}\b"),
@@ -158,7 +159,6 @@ def shapes() -> dict[str, Column]:
     return {
         "is_long": F.length(span) > 24,
         "is_quoted": before.rlike(r"""["']\z"""),
-        "is_value": before.rlike(r"""[:=] ?["']?\z"""),
         "starts_sentence": before.rlike(r"(?:^|[.!?] |\n)\z"),
     }
 
