@@ -152,7 +152,7 @@ def forecast_volatility(
     metrics are mean absolute errors; fitting logarithms aims at the median, which minimises them.
     A day's move enters the inputs as at most ``max_move``. Labels and forecasts have no ceiling.
     """
-    examples = materialize(_volatility_examples(bars))
+    examples = materialize(_volatility_examples(bars, max_move))
     inputs = [name for name in examples.columns if name.startswith("x_")]
     label = F.log(F.col("realized_vol") + _VOLATILITY_FLOOR)
     training = examples.where(F.col("known_on") < cutoff).withColumn("label", label)

@@ -86,7 +86,8 @@ class AnomalyAlerts(StreamingJob):
             if self.context.label() != label:
                 self._report(slices, ahead if is_flush else ahead.where(is_final), context, label)
                 self.context.merge(ahead.where(is_final).drop("is_scored"), _last_slices, label)
-            self.waiting.replace(ahead.where(~is_final), label)
+            is_scored = F.col("is_scored") | F.lit(is_flush)
+            self.waiting.replace(ahead.where(~is_final).withColumn("is_scored", is_scored), label)
 
     def _placed(self, arrived: DataFrame, context: DataFrame) -> DataFrame:
         """Each slice once, and whether it ``is_behind`` the last in its ticker's context."""

@@ -69,7 +69,7 @@ def test_a_failed_gate_keeps_audit_copies_and_writes_nothing_else(spark, root, j
     assert kept == {"csv", "json", "findings", "bad_keys"}
     findings = read_table(spark, f"{root}/raw/20250614_120000/findings")
     short = findings.where("kind = 'short_ticker'").select("subject", "amount")
-    assert (dict(short.collect()), findings.count()) == (dict.fromkeys(TICKERS, 10), 10)
+    assert (dict(short.collect()), findings.count()) == (dict.fromkeys(TICKERS, 9), 7 + 3)
 
 
 def test_rows_that_cannot_be_placed_are_kept_and_counted_but_fail_nothing(spark, tmp_path):

@@ -30,8 +30,9 @@ def test_it_finds_lasting_trends_and_its_books_add_up(bars, months):
         target = closes.columns.isin(month["holdings"]) / 5
         grown = target * closes.loc[month["held_until"]] / closes.loc[month["date"]]
         assert month["turnover"] == approx((target - weights).abs().sum())
-        value *= grown.sum() * (1 - 0.001 * month["turnover"])
-        weights = grown / grown.sum()
+        with_cash = grown.sum() + 1 - target.sum()
+        value *= with_cash * (1 - 0.001 * month["turnover"])
+        weights = grown / with_cash
         assert month["net_growth"] == approx(value)
     assert value > 1.2 * month["benchmark_growth"]
 
