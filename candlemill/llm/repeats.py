@@ -32,7 +32,6 @@ from candlemill.llm.corpus import (
 )
 from candlemill.llm.segments import CROWD_LIMIT, PLACE, SEGMENT_KEY, recurring_segments
 from candlemill.llm.suffix_arrays import TEXT_START, maximal_intervals, merge_spans
-from candlemill.operators.joins import salted_join
 
 MIN_BYTES = 100
 
@@ -72,10 +71,11 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove every byte in a string of ``min_bytes`` that also starts earlier in the corpus.
 
-    Returns the ``carry`` columns, ``n_bytes``, the maximal ``removed`` runs (``start`` and exclusive
-    ``end``) and the ``kept`` bytes. With ``whole_characters``, those lose what is left of any
-    character that a cut went through. Strings are judged on the input, not on what remains. A null
-    text is empty. Rows with the same id and text are one document, so they do not remove each other.
+    Returns the ``carry`` columns, ``n_bytes``, the maximal ``removed`` runs (``start`` and
+    exclusive ``end``) and the ``kept`` bytes. With ``whole_characters``, those lose what is left of
+    any character that a cut went through. Strings are judged on the input, not on what remains. A
+    null text is empty. Rows with the same id and text are one document, so they do not remove each
+    other.
     """
     with scratch_tables() as store:
         later = _occurrences(docs, min_bytes, crowd_limit, store).where(~F.col("is_first"))
@@ -114,17 +114,17 @@ def _occurrences(docs: DataFrame, min_bytes: int, crowd_limit: int, store: Store
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeats_among(shard, min_bytes) for shard in _whole_anchors(batches))
 
-    members = (
+    members = store(
         segments.distinct.repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(
             scan,
-            "anchor long, digest long, offset int, length int, n_occurrences long, "
+            "anchor long, digest long, last_lane int, offset int, length int, n_occurrences long, "
             "first_doc_rank long, first_text_hash long, first_start int",
         )
     )
-    copies = segments.occurrences.withColumn("place", F.hash(*PLACE))
-    located = salted_join(copies, members, SEGMENT_KEY, spread_by="place").withColumn(
+    in_lanes = members.withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
+    located = segments.occurrences.join(in_lanes, [*SEGMENT_KEY, "lane"]).withColumn(
         "start", F.col("start") + F.col("offset")
     )
     return located.withColumn("is_first", F.struct(*PLACE) == F.struct(*_FIRST_PLACE))
@@ -161,6 +161,7 @@ def _repeats_among(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
         {
             "anchor": holders["anchor"],
             "digest": holders["digest"],
+            "last_lane": holders["last_lane"],
             "offset": offset[member].astype(np.int32),
             "length": repeats.length[repeat].astype(np.int32),
             "n_occurrences": np.add.reduceat(weight[member], heads)[repeat],

@@ -16,12 +16,14 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.llm.bits import doubling_steps
 from candlemill.llm.corpus import IDENTITY, Store, identity, portions, whole_text
 
 CROWD_LIMIT = 1024
@@ -35,14 +37,16 @@ _STRETCH_KEY = [*IDENTITY, "origin"]
 _GRAM_SHARES = (0.32, 0.8, 1.0)
 _WINDOWS_AT_ONCE = 1 << 17
 _BYTES_COMBINED = 16 << 20
+_COPIES_PER_LANE = 8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Segments(NamedTuple):
     """The segments that may hold a repeat.
 
-    ``distinct`` has each one's key, ``data``, number of ``copies`` and first place. ``occurrences``
-    has the key and place of every copy.
+    ``distinct`` has each one's key, ``data``, number of ``copies``, first place and ``last_lane``.
+    ``occurrences`` has the key, place and ``lane`` of every copy. Lanes split a frequent segment
+    for joins: each portion of the input adds only a few copies to any of them.
     """
 
     distinct: DataFrame
@@ -75,8 +79,8 @@ def recurring_segments(
         )
     distinct, occurrences = (reduce(DataFrame.unionByName, parts) for parts in zip(*passes))
     return Segments(
-        distinct.select(*SEGMENT_KEY, *PLACE, "copies", "data"),
-        occurrences.select(*SEGMENT_KEY, *PLACE),
+        distinct.select(*SEGMENT_KEY, *PLACE, "copies", "last_lane", "data"),
+        occurrences.select(*SEGMENT_KEY, *PLACE, "lane"),
     )
 
 
@@ -87,7 +91,7 @@ def cut_text(data: bytes, gram: int, min_bytes: int) -> Iterator[np.ndarray]:
         hashes = _gram_hashes(block, gram)
         # With its position in the low bits, a window's smallest value also says where it is.
         chosen = hashes >> 24 << 24 | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doubling_steps(1, min_bytes - gram + 1):
+        for step in doubling_steps(1, min_bytes - gram + 1):
             chosen = np.minimum(chosen[:-step], chosen[step:])
         edges = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1], [True]]))
         starts, ends = edges[:-1], edges[1:] + (min_bytes - 1)
@@ -97,18 +101,11 @@ def cut_text(data: bytes, gram: int, min_bytes: int) -> Iterator[np.ndarray]:
         yield np.array([anchors, digests, starts + offset, ends - starts])
 
 
-def _doubling_steps(covered: int, wanted: int) -> Iterator[int]:
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        yield step
-        covered += step
-
-
 def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
     width = 8 if gram >= 8 else 1
     words = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1)
     hashes = (words + np.uint64(gram)) * _ODD_MULTIPLIER
-    for step in _doubling_steps(width, gram):
+    for step in doubling_steps(width, gram):
         hashes ^= hashes >> 29
         hashes = (hashes[:-step] * _ODD_MULTIPLIER + hashes[step:]) * _ODD_MULTIPLIER
     return hashes
@@ -127,7 +124,7 @@ def _cut(stretches: DataFrame, gram: int, min_bytes: int) -> DataFrame:
     return long_enough.sortWithinPartitions(*_STRETCH_KEY).mapInArrow(
         cut,
         "doc_rank long, text_hash long, origin int, anchor long, digest long, start int, "
-        "length int, recurs boolean, is_witness boolean",
+        "length int, lane int, recurs boolean, is_witness boolean",
     )
 
 
@@ -142,6 +139,7 @@ def _cut_portion(stretches: pa.RecordBatch, gram: int, min_bytes: int) -> pa.Rec
     keys = stretches.select(_STRETCH_KEY).take(np.repeat(rows, [len(block.T) for block in blocks]))
     anchor, digest, start, length = np.concatenate(blocks, axis=1)
     _, first, group, size = np.unique_all(anchor)
+    copy_no = pd.Series(digest).groupby(digest, sort=False).cumcount().to_numpy(np.int32)
     return pa.record_batch(
         dict(zip(_STRETCH_KEY, keys.columns))
         | {
@@ -149,6 +147,7 @@ def _cut_portion(stretches: pa.RecordBatch, gram: int, min_bytes: int) -> pa.Rec
             "digest": digest,
             "start": (start + keys["origin"].to_numpy()).astype(np.int32),
             "length": length.astype(np.int32),
+            "lane": copy_no // _COPIES_PER_LANE,
             "recurs": size[group] > 1,
             "is_witness": first[group] == np.arange(len(anchor)),
         }
@@ -165,8 +164,9 @@ def _with_recurring_anchor(segments: DataFrame) -> DataFrame:
 
 def _distinct(occurrences: DataFrame) -> DataFrame:
     first = F.min(F.struct(*PLACE, "origin", "length")).alias("first")
-    counted = occurrences.groupBy(*SEGMENT_KEY).agg(F.count("*").alias("copies"), first)
-    return counted.select(*SEGMENT_KEY, "copies", "first.*")
+    sizes = F.count("*").alias("copies"), F.max("lane").alias("last_lane")
+    counted = occurrences.groupBy(*SEGMENT_KEY).agg(*sizes, first)
+    return counted.select(*SEGMENT_KEY, "copies", "last_lane", "first.*")
 
 
 def _with_bytes(segments: DataFrame, stretches: DataFrame) -> DataFrame:
