@@ -131,7 +131,7 @@ def fit_classifier(proposed: DataFrame) -> SpanClassifier:
     voters, traits = list(labelers()), list(shapes())
     patterns = sorted(proposed.groupBy("kind", "is_base", *voters, *traits).count().collect())
     counts = np.array([pattern["count"] for pattern in patterns], float)
-    votes = np.array([[pattern[name] for name in voters] for pattern in patterns])
+    votes = np.array([[pattern[name] for name in voters] for pattern in patterns], float)
     labels = fit_label_model(
         votes.reshape(-1, len(voters)),
         counts,

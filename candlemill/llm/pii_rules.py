@@ -15,6 +15,7 @@ from candlemill.llm.weak_supervision import ABSTAIN, AGAINST, FOR
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "iban", "secret", "birth_date", "address", "name")
+FORMLESS_KINDS = ("birth_date", "address")
 CONTEXT_CHARS = 40
 
 
@@ -70,12 +71,14 @@ GIVEN_NAMES = """
 """
 SURNAMES = """
     Becker Bernard Brown Davis Dubois Dupont Durand Fernández Fischer Garcia García González
-    Hernández Hoffmann Jackson Johnson Jones Khan Kim Kumar López Martin Martínez Meyer Miller Moreau
-    Müller Nguyen Patel Pérez Rodríguez Rossi Schmidt Schneider Silva Singh Smith Sánchez Tanaka
-    Taylor Thompson Wagner Wang Weber Williams Wilson Zhang
+    Hernández Hoffmann Jackson Johnson Jones Khan Kim Kumar López Martin Martínez Meyer Miller
+    Moreau Müller Nguyen Patel Pérez Rodríguez Rossi Schmidt Schneider Silva Singh Smith Sánchez
+    Tanaka Taylor Thompson Wagner Wang Weber Williams Wilson Zhang
 """
 NOT_GIVEN_NAMES = "Apache Creative East General Great New North Public South The This United West"
-INSTITUTIONS = "Bank City Commons Company Corporation Foundation Inc Institute License Ltd University"
+INSTITUTIONS = """
+    Bank City Commons Company Corporation Foundation Inc Institute License Ltd University
+"""
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square Street Terrace Way"
 MAIL_HOSTS = "gmail gmx hotmail icloud orange outlook proton yahoo"
 # How the keys of well-known services begin.
@@ -119,7 +122,11 @@ def is_well_formed() -> Column:
 
 
 def labelers() -> dict[str, Column]:
-    """Each labeler's vote, by name: two regex labelers, two gazetteers, three for the context."""
+    """Each labeler's vote, by name: two regex labelers, two gazetteers, three for the context.
+
+    The vote on format is null for kinds without one, so that its silence does not count against
+    them.
+    """
     span, before, after = F.col("span"), F.col("before"), F.col("after")
     is_placeholder = span.rlike(r"^(\S++) \1(?!\S)|(\w)\2{7}|^[0 .-]++$|EXAMPLE")
     listed_start = {
@@ -136,9 +143,10 @@ def labelers() -> dict[str, Column]:
         "name": rf" {_any_of(f'{INSTITUTIONS} {STREET_WORDS}')}$",
         "address": rf" {_any_of(INSTITUTIONS)}$",
     }
+    has_strict_form, passes = ~F.col("kind").isin(*FORMLESS_KINDS), F.col("is_well_formed")
     announced = {kind: _announced_by(words) for kind, words in CUES.items()}
     return {
-        "format": _vote(F.col("is_well_formed"), ~F.col("is_well_formed")),
+        "format": F.when(has_strict_form, _vote(passes, ~passes)),
         "placeholder": _vote(F.lit(False), is_placeholder),
         "listed_start": _vote(_matches(span, listed_start), _matches(span, unlikely_start)),
         "listed_end": _vote(_matches(span, listed_end), _matches(span, unlikely_end)),

@@ -75,7 +75,9 @@ def label_words(texts: list[str], is_toxic_text: np.ndarray) -> LabelledWords:
         pairs, counts = np.unique(user | cue[used], return_counts=True)
         counts, in_toxic = np.minimum(counts, MAX_USES), is_toxic_text[pairs >> 32]
         toxic, clean = (
-            np.bincount(pairs & 0xFFFFFFFF, counts * side, len(cues)) for side in (in_toxic, ~in_toxic)
+            np.bincount(pairs & 0xFFFFFFFF, counts * side, len(cues)) for side in (
+                in_toxic, ~in_toxic
+            )
         )
         has_cue |= _stands_out(toxic, clean)[cue]
     suspect = has_cue[spelling]

@@ -20,7 +20,8 @@ THRESHOLD = 0.5
 
 # A score rests on this many words, so that faint doubts do not add up over a long text.
 _DECIDING_WORDS = 5
-_STRICTNESS_CHOICES = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0)
+# With these, it takes one, two or three toxic words to reach the threshold.
+_IMPACTS = (1.0, 0.4, 0.25)
 # Training reads stretches of this many words, some for their cues and some at random.
 _STRETCH_WORDS = 8
 _TEXTS_AT_ONCE = 128
@@ -43,30 +44,30 @@ class Training:
 class Tagger(NamedTuple):
     """The hashes of the features that were seen in training, and the field over them.
 
-    A word's marginal counts towards a score to the power ``strictness``. That is above 1 where the
-    labels show that one doubtful word does not make a document toxic.
+    ``impact`` is the chance that one toxic word makes its document toxic. It is below 1 where the
+    labels show that such words also occur innocently.
     """
 
     features: np.ndarray
     parameters: crf.Parameters
-    strictness: float = 1.0
+    impact: float = 1.0
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the tagger to a new folder, as Parquet."""
-        weights, *scalars = (*self.parameters, self.strictness)
+        weights, *scalars = (*self.parameters, self.impact)
         row = (self.features.view(np.int64).tolist(), weights.tolist(), *map(float, scalars))
         columns = (
             "features array<long>, weights array<double>, bias double, coupling double, "
-            "strictness double"
+            "impact double"
         )
         spark.createDataFrame([row], columns).coalesce(1).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Tagger:
         """Read what :meth:`save` wrote."""
-        features, weights, *rest, strictness = spark.read.parquet(literal_path(folder)).first()
+        features, weights, *rest, impact = spark.read.parquet(literal_path(folder)).first()
         hashes = np.array(features, np.int64).view(np.uint64)
-        return cls(hashes, crf.Parameters(np.array(weights), *rest), strictness)
+        return cls(hashes, crf.Parameters(np.array(weights), *rest), impact)
 
 
 def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Tagger:
@@ -86,24 +87,26 @@ def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Traini
     starts = (np.diff(chosen, prepend=-2) > 1) | (np.diff(words.owner[chosen], prepend=-1) != 0)
     chains = crf.Chains(indexes.reshape(len(spellings), -1), rows, starts)
     parameters = crf.fit(chains, words.is_toxic[chosen], len(features), training.penalty)
-    return Tagger(features, parameters, _fit_strictness(features, parameters, texts, is_toxic))
+    return Tagger(features, parameters, _fit_impact(features, parameters, texts, is_toxic))
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger, carry: Carried = ("doc_id",)) -> DataFrame:
-    """The ``carry`` columns, a ``score`` from 0 to 1, the toxic ``spans`` and a ``predicted`` label.
+    """The ``carry`` columns, a ``score`` from 0 to 1, toxic ``spans`` and a ``predicted`` label.
 
-    Only the text is an input. The score is the chance that any of its five most suspect words is
-    toxic, by their marginals. Spans are the runs of words that are likelier toxic than not, as
+    Only the text is an input. The score is the chance that any of its five most suspect words, by
+    their marginals, makes it toxic. Spans are runs of words that are likelier toxic than not, as
     ``start`` and exclusive ``end`` in code points. A null or wordless text scores 0. Rows are
     independent and there is no shuffle; :class:`Training` bounds the tagger, which is broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(tagger.features), *tagger.parameters))
-    strictness = tagger.strictness
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (pd.Index(tagger.features), *tagger.parameters)
+    )
+    impact = tagger.impact
 
     def kernel(texts: list[bytes]) -> tuple:
         known, *parameters = shared.value
         words, chances = _tag(list(map(as_text, texts)), known, crf.Parameters(*parameters))
-        scores = _score(_most_suspect(words, chances, len(texts)), strictness)
+        scores = _score(_most_suspect(words, chances, len(texts)), impact)
         return scores, _spans(words, chances, len(texts))
 
     outputs = "score double, spans array<struct<start: long, end: long>>"
@@ -126,7 +129,7 @@ def _choose_stretches(words: LabelledWords, max_words: int) -> np.ndarray:
     return np.flatnonzero(np.isin(stretch, np.append(cued, plain)))
 
 
-def _fit_strictness(
+def _fit_impact(
     features: np.ndarray, parameters: crf.Parameters, texts: list[str], is_toxic: np.ndarray
 ) -> float:
     known = pd.Index(features)
@@ -134,9 +137,11 @@ def _fit_strictness(
     suspects = np.concatenate(
         [_most_suspect(*_tag(portion, known, parameters), len(portion)) for portion in portions]
     )
-    errors = [((_score(suspects, power) - is_toxic) ** 2).sum() for power in _STRICTNESS_CHOICES]
+    errors = [((_score(suspects, impact) - is_toxic) ** 2).sum() for impact in _IMPACTS]
     # The mildest choice that does not cost a whole document.
-    return next(power for power, error in zip(_STRICTNESS_CHOICES, errors) if error < min(errors) + 1)
+    return next(
+        impact for impact, error in zip(_IMPACTS, errors) if error < min(errors) + 1
+    )
 
 
 def _tag(texts: list[str], known: pd.Index, parameters: crf.Parameters) -> tuple[Words, np.ndarray]:
@@ -157,8 +162,8 @@ def _most_suspect(words: Words, chances: np.ndarray, text_count: int) -> np.ndar
     return suspects
 
 
-def _score(suspects: np.ndarray, strictness: float) -> np.ndarray:
-    return 1 - np.prod(1 - suspects**strictness, axis=1)
+def _score(suspects: np.ndarray, impact: float) -> np.ndarray:
+    return 1 - np.prod(1 - impact * suspects, axis=1)
 
 
 def _spans(words: Words, chances: np.ndarray, text_count: int) -> list[list[tuple[int, int]]]:

@@ -41,9 +41,9 @@ def fit_label_model(
 ) -> LabelModel:
     """Expectation-maximisation after Dawid and Skene (1979).
 
-    Each row of ``votes`` stands for ``counts`` items, and each of the numbered ``kinds`` has its own
-    share of true ones. Known items are true, and those that nobody votes for are false, which fixes
-    what the two classes mean.
+    Each row of ``votes`` stands for ``counts`` items, and each of the numbered ``kinds`` has its
+    own share of true ones. Known items are true, and those that nobody votes for are false, which
+    fixes what the two classes mean. A vote of NaN was never asked for, and is no evidence.
     """
     cast = (votes[:, :, None] == [AGAINST, ABSTAIN, FOR]).astype(float)
     is_open = ~is_known & (votes == FOR).any(axis=1)
@@ -52,7 +52,9 @@ def fit_label_model(
         weights = counts * np.array([1 - chances, chances])
         tallies = np.einsum("tp,plv->tlv", weights, cast)
         rates = _tempered(tallies, tallies.sum(axis=2, keepdims=True), _ASSUMED_RATES[:, None])
-        share = _tempered(np.bincount(kinds, weights[1]), np.bincount(kinds, counts), _ASSUMED_SHARE)
+        share = _tempered(
+            np.bincount(kinds, weights[1]), np.bincount(kinds, counts), _ASSUMED_SHARE
+        )
         evidence = np.einsum("plv,lv->p", cast, np.log(rates[1] / rates[0]))
         log_odds = np.log(share / (1 - share))[kinds] + evidence
         before, chances = chances, np.where(is_open, _sigmoid(log_odds), is_known)

@@ -52,7 +52,9 @@ def test_base_spans_equal_the_plain_patterns(spark):
     rng = random.Random(1)
     parts = "a.b@c.de @ . - + ( ) é 😀 x 1 25 255 256 007 1.2.3.4 4111111111111111 +49 5555".split()
     noise = ["".join(rng.choices([*parts, " ", " ", "\n"], k=40)) for _ in range(600)]
-    edges = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "00000255.0.0.0", "4111-1111 1111-1111"]
+    edges = [
+        "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "00000255.0.0.0", "4111-1111 1111-1111"
+    ]
     texts = [*ODD_TEXTS, *edges, "+1234567", "+12345678", "+" + "1" * 15, "+" + "1" * 16, *noise]
     expected = list(map(plain_spans, texts))
     assert {kind for spans in expected for kind, *_ in spans} == set(PLAIN_RULES)
@@ -60,8 +62,11 @@ def test_base_spans_equal_the_plain_patterns(spark):
 
 
 def test_very_long_runs_and_very_many_spans(spark):
-    runs = ["7" * 300_000, "1 " * 150_000, "a" * 300_000, "+1" + " " * 300_000, "0" * 99_999 + ".0.0.999"]
-    texts = [*(f"{run}, me@example.org" for run in runs), "x@" + "y." * 100_000 + "z", "a@b.c " * 20_000]
+    runs = ["7" * 300_000, "1 " * 150_000, "a" * 300_000, "+1" + " " * 300_000]
+    runs.append("0" * 99_999 + ".0.0.999")
+    texts = [
+        *(f"{run}, me@example.org" for run in runs), "x@" + "y." * 100_000 + "z", "a@b.c " * 20_000
+    ]
     assert list(map(len, spans_of(spark, texts, is_base=True))) == [1, 1, 1, 1, 1, 1, 20_000]
 
 
@@ -96,7 +101,9 @@ def test_expectation_maximisation_ranks_labelers_and_beats_a_majority():
     is_right = rng.random((20_000, 5)) < [0.97, 0.85, 0.7, 0.6, 0.5]
     votes = np.where(is_right == truth[:, None], 1, -1) * (rng.random((20_000, 5)) < 0.8)
     patterns, pattern, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
-    model = fit_label_model(patterns, counts, np.zeros(len(counts), int), np.zeros(len(counts), bool))
+    model = fit_label_model(
+        patterns, counts, np.zeros(len(counts), int), np.zeros(len(counts), bool)
+    )
     assert list(np.argsort(-model.reliabilities)) == [0, 1, 2, 3, 4]
 
     features = np.column_stack([patterns, np.ones(len(counts))])

@@ -89,17 +89,22 @@ def test_a_saved_tagger_scores_alike(spark, tagger, tmp_path):
     tagger.save(spark, str(tmp_path / "tagger"))
     docs = documents(spark, labelled_texts()[0][:20])
     loaded = Tagger.load(spark, str(tmp_path / "tagger"))
-    assert_same_rows(score_toxicity(docs, loaded).drop("spans"), score_toxicity(docs, tagger).drop("spans"))
+    assert_same_rows(
+        score_toxicity(docs, loaded).drop("spans"), score_toxicity(docs, tagger).drop("spans")
+    )
 
 
-def test_held_out_samples_are_predicted_well_and_their_labels_are_unused(spark, data_root, tmp_path):
+def test_held_out_samples_are_predicted_well_without_their_labels(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.1")
     report = queries.toxicity_scores(spark, folder).drop("spans")
     labels = queries.read_corpus(spark, folder, "labels")
     rows = records(report.join(labels, "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
-    outcomes = [(row["toxic"], row["predicted"]) for row in rows if row["held_out"]]
-    assert outcomes.count((1, 1)) > 20 * (outcomes.count((1, 0)) + outcomes.count((0, 1)))
+    # Some junk documents are labelled toxic although none of their toxic words is left.
+    for qualities, hits_per_error in (([1], 20), ([0, 1], 8)):
+        held_out = [row for row in rows if row["held_out"] and row["quality"] in qualities]
+        errors = sum(row["toxic"] != row["predicted"] for row in held_out)
+        assert sum(row["toxic"] * row["predicted"] for row in held_out) > hits_per_error * errors
 
     flipped = F.when(F.col("held_out"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     changed = labels.join(report, "doc_id").select("doc_id", flipped.alias("toxic"))
