@@ -32,7 +32,8 @@ _BLANKS = (
 # No match runs from a visible character into a blank, or from a letter or digit into punctuation,
 # and none looks across such a place.
 _SAFE_BOUNDARY = re.compile(
-    f"(?<=[^{_BLANKS}])(?=[{_BLANKS}])|(?<=[A-Za-z0-9\u3041-\u3096\u4e00-\u9fa5])(?=[,.;/\uff0c\u3002\u3001])"
+    f"(?<=[^{_BLANKS}])(?=[{_BLANKS}])"
+    "|(?<=[A-Za-z0-9\u3041-\u3096\u4e00-\u9fa5])(?=[,.;/\uff0c\u3002\u3001])"
 )
 # A long run of blanks, as far as the split pattern takes it in one match.
 _LONG_BLANK = re.compile(f"(?<![{_BLANKS}])([{_BLANKS}]{{256,}})(?![^{_BLANKS}])")

@@ -147,7 +147,9 @@ def _shards(fingerprints: DataFrame, radius: Radius, shard_size: int) -> DataFra
         ordinals = count()
         for batch in batches:
             turns, codes = (column.to_numpy() for column in batch.columns)
-            firsts = np.union1d(range(0, len(codes), shard_size), np.flatnonzero(np.diff(turns)) + 1)
+            firsts = np.union1d(
+                range(0, len(codes), shard_size), np.flatnonzero(np.diff(turns)) + 1
+            )
             for first, shard in zip(firsts, np.split(codes, firsts[1:])):
                 yield pa.record_batch(
                     {

@@ -25,9 +25,9 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Each text's ids, followed by ``end_id``, in pieces of at most ``capacity``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``, as
-    little-endian 32-bit numbers. Only the first piece of a document can be short. A null or empty
-    text is the end id alone. Every row is cut, also one with a null or repeated id.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``,
+    as little-endian 32-bit numbers. Only the first piece of a document can be short. A null or
+    empty text is the end id alone. Every row is cut, also one with a null or repeated id.
     """
     encode_all = text_encoder(docs.sparkSession, vocabulary)
 
@@ -69,12 +69,13 @@ def pack(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``, with its ``ids`` and the ``offsets`` at which pieces begin."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.offset").alias("offsets"),
         )
     )

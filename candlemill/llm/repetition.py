@@ -51,8 +51,8 @@ def judge_repetition(
 
     ``base_failed`` marks a text with too few words or too many of them repeated. It is ``kept`` if
     it also stays within the limits on covered characters and on the longest repeat. A null or empty
-    text measures 0 throughout and fails. Rows are independent, so null or repeated ids pass through,
-    and there is no shuffle.
+    text measures 0 throughout and fails. Rows are independent, so null or repeated ids pass
+    through, and there is no shuffle.
     """
 
     def kernel(texts: list[bytes]) -> list:

@@ -87,7 +87,9 @@ def _groups(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Data
         first = F.min(F.struct(*IDENTITY, "doc_id")).alias("first")
         distinct = store(fingerprints.groupBy("fingerprint").agg(first))
         roots = connected_groups(near_links(distinct, max_distance, store, shard_size))
-        rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        rooted = distinct.join(
+            roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
+        )
         return stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 

@@ -41,8 +41,10 @@ def http_head(payload_bytes: int) -> bytes:
 
 
 def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
-    """A record as a gzip member of its own, so that readers can seek to it. Null fields are left out."""
-    fields = {**fields, "WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": len(block)}
+    """A record, less its null fields, as a gzip member of its own that readers can seek to."""
+    fields = {
+        **fields, "WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": len(block)
+    }
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return gzip.compress(head + _END_OF_HEAD + block + _END_OF_HEAD, _GZIP_LEVEL, mtime=0)

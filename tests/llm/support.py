@@ -32,9 +32,9 @@ ODD_TEXTS = [
 
 # Names that the operators use for their working and result columns.
 CLASHING_NAMES = """
-    row carried doc_rank text_hash kernel_input data ids score spans predicted fingerprint root first
-    leader kept removed start end length piece offset sequence_id n_bytes n_tokens n_words kind has
-    origin anchor digest payload capture copy original hash count _salt
+    row carried doc_rank text_hash kernel_input data ids score spans predicted fingerprint root
+    first leader kept removed start end length piece offset sequence_id n_bytes n_tokens n_words
+    kind has origin anchor digest payload capture copy original hash count _salt
 """.split()
 
 

@@ -62,5 +62,7 @@ def test_stages(spark, data_root, name, stage):
     plain, wide = apply(ODD_ROWS), apply(ODD_ROWS, with_clashing_columns)
     assert plain.count() == (3 if name == "simhash_near_dedup" else 5)
     assert bag(wide.select(*plain.columns)) == bag(plain)
-    assert all(row[extra] == extra for row in wide.collect() for extra in wide.drop(*plain.columns).columns)
+    assert all(
+        row[extra] == extra for row in wide.collect() for extra in wide.drop(*plain.columns).columns
+    )
     assert (len(apply([(None, None)]).collect()), apply([]).collect()) == (1, [])

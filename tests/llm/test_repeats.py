@@ -27,7 +27,9 @@ def plain_removal(texts, length):
             if data[at : at + length] in seen:
                 is_removed[at : at + length] = [True] * length
             seen.add(data[at : at + length])
-        runs = [list(run) for gone, run in groupby(range(len(data)), is_removed.__getitem__) if gone]
+        runs = [
+            list(run) for gone, run in groupby(range(len(data)), is_removed.__getitem__) if gone
+        ]
         kept = bytes(byte for byte, gone in zip(data, is_removed) if not gone)
         results.append(([{"start": run[0], "end": run[-1] + 1} for run in runs], kept))
     return results
@@ -44,7 +46,9 @@ def test_the_scan_finds_exactly_the_maximal_repeats_with_all_occurrences(symbols
     order, shared = sort_suffixes(np.array(symbols, int))
     suffixes = sorted(symbols[at:] for at in range(len(symbols)))
     assert [symbols[at:] for at in order] == suffixes
-    assert list(shared[1:]) == [len(os.path.commonprefix(two)) for two in zip(suffixes, suffixes[1:])]
+    assert list(shared[1:]) == [
+        len(os.path.commonprefix(two)) for two in zip(suffixes, suffixes[1:])
+    ]
 
     places = defaultdict(set)
     for start in range(len(symbols)):
@@ -72,9 +76,13 @@ def test_a_passage_goes_from_100_bytes_on_and_never_across_documents(spark):
 def test_removal_equals_brute_force_on_copies_passages_and_odd_texts(spark):
     rng = random.Random(1)
     long, passages = prose(0, 30_000), [prose(n, 10 * n) for n in range(1, 8)]
-    mixed = [" ".join(rng.choice([*passages, prose(rng.random(), 9)]) for _ in "abcd") for _ in range(40)]
+    mixed = [
+        " ".join(rng.choice([*passages, prose(rng.random(), 9)]) for _ in "abcd") for _ in range(40)
+    ]
     edited = [long[: 900 + n] + "é" + long[905 + n : 3_000] for n in range(0, 400, 13)]
-    texts = [*ODD_TEXTS, *mixed, *edited, long, long, "a" * 700, "\0" * 250, "xyz" * 200, *ODD_TEXTS]
+    texts = [
+        *ODD_TEXTS, *mixed, *edited, long, long, "a" * 700, "\0" * 250, "xyz" * 200, *ODD_TEXTS
+    ]
     assert removal(spark, texts) == plain_removal(texts, 100)
 
 
@@ -104,7 +112,10 @@ def test_a_group_lists_every_occurrence_of_its_string(spark):
     for first, *later in groups.values():
         string = data[first["doc_id"]][first["start"] :][: first["length"]]
         places = [
-            (n, at) for n, text in enumerate(data) for at in range(999) if text.startswith(string, at)
+            (n, at)
+            for n, text in enumerate(data)
+            for at in range(len(text))
+            if text.startswith(string, at)
         ]
         assert [(row["doc_id"], row["start"]) for row in (first, *later)] == places
         assert first["is_first"] and not any(row["is_first"] for row in later)

@@ -49,7 +49,9 @@ def clustered_codes(count, seed):
     return np.unique(np.array(codes, np.uint64))
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "A b C a b c", prose(1, 40_000)], ids=lambda _: "")
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "a b c d", "A b C a b c", prose(1, 40_000)], ids=lambda _: ""
+)
 def test_fingerprints_follow_the_definition(text):
     assert simhash((text or "").encode()) % 2**64 == plain_simhash(text)
 

@@ -42,7 +42,9 @@ def test_the_largest_id_holds_each_payload_and_all_come_back(spark, tmp_path, mi
 
 
 def test_null_and_repeated_rows_each_get_a_record_of_their_own(spark, tmp_path):
-    rows = [*[(1, "http://a/ b\r\nWARC-Type: x", "same")] * 3, (None, None, "same"), (1, "", "other")]
+    rows = [
+        *[(1, "http://a/ b\r\nWARC-Type: x", "same")] * 3, (None, None, "same"), (1, "", "other")
+    ]
     found = archive(spark, tmp_path / "out", rows)
     assert Counter((row["url"], row["record_type"], row["refers_to"]) for row in found) == {
         ("http://a/%20b%0D%0AWARC-Type:%20x", "response", None): 1,
@@ -58,8 +60,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_files_are_one_gzip_member_per_record_and_hold_a_payload_once(spark, tmp_path):
-    huge = "<p>" * 6_000_000
-    archive(spark, tmp_path / "out", [(1, "u", "<b>twice</b>"), (2, "u", "<b>twice</b>"), (3, "u", huge)])
+    pages = ["<b>twice</b>", "<b>twice</b>", "<p>" * 6_000_000]
+    archive(spark, tmp_path / "out", [(n, "u", html) for n, html in enumerate(pages)])
     members = []
     for file in (tmp_path / "out").glob("*.warc.gz"):
         rest = file.read_bytes()
@@ -68,7 +70,9 @@ def test_files_are_one_gzip_member_per_record_and_hold_a_payload_once(spark, tmp
             members.append(reader.decompress(rest))
             assert reader.eof
             rest = reader.unused_data
-    kinds = Counter(record.fields["warc-type"] for (record,) in map(parse_records, filter(None, members)))
+    kinds = Counter(
+        record.fields["warc-type"] for (record,) in map(parse_records, filter(None, members))
+    )
     assert (kinds["response"], kinds["revisit"]) == (2, 1) and kinds["warcinfo"]
     assert b"".join(members).count(b"<b>twice</b>") == 1
 
@@ -86,7 +90,9 @@ def test_archives_from_other_writers_are_read_and_a_dangling_revisit_is_kept(spa
     ]
 
 
-@pytest.mark.parametrize("damaged", [b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc", b"WARC/1.1\r\n", b"x"])
+@pytest.mark.parametrize(
+    "damaged", [b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc", b"WARC/1.1\r\n", b"x"]
+)
 def test_a_damaged_archive_raises(damaged):
     with pytest.raises(ValueError):
         list(parse_records(damaged))

@@ -41,7 +41,9 @@ def test_ties_go_to_the_rightmost_hash(spark):
 def test_a_passage_of_the_guaranteed_length_is_found_where_it_is(spark):
     passage = prose(0, GRAM + WINDOW - 1)
     texts = [f"{prose(n, n)} {passage} {prose(-n, 20)}" for n in range(1, 40)]
-    alone, *others = in_id_order(add_fingerprints(documents(spark, [passage, *texts])), "fingerprint")
+    alone, *others = in_id_order(
+        add_fingerprints(documents(spark, [passage, *texts])), "fingerprint"
+    )
     (entry,) = alone
     for words_before, fingerprint in enumerate(others, start=1):
         assert entry | {"position": entry["position"] + words_before} in fingerprint
@@ -60,4 +62,6 @@ def test_the_text_form_lists_positions_and_hashes_and_needs_no_python(spark):
     rows = add_fingerprints(spark.range(2).select(F.repeat(F.lit("word"), "id").alias("text")))
     written = rows.select(fingerprint_text(F.col("fingerprint")))
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(written))
-    assert [text for (text,) in written.collect()] == ["", f"0:{xxhash.xxh64_intdigest(b'word', 42):X}"]
+    assert [text for (text,) in written.collect()] == [
+        "", f"0:{xxhash.xxh64_intdigest(b'word', 42):X}"
+    ]
