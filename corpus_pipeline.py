@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays, and a null text stays null."""
+    """Replace personal data by the name of its kind. Every row stays, and null stays null."""
     return pii.mask_personal_data(docs)
 
 
