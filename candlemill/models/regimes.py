@@ -28,7 +28,7 @@ _SCORE_LIMIT = 3.0
 
 
 class Regimes(NamedTuple):
-    """Mean stress when calm and when turbulent, its spread, and the daily chance of leaving each."""
+    """Mean stress when calm and when turbulent, its spread, and the daily chance to leave each."""
 
     means: np.ndarray
     spread: float

@@ -59,8 +59,9 @@ def audit_lookups(
         F.count("*").alias("bar_count"), F.max_by("sector", "date").alias("bar_sector")
     )
     members = universes.select(F.explode(universe_tickers()).alias("ticker"))
+    listed = members.groupBy("ticker").agg(F.count("*").alias("universe_count"))
     tickers = (
-        traded.join(members.groupBy("ticker").agg(F.count("*").alias("universe_count")), "ticker", "full")
+        traded.join(listed, "ticker", "full")
         .join(sectors.select("ticker", F.struct("sector").alias("lookup")), "ticker", "full")
         .join(companies.select("ticker", F.struct("sector").alias("meta")), "ticker", "full")
         .withColumns({"lookup_sector": F.col("lookup.sector"), "meta_sector": F.col("meta.sector")})

@@ -1,4 +1,4 @@
-"""What there is to know about a run's extract, as findings of a ``kind``, ``subject`` and ``amount``.
+"""What is known of a run's extract, as findings of a ``kind``, ``subject`` and ``amount``.
 
 A ``check`` has its violations, a ``short_ticker`` its rows, and a ``bad_key`` the rows that no
 table can hold: those with a ``null_ticker``, or else with a ``bad_date``. A bad key fails nothing.
@@ -21,8 +21,9 @@ FINDINGS = schema(kind=STRING, subject=STRING, amount=LONG, run_passed=BOOLEAN)
 
 def bad_key_rows(bars: DataFrame) -> DataFrame:
     """The rows without a ticker or a real date, unchanged, with that ``reason``."""
-    reason = F.when(F.col("ticker").isNull(), "null_ticker").when(bar_date(bars).isNull(), "bad_date")
-    return bars.where(F.col("ticker").isNull() | bar_date(bars).isNull()).withColumn("reason", reason)
+    is_unnamed, is_undated = F.col("ticker").isNull(), bar_date(bars).isNull()
+    reason = F.when(is_unnamed, "null_ticker").otherwise("bad_date")
+    return bars.where(is_unnamed | is_undated).withColumn("reason", reason)
 
 
 def diagnose_extract(
@@ -55,7 +56,8 @@ def diagnose_runs(
         _counted(bad_key_rows(deliveries), by, "bad_key", "reason")
     )
     judged = join_aggregate(details, checked.select(*by, "run_passed"), by, "subject")
-    return judged.unionByName(checks.withColumn("kind", F.lit("check"))).select(*by, *FINDINGS.names)
+    findings = judged.unionByName(checks.withColumn("kind", F.lit("check")))
+    return findings.select(*by, *FINDINGS.names)
 
 
 def _counted(rows: DataFrame, by: Sequence[str], kind: str, subject: str) -> DataFrame:

@@ -183,7 +183,7 @@ def band_breaches(slices: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def mark_returns(slices: DataFrame, step: timedelta = MARK_STEP) -> DataFrame:
-    """Per ticker and day, each ``mark`` at which a new slice sets the price, and its ``log_return``.
+    """Per ticker and day, each ``mark`` at which a slice sets the price, and its ``log_return``.
 
     ``marks_after`` counts the day's later marks. Those without a row have a return of 0. Slices are
     reduced to one per mark before the shuffle, so a busy ticker weighs no more than any other.
@@ -195,7 +195,9 @@ def mark_returns(slices: DataFrame, step: timedelta = MARK_STEP) -> DataFrame:
     price_before = Series(BAR_KEY, ("mark",)).previous("price")
     return (
         slices.where(is_priced() & (mark <= last_mark))
-        .groupBy("ticker", utc_date("bar_time").alias("date"), F.greatest(mark, F.lit(0)).alias("mark"))
+        .groupBy(
+            "ticker", utc_date("bar_time").alias("date"), F.greatest(mark, F.lit(0)).alias("mark")
+        )
         .agg(F.max_by("close", F.struct(*LIVE.order)).alias("price"))
         .withColumn("log_return", F.log(F.col("price") / price_before))
         .withColumn("marks_after", last_mark - F.col("mark"))

@@ -139,7 +139,9 @@ class SplitSeries:
 
         carried = {name: total_before(name, rate) for name, (_, rate) in sums.items()}
         merged = {
-            name: F.col(name) + F.coalesce(F.col("_carried")[name] * F.pow(rate, "_age"), F.lit(0.0))
+            name: F.col(name) + F.coalesce(
+                F.col("_carried")[name] * F.pow(rate, "_age"), F.lit(0.0)
+            )
             for name, (_, rate) in sums.items()
         }
         joined = self._with_summaries(inside, inside, carried)

@@ -28,9 +28,9 @@ _DATE_FORMS = {
 def repair_deliveries(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     """Each delivery once, repaired, with its ``original`` values, ``repairs`` and ``is_sound``.
 
-    In this order: a ``ticker`` is trimmed and upper-cased if only that makes it one of the history's;
-    a ``date`` in another form is rewritten; a high below the low is a ``swap``; and prices in
-    ``cents``, going by the stored close, are divided by 100.
+    In this order: a ``ticker`` is trimmed and upper-cased if only that makes it one of the
+    history's; a ``date`` in another form is rewritten; a high below the low is a ``swap``; and
+    prices in ``cents``, going by the stored close, are divided by 100.
     """
     original = F.struct(*BAR_KEY, *PRICES).alias("original")
     rows = _repair_ticker(deliveries.distinct().select("*", original), history)

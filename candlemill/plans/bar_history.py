@@ -44,10 +44,11 @@ class BarHistory:
 
     def _apply(self, sound: DataFrame) -> None:
         stored = self.bars.read(self.bars.partitions_of(sound))
+        times = stored.select(*BAR_KEY, F.col("ingested_at").alias("stored_at"))
         stored_at = F.col("stored_at")
         changes = (
             winning_deliveries(sound)
-            .join(stored.select(*BAR_KEY, F.col("ingested_at").alias("stored_at")), [*BAR_KEY], "left")
+            .join(times, list(BAR_KEY), "left")
             .where(stored_at.isNull() | (F.col("ingested_at") > stored_at))
             .withColumn("action", F.when(stored_at.isNull(), "inserted").otherwise("updated"))
         )

@@ -62,7 +62,8 @@ class FeatureStore:
         with materialized(self._plan(arrivals)) as plan:
             self.spans.merge(arrivals, _widened)
             features = add_features(self._inputs(bars, plan)).where(_is_affected())
-            with materialized(features.withColumns(stamp).select(*STORED_FEATURES.names)) as changed:
+            stamped = features.withColumns(stamp).select(*STORED_FEATURES.names)
+            with materialized(stamped) as changed:
                 self.table.upsert(changed, BAR_KEY)
 
     def _plan(self, arrivals: DataFrame) -> DataFrame:
@@ -88,7 +89,9 @@ class FeatureStore:
     def _inputs(self, bars: DataFrame, plan: DataFrame) -> DataFrame:
         """The new bars, the stored ones after them, and the context before them."""
         history = self._history(plan)
-        context = latest_per_key(history.where(~_is_affected()), ["ticker"], ["date"], _CONTEXT_BARS)
+        context = latest_per_key(
+            history.where(~_is_affected()), ["ticker"], ["date"], _CONTEXT_BARS
+        )
         overtaken = history.where(_is_affected()).join(bars, list(BAR_KEY), "left_anti")
         new = bars.join(plan.select("ticker", "restart"), "ticker")
         return context.unionByName(overtaken).unionByName(new, allowMissingColumns=True)

@@ -17,7 +17,8 @@ from candlemill.sources.tables import table_by_id
 class RunRecords:
     """Under ``root``: the ``audit`` copy of each run's rows, its ``findings`` and ``bad_keys``.
 
-    A run that fails its checks is data here, not an error, so it keeps no other from being recorded.
+    A run that fails its checks is data here, not an error, so it keeps no other from being
+    recorded.
     """
 
     def __init__(

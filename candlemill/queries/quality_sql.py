@@ -178,7 +178,8 @@ WITH read AS (
 ),
 scaled AS (
     SELECT r.*, if(r.close > 50 * d.close AND r.close < 200 * d.close, 100, 1) AS unit
-    FROM read r LEFT JOIN daily_bars d ON d.ticker = if(is_renamed, meant, r.ticker) AND d.date = day
+    FROM read r
+    LEFT JOIN daily_bars d ON d.ticker = if(is_renamed, meant, r.ticker) AND d.date = day
 ),
 repaired AS (
     SELECT bar_id, extract_id, if(is_renamed, meant, ticker) AS ticker, day AS date,

@@ -158,13 +158,15 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
 def parse_json_files(files: DataFrame) -> DataFrame:
     """The records of the JSON files. A file without any gives one row with a null ``record_no``."""
-    # Text maps tell which keys there are. Only the known ones are typed, so others can hold anything.
+    # Text maps tell which keys there are. Only known ones are typed; others can hold anything.
     known = f"array<struct<{', '.join(f'{name}: variant' for name in _FIELDS)}>>"
     both_ways = F.arrays_zip(
         _json_objects(F.col("file_text")).alias("texts"),
         F.from_json("file_text", known, _STRICT_JSON).alias("values"),
     )
-    parsed = files.where(F.col("file_format") == "json").select("file_id", both_ways.alias("records"))
+    parsed = files.where(F.col("file_format") == "json").select(
+        "file_id", both_ways.alias("records")
+    )
     texts, record = F.col("record.texts"), F.col("record.values")
     records = _one_row_per_record(parsed.withColumn("is_broken", F.col("records").isNull()))
     literals = records.withColumns({f"json_{name}": F.to_json(record[name]) for name in _FIELDS})

@@ -22,7 +22,7 @@ from candlemill.operators.joins import join_lookup
 from candlemill.operators.ranking import latest_per_key
 from candlemill.schemas import BOOLEAN, DOUBLE, INTRADAY_BARS, columns_of, schema
 from candlemill.sources.tables import DEFAULT_BUCKETS, StoredTable, no_rows
-from candlemill.streaming.jobs import StreamingJob, each_batch
+from candlemill.streaming.jobs import StreamingJob, each_batch, latest
 
 ALERTS = schema(*columns_of(INTRADAY_BARS, *SLICE_KEY), return_zscore=DOUBLE, volume_zscore=DOUBLE)
 
@@ -72,12 +72,11 @@ class AnomalyAlerts(StreamingJob):
         self.process(no_rows(self.spark, self.READS), label, is_flush=True)
 
     def process(self, trades: DataFrame, label: str, is_flush: bool = False) -> None:
-        """Take in one micro-batch. ``waiting`` is written last, so a repeat sees the same slices."""
+        """Take in one micro-batch. ``waiting`` is written last, so a repeat starts afresh."""
         if self.waiting.label() == label:
             return
         arrived = self.waiting.read().unionByName(trades.withColumn("is_scored", F.lit(False)))
-        clock = F.timestamp_micros(F.lit(arrived.agg(F.unix_micros(F.max("ingested_at"))).first()[0]))
-        time = F.col("bar_time")
+        clock, time = latest(arrived, F.col("ingested_at")), F.col("bar_time")
         is_final = time <= clock if is_flush else time < clock - self.max_delay
 
         context = self.context.read_buckets_of(arrived)

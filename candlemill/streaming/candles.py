@@ -14,7 +14,7 @@ from candlemill.operators.intraday import BAR_PARTS, as_bar_parts, is_complete,
 from candlemill.schemas import INTRADAY_BARS, LONG, OHLCV, STRING, TIMESTAMP, schema
 from candlemill.sources.ledger import Ledger
 from candlemill.sources.tables import StoredTable
-from candlemill.streaming.jobs import StreamingJob, each_batch
+from candlemill.streaming.jobs import StreamingJob, each_batch, latest
 
 _CANDLE_KEY = schema(ticker=STRING, candle_start=TIMESTAMP)
 CANDLES = schema(*_CANDLE_KEY, *OHLCV, slice_count=LONG)
@@ -57,7 +57,7 @@ class ClosedCandles(StreamingJob):
         if self.pending.label() == label:
             return
         pending = self.pending.read()
-        closed_until = _latest(pending.where(F.col("ticker").isNull()), F.col("candle_start"))
+        closed_until = latest(pending.where(F.col("ticker").isNull()), F.col("candle_start"))
         start = self._start_of(F.col("bar_time"))
         earliest_open = self._start_of(F.col("ingested_at") - self.grace)
         reason = (
@@ -69,14 +69,14 @@ class ClosedCandles(StreamingJob):
         self.write_once(label, {self.slices.table: admit})
         new = self.slices.table.last_written().where(F.col("reason").isNull())
         parts = as_bar_parts(new.withColumn("candle_start", start), _CANDLE_KEY.names)
-        horizon = F.greatest(closed_until, _latest(batch, earliest_open))
+        horizon = F.greatest(closed_until, latest(batch, earliest_open))
         self._close(pending.unionByName(parts), horizon, label)
 
     def flush(self) -> None:
         """Close the open candles, once the feed has closed and the query has stopped cleanly."""
         pending, start = self.pending.read(), F.col("candle_start")
         end = F.when(F.col("ticker").isNull(), start).otherwise(start + self.width)
-        self._close(pending, _latest(pending, end), f"flush_{self.pending.version()}")
+        self._close(pending, latest(pending, end), f"flush_{self.pending.version()}")
 
     def _start_of(self, time: Column) -> Column:
         seconds = int(self.width.total_seconds())
@@ -90,8 +90,3 @@ class ClosedCandles(StreamingJob):
             self.write_once(label, {self.candles: append})
             still_open = candles.where(~is_closed).unionByName(mark, allowMissingColumns=True)
             self.pending.replace(still_open, label)
-
-
-def _latest(rows: DataFrame, time: Column) -> Column:
-    """The highest ``time`` among ``rows`` as a literal; null if there are none."""
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(time))).first()[0]))

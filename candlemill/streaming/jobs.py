@@ -8,7 +8,8 @@ from functools import partial
 from typing import Any
 from uuid import UUID
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -70,3 +71,8 @@ def each_batch(stream: DataFrame, process: Callable[[DataFrame, str], None]) ->
         process(batch, f"batch_{batch_id}_{query_id.hex}")
 
     return stream.writeStream.foreachBatch(labelled)
+
+
+def latest(rows: DataFrame, time: Column) -> Column:
+    """The highest ``time`` among ``rows`` as a literal; null if there are none."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(time))).first()[0]))

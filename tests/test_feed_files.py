@@ -34,7 +34,8 @@ CSV_TEXTS = [
     f'{HEADER},sector\n{LINE},"cut of',
     *(f"{HEADER}\n{LINE[:-2]}{volume}\n" for volume in (" 10", "NaN", "1d", "0x1", '"1,000"')),
     f"{HEADER}\n{LINE.replace('06-02', '02-30')}\n",
-    *(f"{HEADER}\n{LINE[:-2]}{volume}\n" for volume in ("0." + "9" * 20, "0e50", "-.0129e3", "7e-99")),
+    f"{HEADER}\n{LINE[:-2]}0.{'9' * 20}\n",
+    *(f"{HEADER}\n{LINE[:-2]}{volume}\n" for volume in ("0e50", "-.0129e3", "7e-99")),
 ]
 JSON_TEXTS = [
     None,

@@ -216,7 +216,9 @@ def test_casting_text_truncates_volume_skips_keyless_bars_and_refuses_words(spar
 
 def test_the_rsi_outlasts_any_freeze(spark):
     moving = [100 + n % 2 for n in range(6_890)]
-    closes = spark.createDataFrame(enumerate([*moving, *[102] * 30_000, 101]), "date int, close long")
+    closes = spark.createDataFrame(
+        enumerate([*moving, *[102] * 30_000, 101]), "date int, close long"
+    )
     bars = add_momentum(add_returns(closes.withColumn("ticker", F.lit("A"))))
     scores = column(bars, "rsi_14", "date")
     assert (set(scores[6_890:-1]), scores[-1]) == ({55.29}, 0)

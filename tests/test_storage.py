@@ -60,7 +60,9 @@ def test_periods_are_replaced_and_emptied_one_by_one(spark, tmp_path):
     table.replace(numbers(spark, MAY, 1).union(numbers(spark, JUNE, 2)))
     may_files = table.read([Partition(MAY)]).inputFiles()
     table.upsert(numbers(spark, JUNE, 3), ["date"])
-    assert (column(table.read(), "n"), table.read([Partition(MAY)]).inputFiles()) == ([1, 3], may_files)
+    assert (column(table.read(), "n"), table.read([Partition(MAY)]).inputFiles()) == (
+        [1, 3], may_files
+    )
     table.replace_partitions(numbers(spark, MAY), [Partition(MAY)])
     assert column(table.read(), "n") == [3]
 
@@ -94,7 +96,9 @@ def test_the_thousandth_batch_asks_no_more_of_storage_than_the_tenth(spark, tabl
 
 
 def test_a_table_keeps_its_bucket_count_and_sees_other_writers(spark, tmp_path):
-    first, second = (StoredTable(spark, str(tmp_path), NUMBERS, bucket_key="n", buckets=n) for n in (3, 5))
+    first, second = (
+        StoredTable(spark, str(tmp_path), NUMBERS, bucket_key="n", buckets=n) for n in (3, 5)
+    )
     first.replace(numbers(spark, MAY, *range(20)))
     second.upsert(numbers(spark, JUNE, *range(20)), ["n"])
     assert (column(first.read(), "date"), len(first.partitions())) == ([JUNE] * 20, 3)

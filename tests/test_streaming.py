@@ -176,7 +176,9 @@ def test_every_slice_is_in_a_closed_candle_an_open_one_or_set_aside(spark, tmp_p
     inbox.drop([*first, live_slice(4, 5, volume=0), live_slice(5, 999, delay=-990)])
     assert candles(run(job, inbox).result()) == []
     inbox.drop([*first, live_slice(6, 29, delay=11)])
-    assert (candles(run(job, inbox).result()), candles(job.open_candles())) == ([(10, 2)], [(10, 1)])
+    assert (candles(run(job, inbox).result()), candles(job.open_candles())) == (
+        [(10, 2)], [(10, 1)]
+    )
     job.flush()
     inbox.drop([live_slice(7, 31), live_slice(8, 60, close=11.0)])
     assert candles(run(job, inbox).result()) == [(10, 2), (10, 1)]

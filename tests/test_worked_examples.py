@@ -47,7 +47,9 @@ def bars_of(spark, **closes):
 def assert_rows(rows, names, expected):
     """Compare the named columns, sorted by them."""
     found = [tuple(row.values()) for row in records(rows.select(*names.split()), *names.split())]
-    assert found == [tuple(approx(v) if isinstance(v, float) else v for v in row) for row in expected]
+    assert found == [
+        tuple(approx(v) if isinstance(v, float) else v for v in row) for row in expected
+    ]
 
 
 def action(action_id, ticker, ex_date, kind, **amounts):
@@ -66,7 +68,9 @@ def test_five_equal_closes_are_frozen_and_four_are_not(spark):
 
 def test_a_jump_is_unexplained_from_the_factor_on_unless_a_split_matches_it(spark):
     bars = bars_of(spark, EDGE=[14, 10], BELOW=[13.9, 10], SPLIT=[20, 10], CANCELLED=[20, 20])
-    splits = [action(1, name, LAST_DAY, "split", split_ratio=2.0) for name in ("SPLIT", "CANCELLED")]
+    splits = [
+        action(1, name, LAST_DAY, "split", split_ratio=2.0) for name in ("SPLIT", "CANCELLED")
+    ]
     jumps = find_unexplained_jumps(bars, table(spark, "corporate_actions", splits))
     assert_rows(jumps, "ticker implied_ratio", [("CANCELLED", 0.5), ("EDGE", 1.4)])
 
@@ -79,7 +83,9 @@ def test_adjustment_takes_the_last_correction_and_starts_before_the_ex_date(spar
         action(3, "A", days[1], "dividend", cash_amount=10.0),
         action(4, "A", days[2], "dividend", cash_amount=90.0),
     ]
-    bars = add_adjusted_prices(bars_of(spark, A=[100, 90, 45]), table(spark, "corporate_actions", actions))
+    bars = add_adjusted_prices(
+        bars_of(spark, A=[100, 90, 45]), table(spark, "corporate_actions", actions)
+    )
     expected = [(0.45, 45.0, 2000.0), (0.5, 45.0, 2000.0), (1.0, 45.0, 1000.0)]
     assert_rows(bars, "price_factor adj_close adj_volume", expected)
 
@@ -130,13 +136,17 @@ def test_equal_averages_have_no_side_and_the_first_side_is_no_crossing(spark):
 
 
 def test_a_sweep_holds_only_after_the_fast_average_strictly_leads(spark):
-    swept = backtests.sweep_crossovers(bars_of(spark, A=[1, 2, 4, 4, 8], B=[3, 2, 9], C=[1, 2]), [1], [2])
+    swept = backtests.sweep_crossovers(
+        bars_of(spark, A=[1, 2, 4, 4, 8], B=[3, 2, 9], C=[1, 2]), [1], [2]
+    )
     names = "ticker_count held_days mean_growth median_growth worst_growth"
     assert_rows(swept, names, [(2, 2, 1.5, 1.5, 1.0)])
 
 
 def test_an_event_needs_thirty_returns_and_is_measured_against_the_market(spark):
-    bars = bars_of(spark, A=[10] * 30 + [13, 13], EARLY=[10] * 29 + [13, 13], B=[10] * 31 + [10.001])
+    bars = bars_of(
+        spark, A=[10] * 30 + [13, 13], EARLY=[10] * 29 + [13, 13], B=[10] * 31 + [10.001]
+    )
     study = backtests.study_anomalies(bars.where("ticker <> 'B' OR close = 10"), 1, 2)
     expected = [(-1, "up", 1, 0.0, None), (0, "up", 1, 0.1, None), (1, "up", 1, 0.0, None)]
     assert_rows(study, "bar_offset direction event_count mean_excess excess_std", expected)
@@ -145,8 +155,12 @@ def test_an_event_needs_thirty_returns_and_is_measured_against_the_market(spark)
 def test_momentum_ties_go_by_ticker_and_a_day_needs_five(spark):
     closes = dict(A=[2, 1, 2], B=[1, 1, 3], C=[1, 1, 5], D=[1, 2, 2])
     ending_early = [bar for n in (3, 4) for bar in history(f"E{n}", [1, n], weekdays(2)[0])]
-    ranked = backtests.rank_by_momentum(bars_of(spark, **closes).union(frame(spark, ending_early)), 1)
-    expected = [(1, 2, 0.0, 1.5), (2, 1, 0.0, 4.0), (3, 1, 1.0, 0.0), (4, 1, 2.0, None), (5, 1, 3.0, None)]
+    ranked = backtests.rank_by_momentum(
+        bars_of(spark, **closes).union(frame(spark, ending_early)), 1
+    )
+    expected = [
+        (1, 2, 0.0, 1.5), (2, 1, 0.0, 4.0), (3, 1, 1.0, 0.0), (4, 1, 2.0, None), (5, 1, 3.0, None)
+    ]
     assert_rows(ranked, "quintile ticker_count max_momentum mean_next_return", expected)
 
 
@@ -159,7 +173,9 @@ def test_matching_an_earlier_high_is_no_new_high(spark):
 
 def test_tied_movers_go_by_ticker_and_an_unchanged_one_is_on_neither_board(spark):
     boards = market.top_movers(bars_of(spark, B=[1, 2], A=[2, 4], C=[9, 9]), count=2)
-    expected = [("gainers", 1, "A"), ("gainers", 2, "B"), ("most_traded", 1, "C"), ("most_traded", 2, "A")]
+    expected = [
+        ("gainers", 1, "A"), ("gainers", 2, "B"), ("most_traded", 1, "C"), ("most_traded", 2, "A")
+    ]
     assert_rows(boards.where(boards.date == LAST_DAY), "board place ticker", expected)
 
 
@@ -177,8 +193,12 @@ def test_a_listing_counts_for_a_day_only_if_it_began_by_midnight(spark):
     companies = table(spark, "ticker_meta", [{"ticker": "A", "exchange": "X"}])
     changes = table(spark, "ticker_changes", changes)
     months = market.monthly_turnover(bars_of(spark, A=[1, 2, 4]), companies, changes)
-    assert_rows(months, "exchange sector dollar_volume", [("X", "Unknown", 1e3), ("Y", "Unknown", 6e3)])
-    expected = [(1, "X", None, at(days=-2.5), False), (2, "Y", at(days=-2.5), at(0.001, -1.5), False)]
+    assert_rows(
+        months, "exchange sector dollar_volume", [("X", "Unknown", 1e3), ("Y", "Unknown", 6e3)]
+    )
+    expected = [
+        (1, "X", None, at(days=-2.5), False), (2, "Y", at(days=-2.5), at(0.001, -1.5), False)
+    ]
     names = "version_no exchange valid_from valid_to is_current"
     assert_rows(listing_history(companies, changes), names, expected)
 
@@ -191,7 +211,9 @@ def test_a_ticker_in_two_years_counts_once_in_their_total(spark):
 
 
 def test_a_leaderboard_needs_twenty_bars_in_its_own_lookback(spark):
-    lists = [{"universe_id": n, "lookback_days": n, "tickers": ["B", "A", "A"]} for n in (19, 20, 21)]
+    lists = [
+        {"universe_id": n, "lookback_days": n, "tickers": ["B", "A", "A"]} for n in (19, 20, 21)
+    ]
     bars = bars_of(spark, A=[5] * 21, B=[4] + [5] * 20, UNLISTED=range(1, 22))
     boards = leaderboards(table(spark, "universes", lists), bars, NOON.date(), count=1)
     expected = [(20, "A", 20, 0.0, 0.0), (21, "B", 21, round(sqrt(252 / 20), 4), 25.0)]
@@ -200,7 +222,9 @@ def test_a_leaderboard_needs_twenty_bars_in_its_own_lookback(spark):
 
 def test_the_tail_of_a_portfolio_is_a_twentieth_of_its_days_rounded_up(spark):
     closes = {f"T{n}": compound([-0.2, -0.1] + [0] * (n - 2)) for n in (19, 20, 21)}
-    lists = table(spark, "universes", [{"universe_id": n, "tickers": [f"T{n}"]} for n in (19, 20, 21)])
+    lists = table(
+        spark, "universes", [{"universe_id": n, "tickers": [f"T{n}"]} for n in (19, 20, 21)]
+    )
     risks = portfolio_risk(lists, return_vectors(bars_of(spark, **closes), Lookback.before(NOON)))
     expected = [(20, -0.28, -0.2, -0.2), (21, -0.28, -0.1, -0.15)]
     assert_rows(risks, "day_count total_return var_95 shortfall_95", expected)
@@ -231,15 +255,21 @@ def test_a_bar_is_known_from_the_instant_of_its_ingestion(spark):
 
 def test_a_restatement_revises_only_the_runs_before_it(spark):
     later = {"ingested_at": at(days=3)}
-    deliveries = [delivery(1, close=10.001, **later), delivery(2, date="2025-03-03", close=5.0, **later)]
+    deliveries = [
+        delivery(1, close=10.001, **later), delivery(2, date="2025-03-03", close=5.0, **later)
+    ]
     bars = bars_of(spark, AAA=[10] * 18 + [10.002, 10], SHORT=[1] * 19)
     bars = bars.withColumn("close", bars.close - (bars.date == LAST_DAY).cast("int") / 2)
     runs = replay_signals(bars, table(spark, "raw_bars", deliveries), [at(days=3), NOON])
     names = "bar_count latest_close late_bars restated_bars known_signal final_signal is_revised"
-    expected = [(20, 9.5, 1, 1, "bearish", "bearish", False), (21, 10.001, 0, 0, *["bearish"] * 2, False)]
+    expected = [
+        (20, 9.5, 1, 1, "bearish", "bearish", False), (21, 10.001, 0, 0, *["bearish"] * 2, False)
+    ]
     assert_rows(runs, names, expected)
     calmer = table(spark, "raw_bars", [deliveries[0] | {"close": 10.0}, deliveries[1]])
-    assert_rows(replay_signals(bars, calmer, [NOON]), names, [(20, 9.5, 1, 1, "bearish", "bullish", True)])
+    assert_rows(
+        replay_signals(bars, calmer, [NOON]), names, [(20, 9.5, 1, 1, "bearish", "bullish", True)]
+    )
 
 
 def test_repairs_apply_in_order_and_every_delivery_lands_once(spark, tmp_path):
@@ -260,15 +290,17 @@ def test_repairs_apply_in_order_and_every_delivery_lands_once(spark, tmp_path):
     ]
     repairs = repairs.withColumn("was", repairs.original.high)
     assert_rows(repairs, "bar_id date high close repairs released was", expected)
-    landed = [column(read_table(spark, f"{tmp_path}/{name}"), "bar_id") for name in ("clean", "quarantine")]
-    assert landed == [[1, 2, 5], [3, 4]]
+    landed = [read_table(spark, f"{tmp_path}/{name}") for name in ("clean", "quarantine")]
+    assert [column(rows, "bar_id") for rows in landed] == [[1, 2, 5], [3, 4]]
 
 
 def test_a_live_price_may_be_off_by_one_percent_and_no_more(spark):
     def live(slice_id, ticker, **columns):
         return live_slice(slice_id, -1440, ticker=ticker, **columns)
 
-    slices = [live(1, "A", high=11.1), live(2, "B", high=11.101), live(3, "C"), live(4, "D", delay=241)]
+    slices = [
+        live(1, "A", high=11.1), live(2, "B", high=11.101), live(3, "C"), live(4, "D", delay=241)
+    ]
     stored, no_deliveries = bars_of(spark, A=[9, 10], B=[10], D=[10]), table(spark, "raw_bars", [])
     compared = reconcile_live_bars(table(spark, "intraday_bars", slices * 2), stored, no_deliveries)
     expected = [
@@ -281,7 +313,9 @@ def test_a_live_price_may_be_off_by_one_percent_and_no_more(spark):
 
 
 def test_an_unknown_sector_is_no_conflict_but_another_spelling_is(spark):
-    sectors = [{"ticker": name, "sector": sector} for name, sector in dict(A="Unknown", B="tools").items()]
+    sectors = [
+        {"ticker": name, "sector": sector} for name, sector in dict(A="Unknown", B="tools").items()
+    ]
     companies = [{"ticker": "A", "sector": "Tools"}, {"ticker": "C"}]
     issues = audit_lookups(
         bars_of(spark, A=[1], B=[1]),
@@ -297,7 +331,9 @@ def test_a_panel_fills_market_days_between_bars_but_no_holiday(spark):
     days = weekdays(5)
     gappy, full = history("A", [10, 0, 0, 15], days[3]), history("B", [1] * 5)
     panel = fill_market_days(frame(spark, [gappy[0], gappy[3], *full[:1], *full[2:]]))
-    expected = [(days[0], 11.0, 1000, 0, None), (days[2], 10.0, 0, 1, 0.0), (days[3], 16.0, 1000, 0, 0.5)]
+    expected = [
+        (days[0], 11.0, 1000, 0, None), (days[2], 10.0, 0, 1, 0.0), (days[3], 16.0, 1000, 0, 0.5)
+    ]
     assert_rows(panel.where("ticker = 'A'"), "date high volume stale_days daily_return", expected)
 
 
@@ -307,7 +343,10 @@ def test_a_slice_on_a_mark_sets_its_price_and_beta_starts_with_the_ticker(spark)
         *(("A", minutes, close) for minutes, close in ((470, 1), (480, 9), (480, 4), (480.01, 50))),
         ("LAST", 475.01, 1),
     ]
-    slices = [live_slice(n, at_, ticker=name, close=float(close)) for n, (name, at_, close) in enumerate(prices)]
+    slices = [
+        live_slice(n, minutes, ticker=name, close=float(close))
+        for n, (name, minutes, close) in enumerate(prices)
+    ]
     index_vol = sqrt(252 * (log(3) ** 2 + log(2) ** 2))
     assert_rows(
         realized_risk(table(spark, "intraday_bars", slices), "INDEX"),
