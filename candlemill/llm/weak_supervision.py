@@ -47,7 +47,7 @@ def fit_label_model(
     """
     cast = (votes[:, :, None] == [AGAINST, ABSTAIN, FOR]).astype(float)
     is_open = ~is_known & (votes == FOR).any(axis=1)
-    chances = np.where(is_open, _sigmoid(votes.sum(axis=1)), is_known)
+    chances = np.where(is_open, _sigmoid(np.nansum(votes, axis=1)), is_known)
     for _ in range(200):
         weights = counts * np.array([1 - chances, chances])
         tallies = np.einsum("tp,plv->tlv", weights, cast)
