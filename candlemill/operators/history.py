@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.bars import typical_price
+from candlemill.functions.bars import dollar_volume, typical_price
 from candlemill.functions.dates import each_period, is_weekday, weekdays_between
 from candlemill.functions.numeric import change
 from candlemill.operators.indicators import add_returns, bars_with_a_return
@@ -110,6 +110,29 @@ def resample(bars: DataFrame, grains: Sequence[str] = ("week", "month")) -> Data
     )
 
 
+def monthly_liquidity(bars: DataFrame) -> DataFrame:
+    """Per ticker and month, over the bars with a return: what it costs to trade.
+
+    ``price_impact`` is Amihud's mean size of a return per million traded. ``implied_spread`` is
+    Roll's bid-ask spread, from how returns bounce back; it is 0 if they do not, and null without
+    two pairs of returns.
+    """
+    move = F.col("daily_return")
+    bounce = -F.covar_samp(move, "return_before")
+    return (
+        bars_with_a_return(bars)
+        .withColumn("return_before", DAILY.previous(move))
+        .groupBy("ticker", F.trunc("date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("return_count"),
+            F.avg(dollar_volume()).alias("avg_dollar_volume"),
+            (F.count_if(move == 0) / F.count("*")).alias("unchanged_share"),
+            F.avg(1e6 * F.abs(move) / dollar_volume()).alias("price_impact"),
+            F.when(bounce <= 0, 0.0).otherwise(2 * F.sqrt(bounce)).alias("implied_spread"),
+        )
+    )
+
+
 def benchmark_exposure(bars: DataFrame, benchmark: str, length: int = 60) -> DataFrame:
     """Beta, daily alpha and correlation over the last ``length`` days shared with a benchmark."""
     is_benchmark = F.col("ticker") == benchmark

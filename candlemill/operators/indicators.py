@@ -70,6 +70,21 @@ def volatility(stats: RollingStats, length: int = 20) -> dict[str, Column]:
     return {f"vol_{length}d": from_bar(length + 1, spread)}
 
 
+def range_measures(stats: RollingStats, length: int = 14) -> dict[str, Column]:
+    """The true range, its plain mean, and Parkinson's annualised volatility from highs and lows.
+
+    The gate lets a low of 0 or less through. The volatility is null while one is in the window.
+    """
+    true_range = "greatest(high, previous_close) - least(low, previous_close)"
+    variance = stats.mean("pow(ln(try_divide(high, low)), 2) / ln(16)", length)
+    spread = F.when(stats.lowest("low", length) > 0, annualized(F.sqrt(variance)))
+    return {
+        "true_range": F.expr(true_range),
+        f"atr_{length}": from_bar(length, stats.mean(true_range, length)),
+        f"parkinson_vol_{length}d": from_bar(length, spread),
+    }
+
+
 def moving_average(
     stats: RollingStats, length: int = 20, first_bar: int | None = None
 ) -> dict[str, Column]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import indicators
 from candlemill.operators.drawdowns import add_drawdown, find_episodes
-from candlemill.operators.features import stage
+from candlemill.operators.features import add_features, stage
+from candlemill.operators.monitoring import monthly_drift
 from candlemill.operators.rolling import add_rolling
 from candlemill.operators.summaries import count_anomalies
 from candlemill.queries.defaults import HISTORY_RUN
@@ -54,6 +55,12 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True range, its 14-bar mean, and volatility from highs and lows, which closes can hide."""
+    bars = add_rolling(_returns(spark, data_dir), indicators.range_measures)
+    return bars.select(*BAR_KEY, "true_range", "atr_14", "parkinson_vol_14d")
+
+
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential averages of span 12 and 26, MACD and its label."""
     bars = indicators.add_momentum(_returns(spark, data_dir))
@@ -91,6 +98,11 @@ def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_anomalies(anomaly_flags(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each model input has moved since the month before."""
+    return monthly_drift(add_features(read_dataset(spark, data_dir, "daily_bars")))
+
+
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth, running peak and drawdown from each ticker's second bar on."""
     bars = add_drawdown(_returns(spark, data_dir)).dropna(subset="previous_close")

@@ -1,7 +1,7 @@
 """The results of :mod:`candlemill.queries.features` in DuckDB SQL."""
 
 from candlemill import schemas
-from candlemill.queries.shared_sql import FEATURES, HISTORY_RUN, RETURNS, ROLLED, utc
+from candlemill.queries.shared_sql import FEATURES, HISTORY_RUN, RETURNS, ROLLED, last, utc
 
 FEATURE_TABLE = f"""
 WITH RECURSIVE {RETURNS}, {FEATURES}
@@ -79,3 +79,37 @@ FROM episodes e
 JOIN returns peak ON peak.ticker = e.ticker AND peak.n = first_n - 1
 LEFT JOIN returns recovery ON recovery.ticker = e.ticker AND recovery.n = last_n + 1
 """
+
+RANGE_VOLATILITY = f"""
+WITH {RETURNS}
+SELECT ticker, date, greatest(high - low, abs(high - previous), abs(low - previous)) AS true_range,
+       CASE WHEN n >= 14 THEN avg(true_range) OVER {last(14)} END AS atr_14,
+       CASE WHEN n >= 14 AND min(low) OVER {last(14)} > 0 THEN
+           sqrt(252 * avg(if(low > 0, ln(high / low) ^ 2, 0)) OVER {last(14)} / (4 * ln(2)))
+       END AS parkinson_vol_14d
+FROM returns
+"""
+
+FEATURE_DRIFT = f"""
+WITH RECURSIVE {RETURNS}, {FEATURES},
+binned AS (
+    SELECT feature, date_trunc('month', date)::DATE AS month_start,
+           least(greatest(floor((x - lowest) * 10 / width), 0), 9) AS found
+    FROM features, LATERAL (VALUES
+        ('daily_return', daily_return, -5e-2, 1e-1), ('vol_20d', vol_20d, 0, 1),
+        ('rsi_14', rsi_14, 0, 100), ('bb_pct_rank', bb_pct_rank, 0, 1),
+        ('volume_zscore', volume_zscore, -2.5, 5)
+    ) AS inputs(feature, x, lowest, width)
+    WHERE x IS NOT NULL
+),
+shares AS (
+    SELECT feature, month_start, count(*) AS value_count,
+           (count(*) FILTER (found = bin) + 5e-1) / (count(*) + 5) AS share,
+           lag(share) OVER w AS earlier, lag(month_start) OVER w AS compared_with
+    FROM binned, range(10) AS bins(bin) GROUP BY feature, month_start, bin
+    WINDOW w AS (PARTITION BY feature, bin ORDER BY month_start)
+)
+SELECT feature, month_start, value_count, compared_with,
+       sum((share - earlier) * ln(share / earlier)) AS stability_index
+FROM shares GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.intraday import band_breaches, day_so_far, realized_risk, slice_macd
+from candlemill.operators.monitoring import slice_delays
 from candlemill.queries.defaults import INDEX_FUND
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.datasets import read_dataset, read_datasets
@@ -60,6 +61,11 @@ def intraday_realized_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return realized_risk(read_dataset(spark, data_dir, "intraday_bars"), INDEX_FUND)
 
 
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, the slices that came in time for alerts, for daily bars, or for neither."""
+    return slice_delays(read_dataset(spark, data_dir, "intraday_bars"))
+
+
 def stream_ingest_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every sound delivery exactly once, typed and tagged; quarantine the others."""
     root = output or new_folder(spark, "bar_ingest")

@@ -187,3 +187,18 @@ SELECT s.ticker, date, count(*) AS return_count, sqrt(252 * sum(s.r * s.r)) AS r
 FROM steps s LEFT JOIN (FROM steps WHERE ticker = 'OMNIDX') m USING (date, minute)
 GROUP BY ALL
 """
+
+FEED_LATENCY = f"""
+SELECT coalesce(source, 'Unknown') AS source, {utc("ingested_at")}::DATE AS date,
+       count(*) - count(delay) AS undated_slices, count(*) FILTER (delay < 0) AS early_slices,
+       count(*) FILTER (delay BETWEEN 0 AND 600) AS prompt_slices,
+       count(*) FILTER (delay > 600 AND delay <= 14400) AS late_slices,
+       count(*) FILTER (delay > 14400) AS expired_slices,
+       avg(delay) FILTER (delay >= 0) AS mean_delay_seconds,
+       max(delay) FILTER (delay >= 0) AS max_delay_seconds
+FROM (
+    SELECT DISTINCT *, (epoch_us(ingested_at) - epoch_us(bar_time)) / 1e6 AS delay
+    FROM intraday_bars
+)
+GROUP BY ALL
+"""

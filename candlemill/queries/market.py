@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import market
 from candlemill.operators.estimates import ordinary_sector_returns, sector_return_quantiles
-from candlemill.operators.history import benchmark_exposure, fill_market_days, resample
+from candlemill.operators.history import (
+    benchmark_exposure,
+    fill_market_days,
+    monthly_liquidity,
+    resample,
+)
 from candlemill.queries.defaults import INDEX_FUND
 from candlemill.sources.datasets import read_dataset, read_datasets
 
@@ -47,6 +52,11 @@ def filled_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_market_days(read_dataset(spark, data_dir, "daily_bars"))
 
 
+def liquidity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's monthly turnover, price impact and implied spread, for costing a backtest."""
+    return monthly_liquidity(read_dataset(spark, data_dir, "daily_bars"))
+
+
 def rolling_beta(spark: SparkSession, data_dir: str, benchmark: str = INDEX_FUND) -> DataFrame:
     """Beta, alpha and correlation against the index fund over the last 60 shared days."""
     return benchmark_exposure(read_dataset(spark, data_dir, "daily_bars"), benchmark)

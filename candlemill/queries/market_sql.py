@@ -130,3 +130,13 @@ SELECT g.ticker, g.date, if(g.n = b.n, open, close) AS open, if(g.n = b.n, high,
        close / lag(close) OVER (PARTITION BY g.ticker ORDER BY g.n) - 1 AS daily_return
 FROM grid g ASOF JOIN (FROM bars JOIN days USING (date)) b ON g.ticker = b.ticker AND g.n >= b.n
 """
+
+LIQUIDITY_PROFILE = f"""
+WITH {RETURNS}
+SELECT a.ticker, date_trunc('month', a.date)::DATE AS month_start, count(*) AS return_count,
+       avg(a.close * a.volume) AS avg_dollar_volume, avg((a.r = 0)::INT) AS unchanged_share,
+       1e6 * avg(abs(a.r) / a.close / a.volume) AS price_impact,
+       sqrt(2 * (abs(covar_samp(a.r, b.r)) - covar_samp(a.r, b.r))) AS implied_spread
+FROM returns a JOIN returns b ON a.ticker = b.ticker AND a.n = b.n + 1
+GROUP BY ALL
+"""

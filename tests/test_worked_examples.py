@@ -1,6 +1,7 @@
 """Results worked out by hand, each with a tie or a value on a boundary."""
 
 from datetime import date
+from functools import partial
 from math import log, nan, sqrt
 
 from pytest import approx
@@ -9,11 +10,19 @@ from candlemill.functions.dates import Lookback
 from candlemill.operators import backtests, market
 from candlemill.operators.audits import audit_lookups, reconcile_live_bars
 from candlemill.operators.corporate_actions import add_adjusted_prices, find_unexplained_jumps
-from candlemill.operators.history import benchmark_exposure, fill_market_days, find_frozen_closes
+from candlemill.operators.history import (
+    benchmark_exposure,
+    fill_market_days,
+    find_frozen_closes,
+    monthly_liquidity,
+)
+from candlemill.operators.indicators import add_returns, range_measures
 from candlemill.operators.intraday import realized_risk
 from candlemill.operators.listings import listing_history
+from candlemill.operators.monitoring import monthly_drift, slice_delays
 from candlemill.operators.point_in_time import known_bars, replay_signals
 from candlemill.operators.return_vectors import return_vectors
+from candlemill.operators.rolling import add_rolling
 from candlemill.operators.universes import leaderboards, portfolio_risk
 from candlemill.plans.raw_layer import repair_raw_layer
 from candlemill.queries.maintenance import shareholder_returns
@@ -353,3 +362,35 @@ def test_a_slice_on_a_mark_sets_its_price_and_beta_starts_with_the_ticker(spark)
         "ticker return_count realized_vol realized_beta",
         [("A", 2, sqrt(252) * log(4), 2.0), ("INDEX", 78, index_vol, 1.0)],
     )
+
+
+def test_the_true_range_spans_a_gap_and_a_low_of_zero_has_no_volatility(spark):
+    bars = add_rolling(add_returns(bars_of(spark, A=[1, 3, 3])), partial(range_measures, length=2))
+    measures = [(2.0, None, None), (3.0, 2.5, None), (2.0, 2.5, sqrt(252 * log(2) / 4))]
+    expected = [(day, *row) for day, row in zip(weekdays(3), measures)]
+    assert_rows(bars, "date true_range atr_2 parkinson_vol_2d", expected)
+
+
+def test_only_returns_that_bounce_back_imply_a_spread(spark):
+    months = monthly_liquidity(bars_of(spark, A=[1, 2, 1, 2], FLAT=[5] * 4, SHORT=[1, 1, 2]))
+    expected = [
+        ("A", 0.0, 500.0, 2 * sqrt(1.125)),
+        ("FLAT", 1.0, 0.0, 0.0),
+        ("SHORT", 0.5, 250.0, None),
+    ]
+    assert_rows(months, "ticker unchanged_share price_impact implied_spread", expected)
+
+
+def test_every_slice_has_one_class_of_delay_and_a_limit_is_still_in_time(spark):
+    slices = [live_slice(n, 0, delay) for n, delay in enumerate([-1, 0, 10, 240, 250])]
+    undated = live_slice(9, 0, bar_time=None)
+    delays = slice_delays(table(spark, "intraday_bars", [*slices, *slices, undated]))
+    assert delays.collect() == [("feed", NOON.date(), 1, 1, 2, 1, 1, 7_500, 15_000)]
+
+
+def test_drift_skips_empty_months_and_puts_an_edge_in_the_upper_bin(spark):
+    values = {1: [0.0], 2: [None], 3: [0.5], 4: [9.0]}
+    rows = [(date(2025, month, 9), value) for month in values for value in values[month]]
+    drift = monthly_drift(spark.createDataFrame(rows, "date date, x double"), {"x": (0, 1)}, bins=2)
+    expected = [(None, None), (date(2025, 1, 1), log(3)), (date(2025, 3, 1), 0.0)]
+    assert_rows(drift, "compared_with stability_index", expected)
