@@ -138,10 +138,8 @@ def _fit_impact(
         [_most_suspect(*_tag(portion, known, parameters), len(portion)) for portion in portions]
     )
     errors = [((_score(suspects, impact) - is_toxic) ** 2).sum() for impact in _IMPACTS]
-    # The mildest choice that does not cost a whole document.
-    return next(
-        impact for impact, error in zip(_IMPACTS, errors) if error < min(errors) + 1
-    )
+    # The highest impact that is within one document of the best.
+    return next(impact for impact, error in zip(_IMPACTS, errors) if error < min(errors) + 1)
 
 
 def _tag(texts: list[str], known: pd.Index, parameters: crf.Parameters) -> tuple[Words, np.ndarray]:

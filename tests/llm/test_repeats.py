@@ -122,6 +122,17 @@ def test_a_group_lists_every_occurrence_of_its_string(spark):
         assert first["n_occurrences"] == len(places) > 1 and len(string) >= 100
 
 
+def test_a_long_passage_is_one_group_that_extends_to_neither_side(spark):
+    one, other = prose(1, 800), prose(2, 500)
+    texts = [f"<{one}>({other})", f"[[{one}]{{{other}}}", f"...{one}"]
+    groups = repeat_groups(documents(spark, texts))
+    size, other_size = len(one.encode()), len(other.encode())
+    assert set(groups.select("length", "n_occurrences", "doc_id", "start").collect()) == {
+        *((size, 3, n, n + 1) for n in range(3)),
+        *((other_size, 2, n, size + n + 3) for n in range(2)),
+    }
+
+
 def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     text = prose(1, 60)
     docs = documents(spark, [(None, text), (7, text), (7, text), (8, None)])
