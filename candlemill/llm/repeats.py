@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.corpus import (
@@ -32,32 +32,46 @@ from candlemill.llm.corpus import (
 )
 from candlemill.llm.segments import CROWD_LIMIT, PLACE, SEGMENT_KEY, recurring_segments
 from candlemill.llm.suffix_arrays import TEXT_START, maximal_intervals, merge_spans
+from candlemill.operators.joins import salted_join
+from candlemill.operators.series import Series
 
 MIN_BYTES = 100
 
 _FIRST_PLACE = [f"first_{name}" for name in PLACE]
+_MEMBER_COLUMNS = (
+    "anchor long, digest long, last_lane int, doc_rank long, text_hash long, start int, "
+    "offset int, length int, n_occurrences long, "
+    "first_doc_rank long, first_text_hash long, first_start int"
+)
 _SEGMENTS_PER_ARRAY = 1024
 
 
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_limit: int = CROWD_LIMIT
 ) -> DataFrame:
-    """Every occurrence of every maximal repeat of at least ``min_bytes`` bytes of UTF-8.
+    """The repeats of at least ``min_bytes`` bytes of UTF-8, with a row for every occurrence.
 
     Returns ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start`` and ``is_first``.
-    Repeats may overlap but never cross documents. They are maximal within segments, so a long
-    passage comes as a chain of overlapping groups. Null and short texts have no rows. A repeated
-    row adds occurrences at the same places, none of which is earlier than its twin.
+    The maximal repeats of neighbouring segments are joined for as long as they have the same
+    occurrences. So a copied document is one group, unless a passage in it also occurs elsewhere:
+    then that passage and the stretches on either side are three, which overlap. No repeat crosses
+    documents. Null and short texts have no rows. A repeated row adds occurrences at the same
+    places, none of which is earlier than its twin.
     """
     with scratch_tables() as store:
+        members, occurrences = _scan(docs, min_bytes, crowd_limit, store)
+        located = _in_every_copy(members, occurrences)
+        named = located.withColumn("piece", F.xxhash64(*_FIRST_PLACE, "length"))
+        pieces = store(named.select("piece", "length", "n_occurrences", *PLACE, *_FIRST_PLACE))
+        whole = salted_join(pieces.drop("length"), _chains(pieces), ["piece"], "text_hash")
         return stored(
-            _occurrences(docs, min_bytes, crowd_limit, store).select(
-                F.xxhash64(*_FIRST_PLACE, "length").alias("group_id"),
+            whole.select(
+                F.col("piece").alias("group_id"),
                 "length",
                 "n_occurrences",
                 F.nullif("doc_rank", F.lit(NULL_ID_RANK)).alias("doc_id"),
                 "start",
-                "is_first",
+                _is_first().alias("is_first"),
             )
         )
 
@@ -78,7 +92,8 @@ def remove_repeats(
     other.
     """
     with scratch_tables() as store:
-        later = _occurrences(docs, min_bytes, crowd_limit, store).where(~F.col("is_first"))
+        members, occurrences = _scan(docs, min_bytes, crowd_limit, store)
+        later = _in_every_copy(members, occurrences).where(~_is_first())
         spans = F.collect_list(F.struct("start", "length")).alias("spans")
         by_document = stored(later.groupBy(*IDENTITY).agg(spans))
 
@@ -106,7 +121,10 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return with_new_text(cut, F.col("kept").cast("string"))
 
 
-def _occurrences(docs: DataFrame, min_bytes: int, crowd_limit: int, store: Store) -> DataFrame:
+def _scan(
+    docs: DataFrame, min_bytes: int, crowd_limit: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`_repeats_among` for all shards, and the occurrences of the segments."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     segments = recurring_segments(docs, min_bytes, store, crowd_limit)
@@ -114,20 +132,38 @@ def _occurrences(docs: DataFrame, min_bytes: int, crowd_limit: int, store: Store
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeats_among(shard, min_bytes) for shard in _whole_anchors(batches))
 
-    members = store(
-        segments.distinct.repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(
-            scan,
-            "anchor long, digest long, last_lane int, offset int, length int, n_occurrences long, "
-            "first_doc_rank long, first_text_hash long, first_start int",
-        )
+    by_anchor = segments.distinct.repartition("anchor").sortWithinPartitions("anchor")
+    return store(by_anchor.mapInArrow(scan, _MEMBER_COLUMNS)), segments.occurrences
+
+
+def _in_every_copy(members: DataFrame, occurrences: DataFrame) -> DataFrame:
+    in_lanes = members.drop(*PLACE).withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
+    located = occurrences.join(in_lanes, [*SEGMENT_KEY, "lane"])
+    return located.withColumn("start", F.col("start") + F.col("offset")).select(*members.columns)
+
+
+def _is_first() -> Column:
+    return F.struct(*PLACE) == F.struct(*_FIRST_PLACE)
+
+
+def _chains(pieces: DataFrame) -> DataFrame:
+    """The first ``piece`` and the ``length`` of each run of pieces that recur in step."""
+    step = F.xxhash64(*IDENTITY, F.col("start") - F.col("first_start"))
+    described = pieces.groupBy("piece", *_FIRST_PLACE, "length").agg(
+        F.sum(step.cast("decimal(38, 0)")).alias("steps")
     )
-    in_lanes = members.withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
-    located = segments.occurrences.join(in_lanes, [*SEGMENT_KEY, "lane"]).withColumn(
-        "start", F.col("start") + F.col("offset")
+    in_step = Series((*_FIRST_PLACE[:-1], "steps"), ("first_start", "length"))
+    start, end = F.col("first_start"), F.col("first_start") + F.col("length")
+    return (
+        described.withColumn("is_break", start > F.max(end).over(in_step.earlier))
+        .withColumn("run", F.count_if("is_break").over(in_step.so_far))
+        .groupBy(*in_step.keys, "run")
+        .agg(
+            F.min_by("piece", F.struct(*in_step.order)).alias("piece"),
+            (F.max(end) - F.min(start)).alias("length"),
+        )
+        .select("piece", "length")
     )
-    return located.withColumn("is_first", F.struct(*PLACE) == F.struct(*_FIRST_PLACE))
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +180,7 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _repeats_among(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    """One row for each maximal repeat and distinct segment that holds it."""
+    """A row for each maximal repeat and distinct segment with it, placed in the first copy."""
     segment, offset, weight = _suffixes(shard, min_bytes)
     order, shared, before = _enhanced_suffix_array(shard["data"], segment, offset)
     repeats = maximal_intervals(shared, before, min_bytes)
@@ -162,6 +198,9 @@ def _repeats_among(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
             "anchor": holders["anchor"],
             "digest": holders["digest"],
             "last_lane": holders["last_lane"],
+            "doc_rank": rank,
+            "text_hash": text_hash,
+            "start": start.astype(np.int32),
             "offset": offset[member].astype(np.int32),
             "length": repeats.length[repeat].astype(np.int32),
             "n_occurrences": np.add.reduceat(weight[member], heads)[repeat],
