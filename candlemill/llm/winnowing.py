@@ -8,20 +8,22 @@ positions say where, and nothing shorter than ``gram`` units matches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import computed_once
+from candlemill.llm.bits import doubling_steps, rotate_left
 from candlemill.llm.corpus import whole_text
-from candlemill.llm.gray_index import rotate_left
 
 GRAM = 5
 WINDOW = 8
 
 _UNIT = r"[^\s\u2e80-\u9fff]{1,24}|\S"
-# Appending copies an array, so the hash is rolled in short runs, each from its own first gram.
-_ROLL_RUN = 32
+_LANE_BITS = 5
+_POSITION_MASK = 2**31 - 1
 
 
 def add_fingerprints(
@@ -61,53 +63,80 @@ def fingerprint_text(fingerprint: Column) -> Column:
     return F.array_join(entries, ",")
 
 
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body reads it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _winnow(text: Column, gram: int, window: int) -> Column:
     units = F.regexp_extract_all(F.lower(text), F.lit(_UNIT), 0)
     unit_hashes = F.transform(units, lambda unit: F.xxhash64(unit))
-    gram_hashes = _bound(unit_hashes, lambda hashes: _rolling_hashes(hashes, gram))
-    return _bound(gram_hashes, lambda hashes: _window_minima(hashes, window))
+    gram_hashes = computed_once(unit_hashes, lambda hashes: _rolling_hashes(hashes, gram))
+    return computed_once(gram_hashes, lambda hashes: _window_minima(hashes, window))
+
+
+def _spans_in(values: Column, width: int) -> Column:
+    """How many runs of ``width`` an array has. A shorter one has one, unless it is empty."""
+    return F.greatest(F.size(values) - width + 1, F.least(F.size(values), F.lit(1)))
 
 
-def _indexes(start: Column, stop: Column, step: int = 1) -> Column:
-    """Like Python's ``range``."""
-    return F.when(start < stop, F.sequence(start, stop - 1, F.lit(step))).otherwise(F.array())
+def _after(values: Column, skipped: int) -> Column:
+    return F.slice(values, skipped + 1, F.size(values))
 
 
 def _rolling_hashes(units: Column, gram: int) -> Column:
-    """The cyclic polynomial hash of each gram. A text shorter than a gram is one gram."""
-    size = F.size(units)
-    count = F.greatest(size - gram + 1, F.least(size, F.lit(1)))
+    """The cyclic polynomial hash of each gram.
+
+    A fold can return its intermediate values only by copying an array at every step. So the text is
+    cut into lanes, each seeded with its first gram, and one step rolls all lanes on by a unit.
+    """
+    count, lane_mask = _spans_in(units, gram), (1 << _LANE_BITS) - 1
+
+    def roll(hashed: Column, change: Column) -> Column:
+        return rotate_left(hashed, 1).bitwiseXOR(change)
 
-    def take_in(hashed: Column, index: Column) -> Column:
-        return rotate_left(hashed, 1).bitwiseXOR(units[index])
+    def seed(first: Column) -> Column:
+        indexes = F.sequence(first, F.least(first + gram, F.size(units)) - 1)
+        return F.aggregate(
+            indexes, F.lit(0).cast("long"), lambda hashed, at: roll(hashed, units[at])
+        )
 
-    def roll(hashes: Column, start: Column) -> Column:
-        longer = take_in(F.element_at(hashes, -1), start + (gram - 1))
-        return F.concat(hashes, F.array(longer.bitwiseXOR(rotate_left(units[start - 1], gram))))
+    def rolled_steps(changes: Column) -> Column:
+        def advance(steps: Column, step: Column) -> Column:
+            def roll_lane(hashed: Column, lane: Column) -> Column:
+                return roll(hashed, F.get(changes, F.shiftleft(lane, _LANE_BITS).bitwiseOR(step)))
 
-    def run_from(first: Column) -> Column:
-        zero = F.lit(0).cast("long")
-        seed = F.aggregate(_indexes(first, F.least(first + gram, size)), zero, take_in)
-        later = _indexes(first + 1, F.least(first + _ROLL_RUN, count))
-        return F.aggregate(later, F.array(seed), roll)
+            return F.concat(steps, F.array(F.transform(steps[step], roll_lane)))
 
-    return F.flatten(F.transform(_indexes(F.lit(0), count, _ROLL_RUN), run_from))
+        seeds = F.transform(F.sequence(F.lit(0), count - 1, F.lit(lane_mask + 1)), seed)
+        return F.aggregate(F.lit(list(range(lane_mask))), F.array(seeds), advance)
+
+    def in_text_order(steps: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), count - 1),
+            lambda at: steps[at.bitwiseAND(lane_mask)][F.shiftright(at, _LANE_BITS)],
+        )
+
+    changes = F.zip_with(
+        units,
+        _after(units, gram),
+        lambda leaving, entering: rotate_left(leaving, gram).bitwiseXOR(entering),
+    )
+    hashes = computed_once(computed_once(changes, rolled_steps), in_text_order)
+    return F.when(count > 0, hashes).otherwise(units)
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
-    """Each window's rightmost smallest hash, once. Fewer hashes than a window are one window."""
-    size = F.size(hashes)
-    count = F.greatest(size - window + 1, F.least(size, F.lit(1)))
+    """Each window's smallest hash, once.
+
+    Hashes compete by their leading 33 bits. The rest of a key is its position counted backwards, so
+    the smallest key is the rightmost of any tie. Each pass doubles the width of the minima.
+    """
+    keys = F.transform(hashes, lambda hashed, at: hashed.bitwiseOR(_POSITION_MASK).bitwiseXOR(at))
+    for step in doubling_steps(1, window):
+        keys = computed_once(keys, partial(_least_with_later, step))
+
+    def entry(key: Column) -> Column:
+        at = F.bitwise_not(key).bitwiseAND(_POSITION_MASK).cast("int")
+        return F.struct(at.alias("position"), hashes[at].alias("hash"))
+
+    return F.transform(F.array_distinct(F.slice(keys, 1, _spans_in(hashes, window))), entry)
 
-    def choose(start: Column) -> Column:
-        backwards = F.array(*(F.get(hashes, start + place) for place in reversed(range(window))))
-        from_right = _bound(backwards, lambda seen: F.array_position(seen, F.array_min(seen)))
-        return start + window - from_right.cast("int")
 
-    chosen = F.array_distinct(F.transform(_indexes(F.lit(0), count), choose))
-    return F.transform(chosen, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
+def _least_with_later(step: int, keys: Column) -> Column:
+    return F.zip_with(keys, _after(keys, step), lambda key, later: F.least(key, later))
