@@ -14,7 +14,7 @@ This keeps the shards that a shard must visit to a few, however many there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.bits import rotate_left
 from candlemill.llm.corpus import Store
-from candlemill.operators.joins import salted_join
+from candlemill.operators.joins import join_lookup, salted_join
 
 SHARD_SIZE = 10_000
 
@@ -33,6 +33,9 @@ SHARD_SIZE = 10_000
 _UPPER_FAN_BITS = 5
 _FAN_OUT = 4
 _PROBES_AT_ONCE = 1 << 16
+_ROWS_PER_TASK = 1_000_000
+_BATCHES_CONTRACTED = 128
+_LINK_COLUMNS = "low long, high long"
 
 
 class Radius(NamedTuple):
@@ -62,7 +65,8 @@ def near_links(
 ) -> DataFrame:
     """Links ``low < high`` that connect whatever distinct ``fingerprint`` values are near.
 
-    Each pair of shards returns a spanning forest of its matches, not all of them.
+    Each pair of shards returns a spanning forest of its matches, not all of them. Those are then
+    merged a bounded number at a time, which saves passes over the whole graph later.
     """
     if not 0 <= max_distance < 64:
         raise ValueError(f"max_distance must be from 0 to 63, not {max_distance}")
@@ -70,21 +74,24 @@ def near_links(
     shards = store(_shards(fingerprints, radius, shard_size))
     partitions, stride = shards.select(F.max("partition") + 1, F.max("ordinal") + 1).first()
     shards = shards.withColumn("shard", F.col("partition") * (stride or 1) + F.col("ordinal"))
-    pairs = _pairs_of_shards(shards, (partitions or 1) * (stride or 1), radius)
-    for side, other in (("left", "right"), ("right", "left")):
-        codes = shards.select("turn", F.col("shard").alias(side), F.col("codes").alias(f"{side}s"))
-        pairs = salted_join(pairs, codes, ["turn", side], spread_by=other)
+    pairs = _pairs_of_shards(shards, (partitions or 1) * (stride or 1), radius, store)
+    wanted = pairs.withColumn("shard", F.explode(F.array_distinct(F.array("left", "right"))))
+    with_partner = wanted.withColumn("partner", F.col("left") + F.col("right") - F.col("shard"))
+    sides = (
+        salted_join(with_partner, shards, ["turn", "shard"], spread_by="partner")
+        .groupBy("turn", "left", "right")
+        .agg(F.sort_array(F.collect_list("codes")).alias("sides"))
+    )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for turn, *sides in zip(*batch.columns):
-                left, right = (side.values.to_numpy().view(np.uint64) for side in sides)
-                ends, bits = _spanning_links(left, right, radius), turn.as_py()
-                ends = ((ends >> bits) | (ends << (-bits % 64))).view(np.int64)
-                yield pa.record_batch([ends.min(axis=0), ends.max(axis=0)], ["low", "high"])
+            for turn, codes in zip(batch["turn"].to_pylist(), batch["sides"]):
+                left, right = (codes[side].values.to_numpy().view(np.uint64) for side in (0, -1))
+                ends = _spanning_links(left, right, radius)
+                yield _as_links(((ends >> turn) | (ends << (-turn % 64))).view(np.int64))
 
-    links = pairs.select("turn", "lefts", "rights").mapInArrow(link, "low long, high long")
-    return links.distinct()
+    links = store(sides.select("turn", "sides").mapInArrow(link, _LINK_COLUMNS))
+    return links.coalesce(links.count() // _ROWS_PER_TASK + 1).mapInArrow(_contract, _LINK_COLUMNS)
 
 
 def gray_rank(code: Column) -> Column:
@@ -167,10 +174,19 @@ def _shards(fingerprints: DataFrame, radius: Radius, shard_size: int) -> DataFra
     )
 
 
-def _pairs_of_shards(shards: DataFrame, shard_count: int, radius: Radius) -> DataFrame:
+def _pairs_of_shards(
+    shards: DataFrame, shard_count: int, radius: Radius, store: Store
+) -> DataFrame:
     """Walk the upper tree against itself, to the shards ``left <= right`` that may hold a link."""
-    root = F.lit(0).cast("long")
-    pairs = shards.select("turn", root.alias("left"), root.alias("right")).distinct()
+    shifts = list(range(0, max((shard_count - 1).bit_length(), 1), _UPPER_FAN_BITS))
+    nodes = store(
+        shards.withColumn("shift", F.explode(F.lit(shifts)))
+        .groupBy("turn", "shift", F.expr("shiftright(shard, shift)").alias("node"))
+        .agg(F.bit_and("all_set").alias("all_set"), F.bit_or("any_set").alias("any_set"))
+        .coalesce(shard_count // _ROWS_PER_TASK + 1)
+    )
+    roots = shards.sparkSession.range(1, numPartitions=1).select("id", "id").toDF("left", "right")
+    pairs = roots.withColumn("turn", F.explode(F.lit(radius.turns)))
     left, right = F.col("left_child"), F.col("right_child")
     differing = left.all_set.bitwiseAND(F.bitwise_not(right.any_set)).bitwiseOR(
         right.all_set.bitwiseAND(F.bitwise_not(left.any_set))
@@ -178,21 +194,18 @@ def _pairs_of_shards(shards: DataFrame, shard_count: int, radius: Radius) -> Dat
     may_link = (F.bit_count(differing) <= radius.bits) & (
         F.shiftrightunsigned(differing, 64 - radius.block_bits) == 0
     )
-    for shift in reversed(range(0, (shard_count - 1).bit_length(), _UPPER_FAN_BITS)):
-        nodes = shards.groupBy("turn", F.shiftright("shard", shift).alias("node")).agg(
-            F.bit_and("all_set").alias("all_set"), F.bit_or("any_set").alias("any_set")
-        )
-        for side in ("left", "right"):
-            children = nodes.select(
+    for shift in reversed(shifts):
+        for side, other in (("left", "right"), ("right", "left")):
+            children = nodes.where(F.col("shift") == shift).select(
                 "turn",
                 F.shiftright("node", _UPPER_FAN_BITS).alias(side),
                 F.struct("node", "all_set", "any_set").alias(f"{side}_child"),
             )
-            pairs = pairs.join(children, ["turn", side])
+            pairs = join_lookup(pairs, children, ["turn", side], spread_by=other)
         pairs = pairs.where((left.node <= right.node) & may_link).select(
             "turn", left.node.alias("left"), right.node.alias("right")
         )
-    return pairs
+    return store(pairs)
 
 
 def _spanning_links(left: np.ndarray, right: np.ndarray, radius: Radius) -> np.ndarray:
@@ -205,6 +218,20 @@ def _spanning_links(left: np.ndarray, right: np.ndarray, radius: Radius) -> np.n
     return np.stack([codes[is_linked], codes[root[is_linked]]])
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links by one from each of their ends to the smallest that it reaches."""
+    for some in batched(batches, _BATCHES_CONTRACTED):
+        ends = np.array([column.to_numpy() for column in pa.concat_batches(some).columns])
+        nodes, numbered = np.unique(ends, return_inverse=True)
+        root = np.arange(len(nodes))
+        _unite(root, *numbered.reshape(2, -1))
+        yield _as_links(np.stack([nodes, nodes[root]])[:, nodes != nodes[root]])
+
+
+def _as_links(ends: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([ends.min(axis=0), ends.max(axis=0)], ["low", "high"])
+
+
 def _unite(root: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
     """Merge the groups of each pair, keeping ``root`` at every member's smallest fellow."""
     while (apart := root[ones] != root[others]).any():

@@ -9,10 +9,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.execution import shuffle_partitions
 from candlemill.llm.corpus import IDENTITY, identity, map_texts, scratch_tables, stored, whole_row
 from candlemill.llm.gray_index import SHARD_SIZE, near_links
 from candlemill.operators.graphs import connected_groups
-from candlemill.operators.joins import salted_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -52,9 +52,12 @@ def near_duplicate_groups(
     """
     fingerprints = _fingerprints(docs, shingle_words)
     groups = _groups(fingerprints, max_distance, shard_size)
-    led = salted_join(groups, _leaders(groups), ["root"], spread_by="fingerprint")
-    components = led.select("fingerprint", F.col("leader.doc_id").alias("component_id"))
-    joined = salted_join(fingerprints, components, ["fingerprint"], spread_by="doc_id")
+    in_lanes = groups.withColumn("lane", _lane(groups, "fingerprint"))
+    leaders = in_lanes.groupBy("root").agg(
+        F.min("first")["doc_id"].alias("component_id"), F.collect_set("lane").alias("lanes")
+    )
+    components = in_lanes.join(_per_lane(leaders), ["root", "lane"])
+    joined = fingerprints.join(_per_lane(components), ["fingerprint", "lane"])
     return joined.select("doc_id", "fingerprint", "component_id")
 
 
@@ -69,7 +72,7 @@ def drop_near_duplicates(
     Exactly one row stays per group, even if that document's row is repeated.
     """
     groups = _groups(_fingerprints(docs, shingle_words), max_distance, shard_size)
-    leaders = _leaders(groups).select("leader.*")
+    leaders = groups.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     kept = docs.select(*identity(), whole_row()).join(leaders, IDENTITY, "left_semi")
     return kept.dropDuplicates(IDENTITY).select("row.*")
 
@@ -78,14 +81,16 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def kernel(texts: list[bytes]) -> list[list[int]]:
         return [[simhash(text, shingle_words) for text in texts]]
 
-    return stored(map_texts(docs, kernel, "fingerprint long", ["doc_id", *identity()]))
+    carry = ["doc_id", *identity(), _lane(docs, "doc_id").alias("lane")]
+    return stored(map_texts(docs, kernel, "fingerprint long", carry))
 
 
 def _groups(fingerprints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with its ``first`` document and the ``root`` of its group."""
+    """Each distinct ``fingerprint`` with its ``first`` document, ``lanes`` and group's ``root``."""
     with scratch_tables() as store:
         first = F.min(F.struct(*IDENTITY, "doc_id")).alias("first")
-        distinct = store(fingerprints.groupBy("fingerprint").agg(first))
+        lanes = F.collect_set("lane").alias("lanes")
+        distinct = store(fingerprints.groupBy("fingerprint").agg(first, lanes))
         roots = connected_groups(near_links(distinct, max_distance, store, shard_size))
         rooted = distinct.join(
             roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
@@ -93,5 +98,10 @@ def _groups(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Data
         return stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
-def _leaders(groups: DataFrame) -> DataFrame:
-    return groups.groupBy("root").agg(F.min("first").alias("leader"))
+def _lane(rows: DataFrame, column: str) -> Column:
+    """A salt that spreads the members of a large group over the tasks of a join."""
+    return F.pmod(F.hash(column), F.lit(shuffle_partitions(rows)))
+
+
+def _per_lane(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("lane", F.explode("lanes")).drop("lanes")
