@@ -40,7 +40,7 @@ MIN_BYTES = 100
 _FIRST_PLACE = [f"first_{name}" for name in PLACE]
 _MEMBER_COLUMNS = (
     "anchor long, digest long, last_lane int, doc_rank long, text_hash long, start int, "
-    "offset int, length int, n_occurrences long, "
+    "fills_segment boolean, offset int, length int, n_occurrences long, "
     "first_doc_rank long, first_text_hash long, first_start int"
 )
 _SEGMENTS_PER_ARRAY = 1024
@@ -93,7 +93,9 @@ def remove_repeats(
     """
     with scratch_tables() as store:
         members, occurrences = _scan(docs, min_bytes, crowd_limit, store)
-        later = _in_every_copy(members, occurrences).where(~_is_first())
+        # A later copy of a segment goes as a whole, so shorter repeats matter only in the first.
+        copied = _in_every_copy(members.where("fills_segment"), occurrences)
+        later = copied.unionByName(members.where(~F.col("fills_segment"))).where(~_is_first())
         spans = F.collect_list(F.struct("start", "length")).alias("spans")
         by_document = stored(later.groupBy(*IDENTITY).agg(spans))
 
@@ -191,6 +193,7 @@ def _repeats_among(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     holders = shard.drop_columns("data").take(segment[member])
     rank, text_hash = (holders[name].to_numpy() for name in IDENTITY)
     start = holders["start"].to_numpy() + offset[member]
+    sizes = pc.binary_length(shard["data"]).to_numpy()
     heads = np.searchsorted(repeat, np.arange(len(repeats.length)))
     first = np.lexsort((start, text_hash, rank, repeat))[heads][repeat]
     return pa.record_batch(
@@ -201,6 +204,7 @@ def _repeats_among(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
             "doc_rank": rank,
             "text_hash": text_hash,
             "start": start.astype(np.int32),
+            "fills_segment": repeats.length[repeat] == sizes[segment[member]],
             "offset": offset[member].astype(np.int32),
             "length": repeats.length[repeat].astype(np.int32),
             "n_occurrences": np.add.reduceat(weight[member], heads)[repeat],
