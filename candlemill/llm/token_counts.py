@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from candlemill.llm.corpus import Carried, as_text, map_texts
@@ -20,6 +21,14 @@ from candlemill.llm.corpus import Carried, as_text, map_texts
 REMEMBERED_WORDS = 300_000
 REMEMBERED_CHARS = 64
 
+# SentencePiece writes a space as "▁". Its pre-token is a word with the spaces before it.
+_SPACED_WORD = re.compile("▁+[^▁]*|[^▁]+")
+# Appended to a serialised model, this overrides its normalizer_spec (protobuf field 3, of 6 bytes):
+# no precompiled_charsmap (2), no add_dummy_prefix (3) and no remove_extra_whitespaces (4).
+_WITHOUT_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+
+Count = Callable[[str], int]
+
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     """The pre-tokens that are proved to encode as one token, by running the model on each.
@@ -32,24 +41,42 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(word for word in spellings if len(tokenizer.model.tokenize(word)) == 1)
 
 
+def whole_pieces(model: bytes) -> frozenset[str]:
+    """:func:`whole_tokens` for a serialised SentencePiece model.
+
+    A model with a piece that reaches across words is refused, as its words cannot be counted apart.
+    """
+    merger = _merger(model)
+    pieces = merger.id_to_piece(list(range(merger.vocab_size())))
+    if not all(map(_SPACED_WORD.fullmatch, pieces)):
+        raise ValueError("No piece may hold a space after another character")
+    return frozenset(piece for piece in pieces if len(merger.encode(piece)) == 1)
+
+
 def count_tokens(
-    docs: DataFrame, tokenizer_json: str, limit: int = 2048, carry: Carried = ("doc_id",)
+    docs: DataFrame, tokenizer_path: str, limit: int = 2048, carry: Carried = ("doc_id",)
 ) -> DataFrame:
     """The ``carry`` columns, ``n_bytes``, ``n_tokens`` and whether that is ``over_limit``.
 
-    Counts equal those of the tokenizers library without added begin or end tokens, truncation or
-    padding; a special token's string inside a text counts as one. A null or empty text has none,
-    and a long one is counted whole. Rows are independent, so null or repeated ids pass through.
-    There is no shuffle, and only the vocabulary is broadcast.
+    Counts equal those of sentencepiece for a ``.model`` file and of tokenizers for any other,
+    without added begin or end tokens, truncation or padding. A special token's string inside a text
+    is plain text to the first and one token to the second. A null or empty text has no tokens, and
+    a long one is counted whole. Rows are independent, so null or repeated ids pass through. There
+    is no shuffle, and only the vocabulary is broadcast.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_json)
-    specials, ignores_blanks = _special_strings(tokenizer), _ignores_blanks(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, whole_tokens(tokenizer)))
-    counters: list[Callable[[str], int]] = []
+    if tokenizer_path.endswith(".model"):
+        model = SentencePieceProcessor(model_file=tokenizer_path).serialized_model_proto()
+        make_counter, ignores_blanks = partial(_piece_counter, model, whole_pieces(model)), False
+    else:
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        specials, ignores_blanks = _special_strings(tokenizer), _ignores_blanks(tokenizer)
+        make_counter = partial(_token_counter, tokenizer, whole_tokens(tokenizer), specials)
+    shared = docs.sparkSession.sparkContext.broadcast(make_counter)
+    counters: list[Count] = []
 
     def kernel(texts: list[bytes]) -> tuple:
         if not counters:
-            counters.append(_counter(*shared.value, specials))
+            counters.append(shared.value())
         strings = list(map(as_text, texts))
         count = counters[0]
         totals = _sum_over_words(strings, count) if ignores_blanks else list(map(count, strings))
@@ -87,9 +114,7 @@ def _ignores_blanks(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _counter(
-    tokenizer: Tokenizer, whole: frozenset[str], specials: re.Pattern
-) -> Callable[[str], int]:
+def _token_counter(tokenizer: Tokenizer, whole: frozenset[str], specials: re.Pattern) -> Count:
     split, merge = _splitter(tokenizer), tokenizer.model.tokenize
 
     def count(text: str) -> int:
@@ -100,6 +125,23 @@ def _counter(
                 total += 1 if pre_token in whole else len(merge(pre_token))
         return total
 
+    return _remembering(count)
+
+
+def _merger(model: bytes) -> SentencePieceProcessor:
+    """A processor for parts of a text that is normalised already."""
+    return SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALIZER)
+
+
+def _piece_counter(model: bytes, whole: frozenset[str]) -> Count:
+    normalize, merger = SentencePieceProcessor(model_proto=model).normalize, _merger(model)
+    merged = _remembering(lambda word: len(merger.encode(word)))
+    return lambda text: sum(
+        1 if word in whole else merged(word) for word in _SPACED_WORD.findall(normalize(text))
+    )
+
+
+def _remembering(count: Count) -> Count:
     remembered = lru_cache(REMEMBERED_WORDS)(count)
     return lambda text: remembered(text) if len(text) <= REMEMBERED_CHARS else count(text)
 

@@ -1,11 +1,14 @@
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from candlemill.llm import queries
 from candlemill.llm.corpus import tokenizer_file
-from candlemill.llm.token_counts import count_tokens, whole_tokens
+from candlemill.llm.token_counts import count_tokens, whole_pieces, whole_tokens
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose, sample_texts
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def library_counts(path, texts):
     encoded = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], False, False)
@@ -28,6 +31,21 @@ def test_counts_are_the_librarys(spark, name):
     assert [row["n_bytes"] for row in rows] == [len((text or "").encode()) for text in texts]
 
 
+def test_control_and_byte_pieces_are_not_whole_tokens():
+    processor = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    whole = whole_pieces(processor.serialized_model_proto())
+    assert "▁the" in whole and not whole & {"<s>", "<unk>", "<0x41>"}
+
+
+def test_counts_are_those_of_sentencepiece(spark):
+    every_character = " ".join(f"a{chr(code)}B {chr(code)}" for code in range(0, 0x3100, 3))
+    spaces = "".join(f"{' ' * n}the▁" for n in range(40))
+    texts = [*ODD_TEXTS, prose(1, 30_000), "x" * 5_000, "<s> a</s> <0x41>", spaces, every_character]
+    encode = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL)).encode
+    counted = count_tokens(documents(spark, texts), tokenizer_file(PIECE_MODEL))
+    assert in_id_order(counted, "n_tokens") == [len(encode(text or "")) for text in texts]
+
+
 def test_a_text_at_the_limit_is_not_over_it(spark):
     docs = documents(spark, ["a " * 2048, "a " * 2049])
     counted = count_tokens(docs, tokenizer_file(queries.COUNTING_TOKENIZER))
