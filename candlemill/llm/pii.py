@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import computed_once
 from candlemill.llm.corpus import (
     IDENTITY,
     Carried,
@@ -26,6 +27,9 @@ from candlemill.llm.corpus import (
 from candlemill.llm.pii_rules import CONTEXT_CHARS, KINDS, SCANS, is_well_formed, labelers, shapes
 from candlemill.llm.weak_supervision import AGAINST, FOR, fit_label_model, fit_logistic
 
+# Spark finds a position in a string by reading it from its start, so masking cuts from blocks.
+_BLOCK_CHARS = 256
+
 
 class SpanClassifier(NamedTuple):
     """Each labeler's estimated reliability, and the weight of each value of a span's columns."""
@@ -73,24 +77,26 @@ def mask_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
 
     Overlapping spans become one mask, that of the first. A null text stays null.
     """
-    text = F.col("row.text")
-
-    def mask(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        masked = F.concat(done["text"], gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(
-            F.when(span["start"] >= done["end"], masked).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
+    found = find_personal_data(docs, classifier, [whole_row()])
+    return with_new_text(found, masked(F.col("row.text"), F.col("spans")))
 
-    by_start = F.array_sort("spans", lambda one, other: one["start"] - other["start"])
-    masked = F.aggregate(
-        by_start,
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        mask,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
-    return with_new_text(find_personal_data(docs, classifier, [whole_row()]), masked)
+
+def masked(text: Column, spans: Column) -> Column:
+    """A text with its non-empty ``spans`` masked, reading it once however many they are."""
+    by_start = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
+    # The span after n others overlaps none of them if it starts at the n-th lowest end or later.
+    gap_starts = F.array_prepend(F.array_sort(spans["end"]), 0)
+
+    def rebuild(blocks: Column) -> Column:
+        def gap_and_mask(start: Column, span: Column) -> Column:
+            end = F.coalesce(span["start"], F.size(blocks) * _BLOCK_CHARS)
+            mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(start <= end, F.concat_ws("", _between(blocks, start, end), mask))
+
+        return F.concat_ws("", F.zip_with(gap_starts, by_start, gap_and_mask))
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    return F.when(F.size(spans) > 0, computed_once(blocks, rebuild)).otherwise(text)
 
 
 def propose_spans(docs: DataFrame) -> DataFrame:
@@ -184,3 +190,10 @@ def _matches(docs: DataFrame) -> DataFrame:
         F.right("match.gap", F.lit(CONTEXT_CHARS)).alias("before"),
         F.left("match.next_gap", F.lit(CONTEXT_CHARS)).alias("after"),
     )
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end`` of a text that is cut into ``blocks``."""
+    first, last = ((place / _BLOCK_CHARS).cast("int") for place in (start, end))
+    touched = F.transform(F.sequence(first, last), lambda block: F.get(blocks, block))
+    return F.substring(F.concat_ws("", touched), start % _BLOCK_CHARS + 1, end - start)

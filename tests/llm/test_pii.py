@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.llm import pii, queries
 from candlemill.llm.weak_supervision import fit_label_model, fit_logistic
@@ -124,6 +125,31 @@ def test_masks_replace_spans_and_merge_overlaps(spark):
     ]
 
 
+def plain_masking(text, spans):
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+        if start >= done:
+            parts.append(f"{text[done:start]}[{kind.upper()}]")
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
+def test_masking_equals_brute_force_at_block_edges_and_with_very_many_spans(spark):
+    rng = random.Random(1)
+    cases = [("é@b.c " * 100_000, [("email", at, at + 5) for at in range(0, 600_000, 6)])]
+    for size in (1, 255, 256, 257, 512, 900) * 40:
+        edges = sorted({0, size, *(min(at, size) for at in (1, 90, 255, 256, 257, 511, 512, 700))})
+        kinds = rng.choices(["ip", "card"], k=rng.randint(0, 4))
+        spans = [(kind, *sorted(rng.sample(edges, 2))) for kind in kinds]
+        cases.append(("".join(rng.choices("ab \r\n\0é😀", k=size)), spans))
+    rows = spark.createDataFrame(
+        [(n, *case) for n, case in enumerate(cases)],
+        "doc_id long, text string, spans array<struct<kind: string, start: int, end: int>>",
+    )
+    masked = rows.select("doc_id", pii.masked(F.col("text"), F.col("spans")).alias("text"))
+    assert in_id_order(masked, "text") == [plain_masking(*case) for case in cases]
+
+
 def test_the_report_on_the_samples_needs_no_python(spark, data_root):
     folder, texts = sample_texts(data_root)
     report = queries.personal_data(spark, folder)
