@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.joins import join_aggregate
+from candlemill.operators.joins import join_aggregate, join_lookup
 from candlemill.sources.scratch import materialize
 
 
@@ -19,10 +19,10 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     Returns ``node``, ``chain_end`` and ``hops``; the last two are null if the chain loops. Each
     pass replaces a target by that target's target, doubling the distance covered. A chain that
     ends has a node at every smaller distance from its end, so once a pass settles nothing, only
-    loops remain.
+    loops remain. The many chains that may merge into one target are spread over tasks.
     """
     is_open = ~F.col("is_settled")
-    paths = successors.select(
+    paths = materialize(successors).select(
         "node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("is_settled")
     )
     previously_open = None
@@ -43,15 +43,12 @@ def _double_paths(paths: DataFrame) -> DataFrame:
     onward = paths.select(
         F.col("node").alias("target"), F.struct("target", "hops", "is_settled").alias("onward")
     )
-    extended = (
-        paths.where(~F.col("is_settled"))
-        .join(onward, "target", "left")
-        .select(
-            "node",
-            F.coalesce("onward.target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            F.coalesce("onward.is_settled", F.lit(True)).alias("is_settled"),
-        )
+    open_paths = paths.where(~F.col("is_settled"))
+    extended = join_lookup(open_paths, onward, ["target"], "node", "left").select(
+        "node",
+        F.coalesce("onward.target", "target").alias("target"),
+        (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+        F.coalesce("onward.is_settled", F.lit(True)).alias("is_settled"),
     )
     return paths.where("is_settled").unionByName(extended)
 
