@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ SMALL_SHARE = 1 / 8
 # a valid packing after every step, so running out of steps would cost only tightness.
 _TOLERANCE = 1e-4
 _STEPS_PER_SIZE = 40
+# How often each place is offered a longer piece. Nearly all the gain comes from the first few.
+_SWEEPS = 8
 
 # Lengths, longest first, each with a number of pieces.
 Stock = deque[tuple[int, int]]
@@ -43,6 +46,9 @@ def plan_layouts(
     cardinality and rounded up to their group's longest. The best mix of configurations of those few
     sizes is found, and the true lengths take their places. Small pieces, and large ones that only a
     fraction of a sequence was found for, then go wherever they fit best.
+
+    Rounding leaves gaps too narrow for any piece. So before best fit, each place trades its piece
+    for a longer one where there is room, unless that would cost sequences in the end.
     """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"Every length must be from 1 to {capacity}")
@@ -55,10 +61,16 @@ def plan_layouts(
         for configuration, sequences in _whole_sequences(sizes, demands, capacity)
         for layout in _substitute(configuration, sequences, stocks)
     ]
-    rest = Counter({size: n for size, n in histogram.items() if size not in large})
-    for stock in stocks:
-        rest.update(dict(stock))
-    return best_fit(layouts, rest, capacity)
+    tightened = layouts
+    for place in [*range(max((len(lengths) for lengths, _ in layouts), default=0))] * _SWEEPS:
+        tightened = _trade_up(tightened, place, histogram, capacity)
+    plans = (best_fit(held, _unplaced(histogram, held), capacity) for held in (layouts, tightened))
+    return min(plans, key=sequence_count)
+
+
+def sequence_count(layouts: list[Layout]) -> int:
+    """How many sequences a plan makes."""
+    return sum(layout.sequences for layout in layouts)
 
 
 def best_fit(layouts: list[Layout], histogram: Mapping[int, int], capacity: int) -> list[Layout]:
@@ -164,3 +176,37 @@ def _substitute(configuration: np.ndarray, sequences: int, stocks: list[Stock])
             for length, count in _take(stocks[group], layout.sequences)
         ]
     return layouts
+
+
+def _trade_up(
+    layouts: list[Layout], place: int, histogram: Mapping[int, int], capacity: int
+) -> list[Layout]:
+    """Refill one place of each sequence that has a gap with the longest free piece that fits.
+
+    The narrowest places choose first, so the pieces that were given up suffice for all of them.
+    """
+    traded: Counter[tuple[int, ...]] = Counter()
+    emptied = []
+    for lengths, sequences in layouts:
+        if place < len(lengths) and sum(lengths) < capacity:
+            emptied.append(Layout(lengths[:place] + lengths[place + 1 :], sequences))
+        else:
+            traded[lengths] += sequences
+    free = _unplaced(histogram, [*emptied, *starmap(Layout, traded.items())])
+    for others, waiting in sorted(emptied, key=lambda layout: -sum(layout.lengths)):
+        length = capacity - sum(others)
+        while waiting:
+            if taken := min(waiting, free[length]):
+                traded[*others[:place], length, *others[place:]] += taken
+                free[length] -= taken
+                waiting -= taken
+            length -= 1
+    return list(starmap(Layout, traded.items()))
+
+
+def _unplaced(histogram: Mapping[int, int], layouts: list[Layout]) -> Counter[int]:
+    left = Counter(histogram)
+    for lengths, sequences in layouts:
+        for length in lengths:
+            left[length] -= sequences
+    return +left

@@ -10,15 +10,11 @@ from tokenizers import Tokenizer
 
 from candlemill.llm import packing, queries
 from candlemill.llm.corpus import tokenizer_file
-from candlemill.llm.packing_plan import best_fit, optimal_mix, plan_layouts
+from candlemill.llm.packing_plan import best_fit, optimal_mix, plan_layouts, sequence_count
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import assert_same_rows, records
 
 
-def sequence_count(layouts):
-    return sum(layout.sequences for layout in layouts)
-
-
 def assert_holds_all(layouts, histogram, capacity):
     placed = Counter()
     for lengths, sequences in layouts:
@@ -76,6 +72,14 @@ def test_configurations_beat_best_fit_on_its_worst_case():
     assert sequence_count(plan_layouts(histogram, 100, groups=5)) == 900
 
 
+def test_the_gaps_that_rounding_leaves_are_won_back():
+    rng = random.Random(1)
+    lengths = [int(rng.lognormvariate(6.2, 0.9)) % 1024 + 1 for _ in range(20_000)]
+    layouts = plan_layouts(Counter(lengths), 1024)
+    assert_holds_all(layouts, Counter(lengths), 1024)
+    assert sequence_count(layouts) < 1.001 * sum(lengths) / 1024
+
+
 def test_the_mix_is_the_known_optimum_of_a_cutting_problem():
     _, amounts = optimal_mix(np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211]), 100)
     assert amounts.sum() == pytest.approx(452.25)
