@@ -8,6 +8,8 @@ first ``min_bytes``, each cut off at the end of its segment, and leaves out thos
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from candlemill.llm.corpus import (
     whole_text,
     with_new_text,
 )
-from candlemill.llm.segments import CROWD_LIMIT, PLACE, SEGMENT_KEY, recurring_segments
+from candlemill.llm.segments import CROWD_LIMIT, PLACE, SEGMENT_KEY, fetch_bytes, recurring_segments
 from candlemill.llm.suffix_arrays import TEXT_START, maximal_intervals, merge_spans
 from candlemill.operators.joins import salted_join
 from candlemill.operators.series import Series
@@ -44,28 +46,31 @@ _MEMBER_COLUMNS = (
     "first_doc_rank long, first_text_hash long, first_start int"
 )
 _SEGMENTS_PER_ARRAY = 1024
+# The n-th pass extends a repeat by up to the n-th power of this many bytes a side.
+_REACH = 16
 
 
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_limit: int = CROWD_LIMIT
 ) -> DataFrame:
-    """The repeats of at least ``min_bytes`` bytes of UTF-8, with a row for every occurrence.
+    """Maximal repeats of at least ``min_bytes`` bytes of UTF-8, with a row for every occurrence.
 
     Returns ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start`` and ``is_first``.
-    The maximal repeats of neighbouring segments are joined for as long as they have the same
-    occurrences. So a copied document is one group, unless a passage in it also occurs elsewhere:
-    then that passage and the stretches on either side are three, which overlap. No repeat crosses
-    documents. Null and short texts have no rows. A repeated row adds occurrences at the same
-    places, none of which is earlier than its twin.
+    No group can be extended to either side without losing an occurrence, and every string of
+    ``min_bytes`` that occurs twice lies in a group with exactly its occurrences. Groups nest: a
+    copied document is one, and a passage in it that also occurs elsewhere is another. A repeat
+    whose every ``min_bytes`` occur more often than it does may be left to those groups.
+
+    No repeat crosses documents. Null and short texts have no rows. A repeated row adds occurrences
+    at the same places, none of which is earlier than its twin.
     """
     with scratch_tables() as store:
         members, occurrences = _scan(docs, min_bytes, crowd_limit, store)
         located = _in_every_copy(members, occurrences)
         named = located.withColumn("piece", F.xxhash64(*_FIRST_PLACE, "length"))
         pieces = store(named.select("piece", "length", "n_occurrences", *PLACE, *_FIRST_PLACE))
-        whole = salted_join(pieces.drop("length"), _chains(pieces), ["piece"], "text_hash")
         return stored(
-            whole.select(
+            _made_maximal(pieces, docs, store).select(
                 F.col("piece").alias("group_id"),
                 "length",
                 "n_occurrences",
@@ -149,14 +154,14 @@ def _is_first() -> Column:
 
 
 def _chains(pieces: DataFrame) -> DataFrame:
-    """The first ``piece`` and the ``length`` of each run of pieces that recur in step."""
+    """Replace each run of pieces that recur in step by its first, with the run's ``length``."""
     step = F.xxhash64(*IDENTITY, F.col("start") - F.col("first_start"))
     described = pieces.groupBy("piece", *_FIRST_PLACE, "length").agg(
         F.sum(step.cast("decimal(38, 0)")).alias("steps")
     )
-    in_step = Series((*_FIRST_PLACE[:-1], "steps"), ("first_start", "length"))
+    in_step = Series((*_FIRST_PLACE[:-1], "steps"), ("first_start", "length", "piece"))
     start, end = F.col("first_start"), F.col("first_start") + F.col("length")
-    return (
+    runs = (
         described.withColumn("is_break", start > F.max(end).over(in_step.earlier))
         .withColumn("run", F.count_if("is_break").over(in_step.so_far))
         .groupBy(*in_step.keys, "run")
@@ -166,6 +171,57 @@ def _chains(pieces: DataFrame) -> DataFrame:
         )
         .select("piece", "length")
     )
+    return salted_join(pieces.drop("length"), runs, ["piece"], "doc_rank")
+
+
+def _made_maximal(pieces: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
+    """Extend pieces to both sides, through nested repeats, until their occurrences differ.
+
+    Those that meet are chained after every pass, so a long copy is not read once for each of them.
+    """
+    finished, reach = [], _REACH
+    while True:
+        chains = store(_chains(pieces))
+        margins = _shared_margins(chains, docs, reach)
+        left, right = F.col("left"), F.col("right")
+        extended = salted_join(chains, margins, ["piece"], "doc_rank").withColumns(
+            {
+                "start": F.col("start") - left,
+                "first_start": F.col("first_start") - left,
+                "length": F.col("length") + left + right,
+                "may_grow": F.greatest(left, right) == reach,
+            }
+        )
+        extended = store(extended.drop("left", "right"))
+        finished.append(extended.where(~F.col("may_grow")))
+        pieces, reach = extended.where("may_grow"), reach * _REACH
+        if pieces.isEmpty():
+            return _chains(reduce(DataFrame.unionByName, finished))
+
+
+def _shared_margins(chains: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+    """The bytes, up to ``reach``, that a ``piece`` has in common to its ``left`` and ``right``.
+
+    Strings share what their smallest and their largest share. So the occurrences are aggregated
+    where they lie, and never gathered.
+    """
+    before = F.least("start", F.lit(reach))
+    is_left = F.col("is_left")
+    beside = chains.withColumn("is_left", F.explode(F.lit([True, False]))).select(
+        "piece",
+        "is_left",
+        *IDENTITY,
+        (F.col("start") + F.when(is_left, -before).otherwise(F.col("length"))).alias("start"),
+        F.when(is_left, before).otherwise(reach).alias("length"),
+    )
+    outwards = F.when(is_left, F.reverse(F.hex("data"))), F.when(~is_left, F.hex("data"))
+    extremes = F.array(*(F.array(F.min(digits), F.max(digits)) for digits in outwards))
+    sides = fetch_bytes(beside, docs).groupBy("piece").agg(extremes.alias("extremes"))
+
+    def kernel(rows: pa.ListArray) -> Iterator[list[int]]:
+        return ([len(commonprefix(two)) // 2 for two in side] for side in zip(*rows.to_pylist()))
+
+    return map_column(sides, F.col("extremes"), kernel, "`left` int, `right` int", ["piece"])
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

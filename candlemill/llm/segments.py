@@ -57,9 +57,7 @@ def recurring_segments(
     docs: DataFrame, min_bytes: int, store: Store, crowd_limit: int = CROWD_LIMIT
 ) -> Segments:
     """Segments that between them hold every window that occurs twice, each occurrence once."""
-    stretches = docs.select(
-        *identity(), F.lit(0).alias("origin"), whole_text().cast("binary").alias("data")
-    )
+    stretches = _whole_stretches(docs)
     passes = []
     for gram in sorted({max(round(share * min_bytes), 1) for share in _GRAM_SHARES}):
         occurrences = store(_with_recurring_anchor(_cut(stretches, gram, min_bytes)))
@@ -84,6 +82,11 @@ def recurring_segments(
     )
 
 
+def fetch_bytes(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``data`` of up to ``length`` bytes at each row's :data:`PLACE` in ``docs``."""
+    return _with_bytes(spans.withColumn("origin", F.lit(0)), _whole_stretches(docs)).drop("origin")
+
+
 def cut_text(data: bytes, gram: int, min_bytes: int) -> Iterator[np.ndarray]:
     """A text's segments, in blocks of four rows: anchor, digest, start and length."""
     for offset in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
@@ -101,6 +104,11 @@ def cut_text(data: bytes, gram: int, min_bytes: int) -> Iterator[np.ndarray]:
         yield np.array([anchors, digests, starts + offset, ends - starts])
 
 
+def _whole_stretches(docs: DataFrame) -> DataFrame:
+    data = whole_text().cast("binary").alias("data")
+    return docs.select(*identity(), F.lit(0).alias("origin"), data)
+
+
 def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
     width = 8 if gram >= 8 else 1
     words = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1)

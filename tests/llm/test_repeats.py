@@ -133,6 +133,54 @@ def test_a_long_passage_is_one_group_that_extends_to_neither_side(spark):
     }
 
 
+def places_by_group(spark, texts, *options):
+    """Each group as its length and the places of its occurrences."""
+    places = defaultdict(list)
+    for row in records(repeat_groups(documents(spark, texts), *options), "doc_id", "start"):
+        places[row["group_id"], row["length"]].append((row["doc_id"], row["start"]))
+    return sorted((length, found) for (_, length), found in places.items())
+
+
+def test_a_copy_is_one_group_around_the_passages_nested_in_it(spark):
+    header, inner = prose(1, 700), prose(2, 90)
+    copied = f"{header}|{prose(3, 60)}|{inner}|{prose(4, 60)}"
+    texts = [copied, copied, f"{header}!", f"({inner})", None, ""]
+    inner_start = copied.encode().find(inner.encode())
+    assert places_by_group(spark, texts) == [
+        (len(inner.encode()), [(0, inner_start), (1, inner_start), (3, 1)]),
+        (len(header.encode()), [(0, 0), (1, 0), (2, 0)]),
+        (len(copied.encode()), [(0, 0), (1, 0)]),
+    ]
+
+
+def test_groups_are_maximal_and_hold_every_repeated_window(spark):
+    rng, length = random.Random(4), 12
+    texts = ["".join(rng.choices("\0ab", [1, 6, 2], k=rng.randint(0, 70))) for _ in range(30)]
+    texts += [texts[3], texts[5][9:], "a" * 40]
+    places = defaultdict(list)
+    for n, text in enumerate(texts):
+        for start in range(len(text)):
+            for end in range(start + length, len(text) + 1):
+                places[text[start:end]].append((n, start))
+
+    def widest(string):
+        wider = (more for symbol in "\0ab" for more in (symbol + string, string + symbol))
+        as_often = (more for more in wider if len(places.get(more, ())) == len(places[string]))
+        return next(map(widest, as_often), string)
+
+    repeated = [string for string, found in places.items() if len(found) > 1]
+    groups = places_by_group(spark, texts, length)
+    strings = [texts[n][start : start + size] for size, ((n, start), *_) in groups]
+    assert [found for _, found in groups] == [places[string] for string in strings]
+    assert len(set(strings)) == len(strings) and set(strings) <= set(map(widest, repeated))
+    assert set(strings) >= {widest(string) for string in repeated if len(string) == length}
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", prose(1, 50)]])
+def test_without_repeats_there_are_no_groups(spark, texts):
+    assert places_by_group(spark, texts) == []
+
+
 def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     text = prose(1, 60)
     docs = documents(spark, [(None, text), (7, text), (7, text), (8, None)])
