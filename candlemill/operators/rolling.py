@@ -37,13 +37,16 @@ class RollingStats:
 
     A value is a column name or a SQL expression. In sums and moments, nulls and rows before the
     start of a series count as 0, so callers hide the rows in which a series warms up.
+
+    The hundreds of working columns are kept as SQL text, since building each as a ``Column`` takes
+    a dozen calls into the JVM.
     """
 
     def __init__(self, series: Series) -> None:
-        self._ordered = series.ordered
+        self._ordered = series.ordered_sql
         self._names: dict[str | tuple, str] = {}
-        self._lags: dict[int, dict[str, Column]] = defaultdict(dict)
-        self._formulas: dict[int, dict[str, Column]] = defaultdict(dict)
+        self._lags: dict[int, dict[str, str]] = defaultdict(dict)
+        self._formulas: dict[int, dict[str, str]] = defaultdict(dict)
 
     def total(self, value: str, length: int) -> Column:
         """The sum."""
@@ -73,7 +76,7 @@ class RollingStats:
         """Compute every statistic handed out so far, and add the ``columns`` built from them."""
         for depth in sorted(self._formulas):
             for step in filter(None, (self._lags[depth], self._formulas[depth])):
-                rows = rows.withColumns(step)
+                rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
         return rows.withColumns(dict(columns)).drop(*self._names.values())
 
     def _sum(self, value: str, length: int) -> str:
@@ -84,7 +87,7 @@ class RollingStats:
     def _extreme(self, function: str, value: str, length: int) -> str:
         if length == 1:
             return self._define(value, length)
-        parts = self._parts(partial(self._extreme, function, value), length, before_start=None)
+        parts = self._parts(partial(self._extreme, function, value), length, before_start="NULL")
         return self._define(f"{function}({', '.join(parts)})", length)
 
     def _moment(self, x: str, y: str, length: int) -> str:
@@ -102,22 +105,20 @@ class RollingStats:
         return self._define(" + ".join([between, *inside]), length)
 
     def _parts(
-        self, statistic: Callable[[int], str], length: int, before_start: float | None = 0.0
+        self, statistic: Callable[[int], str], length: int, before_start: str = "0D"
     ) -> list[str]:
         """The columns that hold a statistic for each part of a window, newest first."""
         size = _part_length(length)
         parts = [statistic(size)]
         for rows_back in range(size, length, size):
             name, lags = self._name((parts[0], rows_back)), self._lags[_depth(length)]
-            if name not in lags:
-                lags[name] = F.lag(parts[0], rows_back, before_start).over(self._ordered)
+            lags.setdefault(name, f"lag({parts[0]}, {rows_back}, {before_start}) {self._ordered}")
             parts.append(name)
         return parts
 
     def _define(self, formula: str, length: int) -> str:
-        name, formulas = self._name(formula), self._formulas[_depth(length)]
-        if name not in formulas:
-            formulas[name] = F.expr(formula)
+        name = self._name(formula)
+        self._formulas[_depth(length)][name] = formula
         return name
 
     def _name(self, key: str | tuple) -> str:

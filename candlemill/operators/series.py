@@ -29,6 +29,13 @@ class Series:
         """The series in order, for functions that take no frame."""
         return self.whole.orderBy(*self.order)
 
+    @property
+    def ordered_sql(self) -> str:
+        """:attr:`ordered` as the ``OVER`` clause of a SQL expression."""
+        keys, order = (", ".join(map("`{}`".format, names)) for names in (self.keys, self.order))
+        partitioning = f"PARTITION BY {keys} " if keys else ""
+        return f"OVER ({partitioning}ORDER BY {order})"
+
     @property
     def so_far(self) -> WindowSpec:
         """All rows up to and including the current one."""
