@@ -56,7 +56,10 @@ def write_staging_copy(staged: DataFrame, folder: str, run_time: datetime) -> St
     ``staged`` is read twice, so it should be cached or stored.
     """
     copy = snapshot(staged.sparkSession, folder, run_time, staged.schema)
-    copy.replace(staged.sortWithinPartitions(*BAR_KEY))
-    counts = staged.select(F.count("*"), F.count_if(F.col("is_any_anomaly") == 1)).first()
+    _, counts = run_together(
+        staged.sparkSession,
+        partial(copy.replace, staged.sortWithinPartitions(*BAR_KEY)),
+        staged.select(F.count("*"), F.count_if(F.col("is_any_anomaly") == 1)).first,
+    )
     log.info("Staged %d bars, of which %d are anomalous", *counts)
     return StagingCounts(*counts)
