@@ -48,7 +48,8 @@ def plan_layouts(
     fraction of a sequence was found for, then go wherever they fit best.
 
     Rounding leaves gaps too narrow for any piece. So before best fit, each place trades its piece
-    for a longer one where there is room, unless that would cost sequences in the end.
+    for a longer one where there is room, and sequences that still have a gap are dealt anew.
+    Either step is left out if it would cost sequences in the end.
     """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"Every length must be from 1 to {capacity}")
@@ -64,7 +65,9 @@ def plan_layouts(
     tightened = layouts
     for place in [*range(max((len(lengths) for lengths, _ in layouts), default=0))] * _SWEEPS:
         tightened = _trade_up(tightened, place, histogram, capacity)
-    plans = (best_fit(held, _unplaced(histogram, held), capacity) for held in (layouts, tightened))
+    variants = [layouts, tightened]
+    variants += [_close_gaps(held, histogram, capacity) for held in variants]
+    plans = (best_fit(held, _unplaced(histogram, held), capacity) for held in variants)
     return min(plans, key=sequence_count)
 
 
@@ -204,6 +207,24 @@ def _trade_up(
     return list(starmap(Layout, traded.items()))
 
 
+def _close_gaps(layouts: list[Layout], histogram: Mapping[int, int], capacity: int) -> list[Layout]:
+    """The full sequences, and more of them from any two or three other pieces that add up."""
+    full = [layout for layout in layouts if sum(layout.lengths) == capacity]
+    free = _unplaced(histogram, full)
+    for longest in sorted(free, reverse=True):
+        room = capacity - longest
+        # One partner is tried first, then even splits, which spare the short pieces for best fit.
+        for shortest in (0, *range(room // 2, 0, -1)):
+            if not free[longest]:
+                break
+            lengths = tuple(filter(None, (longest, room - shortest, shortest)))
+            if sequences := min(free[length] // lengths.count(length) for length in lengths):
+                full.append(Layout(lengths, sequences))
+                for length in lengths:
+                    free[length] -= sequences
+    return full
+
+
 def _unplaced(histogram: Mapping[int, int], layouts: list[Layout]) -> Counter[int]:
     left = Counter(histogram)
     for lengths, sequences in layouts:
