@@ -35,6 +35,7 @@ CLASHING_NAMES = """
     row carried doc_rank text_hash kernel_input data ids score spans predicted fingerprint root
     first leader kept removed start end length piece offset sequence_id n_bytes n_tokens n_words
     kind has origin anchor digest payload capture copy original hash count _salt
+    a_ids groups pair row_no leaf position tree index width id range value name place last claim
 """.split()
 
 
