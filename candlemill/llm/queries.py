@@ -12,10 +12,12 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm import byte_bpe, packing, pii, repeats, simhash, toxicity, warc
-from candlemill.llm.corpus import tokenizer_file
+from candlemill.llm import alignment, byte_bpe, packing, pii, repeats, simhash, toxicity, warc
+from candlemill.llm.corpus import scratch_tables, tokenizer_file
+from candlemill.llm.exact_dedup import find_exact_duplicates, without_whitespace
 from candlemill.llm.pii_rules import BASE_KINDS
 from candlemill.llm.repetition import judge_repetition
+from candlemill.llm.spellers import load_speller
 from candlemill.llm.token_counts import count_tokens
 from candlemill.sources.datasets import dataset_path
 from candlemill.sources.scratch import new_folder
@@ -23,6 +25,7 @@ from candlemill.sources.scratch import new_folder
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 2
 FOLDS = 5
 
@@ -39,6 +42,12 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def aligned_tokenizers(spark: SparkSession, folder: str | None = None) -> alignment.TokenizerPair:
+    """A byte-level BPE as A, and a SentencePiece model as B."""
+    paths = (tokenizer_file(name, folder) for name in ALIGNED_TOKENIZERS)
+    return alignment.TokenizerPair(*(load_speller(spark, path) for path in paths))
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -129,3 +138,23 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_repetition(read_corpus(spark, data_dir))
     details = ["repeat_chars", "n_repeats", "longest_repeat"]
     return judged.select(*judged.drop(*details).columns, *details)
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual those links are."""
+    pair = aligned_tokenizers(spark, tokenizer_dir)
+    aligned = alignment.align(read_corpus(spark, data_dir), pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    with scratch_tables() as store:
+        aligned = store(aligned.withColumn("groups", digest))
+        scored = alignment.score_links(aligned, pair, alignment.count_links(aligned, pair))
+    return scored.withColumn("groups_sha256", F.col("groups")).drop("groups")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that differ only in white space, and the one that stays."""
+    digest = F.sha2(without_whitespace(), 256).alias("text_sha256")
+    found = find_exact_duplicates(read_corpus(spark, data_dir), carry=["doc_id", digest])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from candlemill.llm import byte_bpe, pii, queries, repeats, simhash, toxicity, winnowing
+from candlemill.llm import alignment, byte_bpe, pii, queries, repeats, simhash, toxicity, winnowing
 from candlemill.llm.corpus import tokenizer_file
+from candlemill.llm.exact_dedup import find_exact_duplicates
 from candlemill.llm.repetition import judge_repetition
+from candlemill.llm.spellers import load_speller
 from candlemill.llm.token_counts import count_tokens
 from tests.llm.support import documents, prose, with_clashing_columns
 
@@ -25,6 +27,12 @@ def encode(docs):
     return byte_bpe.encode(docs, byte_bpe.read_rank_file(tokenizer_file(queries.RANK_FILE)))
 
 
+def align(docs):
+    pair = queries.aligned_tokenizers(docs.sparkSession)
+    aligned = alignment.align(docs, pair)
+    return alignment.score_links(aligned, pair, alignment.count_links(aligned, pair))
+
+
 OPERATORS = {
     "encode": encode,
     "count_tokens": lambda docs: count_tokens(docs, tokenizer_file(queries.COUNTING_TOKENIZER)),
@@ -34,6 +42,8 @@ OPERATORS = {
     "remove_repeats": repeats.remove_repeats,
     "score_toxicity": score_untrained,
     "judge_repetition": judge_repetition,
+    "align": align,
+    "find_exact_duplicates": find_exact_duplicates,
 }
 
 
