@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS_LOCK = RLock()
+# By session and setting: how many blocks need it on, and what it was before the first.
+_SWITCHED_ON: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 
 
 @contextmanager
@@ -25,10 +27,32 @@ def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         try:
             yield
         finally:
-            if before is None:
-                spark.conf.unset(key)
+            _restore(spark, key, before)
+
+
+@contextmanager
+def switched_on(spark: SparkSession, key: str) -> Iterator[None]:
+    """Keep a session setting on while any thread is in such a block. None waits for another."""
+    with _SETTINGS_LOCK:
+        blocks, before = _SWITCHED_ON.get((spark, key)) or (0, spark.conf.get(key, None))
+        _SWITCHED_ON[spark, key] = blocks + 1, before
+        spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            blocks, _ = _SWITCHED_ON.pop((spark, key))
+            if blocks > 1:
+                _SWITCHED_ON[spark, key] = blocks - 1, before
             else:
-                spark.conf.set(key, before)
+                _restore(spark, key, before)
+
+
+def _restore(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 @contextmanager
@@ -58,6 +82,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
         return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """The optimizer's figure, without running a job. For stored rows it is that of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so the tail of one does not leave the cluster idle.
 

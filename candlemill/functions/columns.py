@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,25 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once per row however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds. The expression is balanced, so there may be hundreds."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
+def count_up_to(value: Column, sorted_values: Column, size: int) -> Column:
+    """How many of the ``size`` sorted values are at most ``value``, by binary search."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
+
+    def search(target: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            is_below = F.get(sorted_values, count + step - 1) <= target
+            return F.when(is_below, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return computed_once(value, search)

@@ -1,7 +1,7 @@
 """Chains and connected groups of tickers, in a logarithmic number of passes.
 
 Every pass is stored in shared scratch space, so plans stay small and a lost executor costs at most
-the pass in progress.
+the pass in progress. It is removed as soon as the next is stored.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.joins import join_aggregate, join_lookup
-from candlemill.sources.scratch import materialize
+from candlemill.operators.joins import join_lookup
+from candlemill.sources.scratch import materialized, passes
 
 
 def follow_chains(successors: DataFrame) -> DataFrame:
@@ -21,13 +21,13 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     ends has a node at every smaller distance from its end, so once a pass settles nothing, only
     loops remain. The many chains that may merge into one target are spread over tasks.
     """
-    is_open = ~F.col("is_settled")
-    paths = materialize(successors).select(
+    is_open, store = ~F.col("is_settled"), passes()
+    paths = store(successors).select(
         "node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("is_settled")
     )
     previously_open = None
     while True:
-        paths = materialize(_double_paths(paths))
+        paths = store(_double_paths(paths))
         still_open = paths.where(is_open).count()
         if still_open in (0, previously_open):
             break
@@ -60,9 +60,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
     method of Kiveris et al. (2014). It never adds links, and a node's neighbours are only ever
     aggregated, so a hub linked to most of the market is no burden.
     """
-    links = materialize(links)
+    store = passes()
+    links = store(links)
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        with materialized(_lowest_neighbours(links)) as lowest:
+            links = _large_star(links, lowest)
+            with materialized(_lowest_neighbours(links)) as new_lowest:
+                links = store(_small_star(links, new_lowest))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -70,17 +74,16 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its lowest neighbour instead."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    relinked = join_aggregate(links, lowest, ["low"], "high", "left")
+    relinked = join_lookup(links, lowest.withColumnRenamed("high", "low"), ["low"], "high", "left")
     return relinked.select(F.coalesce("lowest", "low").alias("low"), "high")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    relinked = join_aggregate(links, _lowest_neighbours(links), ["high"], "low")
+    relinked = join_lookup(links, lowest, ["high"], "low")
     return relinked.select(F.col("lowest").alias("low"), moved.alias("high")).distinct()
 
 

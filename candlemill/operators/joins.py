@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.execution import shuffle_partitions
+from candlemill.execution import shuffle_partitions, size_in_bytes
 from candlemill.operators.series import DAILY, Series
 from candlemill.sources.scratch import materialize
 
@@ -44,9 +44,8 @@ def join_lookup(
 
     The lookup is broadcast if its size is within the session's threshold, and salted otherwise.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if int(str(size)) <= limit:
+    if size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 

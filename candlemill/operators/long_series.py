@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.execution import shuffle_partitions
-from candlemill.functions.columns import computed_once
+from candlemill.functions.columns import count_up_to
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.series import Series
 from candlemill.operators.smoothing import DecayingSum, add_decaying_sums
@@ -214,7 +214,7 @@ def split_long_series(rows: DataFrame, series: Series) -> SplitSeries:
     listed = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
     cut_points = F.sort_array(F.from_json(listed, cut_type, _JSON_OPTIONS))
     is_cut = series_id.isin(sorted({cut.series_id for cut in cuts}))
-    return SplitSeries(series, is_cut, _count_up_to(point, cut_points, len(cuts)))
+    return SplitSeries(series, is_cut, count_up_to(point, cut_points, len(cuts)))
 
 
 def _range_rows(rows: DataFrame, total: int) -> int:
@@ -223,20 +223,6 @@ def _range_rows(rows: DataFrame, total: int) -> int:
     return max(int(wanted), total // MAX_CUTS + 1)
 
 
-def _count_up_to(value: Column, sorted_values: Column, size: int) -> Column:
-    """How many of the ``size`` sorted values are at most ``value``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
-
-    def search(target: Column) -> Column:
-        def advance(count: Column, step: Column) -> Column:
-            is_below = F.get(sorted_values, count + step - 1) <= target
-            return F.when(is_below, count + step).otherwise(count)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return computed_once(value, search)
-
-
 def collapse_runs(
     rows: DataFrame, split: SplitSeries, values: Sequence[str], keep: Column | None = None
 ) -> DataFrame:

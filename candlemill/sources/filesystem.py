@@ -20,6 +20,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and escapes, for libraries that do not know Spark's defaults."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that begin with ``prefix``; none if there is no such folder."""
     filesystem, pattern = _locate(spark, literal_path(f"{folder}/{prefix}") + "*")

@@ -17,13 +17,17 @@ class FileFormat:
     """A Spark data source with the options to write it and to read it."""
 
     name: str
-    write_options: Mapping[str, str | bool] = field(default_factory=dict)
+    write_options: Mapping[str, str | int] = field(default_factory=dict)
     read_options: Mapping[str, str | bool] = field(default_factory=dict)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` in this format."""
         return rows.write.format(self.name).options(**self.write_options)
 
+    def save(self, rows: DataFrame, folder: str) -> None:
+        """Write ``rows`` to a new folder."""
+        self.writer(rows).save(folder)
+
     def read(self, spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
         """Read files written by :meth:`writer`."""
         reader = spark.read.format(self.name).options(**self.read_options)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -57,6 +57,21 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         remove()
 
 
+def passes() -> Callable[[DataFrame], DataFrame]:
+    """A :func:`materialize` for a loop: once a pass is stored, the one before it is removed."""
+    removals: list[Callable[[], None]] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folder = new_folder(rows.sparkSession, "intermediate")
+        removals.append(make_session_folder(rows.sparkSession, folder))
+        stored = _write_and_read(rows, folder)
+        while len(removals) > 1:
+            removals.pop(0)()
+        return stored
+
+    return store
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

@@ -2,14 +2,17 @@
 
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlemill.schemas import DAILY_BARS, DATASETS
+from candlemill.sources import filesystem
 
 NOON = datetime(2025, 6, 13, 12, tzinfo=timezone.utc)
 LAST_DAY = date(2025, 6, 12)
@@ -178,3 +181,34 @@ def assert_same_rows(actual, expected):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows, path_part):
+    """How many rows the file readers hand over, from paths with that part, to compute ``rows``."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    scans = [
+        leaf.metrics().apply("numOutputRows").value()
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName().startswith("Scan parquet")
+        and path_part in leaf.relation().location().rootPaths().toString()
+    ]
+    assert scans
+    return sum(scans)
+
+
+@contextmanager
+def failing_commits(path_part):
+    """The block must stop at a commit to a table with that part in its path."""
+    publish_text = filesystem.publish_text
+
+    def unless_failing(spark, path, text):
+        if path_part in path:
+            raise OSError("storage went away")
+        publish_text(spark, path, text)
+
+    with patch.object(filesystem, "publish_text", unless_failing):
+        with pytest.raises(Exception, match="storage went away"):
+            yield
