@@ -10,26 +10,32 @@ from pyspark.sql import functions as F
 from candlemill.execution import cached, run_together
 from candlemill.operators.deliveries import sound_deliveries, unsound_deliveries, winning_deliveries
 from candlemill.schemas import BAR_KEY, DAILY_BARS, QUARANTINE, STRING, schema
+from candlemill.sources.bar_tables import BarTable
 from candlemill.sources.ledger import Ledger
-from candlemill.sources.tables import StoredTable, buckets_for
+from candlemill.sources.tables import StoredTable
+
+STORED_BARS = schema(*DAILY_BARS, action=STRING)
 
 
 class BarHistory:
-    """One row per ticker and date under ``root``, partitioned by month and ticker bucket.
+    """One row per ticker and date under ``root``, partitioned by period and ticker bucket.
 
     ``action`` says how a row got there: ``kept`` from the first load, ``inserted`` or ``updated``.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        columns, month = schema(*DAILY_BARS, action=STRING), F.trunc("date", "month")
-        self.bars = StoredTable(spark, f"{root}/bars", columns, month, bucket_key="ticker")
+        self._table = BarTable(spark, f"{root}/bars", STORED_BARS)
         self.quarantine = Ledger(spark, f"{root}/quarantine", QUARANTINE, "bar_id")
 
-    def load(self, bars: DataFrame, buckets: int | None = None) -> None:
-        """Start the history afresh. By default, the number of tickers sets that of ``buckets``."""
-        kept = bars.withColumn("action", F.lit("kept"))
-        self.bars.replace(kept, buckets=buckets or buckets_for(bars, "ticker"))
+    @property
+    def bars(self) -> StoredTable:
+        """The stored bars."""
+        return self._table.stored
+
+    def load(self, bars: DataFrame, buckets: int | None = None, label: str = "") -> int:
+        """Start the history afresh. Returns the bucket count, by default set by the tickers."""
+        return self._table.load(bars.withColumn("action", F.lit("kept")), buckets, label)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Merge the sound deliveries and quarantine the rest.
@@ -38,19 +44,23 @@ class BarHistory:
         """
         run_together(
             self.spark,
-            partial(self._apply, sound_deliveries(deliveries)),
+            partial(self._apply, deliveries),
             partial(self.quarantine.admit, unsound_deliveries(deliveries)),
         )
 
-    def _apply(self, sound: DataFrame) -> None:
+    def changes(self, deliveries: DataFrame) -> DataFrame:
+        """The bars that a merge of ``deliveries`` would insert or update."""
+        sound = sound_deliveries(deliveries)
         stored = self.bars.read(self.bars.partitions_of(sound))
         times = stored.select(*BAR_KEY, F.col("ingested_at").alias("stored_at"))
         stored_at = F.col("stored_at")
-        changes = (
+        return (
             winning_deliveries(sound)
             .join(times, list(BAR_KEY), "left")
             .where(stored_at.isNull() | (F.col("ingested_at") > stored_at))
             .withColumn("action", F.when(stored_at.isNull(), "inserted").otherwise("updated"))
         )
-        with cached(changes):
+
+    def _apply(self, deliveries: DataFrame) -> None:
+        with cached(self.changes(deliveries)) as changes:
             self.bars.upsert(changes, BAR_KEY)

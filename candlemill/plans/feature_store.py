@@ -9,8 +9,9 @@ from candlemill.operators.features import add_features
 from candlemill.operators.indicators import MOMENTUM_STATE
 from candlemill.operators.ranking import latest_per_key
 from candlemill.schemas import BAR_KEY, DAILY_BARS, DATE, DOUBLE, FEATURES, INT, STRING, schema
+from candlemill.sources.bar_tables import BarTable
 from candlemill.sources.scratch import materialized
-from candlemill.sources.tables import StoredTable, buckets_for
+from candlemill.sources.tables import StoredTable
 
 STORED_FEATURES = schema(
     *DAILY_BARS, *FEATURES, **dict.fromkeys(MOMENTUM_STATE, DOUBLE), computed_in_run=INT
@@ -23,7 +24,7 @@ _CONTEXT_MONTHS = 3
 
 
 class FeatureStore:
-    """Bars with all 30 features under ``root``, partitioned by month and ticker bucket.
+    """Bars with all 30 features under ``root``, partitioned by period and ticker bucket.
 
     Each row also keeps the running sums behind its exponential averages and RSI. An update can
     therefore start 50 bars before a ticker's earliest new bar and still equal a full computation.
@@ -32,39 +33,43 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
-        month = F.trunc("date", "month")
         self.buckets = buckets
         self.spans = StoredTable(spark, f"{root}/spans", _SPANS, bucket_key="ticker")
-        self.table = StoredTable(
-            spark, f"{root}/features", STORED_FEATURES, month, bucket_key="ticker"
-        )
+        self._table = BarTable(spark, f"{root}/features", STORED_FEATURES)
+
+    @property
+    def table(self) -> StoredTable:
+        """The stored bars, features and running sums."""
+        return self._table.stored
 
     def read(self) -> DataFrame:
         """The stored bars and features."""
         return self.table.read().drop(*MOMENTUM_STATE)
 
-    def update(self, bars: DataFrame, run_no: int) -> None:
-        """Add or replace ``bars``, and recompute every later row of their tickers.
+    def update(self, bars: DataFrame, run_no: int, deleted: DataFrame | None = None) -> None:
+        """Add or replace ``bars``, remove the ``deleted`` keys, and recompute all later rows.
 
         Rows that are computed get ``computed_in_run = run_no``; all others keep their values, and
         partitions without such rows keep their files. Spans are widened first, so after a crash
         they can only make the next update read too much.
         """
         stamp = {"computed_in_run": F.lit(run_no)}
-        arrivals = bars.groupBy("ticker").agg(
+        keys = bars.select(*BAR_KEY)
+        if deleted is not None:
+            keys = keys.unionByName(deleted.select(*BAR_KEY))
+        arrivals = keys.groupBy("ticker").agg(
             F.min("date").alias("first_date"), F.max("date").alias("last_date")
         )
         if not self.table.partitions():
-            buckets = self.buckets or buckets_for(bars, "ticker")
-            self.spans.replace(arrivals, buckets=buckets)
-            self.table.replace(add_features(bars).withColumns(stamp), buckets=buckets)
+            self.spans.replace(arrivals, buckets=self.buckets)
+            self._table.load(add_features(bars).withColumns(stamp), self.buckets)
             return
         with materialized(self._plan(arrivals)) as plan:
             self.spans.merge(arrivals, _widened)
-            features = add_features(self._inputs(bars, plan)).where(_is_affected())
+            features = add_features(self._inputs(bars, keys, plan)).where(_is_affected())
             stamped = features.withColumns(stamp).select(*STORED_FEATURES.names)
             with materialized(stamped) as changed:
-                self.table.upsert(changed, BAR_KEY)
+                self.table.upsert(changed, BAR_KEY, replaced=changed.select(*BAR_KEY).union(keys))
 
     def _plan(self, arrivals: DataFrame) -> DataFrame:
         """Per ticker: its ``restart``, and the stored dates to read, back to enough context."""
@@ -86,15 +91,17 @@ class FeatureStore:
         wanted = stored.where(F.col("date") >= F.col("read_from"))
         return wanted.select(*DAILY_BARS.names, *MOMENTUM_STATE, "restart")
 
-    def _inputs(self, bars: DataFrame, plan: DataFrame) -> DataFrame:
-        """The new bars, the stored ones after them, and the context before them."""
+    def _inputs(self, bars: DataFrame, keys: DataFrame, plan: DataFrame) -> DataFrame:
+        """The new bars, the stored ones after the changed ``keys``, and the context before them."""
         history = self._history(plan)
         context = latest_per_key(
             history.where(~_is_affected()), ["ticker"], ["date"], _CONTEXT_BARS
         )
-        overtaken = history.where(_is_affected()).join(bars, list(BAR_KEY), "left_anti")
+        overtaken = history.where(_is_affected()).join(keys, list(BAR_KEY), "left_anti")
         new = bars.join(plan.select("ticker", "restart"), "ticker")
-        return context.unionByName(overtaken).unionByName(new, allowMissingColumns=True)
+        # An overtaken bar may now be its ticker's first, and must not continue from its old sums.
+        later = overtaken.drop(*MOMENTUM_STATE).unionByName(new, allowMissingColumns=True)
+        return context.unionByName(later, allowMissingColumns=True)
 
 
 def _is_affected() -> Column:

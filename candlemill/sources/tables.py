@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -53,19 +52,14 @@ def table_by_id(spark: SparkSession, path: str, schema: StructType, id_column: s
     return StoredTable(spark, path, schema, bucket_key=block, buckets=_ID_BUCKETS)
 
 
-def buckets_for(rows: DataFrame, key: str) -> int:
-    """A bucket count with which neither the number nor the size of buckets grows like the keys."""
-    return math.isqrt(rows.select(F.approx_count_distinct(key)).first()[0]) // 16 + 1
-
-
 @dataclass(frozen=True, eq=False)
 class StoredTable:
     """A table of declared ``schema`` under ``path``.
 
     Rows may be partitioned by a ``period``, a non-null date expression, and by a hash of
     ``bucket_key`` into ``buckets``, so that a merge reads and rewrites only what it touches. An
-    existing table keeps its bucket count. A ``label`` names the run or batch behind a write; a
-    restarted job uses it to see what is already done.
+    existing table keeps its bucket count. Each partition's files are sorted by ``order``. A
+    ``label`` names the run or batch behind a write; a restarted job uses it to see what is done.
     """
 
     spark: SparkSession
@@ -75,6 +69,7 @@ class StoredTable:
     file_format: FileFormat = PARQUET
     bucket_key: Column | str | None = None
     buckets: int = DEFAULT_BUCKETS
+    order: tuple[str, ...] = ()
 
     def create_if_absent(self) -> None:
         """Store the declared schema without rows, unless the table exists."""
@@ -205,12 +200,13 @@ class StoredTable:
         folder, prefix = f"{self.path}/{name}", f"{_PARTITION_COLUMN}="
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         if self.period is None and self.bucket_key is None:
-            self.file_format.writer(rows).save(folder)
+            self.file_format.save(rows, folder)
             return {Partition(): name}
         # Without the rebalance, every task would leave a small file in every partition.
         named = rows.withColumn(_PARTITION_COLUMN, self._partition_name(buckets))
-        writer = self.file_format.writer(named.hint("rebalance", _PARTITION_COLUMN))
-        writer.partitionBy(_PARTITION_COLUMN).save(folder)
+        gathered = named.hint("rebalance", _PARTITION_COLUMN)
+        in_order = gathered.sortWithinPartitions(_PARTITION_COLUMN, *self.order)
+        self.file_format.writer(in_order).partitionBy(_PARTITION_COLUMN).save(folder)
         parts = list_names(self.spark, folder, prefix)
         return {Partition.parse(part.removeprefix(prefix)): f"{name}/{part}" for part in parts}
 
