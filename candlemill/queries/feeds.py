@@ -17,7 +17,7 @@ from candlemill.schemas import BAR_KEY, MEASURES, TYPED_DELIVERIES
 from candlemill.sources.datasets import read_dataset, read_datasets
 from candlemill.sources.feed_files import check_columns
 from candlemill.sources.scratch import new_folder
-from candlemill.sources.snapshots import write_audit_copies
+from candlemill.sources.snapshots import export_extracts, write_audit_copies
 from candlemill.sources.tables import store
 
 
@@ -54,6 +54,19 @@ def raw_audit_snapshots(
     return reduce(DataFrame.unionByName, labelled)
 
 
+def export_json_arrays(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RAW_LAYER_RUN,
+) -> DataFrame:
+    """Publish each extract as one JSON array file, all or none, and read the files back."""
+    deliveries = read_dataset(spark, data_dir, "raw_bars")
+    folder = output or new_folder(spark, "exports")
+    records = export_extracts(deliveries, folder, run_time).records()
+    return records.select("extract_id", *records.drop("extract_id").columns)
+
+
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history and all new deliveries as one typed feed, each row with its origin."""
     feeds = {name: read_dataset(spark, data_dir, name) for name in ("daily_bars", "raw_bars")}

@@ -1,6 +1,7 @@
 """The results of :mod:`candlemill.queries.feeds` in DuckDB SQL, where SQL can state them."""
 
 from candlemill.queries.shared_sql import DELIVERIES, MEMBERS, utc
+from candlemill.schemas import PRICES
 
 _VALUES = f"open, high, low, close, volume, sector, source, {utc('ingested_at')} AS ingested_at"
 
@@ -46,3 +47,11 @@ SELECT ticker, day AS date, bar_id, {_VALUES}
 FROM deliveries WHERE ticker IS NOT NULL AND day IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY day DESC, ingested_at DESC, bar_id DESC) = 1
 """
+
+EXPORT_JSON_ARRAYS = f"""
+SELECT extract_id, (row_number() OVER (PARTITION BY extract_id ORDER BY bar_id))::INT AS record_no,
+       'extract_' || extract_id || '.json' AS file_name, bar_id, ticker, date,
+       {", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in PRICES)},
+       volume, sector, source, {utc("ingested_at")} AS ingested_at
+FROM raw_bars
+"""

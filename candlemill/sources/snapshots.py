@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,7 @@ from candlemill.execution import run_together
 from candlemill.functions.dates import run_stamp
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.formats import CSV, JSON, FileFormat
+from candlemill.sources.json_arrays import read_json_arrays, write_json_arrays
 from candlemill.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -39,13 +41,53 @@ def snapshot(
     return StoredTable(spark, path, schema, file_format=file_format)
 
 
-def write_audit_copies(rows: DataFrame, folder: str, run_time: datetime) -> dict[str, StoredTable]:
-    """Keep ``rows`` exactly as they are in CSV and in JSON. Returns the copies by format name."""
+class ArrayCopy(NamedTuple):
+    """A copy at ``path`` as JSON arrays: a file for each value of ``stem``, sorted by ``order``."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    stem: Column
+    order: Sequence[str]
+
+    def replace(self, rows: DataFrame) -> None:
+        """Publish ``rows`` as the copy: all files or, if anything fails, none."""
+        write_json_arrays(rows, self.path, self.stem, self.order)
+
+    def records(self) -> DataFrame:
+        """The published rows, with the ``file_name`` and ``record_no`` of each."""
+        return read_json_arrays(self.spark, self.path, self.schema)
+
+    def read(self) -> DataFrame:
+        """The published rows."""
+        return self.records().select(*self.schema.names)
+
+
+def export_extracts(deliveries: DataFrame, folder: str, run_time: datetime) -> ArrayCopy:
+    """Publish each extract, unchecked and with its repeats, as ``extract_<id>.json``."""
+    stem, path = F.format_string("extract_%d", "extract_id"), _arrays_path(folder, run_time)
+    copy = ArrayCopy(deliveries.sparkSession, path, deliveries.schema, stem, ["bar_id"])
+    copy.replace(deliveries)
+    return copy
+
+
+def write_audit_copies(
+    rows: DataFrame, folder: str, run_time: datetime, json_arrays: int = 0
+) -> dict[str, StoredTable | ArrayCopy]:
+    """Keep ``rows`` exactly as they are in CSV and in JSON. Returns the copies by format name.
+
+    The JSON has a row per line, unless it is to be dealt over up to ``json_arrays`` array files.
+    """
     spark = rows.sparkSession
     copies = {
         file_format.name: snapshot(spark, folder, run_time, rows.schema, file_format)
         for file_format in (CSV, JSON)
     }
+    if json_arrays:
+        order = [name for name in BAR_KEY if name in rows.columns] or rows.columns
+        stem = F.format_string("bars_%d", F.pmod(F.hash(*order), F.lit(json_arrays)))
+        path = _arrays_path(folder, run_time)
+        copies[JSON.name] = ArrayCopy(spark, path, rows.schema, stem, order)
     run_together(spark, *(partial(copy.replace, rows) for copy in copies.values()))
     return copies
 
@@ -63,3 +105,7 @@ def write_staging_copy(staged: DataFrame, folder: str, run_time: datetime) -> St
     )
     log.info("Staged %d bars, of which %d are anomalous", *counts)
     return StagingCounts(*counts)
+
+
+def _arrays_path(folder: str, run_time: datetime) -> str:
+    return f"{folder}/{run_stamp(run_time)}/json_arrays"
