@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS
 from candlemill.operators.quality import QualityGateError
 from candlemill.operators.universes import universe_members
-from candlemill.plans.daily_job import DailyJob
+from candlemill.plans.daily_job import DEFAULT_DATABASE, DailyJob
 from candlemill.queries import catalog
 from candlemill.session import build_session
 from candlemill.sources.datasets import BAR_FILE_FORMATS, read_bars
@@ -37,7 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; default: now")
     run.add_argument("--sectors", help="Parquet lookup of ticker and sector")
     run.add_argument("--companies", help="Parquet lookup behind the ticker dimension")
-    run.add_argument("--database", help="catalog database in which to register the tables")
+    run.add_argument("--database", default=DEFAULT_DATABASE, help="where SQL finds the tables")
+    run.add_argument(
+        "--json-arrays", type=int, default=0, metavar="FILES", help="audit copy as JSON arrays"
+    )
     run.add_argument("--conventional", action="store_true", help="use the textbook edge cases")
 
     query = commands.add_parser("query", help="run a named query on a folder of datasets")
@@ -59,7 +62,8 @@ def _lookup(spark: SparkSession, path: str | None) -> DataFrame | None:
 def _run(args: argparse.Namespace) -> None:
     spark = build_session()
     companies = _lookup(spark, args.companies)
-    job = DailyJob(spark, args.output, companies, conventional=args.conventional)
+    options = {name: getattr(args, name) for name in ("conventional", "database", "json_arrays")}
+    job = DailyJob(spark, args.output, companies, **options)
     job.run(
         read_bars(spark, args.source, args.format),
         args.tickers or universe_members(spark.read.parquet(args.universes)),
@@ -67,8 +71,6 @@ def _run(args: argparse.Namespace) -> None:
         args.lookback_days,
         _lookup(spark, args.sectors),
     ).log()
-    if args.database:
-        job.warehouse.register(args.database)
 
 
 def _query(args: argparse.Namespace) -> None:

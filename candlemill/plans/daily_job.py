@@ -27,6 +27,8 @@ from candlemill.sources.tables import store
 
 log = logging.getLogger(__name__)
 
+DEFAULT_DATABASE = "market"
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -52,7 +54,9 @@ class RunReport:
 class DailyJob:
     """Writes audit copies to raw/ under ``root``, and the rest to staging/, warehouse/, reports/.
 
-    Every step takes the run time as an argument, so a rerun gives the same tables.
+    Every step takes the run time as an argument, so a rerun gives the same tables. After a
+    successful run, SQL finds them in ``database``. With ``json_arrays``, the JSON audit copy is
+    that many array files at most, instead of JSON Lines.
     """
 
     def __init__(
@@ -62,12 +66,14 @@ class DailyJob:
         companies: DataFrame | None = None,
         limits: QualityLimits = DEFAULT_LIMITS,
         conventional: bool = False,
+        database: str = DEFAULT_DATABASE,
+        json_arrays: int = 0,
     ) -> None:
         self.spark = spark
         self.raw_folder, self.staging_folder = f"{root}/raw", f"{root}/staging"
         self.reports_folder = f"{root}/reports"
-        self.warehouse = Warehouse(spark, f"{root}/warehouse", companies, conventional)
-        self.limits, self.conventional = limits, conventional
+        self.warehouse = Warehouse(spark, f"{root}/warehouse", companies, conventional, database)
+        self.limits, self.conventional, self.json_arrays = limits, conventional, json_arrays
 
     def run(
         self,
@@ -96,13 +102,11 @@ class DailyJob:
         folder = f"{self.raw_folder}/{run_stamp(run_time)}"
         if bad_keys is None and set(BAR_KEY) <= set(extract.columns):
             bad_keys = bad_key_rows(extract)
-        steps = [
+        quality, _ = run_together(
+            self.spark,
             partial(self._check, extract, run_time, bad_keys, folder),
-            partial(write_audit_copies, extract, self.raw_folder, run_time),
-        ]
-        if bad_keys is not None:
-            steps.append(partial(store, bad_keys, f"{folder}/bad_keys"))
-        quality, *_ = run_together(self.spark, *steps)
+            partial(write_audit_copies, extract, self.raw_folder, run_time, self.json_arrays),
+        )
         log.info("%d rows of %d tickers passed the gate", quality.row_count, quality.ticker_count)
         counts = self.publish(cast_types(extract), run_time)
         return RunReport(quality, *counts, *self._store_reports(run_time))
@@ -120,8 +124,12 @@ class DailyJob:
     def _check(
         self, extract: DataFrame, run_time: datetime, bad_keys: DataFrame | None, folder: str
     ) -> Row:
-        quality = quality_summary(extract, run_time, "raw", self.limits).first()
-        store(diagnose_extract(extract, quality, bad_keys, self.limits), f"{folder}/findings")
+        quality, stored_keys = run_together(
+            self.spark,
+            quality_summary(extract, run_time, "raw", self.limits).first,
+            lambda: None if bad_keys is None else store(bad_keys, f"{folder}/bad_keys"),
+        )
+        store(diagnose_extract(extract, quality, stored_keys, self.limits), f"{folder}/findings")
         if not quality.passed:
             raise QualityGateError(quality, folder)
         return quality

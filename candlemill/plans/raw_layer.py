@@ -18,7 +18,7 @@ from candlemill.operators.extract import in_lookback
 from candlemill.operators.features import cast_types
 from candlemill.operators.quality import gate_extracts, rows_of_extracts
 from candlemill.operators.repairs import repair_deliveries
-from candlemill.plans.daily_job import DailyJob
+from candlemill.plans.daily_job import DEFAULT_DATABASE, DailyJob
 from candlemill.plans.warehouse import Warehouse
 from candlemill.schemas import PRICES, REQUIRED_COLUMNS
 from candlemill.sources.feed_files import (
@@ -93,6 +93,7 @@ def publish_raw_layer(
     root: str,
     run_time: datetime,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    database: str = DEFAULT_DATABASE,
 ) -> Warehouse:
     """Rebuild the warehouse from the extracts that pass the gate, storing every verdict.
 
@@ -101,6 +102,6 @@ def publish_raw_layer(
     verdicts = store(gate_extracts(runs, deliveries), f"{root}/verdicts")
     accepted = cast_types(rows_of_extracts(deliveries, verdicts, passed=True))
     recent = in_lookback(accepted, Lookback.before(run_time, lookback_days))
-    job = DailyJob(deliveries.sparkSession, root, companies)
+    job = DailyJob(deliveries.sparkSession, root, companies, database=database)
     job.publish(winning_deliveries(recent).drop("bar_id", "extract_id"), run_time)
     return job.warehouse

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.execution import cached, run_together
+from candlemill.execution import cached, run_together, shuffle_partitions
 from candlemill.functions.dates import instant, run_stamp
 from candlemill.operators.listings import ticker_dimension
 from candlemill.operators.summaries import (
@@ -21,9 +22,24 @@ from candlemill.operators.summaries import (
     summarize_signals,
 )
 from candlemill.schemas import TICKER_META, WAREHOUSE
+from candlemill.sources.catalog import BucketedParquet, create_database, publish
 from candlemill.sources.tables import StoredTable, no_rows
 
 TABLES = tuple(WAREHOUSE)
+FACT = "fact_daily_prices"
+
+TICKER_REPORT = """
+SELECT ticker, d.company_name, d.sector, f.fact_rows, f.latest_date, r.sharpe_ratio,
+       s.overall_signal, c.avg_return AS sector_avg_return, r.loaded_at
+FROM (
+    SELECT ticker, count(*) AS fact_rows, max(date) AS latest_date
+    FROM IDENTIFIER(:fact_daily_prices) GROUP BY ticker
+) f
+JOIN IDENTIFIER(:dim_tickers) d USING (ticker)
+JOIN IDENTIFIER(:analytics_returns) r USING (ticker)
+JOIN IDENTIFIER(:analytics_signals) s USING (ticker)
+LEFT JOIN IDENTIFIER(:analytics_sector) c ON c.sector = d.sector
+"""
 
 
 class Warehouse:
@@ -32,6 +48,10 @@ class Warehouse:
     ``companies`` is the lookup behind the ticker dimension; without it every ticker is unlisted.
     A load replaces each table atomically and labels it with the run, so the tables themselves show
     how far a stopped run got.
+
+    With a ``database``, every load ends by publishing the five tables there, and until then SQL
+    sees the load before. The fact is then kept in sorted ticker ``buckets``, so that per-ticker SQL
+    needs no shuffle. By default there is one per shuffle partition, as the features already are.
     """
 
     def __init__(
@@ -40,12 +60,17 @@ class Warehouse:
         root: str,
         companies: DataFrame | None = None,
         conventional: bool = False,
+        database: str | None = None,
+        buckets: int | None = None,
     ) -> None:
-        self.spark = spark
+        self.spark, self.root, self.database = spark, root, database
         self.tables = {
             name: StoredTable(spark, f"{root}/{name}", schema) for name, schema in WAREHOUSE.items()
         }
         companies = no_rows(spark, TICKER_META) if companies is None else companies
+        if database:
+            bucketed = BucketedParquet(buckets=buckets or shuffle_partitions(companies))
+            self.tables[FACT] = replace(self.tables[FACT], file_format=bucketed)
         self._contents = {
             "fact_daily_prices": lambda staged: staged,
             "dim_tickers": partial(ticker_dimension, companies=companies),
@@ -71,6 +96,8 @@ class Warehouse:
         loads = [partial(self.load_table, name, staged, run_time) for name in tables]
         with cached(staged) if len(loads) > 1 else nullcontext():
             run_together(self.spark, *loads)
+        if self.database:
+            self.register(self.database)
 
     def pending(self, run_time: datetime) -> list[str]:
         """The tables whose content is not from the run at ``run_time``."""
@@ -86,19 +113,11 @@ class Warehouse:
         return self.tables[name].read()
 
     def register(self, database: str) -> None:
-        """Point catalog tables in ``database`` at the present content, for SQL and BI tools.
-
-        Call it after each load. Until then, readers keep seeing all five tables of the last one.
-        """
+        """Point catalog tables in ``database`` at the present content, for SQL and BI tools."""
         self.create_if_absent()
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        for name, table in self.tables.items():
-            (folder,) = table.folders()
-            target = {"table": f"{database}.{name}", "folder": folder}
-            if self.spark.catalog.tableExists(target["table"]):
-                self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", target)
-            else:
-                self.spark.catalog.createTable(target["table"], folder, "parquet", table.schema)
+        create_database(self.spark, database, f"{self.root}/catalog")
+        steps = (partial(publish, self.tables[name], f"{database}.{name}") for name in TABLES)
+        run_together(self.spark, *steps)
 
     def status(self) -> DataFrame:
         """Per table: its stored rows and the range of their load times."""
@@ -142,3 +161,8 @@ class Warehouse:
             "sharpe_ratio",
             "overall_signal",
         )
+
+
+def ticker_report(spark: SparkSession, database: str) -> DataFrame:
+    """One row per ticker across all five tables, which are found by their names alone."""
+    return spark.sql(TICKER_REPORT, {name: f"{database}.{name}" for name in TABLES})

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS
+from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback
 from candlemill.operators.extract import extract_bars, in_lookback
 from candlemill.operators.features import add_features, stage
 from candlemill.operators.indicators import add_returns, volatility
@@ -23,7 +23,7 @@ from candlemill.operators.summaries import (
 from candlemill.operators.universes import universe_members
 from candlemill.plans.daily_job import DailyJob
 from candlemill.plans.raw_layer import publish_raw_layer
-from candlemill.plans.warehouse import TABLES, Warehouse
+from candlemill.plans.warehouse import FACT, TABLES, Warehouse, ticker_report
 from candlemill.queries.defaults import (
     DAILY_LOOKBACK,
     DAILY_RUN,
@@ -31,9 +31,13 @@ from candlemill.queries.defaults import (
     HISTORY_RUN,
     RAW_LAYER_RUN,
 )
+from candlemill.schemas import BAR_KEY
+from candlemill.sources.catalog import new_database_name
+from candlemill.sources.clustering import ClusteredBars
 from candlemill.sources.datasets import read_dataset, read_datasets
 from candlemill.sources.scratch import materialize, new_folder
 from candlemill.sources.snapshots import snapshot, write_audit_copies
+from candlemill.sources.tables import StoredTable, store
 
 log = logging.getLogger(__name__)
 
@@ -44,12 +48,14 @@ def end_to_end(
     output: str | None = None,
     run_time: datetime = DAILY_RUN,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the daily job for every configured ticker; one row each, or none if the gate fails."""
     bars, universes, sectors, companies = read_datasets(
         spark, data_dir, "daily_bars", "universes", "ticker_sectors", "ticker_meta"
     )
-    job = DailyJob(spark, output or new_folder(spark, "end_to_end"), companies)
+    root = output or new_folder(spark, "end_to_end")
+    job = DailyJob(spark, root, companies, database=database or new_database_name("end_to_end"))
     try:
         job.run(bars, universe_members(universes), run_time, lookback_days, sectors).log()
     except QualityGateError as error:
@@ -67,7 +73,8 @@ def raw_to_warehouse(
     """Rebuild the warehouse from the landed extracts that pass the gate; one row per ticker."""
     inputs = read_datasets(spark, data_dir, "extract_runs", "raw_bars", "ticker_meta")
     root = output or new_folder(spark, "raw_to_warehouse")
-    return publish_raw_layer(*inputs, root, run_time).ticker_overview().drop("overall_signal")
+    warehouse = publish_raw_layer(*inputs, root, run_time, database=new_database_name("raw_layer"))
+    return warehouse.ticker_overview().drop("overall_signal")
 
 
 def quality_gate(
@@ -78,7 +85,8 @@ def quality_gate(
 ) -> DataFrame:
     """Offer the whole raw layer to a loaded warehouse as one extract, and tell what came of it."""
     history, extract = read_datasets(spark, data_dir, "daily_bars", "raw_bars")
-    job = DailyJob(spark, output or new_folder(spark, "quality_gate"))
+    root = output or new_folder(spark, "quality_gate")
+    job = DailyJob(spark, root, database=new_database_name("quality_gate"))
     job.warehouse.load_table("fact_daily_prices", stage(history, HISTORY_RUN), HISTORY_RUN)
     try:
         failed_checks, staged_rows = [], job.process(extract, run_time).staged_rows
@@ -189,3 +197,51 @@ def signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
     features = add_features(read_dataset(spark, data_dir, "daily_bars"))
     # A global sort samples its input first; the shuffle keeps it from computing the features twice.
     return list_signals(summarize_signals(features).hint("rebalance"))
+
+
+def publish_sql_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load five named tables twice, and store what SQL reports across them after each load."""
+    bars, companies = read_datasets(spark, data_dir, "daily_bars", "ticker_meta")
+    root = output or new_folder(spark, "sql_warehouse")
+    warehouse = Warehouse(spark, root, companies, database=database or new_database_name("market"))
+
+    def run(name: str, rows: DataFrame, run_time: datetime) -> DataFrame:
+        warehouse.load(stage(rows, run_time), run_time)
+        report = ticker_report(spark, warehouse.database).select(F.lit(name).alias("run_name"), "*")
+        return store(report, f"{root}/reports/{name}")
+
+    earlier = run("A", bars.where(F.col("date") < EARLIER_HISTORY_RUN.date()), EARLIER_HISTORY_RUN)
+    return earlier.unionByName(run("B", bars, HISTORY_RUN))
+
+
+def recluster_fact_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the fact table, rewrite it in Z-order of ticker and date, and show each row's block."""
+    staged = stage(read_dataset(spark, data_dir, "daily_bars"), HISTORY_RUN)
+    warehouse = Warehouse(spark, output or new_folder(spark, "reclustered_fact"))
+    warehouse.load_table(FACT, staged, HISTORY_RUN)
+    fact = ClusteredBars(warehouse.tables[FACT])
+    fact.recluster()
+    return fact.with_block_ids().select(*BAR_KEY, "close", "volume", "daily_return", "block_id")
+
+
+def pruned_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = DAILY_RUN,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Store the history clustered, and extract from only the blocks that the universes may need."""
+    bars, universes, sectors = read_datasets(
+        spark, data_dir, "daily_bars", "universes", "ticker_sectors"
+    )
+    root = output or new_folder(spark, "clustered_history")
+    history = ClusteredBars(StoredTable(spark, f"{root}/bars", bars.schema))
+    history.load(bars)
+    members, lookback = universe_members(universes), Lookback.before(run_time, lookback_days)
+    wanted = history.read(members, lookback.first_day, lookback.run_date)
+    return extract_bars(wanted, members, run_time, lookback_days, sectors)

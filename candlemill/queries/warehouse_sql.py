@@ -148,3 +148,26 @@ SIGNAL_BOARD = f"""
 SELECT ticker, latest_close, rsi_signal, macd_signal, overall_signal
 FROM ({ANALYTICS_SIGNALS}) ORDER BY ticker
 """
+
+PRUNED_EXTRACT = EXTRACT_UNIVERSE
+
+
+def _sql_report(run_name: str, run_time: str, is_loaded: str) -> str:
+    return f"""
+WITH daily_bars AS (FROM all_bars WHERE {is_loaded})
+SELECT '{run_name}' AS run_name, ticker, company_name, d.sector, fact_rows, latest_date,
+       sharpe_ratio, overall_signal, avg_return AS sector_avg_return, {run_time} AS loaded_at
+FROM (SELECT ticker, count(*) AS fact_rows, max(date) AS latest_date FROM daily_bars GROUP BY 1)
+JOIN ({DIM_TICKERS}) d USING (ticker)
+JOIN ({ANALYTICS_RETURNS}) USING (ticker)
+JOIN ({ANALYTICS_SIGNALS}) USING (ticker)
+LEFT JOIN ({ANALYTICS_SECTOR}) s ON s.sector = d.sector
+"""
+
+
+PUBLISH_SQL_WAREHOUSE = f"""
+WITH all_bars AS (FROM daily_bars)
+FROM ({_sql_report("A", "TIMESTAMP '2025-06-02 12:00:00'", "date < '2025-06-02'")})
+UNION ALL
+FROM ({_sql_report("B", HISTORY_RUN, "true")})
+"""
