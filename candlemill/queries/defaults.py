@@ -26,6 +26,11 @@ REPLAYED_RUNS = tuple(
 # Bars ingested from here on reach the feature table in its second run.
 FEATURE_UPDATE_FROM = datetime(2025, 6, 7, tzinfo=timezone.utc)
 
+# Deliveries ingested from here on reach the stored summaries in their second load.
+SECOND_LOAD_FROM = datetime(2025, 6, 20, 12, tzinfo=timezone.utc)
+
+WITHDRAWN_FEED = "feed_cedar"
+
 # Models learn from before this day and are tested from it on.
 MODEL_CUTOFF = date(2025, 4, 1)
 

@@ -22,10 +22,18 @@ from candlemill.plans.backfill import ReturnsBackfill
 from candlemill.plans.bar_history import BarHistory
 from candlemill.plans.company_lookup import CompanyLookup
 from candlemill.plans.feature_store import FeatureStore
-from candlemill.queries.defaults import FEATURE_UPDATE_FROM, KNOWN_AT, REPLAYED_RUNS
-from candlemill.schemas import BAR_KEY, MEASURES
+from candlemill.plans.summary_store import SummaryStore
+from candlemill.plans.withdrawal import FeedWithdrawal
+from candlemill.queries.defaults import (
+    FEATURE_UPDATE_FROM,
+    KNOWN_AT,
+    REPLAYED_RUNS,
+    SECOND_LOAD_FROM,
+    WITHDRAWN_FEED,
+)
+from candlemill.schemas import BAR_KEY, DAILY_BARS, MEASURES
 from candlemill.sources.datasets import read_dataset, read_datasets
-from candlemill.sources.scratch import new_folder
+from candlemill.sources.scratch import materialized, new_folder
 from candlemill.sources.tables import StoredTable, store
 from candlemill.sources.write_log import Partition
 
@@ -53,6 +61,36 @@ def incremental_features(
     )
 
 
+def incremental_summaries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the history's summaries, merge deliveries in two loads, and show them after each."""
+    bars, deliveries = read_datasets(spark, data_dir, "daily_bars", "raw_bars")
+    summaries = SummaryStore(spark, output or new_folder(spark, "summary_store"))
+    summaries.load(bars)
+
+    def after(load_no: int, rows: DataFrame) -> DataFrame:
+        summaries.merge(rows)
+        return summaries.read().select(F.lit(load_no).alias("load_no"), "*")
+
+    is_early = F.col("ingested_at") < instant(SECOND_LOAD_FROM)
+    return after(1, deliveries.where(is_early)).unionByName(after(2, deliveries.where(~is_early)))
+
+
+def withdraw_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str = WITHDRAWN_FEED
+) -> DataFrame:
+    """Store the merged history with its features, purge a feed, and tell each bar's fate."""
+    bars, deliveries = read_datasets(spark, data_dir, "daily_bars", "raw_bars")
+    job = FeedWithdrawal(spark, output or new_folder(spark, "withdrawal"))
+    with materialized(known_bars(bars, deliveries).select(*DAILY_BARS.names)) as merged:
+        job.features.update(merged, run_no=1)
+    job.withdraw(source, bars, deliveries, run_no=2)
+    return job.outcome(source).select(
+        *BAR_KEY, "action", "close", "volume", "source", "ingested_at", "daily_return", "sma_20"
+    )
+
+
 def dim_tickers_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the company lookup and apply its change log in two loads."""
     companies, changes = read_datasets(spark, data_dir, "ticker_meta", "ticker_changes")

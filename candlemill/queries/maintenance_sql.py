@@ -4,6 +4,7 @@ from candlemill.queries.shared_sql import (
     DELIVERIES,
     FEATURES,
     RETURNS,
+    ROLLED,
     SHARPE,
     TOTAL_RETURN_PCT,
     returns_of,
@@ -201,3 +202,48 @@ FROM (FROM features WHERE NOT is_known) f
 LEFT JOIN (FROM features WHERE is_known) k USING (run_date, symbol, date)
 GROUP BY run_date, symbol HAVING bar_count >= 20
 """
+
+
+def _merged(is_stored: str, is_delivered: str) -> str:
+    """``UPSERT_DAILY_BARS`` on part of each table."""
+    return f"""(
+WITH daily_bars AS (FROM main.daily_bars WHERE {is_stored}),
+     raw_bars AS (FROM main.raw_bars WHERE {is_delivered})
+FROM ({UPSERT_DAILY_BARS})
+)"""
+
+
+def _summaries_after(load_no: int, is_delivered: str) -> str:
+    return f"""
+WITH {returns_of(_merged("true", is_delivered))}, {ROLLED}
+SELECT {load_no} AS load_no, 'ticker' AS scope, ticker AS name, count(*) AS bar_count,
+       {rounded("avg(r)", 6)} AS avg_daily_return, {rounded(spread("r"), 6)} AS return_std,
+       {rounded(SHARPE, 4)} AS sharpe_ratio, count(*) FILTER (r > 0) AS up_days,
+       count(*) FILTER (r < 0) AS down_days,
+       {rounded("up_days / nullif(count(r), 0) * 100", 2)} AS win_rate
+FROM returns GROUP BY ticker
+UNION ALL BY NAME
+SELECT {load_no} AS load_no, 'sector' AS scope, sector AS name, count(*) AS bar_count,
+       count(DISTINCT ticker) AS ticker_count, {rounded("100 * avg(r)", 4)} AS avg_return,
+       {rounded("100 * avg(vol_20d)", 4)} AS avg_volatility,
+       {rounded("fsum(dollar_volume)", 0)} AS total_dollar_volume
+FROM rolled WHERE sector IS NOT NULL GROUP BY sector
+"""
+
+
+INCREMENTAL_SUMMARIES = f"""
+FROM ({_summaries_after(1, f"{utc('ingested_at')} < '2025-06-20 12:00:00'")})
+UNION ALL
+FROM ({_summaries_after(2, "true")})
+"""
+
+_IS_LEFT = "source IS DISTINCT FROM 'feed_cedar'"
+
+WITHDRAW_FEED = f"""
+WITH {returns_of(_merged(_IS_LEFT, _IS_LEFT))}, {ROLLED}
+SELECT ticker, date,
+       CASE WHEN b.{_IS_LEFT} THEN 'kept' WHEN a.n IS NULL THEN 'deleted' ELSE 'replaced' END
+           AS action,
+       a.close, a.volume, a.source, a.ingested_at, a.daily_return, a.sma_20
+FROM ({UPSERT_DAILY_BARS}) b LEFT JOIN rolled a USING (ticker, date)
+"""
