@@ -72,6 +72,10 @@ class RollingStats:
         """The minimum."""
         return F.col(self._extreme("least", value, length))
 
+    def in_order(self, value: str, length: int) -> Column:
+        """The values as an ascending array of doubles, for order statistics."""
+        return F.sort_array(self._values(value, length))
+
     def add_columns(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Compute every statistic handed out so far, and add the ``columns`` built from them."""
         for depth in sorted(self._formulas):
@@ -84,6 +88,14 @@ class RollingStats:
             return self._define(f"coalesce(double({value}), 0D)", length)
         return self._define(" + ".join(self._parts(partial(self._sum, value), length)), length)
 
+    def _values(self, value: str, length: int) -> str:
+        if _part_length(length) == 1:
+            singles = self._parts(partial(self._sum, value), length)
+            return self._define(f"array({', '.join(singles)})", length)
+        zeros = f"array_repeat(0D, {_part_length(length)})"
+        parts = self._parts(partial(self._values, value), length, before_start=zeros)
+        return self._define(f"concat({', '.join(parts)})", length)
+
     def _extreme(self, function: str, value: str, length: int) -> str:
         if length == 1:
             return self._define(value, length)

@@ -10,8 +10,10 @@ from candlemill.operators import indicators
 from candlemill.operators.drawdowns import add_drawdown, find_episodes
 from candlemill.operators.features import add_features, stage
 from candlemill.operators.monitoring import monthly_drift
+from candlemill.operators.robust_scores import add_robust_scores
 from candlemill.operators.rolling import add_rolling
 from candlemill.operators.summaries import count_anomalies
+from candlemill.plans.holding_periods import HoldingPeriods
 from candlemill.queries.defaults import HISTORY_RUN
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.datasets import read_dataset
@@ -112,3 +114,18 @@ def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall from a peak, with its trough, depth, length and recovery date."""
     return find_episodes(_returns(spark, data_dir))
+
+
+def holding_period_drawdowns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Return and worst drawdown between any two of a ticker's months, from stored summaries."""
+    periods = HoldingPeriods(spark, output or new_folder(spark, "holding_periods"))
+    periods.build(read_dataset(spark, data_dir, "daily_bars"))
+    return periods.month_table()
+
+
+def robust_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns and volumes against their rolling median, and the anomalies that z-scores miss."""
+    scored = add_robust_scores(_returns(spark, data_dir))
+    return scored.select(*BAR_KEY, "return_score", "volume_score", "is_anomaly", "is_hidden")

@@ -1,7 +1,7 @@
 """The results of :mod:`candlemill.queries.features` in DuckDB SQL."""
 
 from candlemill import schemas
-from candlemill.queries.shared_sql import FEATURES, HISTORY_RUN, RETURNS, ROLLED, last, utc
+from candlemill.queries.shared_sql import FEATURES, HISTORY_RUN, RETURNS, ROLLED, last, rounded, utc
 
 FEATURE_TABLE = f"""
 WITH RECURSIVE {RETURNS}, {FEATURES}
@@ -113,3 +113,42 @@ SELECT feature, month_start, value_count, compared_with,
        sum((share - earlier) * ln(share / earlier)) AS stability_index
 FROM shares GROUP BY ALL
 """
+
+HOLDING_PERIOD_DRAWDOWNS = """
+WITH bars AS (SELECT ticker, date, close, date_trunc('month', date)::DATE AS month FROM daily_bars),
+held AS (
+    SELECT b.*, s.month AS from_month, row_number() OVER w AS n, first(close) OVER w AS bought
+    FROM (SELECT DISTINCT ticker, month FROM bars) s
+    JOIN bars b ON b.ticker = s.ticker AND b.month >= s.month
+    WINDOW w AS (PARTITION BY b.ticker, s.month ORDER BY date)
+),
+peaks AS (
+    SELECT *, max(close) FILTER (n > 1) OVER (PARTITION BY ticker, from_month ORDER BY n) AS peak
+    FROM held
+)
+SELECT ticker, from_month, month AS to_month, max(n) AS bar_count,
+       if(max(n) > 1, 100 * (arg_max(close / bought, n) - 1), NULL) AS total_return_pct,
+       100 * (min(min(close / peak)) OVER (PARTITION BY ticker, from_month ORDER BY month) - 1)
+           AS max_drawdown_pct
+FROM peaks GROUP BY ticker, from_month, month
+"""
+
+
+def _robust_score(value: str, window: str) -> str:
+    median = f"list_median({window})"
+    spread = f"list_median([abs(x - {median}) FOR x IN {window}])"
+    score = rounded(f"({value} - {median}) / (1.4826 * {spread})", 3)
+    return f"CASE WHEN list_count({window}) = 30 AND {spread} >= 1e-12 THEN {score} END"
+
+
+ROBUST_ANOMALIES = f"""
+WITH {RETURNS}, {ROLLED}
+SELECT ticker, date, {_robust_score("r", "moves")} AS return_score,
+       {_robust_score("volume", "volumes")} AS volume_score,
+       coalesce(abs(return_score) > 2.5 OR abs(volume_score) > 2.5, false)::INT AS is_anomaly,
+       is_anomaly * (1 - is_any_anomaly) AS is_hidden
+FROM (
+    SELECT *, list(r) OVER {last(30)} AS moves, list(volume::DOUBLE) OVER {last(30)} AS volumes
+    FROM rolled
+)
+"""
