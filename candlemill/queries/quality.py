@@ -15,7 +15,10 @@ from candlemill.operators.deliveries import (
     restatements,
 )
 from candlemill.operators.history import find_frozen_closes, find_gaps
+from candlemill.operators.hotspots import MIN_FAULTS, MIN_LIFT, delivery_hotspots
 from candlemill.operators.quality import check_results, quality_summary, unhealthy_tickers
+from candlemill.operators.spelling import suggest_matches
+from candlemill.operators.universes import universe_members
 from candlemill.plans.raw_layer import quarantine_deliveries, repair_raw_layer, sort_extracts
 from candlemill.plans.run_records import RunRecords
 from candlemill.queries.defaults import RAW_LAYER_RUN
@@ -112,3 +115,18 @@ def lookup_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that the lookups lack, that have no bars, or whose sectors conflict."""
     names = ("daily_bars", "ticker_sectors", "ticker_meta", "universes")
     return audit_lookups(*read_datasets(spark, data_dir, *names))
+
+
+def fault_hotspots(
+    spark: SparkSession, data_dir: str, min_faults: int = MIN_FAULTS, min_lift: float = MIN_LIFT
+) -> DataFrame:
+    """The combinations of feed, extract, date and sector in which each fault is concentrated."""
+    return delivery_hotspots(read_dataset(spark, data_dir, "raw_bars"), min_faults, min_lift)
+
+
+def suggest_ticker_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ticker that a lookup would load as unknown, its most similarly spelt tickers."""
+    *bars, universes = read_datasets(spark, data_dir, "raw_bars", "daily_bars", "universes")
+    names = ("ticker_sectors", "ticker_meta")
+    lookups = {name: read_dataset(spark, data_dir, name) for name in names}
+    return suggest_matches([*bars, universe_members(universes)], lookups)

@@ -236,3 +236,58 @@ SELECT * EXCLUDE (in_lookup, in_meta),
              ['sector_conflict'], []) AS issues
 FROM described WHERE len(issues) > 0
 """
+
+_ATTRIBUTES = ("source", "extract_id", "date", "sector")
+_AGREES_WHERE_FIXED = " AND ".join(f"coalesce(w.{name} = s.{name}, true)" for name in _ATTRIBUTES)
+
+FAULT_HOTSPOTS = f"""
+WITH judged AS (
+    SELECT DISTINCT bar_id, coalesce(source, 'Unknown') AS source, b.extract_id,
+           coalesce(b.date, 'Unknown') AS date, coalesce(sector, 'Unknown') AS sector, reasons
+    FROM raw_bars b LEFT JOIN ({QUARANTINE_BAD_BARS}) USING (bar_id)
+),
+segments AS MATERIALIZED (
+    SELECT reason, grouping(source, extract_id, date, sector)::INT AS total_level, source,
+           extract_id, date, sector, count(*) AS row_count,
+           count(*) FILTER (list_contains(reasons, reason)) AS fault_rows
+    FROM judged, (SELECT DISTINCT unnest(reasons) AS reason FROM judged)
+    GROUP BY reason, CUBE (source, extract_id, date, sector) HAVING fault_rows >= 3
+)
+SELECT reason, s.total_level, coalesce(s.source, '*') AS source,
+       coalesce(s.extract_id, 0) AS extract_id, coalesce(s.date, '*') AS date,
+       coalesce(s.sector, '*') AS sector, s.row_count, s.fault_rows,
+       (s.fault_rows / s.row_count) / (a.fault_rows / a.row_count) AS lift
+FROM segments s JOIN (FROM segments WHERE total_level = 15) a USING (reason)
+WHERE s.fault_rows * a.row_count >= 2 * a.fault_rows * s.row_count AND NOT EXISTS (
+    FROM segments w
+    WHERE w.reason = s.reason AND w.row_count = s.row_count AND w.total_level > s.total_level
+      AND w.total_level & s.total_level = s.total_level AND {_AGREES_WHERE_FIXED}
+)
+"""
+
+# DuckDB's distance counts bytes, so each pair is first respelt with one byte per distinct letter.
+_RESPELT = "array_to_string([chr(list_position(list_distinct(a || b), c)) FOR c IN {}], '')"
+_LETTERS = "[if(c BETWEEN 'a' AND 'z', upper(c), c) FOR c IN regexp_extract_all({}, '(?s).')]"
+
+SUGGEST_TICKER_MATCHES = f"""
+WITH used AS (
+    SELECT ticker FROM raw_bars UNION SELECT ticker FROM daily_bars
+    UNION SELECT unnest(tickers) FROM universes
+),
+entries AS (
+    SELECT 'ticker_sectors' AS lookup, ticker AS suggestion FROM ticker_sectors
+    UNION ALL SELECT 'ticker_meta', ticker FROM ticker_meta
+),
+pairs AS (
+    SELECT *, {_LETTERS.format("ticker")} AS a, {_LETTERS.format("suggestion")} AS b
+    FROM entries, used WHERE ticker <> ''
+    QUALIFY NOT bool_or(ticker = suggestion) OVER (PARTITION BY lookup, ticker)
+),
+nearest AS (
+    SELECT lookup, ticker, suggestion,
+           levenshtein({_RESPELT.format("a")}, coalesce({_RESPELT.format("b")}, ''))::INT
+               AS distance
+    FROM pairs QUALIFY distance = least(min(distance) OVER (PARTITION BY lookup, ticker), 2)
+)
+SELECT *, count(*) OVER (PARTITION BY lookup, ticker) AS candidate_count FROM nearest
+"""
