@@ -29,6 +29,7 @@ from candlemill.streaming.indicators import LiveIndicators
 from candlemill.streaming.replay import Recording, replay
 from candlemill.streaming.reversals import TrendReversals
 from candlemill.streaming.rollups import FeedSessions, LiveDailyBars, SectorTurnover
+from candlemill.streaming.staleness import StaleAlerts
 
 
 def _recording(
@@ -160,3 +161,9 @@ def stream_trend_reversals(
     job = partial(TrendReversals, spark, output or new_folder(spark, "trend_reversals"))
     closes = _recording(spark, data_dir, "daily_bars", [*BAR_KEY, "close"], arrival="date")
     return replay(job, closes).result()
+
+
+def stream_stale_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raise one alert when a ticker's newest bar gets over a week old, and record its recovery."""
+    job = partial(StaleAlerts, spark, output or new_folder(spark, "stale_alerts"))
+    return replay(job, _recording(spark, data_dir, "raw_bars", StaleAlerts.READS.names)).result()

@@ -202,3 +202,24 @@ FROM (
 )
 GROUP BY ALL
 """
+
+STREAM_STALE_ALERTS = f"""
+WITH {DELIVERIES},
+instants AS (
+    SELECT ticker, {utc("ingested_at")} AS time, max(day) + INTERVAL 7 DAYS AS expiry
+    FROM deliveries WHERE ticker <> '' AND day IS NOT NULL GROUP BY ALL
+),
+spans AS (
+    SELECT ticker, time, max(expiry) OVER w AS expiry, lead(time) OVER w AS next_time
+    FROM instants WINDOW w AS (PARTITION BY ticker ORDER BY time)
+),
+periods AS (
+    SELECT *, count(*) FILTER (time <= expiry) OVER (PARTITION BY ticker ORDER BY time) AS period
+    FROM spans
+)
+SELECT ticker, min(greatest(time, expiry)) AS stale_from, min(expiry)::DATE - 7 AS latest_date,
+       last(next_time ORDER BY time) AS recovered_at
+FROM periods
+WHERE expiry < coalesce(next_time, (SELECT max({utc("ingested_at")}) FROM raw_bars))
+GROUP BY ticker, period
+"""
