@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.execution import cached
+from candlemill.operators.extract import in_universe
 from candlemill.operators.indicators import ANOMALY_BARS
 from candlemill.operators.intraday import (
     LIVE,
@@ -21,8 +22,9 @@ from candlemill.operators.intraday import (
 from candlemill.operators.joins import join_lookup
 from candlemill.operators.ranking import latest_per_key
 from candlemill.schemas import BOOLEAN, DOUBLE, INTRADAY_BARS, columns_of, schema
-from candlemill.sources.tables import DEFAULT_BUCKETS, StoredTable, no_rows
+from candlemill.sources.tables import StoredTable, no_rows
 from candlemill.streaming.jobs import StreamingJob, each_batch, latest
+from candlemill.streaming.state import TickerState
 
 ALERTS = schema(*columns_of(INTRADAY_BARS, *SLICE_KEY), return_zscore=DOUBLE, volume_zscore=DOUBLE)
 
@@ -32,7 +34,7 @@ class AnomalyAlerts(StreamingJob):
 
     Batches must follow ``ingested_at``. A slice stays in ``waiting`` until that clock is more than
     ``max_delay`` past it, since only then can nothing come that belongs before it. ``context`` has
-    each ticker's last 30 scored slices, and a batch rewrites only the buckets of its own tickers. A
+    each ticker's last 30 scored slices, and a batch touches only those of its own tickers. A
     slice that turns up behind its ticker's context, such as a late copy, goes to ``stragglers``.
 
     The state is in tables rather than per-key streaming state, which would push all slices of a
@@ -42,18 +44,14 @@ class AnomalyAlerts(StreamingJob):
     READS = columns_of(INTRADAY_BARS, *SLICE_KEY, "close", "volume", "ingested_at")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        max_delay: timedelta = timedelta(minutes=10),
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, root: str, max_delay: timedelta = timedelta(minutes=10)
     ) -> None:
         super().__init__(spark, root)
         self.max_delay = max_delay
         self.alerts = StoredTable(spark, f"{root}/alerts", ALERTS)
         self.stragglers = StoredTable(spark, f"{root}/stragglers", self.READS)
         self.waiting = StoredTable(spark, f"{root}/waiting", schema(*self.READS, is_scored=BOOLEAN))
-        self.context = self.per_ticker_table("context", self.READS, buckets)
+        self.context = TickerState(spark, f"{root}/context", self.READS)
 
     def writer(self, slices: DataFrame) -> DataStreamWriter:
         trades = slices.where(is_traded() & arrived_within(self.max_delay))
@@ -79,12 +77,14 @@ class AnomalyAlerts(StreamingJob):
         clock, time = latest(arrived, F.col("ingested_at")), F.col("bar_time")
         is_final = time <= clock if is_flush else time < clock - self.max_delay
 
-        context = self.context.read_buckets_of(arrived)
-        with cached(self._placed(arrived, context)) as slices:
+        with (
+            cached(self.context.read(arrived)) as context,
+            cached(self._placed(arrived, context)) as slices,
+        ):
             ahead = slices.where(~F.col("is_behind")).drop("is_behind")
             if self.context.label() != label:
                 self._report(slices, ahead if is_flush else ahead.where(is_final), context, label)
-                self.context.merge(ahead.where(is_final).drop("is_scored"), _last_slices, label)
+                self.context.put(_last_slices(context, ahead.where(is_final)), label)
             is_scored = F.col("is_scored") | F.lit(is_flush)
             self.waiting.replace(ahead.where(~is_final).withColumn("is_scored", is_scored), label)
 
@@ -107,4 +107,5 @@ class AnomalyAlerts(StreamingJob):
 
 
 def _last_slices(context: DataFrame, scored: DataFrame) -> DataFrame:
-    return latest_per_key(context.unionByName(scored), LIVE.keys, LIVE.order, ANOMALY_BARS)
+    both = in_universe(context, scored).unionByName(scored.drop("is_scored"))
+    return latest_per_key(both, LIVE.keys, LIVE.order, ANOMALY_BARS)

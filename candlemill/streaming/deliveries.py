@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType
 
 from candlemill.execution import cached
 from candlemill.functions.bars import has_impossible_prices, has_impossible_volume, missing_cells
@@ -17,12 +18,19 @@ from candlemill.operators.deliveries import (
     feed_name,
     sound_deliveries,
     unsound_deliveries,
+    winning_deliveries,
+)
+from candlemill.operators.extract import in_universe, tag_sector
+from candlemill.operators.indicators import (
+    MOMENTUM_STATE,
+    add_momentum,
+    add_returns,
+    moving_average,
 )
-from candlemill.operators.extract import tag_sector
-from candlemill.operators.indicators import add_momentum, add_returns, moving_average
 from candlemill.operators.joins import join_lookup
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.rolling import add_rolling
+from candlemill.operators.series import DAILY
 from candlemill.schemas import (
     BAR_KEY,
     BOOLEAN,
@@ -40,8 +48,9 @@ from candlemill.schemas import (
 )
 from candlemill.sources.ledger import Ledger
 from candlemill.sources.scratch import materialized
-from candlemill.sources.tables import DEFAULT_BUCKETS, StoredTable, table_by_id
+from candlemill.sources.tables import StoredTable, table_by_id
 from candlemill.streaming.jobs import StreamingJob, each_batch
+from candlemill.streaming.state import TickerState
 
 TREND_SIGNALS = schema(
     ticker=STRING,
@@ -72,6 +81,9 @@ EXTRACT_STATUS = schema(
     status=STRING,
 )
 
+_RECENT_BARS = 20
+_RECENT_BAR = schema(date=DATE, **dict.fromkeys(("close", *MOMENTUM_STATE), DOUBLE))
+
 
 class BarIngest(StreamingJob):
     """Appends each delivery once: to ``landing``, typed and tagged, or else to ``quarantine``."""
@@ -103,47 +115,73 @@ class BarIngest(StreamingJob):
 class SignalRefresh(StreamingJob):
     """Keeps each bar's winning delivery in ``bars`` and each ticker's trend in ``signals``.
 
-    A correction to an old bar moves every later average, so the tickers that a batch changed are
-    recomputed from their stored bars. Other ticker buckets are neither read nor written, and months
-    without deliveries are not rewritten.
+    A batch reads the stored rows of its own tickers and appends the ones it changes. A signal keeps
+    its last 20 closes with their running sums, from which new days carry on. Only a late bar or a
+    corrected close, which moves every later average, has its ticker's whole history read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        winners, month = schema(*TYPED_DELIVERIES, changed_by=STRING), F.trunc("date", "month")
-        self.bars = StoredTable(
-            spark, f"{root}/bars", winners, month, bucket_key="ticker", buckets=buckets
-        )
-        self.signals = self.per_ticker_table("signals", TREND_SIGNALS, buckets)
+        winners = schema(*TYPED_DELIVERIES, moves_close=BOOLEAN)
+        self.bars = TickerState(spark, f"{root}/bars", winners, BAR_KEY)
+        remembering = schema(*TREND_SIGNALS, recent=ArrayType(_RECENT_BAR))
+        self.signals = TickerState(spark, f"{root}/signals", remembering)
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return each_batch(sound_deliveries(deliveries), self.process)
 
     def result(self) -> DataFrame:
-        return self.signals.read()
+        return self.signals.read().drop("recent")
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Upsert one micro-batch of sound deliveries, then refresh the signals that it affects."""
-        stamped = batch.withColumn("changed_by", F.lit(label))
-        self.write_once(label, {self.bars: partial(self.bars.merge, stamped, self._winners)})
-        self.write_once(label, {self.signals: self._refresh})
-
-    @staticmethod
-    def _winners(stored: DataFrame, new: DataFrame) -> DataFrame:
-        # A resent copy loses to the stored row, so it does not count as a change.
-        rows = stored.withColumn("is_stored", F.lit(True)).unionByName(
-            new, allowMissingColumns=True
+        if self.bars.label() != label:
+            self.bars.put(self._new_winners(batch), label)
+        if self.signals.label() != label:
+            moved = self.bars.last_put().where("moves_close").select(*BAR_KEY, "close")
+            firsts = moved.groupBy("ticker").agg(F.min("date").alias("first_moved"))
+            with cached(firsts.join(self.signals.read(moved), "ticker", "left")) as tickers:
+                self.signals.put(_trend_signals(self._closes(tickers, moved)), label)
+
+    def _new_winners(self, batch: DataFrame) -> DataFrame:
+        rank, held = F.struct(*DELIVERY_ORDER), F.col("held")
+        stored = self.bars.read(batch).select(
+            *BAR_KEY, F.struct(rank.alias("rank"), "close").alias("held")
+        )
+        return (
+            winning_deliveries(batch)
+            .join(stored, list(BAR_KEY), "left")
+            .where(held.isNull() | (rank > held["rank"]))
+            .withColumn("moves_close", ~held["close"].eqNullSafe(F.col("close")))
+        )
+
+    def _closes(self, tickers: DataFrame, moved: DataFrame) -> DataFrame:
+        """The closes to compute from, and how many bars were ``skipped`` before them."""
+        is_rewritten = F.coalesce(F.col("first_moved") <= F.col("latest_date"), F.lit(False))
+        continued = tickers.where(~is_rewritten)
+        skipped = (F.col("bar_count") - F.size("recent")).alias("skipped")
+        whole = self.bars.read(tickers.where(is_rewritten)).select(*moved.columns)
+        return continued.select("ticker", skipped, F.inline("recent")).unionByName(
+            in_universe(moved, continued).unionByName(whole), allowMissingColumns=True
         )
-        return latest_per_key(rows, BAR_KEY, (*DELIVERY_ORDER, "is_stored"))
-
-    def _refresh(self, label: str) -> None:
-        changed = self.bars.last_written().where(F.col("changed_by") == label).select("ticker")
-        histories = self.bars.read_buckets_of(changed).join(changed, "ticker", "left_semi")
-        trends = add_rolling(add_momentum(add_returns(histories)), moving_average)
-        names = {"bar_no": "bar_count", "date": "latest_date", "close": "latest_close"}
-        signals = trends.withColumnsRenamed(names).select(*TREND_SIGNALS.names)
-        latest = latest_per_key(signals, ("ticker",), ("latest_date",))
-        self.signals.upsert(latest, ["ticker"], label, replaced=changed)
+
+
+def _trend_signals(closes: DataFrame) -> DataFrame:
+    counted = closes.withColumn("skipped", F.zeroifnull(F.first("skipped").over(DAILY.so_far)))
+    trends = add_rolling(add_momentum(add_returns(counted)), moving_average)
+    latest = F.struct(
+        (F.col("skipped") + F.col("bar_no")).alias("bar_count"),
+        *(F.col(name).alias(f"latest_{name}") for name in ("date", "close")),
+        *("sma_20", "macd", "macd_signal"),
+    )
+    recent = F.collect_list(F.struct(*_RECENT_BAR.names))
+    return (
+        trends.withColumn("is_recent", DAILY.following("date", _RECENT_BARS).isNull())
+        .where("is_recent")
+        .groupBy("ticker")
+        .agg(F.max(latest).alias("latest"), recent.alias("recent"))
+        .select("ticker", "latest.*", "recent")
+    )
 
 
 class QualityMonitor(StreamingJob):

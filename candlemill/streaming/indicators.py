@@ -19,8 +19,9 @@ from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.rolling import add_rolling
 from candlemill.operators.series import DAILY
 from candlemill.schemas import BAR_KEY, DATE, DOUBLE, STRING, schema
-from candlemill.sources.tables import DEFAULT_BUCKETS, StoredTable
+from candlemill.sources.tables import StoredTable
 from candlemill.streaming.jobs import StreamingJob, each_batch
+from candlemill.streaming.state import TickerState
 
 LIVE_INDICATORS = schema(
     ticker=STRING,
@@ -39,10 +40,10 @@ class LiveIndicators(StreamingJob):
     rows already appended would be wrong; such a feed belongs in ``FeatureStore``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.indicators = StoredTable(spark, f"{root}/indicators", LIVE_INDICATORS)
-        self.memory = self.per_ticker_table("memory", _MEMORY, buckets)
+        self.memory = TickerState(spark, f"{root}/memory", _MEMORY)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         return each_batch(bars.select(*BAR_KEY, "close"), self.process)
@@ -54,7 +55,7 @@ class LiveIndicators(StreamingJob):
         """Append one micro-batch. ``memory`` is written last, so a repeat starts afresh."""
         if self.memory.label() == label:
             return
-        remembered = self.memory.read_buckets_of(bars).join(bars, "ticker", "left_semi")
+        remembered = self.memory.read(bars)
         series = bars.withColumn("is_new", F.lit(True)).unionByName(
             remembered.withColumn("is_new", F.lit(False)), allowMissingColumns=True
         )
@@ -69,4 +70,4 @@ class LiveIndicators(StreamingJob):
             append = partial(self.indicators.append, computed.where("is_new"))
             self.write_once(label, {self.indicators: append})
             newest = latest_per_key(computed, DAILY.keys, DAILY.order, _REMEMBERED_BARS)
-            self.memory.upsert(newest, ["ticker"], label, replaced=bars)
+            self.memory.put(newest, label)
