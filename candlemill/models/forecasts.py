@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from candlemill.execution import run_together
 from candlemill.functions.numeric import annualized, flag
 from candlemill.models.predictors import (
+    INPUT_LIMITS,
     ORDINARY_MOVE,
+    Limits,
     add_predictors,
     bounded,
     indicator_predictors,
@@ -71,7 +73,9 @@ def _report(predictions: DataFrame, root: str, fit: _Fit | None, **metrics: Colu
     log.info("%s", store(summary, f"{root}/metrics").first().asDict())
 
 
-def forecast_direction(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
+def forecast_direction(
+    bars: DataFrame, cutoff: date, root: str, input_limits: Limits = INPUT_LIMITS
+) -> DataFrame:
     """The probability that a bar's next close is higher, by logistic regression on the indicators.
 
     It is 0.5 if the training period lacks either outcome. The metrics are areas under the ROC
@@ -83,7 +87,7 @@ def forecast_direction(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
         "known_on": DAILY.following("date"),
     }
     examples = materialize(
-        add_predictors(bars.withColumns(outcomes))
+        add_predictors(bars.withColumns(outcomes), input_limits)
         .dropna(subset="known_on")
         .select(*BAR_KEY, *outcomes, *inputs, (-F.col("daily_return")).alias("reversal"))
     )

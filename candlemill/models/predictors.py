@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,29 +18,46 @@ FIRST_WARM_BAR = ANOMALY_BARS + 1
 # A larger daily move is mostly a split, which says nothing about the days to come.
 ORDINARY_MOVE = 0.15
 
+# How large each unbounded input may be, so that one split cannot dominate a linear model.
+INPUT_LIMITS = MappingProxyType(
+    {
+        "x_return": 0.1,
+        "x_return_score": 4.0,
+        "x_volume_score": 4.0,
+        "x_trend": 0.3,
+        "x_macd": 0.1,
+        "x_volatility": 1.5,
+    }
+)
+
+Limits = Mapping[str, float]
 
-def bounded(value: Column, limit: float) -> Column:
-    """A value limited to ``limit`` in size and 0 where undefined, so that no split can dominate."""
-    return F.coalesce(clip(nan_to_null(value), -limit, limit), F.lit(0.0))
 
+def bounded(value: Column, limit: float | None) -> Column:
+    """A value, 0 where it is undefined, and at most ``limit`` in size if there is one."""
+    defined = nan_to_null(value)
+    return F.coalesce(defined if limit is None else clip(defined, -limit, limit), F.lit(0.0))
 
-def indicator_predictors() -> dict[str, Column]:
-    """The inputs that the indicators give, by name."""
-    return {
-        "x_return": bounded(F.col("daily_return"), 0.1),
-        "x_return_score": bounded(F.col("return_zscore"), 4.0),
-        "x_volume_score": bounded(F.col("volume_zscore"), 4.0),
-        "x_trend": bounded(change("close", "sma_50"), 0.3),
-        "x_macd": bounded(F.try_divide("macd", "close"), 0.1),
-        "x_rsi": bounded(F.nullif("rsi_14", F.lit(0.0)) / 100 - 0.5, 0.5),
-        "x_band": bounded(F.col("bb_pct_rank") - 0.5, 0.5),
-        "x_volatility": bounded(F.col("vol_20d"), 1.5),
+
+def indicator_predictors(limits: Limits = INPUT_LIMITS) -> dict[str, Column]:
+    """The inputs that the indicators give, by name. Only those in ``limits`` are clipped."""
+    measures = {
+        "x_return": F.col("daily_return"),
+        "x_return_score": F.col("return_zscore"),
+        "x_volume_score": F.col("volume_zscore"),
+        "x_trend": change("close", "sma_50"),
+        "x_macd": F.try_divide("macd", "close"),
+        "x_rsi": F.nullif("rsi_14", F.lit(0.0)) / 100 - 0.5,
+        "x_band": F.col("bb_pct_rank") - 0.5,
+        "x_volatility": F.col("vol_20d"),
+    }
+    return {name: bounded(value, limits.get(name)) for name, value in measures.items()} | {
         "x_unchanged": (F.col("daily_return") == 0).cast("double"),
         "x_never_fell": ((F.col("losses") == 0) & (F.col("gains") > 0)).cast("double"),
     }
 
 
-def add_predictors(bars: DataFrame) -> DataFrame:
+def add_predictors(bars: DataFrame, limits: Limits = INPUT_LIMITS) -> DataFrame:
     """The bars on which every indicator is warm, with the :func:`indicator_predictors`."""
     warm = add_features(bars).where(F.col("bar_no") >= FIRST_WARM_BAR)
-    return warm.withColumns(indicator_predictors())
+    return warm.withColumns(indicator_predictors(limits))

@@ -6,6 +6,7 @@ fitted on it locally.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +23,10 @@ from candlemill.operators.series import CALENDAR, DAILY
 MIN_SPELL_DAYS = 20
 # How much likelier, as a logarithm, held-out days must be under two regimes than under one.
 MIN_EVIDENCE = 10.0
+# Each part of the stress counts with at most this z-score, so that one day makes no regime.
+SCORE_LIMIT = 3.0
 
 _HELD_OUT_BLOCK_DAYS = 40
-_SCORE_LIMIT = 3.0
 
 
 class Regimes(NamedTuple):
@@ -59,58 +61,68 @@ def daily_market(bars: DataFrame, max_move: float = ORDINARY_MOVE) -> DataFrame:
     )
 
 
-def label_regimes(bars: DataFrame, max_move: float = ORDINARY_MOVE) -> DataFrame:
+def label_regimes(
+    bars: DataFrame, max_move: float = ORDINARY_MOVE, score_limit: float = SCORE_LIMIT
+) -> DataFrame:
     """Each date's ``stress``, its ``turbulent_probability``, its ``regime`` and when that began.
 
-    If two lasting regimes explain held-out days no better than one, every day is calm. This
-    describes history with hindsight and is no trading signal.
+    ``model_status`` is ``two_regimes`` if two lasting ones explain held-out days better than one.
+    Otherwise it is ``one_regime`` and every day is calm, or ``too_short`` if the history cannot
+    tell, with a null probability and regime. Infinite limits clip nothing. This describes history
+    with hindsight and is no trading signal.
     """
     days = daily_market(bars, max_move).toArrow().sort_by("date")
-    stress = _stress(days)
+    stress = _stress(days, score_limit)
+    status, chances = turbulent_chances(stress)
     scored = (
         days.drop_columns(["common_move", "common_sign", "move_count"])
         .append_column("stress", pa.array(stress, from_pandas=True))
-        .append_column("turbulent_probability", pa.array(turbulent_chances(stress)))
+        .append_column("turbulent_probability", pa.array(chances, from_pandas=True))
     )
-    regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
+    is_turbulent = F.col("turbulent_probability") > 0.5
+    regime = F.when(is_turbulent, "turbulent").when(~is_turbulent, "calm")
     begins_spell = ~F.col("regime").eqNullSafe(CALENDAR.previous("regime"))
     return (
         bars.sparkSession.createDataFrame(scored)
         .withColumn("regime", regime)
         .withColumn("regime_since", F.when(begins_spell, F.col("date")))
         .withColumn("regime_since", F.max("regime_since").over(CALENDAR.so_far))
+        .withColumn("model_status", F.lit(status))
     )
 
 
-def turbulent_chances(stress: np.ndarray) -> np.ndarray:
-    """Each day's chance of the more stressed regime; all 0 unless held-out days bear out two."""
+def turbulent_chances(stress: np.ndarray) -> tuple[str, np.ndarray]:
+    """Which model held-out days bear out, and under it each day's chance of being turbulent."""
     in_first_fold = np.arange(len(stress)) // _HELD_OUT_BLOCK_DAYS % 2 == 0
     folds = np.where([in_first_fold, ~in_first_fold], stress, np.nan)
     if any(len(np.unique(fold)) < MIN_SPELL_DAYS for fold in folds):
-        return np.zeros(len(stress))
+        return "too_short", np.full(len(stress), np.nan)
     evidence = 0.0
     for training, held_out in (folds, folds[::-1]):
         single = Regimes(np.full(2, np.nanmean(training)), np.nanstd(training), np.full(2, 0.5))
         evidence += _smooth(held_out, _fit(training))[2] - _smooth(held_out, single)[2]
-    return _smooth(stress, _fit(stress))[0][:, 1] * (evidence > MIN_EVIDENCE)
+    if evidence > MIN_EVIDENCE:
+        return "two_regimes", _smooth(stress, _fit(stress))[0][:, 1]
+    return "one_regime", np.zeros(len(stress))
 
 
-def _stress(days: pa.Table) -> np.ndarray:
+def _stress(days: pa.Table, limit: float) -> np.ndarray:
     """How large moves were, and how far they and their signs went one way; NaN without a move."""
     count = days["move_count"].to_numpy()
     has_moves = count > 0
     stress = np.full(len(days), np.nan)
     if has_moves.any():
+        standardized = partial(_standardized, counts=count[has_moves], limit=limit)
         size, move, sign = (
-            _standardized(days[name].to_numpy()[has_moves], count[has_moves])
+            standardized(days[name].to_numpy()[has_moves])
             for name in ("move_size", "common_move", "common_sign")
         )
-        herding = (_standardized(np.abs(score), count[has_moves]) for score in (move, sign))
+        herding = (standardized(np.abs(score)) for score in (move, sign))
         stress[has_moves] = (size + sum(herding)) / 3
     return stress
 
 
-def _standardized(means: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _standardized(means: np.ndarray, counts: np.ndarray, limit: float) -> np.ndarray:
     """Z-scores that allow for a mean over few tickers varying more by chance alone."""
     distance = means - means.mean()
     terms = np.column_stack([np.ones(len(counts)), 1 / counts])
@@ -118,7 +130,7 @@ def _standardized(means: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(3):
         shares = np.linalg.lstsq(terms / variance[:, None], distance**2 / variance)[0]
         variance = terms @ np.maximum(shares, 0) + 1e-12
-    return (distance / np.sqrt(variance)).clip(-_SCORE_LIMIT, _SCORE_LIMIT)
+    return (distance / np.sqrt(variance)).clip(-limit, limit)
 
 
 def _fit(stress: np.ndarray) -> Regimes:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import is_weekday
 from candlemill.functions.numeric import change
-from candlemill.models.predictors import add_predictors, bounded, indicator_predictors
+from candlemill.models.predictors import (
+    INPUT_LIMITS,
+    Limits,
+    add_predictors,
+    bounded,
+    indicator_predictors,
+)
 from candlemill.operators.corporate_actions import company_histories
 from candlemill.operators.joins import join_by_date
 from candlemill.operators.ranking import top_per_key
@@ -20,6 +26,9 @@ from candlemill.operators.series import CALENDAR, DAILY
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
 
+# Training takes a larger monthly return for this one, so that a few takeovers do not set the model.
+OUTCOME_LIMIT = 0.3
+
 
 def rebalance_dates(bars: DataFrame) -> DataFrame:
     """Each month's last market day, with the next one as ``held_until``."""
@@ -31,7 +40,9 @@ def rebalance_dates(bars: DataFrame) -> DataFrame:
     )
 
 
-def month_end_candidates(bars: DataFrame, actions: DataFrame, rebalances: DataFrame) -> DataFrame:
+def month_end_candidates(
+    bars: DataFrame, actions: DataFrame, rebalances: DataFrame, input_limits: Limits = INPUT_LIMITS
+) -> DataFrame:
     """The tickers that traded on a month's last market day, with predictors and what came next.
 
     ``outcome`` is the return, with splits and dividends, to the ticker's last close of the next
@@ -42,22 +53,28 @@ def month_end_candidates(bars: DataFrame, actions: DataFrame, rebalances: DataFr
     ends_month = ~F.trunc(DAILY.following("date"), "month").eqNullSafe(month)
     trades_next_month = DAILY.following(month) == F.add_months(month, 1)
     outcome = F.when(trades_next_month, change(DAILY.following("close"), "close")).otherwise(0.0)
+    histories = company_histories(bars, actions).withColumn("ends_month", ends_month)
     month_ends = (
-        add_predictors(company_histories(bars, actions).withColumn("ends_month", ends_month))
+        add_predictors(histories, input_limits)
         .where("ends_month")
         .select(*BAR_KEY, *indicator_predictors(), outcome.alias("outcome"))
     )
     return join_by_date(month_ends, rebalances)
 
 
-def monthly_models(candidates: DataFrame, min_examples: int, ridge: float = 0.1) -> DataFrame:
+def monthly_models(
+    candidates: DataFrame,
+    min_examples: int,
+    ridge: float = 0.1,
+    outcome_limit: float | None = OUTCOME_LIMIT,
+) -> DataFrame:
     """Per date with ``min_examples`` before it, the ``coefficients`` of a ridge regression on them.
 
     A regression needs only sums of products, and those add up over months. One aggregate therefore
     trains every month's model. Products are centred within their month, so a model learns which
     tickers beat the others, not where the market went.
     """
-    terms = [*map(F.col, indicator_predictors()), bounded(F.col("outcome"), 0.3)]
+    terms = [*map(F.col, indicator_predictors()), bounded(F.col("outcome"), outcome_limit)]
     pairs = combinations_with_replacement(terms, 2)
     products = [F.covar_pop(*pair) * F.count("*") for pair in pairs]
     size = len(terms)
@@ -82,9 +99,14 @@ def monthly_models(candidates: DataFrame, min_examples: int, ridge: float = 0.1)
     )
 
 
-def pick_holdings(candidates: DataFrame, holdings: int, min_examples: int) -> DataFrame:
+def pick_holdings(
+    candidates: DataFrame,
+    holdings: int,
+    min_examples: int,
+    outcome_limit: float | None = OUTCOME_LIMIT,
+) -> DataFrame:
     """The ``holdings`` best-scored candidates of each month that has a model."""
-    models = materialize(monthly_models(candidates, min_examples))
+    models = materialize(monthly_models(candidates, min_examples, outcome_limit=outcome_limit))
     weights = F.col("coefficients")
     score = sum(weights[index] * F.col(name) for index, name in enumerate(indicator_predictors()))
     scored = join_by_date(candidates, models).withColumn("score", score)
@@ -111,20 +133,25 @@ def walk_forward(
     holdings: int = 20,
     cost: float = 0.001,
     min_examples: int = 50,
+    input_limits: Limits = INPUT_LIMITS,
+    outcome_limit: float | None = OUTCOME_LIMIT,
 ) -> DataFrame:
     """Each month, hold the model's best tickers in equal parts and pay ``cost`` per unit traded.
 
     Returns one row for every rebalance date, with the mean over all candidates as the benchmark.
     A month without candidates, or with under ``min_examples`` to learn from, is spent in cash.
+
+    ``input_limits`` and ``outcome_limit`` clip what the model sees, never a reported return. An
+    empty mapping and None turn them off.
     """
     weekday_bars = bars.where(is_weekday("date"))
     rebalances = materialize(rebalance_dates(weekday_bars))
-    candidates = materialize(month_end_candidates(weekday_bars, actions, rebalances))
+    candidates = materialize(month_end_candidates(weekday_bars, actions, rebalances, input_limits))
     field = candidates.groupBy("date").agg(
         F.count("*").alias("candidate_count"), F.avg("outcome").alias("benchmark_return")
     )
     portfolios = (
-        _add_carried_weight(pick_holdings(candidates, holdings, min_examples))
+        _add_carried_weight(pick_holdings(candidates, holdings, min_examples, outcome_limit))
         .groupBy("date")
         .agg(
             F.sort_array(F.collect_list("ticker")).alias("holdings"),
