@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlemill.execution import overridden
+from candlemill.execution import switched_on
 from candlemill.sources.scratch import materialize, materialized
 
 # The columns that tell documents apart and put them in order. Neither is ever null.
@@ -123,7 +123,7 @@ def expand_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Keep ``rows`` in shared storage, and free the shuffle files that went into making them."""
-    with overridden(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with switched_on(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows)
 
 
@@ -133,7 +133,7 @@ def scratch_tables() -> Iterator[Store]:
     with ExitStack() as tables:
 
         def store(rows: DataFrame) -> DataFrame:
-            with overridden(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+            with switched_on(rows.sparkSession, _RELEASE_SHUFFLES):
                 return tables.enter_context(materialized(rows))
 
         yield store
