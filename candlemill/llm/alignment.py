@@ -28,7 +28,7 @@ MAX_COMMON_PAIRS = 1 << 20
 
 _IDS = ("a_ids", "b_ids")
 _LINK_FIELDS = ("group", "a_index", "b_index", "a_id", "b_id", "start", "end")
-# What may follow an id in the text of the groups: the next id, B's side, the next group, or the end.
+# What may follow an id in the text of the groups: another, B's side, the next group, or nothing.
 _SEPARATORS = (",", "|", ";", "")
 
 
@@ -82,12 +82,11 @@ def align(docs: DataFrame, pair: TokenizerPair, carry: Carried = ("doc_id",)) ->
     before using several, so that texts are encoded once.
     """
 
-    def spell(text: bytes) -> tuple[bytes, bytes]:
-        both = pair.a.spell(text), pair.b.spell(text)
-        return both if text and all(both) else (b"", b"")
-
     def kernel(texts: list[bytes]) -> Iterable:
-        packed = [pa.array(side, pa.binary()) for side in zip(*map(spell, texts))]
+        spaced = [b" " + text for text in texts]
+        spelled = zip(texts, pair.a.spell(spaced), pair.b.spell(spaced))
+        usable = (both if text and all(both) else (b"", b"") for text, *both in spelled)
+        packed = [pa.array(side, pa.binary()) for side in zip(*usable)]
         merged = pair.merge(*packed)
         n_a, n_b = np.diff(merged.a.first), np.diff(merged.b.first)
         n_groups, n_links = merged.totals(merged.links.closes), np.diff(merged.first_link)

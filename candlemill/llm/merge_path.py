@@ -28,7 +28,7 @@ class Overlaps(NamedTuple):
 
 
 def cross_diagonals(a_ends: np.ndarray, b_ends: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-    """How many of the first ``diagonals[k]`` merged ends are A's. Of equal ends, A's comes first."""
+    """How many of the first ``diagonals[k]`` merged ends are A's. On a tie, A's is first."""
     low, high = np.maximum(diagonals - len(b_ends), 0), np.minimum(diagonals, len(a_ends))
     while len(searching := np.flatnonzero(low < high)):
         middle = (low[searching] + high[searching]) // 2

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +15,13 @@ from sentencepiece import SentencePieceProcessor
 from candlemill.llm import byte_bpe
 from candlemill.llm.corpus import as_text
 
-_SPACE_MARK = "▁"
-_WORD_GAP = re.compile(f"(?<=[^ {_SPACE_MARK}]) (?=.)", re.DOTALL)
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class Speller(NamedTuple):
-    """A tokenizer for use in tasks: the ids of a space and a text, and the bytes of every id."""
+    """A tokenizer for tasks: the ids of texts that begin with a space, and each id's bytes."""
 
-    encode: Callable[[bytes], np.ndarray]
+    encode: Callable[[list[bytes]], pa.ListArray]
     spellings: Broadcast
 
     @property
@@ -31,45 +29,53 @@ class Speller(NamedTuple):
         """The narrowest little-endian unsigned integer that holds every id."""
         return np.min_scalar_type(len(self.spellings.value) - 1).newbyteorder("<")
 
-    def spell(self, text: bytes) -> bytes | None:
-        """A text's ids, packed; None unless their bytes are exactly a space and the text."""
-        ids = self.encode(text)
-        tokens = self.spellings.value.take(ids)
-        spelled = pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], tokens), b"")[0]
-        return ids.astype(self.id_type).tobytes() if spelled.as_py() == b" " + text else None
+    def spell(self, texts: list[bytes]) -> list[bytes | None]:
+        """Each text's ids, packed; None unless their bytes are exactly the text."""
+        encoded = self.encode(texts)
+        ids, edges = encoded.values.to_numpy().astype(self.id_type), encoded.offsets.to_numpy()
+        tokens = pa.ListArray.from_arrays(edges, self.spellings.value.take(ids))
+        is_exact = pc.equal(pc.binary_join(tokens, b""), pa.array(texts)).to_pylist()
+        by_text = np.split(ids, edges[1:-1])
+        return [own.tobytes() if exact else None for own, exact in zip(by_text, is_exact)]
 
     def ends(self, ids: np.ndarray) -> np.ndarray:
         """The byte offset at which each token ends."""
         return np.cumsum(pc.binary_length(self.spellings.value).to_numpy()[ids], dtype=np.int32)
 
 
-def load_speller(spark: SparkSession, path: str, chunk_chars: int = byte_bpe.CHUNK_CHARS) -> Speller:
+def load_speller(spark: SparkSession, path: str) -> Speller:
     """Read a SentencePiece ``.model``, a ``.tiktoken`` rank file or a byte-level BPE ``.json``.
 
     The strings of special tokens are plain text. Only the vocabulary is broadcast.
     """
     if path.endswith(".model"):
-        return _piece_speller(spark, SentencePieceProcessor(model_file=path), chunk_chars)
+        return _piece_speller(spark, SentencePieceProcessor(model_file=path))
     read = byte_bpe.read_rank_file if path.endswith(".tiktoken") else byte_bpe.read_tokenizer_json
     ranks = read(path).ranks
-    encode_all = byte_bpe.text_encoder(spark, byte_bpe.Vocabulary(ranks, {}), chunk_chars)
     by_id = {rank: token for token, rank in ranks.items()}
     spellings = pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 1)])
-    return Speller(
-        lambda text: encode_all([b" " + text]).values.to_numpy(),
-        spark.sparkContext.broadcast(spellings),
-    )
+    encode = byte_bpe.text_encoder(spark, byte_bpe.Vocabulary(ranks, {}))
+    return Speller(encode, spark.sparkContext.broadcast(spellings))
 
 
-def _piece_speller(spark: SparkSession, model: SentencePieceProcessor, chunk_chars: int) -> Speller:
+def _piece_speller(spark: SparkSession, model: SentencePieceProcessor) -> Speller:
+    """Unless a piece can span two words, each distinct word of the texts is encoded only once."""
     spellings = [_piece_bytes(model, piece_id) for piece_id in range(len(model))]
     joins_words = any(b" " in piece.lstrip(b" ") for piece in spellings)
     shared = spark.sparkContext.broadcast(model)
 
-    def encode(text: bytes) -> np.ndarray:
-        chunks = [as_text(text)] if joins_words else _between_words(as_text(text), chunk_chars)
-        return np.concatenate([np.array(shared.value.encode(chunk), np.int32) for chunk in chunks])
+    def encode_whole(texts: list[bytes]) -> pa.ListArray:
+        # The model adds the first space itself.
+        ids = shared.value.encode([as_text(text[1:]) for text in texts], num_threads=1)
+        return pa.array(ids, pa.list_(pa.int32()))
 
+    def encode_by_word(texts: list[bytes]) -> pa.ListArray:
+        words = _words(texts)
+        distinct = words.values.dictionary_encode()
+        ids = encode_whole(distinct.dictionary.to_pylist()).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    encode = encode_whole if joins_words else encode_by_word
     return Speller(encode, spark.sparkContext.broadcast(pa.array(spellings)))
 
 
@@ -80,10 +86,13 @@ def _piece_bytes(model: SentencePieceProcessor, piece_id: int) -> bytes:
     return piece.replace(_SPACE_MARK, " ").encode()
 
 
-def _between_words(text: str, chunk_chars: int) -> Iterator[str]:
-    """Chunks that bound the model's memory. It adds back the space that each cut takes out."""
-    start = 0
-    while gap := _WORD_GAP.search(text, start + max(chunk_chars, 1)):
-        yield text[start : gap.start()]
-        start = gap.end()
-    yield text[start:]
+def _words(texts: list[bytes]) -> pa.ListArray:
+    """Each text's words with the spaces before them. A last, lone space stays with its word."""
+    joined, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    is_space = np.frombuffer(joined + b" ", np.uint8) == ord(" ")
+    is_cut = is_space & ~np.roll(is_space, 1)
+    is_cut[edges[1:] - 1], is_cut[edges] = False, True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, edges), words)

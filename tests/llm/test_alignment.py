@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from tests.support import records
 
 A_PATH, B_PATH = map(tokenizer_file, queries.ALIGNED_TOKENIZERS)
 TEXTS = [*ODD_TEXTS, "<s> a</s> <0x41> <unk>", "a ▁ mark", prose(1, 400), prose(1, 400)]
+TEXTS += ["".join(parts) for n in range(1, 6) for parts in product([" ", "the", "\n"], repeat=n)]
 
 boundaries = st.sets(st.integers(1, 59)).map(lambda ends: np.array([*sorted(ends), 60], np.int32))
 
@@ -81,7 +83,7 @@ def plain_report(texts):
 
 @pytest.fixture(scope="module")
 def pair(spark):
-    return TokenizerPair(load_speller(spark, A_PATH, 16), load_speller(spark, B_PATH, 16), 5)
+    return TokenizerPair(load_speller(spark, A_PATH), load_speller(spark, B_PATH), piece_steps=5)
 
 
 @given(boundaries, boundaries)
