@@ -3,13 +3,12 @@
 One suffix array of a whole corpus would have to pass through a sort of every byte. Here it is built
 in shards instead: :mod:`candlemill.llm.segments` brings together all suffixes that share their
 first ``min_bytes``, each cut off at the end of its segment, and leaves out those that share none.
+That settles exactly which bytes repeat. :mod:`candlemill.llm.repeat_index` lists the whole repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.corpus import (
     IDENTITY,
-    NULL_ID_RANK,
     Carried,
     Store,
     expand_counts,
@@ -32,9 +30,8 @@ from candlemill.llm.corpus import (
     whole_text,
     with_new_text,
 )
-from candlemill.llm.segments import CROWD_LIMIT, PLACE, SEGMENT_KEY, fetch_bytes, recurring_segments
-from candlemill.llm.suffix_arrays import TEXT_START, maximal_intervals, merge_spans
-from candlemill.operators.joins import salted_join
+from candlemill.llm.segments import CROWD_LIMIT, PLACE, SEGMENT_KEY, recurring_segments
+from candlemill.llm.suffix_arrays import TEXT_START, maximal_intervals
 from candlemill.operators.series import Series
 
 MIN_BYTES = 100
@@ -42,43 +39,10 @@ MIN_BYTES = 100
 _FIRST_PLACE = [f"first_{name}" for name in PLACE]
 _MEMBER_COLUMNS = (
     "anchor long, digest long, last_lane int, doc_rank long, text_hash long, start int, "
-    "fills_segment boolean, offset int, length int, n_occurrences long, "
+    "fills_segment boolean, is_outermost boolean, offset int, length int, n_occurrences long, "
     "first_doc_rank long, first_text_hash long, first_start int"
 )
 _SEGMENTS_PER_ARRAY = 1024
-# The n-th pass extends a repeat by up to the n-th power of this many bytes a side.
-_REACH = 16
-
-
-def repeat_groups(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_limit: int = CROWD_LIMIT
-) -> DataFrame:
-    """Maximal repeats of at least ``min_bytes`` bytes of UTF-8, with a row for every occurrence.
-
-    Returns ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start`` and ``is_first``.
-    No group can be extended to either side without losing an occurrence, and every string of
-    ``min_bytes`` that occurs twice lies in a group with exactly its occurrences. Groups nest: a
-    copied document is one, and a passage in it that also occurs elsewhere is another. A repeat
-    whose every ``min_bytes`` occur more often than it does may be left to those groups.
-
-    No repeat crosses documents. Null and short texts have no rows. A repeated row adds occurrences
-    at the same places, none of which is earlier than its twin.
-    """
-    with scratch_tables() as store:
-        members, occurrences = _scan(docs, min_bytes, crowd_limit, store)
-        located = _in_every_copy(members, occurrences)
-        named = located.withColumn("piece", F.xxhash64(*_FIRST_PLACE, "length"))
-        pieces = store(named.select("piece", "length", "n_occurrences", *PLACE, *_FIRST_PLACE))
-        return stored(
-            _made_maximal(pieces, docs, store).select(
-                F.col("piece").alias("group_id"),
-                "length",
-                "n_occurrences",
-                F.nullif("doc_rank", F.lit(NULL_ID_RANK)).alias("doc_id"),
-                "start",
-                _is_first().alias("is_first"),
-            )
-        )
 
 
 def remove_repeats(
@@ -94,25 +58,24 @@ def remove_repeats(
     exclusive ``end``) and the ``kept`` bytes. With ``whole_characters``, those lose what is left of
     any character that a cut went through. Strings are judged on the input, not on what remains. A
     null text is empty. Rows with the same id and text are one document, so they do not remove each
-    other.
+    other. Whole segments are taken as equal if 128 bits of hash are; all else compares bytes.
     """
     with scratch_tables() as store:
         members, occurrences = _scan(docs, min_bytes, crowd_limit, store)
         # A later copy of a segment goes as a whole, so shorter repeats matter only in the first.
         copied = _in_every_copy(members.where("fills_segment"), occurrences)
         later = copied.unionByName(members.where(~F.col("fills_segment"))).where(~_is_first())
-        spans = F.collect_list(F.struct("start", "length")).alias("spans")
-        by_document = stored(later.groupBy(*IDENTITY).agg(spans))
+        by_document = stored(_removed_runs(later))
 
     def kernel(rows: pa.StructArray) -> Iterator[tuple]:
         texts = rows.field("data").to_pylist()
-        return zip(*(_cut_out(*row, whole_characters) for row in zip(texts, rows.field("spans"))))
+        return zip(*(_cut_out(*row, whole_characters) for row in zip(texts, rows.field("runs"))))
 
     data = whole_text().cast("binary").alias("data")
     wrapped = docs.select(F.struct(*carry).alias("carried"), *identity(), data)
     return map_column(
         wrapped.join(by_document, IDENTITY, "left"),
-        F.struct("data", F.coalesce("spans", F.array()).alias("spans")),
+        F.struct("data", F.coalesce("runs", F.array()).alias("runs")),
         kernel,
         "n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
         ["carried.*"],
@@ -128,6 +91,13 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return with_new_text(cut, F.col("kept").cast("string"))
 
 
+def repeat_starts(docs: DataFrame, min_bytes: int, crowd_limit: int, store: Store) -> DataFrame:
+    """All places of each ``window`` that a maximal repeat may begin with, named by its first."""
+    members, occurrences = _scan(docs, min_bytes, crowd_limit, store)
+    located = _in_every_copy(members.where("is_outermost"), occurrences)
+    return located.select(F.struct(*_FIRST_PLACE).alias("window"), *PLACE).distinct()
+
+
 def _scan(
     docs: DataFrame, min_bytes: int, crowd_limit: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
@@ -153,75 +123,19 @@ def _is_first() -> Column:
     return F.struct(*PLACE) == F.struct(*_FIRST_PLACE)
 
 
-def _chains(pieces: DataFrame) -> DataFrame:
-    """Replace each run of pieces that recur in step by its first, with the run's ``length``."""
-    step = F.xxhash64(*IDENTITY, F.col("start") - F.col("first_start"))
-    described = pieces.groupBy("piece", *_FIRST_PLACE, "length").agg(
-        F.sum(step.cast("decimal(38, 0)")).alias("steps")
+def _removed_runs(spans: DataFrame) -> DataFrame:
+    """Each document's maximal runs. Spans merge as they stream by; only runs are gathered."""
+    in_text = Series(tuple(IDENTITY), ("start", "end"))
+    ended = spans.select(*PLACE, (F.col("start") + F.col("length")).alias("end"))
+    run = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("run")
+    return (
+        ended.withColumn("is_break", F.col("start") > F.max("end").over(in_text.earlier))
+        .withColumn("run_no", F.count_if("is_break").over(in_text.so_far))
+        .groupBy(*IDENTITY, "run_no")
+        .agg(run)
+        .groupBy(*IDENTITY)
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
     )
-    in_step = Series((*_FIRST_PLACE[:-1], "steps"), ("first_start", "length", "piece"))
-    start, end = F.col("first_start"), F.col("first_start") + F.col("length")
-    runs = (
-        described.withColumn("is_break", start > F.max(end).over(in_step.earlier))
-        .withColumn("run", F.count_if("is_break").over(in_step.so_far))
-        .groupBy(*in_step.keys, "run")
-        .agg(
-            F.min_by("piece", F.struct(*in_step.order)).alias("piece"),
-            (F.max(end) - F.min(start)).alias("length"),
-        )
-        .select("piece", "length")
-    )
-    return salted_join(pieces.drop("length"), runs, ["piece"], "doc_rank")
-
-
-def _made_maximal(pieces: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
-    """Extend pieces to both sides, through nested repeats, until their occurrences differ.
-
-    Those that meet are chained after every pass, so a long copy is not read once for each of them.
-    """
-    finished, reach = [], _REACH
-    while True:
-        chains = store(_chains(pieces))
-        margins = _shared_margins(chains, docs, reach)
-        left, right = F.col("left"), F.col("right")
-        extended = salted_join(chains, margins, ["piece"], "doc_rank").withColumns(
-            {
-                "start": F.col("start") - left,
-                "first_start": F.col("first_start") - left,
-                "length": F.col("length") + left + right,
-                "may_grow": F.greatest(left, right) == reach,
-            }
-        )
-        extended = store(extended.drop("left", "right"))
-        finished.append(extended.where(~F.col("may_grow")))
-        pieces, reach = extended.where("may_grow"), reach * _REACH
-        if pieces.isEmpty():
-            return _chains(reduce(DataFrame.unionByName, finished))
-
-
-def _shared_margins(chains: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
-    """The bytes, up to ``reach``, that a ``piece`` has in common to its ``left`` and ``right``.
-
-    Strings share what their smallest and their largest share. So the occurrences are aggregated
-    where they lie, and never gathered.
-    """
-    before = F.least("start", F.lit(reach))
-    is_left = F.col("is_left")
-    beside = chains.withColumn("is_left", F.explode(F.lit([True, False]))).select(
-        "piece",
-        "is_left",
-        *IDENTITY,
-        (F.col("start") + F.when(is_left, -before).otherwise(F.col("length"))).alias("start"),
-        F.when(is_left, before).otherwise(reach).alias("length"),
-    )
-    outwards = F.when(is_left, F.reverse(F.hex("data"))), F.when(~is_left, F.hex("data"))
-    extremes = F.array(*(F.array(F.min(digits), F.max(digits)) for digits in outwards))
-    sides = fetch_bytes(beside, docs).groupBy("piece").agg(extremes.alias("extremes"))
-
-    def kernel(rows: pa.ListArray) -> Iterator[list[int]]:
-        return ([len(commonprefix(two)) // 2 for two in side] for side in zip(*rows.to_pylist()))
-
-    return map_column(sides, F.col("extremes"), kernel, "`left` int, `right` int", ["piece"])
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,6 +166,7 @@ def _repeats_among(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     sizes = pc.binary_length(shard["data"]).to_numpy()
     heads = np.searchsorted(repeat, np.arange(len(repeats.length)))
     first = np.lexsort((start, text_hash, rank, repeat))[heads][repeat]
+    is_edge = np.append(shared, 0) < min_bytes
     return pa.record_batch(
         {
             "anchor": holders["anchor"],
@@ -261,6 +176,7 @@ def _repeats_among(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
             "text_hash": text_hash,
             "start": start.astype(np.int32),
             "fills_segment": repeats.length[repeat] == sizes[segment[member]],
+            "is_outermost": (is_edge[repeats.first] & is_edge[repeats.last + 1])[repeat],
             "offset": offset[member].astype(np.int32),
             "length": repeats.length[repeat].astype(np.int32),
             "n_occurrences": np.add.reduceat(weight[member], heads)[repeat],
@@ -305,11 +221,10 @@ def _enhanced_suffix_array(
     return order, np.append(0, shared), before[order]
 
 
-def _cut_out(data: bytes, spans: pa.ListScalar, whole_characters: bool) -> tuple:
-    if not len(spans):
+def _cut_out(data: bytes, runs: pa.ListScalar, whole_characters: bool) -> tuple:
+    if not len(runs):
         return len(data), [], data
-    starts, lengths = (column.to_numpy() for column in spans.values.flatten())
-    starts, ends = (edges.tolist() for edges in merge_spans(starts, starts + lengths))
+    starts, ends = (column.to_pylist() for column in runs.values.flatten())
     kept = [data[start:end] for start, end in zip([0, *ends], [*starts, len(data)])]
     if whole_characters:
         kept = [part.decode(errors="ignore").encode() for part in kept]

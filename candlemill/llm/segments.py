@@ -2,7 +2,8 @@
 
 A window is any ``min_bytes`` consecutive bytes. Its anchor is the smallest hash among the shorter
 grams inside it, so equal windows have equal anchors. Consecutive windows that choose the same gram
-form a segment. Only hashes and places are shuffled at first; bytes are fetched once for each
+form a segment. In a periodic run they keep choosing equal grams, and those share segments of a
+bounded length. Only hashes and places are shuffled at first; bytes are fetched once for each
 distinct segment whose anchor recurs.
 
 An anchor inside a common line has countless distinct segments. Those are cut again with longer
@@ -36,6 +37,7 @@ PLACE = [*IDENTITY, "start"]
 _STRETCH_KEY = [*IDENTITY, "origin"]
 _GRAM_SHARES = (0.32, 0.8, 1.0)
 _WINDOWS_AT_ONCE = 1 << 17
+_WINDOWS_OF_A_RUN = 64
 _BYTES_COMBINED = 16 << 20
 _COPIES_PER_LANE = 8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -96,14 +98,24 @@ def cut_text(data: bytes, gram: int, min_bytes: int) -> Iterator[np.ndarray]:
         chosen = hashes >> 24 << 24 | np.arange(len(hashes), dtype=np.uint64)
         for step in doubling_steps(1, min_bytes - gram + 1):
             chosen = np.minimum(chosen[:-step], chosen[step:])
-        edges = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1], [True]]))
-        starts, ends = edges[:-1], edges[1:] + (min_bytes - 1)
+        starts = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+        anchors = hashes[chosen[starts] & 0xFFFFFF].view(np.int64)
+        if (anchors[1:] == anchors[:-1]).any():
+            starts, anchors = _joined_in_runs(starts, anchors)
+        ends = np.append(starts[1:], len(chosen)) + (min_bytes - 1)
         contents = map(block.__getitem__, map(slice, starts.tolist(), ends.tolist()))
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
-        anchors = hashes[chosen[starts] & 0xFFFFFF].view(np.int64)
         yield np.array([anchors, digests, starts + offset, ends - starts])
 
 
+def _joined_in_runs(starts: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join neighbours with equal anchors, but not to the first, so that the anchor still recurs."""
+    is_first = np.append(True, anchors[1:] != anchors[:-1])
+    stretch = (starts - np.maximum.accumulate(starts * is_first)) // _WINDOWS_OF_A_RUN
+    stays = is_first | np.roll(is_first, 1) | (stretch != np.roll(stretch, 1))
+    return starts[stays], anchors[stays]
+
+
 def _whole_stretches(docs: DataFrame) -> DataFrame:
     data = whole_text().cast("binary").alias("data")
     return docs.select(*identity(), F.lit(0).alias("origin"), data)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,23 +23,23 @@ class Intervals(NamedTuple):
 def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, and what each of its suffixes shares with the one before.
 
-    Prefix doubling re-sorts only the suffixes that are still tied.
+    Prefix doubling re-sorts only the suffixes that are still tied. Memory is linear.
     """
     size = len(symbols)
-    order = np.argsort(symbols)
-    slots, keys = np.arange(size), symbols[order]
+    order = np.argsort(symbols).astype(np.int32)
+    slots, keys = np.arange(size, dtype=np.int32), symbols[order]
     rank = np.full(size + 1, -1, np.int32)
-    ranks = []
+    compared = 1
     while len(slots):
         is_head = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         rank[order[slots]] = np.maximum.accumulate(np.where(is_head[:-1], slots, 0))
         slots = slots[~(is_head[:-1] & is_head[1:])]
         tied = order[slots]
-        keys = rank[tied] * np.int64(size + 1) + rank[tied + (1 << len(ranks))]
-        ranks.append(rank.copy())
+        keys = rank[tied] * np.int64(size + 1) + rank[tied + compared]
+        compared *= 2
         resorted = np.argsort(keys)
         order[slots], keys = tied[resorted], keys[resorted]
-    return order, _common_prefixes(order, ranks)
+    return order, _common_prefixes(symbols, order)
 
 
 def maximal_intervals(shared: np.ndarray, before: np.ndarray, min_length: int) -> Intervals:
@@ -49,44 +51,46 @@ def maximal_intervals(shared: np.ndarray, before: np.ndarray, min_length: int) -
     """
     depth = np.where(shared >= min_length, shared, 0)
     is_turn = (before != np.roll(before, 1)) | (before == TEXT_START)
-    subtree = np.cumsum(depth == 0)
+    subtree = np.cumsum(depth == 0, dtype=np.int32)
     visited = np.flatnonzero(np.isin(subtree, subtree[is_turn & (depth > 0)]))
-    steps = zip(visited.tolist(), depth[visited].tolist(), is_turn[visited].tolist())
+    steps = zip(*map(memoryview, (visited, depth[visited], is_turn[visited])))
 
-    found = []
-    open_nodes = [(0, 0)]
+    # A text of one symbol has a node per suffix, all open at once, so they are kept unboxed.
+    found, open_lengths, open_firsts = array("i"), array("i", [0]), array("i", [0])
     previous = last_turn = -1
-    for slot, length, turns in (*steps, (len(depth), 0, False)):
+    for slot, length, turns in chain(steps, [(len(depth), 0, False)]):
         first = previous
-        while open_nodes[-1][0] > length:
-            closed_length, first = open_nodes.pop()
+        while open_lengths[-1] > length:
+            closed_length, first = open_lengths.pop(), open_firsts.pop()
             if last_turn > first:
-                found.append((closed_length, first, previous))
-        if open_nodes[-1][0] < length:
-            open_nodes.append((length, first))
+                found.extend((closed_length, first, previous))
+        if open_lengths[-1] < length:
+            open_lengths.append(length)
+            open_firsts.append(first)
         if turns:
             last_turn = slot
         previous = slot
-    return Intervals(*np.array(found, np.int64).reshape(-1, 3).T)
-
-
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal runs that spans cover, in order. Ends are exclusive, and touching spans merge."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return np.concatenate([starts[:1], starts[gaps + 1]]), np.concatenate([ends[gaps], ends[-1:]])
-
-
-def _common_prefixes(order: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
-    """Suffixes with equal ``ranks[k]`` share ``2**k`` symbols, which gives a length bit by bit."""
-    slots = np.arange(1, len(order))
-    reaching = []
-    for rank in ranks:
-        slots = slots[rank[order[slots]] == rank[order[slots - 1]]]
-        reaching.append(slots)
-    shared = np.zeros(len(order), np.int64)
-    for level in reversed(range(len(ranks))):
-        slots, rank = reaching[level], ranks[level]
-        goes_on = rank[order[slots] + shared[slots]] == rank[order[slots - 1] + shared[slots]]
-        shared[slots[goes_on]] += 1 << level
-    return shared
+    return Intervals(*np.frombuffer(found, np.intc).reshape(-1, 3).T)
+
+
+def _common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Compare only the neighbours whose left symbols differ (Karkkainen et al., 2009).
+
+    The match of any other pair ends where that of the pair to its left does. The compared prefixes
+    add up to ``2 n log n`` symbols at most, and are read in steps that together never exceed ``n``.
+    """
+    size = len(symbols)
+    own, other = order, np.insert(order, 0, size)[:size]
+    is_compared = (own == 0) | (other == 0) | (symbols[own - 1] != symbols[other - 1])
+    own, other = own[is_compared], other[is_compared]
+    match_ends = np.zeros(size, np.int32)
+    done = 0
+    while len(own):
+        offsets = np.arange(done, done + min(done + 1, size // len(own)), dtype=np.int32)
+        places = own[:, None] + offsets, other[:, None] + offsets
+        differs = np.not_equal(*(symbols.take(at, mode="clip") for at in places))
+        differs |= np.maximum(*places) >= size
+        match_ends[own] = own + done + differs.argmax(axis=1)
+        goes_on = ~differs.any(axis=1)
+        own, other, done = own[goes_on], other[goes_on], done + len(offsets)
+    return np.maximum.accumulate(match_ends)[order] - order

@@ -1,9 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 from candlemill.llm import queries
-from candlemill.llm.repetition import judge_repetition
+from candlemill.llm.repetition import _measure, judge_repetition
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose, sample_texts
 
 
@@ -75,6 +76,14 @@ def test_one_word_repeated_very_often(spark):
     assert (row["n_repeat_words"], row["longest_repeat"], row["kept"]) == (300_000, 299_999, False)
 
 
+def test_memory_is_linear_in_the_words_of_a_run():
+    tracemalloc.start()
+    _measure([b"a " * 2**17], 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * 2**17
+
+
 def test_the_report_on_the_samples_keeps_good_documents(spark, data_root):
     folder, texts = sample_texts(data_root)
     report = queries.repetition_rules(spark, folder)
