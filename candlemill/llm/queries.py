@@ -16,6 +16,7 @@ from candlemill.llm import alignment, byte_bpe, packing, pii, repeats, simhash,
 from candlemill.llm.corpus import scratch_tables, tokenizer_file
 from candlemill.llm.exact_dedup import find_exact_duplicates, without_whitespace
 from candlemill.llm.pii_rules import BASE_KINDS
+from candlemill.llm.repeat_index import index_repeats
 from candlemill.llm.repetition import judge_repetition
 from candlemill.llm.spellers import load_speller
 from candlemill.llm.token_counts import count_tokens
@@ -111,6 +112,16 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal repeat of 100 bytes or more, with all its occurrences, as a suffix array.
+
+    A row with a ``length`` is a repeat that occurs in ``n_occurrences`` slots from its own on.
+    """
+    suffixes, groups = index_repeats(read_corpus(spark, data_dir))
+    listed = suffixes.join(groups.withColumnRenamed("first_slot", "slot"), "slot", "left")
+    return listed.select("slot", "doc_id", "start", "length", "n_occurrences")
+
+
 def warc_revisits(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:

@@ -40,7 +40,8 @@ def with_names(rows: DataFrame, store: Store, lead: Column | None = None) -> Dat
     Values are sorted by a short ``lead``, by default their hash, and then by their bytes. The lead
     keeps the sort's sample and its comparisons small. It decides nothing else: two values get the
     same name exactly if their bytes are equal, and the names do not depend on the partitioning.
-    The copies of a frequent value spread over neighbouring ranges.
+    With the value itself as the lead, they follow byte order. The copies of a frequent value spread
+    over neighbouring ranges.
     """
     others = rows.drop("value").columns
     led = rows.withColumn("lead", F.xxhash64("value") if lead is None else lead)
@@ -77,15 +78,15 @@ def _rank_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         distinct = ranked.filter(is_new)
         edges = distinct if edges is None else pa.concat_batches([edges, distinct])
-        leads = edges["lead"].to_numpy()
-        edges = edges.filter((leads == leads[0]) | (leads == leads[-1]))
+        edges = edges.filter(pc.is_in(edges["lead"], edges["lead"].take([0, len(edges) - 1])))
         blanks = {name: pa.nulls(len(batch), batch[name].type) for name in ("value", "lead")}
-        yield _as_batch(ranked, blanks)
+        yield _with_columns(ranked, blanks)
     if edges is not None:
-        yield _as_batch(edges, {})
+        yield _with_columns(edges, {})
 
 
-def _as_batch(batch: pa.RecordBatch, replaced: dict[str, pa.Array]) -> pa.RecordBatch:
+def _with_columns(batch: pa.RecordBatch, replaced: dict[str, pa.Array]) -> pa.RecordBatch:
+    """A batch with some columns replaced, and all of them nullable."""
     return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | replaced)
 
 

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from candlemill.llm import queries
 from candlemill.llm.corpus import scratch_tables
-from candlemill.llm.repeats import remove_repeats, repeat_groups, without_repeats
-from candlemill.llm.segments import recurring_segments
+from candlemill.llm.repeat_index import index_repeats, repeat_groups
+from candlemill.llm.repeats import remove_repeats, without_repeats
+from candlemill.llm.segments import cut_text, recurring_segments
 from candlemill.llm.suffix_arrays import TEXT_START, maximal_intervals, sort_suffixes
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose, sample_texts
 from tests.support import records
@@ -93,6 +94,22 @@ def test_removal_equals_brute_force_on_a_tiny_alphabet(spark, length, crowd_limi
     assert removal(spark, texts, length, crowd_limit) == plain_removal(texts, length)
 
 
+@pytest.mark.parametrize("period", ["-", "ab", "a ", "0123456789" * 3 + "x"])
+def test_a_run_makes_few_segments_of_bounded_length(period):
+    data = (period * 300_000).encode()[:300_000]
+    *_, starts, lengths = np.concatenate(list(cut_text(data, 32, 100)), axis=1)
+    assert len(starts) < len(data) / 60 and lengths.max() < 200
+    assert [*starts, len(data) - 99] == [0, *(starts + lengths - 99)]
+
+
+def test_all_but_the_first_period_of_a_very_long_run_goes(spark):
+    periods = ["-", "ab", "a "]
+    assert removal(spark, [period * 2_000_000 for period in periods]) == [
+        ([{"start": len(period), "end": len(period) * 2_000_000}], period.encode())
+        for period in periods
+    ]
+
+
 def test_a_line_in_every_document_leaves_no_anchor_crowded(spark):
     texts = [f"{prose(n, 30)} {prose(0, 25)} {prose(-n - 0.5, 30)}" for n in range(1, 200)]
     with scratch_tables() as store:
@@ -153,7 +170,25 @@ def test_a_copy_is_one_group_around_the_passages_nested_in_it(spark):
     ]
 
 
-def test_groups_are_maximal_and_hold_every_repeated_window(spark):
+def test_a_copy_is_found_although_all_its_parts_occur_more_often(spark):
+    text = random.Random(1).randbytes(200).hex()
+    assert places_by_group(spark, [text, text, text[:300], text[100:]]) == [
+        (200, [(0, 100), (1, 100), (2, 100), (3, 0)]),
+        (300, [(0, 0), (1, 0), (2, 0)]),
+        (300, [(0, 100), (1, 100), (3, 0)]),
+        (400, [(0, 0), (1, 0)]),
+    ]
+
+
+def test_the_index_of_a_run_is_linear_and_a_repeated_row_counts_once(spark):
+    suffixes, groups = index_repeats(documents(spark, [(None, "ab" * 4_000)] * 2), block_slots=900)
+    assert suffixes.where("doc_id IS NULL").count() == suffixes.count() == 3_951
+    assert sorted(groups.select("length", "n_occurrences").collect()) == [
+        (length, (8_000 - length) // 2 + 1) for length in range(100, 8_000, 2)
+    ]
+
+
+def test_groups_are_exactly_the_maximal_repeats(spark):
     rng, length = random.Random(4), 12
     texts = ["".join(rng.choices("\0ab", [1, 6, 2], k=rng.randint(0, 70))) for _ in range(30)]
     texts += [texts[3], texts[5][9:], "a" * 40]
@@ -169,11 +204,10 @@ def test_groups_are_maximal_and_hold_every_repeated_window(spark):
         return next(map(widest, as_often), string)
 
     repeated = [string for string, found in places.items() if len(found) > 1]
-    groups = places_by_group(spark, texts, length)
+    groups = places_by_group(spark, texts, length, 4, 7)
     strings = [texts[n][start : start + size] for size, ((n, start), *_) in groups]
     assert [found for _, found in groups] == [places[string] for string in strings]
-    assert len(set(strings)) == len(strings) and set(strings) <= set(map(widest, repeated))
-    assert set(strings) >= {widest(string) for string in repeated if len(string) == length}
+    assert sorted(strings) == sorted(set(map(widest, repeated)))
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", prose(1, 50)]])
