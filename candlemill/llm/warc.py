@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import re
 from collections.abc import Iterable, Iterator
 from datetime import datetime
+from functools import partial, reduce
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.functions.dates import in_utc
-from candlemill.llm.corpus import PORTION_BYTES, portions, scratch_tables, stored, whole_text
+from candlemill.llm.corpus import PORTION_BYTES, Store, portions, scratch_tables, stored, whole_text
 from candlemill.llm.warc_format import Record, digest_of, http_head, pack_record, parse_records
-from candlemill.operators.joins import salted_join
-from candlemill.sources.filesystem import list_names, literal_path, move
+from candlemill.operators.joins import join_lookup, salted_join
+from candlemill.sources.filesystem import literal_path
+from candlemill.sources.named_files import is_published, published_folder, write_named_files
 
-# A task holds one archive at a time, when it writes and when it reads.
+# A task that reads holds one archive at a time.
 ARCHIVE_BYTES = 32 << 20
 
 RECORD_COLUMNS = (
@@ -41,33 +43,30 @@ def write_archives(
     min_bytes: int = 0,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Write a record for each row's ``page_id``, ``url`` and ``html`` to a new ``folder``.
+    """Write a record for each row's ``page_id``, ``url`` and ``html`` to archives in ``folder``.
 
     Of pages with the same payload of at least ``min_bytes``, the one with the largest id is the
     response and the others revisit it. Null ids come lowest, the URL breaks ties, and of a repeated
     row only one copy is the response. Null HTML is an empty payload, and a page without a URL gets
     a URN. Other columns are not read.
 
-    Only headers are shuffled by digest. A payload moves once, by its own page, so a payload that
-    most pages share is spread like any other.
+    Only headers are shuffled by digest, and revisits are written from them alone. A payload moves
+    once at most, by its own page, so one that most pages share is spread like any other. Tasks
+    write the files, which are published together at the end; a failed write can be run again.
     """
     date = in_utc(captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for part in portions(batch) for row in part.to_pylist())
-        for archive in _archives((_record(row, date) for row in rows), date, archive_bytes):
-            yield pa.record_batch({"archive": pa.array([archive], pa.binary())})
+        for number, chunk in _archives((_record(row, date) for row in rows), date, archive_bytes):
+            name = f"part-{TaskContext.get().partitionId():05d}-{number:04d}.warc.gz"
+            yield pa.record_batch({"file_name": [name], "content": pa.array([chunk], pa.binary())})
 
-    # Spark has no binary writer, but its text writer copies bytes and commits a task's files only
-    # if the task succeeds. The line end that it adds is the zero byte that each archive lacks.
     with scratch_tables() as store:
-        captures = _captures(pages)
-        archives = _with_originals(captures, store(captures.drop("payload")), min_bytes)
-        lines = archives.mapInArrow(write, "archive binary").select(F.col("archive").cast("string"))
-        lines.write.options(lineSep="\0", maxRecordsPerFile=1, compression="none").text(folder)
-    for name in list_names(pages.sparkSession, folder, "part-"):
-        archive_name = name.removesuffix(".txt") + ".warc.gz"
-        move(pages.sparkSession, f"{folder}/{name}", f"{folder}/{archive_name}")
+        records = _records(_captures(pages), min_bytes, store)
+        # In a fixed order, a task that is run again makes the same files.
+        in_order = records.sortWithinPartitions("capture", "copy")
+        write_named_files(in_order.mapInArrow(write, "file_name string, content binary"), folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +74,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     The columns are :data:`RECORD_COLUMNS`. A response's digest is computed from its payload. A
     revisit has the digest that it declares, and a null payload. A damaged archive fails the job.
+    A folder with neither a finished :func:`write_archives` nor files of its own is refused.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 
@@ -90,8 +90,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    return files.load(literal_path(folder)).select("content").mapInArrow(read, RECORD_COLUMNS)
+    is_ours = is_published(spark, folder)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
+    files = reader.load(literal_path(published_folder(spark, folder) if is_ours else folder))
+    if not is_ours and files.isEmpty():
+        raise FileNotFoundError(f"No finished archives at {folder}")
+    return files.select("content").mapInArrow(read, RECORD_COLUMNS)
 
 
 def resolve_revisits(records: DataFrame, with_payloads: bool = False) -> DataFrame:
@@ -130,24 +134,26 @@ def _captures(pages: DataFrame) -> DataFrame:
     return described.withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
 
 
-def _with_originals(captures: DataFrame, headers: DataFrame, min_bytes: int) -> DataFrame:
-    """Captures with either their ``payload`` or the ``original`` that holds it."""
-    latest = F.max(F.struct("page_id", "url", "capture")).alias("original")
-    shareable = headers.where(F.col("payload_bytes") >= min_bytes)
-    originals = shareable.groupBy("digest").agg(latest, F.count("*").alias("captures"))
-    duplicates = salted_join(headers, originals.where("captures > 1"), ["digest"], "capture")
-    links = duplicates.groupBy("capture").agg(F.first("original").alias("original"))
-    copy = F.row_number().over(Window.partitionBy("capture").orderBy("capture")) - 1
-    numbered = captures.join(links, "capture", "left").withColumn("copy", copy)
-    is_response = F.col("original").isNull() | (
-        (F.col("original.capture") == F.col("capture")) & (F.col("copy") == 0)
-    )
-    return numbered.withColumns(
-        {
-            "payload": F.when(is_response, F.col("payload")),
-            "original": F.when(~is_response, F.col("original")),
-        }
-    )
+def _records(captures: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+    """Captures with either their ``payload`` or the ``original`` that holds it.
+
+    ``copy`` tells the records of a repeated row apart, and is 0 where others may refer to one.
+    """
+    is_shareable = F.col("payload_bytes") >= min_bytes
+    shareable, copy = captures.where(is_shareable), F.monotonically_increasing_id() + 1
+    headers = store(shareable.drop("payload").withColumn("copy", copy))
+    latest = F.max(F.struct("page_id", "url", "capture", "copy")).alias("original")
+    originals = headers.groupBy("digest").agg(latest, F.count("*").alias("captures"))
+    shared = store(originals.where("captures > 1").drop("captures"))
+    duplicates = join_lookup(headers, shared, ["digest"], "copy")
+    revisits = store(duplicates.where("copy != original.copy"))
+
+    revisited = store(revisits.where("capture != original.capture").select("capture").distinct())
+    responses = shareable.dropDuplicates(["capture"]).join(revisited, "capture", "left_anti")
+    parts = [responses.withColumn("copy", F.lit(0)), revisits]
+    if min_bytes > 0:
+        parts.append(captures.where(~is_shareable).withColumn("copy", copy))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _record_id(*parts: object) -> str:
@@ -180,10 +186,12 @@ def _record(page: dict, date: str) -> bytes:
     return pack_record(fields, http_head(page["payload_bytes"]) + (page["payload"] or b""))
 
 
-def _archives(records: Iterable[bytes], date: str, archive_bytes: int) -> Iterator[bytearray]:
-    """Records gathered into archives, each without its last byte, which is zero."""
+def _archives(
+    records: Iterable[bytes], date: str, archive_bytes: int
+) -> Iterator[tuple[int, bytearray]]:
+    """Records gathered into archives: chunks of them, each with the number of its archive."""
     records = iter(records)
-    for first in records:
+    for number, first in enumerate(records):
         fields = {
             "WARC-Type": "warcinfo",
             "WARC-Record-ID": _record_id(date, digest_of(first)),
@@ -191,14 +199,13 @@ def _archives(records: Iterable[bytes], date: str, archive_bytes: int) -> Iterat
             "Content-Type": "application/warc-fields",
         }
         about = b"software: candlemill\r\nformat: WARC File Format 1.1\r\n"
-        archive = bytearray(pack_record(fields, about) + first)
-        while len(archive) < archive_bytes and (record := next(records, None)):
-            archive += record
-        # A gzip member ends in its size, top byte last, so only one of over 16 MB needs this.
-        if archive[-1]:
-            archive += gzip.compress(b"", mtime=0)
-        archive.pop()
-        yield archive
+        chunk, passed_on = bytearray(pack_record(fields, about) + first), 0
+        while passed_on + len(chunk) < archive_bytes and (record := next(records, None)):
+            if len(chunk) > PORTION_BYTES:
+                yield number, chunk
+                chunk, passed_on = bytearray(), passed_on + len(chunk)
+            chunk += record
+        yield number, chunk
 
 
 def _row(record: Record) -> dict:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from candlemill.llm import queries
+from candlemill.llm import queries, warc
 from candlemill.llm.warc import read_archives, resolve_revisits, write_archives
 from candlemill.llm.warc_format import parse_records
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
@@ -55,6 +55,23 @@ def test_null_and_repeated_rows_each_get_a_record_of_their_own(spark, tmp_path):
     assert len({row["record_id"] for row in found}) == 5
 
 
+def test_a_failed_write_is_refused_by_readers_and_can_be_run_again(spark, tmp_path, monkeypatch):
+    rows, archives = [(n, "u", prose(n, 50)) for n in range(250)], warc._archives
+
+    def failing_at_the_fourth(*arguments):
+        for number, chunk in archives(*arguments):
+            if number == 3:
+                raise OSError("storage went away")
+            yield number, chunk
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="storage went away"):
+        patch.setattr(warc, "_archives", failing_at_the_fourth)
+        archive(spark, tmp_path, rows, archive_bytes=3_000)
+    with pytest.raises(FileNotFoundError, match="No finished archives"):
+        read_archives(spark, str(tmp_path))
+    assert len(archive(spark, tmp_path, rows, archive_bytes=3_000)) == 250
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert archive(spark, tmp_path / "out", []) == []
 
@@ -63,7 +80,7 @@ def test_files_are_one_gzip_member_per_record_and_hold_a_payload_once(spark, tmp
     pages = ["<b>twice</b>", "<b>twice</b>", "<p>" * 6_000_000]
     archive(spark, tmp_path / "out", [(n, "u", html) for n, html in enumerate(pages)])
     members = []
-    for file in (tmp_path / "out").glob("*.warc.gz"):
+    for file in (tmp_path / "out").glob("*/*.warc.gz"):
         rest = file.read_bytes()
         while rest:
             reader = zlib.decompressobj(31)
