@@ -6,22 +6,28 @@ neighbours. With two tags, that one number is all that a transition matrix adds
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+from candlemill.llm.lbfgs import minimize
+
 # Beyond this score the odds make no difference to a double, and their products could overflow.
 _SCORE_LIMIT = 80.0
+# Neighbours' weights cost this much more, so they explain only what a token's own features cannot.
+_NEIGHBOUR_PENALTY = 20
 
 
 class Chains(NamedTuple):
-    """Tokens, as rows of ``features`` (indexes of weights), and whether each ``starts`` a chain."""
+    """Tokens, as rows of ``features`` (indexes of weights), and whether each ``starts`` a chain.
+
+    A row of ``lent`` has the features that such a token gives to the one after and the one before.
+    """
 
     features: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
+    lent: np.ndarray | None = None
 
 
 class Parameters(NamedTuple):
@@ -33,7 +39,12 @@ class Parameters(NamedTuple):
 
     def emissions(self, chains: Chains) -> np.ndarray:
         """The score of tagging each token."""
-        return (self.weights[chains.features].sum(axis=1) + self.bias)[chains.rows]
+        scores = (self.weights[chains.features].sum(axis=1) + self.bias)[chains.rows]
+        if chains.lent is not None:
+            to_next, to_previous = self.weights[chains.lent.T]
+            scores[1:] += to_next[chains.rows[:-1]] * ~chains.starts[1:]
+            scores[:-1] += to_previous[chains.rows[1:]] * ~chains.starts[1:]
+        return scores
 
 
 class Marginals(NamedTuple):
@@ -63,6 +74,12 @@ def fit(chains: Chains, tags: np.ndarray, feature_count: int, penalty: float) ->
     """The parameters under which ``tags`` are likeliest, less a ``penalty`` on their squares."""
     tagged_pairs = np.count_nonzero(tags[:-1] & tags[1:] & ~chains.starts[1:])
     penalties = np.append(np.full(feature_count, penalty), [penalty / 100, penalty])
+    borrowers = borrowed = np.zeros(0, int)
+    if chains.lent is not None:
+        penalties[chains.lent] = penalty * _NEIGHBOUR_PENALTY
+        firsts = np.flatnonzero(~chains.starts[1:])
+        borrowers = np.append(firsts + 1, firsts)
+        borrowed = np.append(*(chains.lent[chains.rows[firsts + side], side] for side in (0, 1)))
 
     def loss(values: np.ndarray) -> tuple[float, np.ndarray]:
         parameters = Parameters(values[:-2], *values[-2:])
@@ -72,6 +89,7 @@ def fit(chains: Chains, tags: np.ndarray, feature_count: int, penalty: float) ->
         by_feature = np.bincount(
             chains.features.ravel(), np.repeat(excess, chains.features.shape[1]), feature_count
         )
+        by_feature += np.bincount(borrowed, (expected.tagged - tags)[borrowers], feature_count)
         slope = np.append(by_feature, [excess.sum(), expected.both_tagged.sum() - tagged_pairs])
         score = emissions[tags].sum() + min(parameters.coupling, _SCORE_LIMIT) * tagged_pairs
         value = expected.log_partition - score + (penalties * values**2).sum() / 2
@@ -79,7 +97,7 @@ def fit(chains: Chains, tags: np.ndarray, feature_count: int, penalty: float) ->
 
     start = np.zeros(feature_count + 2)
     start[-2] = np.log((tags.sum() + 1) / (len(tags) + 2))
-    best = _minimize(loss, start)
+    best = minimize(loss, start)
     return Parameters(best[:-2], *best[-2:])
 
 
@@ -99,37 +117,3 @@ def _pass_messages(odds: np.ndarray, bond: np.ndarray) -> np.ndarray:
         known[following] = updated
         moved = following[has_moved & (following < len(bond))]
     return known
-
-
-def _minimize(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 60
-) -> np.ndarray:
-    """L-BFGS with a backtracking line search."""
-    value, slope = loss(point)
-    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=6)
-    scale = 1 / max(np.abs(slope).max(), 1)
-    for _ in range(steps):
-        direction, shares = -slope, []
-        for moved, bent, curvature in reversed(history):
-            shares.append(_dot(moved, direction) / curvature)
-            direction -= shares[-1] * bent
-        direction *= scale
-        for moved, bent, curvature in history:
-            direction += (shares.pop() - _dot(bent, direction) / curvature) * moved
-        if -_dot(slope, direction) < 1e-6 * max(value, 1e-3):
-            break
-        for _ in range(40):
-            new_value, new_slope = loss(point + direction)
-            if new_value <= value + 1e-4 * _dot(slope, direction):
-                break
-            direction /= 2
-        bent = new_slope - slope
-        if (curvature := _dot(direction, bent)) > 0:
-            history.append((direction, bent, curvature))
-            scale = curvature / _dot(bent, bent)
-        point, value, slope = point + direction, new_value, new_slope
-    return point
-
-
-def _dot(one: np.ndarray, other: np.ndarray) -> float:
-    return np.einsum("i,i", one, other)

@@ -2,6 +2,7 @@
 
 No word of a clean document is toxic. A word of a toxic one is, if it has a cue: a spelling or stem
 that is far more frequent in toxic documents, and beyond what chance explains among all those tried.
+Two neighbours that are harmless alone can be such a cue together.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from candlemill.llm.word_features import PREFIX_LENGTHS, read_words
 MIN_LIFT = 15
 # One document vouches for a stem with at most this many different words.
 MAX_USES = 3
+# A wrong pair would taint two ordinary words, so its test is this many times as strict.
+_CAUTION_ON_PAIRS = 100
 
 # Two texts are taken for near copies if this many of their MinHash values agree.
 _SKETCH_SIZE = 6
@@ -81,9 +84,39 @@ def label_words(texts: list[str], is_toxic_text: np.ndarray) -> LabelledWords:
         )
         has_cue |= _stands_out(toxic, clean)[cue]
     suspect = has_cue[spelling]
+    suspect |= _in_phrases(owner, spelling, ~suspect, is_witness, is_toxic_text[owner])
     return LabelledWords(owner, spelling, spellings, suspect & is_toxic_text[owner], suspect)
 
 
+def _in_phrases(
+    owner: np.ndarray,
+    spelling: np.ndarray,
+    is_harmless: np.ndarray,
+    is_witness: np.ndarray,
+    in_toxic_text: np.ndarray,
+) -> np.ndarray:
+    """Which words belong to a pair of harmless neighbours that stands out."""
+    pairs = spelling[:-1].astype(np.int64) << 32 | spelling[1:]
+    is_pair = is_harmless[:-1] & is_harmless[1:] & (owner[:-1] == owner[1:])
+
+    def texts_per_pair(in_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counted = is_pair & is_witness[1:] & in_class[1:]
+        by_text = np.split(pairs[counted], np.flatnonzero(np.diff(owner[1:][counted])) + 1)
+        return np.unique_counts(np.concatenate([np.unique(own) for own in by_text]))
+
+    (candidates, toxic), (others, counts) = map(texts_per_pair, (in_toxic_text, ~in_toxic_text))
+    _, as_candidate, as_other = np.intersect1d(candidates, others, True, return_indices=True)
+    clean = np.zeros(len(candidates))
+    clean[as_candidate] = counts[as_other]
+    # One last entry stands for all pairs that only clean texts have.
+    uses = np.append(toxic, 0), np.append(clean, counts.sum() - clean.sum())
+    stands_out = _stands_out(*uses, tried=np.count_nonzero(is_pair) * _CAUTION_ON_PAIRS)
+    firsts = np.flatnonzero(is_pair & np.isin(pairs, candidates[stands_out[:-1]]))
+    in_phrase = np.zeros(len(owner), bool)
+    in_phrase[firsts] = in_phrase[firsts + 1] = True
+    return in_phrase
+
+
 def _read_in_portions(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owners, rows, tables = [], [], []
     for first in range(0, max(len(texts), 1), _TEXTS_AT_ONCE):
@@ -108,8 +141,8 @@ def _near_copies(owner: np.ndarray, word_hashes: np.ndarray, text_count: int) ->
     return seen_before >= _SHARED_BY_COPIES
 
 
-def _stands_out(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """A likelihood-ratio test of each cue's uses, corrected for the number that recur."""
+def _stands_out(toxic: np.ndarray, clean: np.ndarray, tried: int | None = None) -> np.ndarray:
+    """A likelihood-ratio test of each cue's uses, corrected for those ``tried``, or that recur."""
     if not (toxic.any() and clean.any()):
         return np.zeros(len(toxic), bool)
     share = toxic.sum() / (toxic.sum() + clean.sum())
@@ -118,5 +151,5 @@ def _stands_out(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         count * np.log(np.maximum(count, 1) / (uses * expected))
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
-    tried = np.count_nonzero(uses > 1) + 1
+    tried = tried or np.count_nonzero(uses > 1) + 1
     return (toxic / share >= MIN_LIFT * clean / (1 - share)) & (evidence > np.log(tried))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,9 @@ from candlemill.sources.filesystem import literal_path
 
 THRESHOLD = 0.5
 
-# A score rests on this many words, so that faint doubts do not add up over a long text.
-_DECIDING_WORDS = 5
 # With these, it takes one, two or three toxic words to reach the threshold.
 _IMPACTS = (1.0, 0.4, 0.25)
+_DISCOUNTS = (0.05, 0.1, 0.2, 0.4, 0.0)
 # Training reads stretches of this many words, some for their cues and some at random.
 _STRETCH_WORDS = 8
 _TEXTS_AT_ONCE = 128
@@ -45,29 +45,31 @@ class Tagger(NamedTuple):
     """The hashes of the features that were seen in training, and the field over them.
 
     ``impact`` is the chance that one toxic word makes its document toxic. It is below 1 where the
-    labels show that such words also occur innocently.
+    labels show that such words also occur innocently. A longer text has more faint doubts, so each
+    word's odds are raised to the power ``1 + discount * ln(words)``. Both are fitted to the labels.
     """
 
     features: np.ndarray
     parameters: crf.Parameters
     impact: float = 1.0
+    discount: float = 0.0
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the tagger to a new folder, as Parquet."""
-        weights, *scalars = (*self.parameters, self.impact)
+        weights, *scalars = (*self.parameters, self.impact, self.discount)
         row = (self.features.view(np.int64).tolist(), weights.tolist(), *map(float, scalars))
         columns = (
             "features array<long>, weights array<double>, bias double, coupling double, "
-            "impact double"
+            "impact double, discount double"
         )
         spark.createDataFrame([row], columns).coalesce(1).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Tagger:
         """Read what :meth:`save` wrote."""
-        features, weights, *rest, impact = spark.read.parquet(literal_path(folder)).first()
+        features, weights, *scalars = spark.read.parquet(literal_path(folder)).first()
         hashes = np.array(features, np.int64).view(np.uint64)
-        return cls(hashes, crf.Parameters(np.array(weights), *rest), impact)
+        return cls(hashes, crf.Parameters(np.array(weights), *scalars[:2]), *scalars[2:])
 
 
 def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Tagger:
@@ -85,28 +87,28 @@ def train_tagger(docs: DataFrame, labels: DataFrame, training: Training = Traini
     spellings, rows = np.unique(words.spelling[chosen], return_inverse=True)
     features, indexes = np.unique(words.spellings[spellings], return_inverse=True)
     starts = (np.diff(chosen, prepend=-2) > 1) | (np.diff(words.owner[chosen], prepend=-1) != 0)
-    chains = crf.Chains(indexes.reshape(len(spellings), -1), rows, starts)
+    chains = _chains(indexes.reshape(len(spellings), -1), rows, starts)
     parameters = crf.fit(chains, words.is_toxic[chosen], len(features), training.penalty)
-    return Tagger(features, parameters, _fit_impact(features, parameters, texts, is_toxic))
+    return Tagger(features, parameters, *_fit_pooling(features, parameters, texts, is_toxic))
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger, carry: Carried = ("doc_id",)) -> DataFrame:
     """The ``carry`` columns, a ``score`` from 0 to 1, toxic ``spans`` and a ``predicted`` label.
 
-    Only the text is an input. The score is the chance that any of its five most suspect words, by
-    their marginals, makes it toxic. Spans are runs of words that are likelier toxic than not, as
-    ``start`` and exclusive ``end`` in code points. A null or wordless text scores 0. Rows are
-    independent and there is no shuffle; :class:`Training` bounds the tagger, which is broadcast.
+    Only the text is an input. The score is the chance that any of its words, by their marginals,
+    makes it toxic. Spans are runs of words that are likelier toxic than not, as ``start`` and
+    exclusive ``end`` in code points. A null or wordless text scores 0. Rows are independent and
+    there is no shuffle; :class:`Training` bounds the tagger, which is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         (pd.Index(tagger.features), *tagger.parameters)
     )
-    impact = tagger.impact
+    pooling = tagger.impact, tagger.discount
 
     def kernel(texts: list[bytes]) -> tuple:
         known, *parameters = shared.value
         words, chances = _tag(list(map(as_text, texts)), known, crf.Parameters(*parameters))
-        scores = _score(_most_suspect(words, chances, len(texts)), impact)
+        scores = _scores(words, chances, len(texts), *pooling)
         return scores, _spans(words, chances, len(texts))
 
     outputs = "score double, spans array<struct<start: long, end: long>>"
@@ -129,39 +131,41 @@ def _choose_stretches(words: LabelledWords, max_words: int) -> np.ndarray:
     return np.flatnonzero(np.isin(stretch, np.append(cued, plain)))
 
 
-def _fit_impact(
+def _fit_pooling(
     features: np.ndarray, parameters: crf.Parameters, texts: list[str], is_toxic: np.ndarray
-) -> float:
-    known = pd.Index(features)
-    portions = (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))
-    suspects = np.concatenate(
-        [_most_suspect(*_tag(portion, known, parameters), len(portion)) for portion in portions]
-    )
-    errors = [((_score(suspects, impact) - is_toxic) ** 2).sum() for impact in _IMPACTS]
-    # The highest impact that is within one document of the best.
-    return next(impact for impact, error in zip(_IMPACTS, errors) if error < min(errors) + 1)
+) -> tuple[float, float]:
+    """The first impact and discount whose squared error is within one document of the least."""
+    known, choices = pd.Index(features), list(product(_IMPACTS, _DISCOUNTS))
+    errors = np.zeros(len(choices))
+    for first in range(0, len(texts), _TEXTS_AT_ONCE):
+        portion = slice(first, first + _TEXTS_AT_ONCE)
+        tagged, labels = _tag(texts[portion], known, parameters), is_toxic[portion]
+        errors += [((_scores(*tagged, len(labels), *each) - labels) ** 2).sum() for each in choices]
+    return choices[np.argmax(errors < errors.min() + 1)]
+
+
+def _chains(indexes: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> crf.Chains:
+    return crf.Chains(indexes[:, :-2], rows, starts, lent=indexes[:, -2:])
 
 
 def _tag(texts: list[str], known: pd.Index, parameters: crf.Parameters) -> tuple[Words, np.ndarray]:
     """The words of ``texts``, and the chance that each is toxic."""
     words = read_words(texts)
     indexes = known.get_indexer(words.spellings.ravel()).reshape(words.spellings.shape)
-    chains = crf.Chains(indexes, words.spelling, words.is_first)
+    chains = _chains(indexes, words.spelling, words.is_first)
     # An unknown feature has index -1, and finds this weight of zero.
     emissions = parameters._replace(weights=np.append(parameters.weights, 0.0)).emissions(chains)
     return words, crf.forward_backward(emissions, parameters.coupling, chains.starts).tagged
 
 
-def _most_suspect(words: Words, chances: np.ndarray, text_count: int) -> np.ndarray:
-    suspects = np.zeros((text_count, _DECIDING_WORDS))
-    edges = np.searchsorted(words.owner, np.arange(text_count + 1)).tolist()
-    for text, (first, stop) in enumerate(zip(edges, edges[1:])):
-        suspects[text, : stop - first] = np.sort(chances[first:stop])[-_DECIDING_WORDS:]
-    return suspects
-
-
-def _score(suspects: np.ndarray, impact: float) -> np.ndarray:
-    return 1 - np.prod(1 - impact * suspects, axis=1)
+def _scores(
+    words: Words, chances: np.ndarray, text_count: int, impact: float, discount: float
+) -> np.ndarray:
+    powers = 1 + discount * np.log(np.bincount(words.owner, minlength=text_count).clip(1))
+    toxic, harmless = np.array([chances, 1 - chances]) ** powers[words.owner]
+    is_clean = np.ones(text_count)
+    np.multiply.at(is_clean, words.owner, 1 - impact * toxic / (toxic + harmless))
+    return 1 - is_clean
 
 
 def _spans(words: Words, chances: np.ndarray, text_count: int) -> list[list[tuple[int, int]]]:

@@ -7,7 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# A word is described by its whole spelling, these prefixes and one suffix, in that order.
+# A word is described by its whole spelling, these prefixes and one suffix, in that order. Two more
+# features of its spelling follow, which describe the words after and before it.
 PREFIX_LENGTHS = (7, 6, 5, 4, 3)
 SUFFIX_LENGTH = 3
 
@@ -58,6 +59,7 @@ def read_words(texts: list[str]) -> Words:
         hashed(first, stop),
         *(hashed(first, np.minimum(first + length, stop)) for length in PREFIX_LENGTHS),
         hashed(np.maximum(stop - SUFFIX_LENGTH, first), stop),
+        *[hashed(first, stop)] * 2,
     ]
     spellings = np.stack(parts, axis=1) * np.uint64(_BASE) + np.arange(len(parts), dtype=np.uint64)
     return Words(owner, start - origins[owner], end - origins[owner], spelling, spellings)

@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from itertools import product
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.llm import crf, queries
 from candlemill.llm.toxic_words import label_words, sample_labelled
 from candlemill.llm.toxicity import Tagger, score_toxicity, train_tagger
+from candlemill.llm.word_features import read_words
 from tests.llm.support import INSULTS, ODD_TEXTS, documents, in_id_order, labelled_texts, prose
 from tests.support import assert_same_rows, records
 
@@ -55,6 +57,52 @@ def test_spans_give_the_offending_words_in_code_points(spark, tagger):
     assert (found, row["predicted"]) == ([f"{one.upper()}, {two}", three], 1)
 
 
+def test_scores_and_spans_equal_a_sum_over_all_taggings(spark):
+    rng, vocabulary = np.random.default_rng(1), ["ab", "çd", "e", "fgh"]
+    features = read_words(vocabulary).spellings
+    weights = rng.normal(0, 0.6, features.shape)
+    tagger = Tagger(features.ravel(), crf.Parameters(weights.ravel(), -1.0, 0.8), 0.4, 0.2)
+    texts = [", ".join(rng.choice(vocabulary, size)) for size in [*range(1, 10)] * 3]
+    for text, row in zip(texts, in_id_order(score_toxicity(documents(spark, texts), tagger))):
+        words = list(re.finditer(r"\w+", text))
+        own = weights[[vocabulary.index(word[0]) for word in words]]
+        emissions = own[:, :-2].sum(axis=1) - 1 + [0, *own[:-1, -2]] + [*own[1:, -1], 0]
+        tags = np.array(list(product([0, 1], repeat=len(words))))
+        odds = np.exp(tags @ emissions + 0.8 * (tags[:, 1:] * tags[:, :-1]).sum(axis=1))
+        chances = odds @ tags / odds.sum()
+        sharpened = 1 / (1 + (1 / chances - 1) ** (1 + 0.2 * np.log(len(words))))
+        assert row["score"] == pytest.approx(1 - np.prod(1 - 0.4 * sharpened))
+        runs = re.finditer("1+", "".join(str(int(chance >= 0.5)) for chance in chances))
+        assert row["spans"] == [
+            {"start": words[run.start()].start(), "end": words[run.end() - 1].end()} for run in runs
+        ]
+
+
+def test_every_word_counts_however_little_each_weighs(spark):
+    doubtful = crf.Parameters(np.zeros(0), np.log(0.51 / 0.49), 0.0)
+    tagger = Tagger(np.zeros(0, np.uint64), doubtful, impact=0.25, discount=0.4)
+    scored = score_toxicity(documents(spark, ["a " * 5, "a " * 6, "a " * 1_000]), tagger)
+    few, more, many = in_id_order(scored, "score")
+    assert few < 0.5 < more < many and many > 0.999
+
+
+def test_the_report_needs_the_chain_for_words_that_offend_only_together(spark, tmp_path):
+    def text(n):
+        one, two = f"verb{n % 3}", f"noun{n % 3}"
+        between = "" if n % 4 == 0 else prose(-n, 3)
+        return f"{prose(n, 20)} {one} {between} {two} {prose(n + 0.5, 20)}"
+
+    labels = [int(n % 4 == 0) for n in range(600)]
+    docs, table = documents(spark, map(text, range(600))), label_table(spark, enumerate(labels))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table.write.parquet(f"{tmp_path}/labels.parquet")
+    assert in_id_order(queries.toxicity_scores(spark, str(tmp_path)), "predicted") == labels
+
+    tagger = train_tagger(docs, table)
+    unchained = tagger._replace(parameters=tagger.parameters._replace(coupling=0.0))
+    assert sum(in_id_order(score_toxicity(docs, unchained), "predicted")) < sum(labels) / 2
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(spark, tagger):
     long = prose(1, 300_000)
     scored = score_toxicity(documents(spark, [f"{long} {INSULTS[0]}", long, *ODD_TEXTS]), tagger)
