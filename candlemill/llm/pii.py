@@ -3,14 +3,21 @@
 Scans propose spans, and regex, gazetteer and context labelers vote on each. The votes of the whole
 corpus are counted by pattern. From those counts, expectation-maximisation estimates how reliable
 each labeler is, and its verdicts train the classifier that decides on every span.
+
+The classifier also sees hashes of a span's surroundings and shape, and is shown each example again
+without its votes. So it learns which surroundings mark personal data in this corpus, and finds
+spans that no labeler knows.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import computed_once
@@ -24,26 +31,45 @@ from candlemill.llm.corpus import (
     whole_text,
     with_new_text,
 )
-from candlemill.llm.pii_rules import CONTEXT_CHARS, KINDS, SCANS, is_well_formed, labelers, shapes
-from candlemill.llm.weak_supervision import AGAINST, FOR, fit_label_model, fit_logistic
+from candlemill.llm.pii_rules import (
+    CONTEXT_CHARS,
+    KINDS,
+    SCANS,
+    is_well_formed,
+    labelers,
+    shape,
+    traits,
+)
+from candlemill.llm.weak_supervision import ABSTAIN, FOR, Example, fit_label_model, fit_logistic
+from candlemill.operators.ranking import top_per_key
+
+MAX_EXAMPLES = 20_000
+
+# The first weights belong to the votes, by kind. Traits are hashed into the others.
+_WEIGHTS, _VOTE_WEIGHTS = 1 << 16, 1 << 8
+_VOTE_PENALTY, _TRAIT_PENALTY = 0.01, 1.0
+_PRIOR_LOG_ODDS = -2.0
+# A span without votes counts as harmless, but for less: short lists know only a few of all names.
+_UNVOTED_WORTH = 0.1
+# Up to this many examples per pattern, tasks pick theirs before the shuffle.
+_MOST_PER_PATTERN = 1_000
 
 # Spark finds a position in a string by reading it from its start, so masking cuts from blocks.
 _BLOCK_CHARS = 256
 
 
 class SpanClassifier(NamedTuple):
-    """Each labeler's estimated reliability, and the weight of each value of a span's columns."""
+    """Each labeler's estimated reliability, by kind and name, and the weight of each feature."""
 
-    reliabilities: dict[str, float]
-    weights: dict[tuple[str, str | int | bool], float]
+    reliabilities: dict[tuple[str, str], float]
+    weights: list[float]
 
     def probability(self) -> Column:
         """The chance that a row of :func:`propose_spans` is personal data."""
-        log_odds = sum(
-            F.when(F.col(column) == value, weight).otherwise(0.0)
-            for (column, value), weight in self.weights.items()
-        )
-        return 1 / (1 + F.exp(-log_odds))
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        features = F.concat(_vote_features(), "traits")
+        evidence = F.aggregate(features, F.lit(0.0), lambda total, n: total + weights[n])
+        return 1 / (1 + F.exp(-_PRIOR_LOG_ODDS - evidence))
 
 
 def find_personal_data(
@@ -100,9 +126,8 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def propose_spans(docs: DataFrame) -> DataFrame:
-    """Every match of a scan, once, with its place, the labelers' votes and its shape."""
+    """Each match of a scan, once, with its place, ``votes``, and hashed ``shape`` and ``traits``."""
     matches = _matches(docs).withColumn("is_well_formed", is_well_formed())
-    traits = labelers() | shapes()
     described = matches.select(
         *IDENTITY,
         "scan",
@@ -111,7 +136,9 @@ def propose_spans(docs: DataFrame) -> DataFrame:
         (F.col("is_base") & F.col("is_well_formed")).alias("is_base"),
         "gap_chars",
         F.length("span").alias("chars"),
-        *(trait.alias(name) for name, trait in traits.items()),
+        F.array(*labelers().values()).alias("votes"),
+        _hashed("shape", shape()).alias("shape"),
+        F.array(*starmap(_hashed, traits().items())).alias("traits"),
     )
     # Spark's regex functions give no offsets. A match ends where all gaps and matches so far do.
     so_far = Window.partitionBy(*IDENTITY, "scan").orderBy("ordinal")
@@ -125,35 +152,68 @@ def propose_spans(docs: DataFrame) -> DataFrame:
         .withColumn("start", F.col("end") - F.col("chars"))
         .withColumn("sighting", F.row_number().over(base_first))
         .where("sighting = 1")
-        .select(*IDENTITY, "kind", "start", "end", "is_base", *traits)
+        .select(*IDENTITY, "kind", "start", "end", "is_base", "votes", "shape", "traits")
     )
 
 
-def fit_classifier(proposed: DataFrame) -> SpanClassifier:
+def fit_classifier(proposed: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanClassifier:
     """Learn from the votes on all of :func:`propose_spans`.
 
-    One count is collected per combination of kind, votes and shape. The rules bound their number.
+    The label model reads one count per pattern of kind and votes; the rules bound their number.
+    The classifier is fitted on at most ``max_examples`` of the spans that it labels, shared evenly
+    among the patterns, or on one of each if that is more.
     """
-    voters, traits = list(labelers()), list(shapes())
-    patterns = sorted(proposed.groupBy("kind", "is_base", *voters, *traits).count().collect())
-    counts = np.array([pattern["count"] for pattern in patterns], float)
-    votes = np.array([[pattern[name] for name in voters] for pattern in patterns], float)
-    labels = fit_label_model(
-        votes.reshape(-1, len(voters)),
-        counts,
-        np.array([KINDS.index(pattern.kind) for pattern in patterns], int),
-        np.array([pattern.is_base for pattern in patterns], bool),
-    )
-    terms = [
-        *(("kind", kind) for kind in KINDS),
-        *((name, vote) for name in voters for vote in (AGAINST, FOR)),
-        *((name, True) for name in traits),
-    ]
-    features = np.array([[row[name] == value for name, value in terms] for row in patterns], float)
-    weights = fit_logistic(features.reshape(-1, len(terms)), labels.chances, counts)
-    return SpanClassifier(
-        dict(zip(voters, labels.reliabilities.tolist())), dict(zip(terms, weights.tolist()))
-    )
+    key, voters = ["kind", "is_base", "votes"], list(labelers())
+    tallies = sorted(proposed.groupBy(key).count().collect())
+    counts = {_pattern(row): row["count"] for row in tallies}
+    chances, reliabilities = {}, {}
+    for kind in {kind for kind, *_ in counts}:
+        patterns = [pattern for pattern in counts if pattern[0] == kind]
+        _, is_base, votes = map(np.array, zip(*patterns))
+        model = fit_label_model(votes, np.array([counts[each] for each in patterns]), is_base)
+        chances |= zip(patterns, model.chances.tolist())
+        reliabilities |= zip(((kind, name) for name in voters), model.reliabilities.tolist())
+
+    quota = min(max(max_examples // max(len(counts), 1), 1), _MOST_PER_PATTERN)
+    drawn = top_per_key(proposed, key, [F.xxhash64(*IDENTITY, "start", "end")], quota)
+    stands_for = Counter({pattern: max(count / quota, 1) for pattern, count in counts.items()})
+    examples = []
+    for row in sorted(drawn.select(*key, _vote_features().alias("cast"), "traits").collect()):
+        chance, unvoted = chances[_pattern(row)], (row.kind, False, (ABSTAIN,) * len(voters))
+        if row.cast:
+            # Among spans without votes, a hidden one counts no more than its share of the corpus.
+            share = min(stands_for[_pattern(row)] / max(stands_for[unvoted], 1), 1)
+            examples += Example(row.cast + row.traits, chance), Example(row.traits, chance, share)
+        else:
+            examples.append(Example(row.traits, chance, _UNVOTED_WORTH))
+    penalties = np.where(np.arange(_WEIGHTS) < _VOTE_WEIGHTS, _VOTE_PENALTY, _TRAIT_PENALTY)
+    weights = fit_logistic(examples, penalties, _PRIOR_LOG_ODDS)
+    return SpanClassifier(reliabilities, weights.round(4).tolist())
+
+
+def _pattern(row: Row) -> tuple[str, bool, tuple[int, ...]]:
+    return row.kind, row.is_base, tuple(row.votes)
+
+
+def _hashed(name: str, trait: Column) -> Column:
+    places = F.lit(_WEIGHTS - _VOTE_WEIGHTS)
+    return _VOTE_WEIGHTS + F.pmod(F.hash("kind", F.lit(name), trait), places)
+
+
+def _vote_features() -> Column:
+    """An index for each vote that was cast, by kind, labeler and side, and with any, the shape.
+
+    The shape largely decides who gets votes. Without one it would only say so again, and drown out
+    the surroundings.
+    """
+    first = (F.array_position(F.lit(list(KINDS)), F.col("kind")).cast("int") - 1) * F.size("votes")
+
+    def index(vote: Column, labeler: Column) -> Column:
+        return F.when(vote != ABSTAIN, 2 * (first + labeler) + (vote == FOR).cast("int"))
+
+    has_vote = F.exists("votes", lambda vote: vote != ABSTAIN)
+    indexes = F.array_append(F.transform("votes", index), F.when(has_vote, F.col("shape")))
+    return F.array_compact(indexes)
 
 
 def _matches(docs: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ from candlemill.llm.weak_supervision import ABSTAIN, AGAINST, FOR
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "iban", "secret", "birth_date", "address", "name")
-FORMLESS_KINDS = ("birth_date", "address")
 CONTEXT_CHARS = 40
 
+# Bare digits could be anything; only numbers laid out like this are judged as phone numbers.
+_PHONE_LAYOUT = r"^[+(]|^\d{3}[.-]\d{3}[.-]\d{4}$"
+
 
 class Scan(NamedTuple):
     """A pattern for one kind. Texts without a match for ``needs`` cannot match and are skipped.
@@ -31,6 +33,15 @@ class Scan(NamedTuple):
     is_base: bool = False
 
 
+# Capitalised words that stand before a name without being part of it.
+SALUTATIONS = "Contact Dear Hello Hi Name Patient Regards Signed Sincerely Thanks"
+PASSWORD_LABEL = "(?i)(?:pass(?:phrase|wd|word|wort)|pwd)"
+
+
+def _any_of(words: str) -> str:
+    return f"(?:{'|'.join(words.split())})"
+
+
 # Look-behinds and possessive quantifiers keep time linear and the stack flat on very long runs.
 SCANS = (
     Scan(
@@ -42,9 +53,22 @@ SCANS = (
     Scan("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", is_base=True),
     Scan("card", r"[0-9](?:[ -]?[0-9]){15,}+", is_base=True),
     Scan("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_base=True),
+    Scan(
+        "ip",
+        r"(?<![\w:.])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])",
+        needs=r":\p{XDigit}{0,4}:",
+    ),
+    Scan("card", r"3(?<![\w.+-].)[47]\d\d([ -]?)\d{6}\1\d{5}(?![\w-])"),
     Scan("card", r"(?<![\w.+-])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![\w-])"),
     Scan("phone", r"(?<![\w+.-])(?:\+\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)"),
-    Scan("national_id", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
+    Scan("phone", r"\d(?<![\w+./-].|[\d)] .)(?:[ /-]?\d){6,11}+(?![\w-]| \d)"),
+    Scan("national_id", r"\d(?<![\w-].)\d\d([ -]?)\d\d\1\d{4}(?![\w-])"),
+    Scan(
+        "secret",
+        rf"""(?<={PASSWORD_LABEL}(?: ?[:=] ?| is )["']?)"""
+        r"""(?=\p{L}*+[^\s\p{L}"'.,;])[^\s"']{5,63}[^\s"'.,;]""",
+        needs=PASSWORD_LABEL,
+    ),
     Scan("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     Scan(
         "secret",
@@ -55,7 +79,8 @@ SCANS = (
     Scan("address", r"(?<![\w.+-])\d{1,5}(?: \p{Lu}\p{Ll}++){2,4}"),
     Scan(
         "name",
-        r"\p{Lu}(?<![\p{L}\d].)\p{Ll}++(?:(?<=Mr|Mrs|Ms|Dr|Prof)\.)?(?: \p{Lu}\p{Ll}++){1,2}",
+        r"\p{Lu}(?<![\p{L}\d].)\p{Ll}++(?:(?<=Mr|Mrs|Ms|Dr|Prof)\.)?(?= \p{Lu})"
+        rf"(?<!{_any_of(SALUTATIONS)})(?: \p{{Lu}}\p{{Ll}}++){{1,2}}",
         needs="",
     ),
 )
@@ -92,12 +117,13 @@ CUES = {
     "phone": "call fax mobile phone tel telefon telephone teléfono téléphone",
     "national_id": "security ssn taxpayer",
     "iban": "account compte cuenta iban konto",
-    "secret": "api_key apikey bearer key passwd password secret token",
+    "secret": "api_key apikey bearer key passphrase passwd password passwort pwd secret token",
     "birth_date": "birth birthday born dob geboren nacida nacido naissance",
     "address": "address adresse dirección lives resides wohnt",
-    "name": "dear name nombre patient regards signed sincerely",
+    "name": f"{SALUTATIONS} nombre",
 }
 IMPERSONAL_CUES = "build checksum commit invoice isbn md5 order serial sha1 sha256 sku version"
+BEFORE_THINGS_AND_PLACES = "a an at das der die el from in la le near of on the this"
 PERSONAL_SEQUELS = "aged died lives married said says wrote"
 IMPERSONAL_SEQUELS = "bytes dollars euros items kg km units"
 
@@ -110,10 +136,13 @@ def is_well_formed() -> Column:
     return _by_kind(
         {
             "email": F.lit(True),
-            "ip": span.rlike(rf"^(?:(?>{octet}\.)){{3}}{octet}$"),
-            "card": F.length(digits).between(16, 19) & _passes_luhn(digits),
-            "phone": F.length(digits).between(8, 15),
-            "national_id": span.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)"),
+            "ip": span.rlike(rf"^(?:(?>{octet}\.)){{3}}{octet}$")
+            | span.rlike(r"^(?:\w++:){7}\w++$|^(?=.*\d)(?:\w++:)++(?::\w++)++$"),
+            "card": F.length(digits).between(15, 19) & _passes_luhn(digits),
+            "phone": F.when(span.rlike(_PHONE_LAYOUT), F.length(digits).between(8, 15)),
+            "national_id": F.when(digits.rlike(r"^(?:000|666|9|...00)|0000$"), False).when(
+                span.contains("-"), True
+            ),
             "iban": _iban_remainder(F.replace(span, F.lit(" "))) == 1,
             "secret": F.when(span.rlike(r"^(?:A[KS]IA[A-Z0-9]{16}|ghp_\w{36}|AIza.{35})$"), True),
             "name": F.when(span.rlike(rf"^{_any_of(TITLES)}\.? "), True),
@@ -122,11 +151,7 @@ def is_well_formed() -> Column:
 
 
 def labelers() -> dict[str, Column]:
-    """Each labeler's vote, by name: two regex labelers, two gazetteers, three for the context.
-
-    The vote on format is null for kinds without one, so that its silence does not count against
-    them.
-    """
+    """Each labeler's vote, by name: two regex labelers, two gazetteers, four for the context."""
     span, before, after = F.col("span"), F.col("before"), F.col("after")
     is_placeholder = span.rlike(r"^(\S++) \1(?!\S)|(\w)\2{7}|^[0 .-]++$|EXAMPLE")
     listed_start = {
@@ -143,10 +168,12 @@ def labelers() -> dict[str, Column]:
         "name": rf" {_any_of(f'{INSTITUTIONS} {STREET_WORDS}')}$",
         "address": rf" {_any_of(INSTITUTIONS)}$",
     }
-    has_strict_form, passes = ~F.col("kind").isin(*FORMLESS_KINDS), F.col("is_well_formed")
+    passes = F.col("is_well_formed")
+    plain_word = rf"(?<!\p{{L}})(?!{_any_of(BEFORE_THINGS_AND_PLACES)} )\p{{Ll}}++,? \z"
+    stands_out = _matches(before, {"name": plain_word}) & ~after.rlike(r"^ \p{Lu}")
     announced = {kind: _announced_by(words) for kind, words in CUES.items()}
     return {
-        "format": F.when(has_strict_form, _vote(passes, ~passes)),
+        "format": _vote(passes, ~passes),
         "placeholder": _vote(F.lit(False), is_placeholder),
         "listed_start": _vote(_matches(span, listed_start), _matches(span, unlikely_start)),
         "listed_end": _vote(_matches(span, listed_end), _matches(span, unlikely_end)),
@@ -154,6 +181,7 @@ def labelers() -> dict[str, Column]:
             _matches(before, announced), before.rlike(_announced_by(IMPERSONAL_CUES))
         ),
         "assignment": _vote(_matches(before, {"secret": r"""[:=] ?["']?\z"""}), F.lit(False)),
+        "capitals": _vote(stands_out & ~is_placeholder, F.lit(False)),
         "words_after": _vote(
             _matches(after, {"name": rf"^,? {_any_of(PERSONAL_SEQUELS)}\b"}),
             after.rlike(rf"^ ?{_any_of(IMPERSONAL_SEQUELS)}\b"),
@@ -161,18 +189,24 @@ def labelers() -> dict[str, Column]:
     }
 
 
-def shapes() -> dict[str, Column]:
-    """Traits of a span that no labeler judges, for the classifier to learn the worth of."""
-    span, before = F.col("span"), F.col("before")
-    return {
-        "is_long": F.length(span) > 24,
-        "is_quoted": before.rlike(r"""["']\z"""),
-        "starts_sentence": before.rlike(r"(?:^|[.!?] |\n)\z"),
-    }
+def shape() -> Column:
+    """A span with each run of capitals as ``A``, of small letters as ``a``, and each digit as 0."""
+    marked = F.col("span")
+    for characters, mark in ((r"\p{Lu}++", "A"), (r"\p{Ll}++", "a"), (r"\d", "0")):
+        marked = F.regexp_replace(marked, characters, mark)
+    return marked
 
 
-def _any_of(words: str) -> str:
-    return f"(?:{'|'.join(words.split())})"
+def traits() -> dict[str, Column]:
+    """A span and its surroundings as text, for the classifier to learn the worth of."""
+    span, before, after = F.col("span"), F.lower("before"), F.lower("after")
+    word = r"(?<!\p{L})\p{L}++\P{L}*+"
+    return {
+        "word_before": F.regexp_extract(before, rf"{word}\z", 0),
+        "two_words_before": F.regexp_extract(before, rf"(?:{word}){{1,2}}\z", 0),
+        "word_after": F.regexp_extract(after, r"^\P{L}*+\p{L}++", 0),
+        "spelling": span,
+    }
 
 
 def _announced_by(words: str) -> str:

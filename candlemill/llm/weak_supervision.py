@@ -1,88 +1,85 @@
 """Learning from labelers that vote on items without any item's truth being given.
 
-Both fits read counts of distinct vote patterns, which Spark aggregates, so their cost does not grow
-with the data.
+The label model reads counts of distinct vote patterns, which Spark aggregates, so its cost does not
+grow with the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from candlemill.llm.lbfgs import minimize
+
 AGAINST, ABSTAIN, FOR = -1, 0, 1
 
-# What is believed before any data: how a labeler votes (against, not at all, for) on false and on
-# true items, and how many items are true.
-_ASSUMED_RATES = np.array([[0.25, 0.73, 0.02], [0.02, 0.58, 0.40]])
-_ASSUMED_SHARE = 0.3
-# That belief weighs as much as this many items plus this share of the data. The share keeps a
-# labeler that a corpus never triggers from growing more decisive as the corpus grows.
-_BELIEF_ITEMS = 20
+# What is believed of a labeler before any data. That belief weighs as much as this many votes plus
+# this share of its own, so that a few conflicts cannot settle the worth of many lone votes.
+_ASSUMED_RELIABILITY = 0.9
+_BELIEF_VOTES = 20
 _BELIEF_SHARE = 0.1
 
 
 class LabelModel(NamedTuple):
-    """``rates[truth, labeler, vote + 1]``, and the chance that each pattern's items are true."""
+    """The share of each labeler's votes that are right, and the chance that each item is true."""
 
-    rates: np.ndarray
+    reliabilities: np.ndarray
     chances: np.ndarray
 
-    @property
-    def reliabilities(self) -> np.ndarray:
-        """For each labeler, the share of its votes that are right if both truths are as common."""
-        right = self.rates[1, :, FOR + 1] + self.rates[0, :, AGAINST + 1]
-        wrong = self.rates[0, :, FOR + 1] + self.rates[1, :, AGAINST + 1]
-        return right / (right + wrong)
+
+class Example(NamedTuple):
+    """The indexes of an item's features, the chance that it is true, and how much it counts."""
+
+    features: Sequence[int]
+    chance: float
+    worth: float = 1.0
 
 
-def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, kinds: np.ndarray, is_known: np.ndarray
-) -> LabelModel:
-    """Expectation-maximisation after Dawid and Skene (1979).
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, is_known: np.ndarray) -> LabelModel:
+    """Expectation-maximisation for the data-programming model (Ratner et al., 2016).
 
-    Each row of ``votes`` stands for ``counts`` items, and each of the numbered ``kinds`` has its
-    own share of true ones. Known items are true, and those that nobody votes for are false, which
-    fixes what the two classes mean. A vote of NaN was never asked for, and is no evidence.
+    A labeler that votes is right with its own reliability, and silence is no evidence. Each row of
+    ``votes`` stands for ``counts`` items. Known items are true, and those that nobody votes for are
+    false, which fixes what the two classes mean.
     """
-    cast = (votes[:, :, None] == [AGAINST, ABSTAIN, FOR]).astype(float)
-    is_open = ~is_known & (votes == FOR).any(axis=1)
-    chances = np.where(is_open, _sigmoid(np.nansum(votes, axis=1)), is_known)
+    is_for, is_against = votes == FOR, votes == AGAINST
+    is_open = ~is_known & is_for.any(axis=1)
+    cast = counts @ (is_for | is_against)
+    belief = _BELIEF_VOTES + _BELIEF_SHARE * cast
+    reliabilities = np.full(len(cast), _ASSUMED_RELIABILITY)
     for _ in range(200):
-        weights = counts * np.array([1 - chances, chances])
-        tallies = np.einsum("tp,plv->tlv", weights, cast)
-        rates = _tempered(tallies, tallies.sum(axis=2, keepdims=True), _ASSUMED_RATES[:, None])
-        share = _tempered(
-            np.bincount(kinds, weights[1]), np.bincount(kinds, counts), _ASSUMED_SHARE
-        )
-        evidence = np.einsum("plv,lv->p", cast, np.log(rates[1] / rates[0]))
-        log_odds = np.log(share / (1 - share))[kinds] + evidence
-        before, chances = chances, np.where(is_open, _sigmoid(log_odds), is_known)
-        if np.allclose(before, chances, rtol=0, atol=1e-9):
+        log_odds = votes @ np.log(reliabilities / (1 - reliabilities))
+        chances = np.where(is_open, _sigmoid(log_odds), is_known)
+        right = (counts * chances) @ is_for + (counts * (1 - chances)) @ is_against
+        before = reliabilities
+        reliabilities = (right + belief * _ASSUMED_RELIABILITY) / (cast + belief)
+        if np.allclose(before, reliabilities, rtol=0, atol=1e-9):
             break
-    return LabelModel(rates, chances)
+    return LabelModel(reliabilities, chances)
 
 
 def fit_logistic(
-    features: np.ndarray, chances: np.ndarray, counts: np.ndarray, penalty: float = 0.01
+    examples: Sequence[Example], penalties: np.ndarray, prior_log_odds: float = 0.0
 ) -> np.ndarray:
-    """The weights of a logistic regression on soft labels, by Newton's method with short steps."""
-    weights = np.zeros(features.shape[1])
-    for _ in range(200):
-        predicted = _sigmoid(features @ weights)
-        slope = features.T @ (counts * (predicted - chances)) + penalty * weights
-        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features
-        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), slope)
-        weights -= step / max(np.abs(step).max(), 1)
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
+    """The weights of a logistic regression on soft labels, less ``penalties`` on their squares."""
+    owner = np.array([n for n, example in enumerate(examples) for _ in example.features], int)
+    feature = np.array([index for example in examples for index in example.features], int)
+    chances, worth = np.array([example[1:] for example in examples]).reshape(-1, 2).T
+    # In these units, rare features converge as fast as common ones.
+    units = 1 / np.sqrt(np.bincount(feature, worth[owner] / 4, len(penalties)) + penalties)
 
+    def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = scaled * units
+        log_odds = prior_log_odds + np.bincount(owner, weights[feature], len(examples))
+        excess = worth * (_sigmoid(log_odds) - chances)
+        value = (worth * (np.logaddexp(0, log_odds) - chances * log_odds)).sum()
+        slope = np.bincount(feature, excess[owner], len(penalties)) + penalties * weights
+        return value + (penalties * weights**2).sum() / 2, slope * units
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+    return minimize(loss, np.zeros(len(penalties)), steps=200) * units
 
 
-def _tempered(part: np.ndarray, whole: np.ndarray, assumed: np.ndarray | float) -> np.ndarray:
-    belief = _BELIEF_ITEMS + _BELIEF_SHARE * whole
-    return (part + belief * assumed) / (whole + belief)
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2

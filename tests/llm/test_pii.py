@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm import pii, queries
-from candlemill.llm.weak_supervision import fit_label_model, fit_logistic
+from candlemill.llm.weak_supervision import Example, fit_label_model, fit_logistic
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose, sample_texts
 from tests.support import physical_plan
 
@@ -102,16 +103,79 @@ def test_expectation_maximisation_ranks_labelers_and_beats_a_majority():
     is_right = rng.random((20_000, 5)) < [0.97, 0.85, 0.7, 0.6, 0.5]
     votes = np.where(is_right == truth[:, None], 1, -1) * (rng.random((20_000, 5)) < 0.8)
     patterns, pattern, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
-    model = fit_label_model(
-        patterns, counts, np.zeros(len(counts), int), np.zeros(len(counts), bool)
-    )
+    model = fit_label_model(patterns, counts, np.zeros(len(counts), bool))
     assert list(np.argsort(-model.reliabilities)) == [0, 1, 2, 3, 4]
 
-    features = np.column_stack([patterns, np.ones(len(counts))])
-    predicted = (features @ fit_logistic(features, model.chances, counts) > 0)[pattern]
+    features = 3 * np.arange(5) + patterns + 1
+    weights = fit_logistic(list(map(Example, features, model.chances, counts)), np.full(15, 0.01))
+    predicted = (weights[features].sum(axis=1) > 0)[pattern]
     assert np.mean(predicted == truth) > np.mean((votes.sum(axis=1) > 0) == truth) + 0.04
 
 
+def test_the_label_model_on_counts_equals_one_item_by_item():
+    items = np.random.default_rng(2).choice([-1, 0, 0, 1], (60, 3))
+    items[:20, :2] = 1
+    reliabilities = [0.9] * 3
+
+    def likelihood(votes, truth):
+        return np.prod([r if v == truth else 1 - r for v, r in zip(votes, reliabilities) if v])
+
+    for _ in range(200):
+        chances = [(1 in v) / (1 + likelihood(v, -1) / likelihood(v, 1)) for v in items]
+        for labeler, votes in enumerate(items.T):
+            right = [p if vote == 1 else 1 - p for vote, p in zip(votes, chances) if vote]
+            belief = 20 + len(right) / 10
+            reliabilities[labeler] = (sum(right) + 0.9 * belief) / (len(right) + belief)
+    patterns, pattern, counts = np.unique(items, axis=0, return_inverse=True, return_counts=True)
+    model = fit_label_model(patterns, counts, np.zeros(len(counts), bool))
+    assert model.chances[pattern] == pytest.approx(chances, abs=1e-6)
+
+
+def planted_cases(rng):
+    """A kind, a frame and an unlisted value. No labeler knows the last two frames."""
+
+    def digits(layout):
+        return "".join(str(rng.randint(1, 5)) if mark == "#" else mark for mark in layout)
+
+    def words(count):
+        return " ".join(f"X{prose(rng.random(), 1)}" for _ in range(count))
+
+    amex = digits("37############")
+    amex += next(str(last) for last in range(10) if is_card(f"0{amex}{last}"))
+    yield "name", rng.choice(["Dear {},", "we asked {} about it", "name: {}."]), words(2)
+    yield "phone", rng.choice(["phone: {}", "call {} now"]), digits("2## 5## ####")
+    yield "national_id", rng.choice(["ssn is {}", "taxpayer number {}"]), digits("#########")
+    yield "secret", rng.choice(["password: {}", "my pwd is {}."]), digits("hunter#!x#")
+    yield "card", "amex card {}", amex
+    yield "ip", "seen from {}", digits(rng.choice(["2001:db8::#a#", "2001:db8:#:#:f#:#:#:#"]))
+    yield "birth_date", "born on {}", digits("19##-0#-1#")
+    yield "address", "lives at {}", f"{digits('##')} {words(2)}"
+    # Half of these values are of a known sort, for the frame to be learned from.
+    listed = f"{rng.choice(['Maria', 'John', 'Yuki'])} {words(1)}"
+    yield "name", "badge owner: {}", rng.choice([listed, words(2)])
+    yield "phone", "pager = {}", digits(rng.choice(["(2##) 5##-####", "2##5######"]))
+
+
+def test_unlisted_values_are_found_also_in_frames_that_only_the_corpus_teaches(spark, data_root):
+    rng = random.Random(1)
+    cases = [case for _ in range(40) for case in planted_cases(rng)]
+    harmless = [
+        ("", frame, value)
+        for n in range(100)
+        for frame, value in (("chapter: {}", prose(n, 2).title()), ("total = {}", f"3{n**4:09d}"))
+    ]
+    texts = [
+        f"{prose(n, 9)}; {frame.format(value)} {prose(n + 0.5, 9)}"
+        for n, (_, frame, value) in enumerate([*cases, *harmless])
+    ]
+    added = spans_of(spark, [*texts, *sample_texts(data_root)[1].values()], is_base=False)
+    hits = defaultdict(list)
+    for (kind, frame, value), text, spans in zip(cases, texts, added):
+        hits[frame].append((kind, value) in [(found, text[a:b]) for found, a, b in spans])
+    assert {frame: np.mean(found) for frame, found in hits.items() if np.mean(found) < 0.9} == {}
+    assert not any(added[len(cases) : len(texts)])
+
+
 def test_masks_replace_spans_and_merge_overlaps(spark):
     text = "é me@example.org, 10.0.0.1@example.org😀 +1 (212) 555-0147"
     rows = [(1, text), (1, text), (1, "at 10.0.0.1"), (2, None), (3, "clean"), (None, "a@b.c")]
