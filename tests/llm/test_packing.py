@@ -66,6 +66,24 @@ def test_best_fit_on_counts_equals_placing_pieces_one_by_one(lengths):
     assert sorted(sum(held) for held, n in layouts for _ in range(n)) == sorted(loads)
 
 
+def fewest_sequences(lengths, capacity, loads=()):
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    choices = {(*loads[:n], load + first, *loads[n + 1 :]) for n, load in enumerate((*loads, 0))}
+    return min(fewest_sequences(rest, capacity, each) for each in choices if max(each) <= capacity)
+
+
+def test_small_plans_nearly_always_reach_the_exhaustive_optimum():
+    rng = random.Random(1)
+    cases = [[rng.randint(2, 24) for _ in range(rng.randint(1, 9))] for _ in range(200)]
+    excess = [
+        sequence_count(plan_layouts(Counter(lengths), 40)) - fewest_sequences(lengths, 40)
+        for lengths in cases
+    ]
+    assert set(excess) <= {0, 1} and sum(excess) <= len(cases) / 50
+
+
 def test_configurations_beat_best_fit_on_its_worst_case():
     histogram = {51: 600, 27: 600, 26: 600, 23: 1_200}
     assert sequence_count(best_fit([], histogram, 100)) == 1_100
