@@ -43,7 +43,7 @@ def find_exact_duplicates(
     block_bytes: int = BLOCK_BYTES,
     carry: Carried = ("doc_id",),
 ) -> DataFrame:
-    """The ``carry`` columns of every row, its ``keep_id``, ``group_size`` and whether it is ``kept``.
+    """Each row's ``carry`` columns, ``keep_id``, ``group_size`` and whether it is ``kept``.
 
     Rows form a group if their ``compared`` text is equal, by default :func:`without_whitespace`,
     so null, empty and blank texts form one. Exactly one row of a group stays, even of a repeated

@@ -97,7 +97,8 @@ def build_manifest(
         extents = placed.groupBy("source").agg(
             F.min("position").alias("first"), F.count("*").alias("width")
         )
-        trees = store(with_position(extents, ["first"], store).withColumnRenamed("position", "tree"))
+        numbered = with_position(extents, ["first"], store)
+        trees = store(numbered.withColumnRenamed("position", "tree"))
         n_sources, widest = trees.select(F.count("*"), F.zeroifnull(F.max("width"))).first()
         index = (F.col("position") - F.col("first")).alias("index")
         in_trees = join_lookup(placed, trees, ["source"], "position")

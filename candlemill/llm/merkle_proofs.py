@@ -76,7 +76,8 @@ def inclusion_proofs(
         for tree, width, indexes in _trees(own, n_sources):
             known[TOP_TREE, 0, tree], paths[tree] = _derive(tree, width, indexes, fan_out, known)
         subroots = pa.array(known[TOP_TREE, 0, tree] for tree, _ in places)
-        proofs = pa.array((paths[tree][n] + paths[TOP_TREE][tree] for tree, n in places), _PROOF_TYPE)
+        steps = (paths[tree][n] + paths[TOP_TREE][tree] for tree, n in places)
+        proofs = pa.array(steps, _PROOF_TYPE)
         return pa.table([own["carried"], own["leaf"], subroots, proofs], schema.names)
 
     own = _in_partitions(manifest, leaves, partition_leaves)
@@ -112,7 +113,7 @@ def _rows(table: pa.Table, *names: str) -> list[tuple]:
 
 
 def _trees(own: pa.Table, n_sources: int) -> list[tuple[int, int, list[int]]]:
-    """Each tree that a partition's paths pass, its width, and where they enter; the top one last."""
+    """Each tree on a partition's paths, its width, and where they enter; the top one last."""
     by_tree = groupby(sorted(_rows(own, "tree", "width", "index")), lambda place: place[:2])
     lower = [(*tree, [index for *_, index in places]) for tree, places in by_tree]
     return [*lower, (TOP_TREE, n_sources, [tree for tree, *_ in lower])]
