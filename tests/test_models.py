@@ -109,6 +109,7 @@ def test_regimes_follow_a_planted_storm_and_not_the_number_of_tickers(spark):
     found = np.array(column(days, "regime", "date")[-400:]) == "turbulent"
     assert (found == is_stormy).mean() > 0.9
     assert days.select("regime_since").distinct().count() <= 12
+    assert set(column(days, "model_status")) == {"two_regimes"}
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -122,3 +123,13 @@ def test_stationary_noise_has_no_turbulent_regime_even_as_the_market_grows(spark
 def test_the_market_return_is_the_plain_mean(spark):
     days = label_regimes(frame(spark, history("A", [10, 30]) + history("B", [10, 10])))
     assert column(days, "market_return", "date") == [None, 1.0]
+
+
+def test_a_short_history_says_that_no_model_was_fitted_and_its_clip_can_be_lifted(spark):
+    returns = np.random.default_rng(1).normal(0, 0.01, (20, 40))
+    returns[:, 30] = -0.14
+    bars = market_of(spark, returns)
+    days = label_regimes(bars)
+    verdicts = days.select("model_status", "turbulent_probability", "regime", "regime_since")
+    assert verdicts.distinct().collect() == [("too_short", None, None, None)]
+    assert column(days, "stress")[-1] == 3 < column(label_regimes(bars, 1, np.inf), "stress")[-1]

@@ -1,5 +1,7 @@
 """Streaming results survive disorder, resent rows, and a crash in the middle of a batch."""
 
+import random
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -7,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlemill.queries import live_sql
-from candlemill.schemas import DAILY_BARS, DATASETS, INTRADAY_BARS
+from candlemill.schemas import DAILY_BARS, DATASETS, INTRADAY_BARS, RAW_BARS
 from candlemill.sources import filesystem
 from candlemill.sources.datasets import read_dataset
 from candlemill.streaming.alerts import AnomalyAlerts
@@ -21,15 +23,21 @@ from candlemill.streaming.deliveries import (
 from candlemill.streaming.indicators import LiveIndicators
 from candlemill.streaming.reversals import TrendReversals
 from candlemill.streaming.rollups import FeedSessions, LiveDailyBars, SectorTurnover
+from candlemill.streaming.staleness import StaleAlerts
+from candlemill.streaming.state import TickerState
 from tests.awkward_data import awkward_market, write_datasets
 from tests.support import (
     arrow_table,
     assert_same_rows,
     at,
     column,
+    delivery,
+    frame,
     history,
     live_slice,
+    random_walk,
     records,
+    rows_scanned,
     run_sql,
 )
 
@@ -85,6 +93,7 @@ def in_order_of(name):
         (AnomalyAlerts, SLICES, in_order_of("ingested_at"), "waiting", "ANOMALY_ALERTS"),
         (ClosedCandles, SLICES, in_order_of("ingested_at"), "pending", "CLOSED_CANDLES"),
         (TrendReversals, ["daily_bars"], in_order_of("date"), "trends", "TREND_REVERSALS"),
+        (StaleAlerts, DELIVERIES, in_order_of("ingested_at"), "events", "STALE_ALERTS"),
     ],
 )
 def test_a_crash_between_writes_loses_and_doubles_nothing(
@@ -211,3 +220,115 @@ def test_a_bar_from_the_past_stops_the_append_only_indicators(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="A bar of AAA is not later"):
         run(job, inbox)
     assert job.result().count() == 2
+
+
+def test_silence_raises_one_alert_by_itself_and_the_state_stays_small(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", RAW_BARS)
+    expiry, tick = at(days=6, minutes=-720), timedelta.resolution
+    seen = []
+
+    def events_after(*deliveries):
+        inbox.drop(delivery(0, ticker=name, date=day, ingested_at=t) for name, day, t in deliveries)
+        events = records(run(StaleAlerts(spark, str(tmp_path)), inbox).events.read())
+        for event in seen:
+            events.remove(event)
+        seen.extend(events)
+        return sorted((event["ticker"], event["kind"]) for event in events)
+
+    assert events_after(*(("A", "2025-06-12", at(n)) for n in range(500))) == []
+    old = [("B", "2025-01-02", expiry), ("C", "2025-01-02", expiry)]
+    assert events_after(*old) == [("B", "suspected"), ("C", "suspected")]
+    tied = [("B", "2025-06-18", expiry), ("C", "2025-01-03", expiry)]
+    assert events_after(*tied, (None, "soon", expiry + tick)) == [
+        ("A", "stale"), ("B", "cleared"), ("C", "stale")
+    ]
+    later = [("A", "2025-06-12", at(days=7)), ("A", "2025-06-20", at(days=8))]
+    assert events_after(*later, ("C", "2025-02-03", at(days=8))) == [("A", "recovered")]
+    periods = records(StaleAlerts(spark, str(tmp_path)).result(), "ticker")
+    assert [tuple(row.values()) for row in periods] == [
+        ("A", expiry, date(2025, 6, 12), at(days=8)),
+        ("C", expiry, date(2025, 1, 3), None),
+    ]
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 3
+
+
+def test_stale_periods_do_not_depend_on_where_ties_at_midnight_are_cut(spark, tmp_path):
+    rng = random.Random(1)
+    times = sorted(at(days=rng.randrange(40), minutes=rng.choice([-720, 0])) for _ in range(400))
+    days = [str(time.date() - timedelta(rng.randrange(5, 10))) for time in times]
+    rows = [
+        delivery(n, ticker=f"T{rng.randrange(n // 8 + 1)}", date=days[n], ingested_at=time)
+        for n, time in enumerate(times)
+    ]
+    inbox = Inbox(spark, tmp_path / "inbox", RAW_BARS)
+    for first in range(0, len(rows), 134):
+        inbox.drop(rows[first : first + 134])
+        job = run(StaleAlerts(spark, str(tmp_path / "job")), inbox)
+    data_dir = write_datasets(tmp_path, {"raw_bars": rows})
+    assert_same_rows(job.result(), run_sql(data_dir, live_sql.STREAM_STALE_ALERTS))
+
+
+def _bars(ticker):
+    return history(ticker, random_walk(41, int(ticker)))
+
+
+def _deliveries(ticker):
+    return [bar | {"bar_id": 0, "date": str(bar["date"])} for bar in _bars(ticker)]
+
+
+def _slices(ticker):
+    first = int(ticker) * 100
+    minutes = [*range(40), 100 + int(ticker)]
+    return [live_slice(first + n, minute, ticker=ticker) for n, minute in enumerate(minutes)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "columns", "rows_of", "state_name"),
+    [
+        (LiveIndicators, DAILY_BARS, _bars, "memory"),
+        (SignalRefresh, RAW_BARS, _deliveries, "bars"),
+        (AnomalyAlerts, INTRADAY_BARS, _slices, "context"),
+    ],
+)
+def test_a_batch_of_30_tickers_in_1000_costs_under_a_tenth_of_the_state(
+    spark, tmp_path, monkeypatch, job_type, columns, rows_of, state_name
+):
+    inbox, job = Inbox(spark, tmp_path / "inbox", columns), job_type(spark, str(tmp_path))
+    market, state = [rows_of(f"{n:04d}") for n in range(1000)], getattr(job, state_name)
+    inbox.drop(row for rows in market for row in rows[:-1])
+    if hasattr(run(job, inbox), "flush"):
+        job.flush()
+    stored, folders = state.table.read().count(), state.table.folders()
+    scanned, read = [], state.read
+
+    def measured(tickers):
+        if names := records(tickers.select("ticker")):
+            scanned.append(rows_scanned(read(frame(spark, names)), f"/{state_name}/"))
+        return read(tickers)
+
+    monkeypatch.setattr(state, "read", measured)
+    inbox.drop(rows[-1] for rows in random.Random(1).sample(market, 30))
+    run(job, inbox)
+    assert 0 < sum(scanned) < stored / 10
+    assert state.table.folders()[:-1] == folders and 0 < state.last_put().count() < stored / 10
+
+
+def test_signals_carry_on_from_their_sums_until_an_old_close_changes(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "inbox", RAW_BARS), SignalRefresh(spark, f"{tmp_path}/job")
+    steady, restated = _deliveries("1"), _deliveries("2")
+    again = [row | {"bar_id": 1} for row in steady[:30]]
+    correction = restated[2] | {"bar_id": 1, "close": restated[2]["close"] + 0.5}
+    drops = [steady[:25] + restated[:25], [*again, correction], steady[30:] + restated[25:]]
+    for rows in drops:
+        inbox.drop(rows)
+        run(job, inbox)
+    data_dir = write_datasets(tmp_path, {"raw_bars": sum(drops, [])})
+    assert_same_rows(job.result(), run_sql(data_dir, live_sql.STREAM_SIGNAL_REFRESH))
+
+
+def test_superseded_state_does_not_pile_up(spark, tmp_path):
+    state = TickerState(spark, str(tmp_path), DAILY_BARS)
+    for n in range(12):
+        state.put(frame(spark, history("BUSY", [n, n]) + history("IDLE", [-1] * (n == 0))), f"b{n}")
+    assert (column(state.read(), "close"), state.label()) == ([-1, 11, 11], "b11")
+    assert column(state.last_put(), "close") == [11, 11] and state.table.read().count() < 12

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from candlemill.models.walk_forward import walk_forward
+from candlemill.models.predictors import add_predictors, indicator_predictors
+from candlemill.models.walk_forward import monthly_models, walk_forward
 from candlemill.schemas import CORPORATE_ACTIONS, PRICES
 from tests.support import assert_same_rows, frame, market_of, records
 
@@ -64,3 +65,15 @@ def test_it_waits_in_cash_for_examples_and_then_holds_as_many_as_asked(spark, ba
     assert {len(month["holdings"]) for month in months if month["training_rows"] >= 120} == {50}
     in_cash = [month for month in months if month["training_rows"] < 120]
     assert [(month["holdings"], month["net_growth"]) for month in in_cash] == [([], 1)] * 3
+
+
+def test_the_clips_on_inputs_and_outcomes_can_be_turned_off(spark):
+    jump = market_of(spark, [[0.0] * 40 + [0.5]])
+    for rows, largest in ((add_predictors(jump), 0.1), (add_predictors(jump, {}), 0.5)):
+        assert rows.select(F.max("x_return")).first()[0] == largest
+
+    examples = [(day, x, 10 * x) for day in (EX_DATE, EARLY_END) for x in (-0.1, 0.1)]
+    others = {name: F.lit(0.0) for name in indicator_predictors() if name != "x_return"}
+    candidates = spark.createDataFrame(examples, ["date", "x_return", "outcome"]).withColumns(others)
+    for limit, slope in ((0.3, 3), (None, 10)):
+        assert monthly_models(candidates, 1, 0, limit).first().coefficients[0] == approx(slope)
