@@ -59,6 +59,7 @@ def find_hotspots(
 
     is_everything = F.col("total_level") == everything
     overall = frequent.where(is_everything).join(sizes.where(is_everything), key)
+    # One row per rule, so it is safe to broadcast.
     base_rates = overall.select(
         "reason", F.col("fault_rows").alias("all_faults"), F.col("row_count").alias("all_rows")
     )

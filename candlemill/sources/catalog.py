@@ -15,6 +15,8 @@ from candlemill.sources.tables import StoredTable
 _BUCKETS_FILE = "_buckets"
 # A table property with that clause, which also marks the table as one that may be replaced.
 _LAYOUT = "candlemill.layout"
+# Unless this option is off, Spark takes brackets and stars in a table's location for a pattern.
+_AS_PATTERN = "__globPaths__"
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class BucketedParquet(FileFormat):
     def save(self, rows: DataFrame, folder: str) -> None:
         """Write a new folder. Only a catalog table can be bucketed, so it briefly has a name."""
         spark, draft = rows.sparkSession, f"candlemill_draft_{uuid4().hex}"
-        writer = self.writer(rows.repartition(self.buckets, self.key))
+        writer = self.writer(rows.repartition(self.buckets, self.key)).option(_AS_PATTERN, False)
         writer.bucketBy(self.buckets, self.key).sortBy(*self.order).saveAsTable(draft, path=folder)
         spark.sql(f"DROP TABLE {draft}")
         order = ", ".join(self.order)
@@ -72,7 +74,7 @@ def publish(table: StoredTable, name: str) -> None:
         spark.sql("DROP TABLE IDENTIFIER(:name)", values)
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) USING parquet "
-        f"OPTIONS (__globPaths__ false) {layout} LOCATION :folder "
+        f"OPTIONS ({_AS_PATTERN} false) {layout} LOCATION :folder "
         f"TBLPROPERTIES ('{_LAYOUT}' = '{layout}')",
         values,
     )

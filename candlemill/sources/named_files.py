@@ -45,6 +45,8 @@ def write_named_files(chunks: DataFrame, path: str) -> None:
     and can be run again.
     """
     spark = chunks.sparkSession
+    # Spark looks for a Python source in the calling thread's session, and a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(NamedFiles)
     number = int((_newest_marker(spark, path) or "0").removeprefix(_MARKER)) + 1
     writer = chunks.select("file_name", F.col("content").cast("binary")).write.mode("append")

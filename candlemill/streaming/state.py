@@ -15,10 +15,10 @@ from candlemill.schemas import LONG, schema
 from candlemill.sources.formats import PARQUET, FileFormat
 from candlemill.sources.tables import StoredTable
 
-# Parquet skips pages by their lowest and highest ticker, so a page holds only a few tickers.
+# Parquet skips pages by their lowest and highest ticker, so a page holds only one or two.
 _SMALL_PAGES = {
-    "parquet.page.row.count.limit": 32,
-    "parquet.page.size.row.check.min": 32,
+    "parquet.page.row.count.limit": 16,
+    "parquet.page.size.row.check.min": 16,
     "parquet.enable.dictionary": False,
 }
 # Everything is rewritten once it has grown to this many times its size after the last rewrite.
