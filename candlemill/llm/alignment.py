@@ -68,7 +68,7 @@ class TokenizerPair(NamedTuple):
     piece_steps: int = PIECE_STEPS
 
     def merge(self, a_ids: pa.BinaryArray, b_ids: pa.BinaryArray) -> _Merged:
-        """Link the packed ids of some texts."""
+        """Link the packed ids of some texts, laid end to end."""
         a, b = _unpack(self.a, a_ids), _unpack(self.b, b_ids)
         return _Merged(a, b, find_overlaps(a.ends, b.ends, self.piece_steps))
 

@@ -126,7 +126,7 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def propose_spans(docs: DataFrame) -> DataFrame:
-    """Each match of a scan, once, with its place, ``votes``, and hashed ``shape`` and ``traits``."""
+    """Each match of a scan, once: its place, ``votes``, and hashed ``shape`` and ``traits``."""
     matches = _matches(docs).withColumn("is_well_formed", is_well_formed())
     described = matches.select(
         *IDENTITY,

@@ -10,7 +10,6 @@ from candlemill.llm import alignment, byte_bpe, pii, queries, repeats, simhash,
 from candlemill.llm.corpus import tokenizer_file
 from candlemill.llm.exact_dedup import find_exact_duplicates
 from candlemill.llm.repetition import judge_repetition
-from candlemill.llm.spellers import load_speller
 from candlemill.llm.token_counts import count_tokens
 from tests.llm.support import documents, prose, with_clashing_columns
 

@@ -2,7 +2,7 @@ import os
 import random
 from collections import defaultdict
 from hashlib import sha256
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pytest
@@ -240,3 +240,19 @@ def test_the_report_on_the_samples(spark, data_root):
         }
         for (doc_id, text), (runs, kept) in zip(texts.items(), plain_removal(texts.values(), 100))
     ]
+
+
+def test_the_later_occurrences_of_the_listed_repeats_are_what_is_removed(spark, data_root):
+    folder, texts = sample_texts(data_root)
+    data = {doc_id: text.encode() for doc_id, text in texts.items()}
+    rows = queries.maximal_repeats(spark, folder).collect()
+    places = [place for _, *place in sorted({row[:3] for row in rows})]
+    is_kept = {doc_id: np.ones(len(text), bool) for doc_id, text in data.items()}
+    for slot, _, _, length, count in (row for row in rows if row.length):
+        _, *later = occurrences = sorted(places[slot : slot + count])
+        assert len({data[doc_id][start : start + length] for doc_id, start in occurrences}) == 1
+        for doc_id, start in later:
+            is_kept[doc_id][start : start + length] = False
+    assert [bytes(compress(data[doc_id], is_kept[doc_id])) for doc_id in data] == [
+        kept for _, kept in plain_removal(texts.values(), 100)
+    ]
