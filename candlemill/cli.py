@@ -1,4 +1,4 @@
-"""The command line: run the daily job, run a named query, or list the queries."""
+"""The command line: run the daily job, maintain stored tables, or run a named query."""
 
 from __future__ import annotations
 
@@ -14,9 +14,13 @@ from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS
 from candlemill.operators.quality import QualityGateError
 from candlemill.operators.universes import universe_members
 from candlemill.plans.daily_job import DEFAULT_DATABASE, DailyJob
+from candlemill.plans.summary_store import SummaryStore
+from candlemill.plans.warehouse import FACT, Warehouse
+from candlemill.plans.withdrawal import FeedWithdrawal
 from candlemill.queries import catalog
 from candlemill.session import build_session
-from candlemill.sources.datasets import BAR_FILE_FORMATS, read_bars
+from candlemill.sources.clustering import ClusteredBars, Layout
+from candlemill.sources.datasets import BAR_FILE_FORMATS, read_bars, read_datasets
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +47,24 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--conventional", action="store_true", help="use the textbook edge cases")
 
+    recluster = commands.add_parser("recluster", help="rewrite a fact table in Z-order")
+    recluster.set_defaults(command=_recluster)
+    recluster.add_argument("warehouse", help="the warehouse folder of a run's output")
+    recluster.add_argument("--ticker-bias", type=int, default=Layout.ticker_bias)
+
+    merge = commands.add_parser("merge", help="merge deliveries into a history and its summaries")
+    merge.set_defaults(command=_merge)
+    merge.add_argument("store", help="folder of the history and its summaries")
+    merge.add_argument("deliveries", help="Parquet table of raw deliveries")
+    merge.add_argument("--start-from", help="Parquet table of gated bars to start afresh from")
+
+    withdraw = commands.add_parser("withdraw", help="purge a feed from a feature store")
+    withdraw.set_defaults(command=_withdraw)
+    withdraw.add_argument("store", help="folder of the feature store")
+    withdraw.add_argument("source", help="the feed's name")
+    withdraw.add_argument("data_dir", help="folder with the daily and raw bars to fall back on")
+    withdraw.add_argument("--run-no", type=int, required=True, help="stamp for recomputed rows")
+
     query = commands.add_parser("query", help="run a named query on a folder of datasets")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=catalog(), metavar="name")
@@ -73,6 +95,26 @@ def _run(args: argparse.Namespace) -> None:
     ).log()
 
 
+def _recluster(args: argparse.Namespace) -> None:
+    fact = ClusteredBars(Warehouse(build_session(), args.warehouse).tables[FACT])
+    fact.recluster(Layout(ticker_bias=args.ticker_bias))
+    fact.blocks().drop("file_name").show(truncate=False)
+
+
+def _merge(args: argparse.Namespace) -> None:
+    spark = build_session()
+    summaries = SummaryStore(spark, args.store)
+    if args.start_from:
+        summaries.load(read_bars(spark, args.start_from))
+    summaries.merge(read_bars(spark, args.deliveries))
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    spark = build_session()
+    fallbacks = read_datasets(spark, args.data_dir, "daily_bars", "raw_bars")
+    FeedWithdrawal(spark, args.store).withdraw(args.source, *fallbacks, args.run_no)
+
+
 def _query(args: argparse.Namespace) -> None:
     query = catalog()[args.name]
     options = {name: value for name in ("output", "run_time") if (value := getattr(args, name))}

@@ -54,7 +54,8 @@ def suggest_matches(
 def close_pairs(asked: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
     """Each asked ``ticker`` with every ``suggestion`` of its ``lookup`` within ``max_distance``.
 
-    What texts with one variant can be is bounded by the alphabet, not by the size of the tables.
+    The alphabet, not the size of the tables, bounds the tickers with one variant, unless they
+    differ only after their first 24 characters.
     """
 
     def with_variants(rows: DataFrame, name: str) -> DataFrame:

@@ -35,7 +35,9 @@ class BarHistory:
 
     def load(self, bars: DataFrame, buckets: int | None = None, label: str = "") -> int:
         """Start the history afresh. Returns the bucket count, by default set by the tickers."""
-        return self._table.load(bars.withColumn("action", F.lit("kept")), buckets, label)
+        suggested = self._table.lay_out_for(bars)
+        self.bars.replace(bars.withColumn("action", F.lit("kept")), label, buckets or suggested)
+        return buckets or suggested
 
     def merge(self, deliveries: DataFrame) -> None:
         """Merge the sound deliveries and quarantine the rest.

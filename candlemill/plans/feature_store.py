@@ -61,8 +61,10 @@ class FeatureStore:
             F.min("date").alias("first_date"), F.max("date").alias("last_date")
         )
         if not self.table.partitions():
-            self.spans.replace(arrivals, buckets=self.buckets)
-            self._table.load(add_features(bars).withColumns(stamp), self.buckets)
+            suggested = self._table.lay_out_for(bars)
+            buckets = self.buckets or suggested
+            self.spans.replace(arrivals, buckets=buckets)
+            self.table.replace(add_features(bars).withColumns(stamp), buckets=buckets)
             return
         with materialized(self._plan(arrivals)) as plan:
             self.spans.merge(arrivals, _widened)

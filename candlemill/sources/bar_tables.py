@@ -29,23 +29,21 @@ class BarTable:
 
     @property
     def stored(self) -> StoredTable:
-        """The table. One that never had a :meth:`load` is by month throughout."""
+        """The table. One that was never laid out is by month throughout."""
         if not self._settled and filesystem.exists(self.spark, self._layout_file):
             self._settled = self._open(int(filesystem.read_text(self.spark, self._layout_file)))
         return self._settled or self._open(date.min.year)
 
-    def load(self, rows: DataFrame, buckets: int | None = None, label: str = "") -> int:
-        """Make ``rows`` the whole content, and return the number of buckets.
+    def lay_out_for(self, bars: DataFrame) -> int:
+        """Settle a new table's periods before ``bars`` are loaded, and suggest a bucket count.
 
-        By default, neither the number nor the size of the buckets grows as fast as the tickers.
+        With it, neither the number nor the size of the buckets grows as fast as the tickers.
         """
-        extent = rows.select(F.approx_count_distinct("ticker"), F.year(F.max("date")))
+        extent = bars.select(F.approx_count_distinct("ticker"), F.year(F.max("date")))
         tickers, year = extent.first()
         if not self.stored.version() and not self._settled:
             filesystem.publish_text(self.spark, self._layout_file, str((year or 1) - 1))
-        buckets = buckets or math.isqrt(tickers) // 16 + 1
-        self.stored.replace(rows, label, buckets)
-        return buckets
+        return math.isqrt(tickers) // 16 + 1
 
     def _open(self, first_monthly_year: int) -> StoredTable:
         is_recent = F.year("date") >= first_monthly_year

@@ -28,7 +28,6 @@ from candlemill.operators.indicators import (
     moving_average,
 )
 from candlemill.operators.joins import join_lookup
-from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.rolling import add_rolling
 from candlemill.operators.series import DAILY
 from candlemill.schemas import (

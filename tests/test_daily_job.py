@@ -7,13 +7,14 @@ from candlemill import cli
 from candlemill.operators.features import stage
 from candlemill.operators.quality import QualityGateError
 from candlemill.plans.daily_job import DailyJob
+from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.warehouse import TABLES, Warehouse
 from candlemill.queries.warehouse import quality_gate
 from candlemill.schemas import RAW_BARS, REQUIRED_COLUMNS, STAGING, WAREHOUSE
 from candlemill.sources.datasets import read_bars
 from candlemill.sources.tables import read_table
 from tests.awkward_data import write_datasets
-from tests.support import NOON, at, by_key, column, frame, history, random_walk, records
+from tests.support import NOON, at, by_key, column, delivery, frame, history, random_walk, records
 
 TICKERS = ["AAA", "BBB", "CCC"]
 SOURCE = [bar for seed, name in enumerate(TICKERS) for bar in history(name, random_walk(40, seed))]
@@ -153,6 +154,24 @@ def test_the_command_line_lists_and_runs_queries(spark, data_root, tmp_path, cap
     assert spark.read.parquet(str(tmp_path / "best")).count() == 5
 
 
+def test_the_command_line_maintains_stored_tables(spark, tmp_path):
+    late = delivery(1, date="2025-06-13", source="other")
+    data_dir = write_datasets(tmp_path, {"daily_bars": SOURCE, "raw_bars": [late]})
+    bars, deliveries = (f"{data_dir}/{name}_bars.parquet" for name in ("daily", "raw"))
+    cli.main(["merge", f"{tmp_path}/history", deliveries, "--start-from", bars])
+    assert column(read_table(spark, f"{tmp_path}/history/returns"), "bar_count") == [40, 40, 41]
+
+    history_bars = read_table(spark, f"{tmp_path}/history/bars")
+    FeatureStore(spark, data_dir).update(history_bars, run_no=1)
+    cli.main(["withdraw", data_dir, "other", data_dir, "--run-no", "2"])
+    assert column(read_table(spark, f"{data_dir}/withdrawals"), "action") == ["deleted"]
+
+    Warehouse(spark, data_dir).load_table("fact_daily_prices", history_bars, NOON)
+    cli.main(["recluster", data_dir])
+    blocks = read_table(spark, f"{data_dir}/fact_daily_prices_blocks")
+    assert sum(column(blocks, "row_count")) == 121
+
+
 def test_json_bar_files_are_read_with_their_own_columns(spark, tmp_path):
     (tmp_path / "array").write_text(json.dumps(AS_TEXT, indent=2))
     (tmp_path / "lines").write_text("\n".join(map(json.dumps, AS_TEXT)))

@@ -3,7 +3,6 @@
 from fractions import Fraction
 from math import inf
 
-import pytest
 from pyspark.sql import functions as F
 
 from candlemill.operators import summary_deltas

@@ -74,6 +74,6 @@ def test_the_clips_on_inputs_and_outcomes_can_be_turned_off(spark):
 
     examples = [(day, x, 10 * x) for day in (EX_DATE, EARLY_END) for x in (-0.1, 0.1)]
     others = {name: F.lit(0.0) for name in indicator_predictors() if name != "x_return"}
-    candidates = spark.createDataFrame(examples, ["date", "x_return", "outcome"]).withColumns(others)
+    months = spark.createDataFrame(examples, ["date", "x_return", "outcome"]).withColumns(others)
     for limit, slope in ((0.3, 3), (None, 10)):
-        assert monthly_models(candidates, 1, 0, limit).first().coefficients[0] == approx(slope)
+        assert monthly_models(months, 1, 0, limit).first().coefficients[0] == approx(slope)
