@@ -97,17 +97,17 @@ def _blocks(docs: DataFrame, compared: Column, size: int) -> DataFrame:
     return sized.select(*IDENTITY, "last", F.posexplode(blocks).alias("place", "value"))
 
 
-def _name_texts(parts: DataFrame, store: Store) -> DataFrame:
+def _name_texts(blocks: DataFrame, store: Store) -> DataFrame:
     """The ``round`` in which each document is down to one ``name``, and that name."""
     left, right = (F.max(F.when(F.col("place") % 2 == side, F.col("name"))) for side in (0, 1))
     # A last name without a partner has no comma, so it differs from every pair.
     pair = F.concat_ws(",", left, right).cast("binary").alias("value")
     halves = [F.shiftright(name, 1).alias(name) for name in ("last", "place")]
-    finished = []
-    while True:
-        named = with_names(parts, store)
-        is_finished = F.col("last") == 0
-        finished.append(named.where(is_finished).withColumn("round", F.lit(len(finished))))
-        if named.where(~is_finished).isEmpty():
-            return reduce(DataFrame.unionByName, finished).select(*IDENTITY, *_TEXT_NAME).distinct()
-        parts = named.where(~is_finished).groupBy(*IDENTITY, *halves).agg(pair)
+    rounds = [with_names(blocks, store)]
+    (longest,) = rounds[0].select(F.zeroifnull(F.max("last"))).first()
+    for _ in range(longest.bit_length()):
+        pairs = rounds[-1].where(F.col("last") > 0).groupBy(*IDENTITY, *halves).agg(pair)
+        rounds.append(with_names(pairs, store))
+    numbered = (named.withColumn("round", F.lit(number)) for number, named in enumerate(rounds))
+    finished = reduce(DataFrame.unionByName, numbered).where(F.col("last") == 0)
+    return finished.select(*IDENTITY, *_TEXT_NAME).distinct()
