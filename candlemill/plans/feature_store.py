@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.execution import run_together
 from candlemill.operators.features import add_features
 from candlemill.operators.indicators import MOMENTUM_STATE
 from candlemill.operators.ranking import latest_per_key
@@ -60,18 +64,25 @@ class FeatureStore:
         arrivals = keys.groupBy("ticker").agg(
             F.min("date").alias("first_date"), F.max("date").alias("last_date")
         )
-        if not self.table.partitions():
+        if not (self.table.partitions() and self.spans.partitions()):
             suggested = self._table.lay_out_for(bars)
             buckets = self.buckets or suggested
-            self.spans.replace(arrivals, buckets=buckets)
-            self.table.replace(add_features(bars).withColumns(stamp), buckets=buckets)
+            run_together(
+                bars.sparkSession,
+                partial(self.spans.replace, arrivals, buckets=buckets),
+                lambda: self.table.replace(add_features(bars).withColumns(stamp), buckets=buckets),
+            )
             return
-        with materialized(self._plan(arrivals)) as plan:
-            self.spans.merge(arrivals, _widened)
-            features = add_features(self._inputs(bars, keys, plan)).where(_is_affected())
-            stamped = features.withColumns(stamp).select(*STORED_FEATURES.names)
-            with materialized(stamped) as changed:
-                self.table.upsert(changed, BAR_KEY, replaced=changed.select(*BAR_KEY).union(keys))
+        with materialized(self._plan(arrivals)) as plan, ExitStack() as scratch:
+
+            def recompute() -> DataFrame:
+                features = add_features(self._inputs(bars, keys, plan)).where(_is_affected())
+                stamped = features.withColumns(stamp).select(*STORED_FEATURES.names)
+                return scratch.enter_context(materialized(stamped))
+
+            widen = partial(self.spans.merge, arrivals, _widened)
+            changed, _ = run_together(bars.sparkSession, recompute, widen)
+            self.table.upsert(changed, BAR_KEY, replaced=changed.select(*BAR_KEY).union(keys))
 
     def _plan(self, arrivals: DataFrame) -> DataFrame:
         """Per ticker: its ``restart``, and the stored dates to read, back to enough context."""
