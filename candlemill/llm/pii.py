@@ -41,7 +41,6 @@ from candlemill.llm.pii_rules import (
     traits,
 )
 from candlemill.llm.weak_supervision import ABSTAIN, FOR, Example, fit_label_model, fit_logistic
-from candlemill.operators.ranking import top_per_key
 
 MAX_EXAMPLES = 20_000
 
@@ -51,8 +50,6 @@ _VOTE_PENALTY, _TRAIT_PENALTY = 0.01, 1.0
 _PRIOR_LOG_ODDS = -2.0
 # A span without votes counts as harmless, but for less: short lists know only a few of all names.
 _UNVOTED_WORTH = 0.1
-# Up to this many examples per pattern, tasks pick theirs before the shuffle.
-_MOST_PER_PATTERN = 1_000
 
 # Spark finds a position in a string by reading it from its start, so masking cuts from blocks.
 _BLOCK_CHARS = 256
@@ -160,12 +157,12 @@ def fit_classifier(proposed: DataFrame, max_examples: int = MAX_EXAMPLES) -> Spa
     """Learn from the votes on all of :func:`propose_spans`.
 
     The label model reads one count per pattern of kind and votes; the rules bound their number.
-    The classifier is fitted on at most ``max_examples`` of the spans that it labels, shared evenly
-    among the patterns, or on one of each if that is more.
+    The classifier is fitted on a sample of the spans that it labels. Each pattern gives all its
+    spans, or a draw by hash of about an even share of ``max_examples``.
     """
     key, voters = ["kind", "is_base", "votes"], list(labelers())
-    tallies = sorted(proposed.groupBy(key).count().collect())
-    counts = {_pattern(row): row["count"] for row in tallies}
+    tallies = proposed.groupBy(key).count()
+    counts = {_pattern(row): row["count"] for row in sorted(tallies.collect())}
     chances, reliabilities = {}, {}
     for kind in {kind for kind, *_ in counts}:
         patterns = [pattern for pattern in counts if pattern[0] == kind]
@@ -174,8 +171,9 @@ def fit_classifier(proposed: DataFrame, max_examples: int = MAX_EXAMPLES) -> Spa
         chances |= zip(patterns, model.chances.tolist())
         reliabilities |= zip(((kind, name) for name in voters), model.reliabilities.tolist())
 
-    quota = min(max(max_examples // max(len(counts), 1), 1), _MOST_PER_PATTERN)
-    drawn = top_per_key(proposed, key, [F.xxhash64(*IDENTITY, "start", "end")], quota)
+    quota = max_examples // max(len(counts), 1) + 1
+    lot = F.pmod(F.xxhash64(*IDENTITY, "start", "end"), "count")
+    drawn = proposed.join(F.broadcast(tallies), key).where(lot < quota)
     stands_for = Counter({pattern: max(count / quota, 1) for pattern, count in counts.items()})
     examples = []
     for row in sorted(drawn.select(*key, _vote_features().alias("cast"), "traits").collect()):
