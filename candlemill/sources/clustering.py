@@ -3,6 +3,7 @@
 A table hashed by ticker has every date in every file, and one partitioned by date has every ticker.
 Z-order gives each block a small rectangle of both. A block is a Parquet row group. An index of the
 blocks decides which files are opened at all, and within those the footers skip the other blocks.
+Each block is in ticker order, so of one that is read, the page index skips the other tickers.
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ BLOCKS = schema(
 )
 
 _MAX_CELL_BITS = 14
+# A smaller page would be mostly header.
+_MIN_PAGE_ROWS = 64
+# The low bits of Spark's increasing ids count a task's rows.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,7 @@ class Layout:
     min_blocks: int = 192
     blocks_per_file: int = 24
     ticker_bias: int = 1
+    pages_per_block: int = 32
 
 
 class ClusteredBars:
@@ -83,10 +89,10 @@ class ClusteredBars:
         )
         order, files = ["_place", *BAR_KEY], math.ceil(blocks / layout.blocks_per_file)
         placed = bars.withColumn("_place", place).repartitionByRange(files, *order)
-        # The size limit is out of reach, so the row count alone ends a row group.
-        limits = {"parquet.block.row.count.limit": block_rows, "parquet.block.size": 2**31 - 1}
-        in_blocks = replace(self.table, file_format=FileFormat("parquet", limits))
-        in_blocks.replace(placed.sortWithinPartitions(*order), label)
+        block = F.expr(f"monotonically_increasing_id() % {1 << _ROW_BITS} div {block_rows}")
+        numbered = placed.sortWithinPartitions(*order).withColumn("_block", block)
+        in_blocks = replace(self.table, file_format=_blocks_of(block_rows, layout.pages_per_block))
+        in_blocks.replace(numbered.sortWithinPartitions("_block", *BAR_KEY), label)
         self.index.replace(_describe_blocks(self.table.read(), block_rows), self._write_label())
 
     def is_clustered(self) -> bool:
@@ -143,6 +149,17 @@ class ClusteredBars:
         return PARQUET.read(table.spark, table.schema, [f"{folder}/{name}" for (name,) in names])
 
 
+def _blocks_of(block_rows: int, pages: int) -> FileFormat:
+    """Parquet in which the size limit is out of reach, so the row count alone ends a row group."""
+    limits = {
+        "parquet.block.size": 2**31 - 1,
+        "parquet.block.row.count.limit": block_rows,
+        "parquet.page.row.count.limit": max(block_rows // pages, _MIN_PAGE_ROWS),
+        "parquet.page.size.row.check.min": _MIN_PAGE_ROWS,
+    }
+    return FileFormat("parquet", limits)
+
+
 def _block_id(block_rows: int) -> Column:
     return F.expr(f"concat(_metadata.file_name, '#', _metadata.row_index div {block_rows})")
 

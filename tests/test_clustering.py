@@ -75,6 +75,14 @@ def test_a_month_a_ticker_and_a_universe_each_skip_most_rows(spark, bars, ticker
     assert stored.read([]).inputFiles() == stored.read(None, date(2030, 1, 1)).inputFiles() == []
 
 
+def test_pages_let_ten_scattered_tickers_read_under_a_tenth(spark, bars, tickers, stored):
+    for first in (0, 50):
+        wanted = tickers[first::100][:10]
+        rows = stored.read(frame(spark, [{"ticker": ticker} for ticker in wanted]))
+        assert rows_scanned(rows, "/bars/") < bars.count() / 10
+        assert_same_rows(rows, bars.where(F.col("ticker").isin(wanted)))
+
+
 def test_ten_scattered_tickers_read_under_a_tenth_if_the_layout_favours_tickers(
     spark, bars, tickers, tmp_path
 ):
