@@ -9,44 +9,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.functions.dates import day_literal
 from candlemill.schemas import BAR_KEY
 from candlemill.sources import filesystem
 from candlemill.sources.tables import StoredTable
 
+RECENT_MONTHS = 12
+
+
+def buckets_for(tickers: int) -> int:
+    """A bucket count with which neither their number nor their size grows as fast as the market."""
+    return math.isqrt(tickers) // 16 + 1
+
 
 class BarTable:
     """Bars at ``path`` in sorted files: by ticker bucket, and by month if recent or else by year.
 
     Nearly all changes fall in the last months, which are then all that a merge rewrites. Old years
     hold few tickers, and by month they would be hundreds of tiny files. The first load settles for
-    good where the months begin: with the year before that of its newest bar.
+    good where the months begin: it gets ``RECENT_MONTHS`` of them, up to that of its newest bar.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self._layout_file = f"{path}/_first_monthly_year"
+        self._layout_file = f"{path}/_first_month"
         self._settled: StoredTable | None = None
 
     @property
     def stored(self) -> StoredTable:
         """The table. One that was never laid out is by month throughout."""
         if not self._settled and filesystem.exists(self.spark, self._layout_file):
-            self._settled = self._open(int(filesystem.read_text(self.spark, self._layout_file)))
-        return self._settled or self._open(date.min.year)
+            first_month = filesystem.read_text(self.spark, self._layout_file)
+            self._settled = self._open(date.fromisoformat(first_month))
+        return self._settled or self._open(date.min)
 
     def lay_out_for(self, bars: DataFrame) -> int:
-        """Settle a new table's periods before ``bars`` are loaded, and suggest a bucket count.
-
-        With it, neither the number nor the size of the buckets grows as fast as the tickers.
-        """
-        extent = bars.select(F.approx_count_distinct("ticker"), F.year(F.max("date")))
-        tickers, year = extent.first()
+        """Settle a new table's periods before ``bars`` are loaded, and suggest a bucket count."""
+        recent_from = F.add_months(F.trunc(F.max("date"), "month"), 1 - RECENT_MONTHS)
+        earliest = F.greatest(recent_from, day_literal(date.min)).cast("string")
+        tickers, first_month = bars.select(F.approx_count_distinct("ticker"), earliest).first()
         if not self.stored.version() and not self._settled:
-            filesystem.publish_text(self.spark, self._layout_file, str((year or 1) - 1))
-        return math.isqrt(tickers) // 16 + 1
+            filesystem.publish_text(self.spark, self._layout_file, first_month)
+        return buckets_for(tickers)
 
-    def _open(self, first_monthly_year: int) -> StoredTable:
-        is_recent = F.year("date") >= first_monthly_year
+    def _open(self, first_month: date) -> StoredTable:
+        is_recent = F.col("date") >= day_literal(first_month)
         period = F.when(is_recent, F.trunc("date", "month")).otherwise(F.trunc("date", "year"))
         return StoredTable(
             self.spark, self.path, self.schema, period, bucket_key="ticker", order=BAR_KEY

@@ -11,6 +11,7 @@ from candlemill.plans.company_lookup import CompanyLookup
 from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.run_records import RunRecords
 from candlemill.schemas import EXTRACT_RUNS, RAW_BARS, TICKER_CHANGES, TICKER_META
+from candlemill.sources.datasets import read_dataset
 from candlemill.sources.tables import StoredTable
 from candlemill.sources.write_log import Partition
 from tests.support import assert_same_rows, at, column, delivery, frame, history, random_walk
@@ -37,6 +38,15 @@ def test_only_strictly_later_deliveries_replace_a_bar_and_merging_twice_changes_
     assert stored.bars.read([Partition(date(2020, 1, 1))]).inputFiles() == untouched != []
 
 
+def test_twenty_years_are_stored_as_years_and_twelve_months(spark, data_root, tmp_path):
+    bars = read_dataset(spark, str(data_root / "sf0.1"), "daily_bars")
+    BarHistory(spark, str(tmp_path)).load(bars)
+    stored = BarHistory(spark, str(tmp_path)).bars
+    periods = sorted({partition.period for partition in stored.partitions()})
+    assert periods[-14:-11] == [date(2023, 1, 1), date(2024, 1, 1), date(2024, 7, 1)]
+    assert len(stored.read().inputFiles()) < 100
+
+
 def test_late_corrected_and_new_bars_give_the_features_of_a_full_computation(spark, tmp_path):
     late, corrected, early, quiet = (
         history(name, random_walk(400, seed), volumes=random_walk(400, seed + 9) * 10)
