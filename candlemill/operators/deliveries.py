@@ -44,6 +44,18 @@ def winning_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(deliveries, BAR_KEY, DELIVERY_ORDER)
 
 
+def newer_deliveries(sound: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winners that are later than the ``stored`` bar, or have none; ``action`` says which."""
+    times = stored.select(*BAR_KEY, F.col("ingested_at").alias("stored_at"))
+    stored_at = F.col("stored_at")
+    return (
+        winning_deliveries(sound)
+        .join(times, list(BAR_KEY), "left")
+        .where(stored_at.isNull() | (F.col("ingested_at") > stored_at))
+        .withColumn("action", F.when(stored_at.isNull(), "inserted").otherwise("updated"))
+    )
+
+
 def newest_bars(deliveries: DataFrame) -> DataFrame:
     """Each ticker's last delivery of its latest date, as one whole row. Prices are not checked."""
     return latest_per_key(cast_types(deliveries), ("ticker",), ("date", *DELIVERY_ORDER))

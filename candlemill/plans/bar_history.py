@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.execution import cached, run_together
-from candlemill.operators.deliveries import sound_deliveries, unsound_deliveries, winning_deliveries
+from candlemill.operators.deliveries import newer_deliveries, sound_deliveries, unsound_deliveries
 from candlemill.schemas import BAR_KEY, DAILY_BARS, QUARANTINE, STRING, schema
 from candlemill.sources.bar_tables import BarTable
 from candlemill.sources.ledger import Ledger
@@ -53,15 +53,7 @@ class BarHistory:
     def changes(self, deliveries: DataFrame) -> DataFrame:
         """The bars that a merge of ``deliveries`` would insert or update."""
         sound = sound_deliveries(deliveries)
-        stored = self.bars.read(self.bars.partitions_of(sound))
-        times = stored.select(*BAR_KEY, F.col("ingested_at").alias("stored_at"))
-        stored_at = F.col("stored_at")
-        return (
-            winning_deliveries(sound)
-            .join(times, list(BAR_KEY), "left")
-            .where(stored_at.isNull() | (F.col("ingested_at") > stored_at))
-            .withColumn("action", F.when(stored_at.isNull(), "inserted").otherwise("updated"))
-        )
+        return newer_deliveries(sound, self.bars.read(self.bars.partitions_of(sound)))
 
     def _apply(self, deliveries: DataFrame) -> None:
         with cached(self.changes(deliveries)) as changes:
