@@ -18,27 +18,59 @@ from candlemill.schemas import DOUBLE, INT, LONG, STRING, schema
 
 SUMMARY = schema(bars=LONG, first=DOUBLE, last=DOUBLE, peak=DOUBLE, trough=DOUBLE, worst=DOUBLE)
 NODES = schema(ticker=STRING, level=INT, slot=INT, summary=SUMMARY)
+NODE_KEY = ("ticker", "level", "slot")
 
 MONTH_LEVEL = 5
 # One node of this level spans all years up to 9999.
 TOP_LEVEL = 22
 
 
-def build_tree(bars: DataFrame) -> DataFrame:
-    """The nodes of every ticker, with one shuffle. The calendar bounds what a ticker gathers."""
+def leaves_of(bars: DataFrame) -> DataFrame:
+    """The node of level 0 of every bar with a close."""
     close, nothing = F.col("close"), F.lit(None)
-    leaf = _node(_slot(F.col("date")), _summary(F.lit(1), close, close, nothing, nothing, nothing))
-    leaves = bars.groupBy("ticker").agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
-    node_type = schema(slot=INT, summary=SUMMARY).simpleString()
-    levels = F.aggregate(
-        F.sequence(F.lit(1), F.lit(TOP_LEVEL)),
-        F.array("leaves").cast(f"array<array<{node_type}>>"),
-        lambda below, _: F.concat(below, F.transform(F.slice(below, -1, 1), _parents)),
+    return bars.where(close.isNotNull()).select(
+        "ticker",
+        F.lit(0).alias("level"),
+        _slot(F.col("date")).alias("slot"),
+        _summary(F.lit(1), close, close, nothing, nothing, nothing).alias("summary"),
+    )
+
+
+def with_ancestors(nodes: DataFrame) -> DataFrame:
+    """Add all nodes above ``nodes``, of which none may lie under another, with one shuffle.
+
+    From all leaves, that is the whole tree. The calendar bounds what a ticker gathers.
+    """
+    node, is_leaf = _node(F.col("slot"), F.col("summary")), F.col("level") == 0
+    gathered = nodes.groupBy("ticker").agg(
+        F.sort_array(F.collect_list(F.when(is_leaf, node))).alias("leaves"),
+        F.collect_list(F.when(~is_leaf, F.struct("level", node.alias("node")))).alias("higher"),
     )
-    by_level = leaves.select("ticker", F.posexplode(levels).alias("level", "nodes"))
+
+    def climb(below: Column, level: Column) -> Column:
+        derived = F.flatten(F.transform(F.slice(below, -1, 1), _parents))
+        given = F.filter("higher", lambda entry: entry["level"] == level)["node"]
+        return F.concat(below, F.array(F.sort_array(F.concat(derived, given))))
+
+    node_type = schema(slot=INT, summary=SUMMARY).simpleString()
+    lowest = F.array("leaves").cast(f"array<array<{node_type}>>")
+    levels = F.aggregate(F.sequence(F.lit(1), F.lit(TOP_LEVEL)), lowest, climb)
+    by_level = gathered.select("ticker", F.posexplode(levels).alias("level", "nodes"))
     return by_level.select("ticker", "level", F.inline("nodes"))
 
 
+def nodes_around(changes: DataFrame) -> DataFrame:
+    """The key of each node that ``is_stale`` once some bars have changed, and of its sibling.
+
+    The new leaves and the siblings that are not stale are all it takes to derive the stale nodes.
+    """
+    leaves = changes.select("ticker", _slot(F.col("date")).alias("leaf"))
+    paths = leaves.select("*", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))).alias("level"))
+    on_path = F.expr("shiftright(leaf, level)")
+    both = paths.withColumn("slot", F.explode(F.array(on_path, on_path.bitwiseXOR(1))))
+    return both.groupBy(*NODE_KEY).agg(F.bool_or(F.col("slot") == on_path).alias("is_stale"))
+
+
 def covering_nodes(requests: DataFrame) -> DataFrame:
     """Repeat each distinct request for the ``level`` and ``slot`` of every node in its period.
 
@@ -57,6 +89,20 @@ def covering_nodes(requests: DataFrame) -> DataFrame:
     return bounded.select(*requests.columns, cover.alias("level", "slot"))
 
 
+def edge_nodes(requests: DataFrame) -> DataFrame:
+    """The top node of each request's ticker, and a leaf in each month that its period cuts.
+
+    Only such a month has nodes of :func:`covering_nodes` below ``MONTH_LEVEL``.
+    """
+    first, last = F.col("first_date"), F.col("last_date")
+    cuts = F.when(F.dayofmonth(first) > 1, first), F.when(last < F.last_day(last), last)
+    return requests.select("ticker", F.explode(F.array(F.lit(None), *cuts)).alias("cut")).select(
+        "ticker",
+        F.when(F.col("cut").isNull(), TOP_LEVEL).otherwise(0).alias("level"),
+        F.zeroifnull(_slot(F.col("cut"))).alias("slot"),
+    )
+
+
 def answer_periods(cover: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each request of :func:`covering_nodes` with its bar count, return and worst drawdown.
 
@@ -65,9 +111,9 @@ def answer_periods(cover: DataFrame, nodes: DataFrame) -> DataFrame:
     request = cover.drop("level", "slot").columns
     placed = F.struct(F.expr("shiftleft(slot, level)"), "summary")
     in_order = F.sort_array(F.collect_list(F.when(F.col("summary").isNotNull(), placed)))
-    found = cover.join(nodes, ["ticker", "level", "slot"], "left")
+    found = cover.join(nodes, list(NODE_KEY), "left")
     parts = found.groupBy(*request).agg(in_order["summary"].alias("_parts"))
-    merged = F.aggregate(F.slice("_parts", 2, 2 * TOP_LEVEL), F.get("_parts", 0), _merge)
+    merged = F.aggregate(F.slice("_parts", 2, 2 * TOP_LEVEL), F.get("_parts", 0), merge_summaries)
     whole = F.col("_whole")
     return parts.withColumn("_whole", merged).select(
         *request,
@@ -81,9 +127,8 @@ def answer_periods(cover: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def month_periods(nodes: DataFrame) -> DataFrame:
     """A request from each month in which a ticker has a bar to each such month from then on."""
-    month = F.expr("make_date(slot div 12, slot % 12 + 1, 1)")
     months = nodes.where(F.col("level") == MONTH_LEVEL).groupBy("ticker")
-    starts = months.agg(F.sort_array(F.collect_list(month)).alias("months")).select(
+    starts = months.agg(F.sort_array(F.collect_list(first_day())).alias("months")).select(
         "*", F.posexplode("months").alias("place", "first_date")
     )
     later = F.explode(F.slice("months", F.col("place") + 1, F.size("months")))
@@ -91,19 +136,21 @@ def month_periods(nodes: DataFrame) -> DataFrame:
     return periods.withColumn("last_date", F.last_day("last_date"))
 
 
-def _slot(day: Column) -> Column:
-    return F.shiftleft(F.year(day) * 12 + F.month(day) - 1, MONTH_LEVEL) + F.dayofmonth(day) - 1
-
-
-def _summary(*values: Column) -> Column:
-    return F.struct(*values).cast(SUMMARY)
+def first_day() -> Column:
+    """The date on which the node at ``level`` and ``slot`` begins, within its own month."""
+    leaf = F.expr("shiftleft(slot, level)")
+    months = F.shiftright(leaf, MONTH_LEVEL)
+    month = F.make_date(F.floor(months / 12).cast("int"), F.pmod(months, 12) + 1, F.lit(1))
+    return F.least(F.date_add(month, leaf - F.shiftleft(months, MONTH_LEVEL)), F.last_day(month))
 
 
-def _node(slot: Column, summary: Column) -> Column:
-    return F.struct(slot.alias("slot"), summary.alias("summary"))
+def no_bars() -> Column:
+    """The summary of nothing. Merged before another, it makes that one's first bar count too."""
+    return _summary(F.lit(0), *(F.lit(None) for _ in SUMMARY.names[1:]))
 
 
-def _merge(early: Column, late: Column) -> Column:
+def merge_summaries(early: Column, late: Column) -> Column:
+    """The summary of two stretches of bars, one after the other."""
     late_trough = F.least(late["first"], late["trough"])
     within_late = F.least(late["worst"], F.try_divide(late_trough, late["first"]))
     return _summary(
@@ -116,6 +163,18 @@ def _merge(early: Column, late: Column) -> Column:
     )
 
 
+def _slot(day: Column) -> Column:
+    return F.shiftleft(F.year(day) * 12 + F.month(day) - 1, MONTH_LEVEL) + F.dayofmonth(day) - 1
+
+
+def _summary(*values: Column) -> Column:
+    return F.struct(*values).cast(SUMMARY)
+
+
+def _node(slot: Column, summary: Column) -> Column:
+    return F.struct(slot.alias("slot"), summary.alias("summary"))
+
+
 def _parents(nodes: Column) -> Column:
     """The level above a level's nodes, which are in slot order."""
 
@@ -123,7 +182,7 @@ def _parents(nodes: Column) -> Column:
         slot, following = F.shiftright(node["slot"], 1), F.get(nodes, place + 1)
         is_second = F.shiftright(F.get(nodes, place - 1)["slot"], 1).eqNullSafe(slot)
         has_second = F.shiftright(following["slot"], 1) == slot
-        both = F.when(has_second, _merge(node["summary"], following["summary"]))
+        both = F.when(has_second, merge_summaries(node["summary"], following["summary"]))
         return F.when(~is_second, _node(slot, both.otherwise(node["summary"])))
 
     return F.array_compact(F.transform(nodes, parent))

@@ -2,29 +2,58 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators import period_tree
-from candlemill.operators.period_tree import MONTH_LEVEL, NODES
+from candlemill.execution import cached
+from candlemill.functions.dates import day_literal
+from candlemill.operators import period_tree, trailing_stops
+from candlemill.operators.period_tree import MONTH_LEVEL, NODE_KEY, NODES, TOP_LEVEL
+from candlemill.schemas import BAR_KEY
+from candlemill.sources.bar_tables import buckets_for
+from candlemill.sources.scratch import materialized, passes
 from candlemill.sources.tables import StoredTable
 
+# The periods of a fact sheet that reach back by whole months.
+TRAILING_MONTHS = {"1m": 1, "3m": 3, "6m": 6, "1y": 12, "5y": 60}
+DEFAULT_STOP = 0.1
+
 
 class HoldingPeriods:
-    """Every ticker's segment tree at ``path``.
+    """Every ticker's segment tree at ``path``, partitioned by ticker bucket.
 
-    The levels below a month hold nine nodes in ten. They are stored apart, so requests for whole
-    months leave them unread.
+    The levels below a month hold nine nodes in ten, and are stored apart by year. A request reads
+    only the years in which it cuts a month, and an update rewrites only those that it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        is_below_month = F.col("level") < MONTH_LEVEL
-        self.nodes = StoredTable(spark, path, NODES, bucket_key=is_below_month, buckets=64)
+        year = F.when(F.col("level") < MONTH_LEVEL, F.trunc(period_tree.first_day(), "year"))
+        period = F.coalesce(year, day_literal(date.min))
+        self.nodes = StoredTable(
+            spark, path, NODES, period, bucket_key="ticker", order=("level", "ticker", "slot")
+        )
+
+    def build(self, bars: DataFrame, buckets: int | None = None) -> None:
+        """Replace the summaries by those of gated ``bars``, whose tickers set the ``buckets``."""
+        buckets = buckets or buckets_for(bars.select(F.approx_count_distinct("ticker")).first()[0])
+        self.nodes.replace(period_tree.with_ancestors(period_tree.leaves_of(bars)), buckets=buckets)
 
-    def build(self, bars: DataFrame) -> None:
-        """Replace the summaries by those of gated ``bars``."""
-        self.nodes.replace(period_tree.build_tree(bars))
+    def update(self, changes: DataFrame) -> None:
+        """Add or restate bars, one per ticker and date. A null ``close`` deletes the bar.
+
+        Only the nodes above them are derived again, from their stored siblings, and the result
+        equals a new build. It is one write, so a crash changes nothing and a rerun does no harm.
+        """
+        with (
+            cached(changes.select(*BAR_KEY, "close")) as changed,
+            materialized(period_tree.nodes_around(changed)) as around,
+        ):
+            sound = around.where(~F.col("is_stale"))
+            siblings = self._partitions_with(around).join(sound, list(NODE_KEY), "left_semi")
+            fresh = period_tree.with_ancestors(siblings.unionByName(period_tree.leaves_of(changed)))
+            self.nodes.upsert(fresh, NODE_KEY, replaced=around)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Each distinct request with ``bar_count``, ``total_return_pct`` and ``max_drawdown_pct``.
@@ -33,13 +62,49 @@ class HoldingPeriods:
         dates are inclusive and need no bar, and a null one leaves that end open. A period without
         bars, as of an unknown ticker, counts 0.
         """
-        cover = period_tree.covering_nodes(requests)
-        levels = period_tree.covering_nodes(requests.select("first_date", "last_date"))
-        return period_tree.answer_periods(cover, self.nodes.read_buckets_of(levels))
+        nodes = self._partitions_with(period_tree.edge_nodes(requests))
+        return period_tree.answer_periods(period_tree.covering_nodes(requests), nodes)
 
     def month_table(self) -> DataFrame:
         """The answers from each of a ticker's months to each later one, or to the same."""
-        months = self.spark.range(1, numPartitions=1).select(F.lit(MONTH_LEVEL).alias("level"))
-        answers = self.answer(period_tree.month_periods(self.nodes.read_buckets_of(months)))
+        nodes = self._whole_months()
+        cover = period_tree.covering_nodes(period_tree.month_periods(nodes))
+        answers = period_tree.answer_periods(cover, nodes)
         named = answers.withColumnsRenamed({"first_date": "from_month", "last_date": "to_month"})
         return named.withColumn("to_month", F.trunc("to_month", "month"))
+
+    def trailing_table(self, last_date: date) -> DataFrame:
+        """Every ticker's answers for the usual ``period`` lengths that end on ``last_date``."""
+        end = day_literal(last_date)
+        starts = {"1w": end - 6, "ytd": F.trunc(end, "year"), "all": F.lit(None)} | {
+            name: F.add_months(end, -months) + 1 for name, months in TRAILING_MONTHS.items()
+        }
+        periods = F.explode(F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values())))
+        tickers = self._whole_months().where(F.col("level") == TOP_LEVEL)
+        return self.answer(
+            tickers.select("ticker", periods.alias("period", "first_date"), end.alias("last_date"))
+        )
+
+    def stop_exits(self, requests: DataFrame, fall: float = DEFAULT_STOP) -> DataFrame:
+        """Each distinct request of :meth:`answer`, as a position under a trailing stop.
+
+        ``exit_date`` is the first with a close that is the share ``fall`` or more below the highest
+        of the period so far, or null. ``bar_count``, ``entry_close``, ``peak_close``,
+        ``last_close`` and ``total_return_pct`` run up to it, or else to the period's last bar.
+        """
+        if not 0 < fall < 1:
+            raise ValueError("fall must lie between 0 and 1")
+        store, probes = passes(), trailing_stops.first_probes(requests)
+        nodes = self._partitions_with(period_tree.edge_nodes(requests))
+        searches = store(trailing_stops.narrow(probes, nodes, fall))
+        while parts := self.nodes.partitions_of(probes := trailing_stops.next_probes(searches)):
+            narrowed = trailing_stops.narrow(probes, self.nodes.read(parts), fall)
+            searches = store(searches.where(trailing_stops.is_settled()).unionByName(narrowed))
+        return trailing_stops.exits(searches)
+
+    def _partitions_with(self, keys: DataFrame) -> DataFrame:
+        return self.nodes.read(self.nodes.partitions_of(keys))
+
+    def _whole_months(self) -> DataFrame:
+        undated = [part for part in self.nodes.partitions() if part.period == date.min]
+        return self.nodes.read(undated)

@@ -7,9 +7,18 @@ from math import log2
 import numpy as np
 import pytest
 
-from candlemill.operators.period_tree import covering_nodes
+from candlemill.operators import trailing_stops
+from candlemill.operators.period_tree import covering_nodes, leaves_of, with_ancestors
 from candlemill.plans.holding_periods import HoldingPeriods
-from tests.support import LAST_DAY, frame, history, random_walk, rows_scanned
+from tests.support import (
+    LAST_DAY,
+    failing_commits,
+    frame,
+    history,
+    random_walk,
+    rows_scanned,
+    setting,
+)
 
 REQUEST = "ticker string, first_date date, last_date date"
 BARS = [
@@ -20,16 +29,38 @@ BARS = [
 ]
 
 
-def scanned(ticker, first, last):
+def bars_within(ticker, first, last):
     first, last = first or date.min, last or date.max
-    own = (bar for bar in BARS if bar["ticker"] == ticker)
-    closes = [bar["close"] for bar in own if first <= bar["date"] <= last]
+    return [bar for bar in BARS if bar["ticker"] == ticker and first <= bar["date"] <= last]
+
+
+def scanned(*request):
+    closes = [bar["close"] for bar in bars_within(*request)]
     if len(closes) < 2:
         return len(closes), None, None
     worst = (closes[1:] / np.maximum.accumulate(closes[1:])).min()
     return len(closes), 100 * (closes[-1] / closes[0] - 1), 100 * (worst - 1)
 
 
+def stopped(request, fall):
+    exit_date, closes = None, []
+    for bar in bars_within(*request):
+        closes.append(bar["close"])
+        if closes[-1] / max(closes) <= 1 - fall:
+            exit_date = bar["date"]
+            break
+    if not closes:
+        return None, 0, None, None, None, None
+    gain = 100 * (closes[-1] / closes[0] - 1)
+    return exit_date, len(closes), closes[0], max(closes), closes[-1], gain
+
+
+def odd_requests():
+    ends = [None, date(1970, 1, 1), LAST_DAY, date.max]
+    tickers = ["LONG", "FALL", "ONE", "NOWHERE", None]
+    return [(name, first, last) for name in tickers for first in ends for last in ends]
+
+
 def random_requests():
     rng = random.Random(1)
     for _ in range(1500):
@@ -46,9 +77,7 @@ def periods(spark, tmp_path_factory):
 
 
 def test_any_period_equals_a_scan(spark, periods):
-    ends = [None, date(1970, 1, 1), LAST_DAY, date.max]
-    tickers = ["LONG", "FALL", "ONE", "NOWHERE", None]
-    requests = [*random_requests(), *((name, a, b) for name in tickers for a in ends for b in ends)]
+    requests = [*random_requests(), *odd_requests()]
     answers = periods.answer(spark.createDataFrame(requests * 2, REQUEST)).collect()
     assert len(answers) == len(set(requests))
     assert {row[:3]: row[3:] for row in answers} == {asked: scanned(*asked) for asked in requests}
@@ -65,3 +94,65 @@ def test_the_tree_is_linear_in_the_bars_and_whole_months_read_little_of_it(spark
     assert periods.nodes.read().count() < 3 * len(BARS)
     year = spark.createDataFrame([("LONG", date(2024, 1, 1), date(2024, 12, 31))], REQUEST)
     assert rows_scanned(periods.answer(year), "periods") < len(BARS) / 3
+
+
+def test_a_period_reads_the_days_of_only_the_years_in_which_it_cuts_a_month(spark, periods):
+    request = "LONG", date(2022, 3, 2), date(2025, 2, 27)
+    answer = periods.answer(spark.createDataFrame([request], REQUEST))
+    years = {path.partition("part=")[2][:4] for path in answer.inputFiles()}
+    assert (years, answer.first()[3:]) == ({"0001", "2022", "2025"}, scanned(*request))
+
+
+def test_an_update_equals_a_new_build_also_after_a_crash_and_when_repeated(spark, tmp_path):
+    rare, gone = bars_within("RARE", None, None), bars_within("ONE", None, None)
+    restated = [BARS[400] | {"close": 1e6}, BARS[401] | {"close": 0.5}]
+    late = [rare[3] | {"date": rare[3]["date"] + timedelta(1)}, *history("NEW", [3, 2, 4])]
+    february = bars_within("LONG", date(2023, 2, 1), date(2023, 2, 28))
+    deleted = [bar | {"close": None} for bar in [rare[0], *gone, *february, *history("NEVER", [1])]]
+    changes = [*restated, *late, *deleted]
+    merged = {(bar["ticker"], bar["date"]): bar for bar in [*BARS, *changes]}.values()
+
+    periods = HoldingPeriods(spark, str(tmp_path))
+    periods.build(frame(spark, BARS), buckets=3)
+    others = [part for part in periods.nodes.partitions() if part.period.year in (1970, 2024)]
+    untouched = periods.nodes.folders(others)
+    with failing_commits("/_commits/"):
+        periods.update(frame(spark, changes))
+    assert periods.nodes.version() == 1
+    rebuilt = sorted(with_ancestors(leaves_of(frame(spark, merged))).collect())
+    for _ in range(2):
+        periods.update(frame(spark, changes))
+        assert sorted(periods.nodes.read().collect()) == rebuilt
+    assert periods.nodes.folders(others) == untouched != []
+
+
+@pytest.mark.parametrize(("fall", "broadcast_limit"), [(0.1, "10m"), (0.5, "-1")])
+def test_trailing_stops_equal_a_scan(spark, periods, fall, broadcast_limit):
+    requests = [*random_requests(), *odd_requests()]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        exits = periods.stop_exits(spark.createDataFrame(requests * 2, REQUEST), fall).collect()
+    assert len(exits) == len(set(requests))
+    assert 50 < sum(row.exit_date is not None for row in exits) < len(exits) - 50
+    assert {row[:3]: row[3:] for row in exits} == {each: stopped(each, fall) for each in requests}
+
+
+def test_a_stop_after_ten_years_is_found_with_a_few_dozen_probes(spark, tmp_path, monkeypatch):
+    bars = history("UP", [*range(100, 2700), 5, 9000])
+    periods = HoldingPeriods(spark, str(tmp_path))
+    periods.build(frame(spark, bars))
+    probed, narrow = [], trailing_stops.narrow
+
+    def counting(probes, nodes, fall):
+        probed.append(probes.count())
+        return narrow(probes, nodes, fall)
+
+    monkeypatch.setattr(trailing_stops, "narrow", counting)
+    found = periods.stop_exits(spark.createDataFrame([("UP", bars[0]["date"], None)], REQUEST))
+    assert found.first()[3:8] == (bars[-2]["date"], 2601, 100, 2699, 5)
+    assert sum(probed) < 70
+
+
+@pytest.mark.parametrize("fall", [0, 1])
+def test_a_stop_that_is_no_fraction_is_refused(spark, periods, fall):
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        periods.stop_exits(spark.createDataFrame([], REQUEST), fall)
