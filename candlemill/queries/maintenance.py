@@ -14,6 +14,7 @@ from candlemill.operators.corporate_actions import (
     company_histories,
     current_symbols,
 )
+from candlemill.operators.deliveries import newer_deliveries, sound_deliveries
 from candlemill.operators.indicators import add_returns
 from candlemill.operators.listings import listing_history
 from candlemill.operators.point_in_time import known_bars, replay_signals
@@ -22,11 +23,13 @@ from candlemill.plans.backfill import ReturnsBackfill
 from candlemill.plans.bar_history import BarHistory
 from candlemill.plans.company_lookup import CompanyLookup
 from candlemill.plans.feature_store import FeatureStore
+from candlemill.plans.holding_periods import HoldingPeriods
 from candlemill.plans.summary_store import SummaryStore
 from candlemill.plans.withdrawal import FeedWithdrawal
 from candlemill.queries.defaults import (
     FEATURE_UPDATE_FROM,
     KNOWN_AT,
+    RAW_LAYER_RUN,
     REPLAYED_RUNS,
     SECOND_LOAD_FROM,
     WITHDRAWN_FEED,
@@ -77,6 +80,20 @@ def incremental_summaries(
     return after(1, deliveries.where(is_early)).unionByName(after(2, deliveries.where(~is_early)))
 
 
+def trailing_returns(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RAW_LAYER_RUN,
+) -> DataFrame:
+    """Patch stored period summaries with the deliveries, and give each ticker's fact sheet."""
+    bars, deliveries = read_datasets(spark, data_dir, "daily_bars", "raw_bars")
+    periods = HoldingPeriods(spark, output or new_folder(spark, "trailing_returns"))
+    periods.build(bars)
+    periods.update(newer_deliveries(sound_deliveries(deliveries), bars))
+    return periods.trailing_table(in_utc(run_time).date())
+
+
 def withdraw_feed(
     spark: SparkSession, data_dir: str, output: str | None = None, source: str = WITHDRAWN_FEED
 ) -> DataFrame:

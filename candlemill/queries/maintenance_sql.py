@@ -32,6 +32,31 @@ UNION ALL
 SELECT *, 'kept' FROM stored ANTI JOIN merged USING (ticker, date)
 """
 
+TRAILING_RETURNS = f"""
+WITH bars AS ({UPSERT_DAILY_BARS}),
+periods (period, first_date) AS (
+    VALUES ('1w', DATE '2025-06-25'), ('1m', DATE '2025-06-02'), ('3m', DATE '2025-04-02'),
+           ('6m', DATE '2025-01-02'), ('ytd', DATE '2025-01-01'), ('1y', DATE '2024-07-02'),
+           ('5y', DATE '2020-07-02'), ('all', NULL)
+),
+requests AS (SELECT DISTINCT ticker, periods.*, DATE '2025-07-01' AS last_date FROM bars, periods),
+held AS (
+    SELECT r.*, close, row_number() OVER (PARTITION BY r.ticker, period ORDER BY date) AS n
+    FROM requests r
+    LEFT JOIN bars b ON b.ticker = r.ticker
+        AND date BETWEEN coalesce(first_date, DATE '0001-01-01') AND last_date
+),
+peaks AS (
+    SELECT *, max(close) FILTER (n > 1) OVER (PARTITION BY ticker, period ORDER BY n) AS peak
+    FROM held
+)
+SELECT ticker, period, first_date, last_date, count(close) AS bar_count,
+       if(bar_count > 1, 100 * (arg_max(close, n) / arg_min(close, n) - 1), NULL)
+           AS total_return_pct,
+       100 * (min(close / peak) - 1) AS max_drawdown_pct
+FROM peaks GROUP BY ticker, period, first_date, last_date
+"""
+
 INCREMENTAL_FEATURES = f"""
 WITH RECURSIVE {RETURNS}, {FEATURES}
 SELECT ticker, date, close, daily_return, sma_20, ema_12, ema_26,

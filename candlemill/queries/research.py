@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.operators import backtests
 from candlemill.operators.estimates import sharpe_intervals
+from candlemill.plans.holding_periods import DEFAULT_STOP, HoldingPeriods
 from candlemill.sources.datasets import read_dataset
+from candlemill.sources.scratch import materialized, new_folder
 
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +27,20 @@ def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.find_crossovers(read_dataset(spark, data_dir, "daily_bars"))
 
 
+def trailing_stop_exits(
+    spark: SparkSession, data_dir: str, output: str | None = None, fall: float = DEFAULT_STOP
+) -> DataFrame:
+    """Buy at every upward crossover, and find the day on which a trailing stop would sell."""
+    bars = read_dataset(spark, data_dir, "daily_bars")
+    periods = HoldingPeriods(spark, output or new_folder(spark, "trailing_stops"))
+    periods.build(bars)
+    entries = backtests.find_crossovers(bars).where(F.col("direction") == "up")
+    open_ended = F.col("date").alias("first_date"), F.lit(None).cast("date").alias("last_date")
+    with materialized(entries.select("ticker", *open_ended)) as positions:
+        exits = periods.stop_exits(positions, fall)
+    return exits.drop("last_date").withColumnRenamed("first_date", "entry_date")
+
+
 def crossover_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grid of moving-average pairs, each traded on all tickers."""
     return backtests.sweep_crossovers(read_dataset(spark, data_dir, "daily_bars"))

@@ -41,6 +41,21 @@ SELECT ticker, date, direction, close, sma_20, sma_50,
 FROM crossings
 """
 
+TRAILING_STOP_EXITS = f"""
+WITH held AS (
+    SELECT e.ticker, e.date AS entry_date, b.date, row_number() OVER w AS bar_count,
+           e.close AS entry_close, max(b.close) OVER w AS peak_close, b.close AS last_close
+    FROM ({SMA_CROSSOVERS}) e JOIN daily_bars b ON b.ticker = e.ticker AND b.date >= e.date
+    WHERE direction = 'up'
+    WINDOW w AS (PARTITION BY e.ticker, e.date ORDER BY b.date)
+),
+marked AS (SELECT *, if(last_close / peak_close <= 0.9, date, NULL) AS exit_date FROM held)
+SELECT ticker, entry_date, exit_date, bar_count, entry_close, peak_close, last_close,
+       100 * (last_close / entry_close - 1) AS total_return_pct
+FROM marked
+QUALIFY row_number() OVER (PARTITION BY ticker, entry_date ORDER BY exit_date, date DESC) = 1
+"""
+
 CROSSOVER_SWEEP = f"""
 WITH {RETURNS},
 positions AS (
