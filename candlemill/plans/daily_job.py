@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -113,7 +114,12 @@ class DailyJob:
 
     def publish(self, bars: DataFrame, run_time: datetime) -> StagingCounts:
         """Add the features to gated, typed bars, keep a staging copy and load the warehouse."""
-        with cached(stage(bars, run_time, self.conventional)) as staged:
+        with ExitStack() as caches:
+            staged, _ = run_together(
+                self.spark,
+                lambda: caches.enter_context(cached(stage(bars, run_time, self.conventional))),
+                self.warehouse.create_if_absent,
+            )
             counts, _ = run_together(
                 self.spark,
                 partial(write_staging_copy, staged, self.staging_folder, run_time),
