@@ -22,6 +22,7 @@ from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY
 
 TICKER, SECTOR = "ticker", "sector"
+DELETED = "deleted"
 TERM = ("measure", "part", "scale", "units")
 BAR_COLUMNS = (*BAR_KEY, "close", "volume", "sector")
 
@@ -76,15 +77,20 @@ def signed_terms(bars: DataFrame) -> DataFrame:
     return net(scoped.select("scope", name.alias("name"), *TERM).dropna(subset="name"))
 
 
+def surviving(changes: DataFrame) -> DataFrame:
+    """The changes that leave a bar. The others have only a key, and ``action`` :data:`DELETED`."""
+    return changes.where(F.col("action") != DELETED)
+
+
 def change_terms(neighbours: DataFrame, changes: DataFrame) -> DataFrame:
-    """What new and replaced bars do to the sums.
+    """What new, replaced and deleted bars do to the sums.
 
     ``neighbours`` are stored bars, at least all within :data:`REACH` bars of a change. Those that
     lack their own context, or follow a stretch that was left out, are wrong in the same way before
     and after, and cancel.
     """
-    before, changed = neighbours.select(*BAR_COLUMNS), changes.select(*BAR_COLUMNS)
-    after = before.join(changed, list(BAR_KEY), "left_anti").unionByName(changed)
+    before, changed = neighbours.select(*BAR_COLUMNS), surviving(changes).select(*BAR_COLUMNS)
+    after = before.join(changes, list(BAR_KEY), "left_anti").unionByName(changed)
     signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
     return signed_terms(signed)
 

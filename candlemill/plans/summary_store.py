@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
 
 from candlemill.execution import cached, run_together
+from candlemill.functions.dates import Lookback, day_literal
 from candlemill.operators import summary_deltas as deltas
 from candlemill.operators.deliveries import unsound_deliveries
+from candlemill.operators.extract import in_lookback
 from candlemill.plans.bar_history import STORED_BARS, BarHistory
 from candlemill.schemas import (
     ANALYTICS_RETURNS,
@@ -81,16 +83,43 @@ class SummaryStore:
         self.finish()
         run_together(
             self.spark,
-            partial(self._journal, deliveries),
+            partial(self._journal, self.history.changes(deliveries)),
             partial(self.history.quarantine.admit, unsound_deliveries(deliveries)),
         )
         self.finish()
 
+    def revise(self, bars: DataFrame, deleted: DataFrame) -> None:
+        """Store gated ``bars`` as ``revised``, however old they are, and drop the ``deleted`` keys.
+
+        A key that is in both gets the new bar, and one that is not stored is ignored. The bar after
+        a deleted one takes its return from the one before. Doing it twice changes no value.
+        """
+        self.finish()
+        gone = deleted.select(*BAR_KEY).dropna().subtract(bars.select(*BAR_KEY))
+        self._journal(
+            bars.withColumn("action", F.lit("revised")).unionByName(
+                gone.withColumn("action", F.lit(deltas.DELETED)), allowMissingColumns=True
+            )
+        )
+        self.finish()
+
+    def roll(self, new_bars: DataFrame, lookback: Lookback) -> None:
+        """Move on to a later ``lookback``: add the gated ``new_bars`` in it and retract older days.
+
+        The summaries are then those of a run on that lookback alone, in which each ticker warms up
+        anew. Only the months at its two ends are read, however long it is.
+        """
+        self.finish()
+        bars, first_day = self.history.bars, lookback.first_day
+        early = bars.read([part for part in bars.partitions() if part.period < first_day])
+        expired = early.where(F.col("date") < day_literal(first_day))
+        self.revise(in_lookback(new_bars, lookback), expired)
+
     def finish(self) -> None:
         """Apply the journal's last entry to the tables that lack it."""
-        label, bars = self.deltas.label(), self.history.bars
+        label, bars, changes = self.deltas.label(), self.history.bars, self.changes.read()
         steps = {
-            bars: partial(bars.upsert, self.changes.read(), BAR_KEY),
+            bars: partial(bars.upsert, deltas.surviving(changes), BAR_KEY, replaced=changes),
             self.returns: partial(self._apply, self.returns, deltas.TICKER, deltas.return_summary),
             self.sectors: partial(self._apply, self.sectors, deltas.SECTOR, deltas.sector_summary),
         }
@@ -105,8 +134,8 @@ class SummaryStore:
         )
         return returns.unionByName(sectors, allowMissingColumns=True)
 
-    def _journal(self, deliveries: DataFrame) -> None:
-        self.changes.replace(self.history.changes(deliveries))
+    def _journal(self, changes: DataFrame) -> None:
+        self.changes.replace(changes)
         changes = self.changes.read()
         if changes.isEmpty():
             return

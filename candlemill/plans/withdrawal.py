@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.point_in_time import known_bars
 from candlemill.plans.feature_store import FeatureStore
+from candlemill.plans.summary_store import SummaryStore
 from candlemill.schemas import BAR_KEY, DAILY_BARS, DATE, STRING, schema
 from candlemill.sources.scratch import materialized
 from candlemill.sources.tables import StoredTable
@@ -20,13 +21,16 @@ class FeedWithdrawal:
     ``sources`` lists the withdrawn feeds, so that a later withdrawal cannot fall back on one.
     ``log`` has the keys that were ``replaced`` or ``deleted``, without prices. Bars and features
     change last and in one commit, so a withdrawal that stops midway can simply be run again.
+    ``summaries`` of the same bars are corrected before that, by retracting the feed's terms.
 
     The feed's values stay in superseded files until a retention job removes the store's
     ``table.expired_paths()``.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, root: str, summaries: SummaryStore | None = None
+    ) -> None:
+        self.spark, self.summaries = spark, summaries
         self.features = FeatureStore(spark, root)
         self.sources = StoredTable(spark, f"{root}/withdrawn_sources", schema(source=STRING))
         self.log = StoredTable(spark, f"{root}/withdrawals", WITHDRAWALS)
@@ -52,7 +56,10 @@ class FeedWithdrawal:
             entries = outcomes.withColumns({"withdrawn_source": F.lit(source), "action": action})
             self.log.upsert(entries, ["withdrawn_source", *BAR_KEY])
             replacements = outcomes.where(~is_deleted).select(*DAILY_BARS.names)
-            self.features.update(replacements, run_no, deleted=outcomes.where(is_deleted))
+            deleted = outcomes.where(is_deleted)
+            if self.summaries:
+                self.summaries.revise(replacements, deleted)
+            self.features.update(replacements, run_no, deleted)
 
     def outcome(self, source: str) -> DataFrame:
         """Every bar stored now or deleted with ``source``, and the ``action`` taken on it."""

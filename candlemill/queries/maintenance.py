@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, in_utc, instant
+from candlemill.execution import run_together
+from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback, in_utc, instant
 from candlemill.operators.corporate_actions import (
     add_adjusted_prices,
     company_histories,
     current_symbols,
 )
 from candlemill.operators.deliveries import newer_deliveries, sound_deliveries
+from candlemill.operators.extract import in_lookback
 from candlemill.operators.indicators import add_returns
 from candlemill.operators.listings import listing_history
 from candlemill.operators.point_in_time import known_bars, replay_signals
@@ -27,6 +31,8 @@ from candlemill.plans.holding_periods import HoldingPeriods
 from candlemill.plans.summary_store import SummaryStore
 from candlemill.plans.withdrawal import FeedWithdrawal
 from candlemill.queries.defaults import (
+    DAILY_RUN,
+    EARLIER_HISTORY_RUN,
     FEATURE_UPDATE_FROM,
     KNOWN_AT,
     RAW_LAYER_RUN,
@@ -80,6 +86,23 @@ def incremental_summaries(
     return after(1, deliveries.where(is_early)).unionByName(after(2, deliveries.where(~is_early)))
 
 
+def rolling_lookback_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_times: Sequence[datetime] = (EARLIER_HISTORY_RUN, DAILY_RUN),
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Summarise the first run's lookback, then add each later run's days and retract old ones."""
+    bars = read_dataset(spark, data_dir, "daily_bars")
+    lookbacks = [Lookback.before(run_time, lookback_days) for run_time in sorted(run_times)]
+    summaries = SummaryStore(spark, output or new_folder(spark, "rolling_summaries"))
+    summaries.load(in_lookback(bars, lookbacks[0]))
+    for earlier, lookback in pairwise(lookbacks):
+        summaries.roll(bars.where(F.col("date") >= earlier.run_date), lookback)
+    return summaries.read()
+
+
 def trailing_returns(
     spark: SparkSession,
     data_dir: str,
@@ -108,6 +131,22 @@ def withdraw_feed(
     )
 
 
+def withdrawal_summaries(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str = WITHDRAWN_FEED
+) -> DataFrame:
+    """The stored return and sector summaries before a feed is withdrawn, and after."""
+    bars, deliveries = read_datasets(spark, data_dir, "daily_bars", "raw_bars")
+    root = output or new_folder(spark, "withdrawal_summaries")
+    summaries = SummaryStore(spark, f"{root}/summaries")
+    job = FeedWithdrawal(spark, root, summaries)
+    with materialized(known_bars(bars, deliveries).select(*DAILY_BARS.names)) as merged:
+        loads = partial(job.features.update, merged, run_no=1), partial(summaries.load, merged)
+        run_together(spark, *loads)
+    before = summaries.read().select(F.lit(False).alias("is_withdrawn"), "*")
+    job.withdraw(source, bars, deliveries, run_no=2)
+    return before.unionByName(summaries.read().withColumn("is_withdrawn", F.lit(True)))
+
+
 def dim_tickers_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the company lookup and apply its change log in two loads."""
     companies, changes = read_datasets(spark, data_dir, "ticker_meta", "ticker_changes")

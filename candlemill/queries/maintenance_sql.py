@@ -3,6 +3,7 @@
 from candlemill.queries.shared_sql import (
     DELIVERIES,
     FEATURES,
+    IN_LOOKBACK,
     RETURNS,
     ROLLED,
     SHARPE,
@@ -238,17 +239,17 @@ FROM ({UPSERT_DAILY_BARS})
 )"""
 
 
-def _summaries_after(load_no: int, is_delivered: str) -> str:
+def _summaries_of(bars: str) -> str:
     return f"""
-WITH {returns_of(_merged("true", is_delivered))}, {ROLLED}
-SELECT {load_no} AS load_no, 'ticker' AS scope, ticker AS name, count(*) AS bar_count,
+WITH {returns_of(bars)}, {ROLLED}
+SELECT 'ticker' AS scope, ticker AS name, count(*) AS bar_count,
        {rounded("avg(r)", 6)} AS avg_daily_return, {rounded(spread("r"), 6)} AS return_std,
        {rounded(SHARPE, 4)} AS sharpe_ratio, count(*) FILTER (r > 0) AS up_days,
        count(*) FILTER (r < 0) AS down_days,
        {rounded("up_days / nullif(count(r), 0) * 100", 2)} AS win_rate
 FROM returns GROUP BY ticker
 UNION ALL BY NAME
-SELECT {load_no} AS load_no, 'sector' AS scope, sector AS name, count(*) AS bar_count,
+SELECT 'sector' AS scope, sector AS name, count(*) AS bar_count,
        count(DISTINCT ticker) AS ticker_count, {rounded("100 * avg(r)", 4)} AS avg_return,
        {rounded("100 * avg(vol_20d)", 4)} AS avg_volatility,
        {rounded("fsum(dollar_volume)", 0)} AS total_dollar_volume
@@ -256,12 +257,16 @@ FROM rolled WHERE sector IS NOT NULL GROUP BY sector
 """
 
 
+_IS_EARLY = f"{utc('ingested_at')} < '2025-06-20 12:00:00'"
+
 INCREMENTAL_SUMMARIES = f"""
-FROM ({_summaries_after(1, f"{utc('ingested_at')} < '2025-06-20 12:00:00'")})
+SELECT 1 AS load_no, * FROM ({_summaries_of(_merged("true", _IS_EARLY))})
 UNION ALL
-FROM ({_summaries_after(2, "true")})
+SELECT 2, * FROM ({_summaries_of(_merged("true", "true"))})
 """
 
+ROLLING_LOOKBACK_SUMMARIES = _summaries_of(f"(FROM daily_bars WHERE {IN_LOOKBACK})")
+
 _IS_LEFT = "source IS DISTINCT FROM 'feed_cedar'"
 
 WITHDRAW_FEED = f"""
@@ -272,3 +277,9 @@ SELECT ticker, date,
        a.close, a.volume, a.source, a.ingested_at, a.daily_return, a.sma_20
 FROM ({UPSERT_DAILY_BARS}) b LEFT JOIN rolled a USING (ticker, date)
 """
+
+WITHDRAWAL_SUMMARIES = f"""
+SELECT false AS is_withdrawn, * FROM ({_summaries_of(_merged("true", "true"))})
+UNION ALL
+SELECT true, * FROM ({_summaries_of(_merged(_IS_LEFT, _IS_LEFT))})
+"""

@@ -1,10 +1,13 @@
 """Summaries that follow merges equal a full computation, and read only around the changes."""
 
+from datetime import timedelta
 from fractions import Fraction
 from math import inf
 
+import pytest
 from pyspark.sql import functions as F
 
+from candlemill.functions.dates import Lookback
 from candlemill.operators import summary_deltas
 from candlemill.operators.exact_sums import as_terms, net
 from candlemill.operators.features import add_features
@@ -39,6 +42,19 @@ def assert_equals_a_full_computation(store):
         assert_same_rows(table.read().select(*shared), full.select(*shared))
 
 
+@pytest.fixture
+def read(monkeypatch):
+    """By ticker, how many stored bars went into its last deltas."""
+    counts, change_terms = {}, summary_deltas.change_terms
+
+    def counting(neighbours, changes):
+        counts.update(neighbours.groupBy("ticker").count().collect())
+        return change_terms(neighbours, changes)
+
+    monkeypatch.setattr(summary_deltas, "change_terms", counting)
+    return counts
+
+
 def test_sums_are_exact_over_the_whole_range_of_doubles(spark):
     kept = [0.1, -3e-9, 5e-324, 255.99999999999997, 256.0, 1.7e308, 0.0]
     rows = [*((value, 1) for value in [*kept, 1e300, inf, None]), (1e300, -1), (inf, -1)]
@@ -47,7 +63,7 @@ def test_sums_are_exact_over_the_whole_range_of_doubles(spark):
     assert total == sum(map(Fraction, kept))
 
 
-def test_late_new_and_restated_bars_read_only_their_neighbours(spark, tmp_path, monkeypatch):
+def test_late_new_and_restated_bars_read_only_their_neighbours(spark, tmp_path, read):
     long, rare = history("LONG", random_walk(1500, 1)), history("RARE", random_walk(900, 2))[::15]
     lone, quiet = history("LONE", [5], sector="Mining"), history("QUIET", random_walk(1500, 3))
     late = [long.pop(700), long.pop(0), long.pop(), rare.pop(30)]
@@ -55,13 +71,6 @@ def test_late_new_and_restated_bars_read_only_their_neighbours(spark, tmp_path,
     new = history("NEW", [1.1] * 3, sector="Food") + history("TWICE", [1, 2, 4, 8])
     store = SummaryStore(spark, str(tmp_path))
     store.load(frame(spark, [*long, *rare, *lone, *quiet]), buckets=4)
-    read, change_terms = {}, summary_deltas.change_terms
-
-    def counting(neighbours, changes):
-        read.update(neighbours.groupBy("ticker").count().collect())
-        return change_terms(neighbours, changes)
-
-    monkeypatch.setattr(summary_deltas, "change_terms", counting)
     store.merge(delivered(spark, [*late, *restated, *new]))
     assert_equals_a_full_computation(store)
     assert set(by_key(store.sectors.read(), "name")) == {"Tools", "Food"}
@@ -92,3 +101,31 @@ def test_a_wild_bar_leaves_no_trace_although_both_merges_stop_midway(spark, tmp_
     SummaryStore(spark, str(tmp_path)).finish()
     assert sums() == before
     assert store.history.bars.read().where(F.col("close") > 1e9).isEmpty()
+
+
+def test_deletions_close_gaps_and_remove_emptied_tickers_and_sectors(spark, tmp_path):
+    long, rare = history("LONG", random_walk(300, 1)), history("RARE", random_walk(600, 2))[::10]
+    gone = history("GONE", random_walk(30, 3), sector="Mining")
+    deleted = [long[0], *long[100:170], long[190], long[-1], *rare[5:50:2], *gone]
+    unknown, restated = history("NEVER", [1]), long[250] | {"close": 7.0, "ingested_at": at(-5)}
+    store = SummaryStore(spark, str(tmp_path))
+    store.load(frame(spark, [*long, *rare, *gone]))
+    revision = frame(spark, [restated]), frame(spark, [*deleted, *gone, *unknown, restated, {}])
+    with failing_commits("/returns/"):
+        store.revise(*revision)
+    store.revise(*revision)
+    left = [bar for bar in [*long, *rare] if bar not in [*deleted, long[250]]]
+    assert_same_rows(store.history.bars.read().drop("action"), frame(spark, [*left, restated]))
+    assert_equals_a_full_computation(store)
+    assert set(by_key(store.read(), "name")) == {"LONG", "RARE", "Tools"}
+
+
+def test_a_long_lookback_rolls_on_by_reading_its_two_ends(spark, tmp_path, read):
+    bars = history("LONG", random_walk(1005, 1))
+    delisted = history("OLD", [1, 2, 3], last=bars[3]["date"], sector="Mining")
+    store = SummaryStore(spark, str(tmp_path))
+    store.load(frame(spark, [*bars[:1000], *delisted]))
+    store.roll(frame(spark, bars[1000:]), Lookback(bars[-1]["date"] + timedelta(1), 1000))
+    assert_same_rows(store.history.bars.read().drop("action"), frame(spark, bars[5:]))
+    assert_equals_a_full_computation(store)
+    assert read["LONG"] < 120
