@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.bars import dollar_volume
 from candlemill.functions.numeric import annualized, deviation, percent, rounded, sharpe_ratio
 from candlemill.operators.drawdowns import add_drawdown
-from candlemill.operators.indicators import add_overall_signal
+from candlemill.operators.indicators import add_overall_signal, add_returns
 from candlemill.operators.series import DAILY, Series
 from candlemill.schemas import FEATURES
 
@@ -49,6 +49,18 @@ def summarize_returns(
     )
 
 
+def summarize_periods(bars: DataFrame, unit: str, conventional: bool = False) -> DataFrame:
+    """:func:`summarize_returns` of each ticker's bars in each calendar ``period`` by themselves.
+
+    ``unit`` is week, month, quarter or year. Bars that are bucketed by ticker are not shuffled.
+    """
+    if unit not in ("week", "month", "quarter", "year"):
+        raise ValueError(f"Not a calendar unit: {unit}")
+    series = Series(("ticker", "period"), ("date",))
+    dated = bars.select("ticker", "date", "close", "volume", F.trunc("date", unit).alias("period"))
+    return summarize_returns(add_returns(dated, series), series, conventional)
+
+
 def summarize_sectors(bars: DataFrame) -> DataFrame:
     """Tickers, mean return and volatility in percent, and turnover of each sector on the bars.
 

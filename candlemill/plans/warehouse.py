@@ -119,6 +119,21 @@ class Warehouse:
         steps = (partial(publish, self.tables[name], f"{database}.{name}") for name in TABLES)
         run_together(self.spark, *steps)
 
+    def pin_fact(self) -> DataFrame:
+        """The present fact with its buckets, under a name that later loads do not move.
+
+        The name ends in the table's version and lies in the database ``<database>_loads``. No file
+        is copied, so it can be read until a retention job removes that version.
+        """
+        if not self.database:
+            raise ValueError("Only a warehouse with a database has names to pin")
+        self.create_if_absent([FACT])
+        fact, database = self.tables[FACT], f"{self.database}_loads"
+        name = f"{database}.{FACT}_{fact.version()}"
+        create_database(self.spark, database, f"{self.root}/catalog_loads")
+        publish(fact, name)
+        return self.spark.table(name)
+
     def status(self) -> DataFrame:
         """Per table: its stored rows and the range of their load times."""
 

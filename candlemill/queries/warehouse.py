@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback
+from candlemill.operators.changes import row_changes
 from candlemill.operators.extract import extract_bars, in_lookback
 from candlemill.operators.features import add_features, stage
 from candlemill.operators.indicators import add_returns, volatility
+from candlemill.operators.point_in_time import known_bars
 from candlemill.operators.quality import DEFAULT_LIMITS, QualityGateError
 from candlemill.operators.rolling import add_rolling
 from candlemill.operators.summaries import (
     best_sharpe_ratios,
     list_signals,
+    summarize_periods,
     summarize_returns,
     summarize_signals,
 )
@@ -216,6 +219,35 @@ def publish_sql_warehouse(
     return earlier.unionByName(run("B", bars, HISTORY_RUN))
 
 
+def _pinned_load(warehouse: Warehouse, bars: DataFrame, run_time: datetime) -> DataFrame:
+    warehouse.load_table(FACT, stage(bars, run_time), run_time)
+    return warehouse.pin_fact().drop("loaded_at")
+
+
+def quarterly_returns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the fact in ticker buckets, and build each quarter's return table without a shuffle."""
+    root = output or new_folder(spark, "quarterly_returns")
+    warehouse = Warehouse(spark, root, database=new_database_name("quarterly_returns"))
+    fact = _pinned_load(warehouse, read_dataset(spark, data_dir, "daily_bars"), HISTORY_RUN)
+    return summarize_periods(fact, "quarter")
+
+
+def fact_load_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Reload the fact with the deliveries merged in, and store and list the rows that changed."""
+    bars, deliveries = read_datasets(spark, data_dir, "daily_bars", "raw_bars")
+    root = output or new_folder(spark, "fact_load_changes")
+    warehouse = Warehouse(spark, root, database=new_database_name("fact_load_changes"))
+    before = _pinned_load(warehouse, bars, HISTORY_RUN)
+    after = _pinned_load(warehouse, known_bars(bars, deliveries), RAW_LAYER_RUN)
+    return store(row_changes(before, after, BAR_KEY), f"{root}/fact_changes").select(
+        *BAR_KEY,
+        "change",
+        "changed_columns",
+        F.col("before.close").alias("old_close"),
+        F.col("after.close").alias("new_close"),
+    )
+
+
 def recluster_fact_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -171,3 +171,15 @@ FROM ({_sql_report("A", "TIMESTAMP '2025-06-02 12:00:00'", "date < '2025-06-02'"
 UNION ALL
 FROM ({_sql_report("B", HISTORY_RUN, "true")})
 """
+
+QUARTERLY_RETURNS = f"""
+WITH daily_bars AS (
+    SELECT * REPLACE (
+        struct_pack(symbol := ticker, period := date_trunc('quarter', date)::DATE) AS ticker
+    )
+    FROM main.daily_bars
+)
+SELECT ticker.symbol AS ticker, ticker.period AS period, * EXCLUDE (ticker, loaded_at)
+FROM ({ANALYTICS_RETURNS})
+JOIN (SELECT ticker, count(*) AS bar_count FROM daily_bars GROUP BY ticker) USING (ticker)
+"""

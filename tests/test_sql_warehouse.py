@@ -2,9 +2,11 @@
 
 import pytest
 
+from candlemill.operators.changes import apply_changes, row_changes
 from candlemill.operators.features import stage
-from candlemill.operators.summaries import summarize_returns, summarize_signals
+from candlemill.operators.summaries import summarize_periods, summarize_returns, summarize_signals
 from candlemill.plans.warehouse import FACT, Warehouse, ticker_report
+from candlemill.schemas import BAR_KEY
 from candlemill.sources.clustering import ClusteredBars
 from tests.support import (
     NOON,
@@ -16,6 +18,7 @@ from tests.support import (
     history,
     physical_plan,
     random_walk,
+    records,
 )
 
 BARS = [bar for n in range(12) for bar in history(f"T{n:02d}", random_walk(40, n))]
@@ -73,3 +76,39 @@ def test_a_table_that_someone_else_made_is_left_alone(spark, tmp_path):
     with pytest.raises(ValueError, match="taken.dim_tickers exists"):
         Warehouse(spark, str(tmp_path)).register("taken")
     assert spark.table("taken.dim_tickers").count() == 3
+
+
+def test_a_pinned_fact_is_summarised_by_period_without_a_shuffle(spark, warehouse):
+    monthly = summarize_periods(warehouse.pin_fact(), "month")
+    assert "Exchange" not in physical_plan(monthly)
+    assert_same_rows(monthly, summarize_periods(frame(spark, BARS), "month"))
+    with pytest.raises(ValueError, match="fortnight"):
+        summarize_periods(frame(spark, BARS), "fortnight")
+
+
+def plain_changes(before, after):
+    old, new = ({(r["ticker"], r["date"]): r for r in records(rows)} for rows in (before, after))
+    for key in sorted(old | new):
+        if key not in old or key not in new:
+            yield *key, "inserted" if key in new else "deleted", None
+        elif names := [name for name in before.columns if old[key][name] != new[key][name]]:
+            yield *key, "updated", names
+
+
+def test_two_loads_are_compared_bucket_by_bucket(spark, staged, tmp_path):
+    def load(rows, buckets):
+        warehouse = Warehouse(spark, str(tmp_path), database="compared", buckets=buckets)
+        warehouse.load_table(FACT, rows, NOON)
+        return warehouse.pin_fact()
+
+    restated = [BARS[75] | {"volume": 9}, BARS[115] | {"close": BARS[115]["high"]}]
+    bars = [*BARS[41:75], *BARS[76:115], *BARS[116:], *restated, *history("NEW", [1, 2])]
+    before, after = load(staged, 3), load(stage(frame(spark, bars), NOON), 3)
+    wanted = list(plain_changes(before, after))
+    assert {ticker for ticker, *_ in wanted} == {"T00", "T01", "T02", "NEW"}
+    for later, is_shuffled in ((after, False), (load(after, 4), True)):
+        changes = row_changes(before, later, BAR_KEY)
+        assert ("Exchange" in physical_plan(changes)) == is_shuffled
+        assert sorted(row[:4] for row in changes.collect()) == wanted
+        assert_same_rows(apply_changes(before, changes, BAR_KEY), later)
+    assert row_changes(after, after, BAR_KEY).isEmpty()
