@@ -3,12 +3,14 @@
 Neighbouring leaves share nearly all of their paths. So the wanted leaves are taken in partitions
 of a bounded size, and each asks only for the nodes that it cannot compute from its own leaves. One
 join fetches those. The partition then derives every node on its paths once, and spells out the
-single proofs, which are many times larger, without another shuffle.
+single proofs, which are many times larger, without another shuffle. Whoever holds all
+of a partition's rows needs no single proofs, and folds its multiproof instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
+from contextlib import suppress
 from hashlib import sha256
 from itertools import groupby
 
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.corpus import scratch_tables, stored
-from candlemill.llm.merkle import COORDINATES, TOP_TREE, Manifest
+from candlemill.llm.merkle import COORDINATES, FAN_OUT, TOP_TREE, Manifest
 from candlemill.operators.joins import join_lookup
 
 PARTITION_LEAVES = 1024
@@ -30,6 +32,7 @@ _PROOF_TYPE = pa.list_(pa.struct({"left": pa.string(), "right": pa.string()}))
 _REQUESTS = pa.schema(
     {"partition": pa.int64(), "tree": pa.int64(), "level": pa.int32(), "index": pa.int64()}
 )
+_FOLDED = pa.schema({"partition": pa.int64(), "n_leaves": pa.int64(), "folded_root": pa.string()})
 
 
 def multiproofs(
@@ -69,13 +72,9 @@ def inclusion_proofs(
     n_sources, fan_out = manifest.n_sources, manifest.fan_out
 
     def expand(own: pa.Table, fetched: pa.Table) -> pa.Table:
-        known = dict(zip(_rows(fetched, *COORDINATES), fetched["digest"].to_pylist()))
+        roots, paths = _derive_trees(own, fetched, n_sources, fan_out)
         places = _rows(own, "tree", "index")
-        known |= {(tree, 0, n): leaf for tree, n, leaf in _rows(own, "tree", "index", "leaf")}
-        paths = {}
-        for tree, width, indexes in _trees(own, n_sources):
-            known[TOP_TREE, 0, tree], paths[tree] = _derive(tree, width, indexes, fan_out, known)
-        subroots = pa.array(known[TOP_TREE, 0, tree] for tree, _ in places)
+        subroots = pa.array(roots[tree] for tree, _ in places)
         steps = (paths[tree][n] + paths[TOP_TREE][tree] for tree, n in places)
         proofs = pa.array(steps, _PROOF_TYPE)
         return pa.table([own["carried"], own["leaf"], subroots, proofs], schema.names)
@@ -95,6 +94,35 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
     )
 
 
+def fold_multiproofs(
+    leaves: DataFrame,
+    nodes: DataFrame,
+    n_sources: int,
+    fan_out: int = FAN_OUT,
+    partition_leaves: int = PARTITION_LEAVES,
+) -> DataFrame:
+    """Per ``partition``: its ``n_leaves``, and the ``folded_root`` that they lead to by ``nodes``.
+
+    This needs no manifest. ``leaves`` have its columns, with each ``leaf`` recomputed from the row
+    that was received, and ``nodes`` are their :func:`multiproofs`. A changed row gives another
+    root. It is null if a row or node is missing, or a place is null, taken twice or outside its
+    tree. A partition without any row is not listed.
+    """
+
+    def fold(own: pa.Table, fetched: pa.Table) -> pa.Table:
+        if not len(own):
+            return _FOLDED.empty_table()
+        root = None
+        if _has_sound_places(own, n_sources):
+            with suppress(KeyError):
+                root = _derive_trees(own, fetched.drop_null(), n_sources, fan_out)[0][TOP_TREE]
+        return pa.table([own["partition"][:1], [len(own)], [root]], schema=_FOLDED)
+
+    placed = leaves.select(_partition(partition_leaves), "tree", "width", "index", "leaf")
+    both = placed.groupBy("partition").cogroup(nodes.groupBy("partition"))
+    return both.applyInArrow(fold, "partition long, n_leaves long, folded_root string")
+
+
 def missing_nodes(
     tree: int, width: int, indexes: Collection[int], fan_out: int
 ) -> Iterator[Coordinate]:
@@ -105,7 +133,21 @@ def missing_nodes(
 
 def _in_partitions(manifest: Manifest, leaves: DataFrame | None, size: int) -> DataFrame:
     wanted = manifest.leaves if leaves is None else leaves
-    return wanted.withColumn("partition", F.expr(f"position div {size}"))
+    return wanted.withColumn("partition", _partition(size))
+
+
+def _partition(size: int) -> Column:
+    return F.expr(f"position div {size}").alias("partition")
+
+
+def _has_sound_places(own: pa.Table, n_sources: int) -> bool:
+    """Whether every leaf enters the root, so that none can hide behind another."""
+    places = _rows(own.drop_null(), "tree", "width", "index")
+    widths = {tree: width for tree, width, _ in places}
+    return len(set(places)) == len(own) and all(
+        0 <= tree < n_sources and 0 <= index < width == widths[tree]
+        for tree, width, index in places
+    )
 
 
 def _rows(table: pa.Table, *names: str) -> list[tuple]:
@@ -131,6 +173,19 @@ def _climb(
         level, on_paths, width = level + 1, parents, (width - 1) // fan_out + 1
 
 
+def _derive_trees(
+    own: pa.Table, fetched: pa.Table, n_sources: int, fan_out: int
+) -> tuple[dict[int, str], dict[int, dict[int, Proof]]]:
+    """By tree on a partition's paths: its root, and the proofs up to it."""
+    known = dict(zip(_rows(fetched, *COORDINATES), fetched["digest"].to_pylist()))
+    known |= {(tree, 0, n): leaf for tree, n, leaf in _rows(own, "tree", "index", "leaf")}
+    roots, paths = {}, {}
+    for tree, width, indexes in _trees(own, n_sources):
+        roots[tree], paths[tree] = _derive(tree, width, indexes, fan_out, known)
+        known[TOP_TREE, 0, tree] = roots[tree]
+    return roots, paths
+
+
 def _derive(
     tree: int, width: int, indexes: Collection[int], fan_out: int, known: Mapping[Coordinate, str]
 ) -> tuple[str, dict[int, Proof]]:

@@ -6,7 +6,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candlemill.llm.merkle import FIELDS, build_manifest, leaf_digest, load_manifest
-from candlemill.llm.merkle_proofs import fold_proof, inclusion_proofs, missing_nodes, multiproofs
+from candlemill.llm.merkle_proofs import (
+    fold_multiproofs,
+    fold_proof,
+    inclusion_proofs,
+    missing_nodes,
+    multiproofs,
+)
 from tests.llm.plain_merkle import COLUMNS, digest, leaf_of, plain_manifest
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import records, setting
@@ -102,3 +108,27 @@ def test_one_row_is_its_own_root_and_no_rows_have_none(spark):
     assert inclusion_proofs(lone).collect() == [(None, leaf, leaf, [])]
     empty = build_manifest(table(spark, []))
     assert (empty.root, inclusion_proofs(empty).collect()) == (None, [])
+
+
+def test_multiproofs_single_out_the_partitions_that_were_tampered_with(spark, manifest):
+    sent = manifest.leaves.where(F.col("position") % 3 > 0)
+    nodes = multiproofs(manifest, sent, 30)
+    received = {row["position"]: row for row in records(sent)}
+    # Forgeries made up for the test, one in each of the partitions 1 to 7.
+    forged = {"leaf": digest("forged")}
+    received[31] |= forged
+    received[61] |= {"leaf": None}
+    del received[91]
+    hidden = [
+        received[121] | forged,
+        received[151] | forged | {"index": 10**6},
+        received[181] | forged | {"width": 1, "index": 0},
+        received[211] | forged | {"tree": manifest.n_sources},
+    ]
+    columns = "position long, tree long, width long, index long, leaf string"
+    leaves = spark.createDataFrame([*hidden, *received.values()], columns)
+    folded = fold_multiproofs(leaves, nodes, manifest.n_sources, partition_leaves=30).collect()
+    failed = {partition: root for partition, _, root in folded if root != manifest.root}
+    assert failed.pop(1) and failed == dict.fromkeys(range(2, 8))
+    assert sum(row.n_leaves for row in folded) == leaves.count() and len(folded) > 10
+    assert fold_multiproofs(leaves.limit(0), nodes, manifest.n_sources).isEmpty()
