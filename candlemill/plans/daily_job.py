@@ -103,21 +103,26 @@ class DailyJob:
         folder = f"{self.raw_folder}/{run_stamp(run_time)}"
         if bad_keys is None and set(BAR_KEY) <= set(extract.columns):
             bad_keys = bad_key_rows(extract)
-        quality, _ = run_together(
+        # The features are only planned here. If the gate fails too, its error is the one raised.
+        quality, _, staged = run_together(
             self.spark,
             partial(self._check, extract, run_time, bad_keys, folder),
             partial(write_audit_copies, extract, self.raw_folder, run_time, self.json_arrays),
+            lambda: stage(cast_types(extract), run_time, self.conventional),
         )
         log.info("%d rows of %d tickers passed the gate", quality.row_count, quality.ticker_count)
-        counts = self.publish(cast_types(extract), run_time)
+        counts = self._publish_staged(staged, run_time)
         return RunReport(quality, *counts, *self._store_reports(run_time))
 
     def publish(self, bars: DataFrame, run_time: datetime) -> StagingCounts:
         """Add the features to gated, typed bars, keep a staging copy and load the warehouse."""
+        return self._publish_staged(stage(bars, run_time, self.conventional), run_time)
+
+    def _publish_staged(self, staged: DataFrame, run_time: datetime) -> StagingCounts:
         with ExitStack() as caches:
-            staged, _ = run_together(
+            run_together(
                 self.spark,
-                lambda: caches.enter_context(cached(stage(bars, run_time, self.conventional))),
+                partial(caches.enter_context, cached(staged)),
                 self.warehouse.create_if_absent,
             )
             counts, _ = run_together(
