@@ -11,6 +11,7 @@ never shuffled. Null and repeated ids pass through, and a repeated row's links c
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -194,9 +195,10 @@ def _unpack(speller: Speller, packed: pa.BinaryArray) -> _Tokens:
     return _Tokens(ids, speller.ends(ids), first)
 
 
-def _id_texts(highest_id: int) -> pa.StringArray:
-    """Every id in decimal, once with each separator."""
-    ids, marks = np.divmod(np.arange((highest_id + 1) * len(_SEPARATORS)), len(_SEPARATORS))
+@cache
+def _id_texts(bits: int) -> pa.StringArray:
+    """Every id of so many bits in decimal, once with each separator."""
+    ids, marks = np.divmod(np.arange(len(_SEPARATORS) << bits), len(_SEPARATORS))
     return pc.binary_join_element_wise(pc.cast(ids, pa.string()), pc.take(_SEPARATORS, marks), "")
 
 
@@ -207,7 +209,7 @@ def _list_groups(merged: _Merged) -> pa.StringArray:
     is_a = np.repeat(np.tile([True, False], len(a_last)), side_sizes.ravel())
     entries = np.empty(len(is_a), np.int32)
     entries[is_a], entries[~is_a] = a.ids, b.ids
-    texts = _id_texts(int(entries.max(initial=0)))
+    texts = _id_texts(int(entries.max(initial=0)).bit_length())
 
     group_last, first = a_last + b_last + 1, a.first + b.first
     marks = np.zeros(len(entries), np.int8)

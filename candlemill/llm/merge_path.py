@@ -67,4 +67,4 @@ def _walk(
         visited.append((a, b, is_overlap, is_overlap & (a_end == b_end)))
         passes_a = a_end <= b_end
         a, b = a + passes_a, b + ~passes_a
-    return [np.stack(by_step, axis=1) for by_step in zip(*visited)]
+    return [np.array(by_step).T.copy() for by_step in zip(*visited)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import compress, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,10 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from candlemill.llm import byte_bpe
-from candlemill.llm.corpus import as_text
+
+# A task remembers the ids of this many short words. Others are encoded once per portion.
+KNOWN_WORDS = 1 << 18
+_KNOWN_WORD_BYTES = 24
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -43,13 +47,14 @@ class Speller(NamedTuple):
         return np.cumsum(pc.binary_length(self.spellings.value).to_numpy()[ids], dtype=np.int32)
 
 
-def load_speller(spark: SparkSession, path: str) -> Speller:
+def load_speller(spark: SparkSession, path: str, known_words: int = KNOWN_WORDS) -> Speller:
     """Read a SentencePiece ``.model``, a ``.tiktoken`` rank file or a byte-level BPE ``.json``.
 
     The strings of special tokens are plain text. Only the vocabulary is broadcast.
+    ``known_words`` trades memory for speed, and never changes a result.
     """
     if path.endswith(".model"):
-        return _piece_speller(spark, SentencePieceProcessor(model_file=path))
+        return _piece_speller(spark, SentencePieceProcessor(model_file=path), known_words)
     read = byte_bpe.read_rank_file if path.endswith(".tiktoken") else byte_bpe.read_tokenizer_json
     ranks = read(path).ranks
     by_id = {rank: token for token, rank in ranks.items()}
@@ -58,21 +63,32 @@ def load_speller(spark: SparkSession, path: str) -> Speller:
     return Speller(encode, spark.sparkContext.broadcast(spellings))
 
 
-def _piece_speller(spark: SparkSession, model: SentencePieceProcessor) -> Speller:
+def _piece_speller(spark: SparkSession, model: SentencePieceProcessor, known_words: int) -> Speller:
     """Unless a piece can span two words, each distinct word of the texts is encoded only once."""
     spellings = [_piece_bytes(model, piece_id) for piece_id in range(len(model))]
     joins_words = any(b" " in piece.lstrip(b" ") for piece in spellings)
     shared = spark.sparkContext.broadcast(model)
+    known: dict[bytes, bytes] = {}
 
     def encode_whole(texts: list[bytes]) -> pa.ListArray:
         # The model adds the first space itself.
-        ids = shared.value.encode([as_text(text[1:]) for text in texts], num_threads=1)
+        ids = shared.value.encode([text[1:] for text in texts], num_threads=1)
         return pa.array(ids, pa.list_(pa.int32()))
 
+    def encode_words(words: list[bytes]) -> pa.ListArray:
+        packed = list(map(known.get, words))
+        if new := [word for word, ids in zip(words, packed) if ids is None]:
+            learned = _pack(encode_whole(new))
+            short = compress(zip(new, learned), (len(word) <= _KNOWN_WORD_BYTES for word in new))
+            known.update(islice(short, known_words - len(known)))
+            in_turn = iter(learned)
+            packed = [next(in_turn) if ids is None else ids for ids in packed]
+        return _unpack(packed)
+
     def encode_by_word(texts: list[bytes]) -> pa.ListArray:
         words = _words(texts)
         distinct = words.values.dictionary_encode()
-        ids = encode_whole(distinct.dictionary.to_pylist()).take(distinct.indices)
+        ids = encode_words(_as_bytes(distinct.dictionary)).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     encode = encode_whole if joins_words else encode_by_word
@@ -93,6 +109,24 @@ def _words(texts: list[bytes]) -> pa.ListArray:
     is_cut = is_space & ~np.roll(is_space, 1)
     is_cut[edges[1:] - 1], is_cut[edges] = False, True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, edges), words)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, edges), _cut(joined, cuts))
+
+
+def _cut(data: bytes, cuts: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
+def _as_bytes(values: pa.BinaryArray) -> list[bytes]:
+    """Like ``to_pylist``, without making an Arrow scalar of every value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _pack(lists: pa.ListArray) -> list[bytes]:
+    """Each list of 32-bit ids as its bytes."""
+    return _as_bytes(_cut(lists.values.to_numpy().tobytes(), lists.offsets.to_numpy() * 4))
+
+
+def _unpack(packed: list[bytes]) -> pa.ListArray:
+    edges = np.cumsum([0, *map(len, packed)], dtype=np.int32) // 4
+    return pa.ListArray.from_arrays(edges, np.frombuffer(b"".join(packed), np.int32))

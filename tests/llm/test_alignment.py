@@ -121,6 +121,16 @@ def test_texts_that_cannot_be_spelled_have_no_tokens(spark, pair):
     assert len(rows) == 3 and not any(value for row in rows for value in row.values())
 
 
+@pytest.mark.parametrize("known_words", [0, 40, 10**6])
+def test_remembered_words_get_the_ids_of_the_library(spark, known_words):
+    speller, texts = load_speller(spark, B_PATH, known_words), list(filter(None, TEXTS))
+    for portion in (texts[::2], texts, texts[::-1]):
+        encoded = speller.encode([f" {text}".encode() for text in portion])
+        assert encoded.to_pylist() == libraries()[1].encode(portion)
+    # Malformed UTF-8, made up for the test.
+    assert speller.spell([b" a \xff b", b" \xe8\xaa"]) == [None, None]
+
+
 def test_very_long_texts(spark):
     texts = [prose(2, 30_000), "-" * 70_001, f"a{' ' * 40_000}b ", "語" * 35_000]
     pair = queries.aligned_tokenizers(spark)
