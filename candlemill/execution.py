@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Spark allows a table no more buckets than this.
+_MOST_TASKS = 100_000
+
 _SETTINGS_LOCK = RLock()
 # By session and setting: how many blocks need it on, and what it was before the first.
 _SWITCHED_ON: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
@@ -87,6 +90,17 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def tasks_for(rows: DataFrame, shares: float) -> int:
+    """A task count for work that fills ``shares`` tasks: the usable cores, doubled as needed.
+
+    Inputs of similar size thus get the same count.
+    """
+    tasks = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    while tasks < shares and 2 * tasks <= _MOST_TASKS:
+        tasks *= 2
+    return tasks
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so the tail of one does not leave the cluster idle.
 

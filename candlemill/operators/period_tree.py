@@ -10,7 +10,7 @@ apart from the ``peak``, the ``trough`` and the ``worst`` ratio of a close to an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import change
@@ -77,16 +77,18 @@ def covering_nodes(requests: DataFrame) -> DataFrame:
     A period runs from ``first_date`` to ``last_date``, and is open where one is null. One that ends
     before it begins gets a row without a node.
     """
-    start = F.coalesce(_slot(F.col("first_date")), F.lit(0))
+    start = F.greatest(_slot(F.col("first_date")), F.lit(0))
     stop = F.coalesce(_slot(F.date_add("last_date", 1)), F.lit(1 << TOP_LEVEL))
     # At each level, an odd slot at either end has a sibling outside the period, so no parent in it.
     low, high = "-shiftright(-_start, level)", "shiftright(_stop, level)"
     ends = f"array(if({low} % 2 = 1, {low}, NULL), if({high} % 2 = 1, {high} - 1, NULL))"
-    nodes = f"transform(array_compact({ends}), slot -> struct(level, slot))"
-    levels = f"filter(sequence(0, {TOP_LEVEL}), level -> {low} < {high})"
     bounded = requests.distinct().withColumns({"_start": start, "_stop": stop})
-    cover = F.inline_outer(F.expr(f"flatten(transform({levels}, level -> {nodes}))"))
-    return bounded.select(*requests.columns, cover.alias("level", "slot"))
+    # Spark compiles generators and filters, while it interprets functions over arrays.
+    levels = F.explode_outer(F.expr(f"if(_start < _stop, sequence(0, {TOP_LEVEL}), NULL)"))
+    by_level = bounded.withColumn("level", levels).where(f"level IS NULL OR {low} < {high}")
+    slots = F.explode_outer(F.expr(f"if(level IS NULL, NULL, {ends})"))
+    cover = by_level.withColumn("slot", slots).where("level IS NULL OR slot IS NOT NULL")
+    return cover.select(*requests.columns, "level", "slot")
 
 
 def edge_nodes(requests: DataFrame) -> DataFrame:
@@ -103,15 +105,18 @@ def edge_nodes(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_periods(cover: DataFrame, nodes: DataFrame) -> DataFrame:
+def answer_periods(cover: DataFrame, nodes: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each request of :func:`covering_nodes` with its bar count, return and worst drawdown.
 
     The last two are unrounded percentages, and null for a period of under two bars.
+
+    Where each ticker's requests are bounded, give a number of ``tasks``. Requests and nodes are
+    then stacked and grouped by ticker, which needs no shuffle if both are already spread that way.
     """
     request = cover.drop("level", "slot").columns
     placed = F.struct(F.expr("shiftleft(slot, level)"), "summary")
     in_order = F.sort_array(F.collect_list(F.when(F.col("summary").isNotNull(), placed)))
-    found = cover.join(nodes, list(NODE_KEY), "left")
+    found = _stacked(cover, nodes, tasks) if tasks else cover.join(nodes, list(NODE_KEY), "left")
     parts = found.groupBy(*request).agg(in_order["summary"].alias("_parts"))
     merged = F.aggregate(F.slice("_parts", 2, 2 * TOP_LEVEL), F.get("_parts", 0), merge_summaries)
     whole = F.col("_whole")
@@ -136,6 +141,12 @@ def month_periods(nodes: DataFrame) -> DataFrame:
     return periods.withColumn("last_date", F.last_day("last_date"))
 
 
+def count_month_periods(nodes: DataFrame) -> int:
+    """How many requests :func:`month_periods` makes, without making them."""
+    months, count = nodes.where(F.col("level") == MONTH_LEVEL).groupBy("ticker"), F.col("count")
+    return months.count().select(F.zeroifnull(F.sum(count * (count + 1)))).first()[0] // 2
+
+
 def first_day() -> Column:
     """The date on which the node at ``level`` and ``slot`` begins, within its own month."""
     leaf = F.expr("shiftleft(slot, level)")
@@ -163,6 +174,13 @@ def merge_summaries(early: Column, late: Column) -> Column:
     )
 
 
+def _stacked(cover: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
+    """Each row of ``cover`` with its node's ``summary``, or null if there is no such node."""
+    both = cover.withColumn("_is_asked", F.lit(True)).unionByName(nodes, allowMissingColumns=True)
+    summary = F.first("summary", ignorenulls=True).over(Window.partitionBy(*NODE_KEY))
+    return both.repartition(tasks, "ticker").withColumn("summary", summary).where("_is_asked")
+
+
 def _slot(day: Column) -> Column:
     return F.shiftleft(F.year(day) * 12 + F.month(day) - 1, MONTH_LEVEL) + F.dayofmonth(day) - 1
 

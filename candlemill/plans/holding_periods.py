@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.execution import cached
+from candlemill.execution import cached, tasks_for
 from candlemill.functions.dates import day_literal
 from candlemill.operators import period_tree, trailing_stops
 from candlemill.operators.period_tree import MONTH_LEVEL, NODE_KEY, NODES, TOP_LEVEL
@@ -19,6 +19,7 @@ from candlemill.sources.tables import StoredTable
 # The periods of a fact sheet that reach back by whole months.
 TRAILING_MONTHS = {"1m": 1, "3m": 3, "6m": 6, "1y": 12, "5y": 60}
 DEFAULT_STOP = 0.1
+PERIODS_PER_TASK = 100_000
 
 
 class HoldingPeriods:
@@ -65,11 +66,17 @@ class HoldingPeriods:
         nodes = self._partitions_with(period_tree.edge_nodes(requests))
         return period_tree.answer_periods(period_tree.covering_nodes(requests), nodes)
 
-    def month_table(self) -> DataFrame:
-        """The answers from each of a ticker's months to each later one, or to the same."""
-        nodes = self._whole_months()
+    def month_table(self, periods_per_task: int = PERIODS_PER_TASK) -> DataFrame:
+        """The answers from each of a ticker's months to each later one, or to the same.
+
+        Only the nodes are shuffled. A ticker's periods are made and answered in one task, and there
+        are enough tasks to average ``periods_per_task`` at most.
+        """
+        stored = self._whole_months()
+        tasks = tasks_for(stored, period_tree.count_month_periods(stored) / periods_per_task)
+        nodes = stored.repartition(tasks, "ticker")
         cover = period_tree.covering_nodes(period_tree.month_periods(nodes))
-        answers = period_tree.answer_periods(cover, nodes)
+        answers = period_tree.answer_periods(cover, nodes, tasks)
         named = answers.withColumnsRenamed({"first_date": "from_month", "last_date": "to_month"})
         return named.withColumn("to_month", F.trunc("to_month", "month"))
 
