@@ -12,7 +12,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TASK_INPUT_SETTING = "spark.candlemill.taskInputBytes"
 
+# About 300,000 bars in Parquet, whose features take some 300 MB to sort.
+_TASK_INPUT_BYTES = 6 << 20
 # Spark allows a table no more buckets than this.
 _MOST_TASKS = 100_000
 
@@ -90,6 +93,28 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows``, before any filter. An unknown one counts as empty."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (
+        int(str(leaf.stats().sizeInBytes()))
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName().endswith("Relation")
+    )
+    return sum(size for size in sizes if size < unknown)
+
+
+def task_count(rows: DataFrame, weight: float = 1.0) -> int | None:
+    """How many tasks keep each one's share of the source small, or None if all of it is small.
+
+    ``weight`` is how much memory the step needs for a row, against that of computing its features.
+    """
+    share = int(rows.sparkSession.conf.get(TASK_INPUT_SETTING, str(_TASK_INPUT_BYTES)))
+    shares = weight * source_bytes(rows) / share
+    return tasks_for(rows, shares) if shares > 1 else None
+
+
 def tasks_for(rows: DataFrame, shares: float) -> int:
     """A task count for work that fills ``shares`` tasks: the usable cores, doubled as needed.
 

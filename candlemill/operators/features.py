@@ -21,6 +21,7 @@ from candlemill.operators.indicators import (
     vwap,
 )
 from candlemill.operators.rolling import add_rolling
+from candlemill.operators.series import DAILY, Series
 from candlemill.schemas import BAR_KEY, DOUBLE, FEATURES, LONG, MEASURES, STRING
 
 # Stamped on every staged bar. It changes only if the definition of a feature does.
@@ -53,10 +54,15 @@ def cast_types(bars: DataFrame) -> DataFrame:
 
 def add_features(bars: DataFrame, conventional: bool = False) -> DataFrame:
     """Add every indicator, together with the working columns they are made from."""
+    return add_series_features(bars, DAILY, conventional)
+
+
+def add_series_features(bars: DataFrame, series: Series, conventional: bool = False) -> DataFrame:
+    """:func:`add_features` for bars that the caller has spread by any of the keys of ``series``."""
     # Momentum needs a sort of its own, which is cheapest while the rows are still narrow.
-    trended = add_momentum(add_returns(bars), conventional=conventional)
-    rolled = add_rolling(trended, moving_averages, volatility, vwap, bands, anomalies)
-    return add_price_features(rolled)
+    trended = add_momentum(add_returns(bars, series), series, conventional=conventional)
+    windows = moving_averages, volatility, vwap, bands, anomalies
+    return add_price_features(add_rolling(trended, *windows, series=series))
 
 
 def stage(bars: DataFrame, run_time: datetime, conventional: bool = False) -> DataFrame:

@@ -8,14 +8,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.execution import run_together
-from candlemill.operators.features import add_features
+from candlemill.execution import run_together, task_count
+from candlemill.operators.features import add_features, add_series_features
 from candlemill.operators.indicators import MOMENTUM_STATE
 from candlemill.operators.ranking import latest_per_key
+from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY, DAILY_BARS, DATE, DOUBLE, FEATURES, INT, STRING, schema
 from candlemill.sources.bar_tables import BarTable
 from candlemill.sources.scratch import materialized
-from candlemill.sources.tables import StoredTable
+from candlemill.sources.tables import LANE, StoredTable
 
 STORED_FEATURES = schema(
     *DAILY_BARS, *FEATURES, **dict.fromkeys(MOMENTUM_STATE, DOUBLE), computed_in_run=INT
@@ -26,6 +27,8 @@ _SPANS = schema(ticker=STRING, first_date=DATE, last_date=DATE)
 _CONTEXT_BARS = 50
 _CONTEXT_MONTHS = 3
 
+_IN_LANE = Series(("ticker", LANE), ("date",))
+
 
 class FeatureStore:
     """Bars with all 30 features under ``root``, partitioned by period and ticker bucket.
@@ -34,6 +37,8 @@ class FeatureStore:
     therefore start 50 bars before a ticker's earliest new bar and still equal a full computation.
     ``spans`` has each ticker's first and last date, which tell the few partitions that hold those
     bars. Unless ``buckets`` is given, the first load sets it by the number of tickers.
+
+    Bars go to their buckets while they are still narrow, and are written where they get features.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
@@ -67,10 +72,11 @@ class FeatureStore:
         if not (self.table.partitions() and self.spans.partitions()):
             suggested = self._table.lay_out_for(bars)
             buckets = self.buckets or suggested
+            table = self.table.without_shuffle()
             run_together(
                 bars.sparkSession,
                 partial(self.spans.replace, arrivals, buckets=buckets),
-                lambda: self.table.replace(add_features(bars).withColumns(stamp), buckets=buckets),
+                lambda: table.replace(self._computed(bars, run_no, buckets), buckets=buckets),
             )
             return
         with materialized(self._plan(arrivals)) as plan, ExitStack() as scratch:
@@ -84,6 +90,10 @@ class FeatureStore:
             changed, _ = run_together(bars.sparkSession, recompute, widen)
             self.table.upsert(changed, BAR_KEY, replaced=changed.select(*BAR_KEY).union(keys))
 
+    def _computed(self, bars: DataFrame, run_no: int, buckets: int | None = None) -> DataFrame:
+        dealt = self.table.in_lanes(bars, task_count(bars) or 1, buckets)
+        return add_series_features(dealt, _IN_LANE).withColumn("computed_in_run", F.lit(run_no))
+
     def _plan(self, arrivals: DataFrame) -> DataFrame:
         """Per ticker: its ``restart``, and the stored dates to read, back to enough context."""
         restarts = arrivals.select("ticker", F.col("first_date").alias("restart"))

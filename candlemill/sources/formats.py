@@ -45,7 +45,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-PARQUET = FileFormat("parquet")
+PARQUET = FileFormat("parquet", {"compression": "zstd"})
 
 JSON = FileFormat("json", _MICROSECONDS_UTC | {"ignoreNullFields": False})
 

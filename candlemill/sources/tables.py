@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 from itertools import chain
@@ -18,6 +19,7 @@ from candlemill.sources.formats import PARQUET, FileFormat
 from candlemill.sources.write_log import Commit, Folder, Partition, WriteLog
 
 DEFAULT_BUCKETS = 8
+LANE = "_lane"
 
 # So many appends to a partition are merged into one folder, so many of those again, and so on.
 COMPACTION_FAN_IN = 8
@@ -70,6 +72,17 @@ class StoredTable:
     bucket_key: Column | str | None = None
     buckets: int = DEFAULT_BUCKETS
     order: tuple[str, ...] = ()
+    gathers: bool = True
+
+    def without_shuffle(self) -> StoredTable:
+        """The same table, for writing rows of which each task holds only a few partitions."""
+        return replace(self, gathers=False)
+
+    def in_lanes(self, rows: DataFrame, tasks: int, buckets: int | None = None) -> DataFrame:
+        """Deal ``rows`` over ``tasks`` or more, each with a ``LANE`` of the keys of one bucket."""
+        buckets = buckets or self._bucket_count()
+        lanes = buckets * math.ceil(tasks / buckets)
+        return rows.withColumn(LANE, self._bucket(lanes).cast("int")).repartitionById(lanes, LANE)
 
     def create_if_absent(self) -> None:
         """Store the declared schema without rows, unless the table exists."""
@@ -204,7 +217,7 @@ class StoredTable:
             return {Partition(): name}
         # Without the rebalance, every task would leave a small file in every partition.
         named = rows.withColumn(_PARTITION_COLUMN, self._partition_name(buckets))
-        gathered = named.hint("rebalance", _PARTITION_COLUMN)
+        gathered = named.hint("rebalance", _PARTITION_COLUMN) if self.gathers else named
         in_order = gathered.sortWithinPartitions(_PARTITION_COLUMN, *self.order)
         self.file_format.writer(in_order).partitionBy(_PARTITION_COLUMN).save(folder)
         parts = list_names(self.spark, folder, prefix)

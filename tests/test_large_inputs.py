@@ -4,9 +4,15 @@ import re
 
 import pytest
 
+from candlemill.execution import TASK_INPUT_SETTING, source_bytes
+from candlemill.operators.features import add_features
 from candlemill.operators.period_tree import month_periods
+from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.holding_periods import HoldingPeriods
-from tests.support import assert_same_rows, frame, history, physical_plan, random_walk
+from candlemill.sources.formats import FileFormat
+from tests.support import assert_same_rows, frame, history, physical_plan, random_walk, setting
+
+SHARES = 12
 
 
 def in_files(rows, folder):
@@ -20,12 +26,41 @@ def shuffles(rows):
     return list(map(int, found))
 
 
+def shuffled_columns(rows):
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        steps = [rows.select("*")._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(map(step.children().apply, range(step.children().size())))
+    exchanges = (step for step in steps if step.nodeName() == "Exchange")
+    return {name for step in exchanges for name in step.schema().fieldNames()}
+
+
 @pytest.fixture(scope="module")
 def bars(spark, tmp_path_factory):
     rows = [bar for n in range(40) for bar in history(f"T{n}", random_walk(90, n))]
     return in_files(frame(spark, rows), tmp_path_factory.mktemp("market") / "daily_bars.parquet")
 
 
+@pytest.fixture
+def small_tasks(spark, bars):
+    """Makes ``bars`` fill ``SHARES`` tasks, more than the session has shuffle partitions."""
+    with setting(spark, TASK_INPUT_SETTING, str(source_bytes(bars) // SHARES)):
+        yield
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames with features that are written to stored tables."""
+    frames, writer = [], FileFormat.writer
+
+    def noting(file_format, rows):
+        frames.extend([rows] * ("sma_20" in rows.columns))
+        return writer(file_format, rows)
+
+    monkeypatch.setattr(FileFormat, "writer", noting)
+    return frames
+
+
 def test_month_pairs_are_answered_where_they_are_made(spark, bars, tmp_path):
     periods = HoldingPeriods(spark, str(tmp_path))
     periods.build(bars)
@@ -33,3 +68,15 @@ def test_month_pairs_are_answered_where_they_are_made(spark, bars, tmp_path):
     assert len(shuffles(table)) == 2 and min(shuffles(table)) >= table.count() / 50 > 8
     joined = periods.answer(month_periods(periods.nodes.read()))
     assert_same_rows(table.drop("to_month"), joined.toDF(*table.columns).drop("to_month"))
+
+
+def test_a_first_load_of_features_shuffles_only_bars(spark, bars, small_tasks, written, tmp_path):
+    store = FeatureStore(spark, str(tmp_path), buckets=3)
+    store.update(bars, run_no=1)
+    (rows,) = written
+    assert "sma_20" not in shuffled_columns(rows)
+    assert len(shuffles(rows)) == 1 and shuffles(rows)[0] >= SHARES
+    for part in store.table.partitions()[:3]:
+        assert store.table.partitions_of(store.table.read([part])) == [part]
+    features = store.read().drop("computed_in_run")
+    assert_same_rows(features, add_features(bars).select(*features.columns))
