@@ -11,6 +11,14 @@ from candlemill.execution import shuffle_partitions, size_in_bytes
 from candlemill.operators.series import DAILY, Series
 from candlemill.sources.scratch import materialize
 
+# A million tickers with a few dates each take about half of this in Parquet.
+_MOST_BROADCAST_BYTES = 16 << 20
+
+
+def fits_every_task(stored: DataFrame) -> bool:
+    """Whether a stored lookup is small enough to broadcast where that saves moving wide rows."""
+    return size_in_bytes(stored) <= _MOST_BROADCAST_BYTES
+
 
 def join_by_date(
     rows: DataFrame, per_date: DataFrame, on: str = "date", how: str = "inner"

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.execution import run_together, task_count
-from candlemill.operators.features import add_features, add_series_features
+from candlemill.operators.features import add_series_features
 from candlemill.operators.indicators import MOMENTUM_STATE
+from candlemill.operators.joins import fits_every_task
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY, DAILY_BARS, DATE, DOUBLE, FEATURES, INT, STRING, schema
@@ -62,7 +63,6 @@ class FeatureStore:
         partitions without such rows keep their files. Spans are widened first, so after a crash
         they can only make the next update read too much.
         """
-        stamp = {"computed_in_run": F.lit(run_no)}
         keys = bars.select(*BAR_KEY)
         if deleted is not None:
             keys = keys.unionByName(deleted.select(*BAR_KEY))
@@ -81,14 +81,28 @@ class FeatureStore:
             return
         with materialized(self._plan(arrivals)) as plan, ExitStack() as scratch:
 
-            def recompute() -> DataFrame:
-                features = add_features(self._inputs(bars, keys, plan)).where(_is_affected())
-                stamped = features.withColumns(stamp).select(*STORED_FEATURES.names)
-                return scratch.enter_context(materialized(stamped))
+            def gather() -> DataFrame:
+                return scratch.enter_context(materialized(self._inputs(bars, keys, plan)))
 
             widen = partial(self.spans.merge, arrivals, _widened)
-            changed, _ = run_together(bars.sparkSession, recompute, widen)
-            self.table.upsert(changed, BAR_KEY, replaced=changed.select(*BAR_KEY).union(keys))
+            inputs, _ = run_together(bars.sparkSession, gather, widen)
+            changed = self._computed(inputs, run_no).where(_is_affected())
+            self._rewrite(changed, inputs.where(_is_affected()).select(*BAR_KEY).union(keys), plan)
+
+    def _rewrite(self, changed: DataFrame, keys: DataFrame, plan: DataFrame) -> None:
+        """In the partitions of ``keys``, put ``changed`` in place of all rows from a restart on.
+
+        The other rows go from file to file. They are shuffled only if they are so few that one file
+        per partition matters more, or if the plan is too large to broadcast.
+        """
+        partitions = self.table.partitions_of(keys)
+        stored = self.table.read(partitions)
+        planned = stored.join(_as_lookup(plan), "ticker", "left")
+        kept = planned.where(~_is_affected().eqNullSafe(True))
+        stays = fits_every_task(plan) and task_count(stored)
+        table = self.table.without_shuffle() if stays else self.table
+        names = STORED_FEATURES.names
+        table.replace_partitions(kept.select(*names).union(changed.select(*names)), partitions)
 
     def _computed(self, bars: DataFrame, run_no: int, buckets: int | None = None) -> DataFrame:
         dealt = self.table.in_lanes(bars, task_count(bars) or 1, buckets)
@@ -110,7 +124,7 @@ class FeatureStore:
     def _history(self, plan: DataFrame) -> DataFrame:
         months = F.sequence(F.trunc("read_from", "month"), "last_date", F.expr("INTERVAL 1 MONTH"))
         partitions = self.table.partitions_of(plan.withColumn("date", F.explode(months)))
-        stored = self.table.read(partitions).join(plan, "ticker")
+        stored = self.table.read(partitions).join(_as_lookup(plan), "ticker")
         wanted = stored.where(F.col("date") >= F.col("read_from"))
         return wanted.select(*DAILY_BARS.names, *MOMENTUM_STATE, "restart")
 
@@ -121,12 +135,17 @@ class FeatureStore:
             history.where(~_is_affected()), ["ticker"], ["date"], _CONTEXT_BARS
         )
         overtaken = history.where(_is_affected()).join(keys, list(BAR_KEY), "left_anti")
-        new = bars.join(plan.select("ticker", "restart"), "ticker")
+        own_columns = [name for name in bars.columns if name in history.columns]
+        new = bars.select(*own_columns).join(_as_lookup(plan).select("ticker", "restart"), "ticker")
         # An overtaken bar may now be its ticker's first, and must not continue from its old sums.
         later = overtaken.drop(*MOMENTUM_STATE).unionByName(new, allowMissingColumns=True)
         return context.unionByName(later, allowMissingColumns=True)
 
 
+def _as_lookup(plan: DataFrame) -> DataFrame:
+    return F.broadcast(plan) if fits_every_task(plan) else plan
+
+
 def _is_affected() -> Column:
     return F.col("date") >= F.col("restart")
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.operators.joins import fits_every_task
 from candlemill.operators.point_in_time import known_bars
 from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.summary_store import SummaryStore
 from candlemill.schemas import BAR_KEY, DAILY_BARS, DATE, STRING, schema
-from candlemill.sources.scratch import materialized
+from candlemill.sources.scratch import materialize, materialized
 from candlemill.sources.tables import StoredTable
 
 WITHDRAWALS = schema(withdrawn_source=STRING, ticker=STRING, date=DATE, action=STRING)
@@ -49,8 +50,11 @@ class FeedWithdrawal:
         if keys.isEmpty():
             return
         is_allowed = F.col("source").isNull() | ~F.col("source").isin(source, *withdrawn)
-        fallbacks = known_bars(history.where(is_allowed), deliveries.where(is_allowed))
-        with materialized(keys.join(fallbacks, list(BAR_KEY), "left")) as outcomes:
+        offers = history.where(is_allowed), deliveries.where(is_allowed)
+        with (
+            materialized(keys.select("ticker").distinct()) as tickers,
+            materialized(keys.join(_fallbacks(tickers, *offers), [*BAR_KEY], "left")) as outcomes,
+        ):
             is_deleted = F.col("close").isNull()
             action = F.when(is_deleted, "deleted").otherwise("replaced")
             entries = outcomes.withColumns({"withdrawn_source": F.lit(source), "action": action})
@@ -64,4 +68,19 @@ class FeedWithdrawal:
     def outcome(self, source: str) -> DataFrame:
         """Every bar stored now or deleted with ``source``, and the ``action`` taken on it."""
         logged = self.log.read().where(F.col("withdrawn_source") == source).drop("withdrawn_source")
-        return self.features.read().join(logged, list(BAR_KEY), "full").fillna("kept", "action")
+        tickers = materialize(logged.select("ticker").distinct())
+        affected, others = _split(self.features.read(), tickers)
+        joined = affected.join(logged, list(BAR_KEY), "full")
+        return joined.unionByName(others, allowMissingColumns=True).fillna("kept", "action")
+
+
+def _fallbacks(tickers: DataFrame, history: DataFrame, deliveries: DataFrame) -> DataFrame:
+    return known_bars(_split(history, tickers)[0], _split(deliveries, tickers)[0])
+
+
+def _split(rows: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may belong to the stored ``tickers`` and the others, without a shuffle."""
+    if not fits_every_task(tickers):
+        return rows, rows.limit(0)
+    wanted = F.broadcast(tickers)
+    return rows.join(wanted, "ticker", "left_semi"), rows.join(wanted, "ticker", "left_anti")

@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.execution import TASK_INPUT_SETTING, source_bytes
+from candlemill.operators import joins
 from candlemill.operators.features import add_features
 from candlemill.operators.period_tree import month_periods
 from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.holding_periods import HoldingPeriods
+from candlemill.plans.withdrawal import FeedWithdrawal
+from candlemill.schemas import RAW_BARS
 from candlemill.sources.formats import FileFormat
 from tests.support import assert_same_rows, frame, history, physical_plan, random_walk, setting
 
@@ -80,3 +84,22 @@ def test_a_first_load_of_features_shuffles_only_bars(spark, bars, small_tasks, w
         assert store.table.partitions_of(store.table.read([part])) == [part]
     features = store.read().drop("computed_in_run")
     assert_same_rows(features, add_features(bars).select(*features.columns))
+
+
+@pytest.mark.parametrize("tickers_fit", [True, False])
+def test_a_withdrawal_moves_features_only_if_its_tickers_are_too_many(
+    spark, bars, small_tasks, written, tmp_path, monkeypatch, tickers_fit
+):
+    is_south = "ticker < 'T2' AND day(date) = 5"
+    mixed = bars.withColumn("source", F.expr(f"if({is_south}, 'south', 'north')"))
+    job = FeedWithdrawal(spark, str(tmp_path))
+    job.features.update(mixed, run_no=1)
+    if not tickers_fit:
+        monkeypatch.setattr(joins, "_MOST_BROADCAST_BYTES", 0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        job.withdraw("south", mixed, frame(spark, [], RAW_BARS), run_no=2)
+        assert ("sma_20" not in shuffled_columns(written[-1])) == tickers_fit
+    features, left = job.features.read().drop("computed_in_run"), mixed.where("source = 'north'")
+    assert_same_rows(features, add_features(left).select(*features.columns))
+    actions = dict(job.outcome("south").groupBy("action").count().collect())
+    assert actions == {"kept": left.count(), "deleted": bars.where(is_south).count()}
