@@ -126,6 +126,17 @@ def tasks_for(rows: DataFrame, shares: float) -> int:
     return tasks
 
 
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` over ``tasks``, by default :func:`task_count`, if they are many.
+
+    Spark's own count is fixed, and it merges partitions by their shuffled size. That says little
+    about a step that makes narrow rows many times wider and sorts them repeatedly. Spreading rows
+    again in the same way adds no shuffle.
+    """
+    tasks = tasks or task_count(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so the tail of one does not leave the cluster idle.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from candlemill.execution import spread
 from candlemill.functions.dates import instant, parse_date
 from candlemill.functions.numeric import nan_to_null, whole_number
 from candlemill.operators.indicators import (
@@ -52,9 +53,14 @@ def cast_types(bars: DataFrame) -> DataFrame:
     return bars.withColumns(typed).dropna(subset=list(BAR_KEY))
 
 
-def add_features(bars: DataFrame, conventional: bool = False) -> DataFrame:
-    """Add every indicator, together with the working columns they are made from."""
-    return add_series_features(bars, DAILY, conventional)
+def add_features(
+    bars: DataFrame, conventional: bool = False, tasks: int | None = None
+) -> DataFrame:
+    """Add every indicator, together with the working columns they are made from.
+
+    Tickers are spread over ``tasks``. By default their number grows with the bars' files.
+    """
+    return add_series_features(spread(bars, "ticker", tasks=tasks), DAILY, conventional)
 
 
 def add_series_features(bars: DataFrame, series: Series, conventional: bool = False) -> DataFrame:
@@ -65,10 +71,12 @@ def add_series_features(bars: DataFrame, series: Series, conventional: bool = Fa
     return add_price_features(add_rolling(trended, *windows, series=series))
 
 
-def stage(bars: DataFrame, run_time: datetime, conventional: bool = False) -> DataFrame:
+def stage(
+    bars: DataFrame, run_time: datetime, conventional: bool = False, tasks: int | None = None
+) -> DataFrame:
     """The bars' own columns, the 30 features, and the version and time that produced them."""
     own_columns = [name for name in bars.columns if name not in FEATURES.names]
-    return add_features(bars, conventional).select(
+    return add_features(bars, conventional, tasks).select(
         *own_columns,
         *FEATURES.names,
         F.lit(JOB_VERSION).alias("job_version"),

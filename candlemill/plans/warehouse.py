@@ -63,7 +63,7 @@ class Warehouse:
         database: str | None = None,
         buckets: int | None = None,
     ) -> None:
-        self.spark, self.root, self.database = spark, root, database
+        self.spark, self.root, self.database, self.buckets = spark, root, database, buckets
         self.tables = {
             name: StoredTable(spark, f"{root}/{name}", schema) for name, schema in WAREHOUSE.items()
         }

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.execution import task_count
 from candlemill.functions.dates import DEFAULT_LOOKBACK_DAYS, Lookback
 from candlemill.operators.changes import row_changes
 from candlemill.operators.extract import extract_bars, in_lookback
@@ -220,7 +221,7 @@ def publish_sql_warehouse(
 
 
 def _pinned_load(warehouse: Warehouse, bars: DataFrame, run_time: datetime) -> DataFrame:
-    warehouse.load_table(FACT, stage(bars, run_time), run_time)
+    warehouse.load_table(FACT, stage(bars, run_time, tasks=warehouse.buckets), run_time)
     return warehouse.pin_fact().drop("loaded_at")
 
 
@@ -236,9 +237,11 @@ def fact_load_changes(spark: SparkSession, data_dir: str, output: str | None = N
     """Reload the fact with the deliveries merged in, and store and list the rows that changed."""
     bars, deliveries = read_datasets(spark, data_dir, "daily_bars", "raw_bars")
     root = output or new_folder(spark, "fact_load_changes")
-    warehouse = Warehouse(spark, root, database=new_database_name("fact_load_changes"))
+    merged, database = known_bars(bars, deliveries), new_database_name("fact_load_changes")
+    # Both loads get the buckets that the larger one needs, so that they compare without a shuffle.
+    warehouse = Warehouse(spark, root, database=database, buckets=task_count(merged))
     before = _pinned_load(warehouse, bars, HISTORY_RUN)
-    after = _pinned_load(warehouse, known_bars(bars, deliveries), RAW_LAYER_RUN)
+    after = _pinned_load(warehouse, merged, RAW_LAYER_RUN)
     return store(row_changes(before, after, BAR_KEY), f"{root}/fact_changes").select(
         *BAR_KEY,
         "change",

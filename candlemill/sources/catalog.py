@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.sources import filesystem
-from candlemill.sources.formats import FileFormat
+from candlemill.sources.formats import PARQUET, FileFormat
 from candlemill.sources.tables import StoredTable
 
 # Holds the SQL clause that describes a folder's buckets. Spark's readers pass over the file.
@@ -28,6 +29,7 @@ class BucketedParquet(FileFormat):
     """
 
     name: str = "parquet"
+    write_options: Mapping[str, str | int] = field(default_factory=lambda: PARQUET.write_options)
     key: str = "ticker"
     order: tuple[str, ...] = ("ticker", "date")
     buckets: int = 1

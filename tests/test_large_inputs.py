@@ -12,9 +12,19 @@ from candlemill.operators.period_tree import month_periods
 from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.holding_periods import HoldingPeriods
 from candlemill.plans.withdrawal import FeedWithdrawal
+from candlemill.queries.warehouse import fact_load_changes
 from candlemill.schemas import RAW_BARS
 from candlemill.sources.formats import FileFormat
-from tests.support import assert_same_rows, frame, history, physical_plan, random_walk, setting
+from tests.support import (
+    assert_same_rows,
+    at,
+    delivery,
+    frame,
+    history,
+    physical_plan,
+    random_walk,
+    setting,
+)
 
 SHARES = 12
 
@@ -103,3 +113,21 @@ def test_a_withdrawal_moves_features_only_if_its_tickers_are_too_many(
     assert_same_rows(features, add_features(left).select(*features.columns))
     actions = dict(job.outcome("south").groupBy("action").count().collect())
     assert actions == {"kept": left.count(), "deleted": bars.where(is_south).count()}
+
+
+def test_features_take_one_shuffle_over_as_many_tasks_as_the_bars_need(bars, small_tasks):
+    (tasks,) = shuffles(add_features(bars))
+    assert SHARES <= tasks <= 2 * SHARES
+    assert shuffles(add_features(bars.union(bars))) == [2 * tasks]
+    assert_same_rows(add_features(bars), add_features(bars, tasks=1))
+
+
+def test_compared_loads_get_equally_many_buckets(spark, bars, small_tasks, written, tmp_path):
+    in_files(bars, tmp_path / "daily_bars.parquet")
+    restated = delivery(1, ticker="T1", ingested_at=at(1))
+    in_files(frame(spark, [restated], RAW_BARS), tmp_path / "raw_bars.parquet")
+    changes = fact_load_changes(spark, str(tmp_path))
+    assert changes.select("ticker", "change").collect() == [("T1", "updated")]
+    before, after = (shuffles(rows)[0] for rows in written)
+    assert before == after >= SHARES
+    assert not any("sma_20" in shuffled_columns(rows) for rows in written)
