@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.execution import cached, run_together, shuffle_partitions
+from candlemill.execution import cached, run_together, shuffle_partitions, task_count
 from candlemill.functions.dates import instant, run_stamp
 from candlemill.operators.listings import ticker_dimension
 from candlemill.operators.summaries import (
@@ -51,7 +51,8 @@ class Warehouse:
 
     With a ``database``, every load ends by publishing the five tables there, and until then SQL
     sees the load before. The fact is then kept in sorted ticker ``buckets``, so that per-ticker SQL
-    needs no shuffle. By default there is one per shuffle partition, as the features already are.
+    needs no shuffle. By default a load has one for each task that computes its features: one per
+    shuffle partition for few bars, and otherwise a number that grows with them.
     """
 
     def __init__(
@@ -88,7 +89,10 @@ class Warehouse:
         rows = self._contents[name](staged).withColumn("loaded_at", instant(run_time))
         absent = [column for column in WAREHOUSE[name].names if column not in rows.columns]
         complete = rows.select("*", *(F.lit(None).alias(column) for column in absent))
-        self.tables[name].replace(complete, run_stamp(run_time))
+        table = self.tables[name]
+        if name == FACT and self.database and not self.buckets and (tasks := task_count(staged)):
+            table = replace(table, file_format=BucketedParquet(buckets=tasks))
+        table.replace(complete, run_stamp(run_time))
 
     def load(self, staged: DataFrame, run_time: datetime, tables: Sequence[str] = TABLES) -> None:
         """Replace ``tables`` from staged bars, whose features are computed once for all of them."""

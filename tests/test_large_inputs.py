@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import TASK_INPUT_SETTING, source_bytes
 from candlemill.operators import joins
-from candlemill.operators.features import add_features
+from candlemill.operators.features import add_features, stage
 from candlemill.operators.period_tree import month_periods
 from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.holding_periods import HoldingPeriods
+from candlemill.plans.warehouse import FACT, Warehouse
 from candlemill.plans.withdrawal import FeedWithdrawal
 from candlemill.queries.warehouse import fact_load_changes
 from candlemill.schemas import RAW_BARS
+from candlemill.sources.catalog import new_database_name
 from candlemill.sources.formats import FileFormat
 from tests.support import (
+    NOON,
     assert_same_rows,
     at,
     delivery,
@@ -75,6 +78,11 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path), database=new_database_name("large"))
+
+
 def test_month_pairs_are_answered_where_they_are_made(spark, bars, tmp_path):
     periods = HoldingPeriods(spark, str(tmp_path))
     periods.build(bars)
@@ -131,3 +139,10 @@ def test_compared_loads_get_equally_many_buckets(spark, bars, small_tasks, writt
     before, after = (shuffles(rows)[0] for rows in written)
     assert before == after >= SHARES
     assert not any("sma_20" in shuffled_columns(rows) for rows in written)
+
+
+def test_the_fact_has_a_bucket_for_each_task_of_its_features(bars, small_tasks, written, warehouse):
+    warehouse.load_table(FACT, stage(bars, NOON), NOON)
+    (tasks,) = shuffles(*written)
+    assert tasks >= SHARES and len(warehouse.read(FACT).inputFiles()) > 8
+    assert warehouse.read(FACT).count() == bars.count()
