@@ -9,6 +9,7 @@ from candlemill.execution import TASK_INPUT_SETTING, source_bytes
 from candlemill.operators import joins
 from candlemill.operators.features import add_features, stage
 from candlemill.operators.period_tree import month_periods
+from candlemill.operators.summaries import summarize_periods
 from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.holding_periods import HoldingPeriods
 from candlemill.plans.warehouse import FACT, Warehouse
@@ -146,3 +147,10 @@ def test_the_fact_has_a_bucket_for_each_task_of_its_features(bars, small_tasks,
     (tasks,) = shuffles(*written)
     assert tasks >= SHARES and len(warehouse.read(FACT).inputFiles()) > 8
     assert warehouse.read(FACT).count() == bars.count()
+
+
+def test_quarters_are_summarised_bucket_by_bucket(bars, small_tasks, warehouse):
+    warehouse.load_table(FACT, stage(bars, NOON), NOON)
+    quarters = summarize_periods(warehouse.pin_fact(), "quarter")
+    assert not shuffles(quarters) and quarters.rdd.getNumPartitions() >= SHARES
+    assert quarters.count() == 2 * 40
