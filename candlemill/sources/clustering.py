@@ -52,6 +52,7 @@ class Layout:
 
     A table too small for ``min_blocks`` blocks of ``block_rows`` gets smaller ones. Tickers are cut
     ``2 ** ticker_bias`` times as finely as dates; raise it where reads by universe matter most.
+    One task sorts a file, so it gets fewer than ``blocks_per_file`` if they exceed ``file_rows``.
     """
 
     block_rows: int = 100_000
@@ -59,6 +60,7 @@ class Layout:
     blocks_per_file: int = 24
     ticker_bias: int = 1
     pages_per_block: int = 32
+    file_rows: int = 450_000
 
 
 class ClusteredBars:
@@ -87,7 +89,8 @@ class ClusteredBars:
             quantile_cell(bars, "date", 1 << bits, total),
             bits,
         )
-        order, files = ["_place", *BAR_KEY], math.ceil(blocks / layout.blocks_per_file)
+        order = ["_place", *BAR_KEY]
+        files = math.ceil(max(blocks / layout.blocks_per_file, total / layout.file_rows))
         placed = bars.withColumn("_place", place).repartitionByRange(files, *order)
         block = F.expr(f"monotonically_increasing_id() % {1 << _ROW_BITS} div {block_rows}")
         numbered = placed.sortWithinPartitions(*order).withColumn("_block", block)
@@ -157,7 +160,7 @@ def _blocks_of(block_rows: int, pages: int) -> FileFormat:
         "parquet.page.row.count.limit": max(block_rows // pages, _MIN_PAGE_ROWS),
         "parquet.page.size.row.check.min": _MIN_PAGE_ROWS,
     }
-    return FileFormat("parquet", limits)
+    return FileFormat("parquet", {**PARQUET.write_options, **limits})
 
 
 def _block_id(block_rows: int) -> Column:

@@ -17,7 +17,9 @@ from candlemill.plans.withdrawal import FeedWithdrawal
 from candlemill.queries.warehouse import fact_load_changes
 from candlemill.schemas import RAW_BARS
 from candlemill.sources.catalog import new_database_name
+from candlemill.sources.clustering import ClusteredBars, Layout
 from candlemill.sources.formats import FileFormat
+from candlemill.sources.tables import StoredTable
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -154,3 +156,11 @@ def test_quarters_are_summarised_bucket_by_bucket(bars, small_tasks, warehouse):
     quarters = summarize_periods(warehouse.pin_fact(), "quarter")
     assert not shuffles(quarters) and quarters.rdd.getNumPartitions() >= SHARES
     assert quarters.count() == 2 * 40
+
+
+def test_large_blocks_do_not_make_large_sorts(spark, bars, tmp_path):
+    stored = ClusteredBars(StoredTable(spark, f"{tmp_path}/bars", bars.schema))
+    stored.load(bars, layout=Layout(block_rows=200, min_blocks=1, file_rows=500))
+    files = stored.blocks().groupBy("file_name").sum("row_count").collect()
+    assert max(rows for _, rows in files) < 750
+    assert_same_rows(stored.read(), bars)
