@@ -17,7 +17,7 @@ from candlemill.plans.holding_periods import HoldingPeriods
 from candlemill.queries.defaults import HISTORY_RUN
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.datasets import read_dataset
-from candlemill.sources.scratch import materialize, new_folder
+from candlemill.sources.scratch import new_folder
 from candlemill.sources.snapshots import write_staging_copy
 
 
@@ -29,7 +29,8 @@ def feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = HISTORY_RUN
 ) -> DataFrame:
     """Every bar with all 30 features and its lineage; keeps a staging copy."""
-    staged = materialize(stage(read_dataset(spark, data_dir, "daily_bars"), run_time))
+    # Features take ten times the space of their bars, so they are computed again rather than kept.
+    staged = stage(read_dataset(spark, data_dir, "daily_bars"), run_time)
     write_staging_copy(staged, output or new_folder(spark, "feature_table"), run_time)
     return staged
 

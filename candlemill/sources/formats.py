@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from candlemill.sources.filesystem import literal_path
 
+# Higher levels take twice the time to save a few percent. One task must read a whole gzip file.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": 500_000}
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -20,6 +23,10 @@ class FileFormat:
     write_options: Mapping[str, str | int] = field(default_factory=dict)
     read_options: Mapping[str, str | bool] = field(default_factory=dict)
 
+    def gzipped(self) -> FileFormat:
+        """This text format in compressed files of bounded size. Either reads the other's files."""
+        return replace(self, write_options={**self.write_options, **_GZIP})
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` in this format."""
         return rows.write.format(self.name).options(**self.write_options)

@@ -1,4 +1,8 @@
-"""Text copies of a run's data, named by its run time, for audits and replays."""
+"""Text copies of a run's data, named by its run time, for audits and replays.
+
+Text takes up to 30 times the space of the Parquet it comes from. So a copy is gzipped, unless its
+source is small enough for one task.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.execution import run_together
+from candlemill.execution import run_together, task_count
 from candlemill.functions.dates import run_stamp
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.formats import CSV, JSON, FileFormat
@@ -95,9 +99,9 @@ def write_audit_copies(
 def write_staging_copy(staged: DataFrame, folder: str, run_time: datetime) -> StagingCounts:
     """Keep bars and their features as CSV, each file in ticker and date order, and count them.
 
-    ``staged`` is read twice, so it should be cached or stored.
+    ``staged`` is read twice: once whole, and once for ``is_any_anomaly`` alone.
     """
-    copy = snapshot(staged.sparkSession, folder, run_time, staged.schema)
+    copy = snapshot(staged.sparkSession, folder, run_time, staged.schema, _fitted(CSV, staged))
     _, counts = run_together(
         staged.sparkSession,
         partial(copy.replace, staged.sortWithinPartitions(*BAR_KEY)),
@@ -107,5 +111,9 @@ def write_staging_copy(staged: DataFrame, folder: str, run_time: datetime) -> St
     return StagingCounts(*counts)
 
 
+def _fitted(text_format: FileFormat, rows: DataFrame) -> FileFormat:
+    return text_format.gzipped() if task_count(rows) else text_format
+
+
 def _arrays_path(folder: str, run_time: datetime) -> str:
     return f"{folder}/{run_stamp(run_time)}/json_arrays"

@@ -1,5 +1,7 @@
 """A larger input gets more tasks rather than larger ones, and its wide rows stay where they are."""
 
+import csv
+import gzip
 import re
 
 import pytest
@@ -19,6 +21,7 @@ from candlemill.schemas import RAW_BARS
 from candlemill.sources.catalog import new_database_name
 from candlemill.sources.clustering import ClusteredBars, Layout
 from candlemill.sources.formats import FileFormat
+from candlemill.sources.snapshots import snapshot, write_staging_copy
 from candlemill.sources.tables import StoredTable
 from tests.support import (
     NOON,
@@ -164,3 +167,14 @@ def test_large_blocks_do_not_make_large_sorts(spark, bars, tmp_path):
     files = stored.blocks().groupBy("file_name").sum("row_count").collect()
     assert max(rows for _, rows in files) < 750
     assert_same_rows(stored.read(), bars)
+
+
+def test_a_large_staging_copy_is_gzipped_and_in_order(spark, bars, small_tasks, tmp_path):
+    staged = stage(bars, NOON)
+    assert write_staging_copy(staged, str(tmp_path), NOON).rows == bars.count()
+    files = list(tmp_path.rglob("*.csv.gz"))
+    assert files and not list(tmp_path.rglob("*.csv"))
+    for file in files:
+        header, *lines = csv.reader(gzip.decompress(file.read_bytes()).decode().splitlines())
+        assert header == staged.columns and lines == sorted(lines)
+    assert_same_rows(snapshot(spark, str(tmp_path), NOON, staged.schema).read(), staged)
