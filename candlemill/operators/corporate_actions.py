@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.execution import spread
 from candlemill.functions.numeric import is_finite
 from candlemill.operators.graphs import follow_chains
 from candlemill.operators.ranking import latest_per_key, top_per_key
@@ -40,7 +41,8 @@ def add_adjusted_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
     stacked = bars.withColumn("is_bar", F.lit(True)).unionByName(
         _price_events(actions).withColumn("is_bar", F.lit(False)), allowMissingColumns=True
     )
-    priced = stacked.withColumn("price", F.last("close", ignorenulls=True).over(timeline.so_far))
+    last_close = F.last("close", ignorenulls=True).over(timeline.so_far)
+    priced = spread(stacked, "ticker").withColumn("price", last_close)
 
     ratio, dividend, price = F.col("split_ratio"), F.col("dividend"), F.col("price")
     split = F.when(is_finite(ratio) & (ratio > 0), 1 / ratio).otherwise(1.0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.execution import TASK_INPUT_SETTING, source_bytes
 from candlemill.operators import joins
+from candlemill.operators.corporate_actions import adjusted_bars
 from candlemill.operators.features import add_features, stage
 from candlemill.operators.period_tree import month_periods
 from candlemill.operators.summaries import summarize_periods
@@ -17,7 +18,7 @@ from candlemill.plans.holding_periods import HoldingPeriods
 from candlemill.plans.warehouse import FACT, Warehouse
 from candlemill.plans.withdrawal import FeedWithdrawal
 from candlemill.queries.warehouse import fact_load_changes
-from candlemill.schemas import RAW_BARS
+from candlemill.schemas import CORPORATE_ACTIONS, RAW_BARS
 from candlemill.sources.catalog import new_database_name
 from candlemill.sources.clustering import ClusteredBars, Layout
 from candlemill.sources.formats import FileFormat
@@ -178,3 +179,10 @@ def test_a_large_staging_copy_is_gzipped_and_in_order(spark, bars, small_tasks,
         header, *lines = csv.reader(gzip.decompress(file.read_bytes()).decode().splitlines())
         assert header == staged.columns and lines == sorted(lines)
     assert_same_rows(snapshot(spark, str(tmp_path), NOON, staged.schema).read(), staged)
+
+
+def test_adjusted_bars_and_their_features_share_one_sized_shuffle(spark, bars, small_tasks):
+    split = {"action_id": 1, "ticker": "T1", "kind": "split", "split_ratio": 2.0}
+    actions = frame(spark, [split | {"ex_date": NOON.date()}], CORPORATE_ACTIONS)
+    of_bars, _of_actions = shuffles(add_features(adjusted_bars(bars, actions)))
+    assert of_bars >= SHARES
