@@ -186,3 +186,9 @@ def test_adjusted_bars_and_their_features_share_one_sized_shuffle(spark, bars, s
     actions = frame(spark, [split | {"ex_date": NOON.date()}], CORPORATE_ACTIONS)
     of_bars, _of_actions = shuffles(add_features(adjusted_bars(bars, actions)))
     assert of_bars >= SHARES
+
+
+def test_a_fact_without_buckets_is_written_by_as_many_tasks(spark, bars, small_tasks, tmp_path):
+    plain = Warehouse(spark, str(tmp_path))
+    plain.load(stage(bars, NOON), NOON, [FACT])
+    assert len(plain.read(FACT).inputFiles()) > 8 and plain.read(FACT).count() == bars.count()
