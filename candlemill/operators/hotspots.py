@@ -8,12 +8,13 @@ frequent as well, and has been counted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.execution import spread
 from candlemill.functions.bars import rejection_reasons
 from candlemill.operators.joins import join_lookup
 from candlemill.schemas import UNKNOWN
@@ -26,18 +27,28 @@ DELIVERY_ATTRIBUTES = {"source": "*", "extract_id": 0, "date": "*", "sector": "*
 
 Attributes = Mapping[str, str | int]
 
+# Deliveries with equal attributes are counted in stretches of ids, so any number may share them.
+_STRETCH_BITS = 16
+# The bitmap of the frequent segments has this many 64-bit words at most, however many they are.
+_BITMAP_WORDS = 1 << 20
+
 
 def delivery_hotspots(
     deliveries: DataFrame, min_faults: int = MIN_FAULTS, min_lift: float = MIN_LIFT
 ) -> DataFrame:
     """:func:`find_hotspots` for the rules that deliveries break. A resent one counts once."""
     judged = deliveries.select("bar_id", *DELIVERY_ATTRIBUTES, rejection_reasons().alias("reasons"))
-    once = judged.fillna(UNKNOWN).distinct()
-    return find_hotspots(once, DELIVERY_ATTRIBUTES, min_faults, min_lift)
+    placed = judged.fillna(UNKNOWN).withColumn("stretch", F.shiftright("bar_id", _STRETCH_BITS))
+    once = spread(placed, *DELIVERY_ATTRIBUTES, "stretch").distinct()
+    return find_hotspots(once, DELIVERY_ATTRIBUTES, min_faults, min_lift, ["stretch"])
 
 
 def find_hotspots(
-    rows: DataFrame, attributes: Attributes, min_faults: int, min_lift: float
+    rows: DataFrame,
+    attributes: Attributes,
+    min_faults: int,
+    min_lift: float,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Each of the rows' ``reasons`` with every segment in which it is concentrated.
 
@@ -45,17 +56,19 @@ def find_hotspots(
     of a segment's rows that have the reason, over that share among all rows; it is compared with
     ``min_lift`` in whole numbers. A segment is left out if it fixes an attribute needlessly, that
     is, if it would select the same rows without. Attributes must not be null.
+
+    Rows that are already spread by the attributes and the ``spread_by`` columns are not shuffled.
     """
     key, everything = ["total_level", *attributes], (1 << len(attributes)) - 1
     all_levels = F.sequence(F.lit(0), F.lit(everything))
-    with materialized(rows.groupBy(*attributes, "reasons").count()) as cells:
+    with materialized(rows.groupBy(*attributes, *spread_by, "reasons").count()) as cells:
         faulty = cells.withColumn("reason", F.explode("reasons"))
         faults = _segments(faulty, attributes, all_levels).groupBy("reason", *key)
         counted = faults.agg(F.sum("count").alias("fault_rows"))
         frequent = materialize(counted.where(F.col("fault_rows") >= min_faults))
-        members = _segments(cells.withColumn("cell", F.hash(*attributes)), attributes, all_levels)
-        wanted = join_lookup(members, frequent.select(*key).distinct(), key, "cell")
-        sizes = materialize(wanted.groupBy(*key).agg(F.sum("count").alias("row_count")))
+        likely = _likely_among(_segments(cells, attributes, all_levels), frequent, key)
+        totals = likely.groupBy(*key).agg(F.sum("count").alias("row_count"))
+        sizes = materialize(totals.join(frequent.select(*key).distinct(), key))
 
     is_everything = F.col("total_level") == everything
     overall = frequent.where(is_everything).join(sizes.where(is_everything), key)
@@ -85,6 +98,16 @@ def _segments(rows: DataFrame, attributes: Attributes, levels: Column) -> DataFr
     return rows.withColumn("total_level", F.explode(levels)).withColumns(shown)
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows with a ``wanted`` key and a few others, found in a bitmap without moving them."""
+    code = F.xxhash64(*key)
+    place = {"_word": F.pmod(F.shiftright(code, 6), _BITMAP_WORDS), "_bit": F.pmod(code, 64)}
+    bits = F.bit_or(F.expr("shiftleft(1L, int(_bit))")).alias("_bits")
+    bitmap = wanted.withColumns(place).groupBy("_word").agg(bits)
+    marked = rows.withColumns(place).join(F.broadcast(bitmap), "_word")
+    return marked.where("getbit(_bits, int(_bit)) = 1").select(*rows.columns)
+
+
 def _without_needless(sizes: DataFrame, attributes: Attributes) -> DataFrame:
     """The segments that are smaller than each one with one more free attribute."""
     level, key = F.col("total_level"), ["total_level", *attributes]

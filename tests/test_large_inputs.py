@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.execution import TASK_INPUT_SETTING, source_bytes
-from candlemill.operators import joins
+from candlemill.operators import hotspots, joins
 from candlemill.operators.corporate_actions import adjusted_bars
 from candlemill.operators.features import add_features, stage
 from candlemill.operators.period_tree import month_periods
@@ -192,3 +192,24 @@ def test_a_fact_without_buckets_is_written_by_as_many_tasks(spark, bars, small_t
     plain = Warehouse(spark, str(tmp_path))
     plain.load(stage(bars, NOON), NOON, [FACT])
     assert len(plain.read(FACT).inputFiles()) > 8 and plain.read(FACT).count() == bars.count()
+
+
+def test_hotspots_are_exact_in_many_tasks_and_with_a_full_bitmap(spark, tmp_path, monkeypatch):
+    rows = [
+        delivery(n << 12, extract_id=n % 20, source=f"feed{n % 3}", volume=int(n % 20 != 7))
+        for n in range(300)
+    ]
+    deliveries = in_files(frame(spark, rows + rows[:50], RAW_BARS), tmp_path / "raw")
+    expected = hotspots.delivery_hotspots(deliveries).toArrow()
+    counts, materialized = [], hotspots.materialized
+
+    def noting(cells):
+        counts.extend(shuffles(cells))
+        return materialized(cells)
+
+    monkeypatch.setattr(hotspots, "materialized", noting)
+    monkeypatch.setattr(hotspots, "_BITMAP_WORDS", 1)
+    with setting(spark, TASK_INPUT_SETTING, str(source_bytes(deliveries) // SHARES)):
+        assert_same_rows(hotspots.delivery_hotspots(deliveries), expected)
+    assert sorted(expected["row_count"].to_pylist()) == [5, 5, 5, 15]
+    assert len(counts) == 1 and counts[0] >= SHARES
