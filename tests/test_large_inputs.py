@@ -213,3 +213,13 @@ def test_hotspots_are_exact_in_many_tasks_and_with_a_full_bitmap(spark, tmp_path
         assert_same_rows(hotspots.delivery_hotspots(deliveries), expected)
     assert sorted(expected["row_count"].to_pylist()) == [5, 5, 5, 15]
     assert len(counts) == 1 and counts[0] >= SHARES
+
+
+def test_late_bars_rewrite_features_without_moving_any(spark, bars, small_tasks, written, tmp_path):
+    store, is_late = FeatureStore(spark, str(tmp_path)), F.expr("date = '2025-05-20'")
+    store.update(bars.where(~is_late), run_no=1)
+    store.update(bars.where(is_late), run_no=2)
+    assert not any("sma_20" in shuffled_columns(rows) for rows in written)
+    run = F.expr("if(date < '2025-05-20', 1, 2)")
+    expected = add_features(bars).withColumn("computed_in_run", run)
+    assert_same_rows(store.read(), expected.select(*store.read().columns))
