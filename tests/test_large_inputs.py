@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.execution import TASK_INPUT_SETTING, source_bytes
+from candlemill.execution import TASK_INPUT_SETTING, cached, source_bytes
 from candlemill.operators import hotspots, joins
 from candlemill.operators.corporate_actions import adjusted_bars
 from candlemill.operators.features import add_features, stage
@@ -15,7 +15,7 @@ from candlemill.operators.period_tree import month_periods
 from candlemill.operators.summaries import summarize_periods
 from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.holding_periods import HoldingPeriods
-from candlemill.plans.warehouse import FACT, Warehouse
+from candlemill.plans.warehouse import FACT, Warehouse, ticker_report
 from candlemill.plans.withdrawal import FeedWithdrawal
 from candlemill.queries.warehouse import fact_load_changes
 from candlemill.schemas import CORPORATE_ACTIONS, RAW_BARS
@@ -223,3 +223,14 @@ def test_late_bars_rewrite_features_without_moving_any(spark, bars, small_tasks,
     run = F.expr("if(date < '2025-05-20', 1, 2)")
     expected = add_features(bars).withColumn("computed_in_run", run)
     assert_same_rows(store.read(), expected.select(*store.read().columns))
+
+
+def test_cached_features_already_lie_in_the_buckets_of_the_fact(
+    spark, bars, small_tasks, warehouse
+):
+    with cached(stage(bars, NOON)) as staged:
+        warehouse.load(staged, NOON)
+        tasks = staged.select("ticker", F.spark_partition_id()).distinct().collect()
+    bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+    assert dict(warehouse.read(FACT).select("ticker", bucket).distinct().collect()) == dict(tasks)
+    assert ticker_report(spark, warehouse.database).count() == 40
