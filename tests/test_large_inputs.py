@@ -15,7 +15,7 @@ from candlemill.operators.period_tree import month_periods
 from candlemill.operators.summaries import summarize_periods
 from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.holding_periods import HoldingPeriods
-from candlemill.plans.warehouse import FACT, Warehouse, ticker_report
+from candlemill.plans.warehouse import FACT, TABLES, Warehouse, ticker_report
 from candlemill.plans.withdrawal import FeedWithdrawal
 from candlemill.queries.warehouse import fact_load_changes
 from candlemill.schemas import CORPORATE_ACTIONS, RAW_BARS
@@ -234,3 +234,10 @@ def test_cached_features_already_lie_in_the_buckets_of_the_fact(
     bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
     assert dict(warehouse.read(FACT).select("ticker", bucket).distinct().collect()) == dict(tasks)
     assert ticker_report(spark, warehouse.database).count() == 40
+
+
+def test_a_resumed_load_reads_its_features_in_small_parts(spark, bars, small_tasks, tmp_path):
+    plain = Warehouse(spark, str(tmp_path))
+    plain.load(stage(bars, NOON), NOON, [name for name in TABLES if name != FACT][:2])
+    plain.resume(stage(bars, NOON), NOON)
+    assert len(plain.read(FACT).inputFiles()) > 8 and not plain.pending(NOON)
