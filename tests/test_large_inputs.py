@@ -241,3 +241,8 @@ def test_a_resumed_load_reads_its_features_in_small_parts(spark, bars, small_tas
     plain.load(stage(bars, NOON), NOON, [name for name in TABLES if name != FACT][:2])
     plain.resume(stage(bars, NOON), NOON)
     assert len(plain.read(FACT).inputFiles()) > 8 and not plain.pending(NOON)
+
+
+def test_the_cache_does_not_merge_the_tasks_of_features(bars, small_tasks):
+    with cached(stage(bars, NOON)) as staged:
+        assert staged.select("*").rdd.getNumPartitions() >= SHARES
