@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.execution import task_count, tasks_for
 from candlemill.functions.dates import (
     DEFAULT_LOOKBACK_DAYS,
     Lookback,
@@ -25,6 +26,9 @@ from candlemill.operators.ranking import top_per_key
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY, DAILY_BARS
 
+# A bar's closes for this many runs take about as much memory as its features.
+_RUNS_PER_FEATURE_ROW = 16
+
 
 def known_bars(
     history: DataFrame, deliveries: DataFrame, known_at: datetime | None = None
@@ -160,9 +164,10 @@ def _closes_per_run(
     dated = versions.where(in_reach & is_weekday(day)).withColumn("first_run", F.size(missed_by))
     closes = F.sort_array(F.collect_list(F.struct("first_run", "close")), asc=False)
     seen = F.filter("closes", lambda version: version.first_run <= F.col("run"))
+    weight = min(len(runs), lookback_days) / _RUNS_PER_FEATURE_ROW
     return (
         _newest(dated, (*BAR_KEY, "first_run"))
-        .repartition("ticker")
+        .repartition(task_count(versions, weight) or tasks_for(versions, 1), "ticker")
         .groupBy(*BAR_KEY)
         .agg(closes.alias("closes"))
         .select("*", F.inline(F.array(*runs)))

@@ -12,6 +12,7 @@ from candlemill.operators import hotspots, joins
 from candlemill.operators.corporate_actions import adjusted_bars
 from candlemill.operators.features import add_features, stage
 from candlemill.operators.period_tree import month_periods
+from candlemill.operators.point_in_time import replay_signals
 from candlemill.operators.summaries import summarize_periods
 from candlemill.plans.feature_store import FeatureStore
 from candlemill.plans.holding_periods import HoldingPeriods
@@ -246,3 +247,11 @@ def test_a_resumed_load_reads_its_features_in_small_parts(spark, bars, small_tas
 def test_the_cache_does_not_merge_the_tasks_of_features(bars, small_tasks):
     with cached(stage(bars, NOON)) as staged:
         assert staged.select("*").rdd.getNumPartitions() >= SHARES
+
+
+def test_a_replay_gets_more_tasks_for_more_runs(spark, bars, small_tasks):
+    def tasks(runs):
+        run_times = [at(days=-n) for n in range(runs)]
+        return shuffles(replay_signals(bars, frame(spark, [], RAW_BARS), run_times))[0]
+
+    assert tasks(32) == 2 * tasks(16) >= 2 * SHARES
