@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +15,9 @@ from candlemill.schemas import LONG, schema
 from candlemill.sources.formats import PARQUET, FileFormat
 from candlemill.sources.tables import StoredTable
 
-# Parquet skips pages by their lowest and highest ticker, so a page holds only one or two.
-_SMALL_PAGES = {
-    "parquet.page.row.count.limit": 16,
-    "parquet.page.size.row.check.min": 16,
-    "parquet.enable.dictionary": False,
-}
+# Parquet skips pages by their lowest and highest ticker, so a page holds only one or two. Such
+# pages are slow to write and to scan, so they get a row for each MB of state, within these bounds.
+_LEAST_PAGE_ROWS, _MOST_PAGE_ROWS = 16, 256
 # Everything is rewritten once it has grown to this many times its size after the last rewrite.
 _MOST_GROWTH = 3
 
@@ -41,6 +38,16 @@ class _SortedParquet(FileFormat):
         self.writer(current.sortWithinPartitions(*self.keys)).save(folder)
 
 
+def _in_pages(keys: tuple[str, ...], state_bytes: int) -> _SortedParquet:
+    rows = min(max(state_bytes >> 20, _LEAST_PAGE_ROWS), _MOST_PAGE_ROWS)
+    options = {
+        "parquet.page.row.count.limit": rows,
+        "parquet.page.size.row.check.min": rows,
+        "parquet.enable.dictionary": False,
+    }
+    return _SortedParquet("parquet", options, keys=keys)
+
+
 class TickerState:
     """Rows at ``path`` of which the latest write of each of ``keys`` counts.
 
@@ -57,23 +64,26 @@ class TickerState:
         keys: tuple[str, ...] = ("ticker",),
     ) -> None:
         self.keys = keys
-        in_order = _SortedParquet("parquet", _SMALL_PAGES, keys=keys)
+        in_order = _in_pages(keys, 0)
         self.table = StoredTable(spark, path, schema(*columns, version=LONG), file_format=in_order)
 
     def read(self, tickers: DataFrame | None = None) -> DataFrame:
         """The current rows of the tickers in a table, or of all."""
         rows = self.table.read()
         if tickers is not None and self.table.version():
-            may_be_wanted = overlaps(covering_ranges(tickers, "ticker"), "ticker")
+            # Too many tickers for a range each get one for all. Finer ranges would skip hardly any
+            # more pages, and every row would be tested against each of them.
+            may_be_wanted = overlaps(covering_ranges(tickers, "ticker", F.lit(True)), "ticker")
             rows = in_universe(rows.where(may_be_wanted), tickers)
         return _current(rows, self.keys).drop("version")
 
     def put(self, rows: DataFrame, label: str) -> None:
         """Put ``rows`` in place of all stored rows with their keys."""
-        table, folders = self.table, self.table.folders()
+        size, folders = size_in_bytes(self.table.read()), self.table.folders()
+        table = replace(self.table, file_format=_in_pages(self.keys, size))
         if len(folders) > 1:
             oldest = PARQUET.read(table.spark, table.schema, folders[:1])
-            if size_in_bytes(table.read()) > _MOST_GROWTH * size_in_bytes(oldest):
+            if size > _MOST_GROWTH * size_in_bytes(oldest):
                 table.compact()
         table.append(rows.withColumn("version", F.lit(table.version())), label)
 

@@ -19,12 +19,13 @@ from candlemill.plans.holding_periods import HoldingPeriods
 from candlemill.plans.warehouse import FACT, TABLES, Warehouse, ticker_report
 from candlemill.plans.withdrawal import FeedWithdrawal
 from candlemill.queries.warehouse import fact_load_changes
-from candlemill.schemas import CORPORATE_ACTIONS, RAW_BARS
+from candlemill.schemas import CORPORATE_ACTIONS, DAILY_BARS, RAW_BARS
 from candlemill.sources.catalog import new_database_name
 from candlemill.sources.clustering import ClusteredBars, Layout
 from candlemill.sources.formats import FileFormat
 from candlemill.sources.snapshots import snapshot, write_staging_copy
 from candlemill.sources.tables import StoredTable
+from candlemill.streaming.state import TickerState
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -255,3 +256,12 @@ def test_a_replay_gets_more_tasks_for_more_runs(spark, bars, small_tasks):
         return shuffles(replay_signals(bars, frame(spark, [], RAW_BARS), run_times))[0]
 
     assert tasks(32) == 2 * tasks(16) >= 2 * SHARES
+
+
+def test_a_large_batch_tests_each_row_of_state_against_one_range(spark, tmp_path):
+    market = frame(spark, [bar for n in range(600) for bar in history(f"T{n:03d}", [n])])
+    state, batch = TickerState(spark, str(tmp_path), DAILY_BARS), market.where("close % 2 = 0")
+    state.put(market, "first")
+    found = state.read(batch)
+    assert set(re.findall(r">= (T\d+)", physical_plan(found))) == {"T000"}
+    assert_same_rows(found, batch)
