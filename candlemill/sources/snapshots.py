@@ -84,7 +84,7 @@ def write_audit_copies(
     """
     spark = rows.sparkSession
     copies = {
-        file_format.name: snapshot(spark, folder, run_time, rows.schema, file_format)
+        file_format.name: snapshot(spark, folder, run_time, rows.schema, _fitted(file_format, rows))
         for file_format in (CSV, JSON)
     }
     if json_arrays:

@@ -23,7 +23,7 @@ from candlemill.schemas import CORPORATE_ACTIONS, DAILY_BARS, RAW_BARS
 from candlemill.sources.catalog import new_database_name
 from candlemill.sources.clustering import ClusteredBars, Layout
 from candlemill.sources.formats import FileFormat
-from candlemill.sources.snapshots import snapshot, write_staging_copy
+from candlemill.sources.snapshots import snapshot, write_audit_copies, write_staging_copy
 from candlemill.sources.tables import StoredTable
 from candlemill.streaming.state import TickerState
 from tests.support import (
@@ -265,3 +265,15 @@ def test_a_large_batch_tests_each_row_of_state_against_one_range(spark, tmp_path
     found = state.read(batch)
     assert set(re.findall(r">= (T\d+)", physical_plan(found))) == {"T000"}
     assert_same_rows(found, batch)
+
+
+def test_large_audit_copies_are_gzipped_and_lossless(spark, tmp_path):
+    # Awkward texts, made up for this test.
+    texts = [None, "", " a,b ", 'say "hi"', "two\nlines", "\r\n", "Łódź"]
+    rows = frame(spark, [delivery(n, sector=text) for n, text in enumerate(texts)] * 2, RAW_BARS)
+    deliveries = in_files(rows, tmp_path / "raw")
+    with setting(spark, TASK_INPUT_SETTING, str(source_bytes(deliveries) // 2)):
+        copies = write_audit_copies(deliveries, f"{tmp_path}/audit", NOON)
+    for name, copy in copies.items():
+        assert all(file.endswith(f".{name}.gz") for file in copy.read().inputFiles())
+        assert_same_rows(copy.read(), rows)
