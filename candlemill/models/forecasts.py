@@ -21,7 +21,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.execution import run_together
+from candlemill.execution import run_together, spread
 from candlemill.functions.numeric import annualized, flag
 from candlemill.models.predictors import (
     INPUT_LIMITS,
@@ -87,7 +87,7 @@ def forecast_direction(
         "known_on": DAILY.following("date"),
     }
     examples = materialize(
-        add_predictors(bars.withColumns(outcomes), input_limits)
+        add_predictors(spread(bars, "ticker").withColumns(outcomes), input_limits)
         .dropna(subset="known_on")
         .select(*BAR_KEY, *outcomes, *inputs, (-F.col("daily_return")).alias("reversal"))
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.execution import TASK_INPUT_SETTING, cached, source_bytes
+from candlemill.models import forecasts
 from candlemill.operators import hotspots, joins
 from candlemill.operators.corporate_actions import adjusted_bars
 from candlemill.operators.features import add_features, stage
@@ -277,3 +278,15 @@ def test_large_audit_copies_are_gzipped_and_lossless(spark, tmp_path):
     for name, copy in copies.items():
         assert all(file.endswith(f".{name}.gz") for file in copy.read().inputFiles())
         assert_same_rows(copy.read(), rows)
+
+
+def test_outcomes_and_predictors_share_one_sized_shuffle(bars, small_tasks, tmp_path, monkeypatch):
+    counts, materialize = [], forecasts.materialize
+
+    def noting(examples):
+        counts.extend(shuffles(examples))
+        return materialize(examples)
+
+    monkeypatch.setattr(forecasts, "materialize", noting)
+    assert forecasts.forecast_direction(bars, at(days=-20).date(), str(tmp_path)).count()
+    assert len(counts) == 1 and counts[0] >= SHARES
