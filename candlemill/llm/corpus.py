@@ -128,12 +128,12 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables() -> Iterator[Store]:
+def scratch_tables(compression: str | None = None) -> Iterator[Store]:
     """A function like :func:`stored`, whose tables last until the end of the block."""
     with ExitStack() as tables:
 
         def store(rows: DataFrame) -> DataFrame:
             with switched_on(rows.sparkSession, _RELEASE_SHUFFLES):
-                return tables.enter_context(materialized(rows))
+                return tables.enter_context(materialized(rows, compression))
 
         yield store

@@ -4,24 +4,33 @@ A maximal repeat cannot grow to the left, so neither can its first ``min_bytes``
 finds such windows, the seeds. Only suffixes that start at a seed are sorted, but those are sorted
 whole. A text is cut into phrases from each seed to the end of the next. No phrase that has a
 successor is a prefix of another (Boucher et al., 2019), so suffixes compare as their phrases' ranks
-do. Each round ranks eight times as many phrases at once, and no bytes move after the first.
+do. Each round ranks eight times as many phrases at once, and no bytes move after the first. A
+suffix leaves the rounds as soon as its slot is known.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.corpus import IDENTITY, NULL_ID_RANK, Store, map_column, scratch_tables, stored
-from candlemill.llm.ranks import with_names, with_position
+from candlemill.llm.corpus import (
+    IDENTITY,
+    NULL_ID_RANK,
+    PORTION_BYTES,
+    Store,
+    identity,
+    scratch_tables,
+    stored,
+    whole_text,
+)
+from candlemill.llm.neighbours import range_minima, with_neighbours
 from candlemill.llm.repeats import MIN_BYTES, repeat_starts
-from candlemill.llm.segments import CROWD_LIMIT, PLACE, fetch_bytes
+from candlemill.llm.segments import CROWD_LIMIT, PLACE
 from candlemill.llm.suffix_arrays import TEXT_START
 from candlemill.operators.joins import join_lookup
 from candlemill.operators.series import Series
@@ -29,8 +38,12 @@ from candlemill.operators.series import Series
 BLOCK_SLOTS = 50_000
 
 _FAN_IN = 8
-_LONGEST_TEXT = 2**31 - 1
-_IN_TEXT = Series(tuple(IDENTITY), ("start",))
+_BITMAP_WORDS = 1 << 19
+# A suffix is known by the number of its text and by how many phrases it has.
+_SUFFIX = ["text_no", "phrases"]
+_FROM_THE_END = Series(("text_no",), ("phrases",))
+# A match counts whole phrases in this unit, and below it the equal bytes of the next phrase.
+_PHRASE = 1 << 32
 
 
 class RepeatIndex(NamedTuple):
@@ -56,16 +69,14 @@ def index_repeats(
     texts have no rows, and rows with the same id and text are one document. Tasks scan
     ``block_slots`` suffixes at a time, so a repeat may occur in any share of the documents.
     """
-    with scratch_tables() as store:
-        seeds = _seeds(store(repeat_starts(docs, min_bytes, crowd_limit, store)), docs, store)
-        end = F.coalesce(_IN_TEXT.following("start") + min_bytes, F.lit(_LONGEST_TEXT))
-        phrases = store(fetch_bytes(seeds.withColumn("length", end - F.col("start")), docs))
-        named, rounds = _rank_suffixes(phrases, store)
-        in_order = with_position(named, ["name", *PLACE], store)
-        suffixes = store(in_order.withColumnRenamed("position", "slot"))
-        groups = _interval_tree(_with_shared(suffixes, rounds, phrases, store), block_slots, store)
+    with scratch_tables("zstd") as store:
+        texts = store(_seeded_texts(repeat_starts(docs, min_bytes, crowd_limit, store)))
+        phrases = with_neighbours(_phrases(texts, docs, min_bytes), "text_no", store, min_bytes)
+        (slots,) = texts.select(F.zeroifnull(F.sum(F.size("starts")))).first()
+        placed = store(_in_bytes(_sort_suffixes(phrases, slots, store), texts, phrases))
         doc_id = F.nullif("doc_rank", F.lit(NULL_ID_RANK)).alias("doc_id")
-        return RepeatIndex(stored(suffixes.select("slot", doc_id, *PLACE)), stored(groups))
+        suffixes = placed.where("start IS NOT NULL").select("slot", doc_id, *PLACE)
+        return RepeatIndex(stored(suffixes), stored(_interval_tree(placed, block_slots, store)))
 
 
 def repeat_groups(
@@ -94,88 +105,128 @@ def _place() -> Column:
     return F.struct(*PLACE)
 
 
-def _seeds(starts: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
-    """The starts, with the byte to their ``left``, of the windows for which that varies."""
-    length = F.least("start", F.lit(1))
-    before = starts.withColumns({"start": F.col("start") - length, "length": length})
-    byte = F.when(F.col("length") > 0, F.conv(F.hex("data"), 16, 10).cast("int"))
-    beside = store(
-        fetch_bytes(before, docs).select(
-            "window",
-            *IDENTITY,
-            (F.col("start") + F.col("length")).alias("start"),
-            byte.otherwise(TEXT_START).alias("left"),
-        )
+def _seeded_texts(seeds: DataFrame) -> DataFrame:
+    """The ``starts`` and ``lefts`` of each text's seeds, and a ``text_no`` in document order."""
+    listed = F.sort_array(F.collect_set(F.struct("start", "left"))).alias("seeds")
+    in_order = seeds.groupBy(*IDENTITY).agg(listed).select(
+        *IDENTITY, F.col("seeds.start").alias("starts"), F.col("seeds.left").alias("lefts")
+    )
+    return in_order.orderBy(*IDENTITY).withColumn("text_no", F.monotonically_increasing_id())
+
+
+def _phrases(texts: DataFrame, docs: DataFrame, min_bytes: int) -> DataFrame:
+    """Each suffix's first phrase as its ``value``. A text's last one has the text's ``size``."""
+    names = [*_SUFFIX, "size", "value"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        for text in (text for batch in batches for text in zip(*batch.columns)):
+            text_no, starts, data = (value.as_py() for value in text)
+            ends = [*(start + min_bytes for start in starts[1:]), len(data)]
+            for phrases, start, end in zip(range(len(starts), 0, -1), starts, ends):
+                rows.append((text_no, phrases, len(data) * (phrases == 1), data[start:end]))
+                held += end - start
+                if held >= PORTION_BYTES:
+                    yield pa.record_batch(list(map(list, zip(*rows))), names)
+                    rows, held = [], 0
+        if rows:
+            yield pa.record_batch(list(map(list, zip(*rows))), names)
+
+    whole = docs.select(*identity(), whole_text().cast("binary").alias("data"))
+    joined = _likely_among(whole, texts).join(texts, IDENTITY).dropDuplicates(IDENTITY)
+    return joined.select("text_no", "starts", "data").mapInArrow(
+        cut, "text_no long, phrases long, size long, value binary"
     )
-    differs = (F.min("left") < F.max("left")) | (F.min("left") == TEXT_START)
-    windows = beside.groupBy("window").agg(differs.alias("differs")).where("differs")
-    return join_lookup(beside, store(windows.select("window")), ["window"], "text_hash")
-
-
-def _rank_suffixes(phrases: DataFrame, store: Store) -> tuple[DataFrame, list[DataFrame]]:
-    """Each suffix's rank as its ``name``, and each round's joined ``names`` and ``starts``."""
-    size = F.max(F.col("start") + F.col("length")).over(_IN_TEXT.whole) - F.col("start")
-    valued = phrases.withColumn("length", F.length("data")).withColumnRenamed("data", "value")
-    named = with_names(valued, store, F.col("value")).withColumn("size", size).drop("length")
-    (most,) = phrases.groupBy(*IDENTITY).count().select(F.zeroifnull(F.max("count"))).first()
-    rounds, stride = [], 1
-    while stride < most:
-        ahead = {
-            f"{name}s": F.array(*(_IN_TEXT.following(name, n * stride) for n in range(_FAN_IN)))
-            for name in ("name", "start")
-        }
-        rounds.append(store(named.withColumns(ahead)))
-        digits = F.transform("names", lambda name: F.lpad(F.hex(name), 12, "0"))
-        valued = rounds[-1].withColumn("value", F.unhex(F.array_join(digits, "")))
-        named = with_names(valued.drop("name", *ahead), store, F.col("value"))
-        stride *= _FAN_IN
-    return named, rounds
 
 
-def _with_shared(
-    suffixes: DataFrame, rounds: list[DataFrame], phrases: DataFrame, store: Store
-) -> DataFrame:
-    """Add the bytes ``shared`` with the suffix before, or 0 if that starts at another window.
+def _likely_among(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` and a few others, picked before any shuffle by a bounded bitmap."""
+    word = F.expr(f"pmod(shiftright(text_hash, 6), {_BITMAP_WORDS})").alias("word")
+    bit = F.expr("shiftleft(1L, int(text_hash & 63))")
+    bitmap = texts.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
 
-    Going back through the rounds, both skip their equal parts until two phrases differ.
-    """
-    sides = ["own", "other"]
-    before = suffixes.select((F.col("slot") + 1).alias("slot"), "window", F.struct("*").alias("it"))
-    paired = store(suffixes.join(before, ["slot", "window"], "left"))
-    other = F.struct(*(F.col("it")[name].alias(name) for name in PLACE)).alias("other")
-    pairs = paired.where("name != it.name").select("slot", _place().alias("own"), other)
-    for joined in reversed(rounds):
-        for side in sides:
-            parts = F.struct("names", "starts").alias(f"of_{side}")
-            pairs = pairs.join(joined.select(_place().alias(side), parts), side)
-        agree = F.zip_with("of_own.names", "of_other.names", lambda a, b: a.eqNullSafe(b))
-        parting = F.array_position(agree, False).cast("int")
-        moved = {
-            side: F.col(side).withField("start", F.element_at(f"of_{side}.starts", parting))
-            for side in sides
-        }
-        pairs = store(pairs.withColumns(moved).select("slot", *sides))
-
-    unequal = pairs.select(*sides).distinct()
-    for side in sides:
-        unequal = unequal.join(phrases.select(_place(), "data").toDF(side, f"{side}_data"), side)
-    both = F.array("own_data", "other_data")
-    prefixes = store(map_column(unequal, both, _common_prefixes, "prefix int", sides))
-    partings = join_lookup(pairs, prefixes, sides, "slot").select(
-        "slot", (F.col("own.start") + F.col("prefix")).alias("parting")
-    )
-    shared = F.when(F.col("name") == F.col("it.name"), F.col("size"))
-    shared = shared.otherwise(F.zeroifnull(F.col("parting") - F.col("start")))
-    return paired.join(partings, "slot", "left").withColumn("shared", shared)
 
+def _sort_suffixes(phrases: DataFrame, slots: int, store: Store) -> DataFrame:
+    """Each suffix in its ``slot``, and each slot's ``match`` with the one before.
 
-def _common_prefixes(pairs: pa.ListArray) -> list[list[int]]:
-    def length(one: bytes, other: bytes) -> int:
-        size = min(len(one), len(other))
-        differs = np.frombuffer(one, np.uint8, size) != np.frombuffer(other, np.uint8, size)
-        return int(differs.argmax()) if differs.any() else size
+    Suffixes that agree so far have the first of their slots as their ``name``. Where a round parts
+    two, they match in the equal names and then by the least match between the two unequal ones. A
+    row that ``is_open`` only gives a match: its suffix may end up in a later slot.
+    """
 
-    return [[length(*pair) for pair in pairs.to_pylist()]]
+    def outcome(ranked: DataFrame, slot: str, depth: int) -> DataFrame:
+        is_open = F.col("may_tie") & (F.col("phrases") > depth)
+        name = F.expr(f"{slot} - equal_before")
+        return ranked.withColumns({"slot": F.expr(slot), "name": name, "is_open": is_open})
+
+    width, depth = slots.bit_length() // 8 + 1, 1
+    carried = [*_SUFFIX, "window"]
+    ranked = outcome(phrases.withColumn("window", F.expr("position - alike_before")), "position", 1)
+    first_match = F.expr("if(alike_before > 0, common, 0)").alias("value")
+    matches = ranked.where("equal_before = 0").select("slot", first_match)
+    found = [ranked.withColumn("match", F.when(F.col("equal_before") == 0, first_match))]
+    named = ranked.select(*carried, "name", "is_open")
+    while not ranked.where("is_open").isEmpty():
+        valued = store(_with_names_ahead(named, depth, width))
+        tied = valued.where("is_open").drop("is_open")
+        ranked = with_neighbours(tied, "text_no", store, width, width)
+        ranked = outcome(ranked, "name + alike_before", depth * _FAN_IN)
+        is_parted = F.expr("equal_before = 0 AND alike_before > 0")
+        between = ranked.where(is_parted).selectExpr(
+            *carried, "slot", "is_open", "common", "own - gap + 1 AS low", "own + 1 AS high"
+        )
+        match = F.expr(f"common div {width}") * depth * _PHRASE + F.col("least")
+        parted = range_minima(between, matches, slots).withColumn("match", match)
+        parted = store(parted.drop("common", "least"))
+        matches = matches.union(parted.select("slot", "match"))
+        found += [parted, ranked.where(~is_parted).withColumn("match", F.lit(None))]
+        named = valued.where("NOT is_open").drop("value").union(ranked.select(*named.columns))
+        depth *= _FAN_IN
+
+    def told(rows: DataFrame) -> DataFrame:
+        if "equal_before" in rows.columns:
+            whole = F.when(F.expr("equal_before > 0 AND NOT is_open"), F.col("phrases") * _PHRASE)
+            rows = rows.withColumn("match", F.coalesce("match", whole))
+        return rows.select(*carried, "slot", "is_open", "match")
+
+    return reduce(DataFrame.union, map(told, found)).where("match IS NOT NULL OR NOT is_open")
+
+
+def _with_names_ahead(named: DataFrame, depth: int, width: int) -> DataFrame:
+    """Give open suffixes the names at every ``depth`` phrases, and keep those they can reach."""
+    names = (_FROM_THE_END.previous("name", n * depth) for n in range(_FAN_IN))
+    value = F.unhex(F.concat_ws("", *(F.lpad(F.hex(name), 2 * width, "0") for name in names)))
+    longest_open = F.max(F.when(F.col("is_open"), F.col("phrases"))).over(_FROM_THE_END.whole)
+    valued = named.withColumns(
+        {
+            "window": F.when(F.col("is_open"), F.col("window")),
+            "value": F.when(F.col("is_open"), value),
+            "longest_open": longest_open,
+        }
+    )
+    return valued.where("phrases <= longest_open").drop("longest_open")
+
+
+def _in_bytes(found: DataFrame, texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Turn matches into the bytes ``shared``, and settled suffixes into places and left bytes."""
+    sized = texts.join(phrases.where("phrases = 1").select("text_no", "size"), "text_no")
+
+    def start_of(suffix_phrases: Column) -> Column:
+        start = F.element_at("starts", -suffix_phrases.cast("int"))
+        return F.when(suffix_phrases == 0, F.col("size").cast("int")).otherwise(start)
+
+    start = start_of(F.col("phrases"))
+    parting = start_of(F.expr(f"phrases - match div {_PHRASE}")) + F.col("match") % _PHRASE
+    left = F.element_at("lefts", -F.col("phrases").cast("int"))
+    place = {name: F.col(name) for name in IDENTITY} | {"start": start, "left": left}
+    return found.join(sized.hint("merge"), "text_no").select(
+        "slot",
+        "window",
+        (parting - start).alias("shared"),
+        *(F.when(~F.col("is_open"), value).alias(name) for name, value in place.items()),
+    )
 
 
 class _Node(NamedTuple):
@@ -192,12 +243,13 @@ class _Node(NamedTuple):
     length: int = 0
 
 
-def _interval_tree(suffixes: DataFrame, block_slots: int, store: Store) -> DataFrame:
+def _interval_tree(placed: DataFrame, block_slots: int, store: Store) -> DataFrame:
     """Scan each block, then the few nodes per seed that reach over the edge of one."""
-    leaf = "slot", F.lit(1), "shared", "left", F.xxhash64("window"), F.lit(0)
-    blocks = suffixes.select(*leaf).toDF(*_Node._fields)
+    in_blocks = placed.withColumn("block", F.expr(f"slot div {block_slots}")).repartition("block")
+    known = (F.max(name).alias(name) for name in ("shared", "left", "window"))
+    leaves = in_blocks.groupBy("block", F.col("slot").alias("first_slot")).agg(*known)
     columns = ", ".join(f"`{name}` long" for name in _Node._fields)
-    by_block = blocks.groupBy(F.expr(f"first_slot div {block_slots}").alias("block"))
+    by_block = leaves.withColumns({"n_occurrences": F.lit(1), "length": F.lit(0)}).groupBy("block")
     scanned = store(by_block.applyInArrow(lambda nodes: _scan_table(nodes, False), columns))
     by_window = scanned.where("length = 0").groupBy("window")
     stitched = by_window.applyInArrow(lambda nodes: _scan_table(nodes, True), columns)

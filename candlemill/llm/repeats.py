@@ -31,7 +31,7 @@ from candlemill.llm.corpus import (
     with_new_text,
 )
 from candlemill.llm.segments import CROWD_LIMIT, PLACE, SEGMENT_KEY, recurring_segments
-from candlemill.llm.suffix_arrays import TEXT_START, maximal_intervals
+from candlemill.llm.suffix_arrays import maximal_intervals
 from candlemill.operators.series import Series
 
 MIN_BYTES = 100
@@ -40,7 +40,7 @@ _FIRST_PLACE = [f"first_{name}" for name in PLACE]
 _MEMBER_COLUMNS = (
     "anchor long, digest long, last_lane int, doc_rank long, text_hash long, start int, "
     "fills_segment boolean, is_outermost boolean, offset int, length int, n_occurrences long, "
-    "first_doc_rank long, first_text_hash long, first_start int"
+    "first_doc_rank long, first_text_hash long, first_start int, before int"
 )
 _SEGMENTS_PER_ARRAY = 1024
 
@@ -62,9 +62,11 @@ def remove_repeats(
     """
     with scratch_tables() as store:
         members, occurrences = _scan(docs, min_bytes, crowd_limit, store)
+        members = store(members.drop("before"))
         # A later copy of a segment goes as a whole, so shorter repeats matter only in the first.
         copied = _in_every_copy(members.where("fills_segment"), occurrences)
-        later = copied.unionByName(members.where(~F.col("fills_segment"))).where(~_is_first())
+        inside = members.where(~F.col("fills_segment"))
+        later = copied.select(*members.columns).unionByName(inside).where(~_is_first())
         by_document = stored(_removed_runs(later))
 
     def kernel(rows: pa.StructArray) -> Iterator[tuple]:
@@ -92,31 +94,35 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def repeat_starts(docs: DataFrame, min_bytes: int, crowd_limit: int, store: Store) -> DataFrame:
-    """All places of each ``window`` that a maximal repeat may begin with, named by its first."""
-    members, occurrences = _scan(docs, min_bytes, crowd_limit, store)
-    located = _in_every_copy(members.where("is_outermost"), occurrences)
-    return located.select(F.struct(*_FIRST_PLACE).alias("window"), *PLACE).distinct()
+    """Every place, with the byte to its ``left``, of the windows that begin a maximal repeat.
+
+    The places of a repeated row are repeated too.
+    """
+    members, occurrences = _scan(docs, min_bytes, crowd_limit, store, with_left=True)
+    outermost = members.where("is_outermost").select(*SEGMENT_KEY, "last_lane", "offset", "before")
+    left = F.when(F.col("offset") > 0, F.col("before")).otherwise(F.col("left"))
+    return _in_every_copy(outermost, occurrences).select(*PLACE, left.alias("left"))
 
 
 def _scan(
-    docs: DataFrame, min_bytes: int, crowd_limit: int, store: Store
+    docs: DataFrame, min_bytes: int, crowd_limit: int, store: Store, with_left: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of :func:`_repeats_among` for all shards, and the occurrences of the segments."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    segments = recurring_segments(docs, min_bytes, store, crowd_limit)
+    segments = recurring_segments(docs, min_bytes, store, crowd_limit, with_left)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeats_among(shard, min_bytes) for shard in _whole_anchors(batches))
 
     by_anchor = segments.distinct.repartition("anchor").sortWithinPartitions("anchor")
-    return store(by_anchor.mapInArrow(scan, _MEMBER_COLUMNS)), segments.occurrences
+    return by_anchor.mapInArrow(scan, _MEMBER_COLUMNS), segments.occurrences
 
 
 def _in_every_copy(members: DataFrame, occurrences: DataFrame) -> DataFrame:
     in_lanes = members.drop(*PLACE).withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
     located = occurrences.join(in_lanes, [*SEGMENT_KEY, "lane"])
-    return located.withColumn("start", F.col("start") + F.col("offset")).select(*members.columns)
+    return located.withColumn("start", F.col("start") + F.col("offset"))
 
 
 def _is_first() -> Column:
@@ -154,8 +160,8 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _repeats_among(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """A row for each maximal repeat and distinct segment with it, placed in the first copy."""
     segment, offset, weight = _suffixes(shard, min_bytes)
-    order, shared, before = _enhanced_suffix_array(shard["data"], segment, offset)
-    repeats = maximal_intervals(shared, before, min_bytes)
+    order, shared, before = _enhanced_suffix_array(shard, segment, offset)
+    repeats = maximal_intervals(shared, before[order], min_bytes)
 
     repeat, place = expand_counts(repeats.last - repeats.first + 1)
     member = order[repeats.first[repeat] + place]
@@ -183,6 +189,7 @@ def _repeats_among(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
             "first_doc_rank": rank[first],
             "first_text_hash": text_hash[first],
             "first_start": start[first].astype(np.int32),
+            "before": before[member],
         }
     )
 
@@ -203,9 +210,10 @@ def _suffixes(shard: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.nda
 
 
 def _enhanced_suffix_array(
-    data: pa.BinaryArray, segment: np.ndarray, offset: np.ndarray
+    shard: pa.RecordBatch, segment: np.ndarray, offset: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order of the suffixes, their common prefixes and the bytes to their left."""
+    """The order of the suffixes, their common prefixes in it, and the byte to the left of each."""
+    data, left = shard["data"], shard["left"].to_numpy()
     lengths = pc.binary_length(data).to_numpy()
     width = lengths.max() + 1
     padded = np.array(data.to_pylist(), f"S{2 * width}").view(np.uint8).reshape(len(data), -1)
@@ -217,8 +225,8 @@ def _enhanced_suffix_array(
     differs = suffixes[1:] != suffixes[:-1]
     differs[:, -1] = True
     shared = np.minimum(differs.argmax(axis=1), np.minimum(size[1:], size[:-1]))
-    before = np.where(offset > 0, padded[segment, offset - 1].astype(np.int16), TEXT_START)
-    return order, np.append(0, shared), before[order]
+    before = np.where(offset > 0, padded[segment, offset - 1], left[segment])
+    return order, np.append(0, shared), before
 
 
 def _cut_out(data: bytes, runs: pa.ListScalar, whole_characters: bool) -> tuple:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.bits import doubling_steps
 from candlemill.llm.corpus import IDENTITY, Store, identity, portions, whole_text
+from candlemill.llm.suffix_arrays import TEXT_START
 
 CROWD_LIMIT = 1024
 
@@ -48,7 +49,8 @@ class Segments(NamedTuple):
 
     ``distinct`` has each one's key, ``data``, number of ``copies``, first place and ``last_lane``.
     ``occurrences`` has the key, place and ``lane`` of every copy. Lanes split a frequent segment
-    for joins: each portion of the input adds only a few copies to any of them.
+    for joins: each portion of the input adds only a few copies to any of them. Both have the byte
+    to the ``left``, or ``TEXT_START`` if there is none, it varies, or it was not asked for.
     """
 
     distinct: DataFrame
@@ -56,10 +58,15 @@ class Segments(NamedTuple):
 
 
 def recurring_segments(
-    docs: DataFrame, min_bytes: int, store: Store, crowd_limit: int = CROWD_LIMIT
+    docs: DataFrame,
+    min_bytes: int,
+    store: Store,
+    crowd_limit: int = CROWD_LIMIT,
+    with_left: bool = False,
 ) -> Segments:
     """Segments that between them hold every window that occurs twice, each occurrence once."""
-    stretches = _whole_stretches(docs)
+    no_left = {"left": F.lit(TEXT_START)}
+    stretches = _whole_stretches(docs).withColumns(no_left if with_left else {})
     passes = []
     for gram in sorted({max(round(share * min_bytes), 1) for share in _GRAM_SHARES}):
         occurrences = store(_with_recurring_anchor(_cut(stretches, gram, min_bytes)))
@@ -74,21 +81,18 @@ def recurring_segments(
         passes.append(Segments(fetched.where(is_settled), occurrences))
         if crowded.isEmpty():
             break
-        stretches = fetched.where(~is_settled).select(
-            *IDENTITY, F.col("start").alias("origin"), "data"
-        )
-    distinct, occurrences = (reduce(DataFrame.unionByName, parts) for parts in zip(*passes))
+        unsettled = fetched.where(~is_settled).withColumn("origin", F.col("start"))
+        stretches = unsettled.select(*stretches.columns)
+    distinct, occurrences = (
+        reduce(DataFrame.unionByName, parts).withColumns({} if with_left else no_left)
+        for parts in zip(*passes)
+    )
     return Segments(
-        distinct.select(*SEGMENT_KEY, *PLACE, "copies", "last_lane", "data"),
-        occurrences.select(*SEGMENT_KEY, *PLACE, "lane"),
+        distinct.select(*SEGMENT_KEY, *PLACE, "copies", "last_lane", "left", "data"),
+        occurrences.select(*SEGMENT_KEY, *PLACE, "lane", "left"),
     )
 
 
-def fetch_bytes(spans: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``data`` of up to ``length`` bytes at each row's :data:`PLACE` in ``docs``."""
-    return _with_bytes(spans.withColumn("origin", F.lit(0)), _whole_stretches(docs)).drop("origin")
-
-
 def cut_text(data: bytes, gram: int, min_bytes: int) -> Iterator[np.ndarray]:
     """A text's segments, in blocks of four rows: anchor, digest, start and length."""
     for offset in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
@@ -144,7 +148,8 @@ def _cut(stretches: DataFrame, gram: int, min_bytes: int) -> DataFrame:
     return long_enough.sortWithinPartitions(*_STRETCH_KEY).mapInArrow(
         cut,
         "doc_rank long, text_hash long, origin int, anchor long, digest long, start int, "
-        "length int, lane int, recurs boolean, is_witness boolean",
+        "length int, lane int, recurs boolean, is_witness boolean"
+        + (", left int" if "left" in stretches.columns else ""),
     )
 
 
@@ -160,7 +165,7 @@ def _cut_portion(stretches: pa.RecordBatch, gram: int, min_bytes: int) -> pa.Rec
     anchor, digest, start, length = np.concatenate(blocks, axis=1)
     _, first, group, size = np.unique_all(anchor)
     copy_no = pd.Series(digest).groupby(digest, sort=False).cumcount().to_numpy(np.int32)
-    return pa.record_batch(
+    segments = pa.record_batch(
         dict(zip(_STRETCH_KEY, keys.columns))
         | {
             "anchor": anchor,
@@ -172,6 +177,15 @@ def _cut_portion(stretches: pa.RecordBatch, gram: int, min_bytes: int) -> pa.Rec
             "is_witness": first[group] == np.arange(len(anchor)),
         }
     )
+    if "left" not in stretches.column_names:
+        return segments
+
+    def left_bytes(row: int, block: np.ndarray) -> np.ndarray:
+        data, starts = np.frombuffer(stretches["data"][row].as_buffer(), np.uint8), block[2]
+        inside = data[starts - 1].astype(np.int32)
+        return np.where(starts > 0, inside, stretches["left"][row].as_py())
+
+    return segments.append_column("left", np.concatenate(list(map(left_bytes, rows, blocks))))
 
 
 def _with_recurring_anchor(segments: DataFrame) -> DataFrame:
@@ -184,9 +198,12 @@ def _with_recurring_anchor(segments: DataFrame) -> DataFrame:
 
 def _distinct(occurrences: DataFrame) -> DataFrame:
     first = F.min(F.struct(*PLACE, "origin", "length")).alias("first")
-    sizes = F.count("*").alias("copies"), F.max("lane").alias("last_lane")
-    counted = occurrences.groupBy(*SEGMENT_KEY).agg(*sizes, first)
-    return counted.select(*SEGMENT_KEY, "copies", "last_lane", "first.*")
+    facts = {"copies": F.count("*"), "last_lane": F.max("lane")}
+    if "left" in occurrences.columns:
+        facts["left"] = F.when(F.min("left") == F.max("left"), F.min("left")).otherwise(TEXT_START)
+    named = (fact.alias(name) for name, fact in facts.items())
+    counted = occurrences.groupBy(*SEGMENT_KEY).agg(*named, first)
+    return counted.select(*SEGMENT_KEY, *facts, "first.*")
 
 
 def _with_bytes(segments: DataFrame, stretches: DataFrame) -> DataFrame:

@@ -47,12 +47,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, for jobs that may never exit."""
     folder = new_folder(rows.sparkSession, "intermediate")
     remove = make_session_folder(rows.sparkSession, folder)
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, compression)
     finally:
         remove()
 
@@ -72,6 +72,6 @@ def passes() -> Callable[[DataFrame], DataFrame]:
     return store
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.mode("append").parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
