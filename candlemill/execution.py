@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_INPUT_SETTING = "spark.candlemill.taskInputBytes"
+TASK_ROWS_SETTING = "spark.candlemill.taskInputRows"
 
 # About 300,000 bars in Parquet, whose features take some 300 MB to sort.
 _TASK_INPUT_BYTES = 6 << 20
+# Bars with recurring values take far fewer bytes in a file, but no less memory in a sort.
+_TASK_INPUT_ROWS = 400_000
 # Spark allows a table no more buckets than this.
 _MOST_TASKS = 100_000
 
@@ -95,23 +98,45 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of the tables behind ``rows``, before any filter. An unknown one counts as empty."""
+    return sum(size for _, size in _sources(rows))
+
+
+def source_rows(rows: DataFrame) -> int:
+    """The rows of the Parquet tables behind ``rows``, before any filter. Only footers are read."""
+    spark = rows.sparkSession
+    as_table = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows
+    return sum(
+        as_table(spark._jsparkSession, leaf).count()
+        for leaf, _ in _sources(rows)
+        if leaf.nodeName() == "LogicalRelation"
+        and not leaf.isStreaming()
+        and leaf.relation().toString() == "parquet"
+    )
+
+
+def _sources(rows: DataFrame) -> list[tuple[Any, int]]:
+    """The tables of known size behind ``rows``, with their bytes."""
     unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (
-        int(str(leaf.stats().sizeInBytes()))
+    sized = (
+        (leaf, int(str(leaf.stats().sizeInBytes())))
         for leaf in map(leaves.apply, range(leaves.size()))
         if leaf.nodeName().endswith("Relation")
     )
-    return sum(size for size in sizes if size < unknown)
+    return [(leaf, size) for leaf, size in sized if size < unknown]
 
 
 def task_count(rows: DataFrame, weight: float = 1.0) -> int | None:
     """How many tasks keep each one's share of the source small, or None if all of it is small.
 
     ``weight`` is how much memory the step needs for a row, against that of computing its features.
+    A share is bounded in bytes and in rows. Rows are counted unless one per byte would still fit.
     """
-    share = int(rows.sparkSession.conf.get(TASK_INPUT_SETTING, str(_TASK_INPUT_BYTES)))
-    shares = weight * source_bytes(rows) / share
+    settings, size = rows.sparkSession.conf, weight * source_bytes(rows)
+    shares = size / int(settings.get(TASK_INPUT_SETTING, str(_TASK_INPUT_BYTES)))
+    most_rows = int(settings.get(TASK_ROWS_SETTING, str(_TASK_INPUT_ROWS)))
+    if size > most_rows:
+        shares = max(shares, weight * source_rows(rows) / most_rows)
     return tasks_for(rows, shares) if shares > 1 else None
 
 
