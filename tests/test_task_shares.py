@@ -25,3 +25,9 @@ def test_well_compressed_bars_get_buckets_by_their_rows(spark, market):
     quarters = queries.quarterly_returns(spark, market)
     assert SHARES <= quarters.rdd.getNumPartitions() <= 2 * SHARES
     assert quarters.select(F.sum("bar_count")).first() == (TICKERS * BARS,)
+
+
+def test_a_well_compressed_fact_is_computed_in_small_tasks(spark, market):
+    files = queries.fact_daily_prices(spark, market).groupBy("_metadata.file_name").count()
+    sizes = [rows for _, rows in files.collect()]
+    assert sum(sizes) == TICKERS * BARS and max(sizes) <= 3 * TASK_ROWS
