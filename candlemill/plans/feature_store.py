@@ -134,7 +134,10 @@ class FeatureStore:
         context = latest_per_key(
             history.where(~_is_affected()), ["ticker"], ["date"], _CONTEXT_BARS
         )
-        overtaken = history.where(_is_affected()).join(keys, list(BAR_KEY), "left_anti")
+        # Spark would run an anti join before the filter, and so shuffle every stored bar for it.
+        marks = keys.withColumn("is_changed", F.lit(True))
+        marked = history.where(_is_affected()).join(marks, list(BAR_KEY), "left")
+        overtaken = marked.where("is_changed IS NULL").drop("is_changed")
         own_columns = [name for name in bars.columns if name in history.columns]
         new = bars.select(*own_columns).join(_as_lookup(plan).select("ticker", "restart"), "ticker")
         # An overtaken bar may now be its ticker's first, and must not continue from its old sums.

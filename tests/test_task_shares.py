@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.plans import feature_store
 from candlemill.queries import warehouse as queries
 from candlemill.schemas import TICKER_META
 from tests.support import frame, history, random_walk, setting
@@ -31,3 +32,34 @@ def test_a_well_compressed_fact_is_computed_in_small_tasks(spark, market):
     files = queries.fact_daily_prices(spark, market).groupBy("_metadata.file_name").count()
     sizes = [rows for _, rows in files.collect()]
     assert sum(sizes) == TICKERS * BARS and max(sizes) <= 3 * TASK_ROWS
+
+
+def shuffled_rows(rows):
+    """Run ``rows``, and list the columns and the row count of each shuffle."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        run = rows.select("*")
+        run.collect()
+    steps = [run._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(map(step.children().apply, range(step.children().size())))
+    return [
+        (list(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value())
+        for step in steps
+        if step.nodeName() == "Exchange"
+    ]
+
+
+def test_an_update_shuffles_no_bars_of_other_tickers(spark, market, monkeypatch):
+    bars = spark.read.parquet(f"{market}/daily_bars.parquet")
+    store = feature_store.FeatureStore(spark, f"{market}/store")
+    store.update(bars, run_no=1)
+    moved, materialized = [], feature_store.materialized
+
+    def noting(rows):
+        moved.extend(count for names, count in shuffled_rows(rows) if "close" in names)
+        return materialized(rows)
+
+    monkeypatch.setattr(feature_store, "materialized", noting)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        store.update(bars.where("ticker = 'T1' AND date = '2025-05-20'"), run_no=2)
+    assert 0 < sum(moved) <= BARS + 1 and store.read().count() == TICKERS * BARS
