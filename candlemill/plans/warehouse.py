@@ -21,13 +21,24 @@ from candlemill.operators.summaries import (
     summarize_sectors,
     summarize_signals,
 )
-from candlemill.schemas import TICKER_META, WAREHOUSE
+from candlemill.schemas import BAR_KEY, TICKER_META, WAREHOUSE
 from candlemill.sources.catalog import BucketedParquet, create_database, publish
 from candlemill.sources.tables import StoredTable, no_rows
 
 TABLES = tuple(WAREHOUSE)
 FACT = "fact_daily_prices"
 
+# The staged columns that each table is made from.
+_MADE_FROM = {
+    FACT: tuple(WAREHOUSE[FACT].names),
+    "dim_tickers": ("ticker",),
+    "analytics_returns": (*BAR_KEY, "close", "volume", "daily_return"),
+    "analytics_sector": ("ticker", "sector", "close", "volume", "daily_return", "vol_20d"),
+    "analytics_signals": (
+        *BAR_KEY, "close", "rsi_14", "rsi_signal", "macd", "bb_pct_rank", "is_any_anomaly"
+    ),
+}
+
 TICKER_REPORT = """
 SELECT ticker, d.company_name, d.sector, f.fact_rows, f.latest_date, r.sharpe_ratio,
        s.overall_signal, c.avg_return AS sector_avg_return, r.loaded_at
@@ -95,8 +106,14 @@ class Warehouse:
         table.replace(complete, run_stamp(run_time))
 
     def load(self, staged: DataFrame, run_time: datetime, tables: Sequence[str] = TABLES) -> None:
-        """Replace ``tables`` from staged bars, whose features are computed once for all of them."""
+        """Replace ``tables`` from staged bars, whose features are computed once for all of them.
+
+        Columns that none of them reads are not computed, shuffled or cached.
+        """
         self.create_if_absent(tables)
+        if not staged.is_cached:
+            wanted = {column for name in tables for column in _MADE_FROM[name]}
+            staged = staged.drop(*(name for name in staged.columns if name.lower() not in wanted))
         loads = [partial(self.load_table, name, staged, run_time) for name in tables]
         with cached(staged) if len(loads) > 1 else nullcontext():
             run_together(self.spark, *loads)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.plans import feature_store
+from candlemill.plans import feature_store, warehouse
 from candlemill.queries import warehouse as queries
 from candlemill.schemas import TICKER_META
 from tests.support import frame, history, random_walk, setting
@@ -63,3 +63,22 @@ def test_an_update_shuffles_no_bars_of_other_tickers(spark, market, monkeypatch)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         store.update(bars.where("ticker = 'T1' AND date = '2025-05-20'"), run_no=2)
     assert 0 < sum(moved) <= BARS + 1 and store.read().count() == TICKERS * BARS
+
+
+@pytest.fixture
+def caches(monkeypatch):
+    """The columns and the number of parts of everything that a warehouse caches."""
+    found, cached = [], warehouse.cached
+
+    def noting(rows):
+        found.append((set(rows.columns), rows.select("*").rdd.getNumPartitions()))
+        return cached(rows)
+
+    monkeypatch.setattr(warehouse, "cached", noting)
+    return found
+
+
+def test_a_load_carries_no_column_that_no_table_needs(spark, market, caches):
+    assert queries.publish_sql_warehouse(spark, market).count() == 2 * TICKERS
+    unused = {"source", "ingested_at", "log_return", "typical_price", "bb_mid", "transformed_at"}
+    assert [columns & unused for columns, _ in caches] == [set(), set()]
