@@ -82,3 +82,10 @@ def test_a_load_carries_no_column_that_no_table_needs(spark, market, caches):
     assert queries.publish_sql_warehouse(spark, market).count() == 2 * TICKERS
     unused = {"source", "ingested_at", "log_return", "typical_price", "bb_mid", "transformed_at"}
     assert [columns & unused for columns, _ in caches] == [set(), set()]
+
+
+def test_a_resumed_load_caches_small_parts_of_what_its_tables_need(spark, market, caches):
+    status = queries.resume_stopped_run(spark, market)
+    assert status.select(F.max("row_count")).first() == (TICKERS * BARS,)
+    assert ["sma_50" in columns for columns, _ in caches] == [True, True, False]
+    assert min(parts for _, parts in caches) >= SHARES
