@@ -89,3 +89,9 @@ def test_a_resumed_load_caches_small_parts_of_what_its_tables_need(spark, market
     assert status.select(F.max("row_count")).first() == (TICKERS * BARS,)
     assert ["sma_50" in columns for columns, _ in caches] == [True, True, False]
     assert min(parts for _, parts in caches) >= SHARES
+
+
+def test_a_refresh_caches_well_compressed_bars_in_small_parts(spark, market, caches):
+    counts = dict(queries.warehouse_full_refresh(spark, market).collect())
+    assert counts[warehouse.FACT] == TICKERS * BARS and counts["analytics_signals"] == TICKERS
+    assert [parts >= SHARES for _, parts in caches] == [True, True]
